@@ -1,0 +1,51 @@
+"""The few folder operations that the library needs, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        context = spark.sparkContext
+        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._files = self._new_path(path).getFileSystem(context._jsc.hadoopConfiguration())
+        self.uri: str = self._files.makeQualified(self._new_path(path)).toString()
+
+    def path(self, name: str) -> str:
+        """The full address of an entry."""
+        return f"{self.uri}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._resolve(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
+    def make(self, name: str) -> None:
+        """Create a subfolder, if it is not there yet."""
+        self._files.mkdirs(self._resolve(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new file. An existing one is never overwritten."""
+        stream = self._files.create(self._resolve(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish(self, draft: str, name: str) -> None:
+        """Make a finished file or folder visible under its final name, in one step."""
+        if self.exists(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
+            raise FileExistsError(self.path(name))
+
+    def _resolve(self, name: str):
+        return self._new_path(self.path(name))
