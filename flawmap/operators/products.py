@@ -77,8 +77,8 @@ def _name_groups(members: DataFrame, kind: str) -> DataFrame:
     return lookup(members, groups, ["component"])
 
 
-def rename_families(dictionary_entries: DataFrame, cves: DataFrame) -> DataFrame:
-    """Families of products that deprecations connect, with the CVEs filed under any of their names."""
+def rename_components(dictionary_entries: DataFrame) -> DataFrame:
+    """The products that a deprecation ties to another product, with the `component` of all so connected."""
     pairs = dictionary_entries.select(own_name().alias("old"), F.explode(successor_names()).alias("new"))
     split = compute_once(pairs, a=cpe.split_name(F.col("old")), b=cpe.split_name(F.col("new")))
     ends = [F.col("a"), F.col("b")]
@@ -86,8 +86,12 @@ def rename_families(dictionary_entries: DataFrame, cves: DataFrame) -> DataFrame
         *(_node(*(cpe.field(end, name) for name in PRODUCT)) for end in ends)
     )
     names = F.from_json("node", "array<string>")
-    members = pin(connected_components(links).select("component", names[0], names[1]).toDF("component", *PRODUCT))
+    return pin(connected_components(links).select("component", names[0], names[1]).toDF("component", *PRODUCT))
+
 
+def rename_families(dictionary_entries: DataFrame, cves: DataFrame) -> DataFrame:
+    """Families of products that deprecations connect, with the CVEs filed under any of their names."""
+    members = rename_components(dictionary_entries)
     filed = lookup(cve_products(cves), members, PRODUCT, "inner")
     counts = filed.groupBy("component").agg(F.count_distinct("cve_id").alias("cves"))
     return lookup(_name_groups(members, "family"), counts, ["component"]).selectExpr(

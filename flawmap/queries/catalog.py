@@ -31,13 +31,16 @@ QUERIES: dict[str, Query] = {
 _SQL = files("flawmap.queries") / "sql"
 
 
+def with_definitions(statement: str) -> str:
+    """A complete DuckDB query from a statement that uses the terms in `sql/definitions.sql`."""
+    definitions = (_SQL / "definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{statement})"
+
+
 def equivalent_sql(name: str) -> str | None:
     """DuckDB SQL over the archive's tables that returns the same rows as a query, if SQL can state them.
 
-    It is written for clarity rather than speed, on top of the shared terms in `sql/definitions.sql`.
+    It is written for clarity rather than speed, and shares no code with the query.
     """
     statement = _SQL / f"{name}.sql"
-    if not statement.is_file():
-        return None
-    definitions = (_SQL / "definitions.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_definitions(statement.read_text(encoding="utf-8")) if statement.is_file() else None

@@ -1,11 +1,28 @@
 """Queries whose answers are estimates: sketches over the delivery history, and learned suggestions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flawmap.distributed.checkpoints import pin
+from flawmap.functions.entries import products_of
+from flawmap.models.aliases import discover_aliases
+from flawmap.models.anomalies import assess_snapshots
+from flawmap.models.forecast import forecast_revisions
+from flawmap.models.products import suggest_cve_products, suggest_package_products
+from flawmap.models.severity import predict_severity
+from flawmap.models.summary_ranges import extract_ranges
 from flawmap.operators import sketches
-from flawmap.operators.items import usable_matches, valid_items
+from flawmap.operators.items import latest_items, usable_matches, valid_items
 from flawmap.operators.revisions import accepted_revisions
-from flawmap.sources.archive import read_cve_items, read_table
+from flawmap.queries.workspace import archived_revisions
+from flawmap.sources.archive import read_cve_items, read_for_parsing, read_stored_cves, read_table
+
+# By default the models learn from what lies before these moments, and answer for the rest.
+CVE_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
+PACKAGE_CUTOFF = datetime(2025, 1, 15, tzinfo=UTC)
+FORECAST_CUTOFF = datetime(2024, 12, 27, tzinfo=UTC)
 
 
 def approx_vendor_cve_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,3 +39,62 @@ def approx_delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame
 def approx_hot_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products with at least half a percent of all delivered usable matches."""
     return sketches.hot_products(usable_matches(read_cve_items(spark, folder)))
+
+
+def _described_cves(valid: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each CVE as its latest item describes it, unless that item has no summary."""
+    return pin(latest_items(valid, "published", "summary", *columns).where("summary IS NOT NULL"))
+
+
+def _split(rows: DataFrame, column: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col(column) < cutoff), rows.where(F.col(column) >= cutoff)
+
+
+def cve_product_suggestion(spark: SparkSession, folder: str, cutoff: datetime = CVE_CUTOFF) -> DataFrame:
+    """The likeliest affected product of each CVE published from `cutoff` on, learned from earlier CVEs."""
+    cves = _described_cves(archived_revisions(spark, folder), "assigner", products_of("matches").alias("products"))
+    return suggest_cve_products(*_split(cves, "published", cutoff))
+
+
+def cve_severity_model(spark: SparkSession, folder: str, cutoff: datetime = CVE_CUTOFF) -> DataFrame:
+    """The likeliest severity of each CVE published from `cutoff` on, learned from earlier CVEs."""
+    cves = _described_cves(valid_items(read_cve_items(spark, folder)), "severity")
+    return predict_severity(*_split(cves, "published", cutoff))
+
+
+def package_cpe_linker(spark: SparkSession, folder: str, cutoff: datetime = PACKAGE_CUTOFF) -> DataFrame:
+    """The likeliest product of each package listed from `cutoff` on, learned from earlier mappings."""
+    suggestions = suggest_package_products(*_split(read_table(spark, folder, "package_versions"), "listed_at", cutoff))
+    return suggestions.withColumnsRenamed({"cpe_vendor": "suggested_vendor", "cpe_product": "suggested_product"})
+
+
+def cve_revision_forecast(spark: SparkSession, folder: str, as_of: datetime = FORECAST_CUTOFF) -> DataFrame:
+    """How likely each stored CVE is to be revised soon after `as_of`."""
+    return forecast_revisions(read_stored_cves(spark, folder), archived_revisions(spark, folder), as_of)
+
+
+def summary_range_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Provisional ranges for the CVEs that have no configuration yet, read from their summaries.
+
+    Each comes with the product that the analysed CVEs suggest for it, and the confidence in that product.
+    """
+    products, pending = products_of("matches").alias("products"), (F.size("nodes") == 0).alias("pending")
+    cves = _described_cves(archived_revisions(spark, folder), "assigner", products, pending)
+    suggestions = suggest_cve_products(cves, cves.where("pending"))
+    return extract_ranges(cves.where("pending")).join(suggestions, "cve_id")
+
+
+def product_alias_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that probably mean the same software as a better attested name, though no deprecation says so."""
+    entries, packages = read_for_parsing(spark, folder, "cpe_dict_items"), read_table(spark, folder, "package_versions")
+    return discover_aliases(entries, read_stored_cves(spark, folder), packages)
+
+
+def feed_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unpacked snapshot, scored against what is normal, with the verdict to pass it or hold it back."""
+    return assess_snapshots(
+        read_cve_items(spark, folder),
+        read_for_parsing(spark, folder, "cpe_dict_items"),
+        read_table(spark, folder, "fetch_log"),
+        read_stored_cves(spark, folder),
+    )

@@ -15,8 +15,8 @@ from flawmap.operators.dictionary import own_name, snapshot_products
 from flawmap.operators.items import valid_items
 from flawmap.operators.revisions import accepted_revisions
 from flawmap.operators.screening import broken_files
-from flawmap.queries.workspace import AS_OF_YEAR, POLLING_START, archived_documents, filled_landing, new_warehouse
-from flawmap.sources.archive import read_cve_items, read_for_parsing, read_table
+from flawmap.queries.workspace import AS_OF_YEAR, POLLING_START, filled_landing, new_warehouse
+from flawmap.sources.archive import read_cve_items, read_documents, read_for_parsing, read_table
 from flawmap.sources.cpe_xml import open_dictionaries, read_dictionary_entries
 from flawmap.sources.cve_json import open_feeds, read_feed_items
 from flawmap.storage.tables import QUARANTINE
@@ -65,8 +65,8 @@ def cpe_dict_scan(spark: SparkSession, folder: str) -> DataFrame:
 def feed_file_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot, how many files are cut, empty or foreign, and how many records the others hold."""
     return stack(
-        feeds.file_integrity(open_feeds(archived_documents(spark, folder, CVE_FEED)), CVE_FEED),
-        feeds.file_integrity(open_dictionaries(archived_documents(spark, folder, CPE_DICT)), CPE_DICT),
+        feeds.file_integrity(open_feeds(read_documents(spark, folder, CVE_FEED)), CVE_FEED),
+        feeds.file_integrity(open_dictionaries(read_documents(spark, folder, CPE_DICT)), CPE_DICT),
     )
 
 

@@ -8,8 +8,8 @@ from flawmap.operators.history import known_when_listed
 from flawmap.operators.items import latest_items, to_revisions, valid_items
 from flawmap.operators.ranges import closed_ranges, expand_entries
 from flawmap.operators.revisions import accepted_revisions, merge_revisions, update_log
-from flawmap.queries.workspace import archived_documents, archived_revisions, stored_entries
-from flawmap.sources.archive import read_cve_items, read_stored_cves, read_table
+from flawmap.queries.workspace import archived_revisions, stored_entries
+from flawmap.sources.archive import read_cve_items, read_documents, read_stored_cves, read_table
 from flawmap.sources.cve_json import read_feed_items
 
 
@@ -44,7 +44,7 @@ def repo_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def packages_to_recheck(spark: SparkSession, folder: str) -> DataFrame:
     """The packages whose products the accepted items of the feed files touch."""
-    revisions = to_revisions(read_feed_items(archived_documents(spark, folder, CVE_FEED)))
+    revisions = to_revisions(read_feed_items(read_documents(spark, folder, CVE_FEED)))
     accepted = accepted_revisions(revisions, read_table(spark, folder, "stored_cves"), "cpe_pairs")
     return packages.recheck_list(_listed(spark, folder), update_log(accepted))
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flawmap.columns import PRODUCT, REVISION
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED
 from flawmap.plans.options import WITHOUT_RANGES
-from flawmap.queries.workspace import archived_documents, cve_summary, new_landing, new_warehouse, stored_warehouse
-from flawmap.sources.archive import read_cve_items, read_table
+from flawmap.queries.workspace import cve_summary, new_landing, new_warehouse, stored_warehouse
+from flawmap.sources.archive import read_cve_items, read_documents, read_table
 from flawmap.storage import tables
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.monitors import start_package_alerts, start_source_health
@@ -17,7 +17,7 @@ from flawmap.streaming.updater import run_updater
 
 def _replay_files(warehouse: Warehouse, folder: str, source_type: str) -> None:
     landing = new_landing(warehouse.spark)
-    for delivery in split_deliveries(archived_documents(warehouse.spark, folder, source_type), "fetch_id"):
+    for delivery in split_deliveries(read_documents(warehouse.spark, folder, source_type), "fetch_id"):
         landing.deliver(delivery, source_type)
         run_updater(warehouse, landing, options=WITHOUT_RANGES, follow_log=False)
 

@@ -15,13 +15,12 @@ from flawmap.plans.options import WITHOUT_RANGES, UpdateOptions
 from flawmap.plans.update import FaultyCycleError, apply_update
 from flawmap.queries.workspace import (
     AS_OF_YEAR,
-    archived_documents,
     cve_summary,
     filled_landing,
     new_warehouse,
     stored_warehouse,
 )
-from flawmap.sources.archive import read_table
+from flawmap.sources.archive import read_documents, read_table
 from flawmap.storage.tables import (
     APPLIED_FILES,
     CPE_DICTIONARY,
@@ -93,7 +92,7 @@ def cpe_dictionary_replace(spark: SparkSession, folder: str) -> DataFrame:
 def source_state_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all files and attempts; return the ledger of each feed's ETag, last check and total changes."""
     warehouse = stored_warehouse(spark, folder, CVES, SOURCES)
-    feeds, dictionaries = (archived_documents(spark, folder, kind) for kind in (CVE_FEED, CPE_DICT))
+    feeds, dictionaries = (read_documents(spark, folder, kind) for kind in (CVE_FEED, CPE_DICT))
     apply_update(warehouse, feeds, dictionaries, read_table(spark, folder, "fetch_log"), WITHOUT_RANGES)
     return warehouse.read(SOURCES).select("url", "etag", "last_update", "total_updates", "source_type")
 
@@ -138,7 +137,7 @@ def strict_update_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed files in strict mode; return each polling cycle's outcome and the table sizes after it."""
     warehouse = stored_warehouse(spark, folder, CVES)
     stored_count = warehouse.read(CVES).agg(F.count("*")).scalar()
-    documents = archived_documents(spark, folder, CVE_FEED)
+    documents = read_documents(spark, folder, CVE_FEED)
     outcome = F.lit("committed")
     try:
         apply_update(warehouse, feeds=documents, options=UpdateOptions(strict=True, create_ranges=False))
@@ -172,7 +171,7 @@ class StoppingWarehouse(Warehouse):
 def update_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the last of two batches between table writes, restart, and count per feed."""
     warehouse = stored_warehouse(spark, folder, CVES, SOURCES)
-    documents = archived_documents(spark, folder, CVE_FEED)
+    documents = read_documents(spark, folder, CVE_FEED)
     *finished, interrupted = split_deliveries(documents, "fetch_id", 2)
     for batch in finished:
         apply_update(warehouse, feeds=batch, options=WITHOUT_RANGES)

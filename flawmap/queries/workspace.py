@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import work_folder
 from flawmap.functions.arrays import length
-from flawmap.functions.feeds import CPE_DICT, CVE_FEED
 from flawmap.operators.items import to_revisions
 from flawmap.operators.ranges import expand_entries
 from flawmap.plans.migration import import_stored
-from flawmap.sources.archive import read_cve_items, read_for_parsing, read_stored_cves
+from flawmap.sources.archive import read_cve_items, read_documents, read_stored_cves
 from flawmap.sources.landing import LandingZone
 from flawmap.storage.tables import Table
 from flawmap.storage.warehouse import Warehouse
@@ -20,13 +19,6 @@ from flawmap.storage.warehouse import Warehouse
 POLLING_START = datetime(2024, 12, 1, tzinfo=UTC)
 AS_OF_YEAR = 2025
 
-_DOCUMENT_TABLES = {CVE_FEED: "cve_feed_files", CPE_DICT: "cpe_dict_files"}
-
-
-def archived_documents(spark: SparkSession, folder: str, source_type: str) -> DataFrame:
-    """The archived feed files or dictionary files."""
-    return read_for_parsing(spark, folder, _DOCUMENT_TABLES[source_type])
-
 
 def archived_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The valid unpacked items, reduced to their entries."""
@@ -59,7 +51,7 @@ def filled_landing(spark: SparkSession, folder: str, *source_types: str) -> Land
     """A new landing zone with all archived documents of the given types restored as gzip files."""
     landing = new_landing(spark)
     for source_type in source_types:
-        landing.deliver(archived_documents(spark, folder, source_type), source_type)
+        landing.deliver(read_documents(spark, folder, source_type), source_type)
     return landing
 
 

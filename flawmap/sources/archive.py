@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flawmap.columns import PRODUCT_KEY
 from flawmap.distributed.rows import compute_once
 from flawmap.functions.entries import entries_from_json, pairs_of
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED
 from flawmap.sources.cpe_xml import CPE23_ITEMS_TYPE
 from flawmap.sources.cve_json import NODES_TYPE
 from flawmap.storage.filesystem import Folder
@@ -31,6 +32,8 @@ SCHEMAS = {
         cpe_vendor string, cpe_product string, listed_at timestamp""",
 }
 
+DOCUMENT_TABLES = {CVE_FEED: "cve_feed_files", CPE_DICT: "cpe_dict_files"}
+
 # A table of this size is worth several tasks, yet may have too few row groups to get them from the scan.
 _SPREAD_FROM_BYTES = 256 << 10
 _ROW_GROUP_BYTES = 128 << 20
@@ -51,6 +54,11 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(cores) if _SPREAD_FROM_BYTES <= size < cores * _ROW_GROUP_BYTES else rows
 
 
+def read_documents(spark: SparkSession, folder: str, source_type: str) -> DataFrame:
+    """The feed files or dictionary files of the snapshots that were kept as documents."""
+    return read_for_parsing(spark, folder, DOCUMENT_TABLES[source_type])
+
+
 def read_cve_items(spark: SparkSession, folder: str) -> DataFrame:
     """The CVE records of the snapshots that were kept unpacked."""
     return read_for_parsing(spark, folder, "cve_items")

@@ -188,3 +188,5 @@ SOURCE_HEALTH = Table(
         "failure_count": "bigint",
     },
 )
+
+TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

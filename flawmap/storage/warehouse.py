@@ -9,8 +9,9 @@ writer has overtaken fails.
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -23,6 +24,8 @@ from flawmap.distributed.rows import first_per_key, overlay
 from flawmap.storage.filesystem import Folder
 from flawmap.storage.tables import Table
 
+_LOG = logging.getLogger(__name__)
+
 # A table is written whole again once this many upserts have piled up on it.
 MAX_PATCHES = 24
 
@@ -137,6 +140,14 @@ class Warehouse:
             write.result()
         self._commit(change)
 
+    def compact(self, tables: Iterable[Table]) -> None:
+        """Rewrite those of the tables that span several folders, with the same rows, into one each."""
+        with self.transaction() as change:
+            for table in tables:
+                layout = change.before.layout(table)
+                if len(layout.segments) + len(layout.patches) > 1:
+                    change.replace(table, change.before.read(table).hint("rebalance"))
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: with the tables, so that the two cannot get separated."""
         return self.root.path(f"_streams/{name}")
@@ -154,6 +165,7 @@ class Warehouse:
         draft = f"_commits/draft-{uuid.uuid4().hex}"
         self.root.write_text(draft, json.dumps({"tables": tables, "marks": change.marks}, indent=1))
         self.root.publish(draft, _commit_file(change.before.version + 1))
+        _LOG.info("commit %d changed %s", change.before.version + 1, ", ".join(change.layouts) or "no table")
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so the last one is found without listing them."""
