@@ -4,25 +4,32 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flawmap.functions.feeds import TIERS
-from flawmap.plans.migration import import_stored
+from flawmap.functions.feeds import HTTP_OK, NVD_NAMES, PLAIN_NAMES, TIERS
+from flawmap.plans.downloads import record_download
+from flawmap.plans.migration import import_stored, restore_landing
 from flawmap.plans.options import UpdateOptions
 from flawmap.queries.catalog import QUERIES
 from flawmap.session import build_session
-from flawmap.sources.archive import DOCUMENT_TABLES, read_documents, read_table
 from flawmap.sources.landing import LandingZone
 from flawmap.storage.tables import TABLES
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.updater import run_updater
 
+_FEED_NAMES = {"plain": PLAIN_NAMES, "nvd": NVD_NAMES}
+
+
+def _landing(spark: SparkSession, arguments: argparse.Namespace) -> LandingZone:
+    return LandingZone(spark, arguments.landing, _FEED_NAMES[arguments.feed_names])
+
 
 def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_updater(
         Warehouse(spark, arguments.warehouse),
-        LandingZone(spark, arguments.landing),
+        _landing(spark, arguments),
         tiers=arguments.tier,
         interval=None if arguments.once else arguments.interval,
         options=UpdateOptions(strict=arguments.strict, escape_aware=arguments.escape_aware),
@@ -35,10 +42,12 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    landing = LandingZone(spark, arguments.landing)
-    landing.log_attempts(read_table(spark, arguments.archive, "fetch_log"))
-    for source_type in DOCUMENT_TABLES:
-        landing.deliver(read_documents(spark, arguments.archive, source_type), source_type)
+    restore_landing(_landing(spark, arguments), arguments.archive)
+
+
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    landing = _landing(spark, arguments)
+    record_download(landing, arguments.url, datetime.now(UTC), arguments.files, arguments.status, arguments.etag)
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -64,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flawmap", description="Keep and query tables of software vulnerabilities.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     parser.add_argument("--verbose", action="store_true", help="also log what Spark does")
+    parser.add_argument("--feed-names", choices=_FEED_NAMES, default="plain", help="how the feeds' files are named")
     commands = parser.add_subparsers(required=True)
 
     update = commands.add_parser("update", help="apply landed files to the tables")
@@ -77,6 +87,14 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--no-log", action="store_true", help="the downloader keeps no log of attempts")
     update.set_defaults(run=_update)
 
+    land = commands.add_parser("land", help="record one download attempt and land the files that it brought")
+    land.add_argument("landing")
+    land.add_argument("url")
+    land.add_argument("files", nargs="*", help="the gzip files of the snapshot")
+    land.add_argument("--status", type=int, default=HTTP_OK, help="the HTTP status of the attempt")
+    land.add_argument("--etag")
+    land.set_defaults(run=_land)
+
     load = commands.add_parser("import", help="start a warehouse from an archive's stored tables")
     load.add_argument("archive")
     load.add_argument("warehouse")

@@ -7,12 +7,16 @@ are carried in. The sample decides only how evenly the work is spread, never the
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.rows import compute_once, shuffle_width
+from flawmap.functions.arrays import bind
 
 # Groups up to this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.flawmap.scan.minSliceRows"
@@ -64,17 +68,15 @@ def scan(
         return scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, descending, **folds).drop("_all")
 
     rows = pin(rows)
-    point = F.struct(F.struct(*by).alias("group"), F.struct(*order).alias("place"))
-    cuts = _choose_cuts(rows.select(point.alias("point")))
+    cuts = _choose_cuts(rows, by, order)
     if cuts is None:
         nothing_carried = {name: F.lit(None) for name in folds}
         return _fold(rows, _earlier(by, order, descending), folds, nothing_carried)
 
-    sliced = rows.withColumn("_slice", _cuts_below(point, cuts))
-    totals = _totals_before_slices(sliced, point["group"], cuts, descending, folds)
-    same_slice = (F.col("_slice") == F.col("_carry.slice")) & (point["group"] == F.col("_carry.group"))
-    joined = sliced.join(F.broadcast(totals), same_slice, "left")
-    carried = {name: F.col("_carry.totals")[name] for name in folds}
+    sliced = compute_once(rows, _slice=_cuts_below(F.struct(*by, *order).cast(_point_type(rows, by, order)), cuts))
+    totals = _totals_before_slices(sliced, by, cuts, descending, folds)
+    joined = sliced.join(F.broadcast(totals), _agrees_with_row(F.col("_carry"), ["_slice", *by]), "left")
+    carried = {name: F.col("_carry._totals")[name] for name in folds}
     return _fold(joined, _earlier([*by, "_slice"], order, descending), folds, carried).drop("_slice", "_carry")
 
 
@@ -88,26 +90,36 @@ def _fold(rows: DataFrame, frame: WindowSpec, folds: dict[str, Fold], carried: d
     return rows.withColumns({name: fold.combine(local[name], carried[name]) for name, fold in folds.items()})
 
 
-def _choose_cuts(points: DataFrame) -> Column | None:
+def _point_type(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> StructType:
+    """A point is one struct of a row's group and its place in the group."""
+    return rows.select(*by, *order).schema.toNullable()
+
+
+def _agrees_with_row(point: Column, names: Sequence[str]) -> Column:
+    return reduce(and_, (point[name].eqNullSafe(F.col(name)) for name in names))
+
+
+def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column | None:
     """A constant, sorted array of the points at which large groups are cut, or None if none is large."""
-    settings = points.sparkSession.conf
-    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    row_count = points.count()
+    min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    row_count = rows.count()
     if row_count <= min_slice_rows:
         return None
 
-    slices_wanted = min(_MAX_SLICES, 4 * int(settings.get("spark.sql.shuffle.partitions")))
+    slices_wanted = min(_MAX_SLICES, 4 * shuffle_width(rows.sparkSession))
     slice_rows = max(min_slice_rows, row_count // slices_wanted)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = points.sample(step / slice_rows, seed=0).agg(F.sort_array(F.collect_list("point")).alias("sample"))
+    points = F.sort_array(F.collect_list(F.struct(*by, *order))).alias("points")
+    sample = rows.sample(step / slice_rows, seed=0).agg(points)
 
     def ends_full_slice(point: Column, index: Column) -> Column:
-        return (index % step == 0) & (point["group"] == F.get("sample", index - step)["group"])
+        slice_start = F.get("points", index - step)
+        return reduce(and_, (point[name].eqNullSafe(slice_start[name]) for name in by), index % step == 0)
 
-    cuts = sample.select(F.to_json(F.filter("sample", ends_full_slice))).collect()[0][0]
+    cuts = sample.select(F.to_json(F.filter("points", ends_full_slice))).collect()[0][0]
     if cuts == "[]":
         return None
-    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(points.schema["point"].dataType)))
+    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(_point_type(rows, by, order))))
 
 
 def _cuts_below(point: Column, cuts: Column) -> Column:
@@ -115,22 +127,22 @@ def _cuts_below(point: Column, cuts: Column) -> Column:
     powers_of_two = F.lit([2**bit for bit in range(_MAX_SLICES.bit_length(), -1, -1)])
     strides = F.slice(powers_of_two, -F.length(F.bin(F.size(cuts))), F.size(powers_of_two))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < point, passed + stride).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) < sought, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return bind(point, search)
 
 
 def _totals_before_slices(
-    sliced: DataFrame, group: Column, cuts: Column, descending: bool, folds: dict[str, Fold]
+    sliced: DataFrame, by: Sequence[str], cuts: Column, descending: bool, folds: dict[str, Fold]
 ) -> DataFrame:
     """For each slice of a group that was cut, the folds over its earlier slices: at most two rows per cut."""
+    totals = sliced.groupBy(*by, "_slice").agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     cut_before, cut_after = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-    totals = (
-        sliced.where((cut_before["group"] == group) | (cut_after["group"] == group))
-        .groupBy(group.alias("group"), F.col("_slice").alias("slice"))
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-    )
-    frame = _earlier(["group"], ["slice"], descending)
+    of_cut_groups = totals.where(_agrees_with_row(cut_before, by) | _agrees_with_row(cut_after, by))
+    frame = _earlier(by, ["_slice"], descending)
     before = F.struct(*(fold.aggregate(name).over(frame).alias(name) for name, fold in folds.items()))
-    return totals.select(F.struct("group", "slice", before.alias("totals")).alias("_carry"))
+    return of_cut_groups.select(F.struct(*by, "_slice", before.alias("_totals")).alias("_carry"))

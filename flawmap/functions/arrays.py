@@ -27,7 +27,10 @@ def total_length(lists: Column) -> Column:
 
 
 def sorted_set(values: Column | str) -> Column:
-    """The distinct elements in order. Unlike `array_distinct`, this is not quadratic on structs."""
+    """The distinct elements in order. Unlike `array_distinct`, this is not quadratic on structs.
+
+    Keep the structs flat: inside array functions, Spark compares nested ones many times more slowly.
+    """
     return bind(
         F.sort_array(values),
         lambda ordered: F.filter(ordered, lambda value, index: ~value.eqNullSafe(F.get(ordered, index - 1))),

@@ -1,23 +1,24 @@
 """What a feed's address and an attempt's status say."""
 
+import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The two types of source, and how their file names end.
 CVE_FEED = "cve_feed"
 CPE_DICT = "cpe_dict"
+SUFFIXES = {CVE_FEED: ".json.gz", CPE_DICT: ".xml.gz"}
 
 # The tiers of feeds and the seconds between two checks of each.
 SLOW, FAST, DICT = "slow", "fast", "dict"
 PERIOD_SECONDS = {SLOW: 86_400, FAST: 600, DICT: 86_400}
 TIERS = tuple(PERIOD_SECONDS)
 
-# The file names of the feeds. There is one yearly feed for each year from FIRST_YEAR on.
+# There is one yearly feed for each year from this one on.
 FIRST_YEAR = 2002
-YEARLY_FILE_PATTERN = r"\Acve-([0-9]{4})\.json\.gz\z"
-MODIFIED_FILE = "cve-modified.json.gz"
-DICTIONARY_FILE = "cpe-dictionary.xml.gz"
 
 # Yearly feeds are processed first and rank by their year.
 _FAST_RANK = 10_000
@@ -39,23 +40,34 @@ def _file_name() -> Column:
     return F.substring_index("url", "/", -1)
 
 
-def feed_year() -> Column:
-    """The year in the `url` of a yearly feed, otherwise null."""
-    return F.regexp_extract(_file_name(), YEARLY_FILE_PATTERN, 1).try_cast("int")
+@dataclass(frozen=True)
+class FeedNames:
+    """How a publisher names its files: `<cve_prefix><year or "modified">.json.gz`, and the dictionary."""
 
+    cve_prefix: str
+    dictionary: str
 
-def feed_tier(as_of_year: int) -> Column:
-    """The tier of `url`, or null if it is not a configured feed in that year."""
-    return (
-        F.when(_file_name() == MODIFIED_FILE, FAST)
-        .when(_file_name() == DICTIONARY_FILE, DICT)
-        .when(feed_year().between(FIRST_YEAR, as_of_year), SLOW)
-    )
+    def year(self) -> Column:
+        """The year in the `url` of a yearly feed, otherwise null."""
+        pattern = rf"\A{re.escape(self.cve_prefix)}([0-9]{{4}})\.json\.gz\z"
+        return F.regexp_extract(_file_name(), pattern, 1).try_cast("int")
 
+    def tier(self, as_of_year: int) -> Column:
+        """The tier of `url`, or null if it is not a configured feed in that year."""
+        return (
+            F.when(_file_name() == f"{self.cve_prefix}modified.json.gz", FAST)
+            .when(_file_name() == self.dictionary, DICT)
+            .when(self.year().between(FIRST_YEAR, as_of_year), SLOW)
+        )
 
-def feed_rank(tier: Column) -> Column:
-    """The place of `url` in a polling cycle: years ascending, the modified feed, then the dictionary."""
-    return F.when(tier == SLOW, feed_year()).when(tier == FAST, _FAST_RANK).when(tier == DICT, _DICT_RANK)
+    def rank(self, tier: Column) -> Column:
+        """The place of `url` in a polling cycle: years ascending, the modified feed, then the dictionary."""
+        return F.when(tier == SLOW, self.year()).when(tier == FAST, _FAST_RANK).when(tier == DICT, _DICT_RANK)
+
+
+# The names in the archive, and those that the National Vulnerability Database publishes.
+PLAIN_NAMES = FeedNames("cve-", "cpe-dictionary.xml.gz")
+NVD_NAMES = FeedNames("nvdcve-1.1-", "official-cpe-dictionary_v2.3.xml.gz")
 
 
 def period_seconds(tier: Column) -> Column:
@@ -65,7 +77,7 @@ def period_seconds(tier: Column) -> Column:
 
 def source_type() -> Column:
     """Whether `url` delivers the product dictionary or CVE records."""
-    return F.when(F.col("url").endswith(".xml.gz"), CPE_DICT).otherwise(CVE_FEED)
+    return F.when(F.col("url").endswith(SUFFIXES[CPE_DICT]), CPE_DICT).otherwise(CVE_FEED)
 
 
 def succeeded() -> Column:

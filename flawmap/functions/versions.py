@@ -12,7 +12,7 @@ The key writes one capital letter per token, followed by whatever orders the tok
     C  the padding: zeros from here on
     D  any other zero
     E  another word, then the word
-    F  a positive number, then its length and its digits, so that no number overflows
+    F  a positive number: once for each digit, so that longer numbers sort later, then the digits
 
 Every key ends in its only C, so no key is the beginning of another.
 """
@@ -45,8 +45,7 @@ _JUST_ABOVE = "+"
 
 
 def _encode(token: Column) -> Column:
-    digit_count = F.length(token).cast("string")
-    number = F.concat(F.lit("F"), F.length(digit_count).cast("string"), digit_count, token)
+    number = F.concat(F.repeat(F.lit("F"), F.octet_length(token)), token)
     encoded = F.when(token == "0", "D").when(token < "a", number)
     for word, rank in PRE_RELEASE_RANKS.items():
         encoded = encoded.when(token == word, f"A{rank}")
@@ -59,6 +58,7 @@ def version_key(column: str) -> Column:
     text = ascii_lower(column)
     for letter, word in (("a", "alpha"), ("b", "beta")):
         text = F.regexp_replace(text, f"(?<![a-z]){letter}(?=[0-9])", word)
+    text = F.when(F.col(column).rlike("[A-Za-z]"), text).otherwise(F.col(column))
     tokens = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _encode), "")
     return F.concat(F.regexp_replace(F.rtrim(tokens, F.lit("D")), "D(?=D*A)", "B"), F.lit("C"))
 

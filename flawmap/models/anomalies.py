@@ -11,7 +11,7 @@ from flawmap.distributed.rows import lookup, stack
 from flawmap.distributed.scans import count_before, max_before, scan, sum_before
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, snapshot_etag
 from flawmap.operators.dictionary import check_entries
-from flawmap.operators.items import check_items, with_entries
+from flawmap.operators.items import check_items, with_products
 
 HOLD_FROM_DEVIATIONS = 5.0
 
@@ -29,7 +29,7 @@ _SNAPSHOT = ["source_type", "fetch_id", "url", "fetched_at"]
 def _profiles(items: DataFrame, dictionary_entries: DataFrame, cves: DataFrame) -> DataFrame:
     """Per snapshot, its records and the shares of them that are faulty and that withdraw something."""
     matched = cves.where("matches IS NOT NULL").selectExpr("cve_id", "last_modified AS matched_at")
-    reduced = with_entries(check_items(items)).selectExpr(
+    reduced = with_products(check_items(items)).selectExpr(
         *_SNAPSHOT[1:], "item_id", "cve_id", "last_modified", "size(faults) > 0 AS faulty", "matches IS NULL AS bare"
     )
     cve_records = lookup(reduced, matched, ["cve_id"]).selectExpr(

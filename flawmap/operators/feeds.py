@@ -12,25 +12,28 @@ from flawmap.distributed.rows import lookup, stack
 from flawmap.distributed.scans import count_before, max_before, scan
 from flawmap.functions import feeds
 from flawmap.functions.arrays import length
+from flawmap.functions.feeds import PLAIN_NAMES, FeedNames
 from flawmap.functions.times import seconds_between
 
 
-def select_feeds(rows: DataFrame, as_of_year: int, tiers: Iterable[str] = ()) -> DataFrame:
+def select_feeds(
+    rows: DataFrame, as_of_year: int, tiers: Iterable[str] = (), names: FeedNames = PLAIN_NAMES
+) -> DataFrame:
     """The rows whose `url` is a configured feed of the chosen tiers, with the feed's labels added."""
     tier = F.col("tier")
-    chosen = rows.withColumn("tier", feeds.feed_tier(as_of_year)).where(tier.isin(feeds.chosen_tiers(tiers)))
+    chosen = rows.withColumn("tier", names.tier(as_of_year)).where(tier.isin(feeds.chosen_tiers(tiers)))
     return chosen.withColumns(
         {
             "source_type": feeds.source_type(),
             "period_s": feeds.period_seconds(tier),
-            "feed_rank": feeds.feed_rank(tier),
+            "feed_rank": names.rank(tier),
         }
     )
 
 
-def number_arrivals(items: DataFrame, as_of_year: int) -> DataFrame:
+def number_arrivals(items: DataFrame, as_of_year: int, names: FeedNames = PLAIN_NAMES) -> DataFrame:
     """Number the items of all CVE feeds from 1 in processing order: by cycle, feed and place in the feed."""
-    listed = select_feeds(items, as_of_year, [feeds.SLOW, feeds.FAST])
+    listed = select_feeds(items, as_of_year, [feeds.SLOW, feeds.FAST], names)
     distinct = listed.select("item_id", "cve_id", "cycle_no", "feed_rank").distinct()
     numbered = scan(distinct, [], ["cycle_no", "feed_rank", "item_id"], arrival_no=count_before())
     return numbered.withColumn("arrival_no", F.col("arrival_no") + 1)
@@ -49,10 +52,10 @@ def changed_snapshots(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def freshness(urls: DataFrame, ledger: DataFrame, as_of: datetime) -> DataFrame:
+def freshness(urls: DataFrame, ledger: DataFrame, as_of: datetime, names: FeedNames = PLAIN_NAMES) -> DataFrame:
     """Age, time until the next check and `due` of each configured feed. One never checked is due."""
     known = stack(urls.select("url"), ledger.select("url")).distinct()
-    configured = select_feeds(known, as_of.astimezone(UTC).year)
+    configured = select_feeds(known, as_of.astimezone(UTC).year, names=names)
     return (
         configured.join(ledger.select("url", "etag", "last_update"), "url", "left")
         .withColumn("age_s", seconds_between("last_update", F.lit(as_of)))
@@ -140,13 +143,13 @@ def file_integrity(opened: DataFrame, source_type: str) -> DataFrame:
     )
 
 
-def fast_feed_gaps(valid: DataFrame, since: datetime, as_of_year: int) -> DataFrame:
+def fast_feed_gaps(valid: DataFrame, since: datetime, as_of_year: int, names: FeedNames = PLAIN_NAMES) -> DataFrame:
     """The revisions from `since` on that a yearly feed carried and the modified feed `missed` or had `late`."""
 
     def first_seen(tier: str) -> Column:
         return F.min(F.when(F.col("tier") == tier, F.col("fetched_at"))).alias(f"first_{tier}_at")
 
-    recent = valid.where(F.col("last_modified") >= since).withColumn("tier", feeds.feed_tier(as_of_year))
+    recent = valid.where(F.col("last_modified") >= since).withColumn("tier", names.tier(as_of_year))
     return (
         recent.groupBy(*REVISION)
         .agg(first_seen(feeds.SLOW), first_seen(feeds.FAST))

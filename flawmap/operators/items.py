@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.columns import ENTRY, PRODUCT
 from flawmap.distributed.rows import compute_once, first_per_key
 from flawmap.functions import cpe
 from flawmap.functions.arrays import or_empty, sorted_set, tally, total_length
@@ -34,13 +35,13 @@ _ARRIVAL_FIELDS = {"fetch_id": "bigint", "file_id": "bigint", "item_pos": "int",
 @cache
 def _or_matches() -> Column:
     def of_node(raw_matches: Column, node_pos: Column) -> Column:
-        read = F.when(F.get("nodes.node_operator", node_pos) == "OR", raw_matches)
         return F.transform(
-            or_empty(read),
+            or_empty(raw_matches),
             lambda raw, match_pos: parse_match(raw, node_pos.alias("node_pos"), match_pos.alias("match_pos")),
         )
 
-    return F.flatten(F.transform(or_empty("nodes.cpe_match"), of_node))
+    read = F.zip_with("nodes.node_operator", "nodes.cpe_match", lambda name, raw: F.when(name == "OR", raw))
+    return F.flatten(F.transform(or_empty(read), of_node))
 
 
 @cache
@@ -55,29 +56,38 @@ def _faults() -> Column:
     return F.array_compact(F.concat(own, of_nodes, F.transform("or_matches", match_fault)))
 
 
+@cache
+def _usable(systems: tuple[str, ...]) -> Column:
+    return F.filter("or_matches", lambda match: is_usable(match, systems))
+
+
 @cache
 def _entries(systems: tuple[str, ...]) -> Column:
     def identity(match: Column) -> Column:
-        rest_of_name = cpe.named_fields(match["fields"], ["cpe_part", "cpe_version", "cpe_update"])
-        return F.struct(F.struct(*entry_columns(match)).alias("entry"), *rest_of_name)
+        return F.struct(*range_columns(match), *cpe.named_fields(match["fields"], cpe.NAME_FIELDS))
+
+    distinct = sorted_set(F.transform(_usable(systems), identity))
+    return F.transform(distinct, lambda match: F.struct(*(match[name].alias(name) for name in ENTRY)))
+
 
-    usable = F.filter("or_matches", lambda match: is_usable(match, systems))
-    return sorted_set(F.transform(usable, identity))["entry"]
+@cache
+def _products(systems: tuple[str, ...]) -> Column:
+    return sorted_set(F.transform(_usable(systems), lambda match: F.struct(*cpe.named_fields(match["fields"], PRODUCT))))
 
 
-def with_header(items: DataFrame) -> DataFrame:
+def with_header(items: DataFrame, **computed_alongside: Column) -> DataFrame:
     """Add `published` and `last_modified`, null where unreadable, and `arrival`, which orders deliveries."""
     arrival = ", ".join(
         name if name in items.columns else f"CAST(NULL AS {kind}) AS {name}"
         for name, kind in _ARRIVAL_FIELDS.items()
     )
     times = {name: parse_feed_time(F.col(f"{name}_date")) for name in ("published", "last_modified")}
-    return compute_once(items, **times).withColumn("arrival", F.expr(f"struct({arrival})"))
+    return compute_once(items, **times, **computed_alongside).withColumn("arrival", F.expr(f"struct({arrival})"))
 
 
 def check_items(items: DataFrame) -> DataFrame:
     """Add the header columns, `or_matches`, and `faults`: one reason per fault, empty for a valid item."""
-    return compute_once(with_header(items), or_matches=_or_matches()).withColumn("faults", _faults())
+    return with_header(items, or_matches=_or_matches()).withColumn("faults", _faults())
 
 
 def valid_items(items: DataFrame) -> DataFrame:
@@ -91,7 +101,16 @@ def with_entries(checked: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS
     Usable matches that agree in their whole name and range count once. An entry omits the name's part,
     version and update, so two different matches can leave identical entries, and both stay.
     """
-    reduced = compute_once(checked, _entries=_entries(systems))
+    return _with_matches(checked, _entries(systems))
+
+
+def with_products(checked: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> DataFrame:
+    """A cheaper `with_entries` for jobs that ignore versions: `matches` holds just the distinct products."""
+    return _with_matches(checked, _products(systems))
+
+
+def _with_matches(checked: DataFrame, entries: Column) -> DataFrame:
+    reduced = compute_once(checked, _entries=entries)
     matches = reduced.withColumn("matches", F.when(F.size("_entries") > 0, F.col("_entries"))).drop("_entries")
     return matches.withColumn("cpe_pairs", pairs_of("matches"))
 

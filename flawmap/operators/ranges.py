@@ -17,12 +17,12 @@ def expand_entries(cves: DataFrame) -> DataFrame:
 
 
 def closed_ranges(entries: DataFrame) -> DataFrame:
-    """The distinct entries that have an end.
+    """The entries that have an end, repeats included.
 
     Pruning only removes ranges that another one contains, so these cover exactly the versions that
     `vulnerable_ranges` does. They are the cheaper choice where the number of ranges does not matter.
     """
-    return entries.where("end_version IS NOT NULL").select(*ENTRY).distinct()
+    return entries.where("end_version IS NOT NULL").select(*ENTRY)
 
 
 def covering_ends(entries: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def vulnerable_ranges(entries: DataFrame) -> DataFrame:
 
     Exclusion flags play no role, ties stay, and overlapping ranges are neither merged nor trimmed.
     """
-    return _with_covered(closed_ranges(entries)).where("NOT covered").select(*ENTRY)
+    return _with_covered(closed_ranges(entries).distinct()).where("NOT covered").select(*ENTRY)
 
 
 def explain_pruning(entries: DataFrame) -> DataFrame:
@@ -63,15 +63,13 @@ def explain_pruning(entries: DataFrame) -> DataFrame:
     return _with_covered(ranges).select(*ENTRY, verdict.alias("verdict"), "cve_count", "first_cve_id")
 
 
-def range_changes(ranges: DataFrame, cves: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows to add to and remove from `ranges` so that it reflects `cves`, with their `change_kind`.
+def ranges_of_keys(cves: DataFrame, keys: DataFrame) -> DataFrame:
+    """The vulnerable ranges of some product keys. Pruning never looks beyond a key, so the rest can stay."""
+    return vulnerable_ranges(lookup(expand_entries(cves.select("matches")), keys, PRODUCT_KEY, "left_semi"))
 
-    `touched` holds the `matches` that the changed CVEs had before and have now. Pruning never looks beyond a
-    product key, so only the keys named there are computed again.
-    """
-    keys = pin(expand_entries(touched).select(*PRODUCT_KEY).distinct())
-    before = lookup(ranges, keys, PRODUCT_KEY, "left_semi")
-    after = vulnerable_ranges(lookup(expand_entries(cves.select("matches")), keys, PRODUCT_KEY, "left_semi"))
+
+def range_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ranges that only one of two range tables has, with `change_kind` `added` or `removed`."""
     return net_changes(stack(before.withColumn("step", F.lit(-1)), after.withColumn("step", F.lit(1))), ENTRY)
 
 
@@ -91,7 +89,7 @@ def merge_overlapping(entries: DataFrame) -> DataFrame:
     Ranges merge if they overlap or meet at a version that one of them includes. Of several spellings of a
     bound, the smallest is shown. `range_count` is the number of distinct entries merged.
     """
-    spans = with_span(closed_ranges(entries)).where("opens < closes")
+    spans = with_span(closed_ranges(entries).distinct()).where("opens < closes")
     reached = scan(spans, PRODUCT_KEY, ["opens", "closes"], reach=max_before("closes"))
     marked = reached.withColumn("follows", F.expr("coalesce(opens <= reach, false)")).drop("reach")
     leads = (~F.col("follows")).cast("int")

@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from flawmap.columns import PRODUCT_KEY
+from flawmap.distributed.broadcasts import broadcast_if_small, narrow_to
 from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.rows import overlay, stack
+from flawmap.distributed.rows import lookup, stack
 from flawmap.functions.arrays import length
 from flawmap.operators.items import latest_items
-from flawmap.operators.ranges import apply_range_changes, expand_entries, range_changes, vulnerable_ranges
+from flawmap.operators.ranges import (
+    apply_range_changes,
+    expand_entries,
+    range_changes,
+    ranges_of_keys,
+    vulnerable_ranges,
+)
 from flawmap.operators.revisions import accepted_revisions, merge_revisions, update_log
 from flawmap.operators.screening import faults, screen_cve_items, sound_revisions
 from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
@@ -27,9 +35,10 @@ def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOp
     If none is accepted, no table is touched.
     """
     before = change.before.read(CVES)
+    concerned = narrow_to(before, revisions.select("cve_id"))
     # A strict update commits cycle by cycle, so there the cycle comes first in the order of arrival.
     order = ["cycle_no", "arrival"] if options.strict else ["arrival", "cycle_no"]
-    accepted = pin(accepted_revisions(revisions, before, *_CONTENT, order=order))
+    accepted = pin(accepted_revisions(revisions, concerned, *_CONTENT, order=order))
     if accepted.isEmpty():
         return accepted
 
@@ -39,20 +48,28 @@ def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOp
     change.append(CVE_CHANGES, accepted.withColumns(sizes))
     change.append(CPE_UPDATES, update_log(accepted, options.escape_aware))
 
-    after = overlay(before, winners, CVES.key)
-    if change.before.has(VULNERABLE_CPES):
-        replaced = before.join(accepted, "cve_id", "left_semi")
-        _refresh_ranges(change, after, stack(replaced.select("matches"), winners.select("matches")))
-    elif options.create_ranges:
-        rebuild_ranges(change, after)
+    if change.before.has(VULNERABLE_CPES) or options.create_ranges:
+        changed_ids = broadcast_if_small(winners.select("cve_id"))
+        after = stack(before.join(changed_ids, "cve_id", "left_anti"), winners)
+        if change.before.has(VULNERABLE_CPES):
+            replaced = before.join(changed_ids, "cve_id", "left_semi")
+            _refresh_ranges(change, after, stack(replaced, accepted).select("matches"), options)
+        else:
+            rebuild_ranges(change, after)
     return accepted
 
 
-def _refresh_ranges(change: Transaction, cves: DataFrame, touched: DataFrame) -> None:
+def _refresh_ranges(change: Transaction, cves: DataFrame, touched: DataFrame, options: UpdateOptions) -> None:
+    """Compute again the ranges of those product keys that the `matches` in `touched` name."""
     ranges = change.before.read(VULNERABLE_CPES)
-    changes = pin(range_changes(ranges, cves, touched))
-    change.replace(RANGE_CHANGES, changes)
-    change.replace(VULNERABLE_CPES, apply_range_changes(ranges, changes))
+    keys = broadcast_if_small(pin(expand_entries(touched).select(*PRODUCT_KEY).distinct()))
+    fresh = ranges_of_keys(cves, keys)
+    if options.publish_range_changes:
+        changes = pin(range_changes(lookup(ranges, keys, PRODUCT_KEY, "left_semi"), fresh))
+        change.replace(RANGE_CHANGES, changes)
+        change.replace(VULNERABLE_CPES, apply_range_changes(ranges, changes))
+    else:
+        change.replace(VULNERABLE_CPES, stack(lookup(ranges, keys, PRODUCT_KEY, "left_anti"), fresh))
 
 
 def apply_items(change: Transaction, items: DataFrame, options: UpdateOptions = DEFAULT_OPTIONS) -> None:

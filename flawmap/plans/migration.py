@@ -1,7 +1,12 @@
-"""Starting a warehouse from the tables that an earlier system left in the archive."""
+"""Starting a warehouse and a landing zone from what an earlier system left in the archive."""
 
+from collections.abc import Iterable
+from functools import partial
+
+from flawmap.distributed.jobs import side_by_side
 from flawmap.plans.cves import rebuild_ranges
-from flawmap.sources.archive import read_stored_cves, read_table
+from flawmap.sources.archive import DOCUMENT_TABLES, read_documents, read_stored_cves, read_table
+from flawmap.sources.landing import LandingZone
 from flawmap.storage.tables import CPE_DICTIONARY, CVES, SOURCES, VULNERABLE_CPES, Table
 from flawmap.storage.warehouse import Warehouse
 
@@ -22,3 +27,14 @@ def import_stored(warehouse: Warehouse, folder: str, tables: tuple[Table, ...] =
             change.replace(CPE_DICTIONARY, read_table(spark, folder, "stored_dictionary"))
         if SOURCES in tables:
             change.replace(SOURCES, SOURCES.pad(read_table(spark, folder, "stored_sources")))
+
+
+def restore_landing(
+    landing: LandingZone, folder: str, source_types: Iterable[str] = tuple(DOCUMENT_TABLES), with_log: bool = True
+) -> None:
+    """Land the archived documents of some source types as gzip files, and the log of attempts."""
+    spark = landing.spark
+    steps = [partial(landing.deliver, read_documents(spark, folder, kind), kind) for kind in source_types]
+    if with_log:
+        steps.append(partial(landing.log_attempts, read_table(spark, folder, "fetch_log")))
+    side_by_side(spark, *steps)

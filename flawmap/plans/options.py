@@ -11,12 +11,14 @@ class UpdateOptions:
 
     strict: stop at the first polling cycle with a fault, instead of quarantining the fault and going on.
     create_ranges: build `vulnerable_cpes` if it does not exist yet. An existing one is always kept current.
+    publish_range_changes: write what each refresh adds and removes to `vulnerable_cpe_changes`.
     systems: the operating systems, as `vendor:product`, whose matches count like those of applications.
     escape_aware: keep names with escaped colons whole in `cpe_updates`.
     """
 
     strict: bool = False
     create_ranges: bool = True
+    publish_range_changes: bool = False
     systems: tuple[str, ...] = PACKAGED_SYSTEMS
     escape_aware: bool = False
 

@@ -1,10 +1,13 @@
 """One update pass: feed files, dictionary files and download attempts in, all tables out, in one commit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flawmap.columns import FETCH
 from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.jobs import side_by_side
 from flawmap.distributed.rows import stack
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, HTTP_OK
 from flawmap.operators.feeds import merge_ledger
@@ -40,12 +43,7 @@ def apply_update(
     be offered again. Without `attempts`, the ledger takes each file as a download without ETag.
     """
     with warehouse.transaction() as change:
-        screened = {}
-        if feeds is not None:
-            screened[CVE_FEED] = pin(screen_feed_files(_unapplied(change, feeds, CVE_FEED), options.systems))
-        if dictionaries is not None:
-            screened[CPE_DICT] = pin(screen_dictionary_files(_unapplied(change, dictionaries, CPE_DICT)))
-
+        screened = _screen(change, {CVE_FEED: feeds, CPE_DICT: dictionaries}, options)
         fault = _report_first_fault(change, stack(*screened.values())) if options.strict and screened else None
         if fault is not None:
             earlier = F.col("cycle_no") < fault.cycle_no
@@ -57,9 +55,17 @@ def apply_update(
         raise FaultyCycleError(fault)
 
 
-def _unapplied(change: Transaction, documents: DataFrame, source_type: str) -> DataFrame:
-    applied = change.before.read(APPLIED_FILES).where(F.col("source_type") == source_type)
-    return documents.join(applied.select("file_id"), "file_id", "left_anti")
+def _screen(change: Transaction, documents: dict[str, DataFrame | None], options: UpdateOptions) -> dict[str, DataFrame]:
+    """The screened rows of the files that no pass has consumed yet, for each source type that was given."""
+
+    def screen(source_type: str) -> DataFrame:
+        applied = change.before.read(APPLIED_FILES).where(F.col("source_type") == source_type)
+        new = documents[source_type].join(applied.select("file_id"), "file_id", "left_anti")
+        return pin(screen_feed_files(new, options.systems) if source_type == CVE_FEED else screen_dictionary_files(new))
+
+    given = [source_type for source_type, rows in documents.items() if rows is not None]
+    steps = [partial(screen, source_type) for source_type in given]
+    return dict(zip(given, side_by_side(change.before.warehouse.spark, *steps)))
 
 
 def _report_first_fault(change: Transaction, screened: DataFrame) -> Row | None:

@@ -16,7 +16,7 @@ from flawmap.models.summary_ranges import extract_ranges
 from flawmap.operators import sketches
 from flawmap.operators.items import latest_items, usable_matches, valid_items
 from flawmap.operators.revisions import accepted_revisions
-from flawmap.queries.workspace import archived_revisions
+from flawmap.queries.workspace import archived_product_revisions
 from flawmap.sources.archive import read_cve_items, read_for_parsing, read_stored_cves, read_table
 
 # By default the models learn from what lies before these moments, and answer for the rest.
@@ -52,7 +52,7 @@ def _split(rows: DataFrame, column: str, cutoff: datetime) -> tuple[DataFrame, D
 
 def cve_product_suggestion(spark: SparkSession, folder: str, cutoff: datetime = CVE_CUTOFF) -> DataFrame:
     """The likeliest affected product of each CVE published from `cutoff` on, learned from earlier CVEs."""
-    cves = _described_cves(archived_revisions(spark, folder), "assigner", products_of("matches").alias("products"))
+    cves = _described_cves(archived_product_revisions(spark, folder), "assigner", products_of("matches").alias("products"))
     return suggest_cve_products(*_split(cves, "published", cutoff))
 
 
@@ -70,7 +70,7 @@ def package_cpe_linker(spark: SparkSession, folder: str, cutoff: datetime = PACK
 
 def cve_revision_forecast(spark: SparkSession, folder: str, as_of: datetime = FORECAST_CUTOFF) -> DataFrame:
     """How likely each stored CVE is to be revised soon after `as_of`."""
-    return forecast_revisions(read_stored_cves(spark, folder), archived_revisions(spark, folder), as_of)
+    return forecast_revisions(read_stored_cves(spark, folder), archived_product_revisions(spark, folder), as_of)
 
 
 def summary_range_extraction(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def summary_range_extraction(spark: SparkSession, folder: str) -> DataFrame:
     Each comes with the product that the analysed CVEs suggest for it, and the confidence in that product.
     """
     products, pending = products_of("matches").alias("products"), (F.size("nodes") == 0).alias("pending")
-    cves = _described_cves(archived_revisions(spark, folder), "assigner", products, pending)
+    cves = _described_cves(archived_product_revisions(spark, folder), "assigner", products, pending)
     suggestions = suggest_cve_products(cves, cves.where("pending"))
     return extract_ranges(cves.where("pending")).join(suggestions, "cve_id")
 

@@ -9,7 +9,7 @@ from flawmap.functions.matches import RAW_FIELDS
 from flawmap.operators import items
 from flawmap.operators.items import MATCH_POSITION
 from flawmap.operators.screening import faults, screen_cve_items
-from flawmap.queries.workspace import archived_revisions, new_warehouse
+from flawmap.queries.workspace import archived_product_revisions, archived_revisions, new_warehouse
 from flawmap.sources.archive import read_cve_items, read_table
 from flawmap.storage.tables import QUARANTINE
 
@@ -71,7 +71,7 @@ def cve_match_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def cve_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per valid item and distinct `vendor:product` text of its entries."""
-    revisions = archived_revisions(spark, folder)
+    revisions = archived_product_revisions(spark, folder)
     return revisions.select("item_id", "cve_id", F.explode("cpe_pairs").alias("cpe_pair")).distinct()
 
 

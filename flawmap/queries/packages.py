@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flawmap.functions.feeds import CVE_FEED
 from flawmap.operators import exposure, packages
 from flawmap.operators.history import known_when_listed
-from flawmap.operators.items import latest_items, to_revisions, valid_items
+from flawmap.operators.items import latest_items, valid_items, with_products
 from flawmap.operators.ranges import closed_ranges, expand_entries
 from flawmap.operators.revisions import accepted_revisions, merge_revisions, update_log
-from flawmap.queries.workspace import archived_revisions, stored_entries
+from flawmap.queries.workspace import archived_product_revisions, archived_revisions, stored_entries
 from flawmap.sources.archive import read_cve_items, read_documents, read_stored_cves, read_table
 from flawmap.sources.cve_json import read_feed_items
 
@@ -44,7 +44,7 @@ def repo_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def packages_to_recheck(spark: SparkSession, folder: str) -> DataFrame:
     """The packages whose products the accepted items of the feed files touch."""
-    revisions = to_revisions(read_feed_items(read_documents(spark, folder, CVE_FEED)))
+    revisions = with_products(valid_items(read_feed_items(read_documents(spark, folder, CVE_FEED))))
     accepted = accepted_revisions(revisions, read_table(spark, folder, "stored_cves"), "cpe_pairs")
     return packages.recheck_list(_listed(spark, folder), update_log(accepted))
 
@@ -59,7 +59,8 @@ def package_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def package_known_cves_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """How many CVEs named each package's product at the moment it was listed, and how many do in the end."""
-    return known_when_listed(_listed(spark, folder), archived_revisions(spark, folder), read_stored_cves(spark, folder))
+    revisions = archived_product_revisions(spark, folder)
+    return known_when_listed(_listed(spark, folder), revisions, read_stored_cves(spark, folder))
 
 
 def package_cpe_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flawmap.columns import ENTRY, PRODUCT, RANGE_BOUNDS
 from flawmap.operators import ranges
 from flawmap.plans.cves import apply_items
+from flawmap.plans.options import UpdateOptions
 from flawmap.queries.workspace import stored_entries, stored_warehouse
 from flawmap.sources.archive import read_cve_items
 from flawmap.storage.tables import CVES, RANGE_CHANGES, VULNERABLE_CPES
@@ -19,7 +20,7 @@ def vulnerable_cpes_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the unpacked items and update an existing range table; return the ranges added and removed."""
     warehouse = stored_warehouse(spark, folder, CVES, VULNERABLE_CPES)
     with warehouse.transaction() as change:
-        apply_items(change, read_cve_items(spark, folder))
+        apply_items(change, read_cve_items(spark, folder), UpdateOptions(publish_range_changes=True))
     return warehouse.read(RANGE_CHANGES)
 
 

@@ -9,7 +9,7 @@ from flawmap.operators import history
 from flawmap.operators.items import valid_items
 from flawmap.operators.revisions import accepted_revisions, merge_revisions
 from flawmap.plans.cves import load_backlog
-from flawmap.queries.workspace import POLLING_START, archived_revisions, cve_summary, new_warehouse
+from flawmap.queries.workspace import POLLING_START, archived_product_revisions, archived_revisions, cve_summary, new_warehouse
 from flawmap.sources.archive import read_cve_items, read_stored_cves, read_table
 from flawmap.storage.tables import CVE_HISTORY, CVES
 
@@ -55,10 +55,10 @@ def conflicting_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_to_first_match(spark: SparkSession, folder: str, since: datetime = POLLING_START) -> DataFrame:
     """Per assigner, how long newly published CVEs stay without a usable match."""
-    return history.waits_for_first_match(archived_revisions(spark, folder), since)
+    return history.waits_for_first_match(archived_product_revisions(spark, folder), since)
 
 
 def unmatched_cve_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day: the CVEs known, those without a usable match, and those that changed."""
-    fetches = read_table(spark, folder, "cve_items")
-    return history.unmatched_backlog(archived_revisions(spark, folder), read_stored_cves(spark, folder), fetches)
+    revisions, fetches = archived_product_revisions(spark, folder), read_table(spark, folder, "cve_items")
+    return history.unmatched_backlog(revisions, read_stored_cves(spark, folder), fetches)

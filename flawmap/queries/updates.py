@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmap.columns import PRODUCT
+from flawmap.distributed.jobs import side_by_side
 from flawmap.distributed.rows import stack
 from flawmap.distributed.scans import scan, sum_before
-from flawmap.functions.feeds import CPE_DICT, CVE_FEED, FAST, FIRST_YEAR, SLOW, feed_year
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED, FAST, FIRST_YEAR, PLAIN_NAMES, SLOW
 from flawmap.operators.products import cve_products
-from flawmap.plans.options import WITHOUT_RANGES, UpdateOptions
+from flawmap.plans.options import DEFAULT_OPTIONS, WITHOUT_RANGES, UpdateOptions
 from flawmap.plans.update import FaultyCycleError, apply_update
 from flawmap.queries.workspace import (
     AS_OF_YEAR,
@@ -21,6 +22,7 @@ from flawmap.queries.workspace import (
     stored_warehouse,
 )
 from flawmap.sources.archive import read_documents, read_table
+from flawmap.sources.landing import LandingZone
 from flawmap.storage.tables import (
     APPLIED_FILES,
     CPE_DICTIONARY,
@@ -29,6 +31,7 @@ from flawmap.storage.tables import (
     CVES,
     SOURCES,
     VULNERABLE_CPES,
+    Table,
 )
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.replay import split_deliveries
@@ -37,11 +40,21 @@ from flawmap.streaming.updater import run_updater
 _LOG = logging.getLogger(__name__)
 
 
+def _restore(
+    spark: SparkSession, folder: str, tables: list[Table], *source_types: str, with_log: bool = False
+) -> tuple[Warehouse, LandingZone]:
+    """A warehouse with the stored state of `tables`, and a landing zone with the documents of `source_types`."""
+    warehouse, landing = side_by_side(
+        spark,
+        lambda: stored_warehouse(spark, folder, *tables),
+        lambda: filled_landing(spark, folder, *source_types, with_log=with_log),
+    )
+    return warehouse, landing
+
+
 def full_update_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the updater once over everything landed; return the rows and products of the five main tables."""
-    warehouse = stored_warehouse(spark, folder, CVES, CPE_DICTIONARY, SOURCES)
-    landing = filled_landing(spark, folder, CVE_FEED, CPE_DICT)
-    landing.log_attempts(read_table(spark, folder, "fetch_log"))
+    warehouse, landing = _restore(spark, folder, [CVES, CPE_DICTIONARY, SOURCES], CVE_FEED, CPE_DICT, with_log=True)
     run_updater(warehouse, landing)
 
     tables = warehouse.snapshot()
@@ -61,8 +74,8 @@ def full_update_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest_landed_feeds(spark: SparkSession, folder: str, options: UpdateOptions) -> Warehouse:
-    warehouse = stored_warehouse(spark, folder, CVES)
-    apply_update(warehouse, feeds=filled_landing(spark, folder, CVE_FEED).documents(CVE_FEED), options=options)
+    warehouse, landing = _restore(spark, folder, [CVES], CVE_FEED)
+    apply_update(warehouse, feeds=landing.documents(CVE_FEED), options=options)
     return warehouse
 
 
@@ -78,14 +91,13 @@ def cpe_updates_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_to_vulnerable_cpes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed feed files; return the vulnerable ranges of the resulting CVEs."""
-    return _ingest_landed_feeds(spark, folder, UpdateOptions()).read(VULNERABLE_CPES)
+    return _ingest_landed_feeds(spark, folder, DEFAULT_OPTIONS).read(VULNERABLE_CPES)
 
 
 def cpe_dictionary_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored dictionary from the newest landed snapshot that has no broken file."""
-    warehouse = stored_warehouse(spark, folder, CPE_DICTIONARY)
-    documents = filled_landing(spark, folder, CPE_DICT).documents(CPE_DICT)
-    apply_update(warehouse, dictionaries=documents, options=WITHOUT_RANGES)
+    warehouse, landing = _restore(spark, folder, [CPE_DICTIONARY], CPE_DICT)
+    apply_update(warehouse, dictionaries=landing.documents(CPE_DICT), options=WITHOUT_RANGES)
     return warehouse.read(CPE_DICTIONARY)
 
 
@@ -99,8 +111,8 @@ def source_state_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def fast_feed_update(spark: SparkSession, folder: str) -> DataFrame:
     """Run the updater on the modified feed alone; return the CVEs that it inserted or updated."""
-    warehouse = stored_warehouse(spark, folder, CVES)
-    run_updater(warehouse, filled_landing(spark, folder, CVE_FEED), [FAST], follow_log=False)
+    warehouse, landing = _restore(spark, folder, [CVES], CVE_FEED)
+    run_updater(warehouse, landing, [FAST], follow_log=False)
     stored_time = F.min_by("previous_last_modified", "last_modified")
     return warehouse.read(CVE_CHANGES).groupBy("cve_id").agg(
         F.when(stored_time.isNull(), "inserted").otherwise("updated").alias("change_kind"),
@@ -123,7 +135,7 @@ def yearly_feed_bootstrap(spark: SparkSession, folder: str, as_of_year: int = AS
     warehouse = new_warehouse(spark)
     run_updater(warehouse, filled_landing(spark, folder, CVE_FEED), [SLOW], as_of_year=as_of_year, follow_log=False)
     tables = warehouse.snapshot()
-    year = feed_year().alias("feed_year")
+    year = PLAIN_NAMES.year().alias("feed_year")
     return _totals(
         "feed_year",
         spark.range(FIRST_YEAR, as_of_year + 1).selectExpr("CAST(id AS int) AS feed_year"),

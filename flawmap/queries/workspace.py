@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import work_folder
 from flawmap.functions.arrays import length
-from flawmap.operators.items import to_revisions
+from flawmap.operators.items import to_revisions, valid_items, with_products
 from flawmap.operators.ranges import expand_entries
-from flawmap.plans.migration import import_stored
-from flawmap.sources.archive import read_cve_items, read_documents, read_stored_cves
+from flawmap.plans.migration import import_stored, restore_landing
+from flawmap.sources.archive import read_cve_items, read_stored_cves
 from flawmap.sources.landing import LandingZone
 from flawmap.storage.tables import Table
 from flawmap.storage.warehouse import Warehouse
@@ -25,6 +25,11 @@ def archived_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return to_revisions(read_cve_items(spark, folder))
 
 
+def archived_product_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid unpacked items, reduced to their products."""
+    return with_products(valid_items(read_cve_items(spark, folder)))
+
+
 def stored_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per entry of the stored CVEs."""
     return expand_entries(read_stored_cves(spark, folder))
@@ -47,11 +52,10 @@ def new_landing(spark: SparkSession) -> LandingZone:
     return LandingZone(spark, work_folder(spark, "landing"))
 
 
-def filled_landing(spark: SparkSession, folder: str, *source_types: str) -> LandingZone:
+def filled_landing(spark: SparkSession, folder: str, *source_types: str, with_log: bool = False) -> LandingZone:
     """A new landing zone with all archived documents of the given types restored as gzip files."""
     landing = new_landing(spark)
-    for source_type in source_types:
-        landing.deliver(read_documents(spark, folder, source_type), source_type)
+    restore_landing(landing, folder, source_types, with_log)
     return landing
 
 

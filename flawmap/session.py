@@ -23,3 +23,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some SQL settings, so that the caller's own stays as it is."""
+    derived = spark.newSession()
+    changed_at_run_time = spark.conf.getAll.items() - derived.conf.getAll.items()
+    for key, value in [*changed_at_run_time, *settings.items()]:
+        derived.conf.set(key, value)
+    return derived

@@ -15,11 +15,12 @@ from flawmap.sources.cve_json import NODES_TYPE
 from flawmap.storage.filesystem import Folder
 
 FETCH_SCHEMA = "fetch_id bigint, cycle_no bigint, url string, fetched_at timestamp"
+DOCUMENT_SCHEMA = f"file_id bigint, {FETCH_SCHEMA}, body string"
 
 SCHEMAS = {
     "fetch_log": f"{FETCH_SCHEMA}, http_status int, etag string",
-    "cve_feed_files": f"file_id bigint, {FETCH_SCHEMA}, body string",
-    "cpe_dict_files": f"file_id bigint, {FETCH_SCHEMA}, body string",
+    "cve_feed_files": DOCUMENT_SCHEMA,
+    "cpe_dict_files": DOCUMENT_SCHEMA,
     "cve_items": f"""item_id bigint, {FETCH_SCHEMA}, cve_id string, assigner string, published_date string,
         last_modified_date string, summary string, severity string, nodes {NODES_TYPE}""",
     "cpe_dict_items": f"""entry_id bigint, {FETCH_SCHEMA}, legacy_name string, title string,
@@ -50,8 +51,9 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if len(rows.inputFiles()) >= cores:
         return rows
-    size = Folder(spark, folder).size(f"{name}.parquet")
-    return rows.repartition(cores) if _SPREAD_FROM_BYTES <= size < cores * _ROW_GROUP_BYTES else rows
+    if not _SPREAD_FROM_BYTES <= Folder(spark, folder).size(f"{name}.parquet") < cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores, "_metadata.row_index").select(*rows.columns)
 
 
 def read_documents(spark: SparkSession, folder: str, source_type: str) -> DataFrame:

@@ -18,14 +18,21 @@ _FEED_BOUNDS = ["versionStartIncluding", "versionStartExcluding", "versionEndInc
 _FEED_NODES_TYPE = _nodes_type("operator", "cpe23Uri", _FEED_BOUNDS)
 NODES_TYPE = _nodes_type("node_operator", "cpe23_uri", BOUNDS)
 
+# What the tables are built from.
 ITEM_SCHEMA = f"""
-    cve struct<
-        CVE_data_meta struct<ID string, ASSIGNER string>,
-        description struct<description_data array<struct<value string>>>>,
+    cve struct<CVE_data_meta struct<ID string>>,
     configurations struct<nodes {_FEED_NODES_TYPE}>,
-    impact struct<baseMetricV3 struct<cvssV3 struct<baseSeverity string>>>,
     publishedDate string,
-    lastModifiedDate string
+    lastModifiedDate string,
+    _corrupt_record string
+"""
+
+# What describes an item. It is parsed only for jobs that use it, and cannot make an item invalid.
+DESCRIPTION_SCHEMA = """
+    cve struct<
+        CVE_data_meta struct<ASSIGNER string>,
+        description struct<description_data array<struct<value string>>>>,
+    impact struct<baseMetricV3 struct<cvssV3 struct<baseSeverity string>>>
 """
 
 _ENVELOPE_SCHEMA = "parts array<struct<CVE_Items array<string>>>, closed boolean, _corrupt_record string"
@@ -60,23 +67,20 @@ def read_feed_items(documents: DataFrame) -> DataFrame:
     """One row per item, with its file's columns, `item_pos`, its JSON `record` and the parsed item columns.
 
     A file without items keeps one row with null `item_pos`; if it is broken, `broken_body` is its body.
-    Items are parsed one by one, so a value of the wrong type spoils only its own item.
+    Items are parsed one by one, so a value of the wrong type spoils only its own item. That item loses its
+    `nodes` and so becomes invalid, rather than passing for a revision that withdraws its matches.
     """
     file_columns = [name for name in documents.columns if name != "body"]
-    files = open_feeds(documents).selectExpr(
-        *file_columns,
-        "intact",
-        "if(intact, NULL, body) AS broken_body",
-        "records",
-    )
-    records = files.select("*", F.posexplode_outer("records").alias("item_pos", "record")).drop("records")
-    return compute_once(records, _item=F.from_json("record", ITEM_SCHEMA, _STRICT_JSON)).selectExpr(
+    files = open_feeds(documents).withColumn("broken_body", F.when(~F.col("intact"), F.col("body")))
+    records = files.select(*file_columns, "intact", "broken_body", F.posexplode_outer("records").alias("item_pos", "record"))
+    parsed = compute_once(records, _item=F.from_json("record", ITEM_SCHEMA, _STRICT_JSON))
+    return parsed.withColumn("_about", F.from_json("record", DESCRIPTION_SCHEMA)).selectExpr(
         *records.columns,
         "_item.cve.CVE_data_meta.ID AS cve_id",
-        "_item.cve.CVE_data_meta.ASSIGNER AS assigner",
         "_item.publishedDate AS published_date",
         "_item.lastModifiedDate AS last_modified_date",
-        "get(_item.cve.description.description_data, 0).value AS summary",
-        "_item.impact.baseMetricV3.cvssV3.baseSeverity AS severity",
-        f"CAST(_item.configurations.nodes AS {NODES_TYPE}) AS nodes",
+        f"CAST(if(_item._corrupt_record IS NULL, _item.configurations.nodes, NULL) AS {NODES_TYPE}) AS nodes",
+        "_about.cve.CVE_data_meta.ASSIGNER AS assigner",
+        "get(_about.cve.description.description_data, 0).value AS summary",
+        "_about.impact.baseMetricV3.cvssV3.baseSeverity AS severity",
     )

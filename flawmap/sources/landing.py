@@ -1,10 +1,11 @@
 """The landing zone, where a downloader leaves gzip files and its log for the update jobs to pick up.
 
     files/<delivery>/<tier>_<fetch_id>_<file_id>.json.gz   a CVE feed file (.xml.gz for the dictionary)
-    fetches/*.parquet                                      the fetch columns of every landed file
-    attempts/*.parquet                                     the log of all attempts, failed ones included
+    fetches/<delivery>/*.parquet                           the fetch columns of every landed file
+    attempts/<delivery>/*.parquet                          the log of all attempts, failed ones included
 
-A delivery is written aside and then renamed into `files`, so the files of a snapshot appear together.
+A delivery is written under `incoming` and then renamed into place, so the files of a snapshot appear together
+and any number of downloaders can deliver at the same time.
 """
 
 import gzip
@@ -22,11 +23,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from flawmap.columns import FETCH
 from flawmap.distributed.rows import lookup
-from flawmap.functions.feeds import CPE_DICT, CVE_FEED, feed_tier
-from flawmap.sources.archive import FETCH_SCHEMA, SCHEMAS
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED, PLAIN_NAMES, SUFFIXES, FeedNames
+from flawmap.session import derive_session
+from flawmap.sources.archive import DOCUMENT_SCHEMA, FETCH_SCHEMA, SCHEMAS
 from flawmap.storage.filesystem import Folder
 
-_SUFFIXES = {CVE_FEED: ".json.gz", CPE_DICT: ".xml.gz"}
 _FILE_NAME = r"/[a-z]+_(-?[0-9]+)_(-?[0-9]+)\.[a-z]+\.gz\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -37,9 +38,15 @@ _PORTION_BYTES = 16 << 20
 class LandingZone:
     """A folder of landed files on a file system that renames atomically."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, names: FeedNames = PLAIN_NAMES) -> None:
+        # Feeds come as very many small files. By default Spark would spend a task on looking up each one.
+        for_small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        self.spark = derive_session(spark, for_small_files)
         self.root = Folder(spark, root)
+        self.names = names
         for name in ("files", "fetches", "attempts"):
             self.root.make(name)
 
@@ -66,16 +73,15 @@ class LandingZone:
                         written.add(name)
                 yield batch.select(fetch_columns)
 
-        tier = F.coalesce(feed_tier(MAXYEAR), F.lit("other"))
-        file_name = F.concat(F.concat_ws("_", tier, "fetch_id", "file_id"), F.lit(_SUFFIXES[source_type]))
+        tier = F.coalesce(self.names.tier(MAXYEAR), F.lit("other"))
+        file_name = F.concat(F.concat_ws("_", tier, "fetch_id", "file_id"), F.lit(SUFFIXES[source_type]))
         named = documents.select(*FETCH, file_name.alias("name"), F.col("body").cast("binary"))
-        fetches = named.mapInArrow(write_files, FETCH_SCHEMA).distinct()
-        fetches.write.mode("append").parquet(self.root.path("fetches"))
+        self._add_rows("fetches", named.mapInArrow(write_files, FETCH_SCHEMA).distinct())
         self.root.publish(f"incoming/{delivery}", f"files/{delivery}")
 
     def log_attempts(self, attempts: DataFrame) -> None:
         """Append rows of fetch columns, `http_status` and `etag` to the log."""
-        attempts.select(*FETCH, "http_status", "etag").write.mode("append").parquet(self.root.path("attempts"))
+        self._add_rows("attempts", attempts.select(*FETCH, "http_status", "etag"))
 
     def attempts(self, streaming: bool = False) -> DataFrame:
         """The log of attempts."""
@@ -85,10 +91,8 @@ class LandingZone:
         """`path`, `source_type` and packed `content` of all files, or of only those of some tiers."""
         prefixes = ",".join(tiers) or "*"
         reader = self._reader(streaming).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{prefixes}}}_*.gz")
-        # A stream would otherwise skip files that are a week older than the newest it has seen.
-        files = reader.option("maxFileAge", "36500d").load(self.root.path("files"))
-        source_type = F.when(F.col("path").endswith(_SUFFIXES[CPE_DICT]), CPE_DICT).otherwise(CVE_FEED)
+        files = reader.option("pathGlobFilter", f"{{{prefixes}}}_*.gz").load(self.root.path("files"))
+        source_type = F.when(F.col("path").endswith(SUFFIXES[CPE_DICT]), CPE_DICT).otherwise(CVE_FEED)
         return files.select("path", source_type.alias("source_type"), "content")
 
     def documents(self, source_type: str, files: DataFrame | None = None) -> DataFrame:
@@ -102,15 +106,27 @@ class LandingZone:
             F.regexp_extract("path", _FILE_NAME, 2).cast("bigint").alias("file_id"),
             "content",
         )
-        fetches = self.spark.read.schema(FETCH_SCHEMA).parquet(self.root.path("fetches")).distinct()
-        return lookup(_unpack(packed), fetches, ["fetch_id"]).select("file_id", *FETCH, "body")
+        fetches = self._reader(streaming=False).schema(FETCH_SCHEMA).parquet(self.root.path("fetches")).distinct()
+        labelled = lookup(packed, fetches, ["fetch_id"])
+        # A scan packs the largest files into the same few tasks. Dealing them out is cheap while compressed.
+        return unpack_files(labelled.repartition(self.spark.sparkContext.defaultParallelism, "file_id"))
 
     def _reader(self, streaming: bool) -> DataFrameReader | DataStreamReader:
-        return self.spark.readStream if streaming else self.spark.read
+        # Without a maximum age, a stream skips files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d") if streaming else self.spark.read
+        return reader.option("recursiveFileLookup", True)
 
+    def _add_rows(self, table: str, rows: DataFrame) -> None:
+        delivery = uuid.uuid4().hex
+        rows.write.parquet(self.root.path(f"incoming/{delivery}"))
+        self.root.publish(f"incoming/{delivery}", f"{table}/{delivery}")
+
+
+def unpack_files(packed: DataFrame) -> DataFrame:
+    """Replace the gzip `content` of files by their `body`, which is null if the content is damaged.
 
-def _unpack(packed: DataFrame) -> DataFrame:
-    """Replace `content` by `body`. Spark's own codec can only fail the job or silently drop a damaged file."""
+    Spark's own codec could only fail the job or drop such a file without a trace.
+    """
 
     def text(content: bytes) -> str | None:
         try:
@@ -129,4 +145,4 @@ def _unpack(packed: DataFrame) -> DataFrame:
                     yield ids.append_column("body", pa.array(bodies, pa.string()))
                     bodies, size = [], 0
 
-    return packed.mapInArrow(unpack, "fetch_id bigint, file_id bigint, body string")
+    return packed.select("file_id", *FETCH, "content").mapInArrow(unpack, DOCUMENT_SCHEMA)

@@ -9,7 +9,7 @@ from flawmap.columns import PRODUCT_KEY, RANGE_BOUNDS, RANGE_FLAGS
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its column types by name, and the key by which rows are upserted, if any."""
+    """A table's name, its column types by name, and the columns that identify a row, where that matters."""
 
     name: str
     columns: dict[str, str]
@@ -143,13 +143,21 @@ CVE_HISTORY = Table(
 
 # One whole item, as JSON, for every revision that was ever delivered.
 REVISION_ARCHIVE = Table(
-    "revision_archive", {"cve_id": "string", "last_modified": "timestamp", "record": "string", **_ORIGIN}
+    "revision_archive",
+    {"cve_id": "string", "last_modified": "timestamp", "record": "string", **_ORIGIN},
+    key=("cve_id", "last_modified"),
 )
 
 # The distinct revisions that named each product, and their counts by day.
 PRODUCT_REVISIONS = Table(
     "product_revisions",
-    {"cpe_vendor": "string", "cpe_product": "string", "cve_id": "string", "last_modified": "timestamp"},
+    {
+        "cpe_vendor": "string",
+        "cpe_product": "string",
+        "activity_date": "date",
+        "cve_id": "string",
+        "last_modified": "timestamp",
+    },
 )
 PRODUCT_ACTIVITY = Table(
     "product_activity",
@@ -174,6 +182,7 @@ PACKAGE_ALERTS = Table(
         "listed_at": "timestamp",
         "range_count": "bigint",
     },
+    key=("package_id",),
 )
 
 # How the downloads of each feed have gone.

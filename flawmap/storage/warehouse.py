@@ -12,14 +12,14 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawmap.distributed.jobs import side_by_side
 from flawmap.distributed.rows import first_per_key, overlay
 from flawmap.storage.filesystem import Folder
 from flawmap.storage.tables import Table
@@ -133,11 +133,7 @@ class Warehouse:
         yield change
         if not change.writes and change.marks == change.before.marks:
             return
-        in_this_job = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(in_this_job(self.write_folder), *write) for write in change.writes.items()]
-        for write in writes:
-            write.result()
+        side_by_side(self.spark, *(partial(self.write_folder, *write) for write in change.writes.items()))
         self._commit(change)
 
     def compact(self, tables: Iterable[Table]) -> None:

@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flawmap.distributed.broadcasts import narrow_to
+from flawmap.distributed.checkpoints import pin
+from flawmap.storage.tables import Table
 from flawmap.storage.warehouse import Transaction, Warehouse
 
 
@@ -52,3 +55,11 @@ def start_transactions(
                 batch.write.format("noop").mode("append").save()
 
     return start_stream(stream, warehouse, name, commit_once, interval, output_mode)
+
+
+def append_unseen(change: Transaction, table: Table, rows: DataFrame) -> None:
+    """Append those of `rows`, which are distinct in the table's key, whose key it does not hold yet."""
+    if change.before.has(table):
+        rows = pin(rows)
+        rows = rows.join(narrow_to(change.before.read(table), rows.select(*table.key)), list(table.key), "left_anti")
+    change.append(table, rows)

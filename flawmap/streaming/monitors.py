@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flawmap.columns import PRODUCT
+from flawmap.distributed.broadcasts import narrow_to
 from flawmap.functions.feeds import snapshot_etag, succeeded
 from flawmap.operators.packages import count_ranges
 from flawmap.storage.tables import PACKAGE_ALERTS, SOURCE_HEALTH, VULNERABLE_CPES
 from flawmap.storage.warehouse import Transaction, Warehouse
-from flawmap.streaming.batches import start_transactions
+from flawmap.streaming.batches import append_unseen, start_transactions
 
 
 def start_package_alerts(packages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append one row to `package_alerts` for each package that the current `vulnerable_cpes` contains."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        ranges = change.before.read(VULNERABLE_CPES)
+        ranges = narrow_to(change.before.read(VULNERABLE_CPES), batch.select(*PRODUCT).distinct())
         vulnerable = count_ranges(batch, ranges, "repo", "package_name", "listed_at").where("range_count > 0")
-        change.append(PACKAGE_ALERTS, vulnerable.join(change.before.read(PACKAGE_ALERTS), "package_id", "left_anti"))
+        append_unseen(change, PACKAGE_ALERTS, vulnerable)
 
     return start_transactions(packages, warehouse, "package-alerts", apply, interval)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flawmap.columns import PRODUCT, REVISION
+from flawmap.columns import REVISION
+from flawmap.distributed.broadcasts import broadcast_if_small
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import first_per_key, lookup, stack
 from flawmap.functions.times import utc_date
@@ -18,7 +19,7 @@ from flawmap.plans.cves import apply_items
 from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
 from flawmap.storage.tables import PRODUCT_ACTIVITY, PRODUCT_REVISIONS, REVISION_ARCHIVE
 from flawmap.storage.warehouse import Transaction, Warehouse
-from flawmap.streaming.batches import start_transactions
+from flawmap.streaming.batches import append_unseen, start_transactions
 
 
 def start_item_ingest(
@@ -37,8 +38,7 @@ def start_revision_archive(items: DataFrame, warehouse: Warehouse, interval: str
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         valid = valid_items(batch).select(*REVISION, "url", "arrival", whole_record(batch.columns).alias("record"))
-        first = first_per_key(valid, REVISION, "arrival")
-        change.append(REVISION_ARCHIVE, first.join(change.before.read(REVISION_ARCHIVE), REVISION, "left_anti"))
+        append_unseen(change, REVISION_ARCHIVE, first_per_key(valid, REVISION, "arrival"))
 
     return start_transactions(items, warehouse, "revision-archive", apply, interval)
 
@@ -47,14 +47,13 @@ def start_product_activity(items: DataFrame, warehouse: Warehouse, interval: str
     """Keep `product_activity`, the revisions and CVEs per product and day of modification, current."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        known = change.before.read(PRODUCT_REVISIONS)
-        delivered = usable_matches(batch).select(*PRODUCT, *REVISION).distinct()
-        new = pin(delivered.join(known, [*PRODUCT, *REVISION], "left_anti"))
-        change.append(PRODUCT_REVISIONS, new)
-
-        day = utc_date("last_modified").alias("activity_date")
-        touched = new.select(*PRODUCT, day).distinct()
-        recount = lookup(stack(known, new).select(*PRODUCT, day, "cve_id"), touched, PRODUCT_ACTIVITY.key, "left_semi")
+        dated = usable_matches(batch).withColumn("activity_date", utc_date("last_modified"))
+        delivered = pin(dated.select(*PRODUCT_REVISIONS.columns).distinct())
+        days = broadcast_if_small(delivered.select(*PRODUCT_ACTIVITY.key).distinct())
+        known = lookup(change.before.read(PRODUCT_REVISIONS), days, PRODUCT_ACTIVITY.key, "left_semi")
+        change.append(PRODUCT_REVISIONS, delivered.join(known, delivered.columns, "left_anti"))
+
+        recount = stack(known, delivered).distinct()
         counts = recount.groupBy(*PRODUCT_ACTIVITY.key).agg(
             F.count("*").alias("revision_count"), F.count_distinct("cve_id").alias("cve_count")
         )

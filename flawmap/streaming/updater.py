@@ -40,7 +40,8 @@ def start_updater(
     def selected(rows: DataFrame) -> DataFrame:
         if not selection:
             return rows
-        return select_feeds(rows, as_of_year or datetime.now(UTC).year, selection).select(*rows.columns)
+        last_year = as_of_year or datetime.now(UTC).year
+        return select_feeds(rows, last_year, selection, landing.names).select(*rows.columns)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()

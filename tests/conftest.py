@@ -4,6 +4,7 @@ from functools import cache
 
 import pytest
 
+from flawmap.distributed.broadcasts import MAX_BROADCAST_BYTES_SETTING
 from flawmap.distributed.scans import MIN_SLICE_ROWS_SETTING
 from flawmap.queries.catalog import QUERIES
 from flawmap.session import build_session
@@ -30,6 +31,7 @@ def strained_spark(spark):
     """A session that treats tiny inputs like huge ones, far from UTC: it slices groups and never broadcasts."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS_SETTING, "5")
+    session.conf.set(MAX_BROADCAST_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/Anchorage")
     return session
