@@ -7,20 +7,20 @@ are carried in. The sample decides only how evenly the work is spread, never the
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.rows import compute_once, shuffle_width
 from flawmap.functions.arrays import bind
 
 # Groups up to this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.flawmap.scan.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 50_000
+_DEFAULT_MIN_SLICE_ROWS = 25_000
+
+# Slices are dealt to tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 8
 
 # These bound the sample, the list of cuts and the broadcast totals, whatever the size of the input.
 _MAX_SLICES = 20_000
@@ -73,9 +73,10 @@ def scan(
         nothing_carried = {name: F.lit(None) for name in folds}
         return _fold(rows, _earlier(by, order, descending), folds, nothing_carried)
 
-    sliced = compute_once(rows, _slice=_cuts_below(F.struct(*by, *order).cast(_point_type(rows, by, order)), cuts))
-    totals = _totals_before_slices(sliced, by, cuts, descending, folds)
-    joined = sliced.join(F.broadcast(totals), _agrees_with_row(F.col("_carry"), ["_slice", *by]), "left")
+    sliced = rows.withColumn("_slice", F.when(cuts.apply_to_row, cuts.count_below_row).otherwise(0))
+    totals = _totals_before_slices(sliced.where(cuts.apply_to_row), by, descending, folds)
+    same_slice = [F.col("_carry")[name].eqNullSafe(F.col(name)) for name in ["_slice", *by]]
+    joined = sliced.join(F.broadcast(totals), same_slice, "left")
     carried = {name: F.col("_carry._totals")[name] for name in folds}
     return _fold(joined, _earlier([*by, "_slice"], order, descending), folds, carried).drop("_slice", "_carry")
 
@@ -90,59 +91,64 @@ def _fold(rows: DataFrame, frame: WindowSpec, folds: dict[str, Fold], carried: d
     return rows.withColumns({name: fold.combine(local[name], carried[name]) for name, fold in folds.items()})
 
 
-def _point_type(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> StructType:
-    """A point is one struct of a row's group and its place in the group."""
-    return rows.select(*by, *order).schema.toNullable()
+def _totals_before_slices(sliced: DataFrame, by: Sequence[str], descending: bool, folds: dict[str, Fold]) -> DataFrame:
+    """For each slice, the folds over the earlier slices of its group: at most two rows per cut."""
+    per_slice = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
+    frame = _earlier(by, ["_slice"], descending)
+    before = F.struct(*(fold.aggregate(name).over(frame).alias(name) for name, fold in folds.items()))
+    totals = sliced.groupBy(*by, "_slice").agg(*per_slice)
+    return totals.select(F.struct(*by, "_slice", before.alias("_totals")).alias("_carry"))
+
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Whether a row's group is cut, and if so, the number of cuts below the row."""
 
-def _agrees_with_row(point: Column, names: Sequence[str]) -> Column:
-    return reduce(and_, (point[name].eqNullSafe(F.col(name)) for name in names))
+    apply_to_row: Column
+    count_below_row: Column
 
 
-def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A constant, sorted array of the points at which large groups are cut, or None if none is large."""
+def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Cut after every full slice that lies within one group. None if no group is that large."""
     min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
     if row_count <= min_slice_rows:
         return None
 
-    slices_wanted = min(_MAX_SLICES, 4 * shuffle_width(rows.sparkSession))
+    slices_wanted = min(_MAX_SLICES, _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     slice_rows = max(min_slice_rows, row_count // slices_wanted)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    points = F.sort_array(F.collect_list(F.struct(*by, *order))).alias("points")
-    sample = rows.sample(step / slice_rows, seed=0).agg(points)
+    point_type = rows.select(*by, *order).schema.toNullable()
+    row_point = F.struct(*by, *order).cast(point_type)
 
-    def ends_full_slice(point: Column, index: Column) -> Column:
-        slice_start = F.get("points", index - step)
-        return reduce(and_, (point[name].eqNullSafe(slice_start[name]) for name in by), index % step == 0)
+    def group_of(point: Column) -> Column:
+        return F.xxhash64(*(point[name] for name in by))
 
-    cuts = sample.select(F.to_json(F.filter("points", ends_full_slice))).collect()[0][0]
-    if cuts == "[]":
+    def ends_full_slice(point: Column, index: Column) -> Column:
+        return (index > 0) & (index % step == 0) & (group_of(point) == group_of(F.get("points", index - step)))
+
+    points, groups = (
+        rows.sample(step / slice_rows, seed=0)
+        .agg(F.sort_array(F.collect_list(row_point)).alias("points"))
+        .select(F.filter("points", ends_full_slice).alias("cuts"))
+        .select(F.to_json("cuts"), F.array_distinct(F.transform("cuts", group_of)))
+        .collect()[0]
+    )
+    if not groups:
         return None
-    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(_point_type(rows, by, order))))
+    constant_points = F.sort_array(F.from_json(F.lit(points), ArrayType(point_type)))
+    return _Cuts(F.xxhash64(*by).isin(groups), _count_below(row_point, constant_points))
 
 
-def _cuts_below(point: Column, cuts: Column) -> Column:
-    """The number of cuts below a point, by binary search."""
+def _count_below(point: Column, ordered: Column) -> Column:
+    """The number of elements of a constant, sorted array that are below a point, by binary search."""
     powers_of_two = F.lit([2**bit for bit in range(_MAX_SLICES.bit_length(), -1, -1)])
-    strides = F.slice(powers_of_two, -F.length(F.bin(F.size(cuts))), F.size(powers_of_two))
+    strides = F.slice(powers_of_two, -F.length(F.bin(F.size(ordered))), F.size(powers_of_two))
 
     def search(sought: Column) -> Column:
         def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) < sought, passed + stride).otherwise(passed)
+            return F.when(F.get(ordered, passed + stride - 1) < sought, passed + stride).otherwise(passed)
 
         return F.aggregate(strides, F.lit(0), advance)
 
     return bind(point, search)
-
-
-def _totals_before_slices(
-    sliced: DataFrame, by: Sequence[str], cuts: Column, descending: bool, folds: dict[str, Fold]
-) -> DataFrame:
-    """For each slice of a group that was cut, the folds over its earlier slices: at most two rows per cut."""
-    totals = sliced.groupBy(*by, "_slice").agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-    cut_before, cut_after = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-    of_cut_groups = totals.where(_agrees_with_row(cut_before, by) | _agrees_with_row(cut_after, by))
-    frame = _earlier(by, ["_slice"], descending)
-    before = F.struct(*(fold.aggregate(name).over(frame).alias(name) for name, fold in folds.items()))
-    return of_cut_groups.select(F.struct(*by, "_slice", before.alias("_totals")).alias("_carry"))

@@ -27,8 +27,25 @@ NOT_APPLICABLE = "-"
 APPLICATION = "a"
 OPERATING_SYSTEM = "o"
 
+_FIELD_COUNT = len(PREFIX) + len(NAME_FIELDS)
+_FIELD = r"[^:\\]*+(?:\\.[^:\\]*+)*+"
 _ESCAPE_OR_DANGLING_BACKSLASH = r"(?s)(\\.)|\\\z"
-_FIELD_AND_COLON = r"(?s)((?:[^:\\]++|\\.)*+):"
+
+
+def _position(name: str) -> int:
+    return len(PREFIX) + NAME_FIELDS.index(name)
+
+
+def has_all_fields(name: Column) -> Column:
+    """`is_well_formed` for a name that is not split."""
+    with_escapes = name.rlike(rf"(?s)\A(?:{_FIELD}:){{{_FIELD_COUNT - 1}}}+{_FIELD}\\?\z")
+    colons = F.octet_length(name) - F.octet_length(F.replace(name, F.lit(":")))
+    return F.when(name.contains("\\"), with_escapes).otherwise(colons == _FIELD_COUNT - 1)
+
+
+def names_a_release(name: Column) -> Column:
+    """`is_pinned` for a well-formed name that is not split."""
+    return ~name.rlike(rf"(?s)\A(?:{_FIELD}:){{{_position('cpe_version')}}}+[{ANY}{NOT_APPLICABLE}]:")
 
 
 def split_name(name: Column) -> Column:
@@ -38,18 +55,18 @@ def split_name(name: Column) -> Column:
     Most names have no backslash and skip the regular expressions.
     """
     terminated = F.concat(F.regexp_replace(name, _ESCAPE_OR_DANGLING_BACKSLASH, "$1"), F.lit(":"))
-    with_escapes = F.regexp_extract_all(terminated, F.lit(_FIELD_AND_COLON), 1)
+    with_escapes = F.regexp_extract_all(terminated, F.lit(f"(?s)({_FIELD}):"), 1)
     return F.when(name.contains("\\"), with_escapes).otherwise(F.split(name, ":"))
 
 
 def is_well_formed(fields: Column) -> Column:
     """Whether a split name has the right number of fields. The text of the prefix is not checked."""
-    return F.array_size(fields) == len(PREFIX) + len(NAME_FIELDS)
+    return F.array_size(fields) == _FIELD_COUNT
 
 
 def field(fields: Column, name: str) -> Column:
     """One of `NAME_FIELDS` from a split name."""
-    return F.get(fields, len(PREFIX) + NAME_FIELDS.index(name))
+    return F.get(fields, _position(name))
 
 
 def named_fields(fields: Column, names: Sequence[str]) -> list[Column]:

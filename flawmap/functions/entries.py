@@ -12,16 +12,20 @@ from flawmap.columns import ENTRY, PRODUCT, PRODUCT_KEY, RANGE_BOUNDS, RANGE_FLA
 from flawmap.functions.cpe import pair_text
 
 
+def slots_from_json(column: str) -> Column:
+    """The JSON form as one array of twelve texts per entry."""
+    return F.from_json(column, "array<array<string>>")
+
+
+def typed_slots(slots: Column) -> list[Column]:
+    """The twelve columns of an entry from its twelve texts."""
+    return [(slots[i] == "true" if name in RANGE_FLAGS else slots[i]).alias(name) for i, name in enumerate(ENTRY)]
+
+
 @cache
 def entries_from_json(column: str) -> Column:
     """Typed entries from their JSON form, in the same order."""
-
-    def typed(slots: Column) -> Column:
-        values = {name: slots[index] for index, name in enumerate(ENTRY)}
-        values.update({flag: values[flag] == "true" for flag in RANGE_FLAGS})
-        return F.struct(*(value.alias(name) for name, value in values.items()))
-
-    return F.transform(F.from_json(column, "array<array<string>>"), typed)
+    return F.transform(slots_from_json(column), lambda slots: F.struct(*typed_slots(slots)))
 
 
 def entries_to_json(column: str) -> Column:

@@ -1,6 +1,6 @@
 """The product matches of a CVE's configuration.
 
-A *match* here is a feed's `cpe_match` element together with `fields`, its name split once.
+A *raw* match is a feed's `cpe_match` element. A *match* also has `fields`, its name split once.
 """
 
 from pyspark.sql import Column
@@ -21,22 +21,23 @@ RAW_FIELDS = ["vulnerable", "cpe23_uri", *BOUNDS]
 PACKAGED_SYSTEMS = ("linux:kernel", "linux:linux_kernel", "xen:xen")
 
 
-def parse_match(raw: Column, *extra: Column) -> Column:
-    """A match from a `cpe_match` element, with any `extra` fields. A null element has null fields."""
-    copied = [raw[name].alias(name) for name in RAW_FIELDS]
-    return F.struct(*extra, *copied, cpe.split_name(raw["cpe23_uri"]).alias("fields"))
-
-
-def match_fault(match: Column) -> Column:
-    """Why a match is malformed, or null if it is sound."""
-    has_bound = F.coalesce(*(match[bound] for bound in BOUNDS)).isNotNull()
+def match_fault(raw: Column) -> Column:
+    """Why a raw match is malformed, or null if it is sound."""
+    name = raw["cpe23_uri"]
+    has_bound = F.coalesce(*(raw[bound] for bound in BOUNDS)).isNotNull()
     return (
-        F.when(match["vulnerable"].isNull() | match["cpe23_uri"].isNull(), "missing_key")
-        .when(~cpe.is_well_formed(match["fields"]), "bad_name")
-        .when(has_bound & cpe.is_pinned(match["fields"]), "pinned_with_bounds")
+        F.when(raw["vulnerable"].isNull() | name.isNull(), "missing_key")
+        .when(~cpe.has_all_fields(name), "bad_name")
+        .when(has_bound & cpe.names_a_release(name), "pinned_with_bounds")
     )
 
 
+def parse_match(raw: Column) -> Column:
+    """A match from a raw one. A null element gives null fields."""
+    copied = [raw[name].alias(name) for name in RAW_FIELDS]
+    return F.struct(*copied, cpe.split_name(raw["cpe23_uri"]).alias("fields"))
+
+
 def drop_reason(match: Column, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> Column:
     """Why a sound match says nothing about packaged software, or null if it is usable."""
     fields = match["fields"]

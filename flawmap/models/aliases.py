@@ -39,10 +39,11 @@ def _sightings(dictionary_entries: DataFrame, cves: DataFrame, packages: DataFra
     """Distinct products with a `title` and `release`, or with a `cve_id`."""
     fields = F.col("fields")
     named = compute_once(dictionary_entries, fields=cpe.split_name(own_name())).where(cpe.is_well_formed(fields))
+    unversioned_title = F.regexp_replace("title", r"\sv?[0-9]\S*\z", "")
     listed = named.select(
         *cpe.named_fields(fields, PRODUCT),
         F.when(cpe.is_pinned(fields), cpe.release_version(fields)).alias("release"),
-        F.when(cpe.is_pinned(fields), F.regexp_replace("title", r"\s+v?[0-9]\S*\z", "")).otherwise(F.col("title")).alias("title"),
+        F.when(cpe.is_pinned(fields), unversioned_title).otherwise(F.col("title")).alias("title"),
     )
     shipped = packages.dropna(subset=PRODUCT).select(*PRODUCT, F.col("package_version").alias("release"))
     curated = stack(listed, cve_products(cves).select(*PRODUCT, "cve_id")).withColumn("curated", F.lit(True))
@@ -66,7 +67,8 @@ def discover_aliases(dictionary_entries: DataFrame, cves: DataFrame, packages: D
         "cve": F.concat("name", F.lit(" "), "cve_id"),
     }
     each_clue = F.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))).alias("kind", "clue")
-    clues = pin(lookup(sightings, standing, PRODUCT).select("alias", "name", each_clue).dropna(subset="clue").distinct())
+    found = lookup(sightings, standing, PRODUCT).select("alias", "name", each_clue)
+    clues = pin(found.where("clue IS NOT NULL").distinct())
 
     leaders = clues.groupBy("kind", "clue").agg(F.max("alias").alias("canonical"), F.count("*").alias("holders"))
     pointers = lookup(clues, leaders.where("holders > 1"), ["kind", "clue"], "inner").where("alias != canonical")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import pin
 from flawmap.functions.times import SECONDS_PER_DAY
+from flawmap.operators.items import with_products
 from flawmap.operators.revisions import accepted_revisions
 
 # Interest in a CVE fades over a few years.
@@ -23,23 +24,22 @@ def forecast_revisions(cves: DataFrame, revisions: DataFrame, as_of: datetime) -
     The chance is thus for a period half as long as the one observed.
     """
     observed = revisions.where(F.col("fetched_at") < as_of)
-    unmatched = F.isnull("matches").alias("unmatched")
-    accepted = accepted_revisions(observed, cves, F.unix_seconds("fetched_at").alias("fetched"), unmatched)
+    accepted = accepted_revisions(observed, cves, F.unix_seconds("fetched_at").alias("fetched"), "or_matches")
     began = accepted.agg(F.min("fetched")).first()[0]
     if began is None or cves.isEmpty():
         return cves.select("cve_id", F.lit(0.0).alias("revision_chance"))
     now = as_of.timestamp()
     midpoint = (began + now) / 2
 
-    state = F.struct("last_modified", "unmatched")
+    state = F.struct("last_modified", F.isnull("matches").alias("unmatched"))
     early = F.col("fetched") < midpoint
-    activity = accepted.groupBy("cve_id").agg(
+    activity = with_products(accepted).groupBy("cve_id").agg(
         F.count_if(early).alias("early_count"),
         F.count_if(~early).alias("late_count"),
         F.max(F.when(early, state)).alias("early_state"),
         F.max(state).alias("late_state"),
     )
-    stored = cves.select("cve_id", "published", F.struct("last_modified", unmatched).alias("stored_state"))
+    stored = cves.select("cve_id", "published", state.alias("stored_state"))
     history = pin(stored.join(activity, "cve_id", "left").fillna(0))
 
     examples = history.select(

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.distributed.checkpoints import pin
 from flawmap.functions.text import words
 
 # Severity follows from the kind of flaw and its impact, which many summaries share; rarer words are names.
@@ -24,7 +25,7 @@ def predict_severity(rated: DataFrame, pending: DataFrame) -> DataFrame:
 
     Both are null if no CVE in `rated` has a `severity`.
     """
-    examples = _with_tokens(rated.where("severity IS NOT NULL").select("summary", "severity"))
+    examples = pin(_with_tokens(rated.where("severity IS NOT NULL")).select("tokens", "severity"))
     if examples.isEmpty():
         return pending.selectExpr("cve_id", "string(NULL) AS predicted_severity", "double(NULL) AS confidence")
 

@@ -195,9 +195,10 @@ def _node_mask(node: Column, node_pos: Column, list_pos: Column, child_masks: Co
 
 
 def _top_level_mask(node: Column, node_pos: Column) -> Column:
-    no_children = F.array().cast("array<bigint>")
-    children = F.transform(or_empty(node.children), lambda child, pos: _node_mask(child, node_pos, pos + 1, no_children))
-    return _node_mask(node, node_pos, F.lit(0), children)
+    def child_mask(child: Column, child_pos: Column) -> Column:
+        return _node_mask(child, node_pos, child_pos + 1, F.array().cast("array<bigint>"))
+
+    return _node_mask(node, node_pos, F.lit(0), F.transform(or_empty(node.children), child_mask))
 
 
 def _tally_repos(mask: Column) -> Column:

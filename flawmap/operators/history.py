@@ -1,4 +1,8 @@
-"""How CVEs changed over time. A CVE's *states* are its stored row, if any, and its accepted revisions."""
+"""How CVEs changed over time.
+
+A CVE's *states* are its row in `cves`, if any, and its `accepted` revisions, which come from
+`accepted_revisions` with their `or_matches` and `fetched_at`.
+"""
 
 from datetime import datetime
 
@@ -6,21 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.columns import ENTRY, PRODUCT, REVISION
+from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.intervals import count_covering
 from flawmap.distributed.rows import lookup, stack
 from flawmap.distributed.scans import count_before, min_before, scan, sum_before
 from flawmap.functions.arrays import length, or_empty, sorted_set
 from flawmap.functions.entries import products_of
 from flawmap.functions.times import seconds_between, utc_day_number
-from flawmap.operators.revisions import accepted_revisions
+from flawmap.operators.items import with_entries, with_products
 
 _EARLIEST_MICROS, _LATEST_MICROS = -(2**63), 2**63 - 1
 
 
-def revision_history(revisions: DataFrame, cves: DataFrame) -> DataFrame:
+def revision_history(accepted: DataFrame, cves: DataFrame) -> DataFrame:
     """Every state of every CVE, numbered from 1, valid from its own time until that of the next."""
-    accepted = accepted_revisions(revisions, cves, "matches")
-    states = stack(accepted.select(*REVISION, "arrival.item_id", "matches"), cves.select(*REVISION, "matches"))
+    delivered = with_entries(accepted).select(*REVISION, "arrival.item_id", "matches")
+    states = stack(delivered, cves.select(*REVISION, "matches"))
     successors = accepted.selectExpr("cve_id", "previous_last_modified AS last_modified", "last_modified AS next")
     return (
         scan(states, ["cve_id"], ["last_modified"], earlier=count_before())
@@ -37,9 +42,9 @@ def revision_history(revisions: DataFrame, cves: DataFrame) -> DataFrame:
     )
 
 
-def product_changes(revisions: DataFrame, cves: DataFrame) -> DataFrame:
+def product_changes(accepted: DataFrame, cves: DataFrame) -> DataFrame:
     """The products that each accepted revision `added`, `removed` or gave `changed` entries."""
-    accepted = accepted_revisions(revisions, cves, "matches")
+    accepted = pin(with_entries(accepted))
     states = stack(accepted.select(*REVISION, "matches"), cves.select(*REVISION, "matches"))
     replaced = states.toDF("cve_id", "previous_last_modified", "previous_matches")
     sides = (
@@ -63,7 +68,8 @@ def product_changes(revisions: DataFrame, cves: DataFrame) -> DataFrame:
 def conflicts(revisions: DataFrame, cves: DataFrame) -> DataFrame:
     """The revisions whose copies, stored or delivered, disagree on their set of entries."""
     content = F.sha2(F.to_json(sorted_set(or_empty("matches"))), 256).alias("content")
-    copies = stack(revisions.select(*REVISION, "item_id", content).distinct(), cves.select(*REVISION, content))
+    delivered = with_entries(revisions).select(*REVISION, "item_id", content).distinct()
+    copies = stack(delivered, cves.select(*REVISION, content))
     summed = copies.groupBy(*REVISION).agg(
         F.count("*").alias("copy_count"),
         F.count_distinct("content").alias("content_count"),
@@ -72,21 +78,20 @@ def conflicts(revisions: DataFrame, cves: DataFrame) -> DataFrame:
     return summed.where("content_count > 1")
 
 
-def _with_periods(revisions: DataFrame, cves: DataFrame, detail: Column) -> DataFrame:
+def _with_periods(accepted: DataFrame, cves: DataFrame, detail: Column) -> DataFrame:
     """Each state with `detail` and the period in which the table showed it: `fetched_at` to `replaced_at`.
 
     Null stands for an open end. Download clocks need not agree with arrival order, so a state can be
     replaced before it was fetched; it is then never `shown`.
     """
-    accepted = accepted_revisions(revisions, cves, "fetched_at", detail).drop("arrival", "previous_last_modified")
-    states = stack(accepted, cves.select(*REVISION, detail))
+    states = stack(with_products(accepted).select(*REVISION, "fetched_at", detail), cves.select(*REVISION, detail))
     periods = scan(states, ["cve_id"], ["last_modified"], descending=True, replaced_at=min_before("fetched_at"))
     return periods.withColumn("shown", F.expr("coalesce(fetched_at < replaced_at, true)"))
 
 
-def unmatched_backlog(revisions: DataFrame, cves: DataFrame, fetches: DataFrame) -> DataFrame:
+def unmatched_backlog(accepted: DataFrame, cves: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each UTC day that `fetches` spans: the CVEs known at its end, those without entries, and changes."""
-    periods = _with_periods(revisions, cves, F.isnull("matches").alias("unmatched"))
+    periods = _with_periods(accepted, cves, F.isnull("matches").alias("unmatched"))
     shown = F.col("shown").cast("int")
 
     def event(moment: str, step: Column, changed_cve: Column) -> Column:
@@ -113,9 +118,9 @@ def unmatched_backlog(revisions: DataFrame, cves: DataFrame, fetches: DataFrame)
     )
 
 
-def known_when_listed(packages: DataFrame, revisions: DataFrame, cves: DataFrame) -> DataFrame:
+def known_when_listed(packages: DataFrame, accepted: DataFrame, cves: DataFrame) -> DataFrame:
     """For each mapped package, the CVEs that named its product when it was listed, and in the end."""
-    periods = _with_periods(revisions, cves, products_of("matches").alias("products"))
+    periods = _with_periods(accepted, cves, products_of("matches").alias("products"))
     named = periods.select(
         F.inline("products"),
         F.coalesce(F.unix_micros("fetched_at"), F.lit(_EARLIEST_MICROS)).alias("opens"),
@@ -134,7 +139,7 @@ def waits_for_first_match(revisions: DataFrame, since: datetime) -> DataFrame:
 
     The median is exact. It is read off a histogram of the waits, so no assigner's CVEs meet in one task.
     """
-    per_cve = revisions.groupBy("cve_id").agg(
+    per_cve = with_products(revisions).groupBy("cve_id").agg(
         F.min_by(F.struct("assigner", "published"), "arrival").alias("first"),
         F.min(F.when(F.isnotnull("matches"), F.col("last_modified"))).alias("matched_at"),
     )

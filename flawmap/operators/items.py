@@ -1,8 +1,9 @@
 """CVE records: validating them and reducing their configurations to product keys and ranges.
 
 An *item* is one delivery of one CVE record, unpacked (`item_id`) or read from a file (`file_id`, `item_pos`).
-Only the matches directly inside top-level `OR` nodes are read. Everything up to a record's entries works
-within its own row and needs no shuffle.
+Only the matches directly inside top-level `OR` nodes are read. Both steps work within a record's own row and
+need no shuffle. Validating is cheap and reducing is not, and most deliveries repeat what is already known, so
+jobs should pick the items they need first and reduce only those.
 """
 
 from functools import cache
@@ -10,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.columns import ENTRY, PRODUCT
+from flawmap.columns import ENTRY, PRODUCT, REVISION
 from flawmap.distributed.rows import compute_once, first_per_key
 from flawmap.functions import cpe
 from flawmap.functions.arrays import or_empty, sorted_set, tally, total_length
@@ -33,32 +34,27 @@ _ARRIVAL_FIELDS = {"fetch_id": "bigint", "file_id": "bigint", "item_pos": "int",
 
 
 @cache
-def _or_matches() -> Column:
-    def of_node(raw_matches: Column, node_pos: Column) -> Column:
-        return F.transform(
-            or_empty(raw_matches),
-            lambda raw, match_pos: parse_match(raw, node_pos.alias("node_pos"), match_pos.alias("match_pos")),
-        )
-
-    read = F.zip_with("nodes.node_operator", "nodes.cpe_match", lambda name, raw: F.when(name == "OR", raw))
-    return F.flatten(F.transform(or_empty(read), of_node))
+def _or_lists() -> Column:
+    """For each top-level node, its raw matches if it is an `OR` node, and otherwise none."""
+    return F.zip_with("nodes.node_operator", "nodes.cpe_match", lambda name, raw: or_empty(F.when(name == "OR", raw)))
 
 
 @cache
 def _faults() -> Column:
+    operators = F.col("_operators")
     own = F.array(
         F.when(F.isnull("cve_id"), "missing_id"),
         F.when(F.isnull("published"), "bad_date"),
         F.when(F.isnull("last_modified"), "bad_date"),
-        F.when(F.isnull("nodes.node_operator"), "missing_nodes"),
+        F.when(operators.isNull(), "missing_nodes"),
     )
-    of_nodes = F.transform(or_empty("nodes.node_operator"), lambda name: F.when(name.isNull(), "missing_operator"))
+    of_nodes = F.transform(or_empty(operators), lambda name: F.when(name.isNull(), "missing_operator"))
     return F.array_compact(F.concat(own, of_nodes, F.transform("or_matches", match_fault)))
 
 
 @cache
 def _usable(systems: tuple[str, ...]) -> Column:
-    return F.filter("or_matches", lambda match: is_usable(match, systems))
+    return F.filter(F.transform("or_matches", parse_match), lambda match: is_usable(match, systems))
 
 
 @cache
@@ -72,22 +68,27 @@ def _entries(systems: tuple[str, ...]) -> Column:
 
 @cache
 def _products(systems: tuple[str, ...]) -> Column:
-    return sorted_set(F.transform(_usable(systems), lambda match: F.struct(*cpe.named_fields(match["fields"], PRODUCT))))
+    named = F.transform(_usable(systems), lambda match: F.struct(*cpe.named_fields(match["fields"], PRODUCT)))
+    return sorted_set(named)
 
 
-def with_header(items: DataFrame, **computed_alongside: Column) -> DataFrame:
+def with_header(items: DataFrame) -> DataFrame:
     """Add `published` and `last_modified`, null where unreadable, and `arrival`, which orders deliveries."""
-    arrival = ", ".join(
-        name if name in items.columns else f"CAST(NULL AS {kind}) AS {name}"
-        for name, kind in _ARRIVAL_FIELDS.items()
-    )
+    present = items.columns
+    arrival = [name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ARRIVAL_FIELDS.items()]
     times = {name: parse_feed_time(F.col(f"{name}_date")) for name in ("published", "last_modified")}
-    return compute_once(items, **times, **computed_alongside).withColumn("arrival", F.expr(f"struct({arrival})"))
+    return compute_once(items, **times).withColumn("arrival", F.expr(f"struct({', '.join(arrival)})"))
 
 
 def check_items(items: DataFrame) -> DataFrame:
-    """Add the header columns, `or_matches`, and `faults`: one reason per fault, empty for a valid item."""
-    return with_header(items, or_matches=_or_matches()).withColumn("faults", _faults())
+    """Add the header columns, the raw matches that count, and `faults`: one reason per fault, empty if valid.
+
+    The matches come by node as `or_lists`, and all together as `or_matches`.
+    """
+    # Taking these from `nodes` first lets the scan skip the rest of the tree.
+    unpacked = items.withColumns({"_operators": F.col("nodes.node_operator"), "or_lists": _or_lists()})
+    dated = with_header(unpacked).withColumn("or_matches", or_empty(F.flatten("or_lists")))
+    return dated.withColumn("faults", _faults()).drop("_operators")
 
 
 def valid_items(items: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def valid_items(items: DataFrame) -> DataFrame:
 
 
 def with_entries(checked: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> DataFrame:
-    """Add `matches`, the entries of a checked item, and `cpe_pairs`; both are null if it has none.
+    """Reduce `or_matches` to `matches`, the item's entries, and `cpe_pairs`; both are null if it has none.
 
     Usable matches that agree in their whole name and range count once. An entry omits the name's part,
     version and update, so two different matches can leave identical entries, and both stay.
@@ -111,40 +112,35 @@ def with_products(checked: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEM
 
 def _with_matches(checked: DataFrame, entries: Column) -> DataFrame:
     reduced = compute_once(checked, _entries=entries)
-    matches = reduced.withColumn("matches", F.when(F.size("_entries") > 0, F.col("_entries"))).drop("_entries")
-    return matches.withColumn("cpe_pairs", pairs_of("matches"))
-
-
-def to_revisions(items: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> DataFrame:
-    """The valid items, with the columns of the CVE table added."""
-    return with_entries(valid_items(items), systems)
+    matches = reduced.withColumn("matches", F.when(F.size("_entries") > 0, F.col("_entries")))
+    return matches.withColumn("cpe_pairs", pairs_of("matches")).drop("or_matches", "_entries")
 
 
 def latest_items(checked: DataFrame, *columns: Column | str) -> DataFrame:
     """`columns` of each CVE's most recently modified item; the first arrival wins a tie."""
-    narrow = checked.select("cve_id", "last_modified", "arrival", *columns)
+    narrow = checked.select(*REVISION, "arrival", *columns)
     return first_per_key(narrow, ["cve_id"], -F.unix_micros("last_modified"), "arrival")
 
 
-def or_matches(items: DataFrame) -> DataFrame:
-    """One row per `match` in a top-level `OR` node of any unpacked item, valid or not."""
-    parsed = items.select("item_id", "cve_id", F.explode(_or_matches()).alias("match"))
-    return parsed.select("item_id", "match.node_pos", "match.match_pos", "cve_id", "match")
+def or_match_rows(checked: DataFrame) -> DataFrame:
+    """Each checked item once per parsed `match` of its `OR` nodes, with `node_pos` and `match_pos`."""
+    lists = checked.select("*", F.posexplode("or_lists").alias("node_pos", "_list"))
+    raw = lists.select("*", F.posexplode("_list").alias("match_pos", "_raw"))
+    return compute_once(raw, match=parse_match(F.col("_raw"))).drop("_list", "_raw")
 
 
 def match_ranges(items: DataFrame) -> DataFrame:
-    """The kind and range of every match in `or_matches` that has a well-formed name."""
+    """The kind and range of every `OR` match with a well-formed name, in valid and invalid items alike."""
     match = F.col("match")
-    named = or_matches(items).where(cpe.is_well_formed(match["fields"]))
+    named = or_match_rows(check_items(items)).where(cpe.is_well_formed(match["fields"]))
     return named.select(*MATCH_POSITION, range_kind(match).alias("range_kind"), *range_columns(match)).distinct()
 
 
 def usable_matches(items: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> DataFrame:
     """The columns of each valid item, once per usable match, with the match's position and entry."""
-    valid = valid_items(items)
     match = F.col("match")
-    usable = valid.withColumn("match", F.explode("or_matches")).where(is_usable(match, systems))
-    return usable.select("*", "match.node_pos", "match.match_pos", *entry_columns(match)).drop("match", "or_matches")
+    usable = or_match_rows(valid_items(items)).where(is_usable(match, systems))
+    return usable.select("*", *entry_columns(match)).drop("match")
 
 
 def drop_report(items: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> DataFrame:
@@ -153,10 +149,13 @@ def drop_report(items: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -
     def counted(label: str, occurrences: Column) -> Column:
         return F.struct(F.lit(label).alias("label"), occurrences.alias("occurrences"))
 
+    def outcome(match: Column) -> Column:
+        return F.coalesce(drop_reason(match, systems), F.lit("usable"))
+
     top_level = total_length(F.col("nodes.cpe_match"))
-    nested = F.aggregate(or_empty("nodes"), F.lit(0), lambda count, node: count + total_length(node.children.cpe_match))
+    nested = total_length(F.flatten(F.array_compact("nodes.children"))["cpe_match"])
+    read = tally(F.transform(F.transform("or_matches", parse_match), outcome))
     unread = F.array(counted("nested", nested), counted("not_or", top_level - F.size("or_matches")))
-    read = tally(F.transform("or_matches", lambda match: F.coalesce(drop_reason(match, systems), F.lit("usable"))))
     invalid = F.array(counted("invalid_item", top_level + nested))
     outcomes = F.when(F.size("faults") > 0, invalid).otherwise(F.concat(unread, read))
     return (

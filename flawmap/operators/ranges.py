@@ -13,7 +13,7 @@ from flawmap.functions.versions import boundary_key, range_closes, range_opens,
 def expand_entries(cves: DataFrame) -> DataFrame:
     """One row per entry in `matches`: the other columns of its CVE, `entry_pos` and the twelve fields."""
     entries = cves.select("*", F.posexplode("matches").alias("entry_pos", "_entry"))
-    return entries.select("*", "_entry.*").drop("matches", "_entry")
+    return entries.select("*", "_entry.*").drop("matches", "cpe_pairs", "_entry")
 
 
 def closed_ranges(entries: DataFrame) -> DataFrame:

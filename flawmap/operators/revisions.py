@@ -1,4 +1,4 @@
-"""Merging delivered revisions into the CVE table.
+"""Merging delivered revisions, which are valid items, into the CVE table.
 
 The rule is that of applying them one by one in arrival order: a revision is *accepted* if its CVE is new
 or it is strictly newer than what the table holds at that moment, and then it replaces the row whole.
@@ -13,7 +13,8 @@ from flawmap.columns import REVISION
 from flawmap.distributed.rows import first_per_key, lookup, stack
 from flawmap.distributed.scans import max_before, scan
 from flawmap.functions.cpe import split_name
-from flawmap.operators.items import latest_items
+from flawmap.functions.entries import pairs_of
+from flawmap.operators.items import latest_items, with_entries
 
 
 def accepted_revisions(
@@ -37,9 +38,17 @@ def accepted_revisions(
 
 
 def merge_revisions(cves: DataFrame, revisions: DataFrame, *columns: str) -> DataFrame:
-    """`columns` of every CVE after the merge. Stored rows have no `arrival`, and so win ties."""
-    candidates = stack(revisions.select(*REVISION, "arrival", *columns), cves.select(*REVISION, *columns))
-    return latest_items(candidates, *columns)
+    """`matches`, `cpe_pairs` and `columns` of every CVE after the merge, in a single shuffle.
+
+    Stored rows have no `arrival`, and so win ties.
+    """
+    candidates = stack(
+        revisions.select(*REVISION, *columns, "arrival", "or_matches"),
+        cves.select(*REVISION, *columns, F.col("matches").alias("_stored")),
+    )
+    winners = with_entries(latest_items(candidates, *columns, "or_matches", "_stored"))
+    merged = winners.withColumn("matches", F.coalesce("matches", "_stored")).drop("_stored")
+    return merged.withColumn("cpe_pairs", pairs_of("matches"))
 
 
 def update_log(accepted: DataFrame, escape_aware: bool = False) -> DataFrame:

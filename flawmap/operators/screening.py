@@ -1,4 +1,4 @@
-"""One pass that validates and reduces whatever was delivered, before any table is written.
+"""One pass that validates and slims whatever was delivered, before any table is written.
 
 A *screened* row has the columns of the quarantine table, with empty `reasons` if nothing is wrong. Only a
 faulty row keeps its whole `record`; a sound one keeps just what the tables need.
@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from flawmap.columns import FETCH, REVISION
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED
-from flawmap.functions.matches import PACKAGED_SYSTEMS
 from flawmap.operators.dictionary import application_key, check_entries, own_name
-from flawmap.operators.items import check_items, with_entries
+from flawmap.operators.items import check_items
 from flawmap.sources.cpe_xml import read_dictionary_entries
 from flawmap.sources.cve_json import read_feed_items
 from flawmap.storage.tables import QUARANTINE
 
 BROKEN_FILE = "broken_file"
 
-_REVISION_COLUMNS = [*REVISION, "published", "matches", "cpe_pairs", "arrival"]
+_REVISION_COLUMNS = [*REVISION, "published", "or_matches", "arrival"]
 _ENTRY_COLUMNS = ["legacy_name", "title", "deprecated", "cpe23_items"]
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
 
@@ -39,10 +38,10 @@ def _file_reasons(position: str, record_reasons: Column) -> Column:
     return F.when(broken, F.array(F.lit(BROKEN_FILE))).when(empty, F.array()).otherwise(record_reasons)
 
 
-def screen_feed_files(documents: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> DataFrame:
+def screen_feed_files(documents: DataFrame) -> DataFrame:
     """One screened row per item of the feed files, and one for each file without items."""
     return _screened(
-        with_entries(check_items(read_feed_items(documents)), systems),
+        check_items(read_feed_items(documents)),
         CVE_FEED,
         "intact",
         *_REVISION_COLUMNS,
@@ -53,10 +52,10 @@ def screen_feed_files(documents: DataFrame, systems: tuple[str, ...] = PACKAGED_
     )
 
 
-def screen_cve_items(items: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> DataFrame:
+def screen_cve_items(items: DataFrame) -> DataFrame:
     """One screened row per unpacked item."""
     return _screened(
-        with_entries(check_items(items), systems),
+        check_items(items),
         CVE_FEED,
         *_REVISION_COLUMNS,
         record_id=F.col("item_id"),

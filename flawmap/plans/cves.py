@@ -7,7 +7,7 @@ from flawmap.distributed.broadcasts import broadcast_if_small, narrow_to
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup, stack
 from flawmap.functions.arrays import length
-from flawmap.operators.items import latest_items
+from flawmap.operators.items import latest_items, with_entries
 from flawmap.operators.ranges import (
     apply_range_changes,
     expand_entries,
@@ -21,8 +21,6 @@ from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
 from flawmap.storage.tables import CPE_UPDATES, CVE_CHANGES, CVES, QUARANTINE, RANGE_CHANGES, VULNERABLE_CPES
 from flawmap.storage.warehouse import Transaction
 
-_CONTENT = ["published", "matches", "cpe_pairs", "url"]
-
 
 def rebuild_ranges(change: Transaction, cves: DataFrame) -> None:
     """Replace `vulnerable_cpes` with the ranges of `cves`."""
@@ -38,11 +36,12 @@ def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOp
     concerned = narrow_to(before, revisions.select("cve_id"))
     # A strict update commits cycle by cycle, so there the cycle comes first in the order of arrival.
     order = ["cycle_no", "arrival"] if options.strict else ["arrival", "cycle_no"]
-    accepted = pin(accepted_revisions(revisions, concerned, *_CONTENT, order=order))
+    chosen = accepted_revisions(revisions, concerned, "published", "or_matches", "url", order=order)
+    accepted = pin(with_entries(chosen, options.systems))
     if accepted.isEmpty():
         return accepted
 
-    winners = latest_items(accepted, *_CONTENT)
+    winners = latest_items(accepted, "published", "matches", "cpe_pairs", "url")
     sizes = {"match_count": length("matches"), "pair_count": length("cpe_pairs")}
     change.upsert(CVES, winners)
     change.append(CVE_CHANGES, accepted.withColumns(sizes))
@@ -74,7 +73,7 @@ def _refresh_ranges(change: Transaction, cves: DataFrame, touched: DataFrame, op
 
 def apply_items(change: Transaction, items: DataFrame, options: UpdateOptions = DEFAULT_OPTIONS) -> None:
     """Quarantine the invalid ones among unpacked items and apply the rest."""
-    screened = pin(screen_cve_items(items, options.systems))
+    screened = pin(screen_cve_items(items))
     change.append(QUARANTINE, faults(screened))
     apply_revisions(change, sound_revisions(screened), options)
 
@@ -88,4 +87,4 @@ def load_backlog(change: Transaction, cves: DataFrame, items: DataFrame) -> None
         raise ValueError("the warehouse already has CVEs; use apply_items, which also updates logs and ranges")
     screened = pin(screen_cve_items(items))
     change.append(QUARANTINE, faults(screened))
-    change.replace(CVES, merge_revisions(CVES.pad(cves), sound_revisions(screened), *_CONTENT))
+    change.replace(CVES, merge_revisions(CVES.pad(cves), sound_revisions(screened), "published", "url"))

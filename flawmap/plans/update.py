@@ -18,6 +18,8 @@ from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
 from flawmap.storage.tables import APPLIED_FILES, CVES, QUARANTINE, SOURCES, STRICT_FAULTS, VULNERABLE_CPES
 from flawmap.storage.warehouse import Transaction, Warehouse
 
+_SCREENS = {CVE_FEED: screen_feed_files, CPE_DICT: screen_dictionary_files}
+
 
 class FaultyCycleError(Exception):
     """A strict update met a fault. Earlier cycles are committed; this one and later ones are not."""
@@ -43,7 +45,7 @@ def apply_update(
     be offered again. Without `attempts`, the ledger takes each file as a download without ETag.
     """
     with warehouse.transaction() as change:
-        screened = _screen(change, {CVE_FEED: feeds, CPE_DICT: dictionaries}, options)
+        screened = _screen(change, {CVE_FEED: feeds, CPE_DICT: dictionaries})
         fault = _report_first_fault(change, stack(*screened.values())) if options.strict and screened else None
         if fault is not None:
             earlier = F.col("cycle_no") < fault.cycle_no
@@ -55,13 +57,13 @@ def apply_update(
         raise FaultyCycleError(fault)
 
 
-def _screen(change: Transaction, documents: dict[str, DataFrame | None], options: UpdateOptions) -> dict[str, DataFrame]:
+def _screen(change: Transaction, documents: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
     """The screened rows of the files that no pass has consumed yet, for each source type that was given."""
 
     def screen(source_type: str) -> DataFrame:
         applied = change.before.read(APPLIED_FILES).where(F.col("source_type") == source_type)
         new = documents[source_type].join(applied.select("file_id"), "file_id", "left_anti")
-        return pin(screen_feed_files(new, options.systems) if source_type == CVE_FEED else screen_dictionary_files(new))
+        return pin(_SCREENS[source_type](new))
 
     given = [source_type for source_type, rows in documents.items() if rows is not None]
     steps = [partial(screen, source_type) for source_type in given]

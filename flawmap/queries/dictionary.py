@@ -8,8 +8,8 @@ from flawmap.distributed.rows import stack
 from flawmap.operators import dictionary
 from flawmap.operators.ranges import vulnerable_ranges
 from flawmap.operators.screening import faults, screen_dictionary_items
-from flawmap.queries.workspace import new_warehouse, stored_entries
-from flawmap.sources.archive import read_for_parsing, read_table
+from flawmap.queries.workspace import new_warehouse
+from flawmap.sources.archive import read_for_parsing, read_stored_entries, read_table
 from flawmap.storage.tables import QUARANTINE
 
 
@@ -72,7 +72,7 @@ def cpe_dict_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 def dict_versions_vulnerable(spark: SparkSession, folder: str) -> DataFrame:
     """Every application release in the newest snapshot, marked as vulnerable or not."""
     newest = dictionary.newest_snapshot(_entries(spark, folder))
-    return dictionary.vulnerable_releases(newest, vulnerable_ranges(stored_entries(spark, folder)))
+    return dictionary.vulnerable_releases(newest, vulnerable_ranges(read_stored_entries(spark, folder)))
 
 
 def deprecation_chain_resolve(spark: SparkSession, folder: str) -> DataFrame:

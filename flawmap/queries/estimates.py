@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import pin
-from flawmap.functions.entries import products_of
 from flawmap.models.aliases import discover_aliases
 from flawmap.models.anomalies import assess_snapshots
 from flawmap.models.forecast import forecast_revisions
@@ -14,9 +13,8 @@ from flawmap.models.products import suggest_cve_products, suggest_package_produc
 from flawmap.models.severity import predict_severity
 from flawmap.models.summary_ranges import extract_ranges
 from flawmap.operators import sketches
-from flawmap.operators.items import latest_items, usable_matches, valid_items
-from flawmap.operators.revisions import accepted_revisions
-from flawmap.queries.workspace import archived_product_revisions
+from flawmap.operators.items import latest_items, usable_matches, with_products
+from flawmap.queries.workspace import accepted_items, archived_revisions
 from flawmap.sources.archive import read_cve_items, read_for_parsing, read_stored_cves, read_table
 
 # By default the models learn from what lies before these moments, and answer for the rest.
@@ -32,8 +30,7 @@ def approx_vendor_cve_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, about how long accepted changes took from modification to arrival."""
-    valid, stored = valid_items(read_cve_items(spark, folder)), read_table(spark, folder, "stored_cves")
-    return sketches.delivery_lag_quantiles(accepted_revisions(valid, stored, "url", "fetched_at"))
+    return sketches.delivery_lag_quantiles(accepted_items(spark, folder, "url", "fetched_at"))
 
 
 def approx_hot_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +38,15 @@ def approx_hot_products(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.hot_products(usable_matches(read_cve_items(spark, folder)))
 
 
-def _described_cves(valid: DataFrame, *columns: Column | str) -> DataFrame:
+def _described_cves(spark: SparkSession, folder: str, *columns: Column | str) -> DataFrame:
     """Each CVE as its latest item describes it, unless that item has no summary."""
-    return pin(latest_items(valid, "published", "summary", *columns).where("summary IS NOT NULL"))
+    latest = latest_items(archived_revisions(spark, folder), "published", "summary", *columns)
+    return latest.where("summary IS NOT NULL")
+
+
+def _cves_with_products(spark: SparkSession, folder: str, *columns: Column) -> DataFrame:
+    reduced = with_products(_described_cves(spark, folder, "assigner", "or_matches", *columns))
+    return pin(reduced.withColumnRenamed("matches", "products").drop("cpe_pairs"))
 
 
 def _split(rows: DataFrame, column: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -52,13 +55,12 @@ def _split(rows: DataFrame, column: str, cutoff: datetime) -> tuple[DataFrame, D
 
 def cve_product_suggestion(spark: SparkSession, folder: str, cutoff: datetime = CVE_CUTOFF) -> DataFrame:
     """The likeliest affected product of each CVE published from `cutoff` on, learned from earlier CVEs."""
-    cves = _described_cves(archived_product_revisions(spark, folder), "assigner", products_of("matches").alias("products"))
-    return suggest_cve_products(*_split(cves, "published", cutoff))
+    return suggest_cve_products(*_split(_cves_with_products(spark, folder), "published", cutoff))
 
 
 def cve_severity_model(spark: SparkSession, folder: str, cutoff: datetime = CVE_CUTOFF) -> DataFrame:
     """The likeliest severity of each CVE published from `cutoff` on, learned from earlier CVEs."""
-    cves = _described_cves(valid_items(read_cve_items(spark, folder)), "severity")
+    cves = pin(_described_cves(spark, folder, "severity"))
     return predict_severity(*_split(cves, "published", cutoff))
 
 
@@ -70,7 +72,7 @@ def package_cpe_linker(spark: SparkSession, folder: str, cutoff: datetime = PACK
 
 def cve_revision_forecast(spark: SparkSession, folder: str, as_of: datetime = FORECAST_CUTOFF) -> DataFrame:
     """How likely each stored CVE is to be revised soon after `as_of`."""
-    return forecast_revisions(read_stored_cves(spark, folder), archived_product_revisions(spark, folder), as_of)
+    return forecast_revisions(read_stored_cves(spark, folder), archived_revisions(spark, folder), as_of)
 
 
 def summary_range_extraction(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +80,7 @@ def summary_range_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
     Each comes with the product that the analysed CVEs suggest for it, and the confidence in that product.
     """
-    products, pending = products_of("matches").alias("products"), (F.size("nodes") == 0).alias("pending")
-    cves = _described_cves(archived_product_revisions(spark, folder), "assigner", products, pending)
+    cves = _cves_with_products(spark, folder, (F.size("nodes.node_operator") == 0).alias("pending"))
     suggestions = suggest_cve_products(cves, cves.where("pending"))
     return extract_ranges(cves.where("pending")).join(suggestions, "cve_id")
 

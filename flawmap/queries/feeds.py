@@ -12,11 +12,16 @@ from flawmap.functions.arrays import length, total_length
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, DICT, FAST, SLOW
 from flawmap.operators import feeds
 from flawmap.operators.dictionary import own_name, snapshot_products
-from flawmap.operators.items import valid_items
-from flawmap.operators.revisions import accepted_revisions
 from flawmap.operators.screening import broken_files
-from flawmap.queries.workspace import AS_OF_YEAR, POLLING_START, filled_landing, new_warehouse
-from flawmap.sources.archive import read_cve_items, read_documents, read_for_parsing, read_table
+from flawmap.queries.workspace import (
+    AS_OF_YEAR,
+    POLLING_START,
+    accepted_items,
+    archived_revisions,
+    filled_landing,
+    new_warehouse,
+)
+from flawmap.sources.archive import read_documents, read_for_parsing, read_table
 from flawmap.sources.cpe_xml import open_dictionaries, read_dictionary_entries
 from flawmap.sources.cve_json import open_feeds, read_feed_items
 from flawmap.storage.tables import QUARANTINE
@@ -97,9 +102,7 @@ def source_freshness(spark: SparkSession, folder: str, as_of: datetime = POLLING
 
 def feed_update_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The changes that each download brought, and whether its cycle calls for a range refresh."""
-    accepted = accepted_revisions(
-        valid_items(read_cve_items(spark, folder)), read_table(spark, folder, "stored_cves"), "fetch_id"
-    )
+    accepted = accepted_items(spark, folder, "fetch_id")
     keys = snapshot_products(read_for_parsing(spark, folder, "cpe_dict_items"))
     return feeds.update_counts(read_table(spark, folder, "fetch_log"), accepted, keys)
 
@@ -113,4 +116,4 @@ def modified_feed_gaps(
     spark: SparkSession, folder: str, since: datetime = POLLING_START, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """The recent revisions that a yearly feed carried and the modified feed missed or brought later."""
-    return feeds.fast_feed_gaps(valid_items(read_cve_items(spark, folder)), since, as_of_year)
+    return feeds.fast_feed_gaps(archived_revisions(spark, folder), since, as_of_year)

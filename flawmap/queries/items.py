@@ -9,7 +9,7 @@ from flawmap.functions.matches import RAW_FIELDS
 from flawmap.operators import items
 from flawmap.operators.items import MATCH_POSITION
 from flawmap.operators.screening import faults, screen_cve_items
-from flawmap.queries.workspace import archived_product_revisions, archived_revisions, new_warehouse
+from flawmap.queries.workspace import archived_revisions, new_warehouse
 from flawmap.sources.archive import read_cve_items, read_table
 from flawmap.storage.tables import QUARANTINE
 
@@ -26,12 +26,14 @@ def match_violations(spark: SparkSession, folder: str) -> DataFrame:
     with warehouse.transaction() as change:
         change.append(QUARANTINE, faults(screen_cve_items(read_cve_items(spark, folder))))
     counted = warehouse.read(QUARANTINE).select("record_id", "subject", F.inline(tally(F.col("reasons"))))
-    return counted.selectExpr("record_id AS item_id", "label AS reason", "subject AS cve_id", "occurrences AS fault_count")
+    return counted.selectExpr(
+        "record_id AS item_id", "label AS reason", "subject AS cve_id", "occurrences AS fault_count"
+    )
 
 
 def cve_or_matches(spark: SparkSession, folder: str) -> DataFrame:
     """One row per raw match in a top-level OR node of any item."""
-    matches = items.or_matches(read_cve_items(spark, folder))
+    matches = items.or_match_rows(items.check_items(read_cve_items(spark, folder)))
     return matches.select(*MATCH_POSITION, "cve_id", *(f"match.{name}" for name in RAW_FIELDS)).distinct()
 
 
@@ -57,7 +59,7 @@ def match_usable(spark: SparkSession, folder: str) -> DataFrame:
 
 def cve_match_set(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid item's times, the number of its entries and its distinct products."""
-    summaries = archived_revisions(spark, folder).select(
+    summaries = items.with_entries(archived_revisions(spark, folder)).select(
         "item_id",
         "cve_id",
         "published",
@@ -71,7 +73,7 @@ def cve_match_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def cve_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per valid item and distinct `vendor:product` text of its entries."""
-    revisions = archived_product_revisions(spark, folder)
+    revisions = items.with_products(archived_revisions(spark, folder))
     return revisions.select("item_id", "cve_id", F.explode("cpe_pairs").alias("cpe_pair")).distinct()
 
 

@@ -8,8 +8,8 @@ from flawmap.operators.history import known_when_listed
 from flawmap.operators.items import latest_items, valid_items, with_products
 from flawmap.operators.ranges import closed_ranges, expand_entries
 from flawmap.operators.revisions import accepted_revisions, merge_revisions, update_log
-from flawmap.queries.workspace import archived_product_revisions, archived_revisions, stored_entries
-from flawmap.sources.archive import read_cve_items, read_documents, read_stored_cves, read_table
+from flawmap.queries.workspace import accepted_items, archived_revisions
+from flawmap.sources.archive import read_documents, read_stored_cves, read_stored_entries, read_table
 from flawmap.sources.cve_json import read_feed_items
 
 
@@ -24,52 +24,52 @@ def version_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def package_vulnerability_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each package is vulnerable or clear, or why it cannot be checked."""
-    return packages.flag_packages(_listed(spark, folder), closed_ranges(stored_entries(spark, folder)))
+    return packages.flag_packages(_listed(spark, folder), closed_ranges(read_stored_entries(spark, folder)))
 
 
 def package_cve_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of CVEs that affect each package's version, and the newest of them."""
-    return exposure.count_cves(_listed(spark, folder), stored_entries(spark, folder))
+    return exposure.count_cves(_listed(spark, folder), read_stored_entries(spark, folder))
 
 
 def package_upgrade_targets(spark: SparkSession, folder: str) -> DataFrame:
     """For each vulnerable package, the nearest newer version that is clear and that some repository ships."""
-    return packages.upgrade_targets(_listed(spark, folder), closed_ranges(stored_entries(spark, folder)))
+    return packages.upgrade_targets(_listed(spark, folder), closed_ranges(read_stored_entries(spark, folder)))
 
 
 def repo_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each repository's share of vulnerable packages and the distinct CVEs that it is exposed to."""
-    return exposure.summarise_repos(_listed(spark, folder), stored_entries(spark, folder))
+    return exposure.summarise_repos(_listed(spark, folder), read_stored_entries(spark, folder))
 
 
 def packages_to_recheck(spark: SparkSession, folder: str) -> DataFrame:
     """The packages whose products the accepted items of the feed files touch."""
-    revisions = with_products(valid_items(read_feed_items(read_documents(spark, folder, CVE_FEED))))
-    accepted = accepted_revisions(revisions, read_table(spark, folder, "stored_cves"), "cpe_pairs")
-    return packages.recheck_list(_listed(spark, folder), update_log(accepted))
+    revisions = valid_items(read_feed_items(read_documents(spark, folder, CVE_FEED)))
+    accepted = accepted_revisions(revisions, read_table(spark, folder, "stored_cves"), "or_matches")
+    return packages.recheck_list(_listed(spark, folder), update_log(with_products(accepted)))
 
 
 def package_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The packages that become vulnerable, or are cleared, once the backlog of items is merged."""
     stored = read_stored_cves(spark, folder)
-    merged = merge_revisions(stored, archived_revisions(spark, folder), "matches")
+    merged = merge_revisions(stored, archived_revisions(spark, folder))
     before, after = (closed_ranges(expand_entries(cves)) for cves in (stored, merged))
     return packages.status_changes(_listed(spark, folder), before, after)
 
 
 def package_known_cves_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """How many CVEs named each package's product at the moment it was listed, and how many do in the end."""
-    revisions = archived_product_revisions(spark, folder)
-    return known_when_listed(_listed(spark, folder), revisions, read_stored_cves(spark, folder))
+    accepted = accepted_items(spark, folder, "or_matches", "fetched_at")
+    return known_when_listed(_listed(spark, folder), accepted, read_stored_cves(spark, folder))
 
 
 def package_cpe_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each hand-made mapping names a known product. A wrong mapping hides vulnerabilities."""
     dictionary = read_table(spark, folder, "stored_dictionary")
-    return packages.audit_mappings(_listed(spark, folder), stored_entries(spark, folder), dictionary)
+    return packages.audit_mappings(_listed(spark, folder), read_stored_entries(spark, folder), dictionary)
 
 
 def nested_configuration_eval(spark: SparkSession, folder: str) -> DataFrame:
     """The repositories in which each CVE's full configuration holds, and those that OR nodes alone miss."""
-    configurations = latest_items(valid_items(read_cve_items(spark, folder)), "nodes")
+    configurations = latest_items(archived_revisions(spark, folder), "nodes")
     return exposure.evaluate_configurations(configurations, _listed(spark, folder))

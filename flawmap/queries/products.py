@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flawmap.operators import products
-from flawmap.queries.workspace import stored_entries
-from flawmap.sources.archive import read_stored_cves, read_table
+from flawmap.sources.archive import read_stored_cves, read_stored_entries, read_table
 
 
 def product_cve_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct CVEs by vendor, product and publication year, with subtotals."""
-    return products.cve_rollup(stored_entries(spark, folder))
+    return products.cve_rollup(read_stored_entries(spark, folder))
 
 
 def top_products_by_year(spark: SparkSession, folder: str) -> DataFrame:

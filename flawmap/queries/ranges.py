@@ -6,8 +6,8 @@ from flawmap.columns import ENTRY, PRODUCT, RANGE_BOUNDS
 from flawmap.operators import ranges
 from flawmap.plans.cves import apply_items
 from flawmap.plans.options import UpdateOptions
-from flawmap.queries.workspace import stored_entries, stored_warehouse
-from flawmap.sources.archive import read_cve_items
+from flawmap.queries.workspace import stored_warehouse
+from flawmap.sources.archive import read_cve_items, read_stored_entries
 from flawmap.storage.tables import CVES, RANGE_CHANGES, VULNERABLE_CPES
 
 
@@ -26,35 +26,35 @@ def vulnerable_cpes_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def matches_expand(spark: SparkSession, folder: str) -> DataFrame:
     """The stored JSON matches as a typed table, one row per entry."""
-    return stored_entries(spark, folder).select("cve_id", "entry_pos", *ENTRY)
+    return read_stored_entries(spark, folder).select("cve_id", "entry_pos", *ENTRY)
 
 
 def range_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct product key and range that any CVE states, before pruning."""
-    return stored_entries(spark, folder).select(*ENTRY).distinct()
+    return read_stored_entries(spark, folder).select(*ENTRY).distinct()
 
 
 def covering_end_version(spark: SparkSession, folder: str) -> DataFrame:
     """Per product key, the highest version up to which some CVE marks everything as vulnerable."""
-    return ranges.covering_ends(stored_entries(spark, folder))
+    return ranges.covering_ends(read_stored_entries(spark, folder))
 
 
 def range_prune(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct range, whether the range table keeps it or why not, and the CVEs behind it."""
-    return ranges.explain_pruning(stored_entries(spark, folder))
+    return ranges.explain_pruning(read_stored_entries(spark, folder))
 
 
 def range_union_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Each product key's ranges merged into the fewest disjoint ones."""
-    return ranges.merge_overlapping(stored_entries(spark, folder))
+    return ranges.merge_overlapping(read_stored_entries(spark, folder))
 
 
 def open_ended_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The products with CVEs that name no last affected version."""
-    return ranges.open_ended_products(stored_entries(spark, folder))
+    return ranges.open_ended_products(read_stored_entries(spark, folder))
 
 
 def empty_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that no version can satisfy, to be reported to their authors."""
-    empty = ranges.unsatisfiable_entries(stored_entries(spark, folder))
+    empty = ranges.unsatisfiable_entries(read_stored_entries(spark, folder))
     return empty.select("cve_id", "entry_pos", *PRODUCT, *RANGE_BOUNDS, "reason")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawmap.functions.entries import entries_to_json
 from flawmap.operators import history
-from flawmap.operators.items import valid_items
-from flawmap.operators.revisions import accepted_revisions, merge_revisions
+from flawmap.operators.revisions import merge_revisions
 from flawmap.plans.cves import load_backlog
-from flawmap.queries.workspace import POLLING_START, archived_product_revisions, archived_revisions, cve_summary, new_warehouse
+from flawmap.queries.workspace import POLLING_START, accepted_items, archived_revisions, cve_summary, new_warehouse
 from flawmap.sources.archive import read_cve_items, read_stored_cves, read_table
 from flawmap.storage.tables import CVE_HISTORY, CVES
 
@@ -24,13 +23,13 @@ def cve_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def cve_matches_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each merged CVE's entries in the canonical twelve-slot JSON form that consumers read."""
-    merged = merge_revisions(read_stored_cves(spark, folder), archived_revisions(spark, folder), "matches")
+    merged = merge_revisions(read_stored_cves(spark, folder), archived_revisions(spark, folder))
     return merged.select("cve_id", entries_to_json("matches").alias("matches_json"))
 
 
 def cve_accepted_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The items that a one-by-one merge accepts, with the time of the state that each replaces."""
-    accepted = accepted_revisions(valid_items(read_cve_items(spark, folder)), read_table(spark, folder, "stored_cves"))
+    accepted = accepted_items(spark, folder)
     return accepted.select("arrival.item_id", "arrival.fetch_id", "cve_id", "last_modified", "previous_last_modified")
 
 
@@ -38,14 +37,14 @@ def cve_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write the history table; return every state of every CVE with the period in which it was the newest."""
     warehouse = new_warehouse(spark)
     with warehouse.transaction() as change:
-        states = history.revision_history(archived_revisions(spark, folder), read_stored_cves(spark, folder))
+        states = history.revision_history(accepted_items(spark, folder, "or_matches"), read_stored_cves(spark, folder))
         change.replace(CVE_HISTORY, states)
     return warehouse.read(CVE_HISTORY).drop("matches")
 
 
 def cve_product_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The products that each accepted item adds, removes or gives other ranges."""
-    return history.product_changes(archived_revisions(spark, folder), read_stored_cves(spark, folder))
+    return history.product_changes(accepted_items(spark, folder, "or_matches"), read_stored_cves(spark, folder))
 
 
 def conflicting_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,10 +54,10 @@ def conflicting_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_to_first_match(spark: SparkSession, folder: str, since: datetime = POLLING_START) -> DataFrame:
     """Per assigner, how long newly published CVEs stay without a usable match."""
-    return history.waits_for_first_match(archived_product_revisions(spark, folder), since)
+    return history.waits_for_first_match(archived_revisions(spark, folder), since)
 
 
 def unmatched_cve_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day: the CVEs known, those without a usable match, and those that changed."""
-    revisions, fetches = archived_product_revisions(spark, folder), read_table(spark, folder, "cve_items")
-    return history.unmatched_backlog(revisions, read_stored_cves(spark, folder), fetches)
+    accepted = accepted_items(spark, folder, "or_matches", "fetched_at")
+    return history.unmatched_backlog(accepted, read_stored_cves(spark, folder), read_table(spark, folder, "cve_items"))

@@ -1,5 +1,6 @@
 WITH snapshots AS (
-    SELECT fetch_id, lag(fetch_id) OVER (ORDER BY fetch_id) AS previous FROM (SELECT DISTINCT fetch_id FROM cpe_dict_items)
+    SELECT fetch_id, lag(fetch_id) OVER (ORDER BY fetch_id) AS previous
+    FROM (SELECT DISTINCT fetch_id FROM cpe_dict_items)
 ),
 after AS (SELECT fetch_id, key FROM applications),
 before AS (

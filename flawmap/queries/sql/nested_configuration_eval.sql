@@ -17,7 +17,10 @@ hits AS (
 own AS (
     SELECT cve_id, node_pos, child_pos, repo, node_operator, negate IS true AS negated,
         coalesce(len(cpe_match), 0) AS operands, coalesce(holding, 0) AS holding
-    FROM (SELECT *, unnest((SELECT list(DISTINCT repo) FROM packages)) AS repo FROM all_nodes SEMI JOIN latest USING (arrival))
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT repo) FROM packages)) AS repo
+        FROM all_nodes SEMI JOIN latest USING (arrival)
+    )
     LEFT JOIN hits USING (arrival, node_pos, child_pos, repo)
 ),
 children AS (

@@ -4,7 +4,8 @@ WITH offers AS (
     WHERE stage = 'stored' AND verdict = 'clear'
     GROUP BY ALL
 )
-SELECT package_id, arg_min(version, offers.place) AS target_version, coalesce(arg_min(repos, offers.place), 0) AS repo_count
+SELECT package_id, arg_min(version, offers.place) AS target_version,
+    coalesce(arg_min(repos, offers.place), 0) AS repo_count
 FROM verdicts LEFT JOIN offers
     ON offers.cpe_vendor = verdicts.cpe_vendor AND offers.cpe_product = verdicts.cpe_product
     AND offers.place > verdicts.place

@@ -1,6 +1,9 @@
 WITH RECURSIVE named AS (SELECT cve_id, [cpe_vendor, cpe_product] AS product FROM stored_products),
 links AS (
-    SELECT a.product, b.product AS other FROM named AS a JOIN named AS b USING (cve_id) GROUP BY ALL HAVING count(*) >= 2
+    SELECT a.product, b.product AS other
+    FROM named AS a JOIN named AS b USING (cve_id)
+    GROUP BY ALL
+    HAVING count(*) >= 2
 ),
 relatives AS (
     SELECT product, product AS relative FROM named

@@ -4,7 +4,8 @@ WITH days AS (
 ),
 dated AS (SELECT *, (fetched_at AT TIME ZONE 'UTC')::DATE AS day FROM states WHERE unpacked),
 shown AS (
-    SELECT report_date, cve_id, arg_max(match_count, last_modified) AS entry_count, bool_or(day = report_date) AS changed
+    SELECT report_date, cve_id, arg_max(match_count, last_modified) AS entry_count,
+        bool_or(day = report_date) AS changed
     FROM days LEFT JOIN dated ON coalesce(day, DATE '-infinity') <= report_date
     GROUP BY ALL
 )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import work_folder
 from flawmap.functions.arrays import length
-from flawmap.operators.items import to_revisions, valid_items, with_products
-from flawmap.operators.ranges import expand_entries
+from flawmap.operators.items import valid_items
+from flawmap.operators.revisions import accepted_revisions
 from flawmap.plans.migration import import_stored, restore_landing
-from flawmap.sources.archive import read_cve_items, read_stored_cves
+from flawmap.sources.archive import read_cve_items, read_table
 from flawmap.sources.landing import LandingZone
 from flawmap.storage.tables import Table
 from flawmap.storage.warehouse import Warehouse
@@ -21,18 +21,13 @@ AS_OF_YEAR = 2025
 
 
 def archived_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid unpacked items, reduced to their entries."""
-    return to_revisions(read_cve_items(spark, folder))
+    """The valid unpacked items."""
+    return valid_items(read_cve_items(spark, folder))
 
 
-def archived_product_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid unpacked items, reduced to their products."""
-    return with_products(valid_items(read_cve_items(spark, folder)))
-
-
-def stored_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per entry of the stored CVEs."""
-    return expand_entries(read_stored_cves(spark, folder))
+def accepted_items(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The unpacked items that a merge into the stored CVEs accepts, with the given further columns."""
+    return accepted_revisions(archived_revisions(spark, folder), read_table(spark, folder, "stored_cves"), *columns)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

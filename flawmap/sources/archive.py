@@ -5,10 +5,11 @@ that is cheapest, which is usually after the rows have been narrowed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawmap.columns import PRODUCT_KEY
 from flawmap.distributed.rows import compute_once
-from flawmap.functions.entries import entries_from_json, pairs_of
+from flawmap.functions.entries import entries_from_json, pairs_of, slots_from_json, typed_slots
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED
 from flawmap.sources.cpe_xml import CPE23_ITEMS_TYPE
 from flawmap.sources.cve_json import NODES_TYPE
@@ -71,3 +72,10 @@ def read_stored_cves(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_for_parsing(spark, folder, "stored_cves")
     typed = compute_once(stored, matches=entries_from_json("matches_json"))
     return typed.select("cve_id", "published", "last_modified", "matches", pairs_of("matches").alias("cpe_pairs"))
+
+
+def read_stored_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per entry of the earlier CVE table: `cve_id`, `published`, `entry_pos` and the twelve fields."""
+    each_entry = F.posexplode(slots_from_json("matches_json")).alias("entry_pos", "slots")
+    entries = read_for_parsing(spark, folder, "stored_cves").select("cve_id", "published", each_entry)
+    return entries.select("cve_id", "published", "entry_pos", *typed_slots(F.col("slots")))

@@ -72,7 +72,8 @@ def read_feed_items(documents: DataFrame) -> DataFrame:
     """
     file_columns = [name for name in documents.columns if name != "body"]
     files = open_feeds(documents).withColumn("broken_body", F.when(~F.col("intact"), F.col("body")))
-    records = files.select(*file_columns, "intact", "broken_body", F.posexplode_outer("records").alias("item_pos", "record"))
+    each_record = F.posexplode_outer("records").alias("item_pos", "record")
+    records = files.select(*file_columns, "intact", "broken_body", each_record)
     parsed = compute_once(records, _item=F.from_json("record", ITEM_SCHEMA, _STRICT_JSON))
     return parsed.withColumn("_about", F.from_json("record", DESCRIPTION_SCHEMA)).selectExpr(
         *records.columns,

@@ -107,7 +107,8 @@ class _OddValues(random.Random):
             return self.rarely(0.03, [None], {**values, "child_elements": self.rarely(0.1, [[], ["note"]], None)})
 
         def deprecation():
-            return self.rarely(0.03, [None], {"deprecated_by": self.rarely(0.1, [None, [], [target(), target()]], [target()])})
+            targets = self.rarely(0.1, [None, [], [target(), target()]], [target()])
+            return self.rarely(0.03, [None], {"deprecated_by": targets})
 
         own = self.randrange(len(names))
         deprecations = self.rarely(0.7, [None, []], [deprecation() for _ in range(self.rarely(0.1, [2], 1))])
@@ -128,11 +129,13 @@ class _OddValues(random.Random):
         # Neighbouring products tend to appear together, which gives clusters and similar pairs.
         first = self.randrange(0, len(PRODUCTS), 3)
         named = [product for product in PRODUCTS[first : first + 3] * 2 if self.random() < 0.6]
-        entries = self.rarely(0.15, [[]], [self.slots(product) for product in self.rarely(0.3, [[HOT_PRODUCT] * 4], named)])
+        named = self.rarely(0.3, [[HOT_PRODUCT] * 4], named)
+        entries = self.rarely(0.15, [[]], [self.slots(product) for product in named])
+        off_the_minute = START + timedelta(microseconds=1)
         return {
             "cve_id": cve_id,
             "published": self.published(),
-            "last_modified": self.rarely(0.1, [START + timedelta(microseconds=1)], self.moment() - timedelta(hours=440)),
+            "last_modified": self.rarely(0.1, [off_the_minute], self.moment() - timedelta(hours=440)),
             "matches_json": json.dumps(entries + entries[:1]) if entries else None,
             "cpe_pairs": sorted({f"{vendor}:{product}" for vendor, product, *_ in entries}) or None,
         }
@@ -182,7 +185,8 @@ def write_odd_archive(folder, seed=0):
         return {"file_id": file_id, **dictionary_fetches[4 + file_id % 3], "body": cut if file_id == 5 else body}
 
     def attempt(fetch):
-        return {**fetch, "http_status": odd.choice([200, 200, 304, 404, 503]), "etag": odd.choice([None, "a", "W/a", "b"])}
+        status = odd.choice([200, 200, 304, 404, 503])
+        return {**fetch, "http_status": status, "etag": odd.choice([None, "a", "W/a", "b"])}
 
     def source(url):
         last_update = odd.choice([None, START - timedelta(seconds=600), START - timedelta(seconds=9.5), odd.moment()])
@@ -202,6 +206,6 @@ def write_odd_archive(folder, seed=0):
         stored_dictionary=[
             dict(zip(PRODUCT_KEY, records.slots(product, vendor=vendor))) for vendor, product in PRODUCTS[5:18]
         ],
-        stored_sources=[source(url) for url in (MODIFIED_URL, DICTIONARY_URL, yearly_url(2010), yearly_url(2024), "old")],
+        stored_sources=[*map(source, [MODIFIED_URL, DICTIONARY_URL, yearly_url(2010), yearly_url(2024), "old"])],
         package_versions=odd.with_copies([odd.package(package_id) for package_id in range(700)]),
     )

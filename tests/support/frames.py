@@ -37,6 +37,6 @@ def ranges(spark, *slots):
 
 def cves(spark, *rows):
     """A CVE table from `(cve_id, day modified, *entries)`."""
-    stored = [(cve_id, START, day(number), json.dumps(slots) if slots else None, None) for cve_id, number, *slots in rows]
+    stored = [(cve_id, START, day(n), json.dumps(slots) if slots else None, None) for cve_id, n, *slots in rows]
     typed = table(spark, "stored_cves", stored).withColumn("matches", entries_from_json("matches_json"))
     return typed.withColumn("cpe_pairs", pairs_of("matches")).drop("matches_json")

@@ -105,7 +105,8 @@ def _cpe23_element(cpe23):
         return _element("x:deprecated-by", children, name=values.get("cpe_name"))
 
     deprecations = [
-        _element("x:deprecation", map(target, _each(values, "deprecated_by"))) for values in _each(cpe23, "deprecations")
+        _element("x:deprecation", map(target, _each(values, "deprecated_by")))
+        for values in _each(cpe23, "deprecations")
     ]
     return _element("x:cpe23-item", deprecations, name=cpe23.get("cpe_name"))
 

@@ -1,8 +1,10 @@
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flawmap.functions.cpe import NAME_FIELDS, format_name
+from flawmap.functions.cpe import NAME_FIELDS, format_name, has_all_fields, names_a_release
 from flawmap.operators.dictionary import parse_names
 from tests.support.results import dicts
 
@@ -47,7 +49,8 @@ def test_a_very_long_escaped_field_is_read_whole(spark):
     assert fields_of(spark, f"cpe:2.3:a:v:{product}:1:*:*:*:*:*:*:*")[2] == product
 
 
-FIELD = st.lists(st.sampled_from(["a", "*", " ", "é", "\n", "\\:", "\\\\", "\\\n", "\\\U0001f600"]), max_size=4).map("".join)
+CHARACTER = st.sampled_from(["a", "*", " ", "é", "\n", "\\:", "\\\\", "\\\n", "\\\U0001f600"])
+FIELD = st.lists(CHARACTER, max_size=4).map("".join)
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -57,3 +60,13 @@ def test_parsing_and_formatting_undo_each_other(spark, names):
     rows = dicts(parsed.withColumn("formatted", format_name({field: F.col(field) for field in NAME_FIELDS})))
     assert [[row[field] for field in NAME_FIELDS] for row in rows] == names
     assert all(row["formatted"] == row["cpe_name"] for row in rows)
+
+
+def test_the_checks_on_whole_names_agree_with_splitting(spark):
+    chance = random.Random(0)
+    names = ["".join(chance.choices(":::::\\*-a\n", k=chance.randrange(18, 30))) for _ in range(5_000)]
+    name = F.col("cpe_name")
+    checked = parse(spark, *names).select("field_count", "cpe_version", has_all_fields(name), names_a_release(name))
+    for field_count, version, complete, pinned in checked.collect():
+        assert complete == (field_count == 13)
+        assert not complete or pinned == (version not in ("*", "-"))

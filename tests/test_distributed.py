@@ -132,7 +132,8 @@ def test_chains_end_or_loop_at_any_length(spark):
 
 def random_sets(seed, owners, elements, largest):
     chance = random.Random(seed)
-    return {f"o{n}": {f"e{e}" for e in chance.sample(range(elements), chance.randint(1, largest))} for n in range(owners)}
+    pool = [f"e{number}" for number in range(elements)]
+    return {f"o{number}": set(chance.sample(pool, chance.randint(1, largest))) for number in range(owners)}
 
 
 def members(spark, sets):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from flawmap.columns import RANGE
 from flawmap.functions.entries import entries_from_json, entries_to_json
-from flawmap.operators.items import check_items, match_ranges, to_revisions, usable_matches
+from flawmap.operators.items import check_items, match_ranges, usable_matches, valid_items, with_entries
 from flawmap.operators.screening import faults, screen_cve_items
 from flawmap.sources.archive import SCHEMAS
 from tests.support import frames
@@ -46,7 +46,8 @@ def test_faults_are_found_only_where_matches_are_read(spark):
         (item(None, 1, nodes=None), ["missing_id", "missing_nodes"]),
         (item("A", 1, published_date="2023-02-29T00:00Z", last_modified_date="2024-01-01"), ["bad_date"] * 2),
         (item("A", 1, nodes=[None, node(operator=None)]), ["missing_operator"] * 2),
-        (item("A", 1, None, match("x", vulnerable=None), match("x", vulnerable=False)), ["missing_key"] * 2 + ["bad_name"]),
+        (item("A", 1, None, match("x", vulnerable=None)), ["missing_key"] * 2),
+        (item("A", 1, match("x", vulnerable=False)), ["bad_name"]),
         (item("A", 1, match(name(version="1"), end_including="")), ["pinned_with_bounds"]),
     ]
     checked = check_items(frames.items(spark, *(record for record, _ in cases))).orderBy("item_id")
@@ -56,7 +57,8 @@ def test_faults_are_found_only_where_matches_are_read(spark):
 def test_equal_matches_count_once_but_different_matches_may_leave_equal_entries(spark):
     pinned, spanned = match(name(version="1")), match(start_including="1", end_including="1")
     nodes = [node(pinned, spanned), {"node_operator": "OR"}, node(pinned, negate=True)]
-    full, bare = dicts(to_revisions(frames.items(spark, item("A", 1, nodes=nodes), item("B", 1))).orderBy("item_id"))
+    items = frames.items(spark, item("A", 1, nodes=nodes), item("B", 1))
+    full, bare = dicts(with_entries(valid_items(items)).orderBy("item_id"))
     assert [tuple(entry.values()) for entry in full["matches"]] == [slots(start="1", end="1")] * 2
     assert full["cpe_pairs"] == ["acme:tool"]
     assert bare["matches"] is None and bare["cpe_pairs"] is None

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from flawmap.columns import RANGE
@@ -10,6 +11,7 @@ from flawmap.models.anomalies import assess_snapshots, without_held
 from flawmap.models.products import suggest_cve_products
 from flawmap.models.severity import predict_severity
 from flawmap.models.summary_ranges import extract_ranges
+from flawmap.operators.items import with_entries
 from flawmap.queries import estimates
 from flawmap.queries.workspace import archived_revisions
 from tests.support import frames
@@ -48,7 +50,8 @@ def test_answers_do_not_depend_on_what_is_held_out_or_on_row_order(spark, archiv
 def test_models_cope_with_no_examples_and_with_a_single_label(spark, archives):
     schema = "cve_id string, summary string, assigner string, severity string"
     products = F.expr("CAST(NULL AS array<struct<cpe_vendor string, cpe_product string>>)")
-    cves = spark.createDataFrame([("A", "", None, "LOW"), ("B", "?", None, None)], schema).withColumn("products", products)
+    cves = spark.createDataFrame([("A", "", None, "LOW"), ("B", "?", None, None)], schema)
+    cves = cves.withColumn("products", products)
     unrated = cves.where("severity IS NULL")
     assert predict_severity(unrated, unrated).collect() == [("B", None, None)]
     assert predict_severity(cves, unrated).collect() == [("B", "LOW", 1.0)]
@@ -74,12 +77,12 @@ def test_ranges_are_read_from_the_usual_phrases_anywhere_in_a_summary(spark):
     }
     summaries = spark.createDataFrame(list(enumerate(cases)), "cve_id int, summary string")
     rows = extract_ranges(summaries).orderBy("mention_pos").collect()
-    found = [[tuple(row[name] for name in RANGE) for row in rows if row.cve_id == number] for number in range(len(cases))]
+    found = [[tuple(row[name] for name in RANGE) for row in rows if row.cve_id == n] for n in range(len(cases))]
     assert found == list(cases.values())
 
 
 def test_extracted_bounds_agree_with_the_configurations_of_analysed_cves(spark, archives):
-    revisions = archived_revisions(spark, archives["sample"]).where("matches IS NOT NULL")
+    revisions = with_entries(archived_revisions(spark, archives["sample"])).where("matches IS NOT NULL")
     stated = revisions.select("cve_id", F.inline("matches")).select(
         "cve_id", F.replace("end_version", F.lit("\\")), "end_version_excluded"
     )
@@ -87,9 +90,10 @@ def test_extracted_bounds_agree_with_the_configurations_of_analysed_cves(spark,
     assert len(extracted) > 300 and len(extracted & set(stated.collect())) > 0.75 * len(extracted)
 
 
-def test_ranges_are_proposed_only_for_cves_without_a_configuration(archives, answer):
-    bare = {record["cve_id"] for record in table_rows(archives["sample"], "cve_items") if record["nodes"] == []}
-    proposed = {row["cve_id"] for row in answer("summary_range_extraction", "sample")}
+@pytest.mark.parametrize("query, archive", [("summary_range_extraction", "sample")])
+def test_ranges_are_proposed_only_for_cves_without_a_configuration(archives, answer, query, archive):
+    bare = {record["cve_id"] for record in table_rows(archives[archive], "cve_items") if record["nodes"] == []}
+    proposed = {row["cve_id"] for row in answer(query, archive)}
     assert proposed and proposed <= bare
 
 
@@ -144,11 +148,13 @@ def test_suspicious_snapshots_are_held_back_and_normal_ones_pass(spark):
     assert {row.fetch_id for row in without_held(items, assessment).select("fetch_id").collect()} == set(range(1, 7))
 
 
-def test_few_ordinary_snapshots_are_held(answer):
-    verdicts = [row["verdict"] for row in answer("feed_anomaly_detection", "sample")]
+@pytest.mark.parametrize("query, archive", [("feed_anomaly_detection", "sample")])
+def test_few_ordinary_snapshots_are_held(answer, query, archive):
+    verdicts = [row["verdict"] for row in answer(query, archive)]
     assert verdicts.count("hold") <= 0.01 * len(verdicts) < len(verdicts)
 
 
-def test_open_ended_queries_run_on_odd_and_empty_archives(answer):
-    for query in ("summary_range_extraction", "product_alias_discovery", "feed_anomaly_detection"):
-        assert answer(query, "odd") and not answer(query, "empty")
+@pytest.mark.parametrize("query", ["summary_range_extraction", "product_alias_discovery", "feed_anomaly_detection"])
+@pytest.mark.parametrize("archive", ["odd", "empty"])
+def test_open_ended_queries_find_something_exactly_if_there_is_input(answer, query, archive):
+    assert bool(answer(query, archive)) == (archive == "odd")

@@ -10,8 +10,7 @@ from flawmap.operators.ranges import (
     range_changes,
     vulnerable_ranges,
 )
-from flawmap.queries.workspace import stored_entries
-from flawmap.sources.archive import read_table
+from flawmap.sources.archive import read_stored_entries, read_table
 from tests.support import frames
 from tests.support.records import slots
 from tests.support.results import bag
@@ -52,7 +51,8 @@ def test_ranges_merge_only_where_they_overlap_or_meet_at_an_included_version(spa
 
 @pytest.mark.parametrize("simplify", [vulnerable_ranges, merge_overlapping])
 def test_simplified_ranges_flag_the_same_packages(spark, archives, simplify):
-    packages, entries = read_table(spark, archives["odd"], "package_versions"), stored_entries(spark, archives["odd"])
+    packages = read_table(spark, archives["odd"], "package_versions")
+    entries = read_stored_entries(spark, archives["odd"])
     assert bag(flag_packages(packages, simplify(entries))) == bag(flag_packages(packages, closed_ranges(entries)))
 
 

@@ -53,7 +53,7 @@ def test_a_value_of_the_wrong_type_spoils_only_its_item(spark):
     no_list = item("C", 1, nodes=[{"node_operator": "OR", "cpe_match": 7}])
     body = feed_body(item("A", 1, match(vulnerable="yes")), item("B", 1, match()), no_list)
     screened = screen_feed_files(files(spark, body)).orderBy("record_pos")
-    assert [(row.intact, bool(row.reasons)) for row in screened.collect()] == [(True, True), (True, False), (True, True)]
+    assert [row.reasons for row in screened.collect()] == [["missing_nodes"], [], ["missing_nodes"]]
 
 
 def test_a_dictionary_is_intact_only_as_well_formed_xml_with_the_right_root(spark):

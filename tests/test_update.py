@@ -108,8 +108,8 @@ def test_a_second_pass_over_the_same_input_changes_no_table(spark, warehouse):
 
 
 def test_ranges_follow_accepted_changes_and_nothing_else(spark, warehouse):
-    untouched = item("C", 1, match(name("other", "1")))
-    apply_feeds(warehouse, feed(1, item("A", 1, match(end_including="5")), item("B", 1, match(end_including="2")), untouched))
+    covering, covered = item("A", 1, match(end_including="5")), item("B", 1, match(end_including="2"))
+    apply_feeds(warehouse, feed(1, covering, covered, item("C", 1, match(name("other", "1")))))
     assert bag(warehouse.read(VULNERABLE_CPES)) == Counter([slots(end="5"), slots("other", "1", "1")])
 
     written = warehouse.snapshot().layout(VULNERABLE_CPES)
@@ -153,8 +153,9 @@ def test_the_ledger_keeps_the_last_snapshots_etag_and_the_last_attempts_time(spa
 def test_a_pass_that_stops_between_table_writes_is_invisible(spark, warehouse, tmp_path):
     apply_feeds(warehouse, feed(1, item("A", 1, match())), options=WITHOUT_RANGES)
     before = warehouse.snapshot()
+    stopping = StoppingWarehouse(spark, warehouse.root.uri)
     with pytest.raises(InterruptedError):
-        apply_feeds(StoppingWarehouse(spark, warehouse.root.uri), feed(2, item("B", 1, match())), options=WITHOUT_RANGES)
+        apply_feeds(stopping, feed(2, item("B", 1, match())), options=WITHOUT_RANGES)
     assert len(list(tmp_path.glob("warehouse/cves/*/_SUCCESS"))) == 2
     assert warehouse.snapshot() == before
 
