@@ -9,13 +9,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flawmap.functions.feeds import HTTP_OK, NVD_NAMES, PLAIN_NAMES, TIERS
+from flawmap.operators.feeds import freshness
 from flawmap.plans.downloads import record_download
 from flawmap.plans.migration import import_stored, restore_landing
 from flawmap.plans.options import UpdateOptions
 from flawmap.queries.catalog import QUERIES
 from flawmap.session import build_session
 from flawmap.sources.landing import LandingZone
-from flawmap.storage.tables import TABLES
+from flawmap.storage.tables import SOURCES, TABLES
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.updater import run_updater
 
@@ -47,7 +48,15 @@ def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     landing = _landing(spark, arguments)
-    record_download(landing, arguments.url, datetime.now(UTC), arguments.files, arguments.status, arguments.etag)
+    record_download(landing, arguments.url, datetime.now(UTC), arguments.file, arguments.status, arguments.etag)
+
+
+def _due(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    urls = spark.createDataFrame([(url,) for url in arguments.urls], "url string")
+    ledger = Warehouse(spark, arguments.warehouse).read(SOURCES)
+    states = freshness(urls, ledger, datetime.now(UTC), _FEED_NAMES[arguments.feed_names])
+    for feed in states.where("due").orderBy("url").toLocalIterator():
+        print(feed.url, feed.etag or "", sep="\t")
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,10 +96,15 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--no-log", action="store_true", help="the downloader keeps no log of attempts")
     update.set_defaults(run=_update)
 
-    land = commands.add_parser("land", help="record one download attempt and land the files that it brought")
+    due = commands.add_parser("due", help="print the url and last ETag of each feed that should be fetched now")
+    due.add_argument("warehouse")
+    due.add_argument("urls", nargs="*", help="feeds to consider besides those already in the ledger")
+    due.set_defaults(run=_due)
+
+    land = commands.add_parser("land", help="record one download attempt and land the snapshot that it brought")
     land.add_argument("landing")
     land.add_argument("url")
-    land.add_argument("files", nargs="*", help="the gzip files of the snapshot")
+    land.add_argument("file", nargs="?", help="the downloaded gzip file")
     land.add_argument("--status", type=int, default=HTTP_OK, help="the HTTP status of the attempt")
     land.add_argument("--etag")
     land.set_defaults(run=_land)

@@ -4,17 +4,13 @@ Package versions and CVE ranges meet through the blocks of `distributed.interval
 per block first. Sets of repositories travel as bit masks: each repository is one `bit` of one `word`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawmap.columns import PRODUCT
-from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.intervals import into_blocks
-from flawmap.distributed.rows import compute_once, lookup
+from flawmap.distributed.rows import lookup
 from flawmap.distributed.scans import count_before, scan
-from flawmap.functions import cpe
-from flawmap.functions.arrays import bind, length, or_empty
-from flawmap.functions.matches import parse_match, range_columns
 from flawmap.operators.packages import RELEASE, checkable
 from flawmap.operators.ranges import with_span
 
@@ -51,21 +47,22 @@ def count_cves(packages: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _number_repos(packages: DataFrame) -> DataFrame:
+def number_repos(packages: DataFrame) -> DataFrame:
+    """The `word` and `bit` of each repository."""
     numbered = scan(packages.select("repo").distinct(), [], ["repo"], number=count_before())
     return numbered.selectExpr(
         "repo", f"number DIV {_REPOS_PER_WORD} AS word", f"CAST(number % {_REPOS_PER_WORD} AS int) AS bit"
     )
 
 
-def _repo_masks(packages: DataFrame, repos: DataFrame) -> DataFrame:
+def repo_masks(packages: DataFrame, repos: DataFrame) -> DataFrame:
     """One point per release and word, with the `mask` of the repositories that ship the release."""
     shipped = lookup(packages.dropna(subset=RELEASE).select("repo", *RELEASE), repos, ["repo"], "inner")
     masks = shipped.groupBy(*RELEASE, "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
     return checkable(masks, "word", "mask")
 
 
-def _reached(release_blocks: DataFrame, span_blocks: DataFrame) -> DataFrame:
+def reached_repos(release_blocks: DataFrame, span_blocks: DataFrame) -> DataFrame:
     """The span blocks with the `word` and `mask` of the repositories that have a release in them."""
     per_block = release_blocks.groupBy(*PRODUCT, "block", "word").agg(F.bit_or("mask").alias("mask"))
     return lookup(span_blocks, per_block, [*PRODUCT, "block"], "inner")
@@ -73,10 +70,10 @@ def _reached(release_blocks: DataFrame, span_blocks: DataFrame) -> DataFrame:
 
 def summarise_repos(packages: DataFrame, entries: DataFrame) -> DataFrame:
     """Per repository: its packages, the checked and the vulnerable ones, and the CVEs that affect any."""
-    repos = _number_repos(packages)
-    release_blocks, cve_blocks = into_blocks(_repo_masks(packages, repos), _cve_spans(entries, "cve_id"), PRODUCT)
+    repos = number_repos(packages)
+    release_blocks, cve_blocks = into_blocks(repo_masks(packages, repos), _cve_spans(entries, "cve_id"), PRODUCT)
 
-    per_cve = _reached(release_blocks, cve_blocks).groupBy("cve_id", "word").agg(F.bit_or("mask").alias("mask"))
+    per_cve = reached_repos(release_blocks, cve_blocks).groupBy("cve_id", "word").agg(F.bit_or("mask").alias("mask"))
     cve_counts = (
         per_cve.selectExpr("word", "mask", f"explode(sequence(0, {_REPOS_PER_WORD - 1})) AS bit")
         .groupBy("word", "bit")
@@ -100,111 +97,3 @@ def summarise_repos(packages: DataFrame, entries: DataFrame) -> DataFrame:
         "try_divide(vulnerable_count, checked_count) AS vulnerable_share",
         "coalesce(cves, 0) AS cve_count",
     )
-
-
-def evaluate_configurations(configurations: DataFrame, packages: DataFrame) -> DataFrame:
-    """Evaluate the whole `nodes` tree of each CVE, with AND, children and negation, in every repository.
-
-    `repo_count` counts the repositories where some top-level node holds, and `missed_count` those among them
-    that the matches directly inside top-level OR nodes do not reveal.
-    """
-    trees = pin(configurations.select("cve_id", or_empty("nodes").alias("nodes")))
-    repos = _number_repos(packages)
-    release_blocks, match_blocks = into_blocks(_repo_masks(packages, repos), _match_spans(trees), PRODUCT)
-
-    # All three groupings share one shuffle, whose groups hold the matches of one record.
-    one_list = ["cve_id", "word", "list_id", "list_size"]
-    list_masks = (
-        _reached(release_blocks, match_blocks)
-        .repartition("cve_id", "word")
-        .groupBy(*one_list, "match_pos")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy(*one_list)
-        .agg(F.expr("bit_or(mask) AS some"), F.expr("if(count(*) = list_size, bit_and(mask), 0) AS every"))
-        .groupBy("cve_id", "word")
-        .agg(F.expr("map_from_entries(collect_list((list_id, struct(some, every)))) AS lists"))
-    )
-
-    exposed = _union(F.transform("nodes", _top_level_mask))
-    revealed = _union(
-        F.transform("nodes", lambda node, pos: F.when(node.node_operator == "OR", _list_mask(pos, F.lit(0), "some")))
-    )
-    evaluated = compute_once(trees.join(list_masks, "cve_id", "left"), exposed=exposed, revealed=revealed)
-    counts = evaluated.groupBy("cve_id").agg(
-        _tally_repos(F.col("exposed")).alias("exposed"),
-        _tally_repos(F.expr("exposed & ~revealed")).alias("missed"),
-    )
-    all_repos = repos.agg(F.count("*")).scalar()
-
-    def repo_count(tally: Column) -> Column:
-        return F.when(tally.by_default, all_repos - tally.exceptions).otherwise(tally.exceptions)
-
-    return counts.select(
-        "cve_id", repo_count(F.col("exposed")).alias("repo_count"), repo_count(F.col("missed")).alias("missed_count")
-    )
-
-
-def _list_id(node_pos: Column, list_pos: Column) -> Column:
-    """One number for a list of matches: list 0 is a top-level node's own, list n that of its nth child."""
-    return F.shiftleft(node_pos.cast("bigint"), 32) + list_pos
-
-
-def _match_spans(trees: DataFrame) -> DataFrame:
-    """One span per well-formed match anywhere in a tree, with the list that it belongs to."""
-    lists = F.concat(F.array("node.cpe_match"), or_empty("node.children.cpe_match"))
-    raw_matches = (
-        trees.select("cve_id", F.posexplode("nodes").alias("node_pos", "node"))
-        .select("cve_id", "node_pos", F.posexplode(lists).alias("list_pos", "list"))
-        .select(
-            "cve_id",
-            _list_id(F.col("node_pos"), F.col("list_pos")).alias("list_id"),
-            F.size("list").alias("list_size"),
-            "list",
-        )
-        .select("cve_id", "list_id", "list_size", F.posexplode("list").alias("match_pos", "raw"))
-    )
-    match = F.col("match")
-    place = ["cve_id", "list_id", "list_size", "match_pos"]
-    parsed = compute_once(raw_matches, match=parse_match(F.col("raw"))).where(cpe.is_well_formed(match.fields))
-    ranges = parsed.select(*place, *cpe.named_fields(match.fields, PRODUCT), *range_columns(match))
-    return with_span(ranges).select(*PRODUCT, "opens", "closes", *place)
-
-
-def _list_mask(node_pos: Column, list_pos: Column, quantifier: str) -> Column:
-    """The repositories in which `some` or `every` match of a list holds."""
-    return F.coalesce(F.try_element_at("lists", _list_id(node_pos, list_pos))[quantifier], F.expr("0L"))
-
-
-def _union(masks: Column) -> Column:
-    return F.aggregate(F.array_compact(masks), F.expr("0L"), lambda union, mask: union.bitwiseOR(mask))
-
-
-def _intersection(masks: Column) -> Column:
-    """The bits common to all masks; none if there are no masks."""
-    first = F.coalesce(F.get(masks, 0), F.expr("0L"))
-    return F.aggregate(masks, first, lambda common, mask: common.bitwiseAND(mask))
-
-
-def _node_mask(node: Column, node_pos: Column, list_pos: Column, child_masks: Column) -> Column:
-    """The repositories in which a node holds, given where its children do."""
-    is_and = node.node_operator.eqNullSafe("AND")
-    own = F.when(is_and, _list_mask(node_pos, list_pos, "every")).otherwise(_list_mask(node_pos, list_pos, "some"))
-    operands = F.when(length(node.cpe_match) > 0, F.array_append(child_masks, own)).otherwise(child_masks)
-    mask = bind(operands, lambda masks: F.when(is_and, _intersection(masks)).otherwise(_union(masks)))
-    return mask.bitwiseXOR(F.when(node.negate, F.expr("-1L")).otherwise(F.expr("0L")))
-
-
-def _top_level_mask(node: Column, node_pos: Column) -> Column:
-    def child_mask(child: Column, child_pos: Column) -> Column:
-        return _node_mask(child, node_pos, child_pos + 1, F.array().cast("array<bigint>"))
-
-    return _node_mask(node, node_pos, F.lit(0), F.transform(or_empty(node.children), child_mask))
-
-
-def _tally_repos(mask: Column) -> Column:
-    """Whether a condition holds in a repository without packages, and in how many repositories it differs.
-
-    Words in which no match holds are never produced; their repositories all have the default.
-    """
-    exceptions = F.bit_count(F.when(mask < 0, F.bitwise_not(mask)).otherwise(mask))
-    return F.struct(F.bool_or(mask < 0).alias("by_default"), F.sum(exceptions).alias("exceptions"))

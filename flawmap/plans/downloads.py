@@ -1,40 +1,38 @@
 """Handing the outcome of a download, made by any HTTP client, to the landing zone."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, FAST, HTTP_OK, PERIOD_SECONDS, SUFFIXES
-from flawmap.sources.archive import FETCH_SCHEMA, SCHEMAS
-from flawmap.sources.landing import LandingZone, unpack_files
-from flawmap.storage.filesystem import Folder
+from flawmap.sources.archive import SCHEMAS
+from flawmap.sources.downloads import read_in_parts
+from flawmap.sources.landing import LandingZone
 
 
 def record_download(
     landing: LandingZone,
     url: str,
     fetched_at: datetime,
-    paths: Sequence[str] = (),
+    path: str | None = None,
     http_status: int = HTTP_OK,
     etag: str | None = None,
 ) -> None:
-    """Log one attempt and land the gzip files of its snapshot, in the order given.
+    """Log one attempt and, if it brought a snapshot, land the gzip file at `path`.
 
     The fetch id is the time in microseconds and the file ids count up from it, so ids follow arrival order.
     """
-    if paths and http_status != HTTP_OK:
-        raise ValueError(f"an attempt with status {http_status} brings no snapshot")
-    spark = landing.spark
-    fetch_id = round(fetched_at.timestamp() * 1_000_000)
-    fetch = (fetch_id, int(fetched_at.timestamp()) // PERIOD_SECONDS[FAST], url, fetched_at)
-    landing.log_attempts(spark.createDataFrame([(*fetch, http_status, etag)], SCHEMAS["fetch_log"]))
-    if not paths:
-        return
-
-    listed = [(Folder(spark, path).uri, file_id, *fetch) for file_id, path in enumerate(paths, start=fetch_id)]
-    files = spark.createDataFrame(listed, f"path string, file_id bigint, {FETCH_SCHEMA}")
-    # Spark does not read empty files; the outer join keeps them, so that they are reported as broken.
-    contents = files.join(spark.read.format("binaryFile").load(list(paths)), "path", "left")
-    documents = unpack_files(contents.withColumn("content", F.coalesce("content", F.lit(b""))))
-    landing.deliver(documents, CPE_DICT if url.endswith(SUFFIXES[CPE_DICT]) else CVE_FEED)
+    seconds = int(fetched_at.timestamp())
+    fetch = {
+        "fetch_id": seconds * 1_000_000 + fetched_at.microsecond,
+        "cycle_no": seconds // PERIOD_SECONDS[FAST],
+        "url": url,
+        "fetched_at": fetched_at,
+    }
+    attempt = {**fetch, "http_status": http_status, "etag": etag}
+    landing.log_attempts(landing.spark.createDataFrame([attempt], SCHEMAS["fetch_log"]))
+    if path and http_status == HTTP_OK:
+        source_type = CPE_DICT if url.endswith(SUFFIXES[CPE_DICT]) else CVE_FEED
+        parts = read_in_parts(landing.spark, path, source_type)
+        labelled = parts.withColumns({name: F.lit(value) for name, value in fetch.items()})
+        landing.deliver(labelled.withColumn("file_id", F.col("fetch_id") + F.col("part_no")), source_type)

@@ -92,7 +92,7 @@ def _apply(
     if screened:
         records = stack(*screened.values())
         files = records.groupBy("source_type", "file_id", *FETCH, "intact")
-        change.append(APPLIED_FILES, files.agg(F.count("record_pos").alias("record_count")))
+        change.append(APPLIED_FILES, files.agg(F.expr("coalesce(max(record_pos) + 1, 0) AS record_count")))
         change.append(QUARANTINE, faults(records))
         if attempts is None:
             attempts = records.selectExpr(*FETCH, f"{HTTP_OK} AS http_status", "CAST(NULL AS string) AS etag")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawmap.functions.feeds import CVE_FEED
 from flawmap.operators import exposure, packages
+from flawmap.operators.configurations import evaluate_configurations
 from flawmap.operators.history import known_when_listed
 from flawmap.operators.items import latest_items, valid_items, with_products
 from flawmap.operators.ranges import closed_ranges, expand_entries
@@ -72,4 +73,4 @@ def package_cpe_audit(spark: SparkSession, folder: str) -> DataFrame:
 def nested_configuration_eval(spark: SparkSession, folder: str) -> DataFrame:
     """The repositories in which each CVE's full configuration holds, and those that OR nodes alone miss."""
     configurations = latest_items(archived_revisions(spark, folder), "nodes")
-    return exposure.evaluate_configurations(configurations, _listed(spark, folder))
+    return evaluate_configurations(configurations, _listed(spark, folder))

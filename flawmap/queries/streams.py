@@ -40,28 +40,28 @@ def stream_cpe_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Log the products of each accepted item exactly once as items stream in; return the log."""
     warehouse = stored_warehouse(spark, folder, tables.CVES)
     items = read_cve_items(spark, folder)
-    replay_rows(items, "fetch_id", lambda stream: start_item_ingest(stream, warehouse, options=WITHOUT_RANGES))
+    replay_rows(items, lambda stream: start_item_ingest(stream, warehouse, options=WITHOUT_RANGES), order="fetch_id")
     return warehouse.read(tables.CPE_UPDATES).select("arrival.item_id", "cpe_pair", "cve_id", *PRODUCT)
 
 
 def stream_range_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the vulnerable ranges current as items stream in; return the final table."""
     warehouse = stored_warehouse(spark, folder, tables.CVES, tables.VULNERABLE_CPES)
-    replay_rows(read_cve_items(spark, folder), "fetch_id", lambda stream: start_item_ingest(stream, warehouse))
+    replay_rows(read_cve_items(spark, folder), lambda stream: start_item_ingest(stream, warehouse), order="fetch_id")
     return warehouse.read(tables.VULNERABLE_CPES)
 
 
 def stream_revision_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive one whole item per revision, however often it is delivered; return the revisions."""
     warehouse = new_warehouse(spark)
-    replay_rows(read_cve_items(spark, folder), "item_id", lambda stream: start_revision_archive(stream, warehouse))
+    replay_rows(read_cve_items(spark, folder), lambda stream: start_revision_archive(stream, warehouse))
     return warehouse.read(tables.REVISION_ARCHIVE).select(*REVISION)
 
 
 def stream_product_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily counts of revisions per product, correcting past days as late items come; return them."""
     warehouse = new_warehouse(spark)
-    replay_rows(read_cve_items(spark, folder), "item_id", lambda stream: start_product_activity(stream, warehouse))
+    replay_rows(read_cve_items(spark, folder), lambda stream: start_product_activity(stream, warehouse))
     return warehouse.read(tables.PRODUCT_ACTIVITY)
 
 
@@ -69,7 +69,7 @@ def stream_source_health(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each feed's ETag, last check, last success and failures current; return the final states."""
     warehouse = new_warehouse(spark)
     attempts, ledger = read_table(spark, folder, "fetch_log"), read_table(spark, folder, "stored_sources")
-    replay_rows(attempts, "fetch_id", lambda stream: start_source_health(stream, warehouse, ledger))
+    replay_rows(attempts, lambda stream: start_source_health(stream, warehouse, ledger))
     return warehouse.read(tables.SOURCE_HEALTH)
 
 
@@ -77,5 +77,5 @@ def stream_package_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise one alert per vulnerable package as repositories list them; return all alerts."""
     warehouse = stored_warehouse(spark, folder, tables.VULNERABLE_CPES)
     listings = read_table(spark, folder, "package_versions")
-    replay_rows(listings, "package_id", lambda stream: start_package_alerts(stream, warehouse))
+    replay_rows(listings, lambda stream: start_package_alerts(stream, warehouse))
     return warehouse.read(tables.PACKAGE_ALERTS)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Continuous jobs checkpoint in every batch; Spark then drops the checkpoints that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch compiles more classes than the default cache holds, so each batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

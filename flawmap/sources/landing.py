@@ -20,6 +20,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from flawmap.columns import FETCH
 from flawmap.distributed.rows import lookup
@@ -75,7 +76,8 @@ class LandingZone:
 
         tier = F.coalesce(self.names.tier(MAXYEAR), F.lit("other"))
         file_name = F.concat(F.concat_ws("_", tier, "fetch_id", "file_id"), F.lit(SUFFIXES[source_type]))
-        named = documents.select(*FETCH, file_name.alias("name"), F.col("body").cast("binary"))
+        typed = documents.to(StructType.fromDDL(DOCUMENT_SCHEMA))
+        named = typed.select(*FETCH, file_name.alias("name"), F.col("body").cast("binary"))
         self._add_rows("fetches", named.mapInArrow(write_files, FETCH_SCHEMA).distinct())
         self.root.publish(f"incoming/{delivery}", f"files/{delivery}")
 

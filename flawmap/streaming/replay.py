@@ -5,32 +5,53 @@ The job is started anew for each delivery, so every batch after the first also r
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flawmap.distributed.checkpoints import work_folder
+from flawmap.storage.filesystem import Folder
 
 DEFAULT_DELIVERIES = 3
 
 
-def split_deliveries(rows: DataFrame, order: str, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
-    """All rows in at most `count` parts of similar size, ascending in `order`. Equal values stay together."""
+def _limits(rows: DataFrame, order: str, count: int) -> list[int]:
+    """The greatest value of `order` in each part but the last, for at most `count` parts of similar size."""
     shares = [part / count for part in range(1, count + 1)]
     quantiles = rows.agg(F.percentile_approx(order, shares)).first()[0] or []
+    return sorted(set(quantiles))[:-1]
+
+
+def _part_number(order: str, limits: list[int]) -> Column:
+    return sum(((F.col(order) > limit).cast("int") for limit in limits), F.lit(0))
+
+
+def split_deliveries(rows: DataFrame, order: str, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
+    """All rows in at most `count` parts of similar size, ascending in `order`. Equal values stay together."""
     parts = []
-    for limit in sorted(set(quantiles))[:-1]:
+    for limit in _limits(rows, order, count):
         parts.append(rows.where(F.col(order) <= limit))
         rows = rows.where(F.col(order) > limit)
     return [*parts, rows]
 
 
 def replay_rows(
-    rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], count: int = DEFAULT_DELIVERIES
+    rows: DataFrame,
+    start: Callable[[DataFrame], StreamingQuery],
+    order: str | None = None,
+    count: int = DEFAULT_DELIVERIES,
 ) -> None:
-    """Deliver `rows` to a folder part by part, running the job that `start` builds on its stream each time."""
+    """Deliver all `rows` to a folder part by part, each time running the job that `start` builds on its stream.
+
+    The parts ascend in `order`. Without one, rows are dealt out at random, so that some come late and the
+    copies of a row fall into different batches.
+    """
     spark = rows.sparkSession
-    inbox = work_folder(spark, "inbox")
-    for delivery in split_deliveries(rows, order, count):
-        delivery.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    folder = Folder(spark, work_folder(spark, "replay"))
+    part = _part_number(order, _limits(rows, order, count)) if order else F.floor(F.rand(seed=0) * count)
+    rows.withColumn("part", part).write.partitionBy("part").parquet(folder.path("pending"))
+    folder.make("inbox")
+    for number in range(count):
+        if folder.exists(f"pending/part={number}"):
+            folder.publish(f"pending/part={number}", f"inbox/{number}")
+            start(spark.readStream.schema(rows.schema).parquet(folder.path("inbox/*"))).awaitTermination()

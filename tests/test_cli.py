@@ -31,14 +31,19 @@ def test_help_describes_every_query(capsys):
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
 
 
-def test_downloads_are_landed_and_applied_under_the_publishers_names(spark, warehouse, tmp_path):
-    sound, empty = tmp_path / "part 1.json.gz", tmp_path / "part 2.json.gz"
+def test_downloads_are_landed_and_applied_under_the_publishers_names(spark, warehouse, tmp_path, capsys):
+    sound, empty = tmp_path / "first download.gz", tmp_path / "second download.gz"
     sound.write_bytes(gzip.compress(feed_body(item("A", 1, match(end_including="2"))).encode()))
     empty.touch()
     landing, url = str(tmp_path / "landing"), "https://mirror.example/nvdcve-1.1-modified.json.gz"
-    main(["--feed-names", "nvd", "land", landing, url, str(sound), str(empty), "--etag", "e1"])
+    main(["--feed-names", "nvd", "land", landing, url, str(sound), "--etag", "e1"])
+    main(["--feed-names", "nvd", "land", landing, url, str(empty)])
     main(["--feed-names", "nvd", "land", landing, url, "--status", "503", "--etag", "junk"])
     main(["--feed-names", "nvd", "update", landing, warehouse.root.uri, "--once", "--tier", "fast"])
     assert warehouse.read(VULNERABLE_CPES).collect() == [slots(end="2")]
     assert warehouse.read(SOURCES).select("url", "etag", "total_updates").collect() == [(url, "e1", 1)]
     assert warehouse.read(QUARANTINE).select("reasons").collect() == [(["broken_file"],)]
+
+    never_fetched = url.replace("modified", "2002")
+    main(["--feed-names", "nvd", "due", warehouse.root.uri, never_fetched])
+    assert capsys.readouterr().out == f"{never_fetched}\t\n"

@@ -3,10 +3,13 @@
 import gzip
 from pathlib import Path
 
+import pytest
+
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED
 from flawmap.operators.screening import screen_feed_files
 from flawmap.sources.cpe_xml import open_dictionaries, read_dictionary_entries
 from flawmap.sources.cve_json import open_feeds, read_feed_items
+from flawmap.sources.downloads import read_in_parts
 from flawmap.sources.landing import LandingZone
 from tests.support import frames
 from tests.support.records import (
@@ -99,3 +102,28 @@ def test_files_of_other_tiers_are_not_opened(spark, tmp_path):
     landing = LandingZone(spark, str(tmp_path))
     landing.deliver(frames.documents(spark, document(1, ""), document(2, "", url=yearly_url(2020))), CVE_FEED)
     assert [Path(row.path).name for row in landing.files(["slow", "dict"]).collect()] == ["slow_2_2.json.gz"]
+
+
+@pytest.mark.parametrize(
+    "source_type, body, read, column",
+    [
+        (CVE_FEED, feed_body(*(item("é", n, match(name(str(n)))) for n in range(500))), read_feed_items, "nodes"),
+        (
+            CPE_DICT,
+            dictionary_body(*(entry(name(f"é&{n}"), successor=name()) for n in range(500))),
+            read_dictionary_entries,
+            "cpe23_items",
+        ),
+    ],
+    ids=[CVE_FEED, CPE_DICT],
+)
+def test_a_download_is_split_into_the_same_records_or_refused_whole(spark, tmp_path, source_type, body, read, column):
+    def parts(text):
+        path = tmp_path / f"{len(text)}.gz"
+        path.write_bytes(gzip.compress(text.encode()))
+        return [row.body for row in read_in_parts(spark, str(path), source_type, 7).orderBy("part_no").collect()]
+
+    small = parts(body)
+    assert len(small) == 72
+    assert dicts(read(files(spark, *small)).select(column)) == dicts(read(files(spark, body)).select(column))
+    assert parts(body[:-12]) == parts("<html/>") == parts("[]") == [None]

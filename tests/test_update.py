@@ -10,6 +10,7 @@ from flawmap.plans.options import WITHOUT_RANGES, UpdateOptions
 from flawmap.plans.update import FaultyCycleError, apply_update
 from flawmap.queries.updates import StoppingWarehouse
 from flawmap.storage.tables import (
+    APPLIED_FILES,
     CPE_DICTIONARY,
     CPE_UPDATES,
     CVES,
@@ -107,6 +108,14 @@ def test_a_second_pass_over_the_same_input_changes_no_table(spark, warehouse):
     assert quarantined["cve_feed", 2, None].record == "{"
 
 
+def test_copies_of_a_file_count_once(warehouse):
+    files = [feed(1, item("A", 1, match()), item(None, 1)), feed(2), document(3, None)]
+    apply_feeds(warehouse, *files, *files, options=WITHOUT_RANGES)
+    assert column(warehouse, APPLIED_FILES, "file_id", "record_count") == [(1, 2), (2, 0), (3, 0)]
+    assert column(warehouse, QUARANTINE, "file_id") == [(1,), (3,)]
+    assert column(warehouse, CPE_UPDATES, "cve_id") == [("A",)]
+
+
 def test_ranges_follow_accepted_changes_and_nothing_else(spark, warehouse):
     covering, covered = item("A", 1, match(end_including="5")), item("B", 1, match(end_including="2"))
     apply_feeds(warehouse, feed(1, covering, covered, item("C", 1, match(name("other", "1")))))
