@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flawmap.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = f"file://{_folder_for_this_process().name}"
-    if context.getCheckpointDir() is None:
+    if not (context.getCheckpointDir() or "").startswith(Folder(spark, folder).uri):
         context.setCheckpointDir(folder)
     return folder
 

@@ -22,6 +22,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flawmap.functions.arrays import bind
 from flawmap.functions.text import ascii_lower
 
 # Pre-release words and their ranks, earliest first.
@@ -65,8 +66,8 @@ def version_key(column: str) -> Column:
 
 def compare_versions(left: str, right: str) -> Column:
     """-1, 0 or 1 as the version in column `left` is below, equal to or above that in `right`."""
-    left_key, right_key = version_key(left), version_key(right)
-    return F.when(left_key < right_key, -1).otherwise((left_key > right_key).cast("int"))
+    both = F.array(version_key(left), version_key(right))
+    return bind(both, lambda keys: F.when(keys[0] < keys[1], -1).otherwise((keys[0] > keys[1]).cast("int")))
 
 
 def _boundary(column: str, just_above: Column, unlimited: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from flawmap.columns import PRODUCT_KEY
 from flawmap.distributed.broadcasts import broadcast_if_small, narrow_to
 from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.rows import lookup, stack
+from flawmap.distributed.rows import lookup, overlay, stack
 from flawmap.functions.arrays import length
 from flawmap.operators.items import latest_items, with_entries
 from flawmap.operators.ranges import (
@@ -46,23 +46,20 @@ def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOp
     change.upsert(CVES, winners)
     change.append(CVE_CHANGES, accepted.withColumns(sizes))
     change.append(CPE_UPDATES, update_log(accepted, options.escape_aware))
-
-    if change.before.has(VULNERABLE_CPES) or options.create_ranges:
-        changed_ids = broadcast_if_small(winners.select("cve_id"))
-        after = stack(before.join(changed_ids, "cve_id", "left_anti"), winners)
-        if change.before.has(VULNERABLE_CPES):
-            replaced = before.join(changed_ids, "cve_id", "left_semi")
-            _refresh_ranges(change, after, stack(replaced, accepted).select("matches"), options)
-        else:
-            rebuild_ranges(change, after)
+    if change.before.has(VULNERABLE_CPES):
+        _refresh_ranges(change, winners, options)
+    elif options.create_ranges:
+        rebuild_ranges(change, overlay(before, winners, CVES.key))
     return accepted
 
 
-def _refresh_ranges(change: Transaction, cves: DataFrame, touched: DataFrame, options: UpdateOptions) -> None:
-    """Compute again the ranges of those product keys that the `matches` in `touched` name."""
-    ranges = change.before.read(VULNERABLE_CPES)
+def _refresh_ranges(change: Transaction, winners: DataFrame, options: UpdateOptions) -> None:
+    """Compute again the ranges of the product keys that the changed CVEs named before or name now."""
+    cves, ranges = change.before.read(CVES), change.before.read(VULNERABLE_CPES)
+    changed_ids = broadcast_if_small(winners.select("cve_id"))
+    touched = stack(cves.join(changed_ids, "cve_id", "left_semi"), winners)
     keys = broadcast_if_small(pin(expand_entries(touched).select(*PRODUCT_KEY).distinct()))
-    fresh = ranges_of_keys(cves, keys)
+    fresh = ranges_of_keys(stack(cves.join(changed_ids, "cve_id", "left_anti"), winners), keys)
     if options.publish_range_changes:
         changes = pin(range_changes(lookup(ranges, keys, PRODUCT_KEY, "left_semi"), fresh))
         change.replace(RANGE_CHANGES, changes)

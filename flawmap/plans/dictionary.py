@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import pin
-from flawmap.storage.tables import CPE_DICTIONARY
+from flawmap.functions.feeds import CPE_DICT
+from flawmap.storage.tables import APPLIED_FILES, CPE_DICTIONARY
 from flawmap.storage.warehouse import Transaction
 
 _LOADED_FETCH = "cpe_dictionary.fetch_id"
@@ -18,7 +19,9 @@ def apply_snapshots(change: Transaction, screened: DataFrame) -> DataFrame:
     snapshots = screened.groupBy("fetch_id", "url").agg(
         F.bool_and("intact").alias("whole"), F.count_distinct("product_key").alias("num_updates")
     )
-    whole = pin(snapshots.where("whole"))
+    # Files that straggle in after the rest of their snapshot are not a dictionary of their own.
+    begun = change.before.read(APPLIED_FILES).where(F.col("source_type") == CPE_DICT).select("fetch_id").distinct()
+    whole = pin(snapshots.where("whole").join(begun, "fetch_id", "left_anti"))
     newest = whole.agg(F.max("fetch_id")).first()[0]
     loaded = change.marks.get(_LOADED_FETCH)
     if newest is not None and (loaded is None or newest > loaded):

@@ -1,7 +1,9 @@
 """A Spark session tuned for the library. Any other session gives the same results."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -31,6 +33,10 @@ def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSes
     """A session like `spark` but for some SQL settings, so that the caller's own stays as it is."""
     derived = spark.newSession()
     changed_at_run_time = spark.conf.getAll.items() - derived.conf.getAll.items()
-    for key, value in [*changed_at_run_time, *settings.items()]:
+    for key, value in changed_at_run_time:
+        # A builder may have left settings of the whole application here, which no session can change.
+        with suppress(AnalysisException):
+            derived.conf.set(key, value)
+    for key, value in settings.items():
         derived.conf.set(key, value)
     return derived

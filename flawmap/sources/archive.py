@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from flawmap.columns import PRODUCT_KEY
 from flawmap.distributed.rows import compute_once
+from flawmap.filesystem import Folder
 from flawmap.functions.entries import entries_from_json, pairs_of, slots_from_json, typed_slots
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED
 from flawmap.sources.cpe_xml import CPE23_ITEMS_TYPE
 from flawmap.sources.cve_json import NODES_TYPE
-from flawmap.storage.filesystem import Folder
 
 FETCH_SCHEMA = "fetch_id bigint, cycle_no bigint, url string, fetched_at timestamp"
 DOCUMENT_SCHEMA = f"file_id bigint, {FETCH_SCHEMA}, body string"

@@ -24,10 +24,10 @@ from pyspark.sql.types import StructType
 
 from flawmap.columns import FETCH
 from flawmap.distributed.rows import lookup
+from flawmap.filesystem import Folder
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, PLAIN_NAMES, SUFFIXES, FeedNames
 from flawmap.session import derive_session
 from flawmap.sources.archive import DOCUMENT_SCHEMA, FETCH_SCHEMA, SCHEMAS
-from flawmap.storage.filesystem import Folder
 
 _FILE_NAME = r"/[a-z]+_(-?[0-9]+)_(-?[0-9]+)\.[a-z]+\.gz\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -40,10 +40,12 @@ class LandingZone:
     """A folder of landed files on a file system that renames atomically."""
 
     def __init__(self, spark: SparkSession, root: str, names: FeedNames = PLAIN_NAMES) -> None:
-        # Feeds come as very many small files. By default Spark would spend a task on looking up each one.
+        # Feeds come as very many small files that unpack to ten times their size. By default, Spark would
+        # spend a task on looking up each one, and too few tasks on parsing them.
         for_small_files = {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
             "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         }
         self.spark = derive_session(spark, for_small_files)
         self.root = Folder(spark, root)
@@ -58,7 +60,7 @@ class LandingZone:
         """
         delivery = uuid.uuid4().hex
         self.root.make(f"incoming/{delivery}")
-        target = quote(self.root.path(f"incoming/{delivery}"), safe=":/@").replace("s3a://", "s3://", 1)
+        target = quote(self.root.path(f"incoming/{delivery}"), safe=":/@")
         fetch_columns = list(FETCH)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +113,7 @@ class LandingZone:
         fetches = self._reader(streaming=False).schema(FETCH_SCHEMA).parquet(self.root.path("fetches")).distinct()
         labelled = lookup(packed, fetches, ["fetch_id"])
         # A scan packs the largest files into the same few tasks. Dealing them out is cheap while compressed.
-        return unpack_files(labelled.repartition(self.spark.sparkContext.defaultParallelism, "file_id"))
+        return _unpack(labelled.repartition("file_id"))
 
     def _reader(self, streaming: bool) -> DataFrameReader | DataStreamReader:
         # Without a maximum age, a stream skips files that are a week older than the newest it has seen.
@@ -124,7 +126,7 @@ class LandingZone:
         self.root.publish(f"incoming/{delivery}", f"{table}/{delivery}")
 
 
-def unpack_files(packed: DataFrame) -> DataFrame:
+def _unpack(packed: DataFrame) -> DataFrame:
     """Replace the gzip `content` of files by their `body`, which is null if the content is damaged.
 
     Spark's own codec could only fail the job or drop such a file without a trace.

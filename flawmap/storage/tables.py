@@ -198,4 +198,24 @@ SOURCE_HEALTH = Table(
     },
 )
 
-TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+TABLES = {
+    table.name: table
+    for table in (
+        CVES,
+        CPE_UPDATES,
+        VULNERABLE_CPES,
+        RANGE_CHANGES,
+        CPE_DICTIONARY,
+        SOURCES,
+        QUARANTINE,
+        STRICT_FAULTS,
+        APPLIED_FILES,
+        CVE_CHANGES,
+        CVE_HISTORY,
+        REVISION_ARCHIVE,
+        PRODUCT_REVISIONS,
+        PRODUCT_ACTIVITY,
+        PACKAGE_ALERTS,
+        SOURCE_HEALTH,
+    )
+}

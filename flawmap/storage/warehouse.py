@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flawmap.distributed.jobs import side_by_side
 from flawmap.distributed.rows import first_per_key, overlay
-from flawmap.storage.filesystem import Folder
+from flawmap.filesystem import Folder
 from flawmap.storage.tables import Table
 
 _LOG = logging.getLogger(__name__)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flawmap.distributed.checkpoints import work_folder
-from flawmap.storage.filesystem import Folder
+from flawmap.filesystem import Folder
 
 DEFAULT_DELIVERIES = 3
 

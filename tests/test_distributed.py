@@ -33,6 +33,13 @@ def test_a_cluster_is_never_given_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_derived_session_inherits_settings_and_leaves_the_original_alone(strained_spark):
+    strained_spark._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    derived = derive_session(strained_spark, {"spark.sql.shuffle.partitions": "3"})
+    assert derived.conf.get(MIN_SLICE_ROWS_SETTING) == strained_spark.conf.get(MIN_SLICE_ROWS_SETTING)
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (derived, strained_spark)] == ["3", "8"]
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("slice_rows", [1, 40, 10_000])
 def test_scan_equals_a_loop_however_groups_are_sliced(spark, descending, slice_rows):

@@ -146,7 +146,8 @@ def test_only_a_newer_whole_snapshot_replaces_the_dictionary(spark, warehouse):
     older, half = dictionary_file(2, 4, entry(name("older"))), dictionary_file(3, 6, entry(name("half")))
     assert products_after(older, half, dictionary_file(4, 6, cut=True)) == ["new", "tool"]
     assert column(warehouse, SOURCES, "total_updates") == [(3,)]
-    assert products_after(dictionary_file(5, 7)) == []
+    assert products_after(dictionary_file(5, 6, entry(name("straggler")))) == ["new", "tool"]
+    assert products_after(dictionary_file(6, 7)) == []
 
 
 def test_the_ledger_keeps_the_last_snapshots_etag_and_the_last_attempts_time(spark, warehouse):
