@@ -7,9 +7,10 @@ deviation includes sampling noise, so that a small snapshot is not held for one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup, stack
 from flawmap.distributed.scans import count_before, max_before, scan, sum_before
-from flawmap.functions.feeds import CPE_DICT, CVE_FEED, snapshot_etag
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED, PLAIN_NAMES, FeedNames, snapshot_etag
 from flawmap.operators.dictionary import check_entries
 from flawmap.operators.items import check_items, with_products
 
@@ -51,6 +52,28 @@ def _profiles(items: DataFrame, dictionary_entries: DataFrame, cves: DataFrame)
     return records.groupBy(*_SNAPSHOT).agg(F.count("*").alias("record_count"), *shares)
 
 
+def _with_shrinkage(snapshots: DataFrame, cves: DataFrame, names: FeedNames) -> DataFrame:
+    """Add `usual_count` and `shrinkage`, the deviations by which a snapshot falls short of it.
+
+    The usual size is the geometric mean of the feed's earlier snapshots. For the first snapshot of a yearly
+    feed, it is the number of known CVEs with that year in their id.
+    """
+    feed = ["source_type", "url"]
+    ordered = scan(snapshots, feed, ["fetch_id"], earlier=count_before(), logs=sum_before(F.log("record_count")))
+    id_year = F.regexp_extract("cve_id", r"\ACVE-([0-9]{4})-", 1).try_cast("int")
+    known = cves.groupBy(id_year.alias("year")).agg(F.count("*").alias("known"))
+    compared = pin(
+        lookup(ordered.withColumn("year", names.year()), known, ["year"])
+        .withColumn("usual_count", F.coalesce(F.exp(F.try_divide("logs", "earlier")), "known"))
+        .withColumn("shortfall", F.log(F.col("usual_count") / F.col("record_count")))
+    )
+    # How much a feed's size wobbles is learned from its snapshots that did not shrink.
+    wobble = compared.where("shortfall <= 0").groupBy(*feed).agg(F.percentile_approx("shortfall", 0.5).alias("wobble"))
+    variance = (F.coalesce("wobble", F.lit(0.0)) / _QUARTILE_SPREAD) ** 2 + 2 / F.col("usual_count")
+    shrinkage = F.col("shortfall") / F.sqrt(variance + _MIN_SIZE_DEVIATION**2)
+    return lookup(compared, wobble, feed).withColumn("shrinkage", shrinkage)
+
+
 def _reverted_fetches(attempts: DataFrame) -> DataFrame:
     """The snapshots that return to an ETag which their feed had already left behind."""
     tagged = attempts.select("url", "fetch_id", snapshot_etag().alias("etag")).dropna().distinct()
@@ -72,41 +95,32 @@ def _excess(share: str) -> Column:
 
 
 def assess_snapshots(
-    items: DataFrame, dictionary_entries: DataFrame, attempts: DataFrame, cves: DataFrame
+    items: DataFrame,
+    dictionary_entries: DataFrame,
+    attempts: DataFrame,
+    cves: DataFrame,
+    names: FeedNames = PLAIN_NAMES,
 ) -> DataFrame:
     """One row per unpacked snapshot with its measures, `anomaly_score`, `verdict` and `reasons`.
 
-    The verdict is `hold` for a snapshot that is `shrunken` against its feed's earlier ones, has `many_faults`,
+    The verdict is `hold` for a snapshot that is `shrunken` against its feed's usual size, has `many_faults`,
     is a `mass_withdrawal` of the matches in `cves` or of dictionary entries, or is a `stale_dictionary` by its
     ETag; otherwise `pass`. A stale CVE snapshot is harmless, as the merge refuses old revisions anyway.
     """
-    log_size = F.log("record_count")
-    snapshots = scan(
-        _profiles(items, dictionary_entries, cves),
-        ["source_type", "url"],
-        ["fetch_id"],
-        earlier=count_before(),
-        sum_of_logs=sum_before(log_size),
-        sum_of_squares=sum_before(log_size**2),
-    )
+    snapshots = _with_shrinkage(_profiles(items, dictionary_entries, cves), cves, names)
     norms = snapshots.groupBy("source_type").agg(
         *(F.percentile_approx(share, [0.25, 0.5]).alias(f"{share}_quartiles") for share in _SHARE_REASONS)
     )
     compared = lookup(snapshots, norms, ["source_type"]).join(_reverted_fetches(attempts), "fetch_id", "left")
 
-    usual_log = F.try_divide("sum_of_logs", "earlier")
-    size_variance = F.try_divide("sum_of_squares", "earlier") - usual_log**2 + 2 * F.exp(-usual_log)
-    deviations = {
-        "shrunken": (usual_log - log_size) / F.sqrt(size_variance + _MIN_SIZE_DEVIATION**2),
-        **{reason: _excess(share) for share, reason in _SHARE_REASONS.items()},
-    }
+    deviations = {"shrunken": F.col("shrinkage")} | {reason: _excess(share) for share, reason in _SHARE_REASONS.items()}
     findings = [F.when(deviation >= HOLD_FROM_DEVIATIONS, reason) for reason, deviation in deviations.items()]
     findings.append(F.when(F.col("reverted") & (F.col("source_type") == CPE_DICT), "stale_dictionary"))
     reasons = F.nullif(F.concat_ws(",", *findings), F.lit(""))
     return compared.select(
         *_SNAPSHOT,
         "record_count",
-        F.round(F.exp(usual_log)).cast("bigint").alias("usual_count"),
+        F.round("usual_count").cast("bigint").alias("usual_count"),
         *_SHARE_REASONS,
         F.round(F.greatest(F.lit(0.0), *deviations.values()), 2).alias("anomaly_score"),
         F.when(reasons.isNull(), "pass").otherwise("hold").alias("verdict"),

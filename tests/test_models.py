@@ -16,7 +16,18 @@ from flawmap.queries import estimates
 from flawmap.queries.workspace import archived_revisions
 from tests.support import frames
 from tests.support.archives import write_archive
-from tests.support.records import DICTIONARY_URL, START, entry, fetch, item, match, name, slots
+from tests.support.records import (
+    DICTIONARY_URL,
+    MODIFIED_URL,
+    START,
+    entry,
+    fetch,
+    item,
+    match,
+    name,
+    slots,
+    yearly_url,
+)
 from tests.support.results import assert_same_rows, dicts, table_rows
 
 
@@ -122,26 +133,29 @@ def test_aliases_need_more_than_a_common_name_and_skip_known_renames(spark):
 
 
 def test_suspicious_snapshots_are_held_back_and_normal_ones_pass(spark):
-    def cve_snapshot(fetch_id, size=200, withdrawn=2, faulty=3):
-        sound = [item(f"C{n}", 2, *[match()][: n >= withdrawn]) for n in range(size - faulty)]
-        return [{**record, **fetch(fetch_id)} for record in sound + [item(None, 2)] * faulty]
+    def cve_snapshot(fetch_id, size=200, withdrawn=2, faulty=3, url=MODIFIED_URL):
+        sound = [item(f"CVE-2020-{n}", 2, *[match()][: n >= withdrawn]) for n in range(size - faulty)]
+        return [{**record, **fetch(fetch_id, url)} for record in sound + [item(None, 2)] * faulty]
 
     def dictionary_snapshot(fetch_id, size=400):
         return [entry(name(f"p{n}"), **fetch(fetch_id, DICTIONARY_URL)) for n in range(size)]
 
     normal = [cve_snapshot(fetch_id, size=190 + 4 * fetch_id, withdrawn=fetch_id % 4) for fetch_id in range(1, 7)]
     odd = [cve_snapshot(7, withdrawn=90), cve_snapshot(8, faulty=80), cve_snapshot(9, size=30)]
+    odd += [cve_snapshot(10, size=30), cve_snapshot(11, size=60, url=yearly_url(2020))]
     items = frames.items(spark, *sum(normal + odd, []))
     entries = frames.entries(spark, *sum(map(dictionary_snapshot, (20, 21, 22)), dictionary_snapshot(23, size=150)))
     etags = {20: "a", 21: "b", 22: "a", 23: "c"}
     log = [{**fetch(fetch_id, DICTIONARY_URL), "http_status": 200, "etag": etag} for fetch_id, etag in etags.items()]
-    cves = frames.cves(spark, *((f"C{n}", 1, slots()) for n in range(250)))
+    cves = frames.cves(spark, *((f"CVE-2020-{n}", 1, slots()) for n in range(250)))
 
     assessment = assess_snapshots(items, entries, frames.table(spark, "fetch_log", log), cves)
     assert {row.fetch_id: row.reasons for row in assessment.where("verdict = 'hold'").collect()} == {
         7: "mass_withdrawal",
         8: "many_faults",
         9: "shrunken",
+        10: "shrunken",
+        11: "shrunken",
         22: "stale_dictionary",
         23: "shrunken",
     }
