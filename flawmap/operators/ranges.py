@@ -89,35 +89,48 @@ def merge_overlapping(entries: DataFrame) -> DataFrame:
     Ranges merge if they overlap or meet at a version that one of them includes. Of several spellings of a
     bound, the smallest is shown. `range_count` is the number of distinct entries merged.
     """
-    spans = with_span(closed_ranges(entries).distinct()).where("opens < closes")
-    reached = scan(spans, PRODUCT_KEY, ["opens", "closes"], reach=max_before("closes"))
-    marked = reached.withColumn("follows", F.expr("coalesce(opens <= reach, false)")).drop("reach")
-    leads = (~F.col("follows")).cast("int")
-    numbered = scan(marked, PRODUCT_KEY, ["opens", "closes", "follows"], leaders_before=sum_before(leads))
-
-    start = F.struct(boundary_key("opens").alias("key"), F.col("start_version").alias("text"))
-    by_end = numbered.groupBy(
-        *PRODUCT_KEY, (F.col("leaders_before") + leads).alias("group"), boundary_key("closes").alias("key")
-    ).agg(
-        F.min(start).alias("start"),
-        F.min("opens").alias("opens"),
-        F.max("closes").alias("closes"),
-        F.min("end_version").alias("text"),
-        F.count("*").alias("members"),
+    bounds = _bounds_by_version(with_span(closed_ranges(entries).distinct()).where("opens < closes"))
+    opening = F.col("opens_at") + F.col("opens_above")
+    net = opening - F.col("closes_at") - F.col("closes_above")
+    # A merged range begins or ends where the number of ranges just below, at or just above a version is zero.
+    edges = (
+        scan(bounds, PRODUCT_KEY, ["key"], below=sum_before(net), opened=sum_before(opening))
+        .withColumn("at", F.expr("below + opens_at - closes_at"))
+        .withColumn("above", F.expr("at + opens_above - closes_above"))
+        .where("least(below, at, above) = 0")
     )
-    merged = by_end.groupBy(*PRODUCT_KEY, "group").agg(
-        F.min("start").alias("start"),
-        F.min("opens").alias("opens"),
-        F.max(F.struct("key", "closes", "text")).alias("end"),
-        F.sum("members").alias("range_count"),
+    begins = F.expr("(below = 0 AND at > 0) OR (at = 0 AND above > 0)")
+    ends = F.expr("(below > 0 AND at = 0) OR (at > 0 AND above = 0)")
+    beginning = F.when(begins, F.struct("key", "start_version", F.expr("at = 0 AS excluded"), "opened"))
+    return (
+        scan(edges, PRODUCT_KEY, ["key"], earlier=max_before(beginning))
+        .where(ends)
+        .withColumn("start", F.when(F.col("below") == 0, beginning).otherwise(F.col("earlier")))
+        .selectExpr(
+            *PRODUCT_KEY,
+            "start.start_version",
+            "end_version",
+            "start.excluded AS start_version_excluded",
+            "at = 0 AS end_version_excluded",
+            "opened + opens_at - start.opened AS range_count",
+        )
     )
-    return merged.selectExpr(
-        *PRODUCT_KEY,
-        "start.text AS start_version",
-        "end.text AS end_version",
-        "opens != start.key AS start_version_excluded",
-        "end.closes = end.key AS end_version_excluded",
-        "range_count",
+
+
+def _bounds_by_version(spans: DataFrame) -> DataFrame:
+    """Per product key and version `key`: the spans that open and close at it or just above, and its spellings."""
+    bounds = spans.select("*", F.posexplode(F.array("opens", "closes")).alias("is_end", "bound"))
+    return (
+        bounds.withColumn("key", boundary_key("bound"))
+        .groupBy(*PRODUCT_KEY, "key")
+        .agg(
+            F.expr("count_if(is_end = 0 AND bound = key) AS opens_at"),
+            F.expr("count_if(is_end = 0 AND bound > key) AS opens_above"),
+            F.expr("count_if(is_end = 1 AND bound = key) AS closes_at"),
+            F.expr("count_if(is_end = 1 AND bound > key) AS closes_above"),
+            F.expr("min(if(is_end = 0, start_version, NULL)) AS start_version"),
+            F.expr("min(if(is_end = 1, end_version, NULL)) AS end_version"),
+        )
     )
 
 
