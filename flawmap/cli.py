@@ -13,6 +13,7 @@ from flawmap.operators.feeds import freshness
 from flawmap.plans.downloads import record_download
 from flawmap.plans.migration import import_stored, restore_landing
 from flawmap.plans.options import UpdateOptions
+from flawmap.plans.update import FaultyCycleError
 from flawmap.queries.catalog import QUERIES
 from flawmap.session import build_session
 from flawmap.sources.landing import LandingZone
@@ -148,4 +149,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.master)
     if arguments.verbose:
         spark.sparkContext.setLogLevel("INFO")
-    arguments.run(spark, arguments)
+    try:
+        arguments.run(spark, arguments)
+    except FaultyCycleError as stop:
+        raise SystemExit(f"flawmap: {stop}") from stop

@@ -31,6 +31,11 @@ class FaultyCycleError(Exception):
         self.fault = fault
 
 
+def first_fault(found: DataFrame) -> Row | None:
+    """The place and reasons of the earliest among some quarantine rows."""
+    return found.agg(F.min(F.struct("cycle_no", "fetch_id", "file_id", "record_pos", "url", "reasons"))).first()[0]
+
+
 def apply_update(
     warehouse: Warehouse,
     feeds: DataFrame | None = None,
@@ -73,7 +78,7 @@ def _screen(change: Transaction, documents: dict[str, DataFrame | None]) -> dict
 def _report_first_fault(change: Transaction, screened: DataFrame) -> Row | None:
     """The earliest fault, if any. All faults of its cycle go to `strict_faults`."""
     found = faults(screened)
-    first = found.agg(F.min(F.struct("cycle_no", "fetch_id", "file_id", "record_pos", "url", "reasons"))).first()[0]
+    first = first_fault(found)
     if first is not None:
         change.replace(STRICT_FAULTS, found.where(F.col("cycle_no") == first.cycle_no))
     return first

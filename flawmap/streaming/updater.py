@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +12,9 @@ from flawmap.distributed.rows import stack
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, chosen_tiers
 from flawmap.operators.feeds import select_feeds
 from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
-from flawmap.plans.update import apply_update
+from flawmap.plans.update import FaultyCycleError, apply_update, first_fault
 from flawmap.sources.landing import LandingZone
+from flawmap.storage.tables import STRICT_FAULTS
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.batches import start_stream
 
@@ -67,7 +69,17 @@ def run_updater(
     as_of_year: int | None = None,
     follow_log: bool = True,
 ) -> None:
-    """Run `start_updater` to its end: once over what has landed or, with an `interval`, until stopped."""
-    start_updater(warehouse, landing, tiers, interval, options, as_of_year, follow_log).awaitTermination()
+    """Run `start_updater` to its end: once over what has landed or, with an `interval`, until stopped.
+
+    Raises `FaultyCycleError` if a strict update meets a fault.
+    """
+    earlier_report = warehouse.snapshot().layout(STRICT_FAULTS)
+    try:
+        start_updater(warehouse, landing, tiers, interval, options, as_of_year, follow_log).awaitTermination()
+    except StreamingQueryException as failure:
+        # Spark passes on only the text of a batch's error, but a strict stop also leaves its report.
+        if warehouse.snapshot().layout(STRICT_FAULTS) == earlier_report:
+            raise
+        raise FaultyCycleError(first_fault(warehouse.read(STRICT_FAULTS))) from failure
     # If nothing had landed there was no batch, and the range table may still be missing.
     apply_update(warehouse, options=options)

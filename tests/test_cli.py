@@ -39,7 +39,10 @@ def test_downloads_are_landed_and_applied_under_the_publishers_names(spark, ware
     main(["--feed-names", "nvd", "land", landing, url, str(sound), "--etag", "e1"])
     main(["--feed-names", "nvd", "land", landing, url, str(empty)])
     main(["--feed-names", "nvd", "land", landing, url, "--status", "503", "--etag", "junk"])
-    main(["--feed-names", "nvd", "update", landing, warehouse.root.uri, "--once", "--tier", "fast"])
+    update = ["--feed-names", "nvd", "update", landing, warehouse.root.uri, "--once", "--tier", "fast"]
+    with pytest.raises(SystemExit, match="rolled back: file .* broken_file"):
+        main([*update, "--strict"])
+    main(update)
     assert warehouse.read(VULNERABLE_CPES).collect() == [slots(end="2")]
     assert warehouse.read(SOURCES).select("url", "etag", "total_updates").collect() == [(url, "e1", 1)]
     assert warehouse.read(QUARANTINE).select("reasons").collect() == [(["broken_file"],)]
