@@ -14,6 +14,9 @@ from flawmap.distributed.rows import lookup
 # A suggestion with less confidence than this is withheld.
 MIN_CONFIDENCE = 0.02
 
+# A cue that tells nothing still leans a little towards a product that is common anyway.
+_PRIOR_WEIGHT = 0.1
+
 # Votes are added as whole numbers, so that their sum does not depend on the order of rows.
 _VOTE_UNITS = 10**9
 
@@ -34,8 +37,9 @@ def learn_rules(examples: DataFrame) -> DataFrame:
     counts = together.agg(F.count("*").alias("hits"), F.expr("count_if(place = 0) AS seen"))
     best = counts.groupBy("cue").agg(F.max(F.struct("hits", "product")).alias("best"), F.sum("seen").alias("seen"))
     rules = lookup(best.select("cue", "seen", "best.*"), base_rates, ["product"])
-    strength = "try_divide(hits / (seen + 1) - base_rate, 1 - base_rate) AS strength"
-    return rules.selectExpr("cue", "product", strength).where("strength > 0")
+    precision, base_rate = F.col("hits") / (F.col("seen") + 1), F.col("base_rate")
+    strength = F.greatest(F.try_divide(precision - base_rate, 1 - base_rate), _PRIOR_WEIGHT * base_rate)
+    return rules.select("cue", "product", strength.alias("strength"))
 
 
 def vote(rules: DataFrame, cases: DataFrame, key: str) -> DataFrame:

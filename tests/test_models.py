@@ -67,6 +67,9 @@ def test_models_cope_with_no_examples_and_with_a_single_label(spark, archives):
     assert predict_severity(unrated, unrated).collect() == [("B", None, None)]
     assert predict_severity(cves, unrated).collect() == [("B", "LOW", 1.0)]
     assert suggest_cve_products(cves, unrated).collect() == [("B", None, None, 0.0)]
+    only_product = F.expr("array(struct('acme' AS cpe_vendor, 'tool' AS cpe_product))")
+    alike = cves.withColumns({"summary": F.lit("a flaw"), "products": only_product})
+    assert {row[1:3] for row in suggest_cve_products(alike, alike).collect()} == {("acme", "tool")}
     before_any_item = estimates.cve_revision_forecast(spark, archives["odd"], datetime(2000, 1, 1, tzinfo=UTC))
     assert {row.revision_chance for row in before_any_item.collect()} == {0.0}
 
