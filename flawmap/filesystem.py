@@ -17,6 +17,7 @@ class Folder:
         return f"{self.uri}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
         return self._files.exists(self._resolve(name))
 
     def size(self, name: str) -> int:
@@ -28,6 +29,7 @@ class Folder:
         self._files.mkdirs(self._resolve(name))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._resolve(name))
         try:
             return bytes(stream.readAllBytes()).decode()

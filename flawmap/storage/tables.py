@@ -17,6 +17,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark writes it in SQL."""
         return _ddl(self.columns)
 
     def pad(self, rows: DataFrame) -> DataFrame:

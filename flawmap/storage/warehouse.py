@@ -48,9 +48,11 @@ class Snapshot:
     marks: dict[str, int]
 
     def has(self, table: Table) -> bool:
+        """Whether the table was ever written, even without rows."""
         return table.name in self.layouts
 
     def layout(self, table: Table) -> Layout:
+        """The table's folders. They change whenever the table is written."""
         return self.layouts.get(table.name, Layout())
 
     def read(self, table: Table) -> DataFrame:
@@ -79,9 +81,11 @@ class Transaction:
         return table.name in self.layouts or self.before.has(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the table's only content."""
         self._stage(table, Layout([self._new_folder(table, rows)]))
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows`, leaving the earlier ones as they are."""
         layout = self.before.layout(table)
         self._stage(table, replace(layout, segments=[*layout.segments, self._new_folder(table, rows)]))
 
@@ -149,11 +153,13 @@ class Warehouse:
         return self.root.path(f"_streams/{name}")
 
     def read_folders(self, folders: list[str], ddl: str) -> DataFrame:
+        """The rows in some folders of the warehouse, or in none."""
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
         return self.spark.read.schema(ddl).parquet(*map(self.root.path, folders))
 
     def write_folder(self, folder: str, rows: DataFrame) -> None:
+        """Write one new folder. No reader sees it before a commit lists it."""
         rows.write.parquet(self.root.path(folder))
 
     def _commit(self, change: Transaction) -> None:
