@@ -1,7 +1,6 @@
 """Graph algorithms that need a logarithmic number of passes and never gather a node's neighbours."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +11,22 @@ from pyspark.sql import functions as F
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
 
-# Bounds the edges that one task holds in memory while it contracts them.
-_ARROW_BATCHES_PER_CONTRACTION = 50
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`(node, component)` for undirected edges between text nodes, given as two columns.
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+    """`(node, component)` for undirected edges between text or integer nodes, given as two columns.
 
     A component is named by its smallest node. Edges are rewired towards smaller nodes until every component
     is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Loops are ignored.
+    A task holds about `edges_per_task` edges in memory.
     """
     downhill = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    stars = _contract(downhill)
-    while not _are_stars(stars):
-        stars = _contract(_rewire_smaller_neighbours(_contract(_rewire_larger_neighbours(stars))))
+    stars = pin(downhill.where("high != low"))
+    # Rewiring never adds edges, so the first count sizes every pass.
+    tasks = 1 + stars.count() // edges_per_task
+    stars = _contract(stars, tasks)
+    while tasks > 1 and not _are_stars(stars):
+        stars = _contract(_rewire_larger_neighbours(stars).distinct(), tasks)
+        stars = _contract(_rewire_smaller_neighbours(stars).distinct(), tasks)
     centres = stars.select("low").distinct().select("low", "low")
     return stars.union(centres).toDF("node", "component")
 
@@ -51,12 +52,12 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("is_high = 1 AND degree > 1").isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, tasks: int) -> DataFrame:
     """Checkpoint the edges after each task has turned those it holds into stars, which saves most passes."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _ARROW_BATCHES_PER_CONTRACTION)):
-            held = pa.Table.from_batches(chunk)
+        if share := list(batches):
+            held = pa.Table.from_batches(share)
             nodes = pc.unique(pa.chunked_array(held["high"].chunks + held["low"].chunks)).sort()
             high, low = (pc.index_in(held[end], nodes).to_numpy() for end in ("high", "low"))
             root = np.arange(len(nodes))
@@ -67,7 +68,7 @@ def _contract(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
-    return pin(edges.where("high != low").distinct().mapInArrow(to_stars, "high string, low string"))
+    return pin(edges.repartition(tasks).mapInArrow(to_stars, edges.schema.toNullable()))
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

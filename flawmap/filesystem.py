@@ -20,6 +20,12 @@ class Folder:
         """Whether there is such a file or folder."""
         return self._files.exists(self._resolve(name))
 
+    def names(self, name: str = ".") -> list[str]:
+        """The entries of a subfolder, in order. A missing folder has none."""
+        if not self.exists(name):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._resolve(name)))
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._resolve(name)).getLength()
@@ -37,10 +43,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a new text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file. An existing one is never overwritten."""
         stream = self._files.create(self._resolve(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
