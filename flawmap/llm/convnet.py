@@ -2,8 +2,8 @@
 Classification", 2014).
 
 A word's embedding is the sum of the hashed embeddings of the word and of its first few bytes, so that inflected
-forms share what is learned. Filters of several widths slide over a text, each keeps its highest activation, and a
-logistic layer weighs those.
+forms share what is learned. Filters of several widths slide over a text, max pooling keeps the two highest
+activations of each, which tells a stray word from a habit, and a logistic layer weighs those.
 """
 
 from dataclasses import dataclass
@@ -25,12 +25,18 @@ _FILTERS_PER_WIDTH = 4
 # A filter of each width is laid out like one of the widest, with its later taps held at zero.
 _TAPS = np.arange(max(_WIDTHS))
 _USED_TAPS = _TAPS[:, None, None] < np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)[:, None]
+# Even an empty text has so many windows, between the blanks around it.
+_PEAKS = 2
 
 _EPOCHS = 4
 _LEAST_STEPS = 200
 _TEXTS_PER_STEP = 32
 _LEARNING_RATE = 0.1
 _EMBEDDING_RATE = 0.02
+# In training, this share of the words is shown by its stems alone, so that the network cannot just memorise words.
+_WORD_DROPOUT = 0.5
+# The first guess at a cue counts so many imagined texts against it.
+_CUE_SMOOTHING = 3
 
 _IS_LETTER = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 
@@ -70,8 +76,8 @@ class ConvNet:
         embeddings[:, 0] = cue_strengths
         embeddings[0] = 0
         filters = random.normal(0, 0.1, (*_USED_TAPS.shape[:2], _DIMENSIONS))
-        filters[:, :, 0] += 1
-        count = filters.shape[1]
+        filters[0, :, 0] += 1
+        count = filters.shape[1] * _PEAKS
         parameters = [embeddings, filters * _USED_TAPS, np.zeros(count), np.full(count, 6 / count), np.array([-3.0])]
         model = cls(used, *(values.astype(np.float32) for values in parameters))
 
@@ -80,28 +86,28 @@ class ConvNet:
         for _ in range(max(_EPOCHS, _LEAST_STEPS // steps_per_epoch) if steps_per_epoch else 0):
             for chosen in np.array_split(random.permutation(len(labels)), steps_per_epoch):
                 counts = offsets[chosen + 1] - offsets[chosen]
-                model._learn(buckets[:, ranges(offsets[chosen], counts)], offsets_of(counts), labels[chosen], squares)
+                shown = buckets[:, ranges(offsets[chosen], counts)]
+                shown[0] *= random.random(shown.shape[1]) >= _WORD_DROPOUT
+                model._learn(shown, offsets_of(counts), labels[chosen], squares)
         return cls(used, *model._parameters())
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
         rows, offsets = self._rows(*hashed_words(texts))
-        pooled = np.maximum.reduceat(self._convolve(self._embed(rows)), offsets[:-1], axis=1)
-        return self._output(pooled.T)[1]
+        return self._output(_pool(self._convolve(self._embed(rows)), offsets)[1])[1]
 
     def gradients(self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The embedding rows that the mean log loss depends on, and its gradients: for those, then for the layers."""
         rows, offsets = self._rows(buckets, offsets)
         embedded = self._embed(rows)
-        activations = self._convolve(embedded)
-        peaks = np.array([start + activations[:, start:end].argmax(axis=1) for start, end in pairwise(offsets)])
-        hidden, belief = self._output(activations[np.arange(len(activations)), peaks])
+        peaks, pooled = _pool(self._convolve(embedded), offsets)
+        hidden, belief = self._output(pooled)
 
         error = (belief - labels) / len(labels)
         hidden_error = error[:, None] * self.output_weights * (hidden > 0)
-        under_peaks = peaks[:, :, None] + _TAPS
-        filter_gradient = np.einsum("nf,nftd->tfd", hidden_error, embedded[under_peaks]) * _USED_TAPS
-        word_error = np.einsum("nf,tfd->nftd", hidden_error, self.filters)
+        peak_error, under_peaks = hidden_error.reshape(peaks.shape), peaks[..., None] + _TAPS
+        filter_gradient = np.einsum("npf,npftd->tfd", peak_error, embedded[under_peaks]) * _USED_TAPS
+        word_error = np.einsum("npf,tfd->npftd", peak_error, self.filters)
         touched, slot = np.unique(rows[:, under_peaks], return_inverse=True)
         embedding_gradient = np.zeros((len(touched), _DIMENSIONS))
         np.add.at(embedding_gradient, slot.reshape(len(rows), *under_peaks.shape), word_error)
@@ -149,10 +155,22 @@ class ConvNet:
         return activations
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(pooled + self.filter_biases, 0).astype(np.float64)
+        hidden = np.maximum(pooled.reshape(len(pooled), -1) + self.filter_biases, 0).astype(np.float64)
         return hidden, (1 + np.tanh((hidden @ self.output_weights + self.output_bias) / 2)) / 2
 
 
+def _pool(activations: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By text, peak and filter: where the highest activations are, and their values. They are erased on the way."""
+    each_filter = np.arange(len(activations))
+    peaks, values = [], []
+    for _ in range(_PEAKS):
+        highest = np.array([activations[:, start:end].argmax(axis=1) for start, end in pairwise(offsets)])
+        peaks.append(offsets[:-1, None] + highest)
+        values.append(activations[each_filter, peaks[-1]])
+        activations[each_filter, peaks[-1]] = -np.inf
+    return np.stack(peaks, axis=1), np.stack(values, axis=1)
+
+
 def _find_cues(buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket 0 and those that several texts use, each with a first guess of how surely it alone makes a text positive.
 
@@ -171,5 +189,5 @@ def _find_cues(buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray) ->
     strengths = np.full(len(used), 1e-3)
     for _ in range(30):
         unexplained = np.exp(np.bincount(text, np.log1p(-strengths[row]), len(positives)))
-        strengths *= np.bincount(row, 1 / (1.001 - unexplained[text]), len(used)) / (holders + 1)
+        strengths *= np.bincount(row, 1 / (1.001 - unexplained[text]), len(used)) / (holders + _CUE_SMOOTHING)
     return used, np.sqrt(strengths)
