@@ -4,9 +4,14 @@ Adaptive execution learns that one side is small only after it has begun to shuf
 measure the batch first, so they should be given rows that are cheap to read again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.rows import lookup
+
 MAX_BROADCAST_BYTES_SETTING = "spark.flawmap.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 
@@ -29,3 +34,8 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join: the rows of `table` that match `keys` if those are few, and otherwise all its rows."""
     return table.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else table
+
+
+def lookup_in_place(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` that computes and measures `table` at once, and shuffles `rows` only if it turns out large."""
+    return lookup(rows, broadcast_if_small(pin(table)), keys, how)

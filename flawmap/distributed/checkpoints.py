@@ -39,6 +39,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for results that are read repeatedly or built in a loop."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, for results that are read repeatedly or built in a loop.
+
+    As with any other files, small ones are read several to a task.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    pinned = rows.checkpoint()
+    stored, least_tasks = pinned._jdf.logicalPlan().rdd(), max(spark.sparkContext.defaultParallelism, 2)
+    if stored.getNumPartitions() <= least_tasks:
+        return pinned
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return pinned.coalesce(max(least_tasks, Folder(spark, stored.getCheckpointFile().get()).size(".") // task_bytes))

@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
 
+_EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """`(node, component)` for undirected edges between text or integer nodes, given as two columns.
 
-    A component is named by its smallest node. Edges are rewired towards smaller nodes until every component
-    is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Loops are ignored.
-    A task holds about `edges_per_task` edges in memory.
+    A component is named by its smallest node. Loops are ignored.
+    """
+    stars = smallest_reachable(edges, edges_per_task)
+    return stars.union(stars.select("component").distinct().select("component", "component"))
+
+
+def smallest_reachable(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+    """`connected_components` without the nodes that name their own component.
+
+    Edges are rewired towards smaller nodes until every component is a star (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014). A task holds about `edges_per_task` edges in memory.
     """
     downhill = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     stars = pin(downhill.where("high != low"))
@@ -27,8 +37,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     while tasks > 1 and not _are_stars(stars):
         stars = _contract(_rewire_larger_neighbours(stars).distinct(), tasks)
         stars = _contract(_rewire_smaller_neighbours(stars).distinct(), tasks)
-    centres = stars.select("low").distinct().select("low", "low")
-    return stars.union(centres).toDF("node", "component")
+    return stars.toDF("node", "component")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

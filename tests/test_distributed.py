@@ -27,6 +27,12 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_small_checkpoint_is_read_by_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    pinned = pin(spark.range(0, 1000, 1, 3 * cores))
+    assert pinned.rdd.getNumPartitions() <= max(cores, 2) and pinned.count() == 1000
+
+
 def test_a_cluster_is_never_given_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -127,7 +133,8 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     edges = [*zip(chain, chain[1:]), *(("hub", f"s{number}") for number in range(100)), ("loop", "loop")]
     edges += [(f"～{chance.randrange(60)}", f"\U0001f600{chance.randrange(60)}") for _ in range(60)]
     frame = derive_session(spark, UNMERGED_PARTITIONS).createDataFrame(edges, "a string, b string")
-    assert bag(connected_components(frame)) == Counter(components(edges).items())
+    for edges_per_task in (60, 1000):
+        assert bag(connected_components(frame, edges_per_task)) == Counter(components(edges).items())
 
 
 def test_chains_end_or_loop_at_any_length(spark):
