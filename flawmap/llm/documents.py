@@ -7,7 +7,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmap.distributed.broadcasts import broadcast_if_small
+from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
 
@@ -44,10 +44,16 @@ def decompress(packed: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Copies:
-    """`members` maps each `doc_id` to its `original`, the smallest id with the same text. `originals` has those texts."""
+    """The `(doc_id, text)` of the `originals`, each the smallest id with its text, and `(doc_id, original)` for the
+    `duplicates`, which are all other documents."""
 
-    members: DataFrame
     originals: DataFrame
+    duplicates: DataFrame
+
+    def share(self, findings: DataFrame) -> DataFrame:
+        """Extend a row per original `doc_id` to a row per document, with its `original`."""
+        inherited = lookup(findings.withColumnRenamed("doc_id", "original"), self.duplicates, ["original"], "inner")
+        return findings.withColumn("original", F.col("doc_id")).unionByName(inherited)
 
 
 def collapse_copies(docs: DataFrame) -> Copies:
@@ -59,14 +65,15 @@ def collapse_copies(docs: DataFrame) -> Copies:
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text").dropna()
     digest = F.unhex(F.sha2("text", 256))
     digests = pin(texts.select("doc_id", digest.alias("digest")))
-    by_id = digests.groupBy("doc_id").agg(F.min("digest").alias("digest"), (F.count("*") > 1).alias("repeated"))
-    firsts = by_id.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    members = pin(lookup(by_id, firsts, ["digest"], "inner").select("doc_id", "original", "repeated"))
-
-    surplus = members.where("doc_id != original OR repeated").select("doc_id")
-    originals = lookup(texts, broadcast_if_small(surplus), ["doc_id"], "left_anti")
-    repeated = members.where("doc_id = original AND repeated").select("doc_id")
-    if repeated.count():
-        rows = lookup(texts, broadcast_if_small(repeated), ["doc_id"], "left_semi")
-        originals = originals.union(rows.groupBy("doc_id").agg(F.min_by("text", digest)))
-    return Copies(members.drop("repeated"), originals)
+    by_id = digests.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.count("*").alias("rows"))
+    repeated = pin(by_id.where("rows > 1").drop("rows"))
+    if not repeated.isEmpty():
+        ids = broadcast_if_small(repeated.select("doc_id"))
+        digests = lookup(digests, ids, ["doc_id"], "left_anti").union(repeated)
+        chosen = lookup(texts, ids, ["doc_id"], "left_semi").groupBy("doc_id").agg(F.min_by("text", digest))
+        texts = lookup(texts, ids, ["doc_id"], "left_anti").union(pin(chosen))
+
+    shared = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("holders"))
+    holders = lookup_in_place(digests, shared.where("holders > 1"), ["digest"], "inner")
+    duplicates = broadcast_if_small(pin(holders.where("doc_id != original").select("doc_id", "original")))
+    return Copies(lookup(texts, duplicates.select("doc_id"), ["doc_id"], "left_anti"), duplicates)

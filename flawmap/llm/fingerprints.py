@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.distributed.broadcasts import broadcast_if_small
+from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
 from flawmap.functions.arrays import bind
@@ -124,11 +124,12 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     buckets = postings.groupBy("band").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("holders"), tile_count(minhash.similarity).alias("tiles")
     )
-    candidates = pin(lookup(postings, buckets.where("holders > 1"), ["band"], "inner").drop("band", "holders"))
+    shared = buckets.where("holders > 1").drop("holders")
+    candidates = pin(lookup_in_place(postings, shared, ["band"], "inner").drop("band"))
 
     members = candidates.where("tiles = 1").select("leader", "doc_id", "size")
     crowded = candidates.where("tiles > 1").select("doc_id")
-    if crowded.count():
+    if not crowded.isEmpty():
         texts = lookup(copies.originals, broadcast_if_small(crowded), ["doc_id"], "left_semi")
         members = members.union(prefix_neighbourhoods(texts, minhash.similarity)[1])
     links = Neighbourhoods(members, copies.originals, minhash.similarity).spanning_links()

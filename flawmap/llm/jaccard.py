@@ -13,9 +13,9 @@ without an id are left out, repeated rows are one document, and other columns ar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.distributed.broadcasts import broadcast_if_small
+from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.graphs import connected_components
+from flawmap.distributed.graphs import smallest_reachable
 from flawmap.distributed.rows import lookup
 from flawmap.llm.documents import Copies, collapse_copies, with_decisions
 from flawmap.llm.neighbourhoods import Neighbourhoods, Similarity
@@ -43,12 +43,13 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     sizes, members = prefix_neighbourhoods(copies.originals, similarity)
     links = pin(Neighbourhoods(members, copies.originals, similarity).all_links())
 
-    holders = copies.members.groupBy(F.col("original").alias("partner")).count()
+    documents = copies.share(sizes.toDF("doc_id", "n_shingles"))
+    holders = documents.groupBy(F.col("original").alias("partner")).count()
     itself = sizes.where("size > 0").select("doc_id", "doc_id")
     partners = links.select("a", "b").union(links.select("b", "a")).union(itself).toDF("original", "partner")
     reached = lookup(partners, holders, ["partner"]).groupBy("original").agg(F.sum("count").alias("reached"))
-    documents = lookup(lookup(copies.members, sizes.toDF("original", "n_shingles"), ["original"]), reached, ["original"])
-    return links, documents.selectExpr("doc_id", "original", "n_shingles", "coalesce(reached - 1, 0) AS n_links")
+    counted = lookup(documents, reached, ["original"])
+    return links, counted.selectExpr("doc_id", "original", "n_shingles", "coalesce(reached - 1, 0) AS n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,14 +71,13 @@ def prefix_neighbourhoods(texts: DataFrame, similarity: Similarity) -> tuple[Dat
     numerator, denominator = similarity.threshold.as_integer_ratio()
     most_overlap = F.col("shared") - F.col("rarer")
     within_reach = most_overlap * (numerator + denominator) >= (F.col("size") + F.col("smallest")) * numerator
-    members = lookup(postings, blocks.where("holders > 1"), ["block"], "inner").where(within_reach)
+    members = lookup_in_place(postings, blocks.where("holders > 1"), ["block"], "inner").where(within_reach)
     return prefixes.select("doc_id", "size"), members.select("leader", "doc_id", "size")
 
 
 def label_components(copies: Copies, sizes: DataFrame, links: DataFrame) -> DataFrame:
     """`(doc_id, n_shingles, component_id)` for all documents, from the set sizes and links of their originals."""
-    components = connected_components(links).toDF("doc_id", "component")
-    originals = lookup(sizes, components, ["doc_id"]).withColumnRenamed("doc_id", "original")
-    return lookup(copies.members, originals, ["original"]).selectExpr(
+    components = broadcast_if_small(smallest_reachable(links).toDF("doc_id", "component"))
+    return copies.share(lookup(sizes, components, ["doc_id"])).selectExpr(
         "doc_id", "size AS n_shingles", "if(size = 0, doc_id, coalesce(component, original)) AS component_id"
     )

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.distributed.broadcasts import broadcast_if_small
+from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.graphs import connected_components
+from flawmap.distributed.graphs import smallest_reachable
 from flawmap.distributed.rows import lookup
 from flawmap.llm.documents import compress, decompress
 from flawmap.llm.signature_trees import Components, build_tree, make_leaves, similar_leaves
@@ -50,7 +50,11 @@ class Similarity:
 
 def tile_count(similarity: Similarity) -> Column:
     """An aggregate: the tiles that a group of documents needs, given the `size` of each one's set."""
-    return F.ceil(F.greatest(F.count("*") / similarity.tile_documents, F.sum("size") / _TILE_SHINGLES))
+    return _tiles_for(F.count("*"), F.sum("size"), similarity)
+
+
+def _tiles_for(documents: Column, shingles: Column, similarity: Similarity) -> Column:
+    return F.ceil(F.greatest(documents / similarity.tile_documents, shingles / _TILE_SHINGLES))
 
 
 class Neighbourhoods:
@@ -58,9 +62,9 @@ class Neighbourhoods:
 
     def __init__(self, members: DataFrame, texts: DataFrame, similarity: Similarity) -> None:
         self._similarity = similarity
-        members = members.select("leader", "doc_id", "size").distinct()
+        members = pin(members.select("leader", "doc_id", "size").distinct())
         tiles = members.groupBy("leader").agg(tile_count(similarity).alias("tiles"), F.count("*").alias("members"))
-        self._members = pin(lookup(members, tiles.where("members > 1"), ["leader"], "inner").drop("members"))
+        self._members = pin(lookup_in_place(members, tiles.where("members > 1").drop("members"), ["leader"], "inner"))
         wanted = lookup(texts, broadcast_if_small(self._members.select("doc_id")), ["doc_id"], "left_semi")
         self._texts = pin(map_slices(wanted, _compress_texts, "doc_id bigint, text binary"))
 
@@ -84,24 +88,22 @@ class Neighbourhoods:
         )
         links = self._compare(cells, spanning=True).select("a", "b")
         tiled = self._members.where("tiles > 1")
-        if not tiled.count():
+        if tiled.isEmpty():
             return links
 
-        components = connected_components(links).toDF("doc_id", "component")
-        tiled = pin(lookup(tiled, components, ["doc_id"]).withColumn("component", F.coalesce("component", "doc_id")))
-        largest = (
-            tiled.groupBy("leader", "component")
-            .count()
-            .groupBy("leader")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("component"))
-        )
-        strays = pin(lookup(tiled, largest, ["leader", "component"], "left_anti"))
-        stray_tiles = strays.groupBy("leader").agg(tile_count(self._similarity).alias("left_tiles"))
-        cells = _grid(*(lookup(side, stray_tiles, ["leader"], "inner") for side in (strays, tiled)))
+        components = smallest_reachable(links).toDF("doc_id", "component")
+        tiled = lookup(tiled, broadcast_if_small(components), ["doc_id"])
+        tiled = pin(tiled.withColumn("component", F.coalesce("component", "doc_id")))
+        parts = tiled.groupBy("leader", "component").agg(F.count("*").alias("members"), F.sum("size").alias("size"))
+        largest = F.max(F.struct("members", "size", "component"))
+        stray_tiles = _tiles_for(*(F.sum(name) - largest[name] for name in ("members", "size")), self._similarity)
+        unsettled = parts.groupBy("leader").agg(largest["component"].alias("largest"), stray_tiles.alias("left_tiles"))
+        tiled = lookup_in_place(tiled, unsettled.where("left_tiles > 0"), ["leader"], "inner")
+        cells = _grid(tiled.where("component != largest"), tiled)
         return components.union(self._compare(cells, spanning=True).select("a", "b")).toDF("a", "b")
 
     def _compare(self, cells: DataFrame, spanning: bool) -> DataFrame:
-        rows = lookup(cells.select(*_CELL, "side", "doc_id", "component"), self._texts, ["doc_id"], "inner")
+        rows = lookup_in_place(self._texts, cells.select(*_CELL, "side", "doc_id", "component"), ["doc_id"], "inner")
         step = partial(_compare_cells, self._similarity, spanning)
         return map_groups(rows, _CELL, step, "a bigint, b bigint, jaccard double", ["doc_id", "side"])
 
