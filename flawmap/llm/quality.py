@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.distributed.broadcasts import broadcast_if_small
+from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
 from flawmap.llm.documents import ROW_KEY_TYPE, row_key, with_decisions
@@ -208,7 +208,8 @@ def add_site_posteriors(judged: DataFrame) -> DataFrame:
     hosts = pin(paths.groupBy("host").agg(*(F.sum(name).alias(name) for name in ("n", "sum", "squares"))))
     overall = hosts.agg(F.try_divide(F.sum("sum"), F.sum("n"))).first()[0] or 0.5
     host_weight = _prior_weight(hosts, F.lit(overall), overall)
-    paths = lookup(paths, hosts.selectExpr("host", "n AS host_n", "sum AS host_sum"), ["host"], "inner")
+    host_totals = broadcast_if_small(hosts.selectExpr("host", "n AS host_n", "sum AS host_sum"))
+    paths = lookup(paths, host_totals, ["host"], "inner")
 
     def shrunk(total: Column, count: Column, prior: Column, weight: float) -> Column:
         return (total + prior * weight) / (count + weight)
@@ -221,7 +222,7 @@ def add_site_posteriors(judged: DataFrame) -> DataFrame:
     prior = F.col("site_prior")
     good, bad = own * prior / overall, (1 - own) * (1 - prior) / (1 - overall)
     return (
-        lookup(judged, paths, ["host", "path"])
+        lookup_in_place(judged, paths, ["host", "path"])
         .withColumn("site_prior", shrunk(F.col("sum") - own, F.col("n") - 1, host_prior, path_weight))
         .select(*judged.columns, prior, F.coalesce(F.round(good / (good + bad), 9), F.lit(0.0)).alias("score"))
     )
