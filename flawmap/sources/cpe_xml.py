@@ -1,5 +1,7 @@
 """Product dictionary documents: XML whose `cpe-list` root holds one `cpe-item` per product release."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ CPE23_ITEMS_TYPE = """array<struct<
         deprecation_date string,
         deprecated_by array<struct<cpe_name string, child_elements array<string>>>>>>>"""
 
+# No body can know this tag, so none can close the wrapper early or stand in for its end.
+_SEAL = f"seal{uuid.uuid4().hex}"
 _ENVELOPE_SCHEMA = f"""
     `cpe-list` array<struct<`cpe-item` array<{ENTRY_TYPE}>>>,
-    xs_any array<string>, _VALUE array<string>, closed boolean, _corrupt_record string
+    xs_any array<string>, _VALUE array<string>, {_SEAL} boolean, _corrupt_record string
 """
 _VERBATIM_XML = {
     "ignoreNamespace": "true",
@@ -34,12 +38,42 @@ _VERBATIM_XML = {
 }
 
 # What may only stand at the top of a document: byte order mark, XML declaration and document type.
-_PROLOG = r"(?s)\A\uFEFF?(?:<\?xml\s[^>]*\?>)?(?:(?:\s|<!--.*?-->)*+<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)?"
+_PROLOG = r"(?s)\A﻿?(?:<\?xml\s[^>]*\?>)?(?:(?:\s|<!--.*?-->)*+<!DOCTYPE[^>\[]*(?:\[(.*?)\]\s*)?>)?"
+_QUOTED = """(?:"[^"]*"|'[^']*')"""
+_ENTITY = rf"<!ENTITY\s+([^\s%]+)\s+({_QUOTED})\s*>"
+
+# Spark matches names in any case, and XML does not. These find the known names where they are spelled otherwise.
+_ELEMENTS = "cpe-list|cpe-item|title|cpe23-item|deprecation|deprecated-by"
+_ATTRIBUTES = "name|deprecated|date"
+_MISCASED_ELEMENT = rf"(</?(?:[\w.-]++:)?)(?=(?i:{_ELEMENTS})[\s/>])(?!(?:{_ELEMENTS})[\s/>])"
+_MISCASED_ATTRIBUTE = (
+    rf"([\s:])(?=[a-z]*+[A-Z])(?=(?i:{_ATTRIBUTES})\s*=\s*{_QUOTED}(?:\s+[^\s=<>]+\s*=\s*{_QUOTED})*\s*/?>)"
+)
+
+
+def _content(body: str) -> Column:
+    """A body without its prolog, with the entities that it declares written out.
+
+    An entity that refers to another declared one stays as it is, and so breaks its file. Nesting them is the way to
+    make a small file unpack to any size.
+    """
+
+    def write_out(text: Column, declaration: Column) -> Column:
+        name, quoted = (F.regexp_extract(declaration, _ENTITY, group) for group in (1, 2))
+        value = F.substring(quoted, 2, F.length(quoted) - 2)
+        as_text = F.replace(F.replace(value, F.lit('"'), F.lit("&quot;")), F.lit("'"), F.lit("&apos;"))
+        written = F.when(value.contains("<"), value).otherwise(as_text)
+        is_nested = value.rlike("&(?!#|(?:amp|lt|gt|quot|apos);)")
+        return F.when(is_nested, text).otherwise(F.replace(text, F.concat(F.lit("&"), name, F.lit(";")), written))
+
+    declarations = F.regexp_extract_all(F.regexp_extract(body, _PROLOG, 1), F.lit(_ENTITY), 0)
+    return F.aggregate(declarations, F.regexp_replace(body, _PROLOG, ""), write_out)
 
 
 def _envelope(body: str) -> Column:
     """Parse a body inside a wrapper, since Spark alone checks neither the root's name nor what follows it."""
-    wrapped = F.concat(F.lit("<file>"), F.regexp_replace(body, _PROLOG, ""), F.lit("<closed>true</closed></file>"))
+    content = F.regexp_replace(F.regexp_replace(_content(body), _MISCASED_ELEMENT, "$1x-"), _MISCASED_ATTRIBUTE, "$1x-")
+    wrapped = F.concat(F.lit(f"<{_SEAL}s>"), content, F.lit(f"<{_SEAL}>true</{_SEAL}></{_SEAL}s>"))
     return F.from_xml(wrapped, _ENVELOPE_SCHEMA, _VERBATIM_XML)
 
 
@@ -49,8 +83,8 @@ def open_dictionaries(documents: DataFrame) -> DataFrame:
     A body is intact if it is well-formed XML with the root `cpe-list`. Any other body has null `records`,
     even when it was cut exactly between two entries. Elements match by local name.
     """
-    intact = """coalesce(
-        _envelope.closed AND _envelope._corrupt_record IS NULL AND array_size(_envelope.`cpe-list`) = 1
+    intact = f"""coalesce(
+        _envelope.{_SEAL} AND _envelope._corrupt_record IS NULL AND array_size(_envelope.`cpe-list`) = 1
         AND _envelope.xs_any IS NULL AND _envelope._VALUE IS NULL, false)"""
     return compute_once(documents, _envelope=_envelope("body")).selectExpr(
         *documents.columns,

@@ -1,5 +1,7 @@
 """CVE feed documents: JSON objects whose `CVE_Items` array holds one record per CVE."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,9 @@ DESCRIPTION_SCHEMA = """
     impact struct<baseMetricV3 struct<cvssV3 struct<baseSeverity string>>>
 """
 
-_ENVELOPE_SCHEMA = "parts array<struct<CVE_Items array<string>>>, closed boolean, _corrupt_record string"
+# No body can know this key, so none can close the wrapper early or stand in for its end.
+_SEAL = f"seal{uuid.uuid4().hex}"
+_ENVELOPE_SCHEMA = f"{_SEAL} array<struct<CVE_Items array<string>, {_SEAL} boolean>>, _corrupt_record string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -45,7 +49,7 @@ _STRICT_JSON = {
 
 def _envelope(body: str) -> Column:
     """Parse a body inside a wrapper, since Spark alone ignores whatever follows the first JSON value."""
-    wrapped = F.concat(F.lit('{"parts":['), body, F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON)
 
 
@@ -55,11 +59,12 @@ def open_feeds(documents: DataFrame) -> DataFrame:
     A body is intact if it is exactly one complete JSON object with a `CVE_Items` array. Any other body has
     null `records`, so that a cut file never passes as a short one.
     """
-    intact = """coalesce(
-        _envelope.closed AND _envelope._corrupt_record IS NULL
-        AND array_size(_envelope.parts) = 1 AND get(_envelope.parts, 0).CVE_Items IS NOT NULL, false)"""
+    parts = f"_envelope.{_SEAL}"
+    intact = f"""coalesce(
+        _envelope._corrupt_record IS NULL AND array_size({parts}) = 2 AND get({parts}, 1).{_SEAL}
+        AND get({parts}, 0).CVE_Items IS NOT NULL, false)"""
     return compute_once(documents, _envelope=_envelope("body")).selectExpr(
-        *documents.columns, f"{intact} AS intact", f"if({intact}, _envelope.parts[0].CVE_Items, NULL) AS records"
+        *documents.columns, f"{intact} AS intact", f"if({intact}, {parts}[0].CVE_Items, NULL) AS records"
     )
 
 
