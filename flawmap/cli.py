@@ -4,20 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmap.functions.feeds import HTTP_OK, NVD_NAMES, PLAIN_NAMES, TIERS
-from flawmap.operators.feeds import freshness
-from flawmap.plans.downloads import record_download
-from flawmap.plans.migration import import_stored, restore_landing
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED, HTTP_OK, NVD_NAMES, PLAIN_NAMES, TIERS
+from flawmap.operators.outcomes import outcome_report
+from flawmap.plans.downloads import Download, due_feeds, record_downloads
+from flawmap.plans.exports import export_cves
+from flawmap.plans.migration import IMPORTED_TABLES, import_stored, restore_landing
 from flawmap.plans.options import UpdateOptions
-from flawmap.plans.update import FaultyCycleError
+from flawmap.plans.update import FaultyCycleError, apply_update
 from flawmap.queries.catalog import QUERIES
 from flawmap.session import build_session
 from flawmap.sources.landing import LandingZone
-from flawmap.storage.tables import SOURCES, TABLES
+from flawmap.storage.tables import CVES, FETCH_OUTCOMES, SOURCES, TABLES, VULNERABLE_CPES
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.updater import run_updater
 
@@ -34,13 +38,14 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _landing(spark, arguments),
         tiers=arguments.tier,
         interval=None if arguments.once else arguments.interval,
-        options=UpdateOptions(strict=arguments.strict, escape_aware=arguments.escape_aware),
+        options=UpdateOptions(arguments.strict, arguments.hold_suspicious, escape_aware=arguments.escape_aware),
         follow_log=not arguments.no_log,
     )
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    import_stored(Warehouse(spark, arguments.warehouse), arguments.archive)
+    tables = (CVES, VULNERABLE_CPES) if arguments.cves_only else IMPORTED_TABLES
+    import_stored(Warehouse(spark, arguments.warehouse), arguments.archive, tables)
 
 
 def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -48,18 +53,38 @@ def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    landing = _landing(spark, arguments)
-    record_download(landing, arguments.url, datetime.now(UTC), arguments.file, arguments.status, arguments.etag)
+    now = datetime.now(UTC)
+    downloads = [Download(arguments.url, now, arguments.file, arguments.status, arguments.etag)] if arguments.url else []
+    for line in filter(None, Path(arguments.list).read_text().splitlines() if arguments.list else []):
+        url, status, etag, path = line.split("\t")
+        downloads.append(Download(url, now + timedelta(milliseconds=len(downloads)), path or None, int(status), etag or None))
+    record_downloads(_landing(spark, arguments), downloads)
 
 
 def _due(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    urls = spark.createDataFrame([(url,) for url in arguments.urls], "url string")
-    ledger = Warehouse(spark, arguments.warehouse).read(SOURCES)
-    states = freshness(urls, ledger, datetime.now(UTC), _FEED_NAMES[arguments.feed_names])
-    for feed in states.where("due").orderBy("url").toLocalIterator():
+    names = _FEED_NAMES[arguments.feed_names]
+    names = replace(names, base_url=arguments.base_url or names.base_url)
+    as_of = arguments.as_of or datetime.now(UTC)
+    for feed in due_feeds(Warehouse(spark, arguments.warehouse), as_of, names, arguments.tier).collect():
         print(feed.url, feed.etag or "", sep="\t")
 
 
+def _outcomes(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    tables = Warehouse(spark, arguments.warehouse).snapshot()
+    report = outcome_report(tables.read(FETCH_OUTCOMES), tables.read(SOURCES))
+    _emit(report.orderBy("fetch_id", ascending=False), arguments.output)
+
+
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    files = _landing(spark, arguments).files().where(F.col("fetch_id").isin(arguments.fetch_ids))
+    feeds, dictionaries = (files.where(F.col("source_type") == kind) for kind in (CVE_FEED, CPE_DICT))
+    apply_update(Warehouse(spark, arguments.warehouse), feeds, dictionaries)
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(export_cves(Warehouse(spark, arguments.warehouse), arguments.target))
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     Warehouse(spark, arguments.warehouse).compact(TABLES.values())
 
@@ -69,7 +94,9 @@ def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _emit(QUERIES[arguments.name](spark, arguments.archive), arguments.output)
+    query = QUERIES[arguments.name]
+    writes_tables = "output" in inspect.signature(query).parameters
+    _emit(query(spark, arguments.archive, **({"output": arguments.tables} if writes_tables else {})), arguments.output)
 
 
 def _emit(rows: DataFrame, output: str | None) -> None:
@@ -93,26 +120,46 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--once", action="store_true", help="apply what has landed, then exit")
     update.add_argument("--interval", default="1 minute", help="how often to look for new files")
     update.add_argument("--strict", action="store_true", help="stop at the first faulty polling cycle")
+    update.add_argument("--hold-suspicious", action="store_true", help="quarantine snapshots unlike earlier ones")
     update.add_argument("--escape-aware", action="store_true", help="keep escaped colons in the product log")
     update.add_argument("--no-log", action="store_true", help="the downloader keeps no log of attempts")
     update.set_defaults(run=_update)
 
-    due = commands.add_parser("due", help="print the url and last ETag of each feed that should be fetched now")
+    due = commands.add_parser("due", help="print the url and safe ETag of each feed that should be fetched")
     due.add_argument("warehouse")
-    due.add_argument("urls", nargs="*", help="feeds to consider besides those already in the ledger")
+    due.add_argument("--base-url", help="where the feeds are served; by default the publisher's own address")
+    due.add_argument("--tier", action="append", default=[], choices=TIERS, help="may be repeated; default: all")
+    due.add_argument("--as-of", type=datetime.fromisoformat, help="an ISO time; default: now")
     due.set_defaults(run=_due)
 
-    land = commands.add_parser("land", help="record one download attempt and land the snapshot that it brought")
+    land = commands.add_parser("land", help="record download attempts and land the snapshots that they brought")
     land.add_argument("landing")
-    land.add_argument("url")
+    land.add_argument("--list", help="a file of more attempts: url, status, ETag and gzip file, separated by tabs")
+    land.add_argument("url", nargs="?")
     land.add_argument("file", nargs="?", help="the downloaded gzip file")
     land.add_argument("--status", type=int, default=HTTP_OK, help="the HTTP status of the attempt")
     land.add_argument("--etag")
     land.set_defaults(run=_land)
 
+    outcomes = commands.add_parser("outcomes", help="preview or export what became of each attempt, the newest first")
+    outcomes.add_argument("warehouse")
+    outcomes.set_defaults(run=_outcomes)
+
+    release = commands.add_parser("release", help="apply snapshots that were held back as suspicious")
+    release.add_argument("landing")
+    release.add_argument("warehouse")
+    release.add_argument("fetch_ids", nargs="+", type=int)
+    release.set_defaults(run=_release)
+
+    export = commands.add_parser("export", help="publish the CVE table with JSON matches, and print where")
+    export.add_argument("warehouse")
+    export.add_argument("target")
+    export.set_defaults(run=_export)
+
     load = commands.add_parser("import", help="start a warehouse from an archive's stored tables")
     load.add_argument("archive")
     load.add_argument("warehouse")
+    load.add_argument("--cves-only", action="store_true", help="the folder is an export, with no other tables")
     load.set_defaults(run=_import)
 
     restore = commands.add_parser("restore", help="land an archive's documents and attempts")
@@ -120,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("landing")
     restore.set_defaults(run=_restore)
 
-    compact = commands.add_parser("compact", help="rewrite each table that has many folders as one")
+    compact = commands.add_parser("compact", help="rewrite the tables that many writes have made")
     compact.add_argument("warehouse")
     compact.set_defaults(run=_compact)
 
@@ -135,9 +182,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("archive")
+    query.add_argument("--tables", help="a new folder for the tables that the query writes, if it writes any")
     query.set_defaults(run=_query)
 
-    for command in (table, query):
+    for command in (table, query, outcomes):
         command.add_argument("--output", help="write all rows to this new Parquet folder instead of a preview")
     return parser
 

@@ -22,6 +22,8 @@ ENTRY = [*PRODUCT_KEY, *RANGE]
 
 # One download attempt. Rows with the same fetch_id agree in the other three columns.
 FETCH = ["fetch_id", "cycle_no", "url", "fetched_at"]
+# What identifies an attempt even if two downloaders should choose the same id.
+ATTEMPT = ["fetch_id", "url"]
 
 # One state of a CVE, however often it is delivered.
 REVISION = ["cve_id", "last_modified"]

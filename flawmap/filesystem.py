@@ -1,12 +1,15 @@
 """The few folder operations that the library needs, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
     """A folder on a Hadoop file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         context = spark.sparkContext
         self._new_path = context._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(context._jsc.hadoopConfiguration())
@@ -34,6 +37,12 @@ class Folder:
         """Create a subfolder, if it is not there yet."""
         self._files.mkdirs(self._resolve(name))
 
+    def read_parquet(self, names: Sequence[str], ddl: str) -> DataFrame:
+        """The rows in some subfolders, or in none."""
+        if not names:
+            return self._spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
+        return self._spark.read.schema(ddl).parquet(*map(self.path, names))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._resolve(name))

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flawmap.columns import ENTRY, PRODUCT, PRODUCT_KEY, RANGE_BOUNDS, RANGE_FLAGS
+from flawmap.functions.arrays import bind
 from flawmap.functions.cpe import pair_text
 
 
@@ -28,11 +29,18 @@ def entries_from_json(column: str) -> Column:
     return F.transform(slots_from_json(column), lambda slots: F.struct(*typed_slots(slots)))
 
 
+def _lower_escapes(json: Column) -> Column:
+    """JSON with lower-case hex digits in its escapes. Escaped backslashes wait as a character that JSON never holds."""
+    pieces = F.split(F.replace(json, F.lit(r"\\"), F.lit("\1")), r"(?=\\u)|(?<=\\u[0-9A-F]{4})")
+    lowered = F.transform(pieces, lambda piece: F.when(piece.startswith(r"\u"), F.lower(piece)).otherwise(piece))
+    return F.when(json.contains(r"\u"), F.replace(F.array_join(lowered, ""), F.lit("\1"), F.lit(r"\\"))).otherwise(json)
+
+
 def entries_to_json(column: str) -> Column:
-    """The canonical JSON form: no spacing, minimal escapes, entries sorted by their own text."""
+    """The canonical JSON form: no spacing, minimal escapes in lower case, entries sorted by their own text."""
 
     def slots(entry: Column) -> Column:
-        texts = F.to_json(F.array(*(entry[name] for name in [*PRODUCT_KEY, *RANGE_BOUNDS])))
+        texts = bind(F.to_json(F.array(*(entry[name] for name in [*PRODUCT_KEY, *RANGE_BOUNDS]))), _lower_escapes)
         flags = [entry[flag].cast("string") for flag in RANGE_FLAGS]
         return F.concat(F.concat_ws(",", F.rtrim(texts, F.lit("]")), *flags), F.lit("]"))
 

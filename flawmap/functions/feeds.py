@@ -42,17 +42,32 @@ def _file_name() -> Column:
 
 @dataclass(frozen=True)
 class FeedNames:
-    """How a publisher names its files: `<cve_prefix><year or "modified">.json.gz`, and the dictionary."""
+    """How a publisher names its files: `<cve_prefix><year or "modified">.json.gz`, and the dictionary.
+
+    A feed is recognised by its file's name alone. To be asked for, it lies in its folder below `base_url`.
+    """
 
     cve_prefix: str
     dictionary: str
+    base_url: str
+    cve_folder: str
+    dictionary_folder: str
+
+    def urls(self, last_year: Column) -> Column:
+        """An array of the urls of all feeds up to a year, in processing order."""
+        base = self.base_url.rstrip("/")
+        years = F.filter(F.sequence(F.lit(FIRST_YEAR), last_year), lambda year: year.between(FIRST_YEAR, last_year))
+        stems = F.array_append(years.cast("array<string>"), "modified")
+        prefix, suffix = F.lit(f"{base}/{self.cve_folder}/{self.cve_prefix}"), F.lit(SUFFIXES[CVE_FEED])
+        cve_feeds = F.transform(stems, lambda stem: F.concat(prefix, stem, suffix))
+        return F.array_append(cve_feeds, f"{base}/{self.dictionary_folder}/{self.dictionary}")
 
     def year(self) -> Column:
         """The year in the `url` of a yearly feed, otherwise null."""
         pattern = rf"\A{re.escape(self.cve_prefix)}([0-9]{{4}})\.json\.gz\z"
         return F.regexp_extract(_file_name(), pattern, 1).try_cast("int")
 
-    def tier(self, as_of_year: int) -> Column:
+    def tier(self, as_of_year: int | Column) -> Column:
         """The tier of `url`, or null if it is not a configured feed in that year."""
         return (
             F.when(_file_name() == f"{self.cve_prefix}modified.json.gz", FAST)
@@ -66,8 +81,14 @@ class FeedNames:
 
 
 # The names in the archive, and those that the National Vulnerability Database publishes.
-PLAIN_NAMES = FeedNames("cve-", "cpe-dictionary.xml.gz")
-NVD_NAMES = FeedNames("nvdcve-1.1-", "official-cpe-dictionary_v2.3.xml.gz")
+PLAIN_NAMES = FeedNames("cve-", "cpe-dictionary.xml.gz", "https://feeds.example", "cve", "cpe")
+NVD_NAMES = FeedNames(
+    cve_prefix="nvdcve-1.1-",
+    dictionary="official-cpe-dictionary_v2.3.xml.gz",
+    base_url="https://nvd.nist.gov/feeds",
+    cve_folder="json/cve/1.1",
+    dictionary_folder="xml/cpe/dictionary",
+)
 
 
 def period_seconds(tier: Column) -> Column:

@@ -85,6 +85,11 @@ def range_closes() -> Column:
     return _boundary("end_version", ~F.col("end_version_excluded"), _ABOVE_ALL_KEYS)
 
 
+def span_above(key: str) -> dict[str, Column]:
+    """The `opens` and `closes` of the range of all versions strictly above a key."""
+    return {"opens": F.concat(key, F.lit(_JUST_ABOVE)), "closes": F.lit(_ABOVE_ALL_KEYS)}
+
+
 def boundary_key(boundary: str) -> Column:
     """The key of the version at which a range opens or closes, whether included or excluded."""
     return F.rtrim(F.col(boundary), F.lit(_JUST_ABOVE))

@@ -1,133 +1,141 @@
 """Telling suspicious snapshots from normal ones, so that they can be held back before they change a table.
 
-Each check measures, in standard deviations, how far a snapshot lies from what is normal for its feed. The
-deviation includes sampling noise, so that a small snapshot is not held for one or two odd records.
+Each check measures, in standard deviations, how far a snapshot lies from what the snapshots before it make normal.
+Later ones have no influence, so a verdict is the same at the gate and in hindsight. The deviation includes
+sampling noise, so that a small snapshot is not held for one or two odd records.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.distributed.checkpoints import pin
+from flawmap.columns import ATTEMPT
 from flawmap.distributed.rows import lookup, stack
 from flawmap.distributed.scans import count_before, max_before, scan, sum_before
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, PLAIN_NAMES, FeedNames, snapshot_etag
-from flawmap.operators.dictionary import check_entries
-from flawmap.operators.items import check_items, with_products
+from flawmap.operators.items import with_products
+from flawmap.operators.screening import screen_cve_items, screen_dictionary_items
 
 HOLD_FROM_DEVIATIONS = 5.0
 
+SNAPSHOT = ["source_type", *ATTEMPT]
+
 # The least variation assumed, however steady a feed has been: of its size in log terms, and of a share.
 _MIN_SIZE_DEVIATION = 0.04
 _MIN_SHARE_DEVIATION = 0.02
 
-# From the lower quartile of a normal distribution to its median, in standard deviations.
-_QUARTILE_SPREAD = 0.6745
+# Before anything is known, a share is expected to be this, give or take as much. It counts like one snapshot.
+_FIRST_GUESS = 0.05
+# Shares are averaged as logarithms, which the snapshots being looked for hardly move. This keeps zero finite.
+_SHARE_OFFSET = 0.02
 
 _SHARE_REASONS = {"faulty_share": "many_faults", "withdrawn_share": "mass_withdrawal"}
-_SNAPSHOT = ["source_type", "fetch_id", "url", "fetched_at"]
 
 
-def _profiles(items: DataFrame, dictionary_entries: DataFrame, cves: DataFrame) -> DataFrame:
-    """Per snapshot, its records and the shares of them that are faulty and that withdraw something."""
-    matched = cves.where("matches IS NOT NULL").selectExpr("cve_id", "last_modified AS matched_at")
-    reduced = with_products(check_items(items)).selectExpr(
-        *_SNAPSHOT[1:], "item_id", "cve_id", "last_modified", "size(faults) > 0 AS faulty", "matches IS NULL AS bare"
-    )
-    cve_records = lookup(reduced, matched, ["cve_id"]).selectExpr(
-        f"'{CVE_FEED}' AS source_type",
-        *_SNAPSHOT[1:],
-        "item_id AS record_id",
-        "faulty",
-        "NOT faulty AND bare AND last_modified > matched_at AS withdrawn",
-    )
-    dictionary_records = check_entries(dictionary_entries).selectExpr(
-        f"'{CPE_DICT}' AS source_type",
-        *_SNAPSHOT[1:],
-        "entry_id AS record_id",
-        "fault IS NOT NULL AS faulty",
-        "NOT active AS withdrawn",
-    )
+def profile_snapshots(screened: Mapping[str, DataFrame], cves: DataFrame) -> DataFrame:
+    """Per snapshot among screened rows of each source type: its `size`, and the shares of faults and withdrawals.
+
+    The size of a CVE snapshot is its records. That of a dictionary is its product keys, as one that merely lists
+    fewer releases does no harm. Snapshots without records have no profile.
+    """
+    identity = [*SNAPSHOT, "fetched_at", "file_id", "record_pos", "record_id", "size(reasons) > 0 AS faulty"]
+    parts = []
+    if CVE_FEED in screened:
+        matched = cves.where("matches IS NOT NULL").selectExpr("cve_id", "last_modified AS matched_at")
+        reduced = with_products(screened[CVE_FEED]).withColumn("bare", F.isnull("matches"))
+        withdrawn = "size(reasons) = 0 AND bare AND last_modified > matched_at AS withdrawn"
+        unit = "xxhash64(file_id, record_pos, record_id) AS unit"
+        parts.append(lookup(reduced, matched, ["cve_id"]).selectExpr(*identity, withdrawn, unit))
+    if CPE_DICT in screened:
+        unit = "if(product_key IS NULL, NULL, xxhash64(product_key)) AS unit"
+        parts.append(screened[CPE_DICT].selectExpr(*identity, "NOT active AS withdrawn", unit))
+    records = stack(*parts).where("record_pos IS NOT NULL OR record_id IS NOT NULL").distinct()
     shares = [(F.count_if(flag) / F.count("*")).alias(f"{flag}_share") for flag in ("faulty", "withdrawn")]
-    records = stack(cve_records, dictionary_records).distinct()
-    return records.groupBy(*_SNAPSHOT).agg(F.count("*").alias("record_count"), *shares)
+    sizes = [F.count("*").alias("record_count"), F.count_distinct("unit").alias("size")]
+    return records.groupBy(*SNAPSHOT, "fetched_at").agg(*sizes, *shares)
 
 
-def _with_shrinkage(snapshots: DataFrame, cves: DataFrame, names: FeedNames) -> DataFrame:
-    """Add `usual_count` and `shrinkage`, the deviations by which a snapshot falls short of it.
+def _with_shrinkage(profiles: DataFrame, cves: DataFrame, names: FeedNames) -> DataFrame:
+    """Add `usual_size` and `shrinkage`, the deviations by which a snapshot falls short of it.
 
     The usual size is the geometric mean of the feed's earlier snapshots. For the first snapshot of a yearly
     feed, it is the number of known CVEs with that year in their id.
     """
-    feed = ["source_type", "url"]
-    ordered = scan(snapshots, feed, ["fetch_id"], earlier=count_before(), logs=sum_before(F.log("record_count")))
+    feed, log_size = ["source_type", "url"], F.log(F.greatest("size", F.lit(1)))
+    ordered = scan(profiles, feed, ["fetch_id"], earlier=count_before(), logs=sum_before(log_size))
     id_year = F.regexp_extract("cve_id", r"\ACVE-([0-9]{4})-", 1).try_cast("int")
     known = cves.groupBy(id_year.alias("year")).agg(F.count("*").alias("known"))
-    compared = pin(
+    compared = (
         lookup(ordered.withColumn("year", names.year()), known, ["year"])
-        .withColumn("usual_count", F.coalesce(F.exp(F.try_divide("logs", "earlier")), "known"))
-        .withColumn("shortfall", F.log(F.col("usual_count") / F.col("record_count")))
+        .withColumn("usual_size", F.coalesce(F.exp(F.try_divide("logs", "earlier")), "known"))
+        .withColumn("shortfall", F.log("usual_size") - log_size)
     )
-    # How much a feed's size wobbles is learned from its snapshots that did not shrink.
-    wobble = compared.where("shortfall <= 0").groupBy(*feed).agg(F.percentile_approx("shortfall", 0.5).alias("wobble"))
-    variance = (F.coalesce("wobble", F.lit(0.0)) / _QUARTILE_SPREAD) ** 2 + 2 / F.col("usual_count")
-    shrinkage = F.col("shortfall") / F.sqrt(variance + _MIN_SIZE_DEVIATION**2)
-    return lookup(compared, wobble, feed).withColumn("shrinkage", shrinkage)
+    # How much a feed's size wobbles is learned from its earlier snapshots that did not shrink.
+    growth = F.when(F.col("shortfall") <= 0, F.col("shortfall"))
+    wobbling = scan(
+        compared, feed, ["fetch_id"], grown=sum_before(growth.isNotNull().cast("int")), squares=sum_before(growth**2)
+    )
+    variance = F.col("squares") / F.greatest("grown", F.lit(1)) + 2 / F.col("usual_size") + _MIN_SIZE_DEVIATION**2
+    return wobbling.withColumn("shrinkage", F.col("shortfall") / F.sqrt(variance))
 
 
 def _reverted_fetches(attempts: DataFrame) -> DataFrame:
     """The snapshots that return to an ETag which their feed had already left behind."""
-    tagged = attempts.select("url", "fetch_id", snapshot_etag().alias("etag")).dropna().distinct()
+    tagged = attempts.select(*ATTEMPT, snapshot_etag().alias("etag")).dropna().distinct()
     ordered = scan(tagged, ["url"], ["fetch_id"], previous=max_before(F.struct("fetch_id", "etag")))
     first_uses = tagged.groupBy("url", "etag").agg(F.min("fetch_id").alias("first_use"))
     reverted = lookup(ordered, first_uses, ["url", "etag"]).where("first_use < fetch_id AND etag != previous.etag")
-    return reverted.selectExpr("fetch_id", "true AS reverted")
+    return reverted.selectExpr(*ATTEMPT, "true AS reverted")
 
 
 def _excess(share: str) -> Column:
-    """By how many deviations a share exceeds its median among snapshots of the same type.
-
-    The spread is taken from the lower half, which the snapshots being looked for cannot inflate.
-    """
-    lower, median = (F.col(f"{share}_quartiles")[index] for index in range(2))
-    size = F.col("record_count")
-    variance = ((median - lower) / _QUARTILE_SPREAD) ** 2 + (median + 1 / size) / size + _MIN_SHARE_DEVIATION**2
-    return (F.col(share) - median) / F.sqrt(variance)
+    """By how many deviations a share exceeds what is usual among the earlier snapshots of the same type."""
+    weight, records = F.col("peers") + 1, F.col("record_count")
+    first_guess = F.log(F.lit(_FIRST_GUESS + _SHARE_OFFSET))
+    usual = F.exp((F.col(f"{share}_logs") + first_guess) / weight) - _SHARE_OFFSET
+    variance = (_FIRST_GUESS / weight) ** 2 + (usual + 1 / records) / records + _MIN_SHARE_DEVIATION**2
+    return (F.col(share) - usual) / F.sqrt(variance)
 
 
-def assess_snapshots(
-    items: DataFrame,
-    dictionary_entries: DataFrame,
-    attempts: DataFrame,
-    cves: DataFrame,
-    names: FeedNames = PLAIN_NAMES,
+def judge_snapshots(
+    profiles: DataFrame, attempts: DataFrame, cves: DataFrame, names: FeedNames = PLAIN_NAMES
 ) -> DataFrame:
-    """One row per unpacked snapshot with its measures, `anomaly_score`, `verdict` and `reasons`.
+    """Add `usual_size`, `anomaly_score`, `verdict` and `reasons` to the rows of `profile_snapshots`.
 
     The verdict is `hold` for a snapshot that is `shrunken` against its feed's usual size, has `many_faults`,
     is a `mass_withdrawal` of the matches in `cves` or of dictionary entries, or is a `stale_dictionary` by its
     ETag; otherwise `pass`. A stale CVE snapshot is harmless, as the merge refuses old revisions anyway.
     """
-    snapshots = _with_shrinkage(_profiles(items, dictionary_entries, cves), cves, names)
-    norms = snapshots.groupBy("source_type").agg(
-        *(F.percentile_approx(share, [0.25, 0.5]).alias(f"{share}_quartiles") for share in _SHARE_REASONS)
-    )
-    compared = lookup(snapshots, norms, ["source_type"]).join(_reverted_fetches(attempts), "fetch_id", "left")
+    logs = {f"{share}_logs": sum_before(F.log(F.col(share) + _SHARE_OFFSET)) for share in _SHARE_REASONS}
+    snapshots = scan(_with_shrinkage(profiles, cves, names), ["source_type"], ATTEMPT, peers=count_before(), **logs)
+    compared = snapshots.join(_reverted_fetches(attempts), ATTEMPT, "left")
 
     deviations = {"shrunken": F.col("shrinkage")} | {reason: _excess(share) for share, reason in _SHARE_REASONS.items()}
     findings = [F.when(deviation >= HOLD_FROM_DEVIATIONS, reason) for reason, deviation in deviations.items()]
     findings.append(F.when(F.col("reverted") & (F.col("source_type") == CPE_DICT), "stale_dictionary"))
     reasons = F.nullif(F.concat_ws(",", *findings), F.lit(""))
     return compared.select(
-        *_SNAPSHOT,
-        "record_count",
-        F.round("usual_count").cast("bigint").alias("usual_count"),
-        *_SHARE_REASONS,
+        *profiles.columns,
+        F.round("usual_size").cast("bigint").alias("usual_size"),
         F.round(F.greatest(F.lit(0.0), *deviations.values()), 2).alias("anomaly_score"),
         F.when(reasons.isNull(), "pass").otherwise("hold").alias("verdict"),
         reasons.alias("reasons"),
     )
 
 
+def assess_snapshots(
+    items: DataFrame,
+    dictionary_entries: DataFrame,
+    attempts: DataFrame,
+    cves: DataFrame,
+    names: FeedNames = PLAIN_NAMES,
+) -> DataFrame:
+    """`judge_snapshots` for unpacked snapshots."""
+    screened = {CVE_FEED: screen_cve_items(items), CPE_DICT: screen_dictionary_items(dictionary_entries)}
+    return judge_snapshots(profile_snapshots(screened, cves), attempts, cves, names)
+
+
 def without_held(records: DataFrame, assessment: DataFrame) -> DataFrame:
-    """The records of all snapshots but those that `assess_snapshots` holds back."""
-    return lookup(records, assessment.where("verdict = 'hold'").select("fetch_id"), ["fetch_id"], "left_anti")
+    """The records of all snapshots but those that an assessment holds back."""
+    return lookup(records, assessment.where("verdict = 'hold'").select(*ATTEMPT), ATTEMPT, "left_anti")

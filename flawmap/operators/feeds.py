@@ -17,7 +17,7 @@ from flawmap.functions.times import seconds_between
 
 
 def select_feeds(
-    rows: DataFrame, as_of_year: int, tiers: Iterable[str] = (), names: FeedNames = PLAIN_NAMES
+    rows: DataFrame, as_of_year: int | Column, tiers: Iterable[str] = (), names: FeedNames = PLAIN_NAMES
 ) -> DataFrame:
     """The rows whose `url` is a configured feed of the chosen tiers, with the feed's labels added."""
     tier = F.col("tier")
@@ -82,11 +82,13 @@ def merge_ledger(ledger: DataFrame, attempts: DataFrame, *counts: DataFrame) ->
     folded = stack(ledger, tried, *counts).groupBy("url").agg(
         F.max(F.when(F.isnotnull("etag"), F.struct("etag_fetch_id", "etag"))).alias("tagged"),
         F.max(F.struct("last_fetch_id", "source_type", "last_update")).alias("latest"),
+        F.max("imported_etag").alias("imported_etag"),
         F.sum("total_updates").alias("stored"),
         F.sum("num_updates").alias("added"),
     )
     total = "coalesce(stored, 0) + if(latest.last_fetch_id IS NULL, 0, coalesce(added, 0)) AS total_updates"
-    return folded.where("latest.source_type IS NOT NULL").selectExpr("url", "tagged.*", "latest.*", total)
+    listed = folded.where("latest.source_type IS NOT NULL")
+    return listed.selectExpr("url", "tagged.*", "latest.*", total, "imported_etag")
 
 
 def update_counts(attempts: DataFrame, accepted: DataFrame, dictionary_keys: DataFrame) -> DataFrame:

@@ -67,9 +67,9 @@ def _entries(systems: tuple[str, ...]) -> Column:
 
 
 @cache
-def _products(systems: tuple[str, ...]) -> Column:
-    named = F.transform(_usable(systems), lambda match: F.struct(*cpe.named_fields(match["fields"], PRODUCT)))
-    return sorted_set(named)
+def usable_products(systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> Column:
+    """The vendor and product of each usable match of a checked item."""
+    return F.transform(_usable(systems), lambda match: F.struct(*cpe.named_fields(match["fields"], PRODUCT)))
 
 
 def with_header(items: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def with_entries(checked: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS
 
 def with_products(checked: DataFrame, systems: tuple[str, ...] = PACKAGED_SYSTEMS) -> DataFrame:
     """A cheaper `with_entries` for jobs that ignore versions: `matches` holds just the distinct products."""
-    return _with_matches(checked, _products(systems))
+    return _with_matches(checked, sorted_set(usable_products(systems)))
 
 
 def _with_matches(checked: DataFrame, entries: Column) -> DataFrame:

@@ -109,6 +109,6 @@ def shared_cve_clusters(cves: DataFrame) -> DataFrame:
 
 
 def similar_products(cves: DataFrame, threshold: Fraction = Fraction(1, 2), min_cves: int = 3) -> DataFrame:
-    """Every pair of `cpe_pairs` texts whose sets of CVEs have a Jaccard similarity of at least `threshold`."""
+    """The pairs of `cpe_pairs` texts whose sets of CVEs have a Jaccard similarity of at least `threshold`."""
     members = cves.select(F.explode(F.array_distinct(F.array_compact("cpe_pairs"))), "cve_id")
     return similar_sets(members, threshold, min_cves).withColumnsRenamed({"a": "product_a", "b": "product_b"})

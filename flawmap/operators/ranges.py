@@ -63,11 +63,6 @@ def explain_pruning(entries: DataFrame) -> DataFrame:
     return _with_covered(ranges).select(*ENTRY, verdict.alias("verdict"), "cve_count", "first_cve_id")
 
 
-def ranges_of_keys(cves: DataFrame, keys: DataFrame) -> DataFrame:
-    """The vulnerable ranges of some product keys. Pruning never looks beyond a key, so the rest can stay."""
-    return vulnerable_ranges(lookup(expand_entries(cves.select("matches")), keys, PRODUCT_KEY, "left_semi"))
-
-
 def range_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ranges that only one of two range tables has, with `change_kind` `added` or `removed`."""
     return net_changes(stack(before.withColumn("step", F.lit(-1)), after.withColumn("step", F.lit(1))), ENTRY)

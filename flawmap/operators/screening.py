@@ -71,6 +71,7 @@ def screen_dictionary_files(documents: DataFrame) -> DataFrame:
         check_entries(read_dictionary_entries(documents)),
         CPE_DICT,
         "intact",
+        "active",
         application_key().alias("product_key"),
         record_pos=F.col("entry_pos"),
         subject=own_name(),
@@ -84,6 +85,8 @@ def screen_dictionary_items(entries: DataFrame) -> DataFrame:
     return _screened(
         check_entries(entries),
         CPE_DICT,
+        "active",
+        application_key().alias("product_key"),
         record_id=F.col("entry_id"),
         subject=own_name(),
         reasons=F.array_compact(F.array("fault")),

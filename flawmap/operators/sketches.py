@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flawmap.columns import PRODUCT
 from flawmap.functions.times import seconds_between, utc_month
+from flawmap.operators.items import usable_products, valid_items
 
 # 2^14 registers give a standard error of about 0.8%; small groups are counted almost exactly.
 _DISTINCT_SKETCH_BITS = 14
@@ -41,11 +42,15 @@ def delivery_lag_quantiles(accepted: DataFrame) -> DataFrame:
     return lags.withColumns(named).drop("quantiles")
 
 
-def hot_products(matches: DataFrame, share: float = 0.005) -> DataFrame:
-    """Every product with at least `share` of the usable matches, and possibly some slightly below."""
+def hot_products(items: DataFrame, share: float = 0.005) -> DataFrame:
+    """Every product with at least `share` of the usable matches of valid items, and possibly some slightly below.
+
+    Copies of an item are dropped while it is one row. Its matches then go straight into the sketch.
+    """
     cutoff = 0.75 * share
-    sightings = matches.select("item_id", "node_pos", "match_pos", F.to_json(F.array(*PRODUCT)).alias("product"))
-    sketch = sightings.distinct().agg(
+    listed = valid_items(items).select("item_id", usable_products().alias("products")).where("size(products) > 0")
+    sightings = listed.distinct().select(F.inline("products")).select(F.to_json(F.array(*PRODUCT)).alias("product"))
+    sketch = sightings.agg(
         F.count("*").alias("total"),
         F.expr(f"approx_top_k(product, {math.ceil(2 / cutoff)}, {_TRACKED_PRODUCTS}) AS top"),
     )

@@ -2,23 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from flawmap.columns import PRODUCT_KEY
+from flawmap.columns import ENTRY, PRODUCT_KEY
 from flawmap.distributed.broadcasts import broadcast_if_small, narrow_to
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup, overlay, stack
 from flawmap.functions.arrays import length
 from flawmap.operators.items import latest_items, with_entries
-from flawmap.operators.ranges import (
-    apply_range_changes,
-    expand_entries,
-    range_changes,
-    ranges_of_keys,
-    vulnerable_ranges,
-)
+from flawmap.operators.ranges import apply_range_changes, expand_entries, range_changes, vulnerable_ranges
 from flawmap.operators.revisions import accepted_revisions, merge_revisions, update_log
 from flawmap.operators.screening import faults, screen_cve_items, sound_revisions
 from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
-from flawmap.storage.tables import CPE_UPDATES, CVE_CHANGES, CVES, QUARANTINE, RANGE_CHANGES, VULNERABLE_CPES
+from flawmap.storage.tables import (
+    CPE_UPDATES,
+    CVE_CHANGES,
+    CVE_ENTRIES,
+    CVES,
+    QUARANTINE,
+    RANGE_CHANGES,
+    VULNERABLE_CPES,
+)
 from flawmap.storage.warehouse import Transaction
 
 
@@ -32,8 +34,7 @@ def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOp
 
     If none is accepted, no table is touched.
     """
-    before = change.before.read(CVES)
-    concerned = narrow_to(before, revisions.select("cve_id"))
+    concerned = narrow_to(change.before.read_around(CVES, revisions), revisions.select("cve_id"))
     # A strict update commits cycle by cycle, so there the cycle comes first in the order of arrival.
     order = ["cycle_no", "arrival"] if options.strict else ["arrival", "cycle_no"]
     chosen = accepted_revisions(revisions, concerned, "published", "or_matches", "url", order=order)
@@ -41,7 +42,7 @@ def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOp
     if accepted.isEmpty():
         return accepted
 
-    winners = latest_items(accepted, "published", "matches", "cpe_pairs", "url")
+    winners = pin(latest_items(accepted, "published", "matches", "cpe_pairs", "url"))
     sizes = {"match_count": length("matches"), "pair_count": length("cpe_pairs")}
     change.upsert(CVES, winners)
     change.append(CVE_CHANGES, accepted.withColumns(sizes))
@@ -49,23 +50,38 @@ def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOp
     if change.before.has(VULNERABLE_CPES):
         _refresh_ranges(change, winners, options)
     elif options.create_ranges:
-        rebuild_ranges(change, overlay(before, winners, CVES.key))
+        rebuild_ranges(change, overlay(change.before.read(CVES), winners, CVES.key))
     return accepted
 
 
+def _closed_entries(cves: DataFrame) -> DataFrame:
+    return expand_entries(cves.select("cve_id", "matches")).where("end_version IS NOT NULL").select("cve_id", *ENTRY)
+
+
 def _refresh_ranges(change: Transaction, winners: DataFrame, options: UpdateOptions) -> None:
-    """Compute again the ranges of the product keys that the changed CVEs named before or name now."""
-    cves, ranges = change.before.read(CVES), change.before.read(VULNERABLE_CPES)
+    """Compute again the ranges of the product keys that the changed CVEs named before or name now.
+
+    Pruning never looks beyond a key, so only the partitions of those keys are read and rewritten.
+    """
+    before = change.before
     changed_ids = broadcast_if_small(winners.select("cve_id"))
-    touched = stack(cves.join(changed_ids, "cve_id", "left_semi"), winners)
-    keys = broadcast_if_small(pin(expand_entries(touched).select(*PRODUCT_KEY).distinct()))
-    fresh = ranges_of_keys(stack(cves.join(changed_ids, "cve_id", "left_anti"), winners), keys)
+    replaced = before.read_around(CVES, winners).join(changed_ids, "cve_id", "left_semi")
+    keys = broadcast_if_small(pin(_closed_entries(stack(replaced, winners)).select(*PRODUCT_KEY).distinct()))
+
+    touched = before.partitions_of(CVE_ENTRIES, keys) if before.has(CVE_ENTRIES) else None
+    known = _closed_entries(before.read(CVES)) if touched is None else before.read(CVE_ENTRIES, touched)
+    entries = stack(known.join(changed_ids, "cve_id", "left_anti"), _closed_entries(winners))
+    change.replace(CVE_ENTRIES, entries, touched)
+
+    touched = before.partitions_of(VULNERABLE_CPES, keys)
+    ranges = before.read(VULNERABLE_CPES, touched)
+    fresh = vulnerable_ranges(lookup(entries, keys, PRODUCT_KEY, "left_semi"))
     if options.publish_range_changes:
         changes = pin(range_changes(lookup(ranges, keys, PRODUCT_KEY, "left_semi"), fresh))
         change.replace(RANGE_CHANGES, changes)
-        change.replace(VULNERABLE_CPES, apply_range_changes(ranges, changes))
+        change.replace(VULNERABLE_CPES, apply_range_changes(ranges, changes), touched)
     else:
-        change.replace(VULNERABLE_CPES, stack(lookup(ranges, keys, PRODUCT_KEY, "left_anti"), fresh))
+        change.replace(VULNERABLE_CPES, stack(lookup(ranges, keys, PRODUCT_KEY, "left_anti"), fresh), touched)
 
 
 def apply_items(change: Transaction, items: DataFrame, options: UpdateOptions = DEFAULT_OPTIONS) -> None:

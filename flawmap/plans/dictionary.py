@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.columns import ATTEMPT
 from flawmap.distributed.checkpoints import pin
 from flawmap.functions.feeds import CPE_DICT
 from flawmap.storage.tables import APPLIED_FILES, CPE_DICTIONARY
@@ -14,18 +15,18 @@ _LOADED_FETCH = "cpe_dictionary.fetch_id"
 def apply_snapshots(change: Transaction, screened: DataFrame) -> DataFrame:
     """Replace the dictionary from the newest snapshot without a broken file, unless a newer one is loaded.
 
-    Returns `url` and `num_updates`, the number of product keys, for each such whole snapshot.
+    Returns the attempt and `num_updates`, the number of product keys, for each such whole snapshot.
     """
-    snapshots = screened.groupBy("fetch_id", "url").agg(
+    snapshots = screened.groupBy(*ATTEMPT).agg(
         F.bool_and("intact").alias("whole"), F.count_distinct("product_key").alias("num_updates")
     )
     # Files that straggle in after the rest of their snapshot are not a dictionary of their own.
-    begun = change.before.read(APPLIED_FILES).where(F.col("source_type") == CPE_DICT).select("fetch_id").distinct()
-    whole = pin(snapshots.where("whole").join(begun, "fetch_id", "left_anti"))
+    applied = change.before.read_around(APPLIED_FILES, screened).where(F.col("source_type") == CPE_DICT)
+    whole = pin(snapshots.where("whole").join(applied.select(*ATTEMPT).distinct(), ATTEMPT, "left_anti"))
     newest = whole.agg(F.max("fetch_id")).first()[0]
     loaded = change.marks.get(_LOADED_FETCH)
     if newest is not None and (loaded is None or newest > loaded):
         keys = screened.where((F.col("fetch_id") == newest) & F.isnotnull("product_key")).select("product_key.*")
         change.replace(CPE_DICTIONARY, keys.distinct())
         change.marks[_LOADED_FETCH] = newest
-    return whole.select("url", "num_updates")
+    return whole.select(*ATTEMPT, "num_updates")

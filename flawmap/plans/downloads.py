@@ -1,38 +1,69 @@
-"""Handing the outcome of a download, made by any HTTP client, to the landing zone."""
+"""The two ends of downloading, which any HTTP client can do: what to ask for, and where to leave the answers."""
 
+import zlib
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.functions.feeds import CPE_DICT, CVE_FEED, FAST, HTTP_OK, PERIOD_SECONDS, SUFFIXES
+from flawmap.filesystem import Folder
+from flawmap.functions.feeds import FAST, HTTP_OK, PERIOD_SECONDS, PLAIN_NAMES, FeedNames
+from flawmap.operators.feeds import freshness
+from flawmap.operators.outcomes import safe_etags
+from flawmap.operators.schedule import calendar_feeds
 from flawmap.sources.archive import SCHEMAS
-from flawmap.sources.downloads import read_in_parts
 from flawmap.sources.landing import LandingZone
+from flawmap.storage.tables import FETCH_OUTCOMES, SOURCES
+from flawmap.storage.warehouse import Warehouse
 
+_TIEBREAK_BITS = 20
 
-def record_download(
-    landing: LandingZone,
-    url: str,
-    fetched_at: datetime,
-    path: str | None = None,
-    http_status: int = HTTP_OK,
-    etag: str | None = None,
-) -> None:
-    """Log one attempt and, if it brought a snapshot, land the gzip file at `path`.
 
-    The fetch id is the time in microseconds and the file ids count up from it, so ids follow arrival order.
+@dataclass(frozen=True)
+class Download:
+    """One attempt. If it brought a snapshot, `path` names the gzip file, in a place that executors can read."""
+
+    url: str
+    fetched_at: datetime
+    path: str | None = None
+    http_status: int = HTTP_OK
+    etag: str | None = None
+
+    @property
+    def fetch_id(self) -> int:
+        """The time in milliseconds, so that ids follow arrival order, then a digest that tells attempts apart."""
+        milliseconds = int(self.fetched_at.timestamp()) * 1000 + self.fetched_at.microsecond // 1000
+        digest = zlib.crc32(f"{self.url} {self.fetched_at.microsecond}".encode())
+        return milliseconds << _TIEBREAK_BITS | digest % (1 << _TIEBREAK_BITS)
+
+
+def record_downloads(landing: LandingZone, downloads: Iterable[Download]) -> None:
+    """Land attempts and their snapshots in one job and one delivery. If it fails, nothing has landed."""
+    rows = [
+        {
+            **vars(download),
+            "fetch_id": download.fetch_id,
+            "cycle_no": int(download.fetched_at.timestamp()) // PERIOD_SECONDS[FAST],
+            "download": download.path and Folder(landing.spark, download.path).uri,
+        }
+        for download in downloads
+    ]
+    landing.deliver_downloads(landing.spark.createDataFrame(rows, f"{SCHEMAS['fetch_log']}, download string"))
+
+
+def due_feeds(
+    warehouse: Warehouse, as_of: datetime, names: FeedNames = PLAIN_NAMES, tiers: Sequence[str] = ()
+) -> DataFrame:
+    """The `url` of each feed of some tiers that should be fetched at `as_of`, in order, and the `etag` to send.
+
+    The feeds follow from the calendar and the base url in `names`, so all are due for a new warehouse. An ETag is
+    offered only once its snapshot has been applied whole.
     """
-    seconds = int(fetched_at.timestamp())
-    fetch = {
-        "fetch_id": seconds * 1_000_000 + fetched_at.microsecond,
-        "cycle_no": seconds // PERIOD_SECONDS[FAST],
-        "url": url,
-        "fetched_at": fetched_at,
-    }
-    attempt = {**fetch, "http_status": http_status, "etag": etag}
-    landing.log_attempts(landing.spark.createDataFrame([attempt], SCHEMAS["fetch_log"]))
-    if path and http_status == HTTP_OK:
-        source_type = CPE_DICT if url.endswith(SUFFIXES[CPE_DICT]) else CVE_FEED
-        parts = read_in_parts(landing.spark, path, source_type)
-        labelled = parts.withColumns({name: F.lit(value) for name, value in fetch.items()})
-        landing.deliver(labelled.withColumn("file_id", F.col("fetch_id") + F.col("part_no")), source_type)
+    tables = warehouse.snapshot()
+    ledger = tables.read(SOURCES)
+    listed = calendar_feeds(warehouse.spark.range(1).select(F.lit(as_of).alias("clock")), names, tiers)
+    due = listed.join(freshness(listed, ledger, as_of, names).where("due"), "url", "left_semi")
+    tagged = due.join(safe_etags(tables.read(FETCH_OUTCOMES), ledger), "url", "left")
+    return tagged.orderBy("feed_rank").select("url", "etag")

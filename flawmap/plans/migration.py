@@ -26,7 +26,8 @@ def import_stored(warehouse: Warehouse, folder: str, tables: tuple[Table, ...] =
         if CPE_DICTIONARY in tables:
             change.replace(CPE_DICTIONARY, read_table(spark, folder, "stored_dictionary"))
         if SOURCES in tables:
-            change.replace(SOURCES, SOURCES.pad(read_table(spark, folder, "stored_sources")))
+            ledger = read_table(spark, folder, "stored_sources").selectExpr("*", "etag AS imported_etag")
+            change.replace(SOURCES, SOURCES.pad(ledger))
 
 
 def restore_landing(

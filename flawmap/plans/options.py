@@ -10,6 +10,7 @@ class UpdateOptions:
     """How deliveries are applied.
 
     strict: stop at the first polling cycle with a fault, instead of quarantining the fault and going on.
+    hold_suspicious: quarantine snapshots that are unlike those before them, such as a shrunken dictionary.
     create_ranges: build `vulnerable_cpes` if it does not exist yet. An existing one is always kept current.
     publish_range_changes: write what each refresh adds and removes to `vulnerable_cpe_changes`.
     systems: the operating systems, as `vendor:product`, whose matches count like those of applications.
@@ -17,6 +18,7 @@ class UpdateOptions:
     """
 
     strict: bool = False
+    hold_suspicious: bool = False
     create_ranges: bool = True
     publish_range_changes: bool = False
     systems: tuple[str, ...] = PACKAGED_SYSTEMS

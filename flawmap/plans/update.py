@@ -5,17 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flawmap.columns import FETCH
+from flawmap.columns import ATTEMPT, FETCH
+from flawmap.distributed.broadcasts import broadcast_if_small
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.jobs import side_by_side
-from flawmap.distributed.rows import stack
+from flawmap.distributed.rows import lookup, stack
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, HTTP_OK
-from flawmap.operators.feeds import merge_ledger
 from flawmap.operators.screening import faults, screen_dictionary_files, screen_feed_files, sound_revisions
+from flawmap.plans.admission import admit
 from flawmap.plans.cves import apply_revisions, rebuild_ranges
 from flawmap.plans.dictionary import apply_snapshots
+from flawmap.plans.ledger import record_outcomes
 from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
-from flawmap.storage.tables import APPLIED_FILES, CVES, QUARANTINE, SOURCES, STRICT_FAULTS, VULNERABLE_CPES
+from flawmap.sources.landing import read_bodies
+from flawmap.storage.tables import APPLIED_FILES, CVES, QUARANTINE, STRICT_FAULTS, VULNERABLE_CPES
 from flawmap.storage.warehouse import Transaction, Warehouse
 
 _SCREENS = {CVE_FEED: screen_feed_files, CPE_DICT: screen_dictionary_files}
@@ -45,9 +48,10 @@ def apply_update(
 ) -> None:
     """Bring the warehouse up to date with some documents and attempts. A failed pass changes nothing.
 
-    `feeds` and `dictionaries` have `file_id`, the fetch columns and `body`; all files of a dictionary
-    snapshot must come in the same pass. Files that an earlier pass consumed are skipped, so any input may
-    be offered again. Without `attempts`, the ledger takes each file as a download without ETag.
+    `feeds` and `dictionaries` have `file_id`, the fetch columns, and either a `body` or the `path` of a landed
+    file. All files of a dictionary snapshot must come in the same pass. Files that an earlier pass consumed are
+    skipped unopened, so any input may be offered again. Without `attempts`, the ledger takes each file as a
+    download without ETag.
     """
     with warehouse.transaction() as change:
         screened = _screen(change, {CVE_FEED: feeds, CPE_DICT: dictionaries})
@@ -66,9 +70,11 @@ def _screen(change: Transaction, documents: dict[str, DataFrame | None]) -> dict
     """The screened rows of the files that no pass has consumed yet, for each source type that was given."""
 
     def screen(source_type: str) -> DataFrame:
-        applied = change.before.read(APPLIED_FILES).where(F.col("source_type") == source_type)
-        new = documents[source_type].join(applied.select("file_id"), "file_id", "left_anti")
-        return pin(_SCREENS[source_type](new))
+        new, identity = documents[source_type], ["file_id", *ATTEMPT]
+        if change.before.has(APPLIED_FILES):
+            applied = change.before.read_around(APPLIED_FILES, new).where(F.col("source_type") == source_type)
+            new = new.join(broadcast_if_small(applied.select(*identity)), identity, "left_anti")
+        return pin(_SCREENS[source_type](new if "body" in new.columns else read_bodies(new)))
 
     given = [source_type for source_type, rows in documents.items() if rows is not None]
     steps = [partial(screen, source_type) for source_type in given]
@@ -87,22 +93,30 @@ def _report_first_fault(change: Transaction, screened: DataFrame) -> Row | None:
 def _apply(
     change: Transaction, screened: dict[str, DataFrame], attempts: DataFrame | None, options: UpdateOptions
 ) -> None:
-    counts = []
+    facts, quarantined = ([] if attempts is None else [attempts]), []
+    if screened:
+        files = stack(*screened.values()).select(*FETCH, "intact")
+        facts.append(files.withColumn("http_status", F.lit(HTTP_OK)) if attempts is None else files)
+    if screened and options.hold_suspicious:
+        held, held_files = admit(change, screened, attempts)
+        quarantined.append(held_files)
+        held_records = lookup(stack(*screened.values()), held, held.columns, "left_semi")
+        facts.append(held_records.selectExpr(*ATTEMPT, "true AS held"))
+        screened = {kind: lookup(rows, held, held.columns, "left_anti") for kind, rows in screened.items()}
+
     if CVE_FEED in screened:
         accepted = apply_revisions(change, sound_revisions(screened[CVE_FEED]), options)
-        counts.append(accepted.selectExpr("url", "1L AS num_updates"))
+        facts.append(accepted.selectExpr("arrival.fetch_id", "url", "1L AS num_updates"))
     if CPE_DICT in screened:
-        counts.append(apply_snapshots(change, screened[CPE_DICT]))
+        facts.append(apply_snapshots(change, screened[CPE_DICT]))
 
     if screened:
         records = stack(*screened.values())
         files = records.groupBy("source_type", "file_id", *FETCH, "intact")
         change.append(APPLIED_FILES, files.agg(F.expr("coalesce(max(record_pos) + 1, 0) AS record_count")))
-        change.append(QUARANTINE, faults(records))
-        if attempts is None:
-            attempts = records.selectExpr(*FETCH, f"{HTTP_OK} AS http_status", "CAST(NULL AS string) AS etag")
-    if attempts is not None:
-        change.replace(SOURCES, merge_ledger(change.before.read(SOURCES), attempts, *counts))
+        change.append(QUARANTINE, stack(faults(records), *quarantined))
+    if facts:
+        record_outcomes(change, *facts)
 
     if options.create_ranges and not change.will_have(VULNERABLE_CPES):
         rebuild_ranges(change, change.before.read(CVES))

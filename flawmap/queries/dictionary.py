@@ -38,9 +38,9 @@ def cpe_dict_active(spark: SparkSession, folder: str) -> DataFrame:
     return active.select("entry_id", "fetch_id", dictionary.own_name().alias("cpe_name")).distinct()
 
 
-def cpe_dict_violations(spark: SparkSession, folder: str) -> DataFrame:
+def cpe_dict_violations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the faulty entries whole; return each with its own name and its fault."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     with warehouse.transaction() as change:
         change.append(QUARANTINE, faults(screen_dictionary_items(_entries(spark, folder))))
     return warehouse.read(QUARANTINE).selectExpr(

@@ -99,3 +99,16 @@ def feed_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "fetch_log"),
         read_stored_cves(spark, folder),
     )
+
+
+def pending_snapshot_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each snapshot that waits for admission may pass, judged by all snapshots before it."""
+    items, entries = (read_for_parsing(spark, folder, name) for name in ("pending_cve_items", "pending_dict_items"))
+    assessment = assess_snapshots(
+        read_cve_items(spark, folder).union(items),
+        read_for_parsing(spark, folder, "cpe_dict_items").union(entries),
+        read_table(spark, folder, "fetch_log"),
+        read_stored_cves(spark, folder),
+    )
+    waiting = items.select("fetch_id").union(entries.select("fetch_id")).distinct()
+    return assessment.join(waiting, "fetch_id", "left_semi").select(*assessment.columns)

@@ -12,6 +12,7 @@ from flawmap.functions.arrays import length, total_length
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, DICT, FAST, SLOW
 from flawmap.operators import feeds
 from flawmap.operators.dictionary import own_name, snapshot_products
+from flawmap.operators.schedule import poll_schedule
 from flawmap.operators.screening import broken_files
 from flawmap.queries.workspace import (
     AS_OF_YEAR,
@@ -30,19 +31,22 @@ from flawmap.storage.tables import QUARANTINE
 _SELECTIONS = {"default": [], "fast": [FAST], "slow+dict": [SLOW, DICT]}
 
 
-def _list_records(records: DataFrame, source_type: str, position: str, *columns: Column | str) -> DataFrame:
+def _list_records(
+    records: DataFrame, output: str | None, source_type: str, position: str, *columns: Column | str
+) -> DataFrame:
     """`columns` of every record, after writing the broken files to a quarantine table."""
     listing = pin(records.select(*FETCH, "file_id", "intact", "broken_body", position, F.struct(*columns).alias("row")))
-    with new_warehouse(records.sparkSession).transaction() as change:
+    with new_warehouse(records.sparkSession, output).transaction() as change:
         change.append(QUARANTINE, broken_files(listing, source_type))
     return listing.where(F.isnotnull(position)).select("row.*")
 
 
-def cve_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
+def cve_feed_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per item of the landed JSON feeds. A cut or foreign file gives no rows and is quarantined."""
     items = read_feed_items(filled_landing(spark, folder, CVE_FEED).documents(CVE_FEED))
     return _list_records(
         items,
+        output,
         CVE_FEED,
         "item_pos",
         *["file_id", "item_pos", "cve_id", "published_date", "last_modified_date"],
@@ -51,12 +55,13 @@ def cve_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cpe_dict_scan(spark: SparkSession, folder: str) -> DataFrame:
+def cpe_dict_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per entry of the landed XML dictionaries. A cut file gives no rows and is quarantined."""
     entries = read_dictionary_entries(filled_landing(spark, folder, CPE_DICT).documents(CPE_DICT))
     deprecations = F.get("cpe23_items", 0)["deprecations"]
     return _list_records(
         entries,
+        output,
         CPE_DICT,
         "entry_pos",
         *["file_id", "legacy_name", "deprecated"],
@@ -100,6 +105,11 @@ def source_freshness(spark: SparkSession, folder: str, as_of: datetime = POLLING
     return feeds.freshness(read_table(spark, folder, "fetch_log"), read_table(spark, folder, "stored_sources"), as_of)
 
 
+def feed_poll_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """For every polling cycle, the feeds of the calendar that had fallen due, in processing order."""
+    return poll_schedule(read_table(spark, folder, "fetch_log"), read_table(spark, folder, "stored_sources"))
+
+
 def feed_update_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The changes that each download brought, and whether its cycle calls for a range refresh."""
     accepted = accepted_items(spark, folder, "fetch_id")

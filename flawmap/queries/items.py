@@ -20,9 +20,9 @@ def cve_header(spark: SparkSession, folder: str) -> DataFrame:
     return headers.select("item_id", "cve_id", "published", "last_modified").distinct()
 
 
-def match_violations(spark: SparkSession, folder: str) -> DataFrame:
+def match_violations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the invalid items whole; return how often each has each kind of fault."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     with warehouse.transaction() as change:
         change.append(QUARANTINE, faults(screen_cve_items(read_cve_items(spark, folder))))
     counted = warehouse.read(QUARANTINE).select("record_id", "subject", F.inline(tally(F.col("reasons"))))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flawmap.functions.feeds import CVE_FEED
 from flawmap.operators import exposure, packages
 from flawmap.operators.configurations import evaluate_configurations
+from flawmap.operators.fixes import fix_timeline
 from flawmap.operators.history import known_when_listed
 from flawmap.operators.items import latest_items, valid_items, with_products
 from flawmap.operators.ranges import closed_ranges, expand_entries
@@ -43,6 +44,11 @@ def repo_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.summarise_repos(_listed(spark, folder), read_stored_entries(spark, folder))
 
 
+def repo_fix_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """When each repository first listed a release that a CVE affects, and how long a fixed one took to follow."""
+    return fix_timeline(_listed(spark, folder), read_stored_entries(spark, folder))
+
+
 def packages_to_recheck(spark: SparkSession, folder: str) -> DataFrame:
     """The packages whose products the accepted items of the feed files touch."""
     revisions = valid_items(read_feed_items(read_documents(spark, folder, CVE_FEED)))

@@ -11,14 +11,14 @@ from flawmap.sources.archive import read_cve_items, read_stored_entries
 from flawmap.storage.tables import CVES, RANGE_CHANGES, VULNERABLE_CPES
 
 
-def vulnerable_cpes_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+def vulnerable_cpes_rebuild(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write and return the compact table of vulnerable version ranges per product key."""
-    return stored_warehouse(spark, folder, VULNERABLE_CPES).read(VULNERABLE_CPES)
+    return stored_warehouse(spark, folder, output, VULNERABLE_CPES).read(VULNERABLE_CPES)
 
 
-def vulnerable_cpes_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def vulnerable_cpes_incremental(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the unpacked items and update an existing range table; return the ranges added and removed."""
-    warehouse = stored_warehouse(spark, folder, CVES, VULNERABLE_CPES)
+    warehouse = stored_warehouse(spark, folder, output, CVES, VULNERABLE_CPES)
     with warehouse.transaction() as change:
         apply_items(change, read_cve_items(spark, folder), UpdateOptions(publish_range_changes=True))
     return warehouse.read(RANGE_CHANGES)

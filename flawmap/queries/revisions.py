@@ -13,9 +13,9 @@ from flawmap.sources.archive import read_cve_items, read_stored_cves, read_table
 from flawmap.storage.tables import CVE_HISTORY, CVES
 
 
-def cve_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def cve_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the backlog of items into the stored CVEs; return each CVE with the item that won, if any."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     with warehouse.transaction() as change:
         load_backlog(change, read_stored_cves(spark, folder), read_cve_items(spark, folder))
     return cve_summary(warehouse.read(CVES), "item_id")
@@ -33,9 +33,9 @@ def cve_accepted_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.select("arrival.item_id", "arrival.fetch_id", "cve_id", "last_modified", "previous_last_modified")
 
 
-def cve_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+def cve_revision_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the history table; return every state of every CVE with the period in which it was the newest."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     with warehouse.transaction() as change:
         states = history.revision_history(accepted_items(spark, folder, "or_matches"), read_stored_cves(spark, folder))
         change.replace(CVE_HISTORY, states)

@@ -1,6 +1 @@
-SELECT cve_id, if(match_count = 0, NULL, '[' || array_to_string(list_sort(list_transform(entries, lambda e: json_array(
-    e.cpe_vendor, e.cpe_product, e.cpe_edition, e.cpe_lang, e.cpe_sw_edition, e.cpe_target_sw, e.cpe_target_hw,
-    e.cpe_other, e.start_version, e.end_version, e.start_version_excluded, e.end_version_excluded
-)::VARCHAR)), ',') || ']') AS matches_json
-FROM winners
-WHERE unpacked
+SELECT cve_id, matches_json FROM written_winners WHERE unpacked

@@ -22,60 +22,60 @@ def _replay_files(warehouse: Warehouse, folder: str, source_type: str) -> None:
         run_updater(warehouse, landing, options=WITHOUT_RANGES, follow_log=False)
 
 
-def stream_cve_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cve_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply feed files as they land to the CVEs, the product log and the feed totals; return the CVEs."""
-    warehouse = stored_warehouse(spark, folder, tables.CVES, tables.SOURCES)
+    warehouse = stored_warehouse(spark, folder, output, tables.CVES, tables.SOURCES)
     _replay_files(warehouse, folder, CVE_FEED)
     return cve_summary(warehouse.read(tables.CVES), "file_id", "item_pos")
 
 
-def stream_cpe_dict_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cpe_dict_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the dictionary whenever a newer whole snapshot lands; return the last one."""
-    warehouse = stored_warehouse(spark, folder, tables.CPE_DICTIONARY)
+    warehouse = stored_warehouse(spark, folder, output, tables.CPE_DICTIONARY)
     _replay_files(warehouse, folder, CPE_DICT)
     return warehouse.read(tables.CPE_DICTIONARY)
 
 
-def stream_cpe_updates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cpe_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Log the products of each accepted item exactly once as items stream in; return the log."""
-    warehouse = stored_warehouse(spark, folder, tables.CVES)
+    warehouse = stored_warehouse(spark, folder, output, tables.CVES)
     items = read_cve_items(spark, folder)
     replay_rows(items, lambda stream: start_item_ingest(stream, warehouse, options=WITHOUT_RANGES), order="fetch_id")
     return warehouse.read(tables.CPE_UPDATES).select("arrival.item_id", "cpe_pair", "cve_id", *PRODUCT)
 
 
-def stream_range_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def stream_range_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the vulnerable ranges current as items stream in; return the final table."""
-    warehouse = stored_warehouse(spark, folder, tables.CVES, tables.VULNERABLE_CPES)
+    warehouse = stored_warehouse(spark, folder, output, tables.CVES, tables.VULNERABLE_CPES)
     replay_rows(read_cve_items(spark, folder), lambda stream: start_item_ingest(stream, warehouse), order="fetch_id")
     return warehouse.read(tables.VULNERABLE_CPES)
 
 
-def stream_revision_archive(spark: SparkSession, folder: str) -> DataFrame:
+def stream_revision_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive one whole item per revision, however often it is delivered; return the revisions."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     replay_rows(read_cve_items(spark, folder), lambda stream: start_revision_archive(stream, warehouse))
     return warehouse.read(tables.REVISION_ARCHIVE).select(*REVISION)
 
 
-def stream_product_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_product_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep daily counts of revisions per product, correcting past days as late items come; return them."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     replay_rows(read_cve_items(spark, folder), lambda stream: start_product_activity(stream, warehouse))
     return warehouse.read(tables.PRODUCT_ACTIVITY)
 
 
-def stream_source_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_source_health(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each feed's ETag, last check, last success and failures current; return the final states."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     attempts, ledger = read_table(spark, folder, "fetch_log"), read_table(spark, folder, "stored_sources")
     replay_rows(attempts, lambda stream: start_source_health(stream, warehouse, ledger))
-    return warehouse.read(tables.SOURCE_HEALTH)
+    return warehouse.read(tables.SOURCE_HEALTH).drop("etag_fetch_id", "last_fetch_id", "success_fetch_id")
 
 
-def stream_package_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_package_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Raise one alert per vulnerable package as repositories list them; return all alerts."""
-    warehouse = stored_warehouse(spark, folder, tables.VULNERABLE_CPES)
+    warehouse = stored_warehouse(spark, folder, output, tables.VULNERABLE_CPES)
     listings = read_table(spark, folder, "package_versions")
     replay_rows(listings, lambda stream: start_package_alerts(stream, warehouse))
     return warehouse.read(tables.PACKAGE_ALERTS)

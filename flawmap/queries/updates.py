@@ -11,7 +11,9 @@ from flawmap.distributed.jobs import side_by_side
 from flawmap.distributed.rows import stack
 from flawmap.distributed.scans import scan, sum_before
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, FAST, FIRST_YEAR, PLAIN_NAMES, SLOW
+from flawmap.operators.outcomes import outcome_report
 from flawmap.operators.products import cve_products
+from flawmap.plans.exports import export_cves
 from flawmap.plans.options import DEFAULT_OPTIONS, WITHOUT_RANGES, UpdateOptions
 from flawmap.plans.update import FaultyCycleError, apply_update
 from flawmap.queries.workspace import (
@@ -29,11 +31,12 @@ from flawmap.storage.tables import (
     CPE_UPDATES,
     CVE_CHANGES,
     CVES,
+    FETCH_OUTCOMES,
     SOURCES,
     VULNERABLE_CPES,
     Table,
 )
-from flawmap.storage.warehouse import Warehouse
+from flawmap.storage.warehouse import Snapshot, Warehouse
 from flawmap.streaming.replay import split_deliveries
 from flawmap.streaming.updater import run_updater
 
@@ -41,23 +44,33 @@ _LOG = logging.getLogger(__name__)
 
 
 def _restore(
-    spark: SparkSession, folder: str, tables: list[Table], *source_types: str, with_log: bool = False
+    spark: SparkSession, folder: str, output: str | None, tables: list[Table], *source_types: str, with_log: bool = False
 ) -> tuple[Warehouse, LandingZone]:
     """A warehouse with the stored state of `tables`, and a landing zone with the documents of `source_types`."""
     warehouse, landing = side_by_side(
         spark,
-        lambda: stored_warehouse(spark, folder, *tables),
+        lambda: stored_warehouse(spark, folder, output, *tables),
         lambda: filled_landing(spark, folder, *source_types, with_log=with_log),
     )
     return warehouse, landing
 
 
-def full_update_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the updater once over everything landed; return the rows and products of the five main tables."""
-    warehouse, landing = _restore(spark, folder, [CVES, CPE_DICTIONARY, SOURCES], CVE_FEED, CPE_DICT, with_log=True)
+def _update_everything(spark: SparkSession, folder: str, output: str | None) -> Snapshot:
+    stored = [CVES, CPE_DICTIONARY, SOURCES]
+    warehouse, landing = _restore(spark, folder, output, stored, CVE_FEED, CPE_DICT, with_log=True)
     run_updater(warehouse, landing)
+    return warehouse.snapshot()
 
-    tables = warehouse.snapshot()
+
+def update_outcome_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the updater once; return each attempt's outcome, its changes and the ETag that is safe to send next."""
+    tables = _update_everything(spark, folder, output)
+    return outcome_report(tables.read(FETCH_OUTCOMES), tables.read(SOURCES))
+
+
+def full_update_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the updater once over everything landed; return the rows and products of the five main tables."""
+    tables = _update_everything(spark, folder, output)
     row, product = F.lit(1).alias("row"), F.struct(*PRODUCT).alias("product")
     contents = {
         CVES.name: stack(tables.read(CVES).select(row), cve_products(tables.read(CVES)).select(product)),
@@ -73,45 +86,56 @@ def full_update_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _ingest_landed_feeds(spark: SparkSession, folder: str, options: UpdateOptions) -> Warehouse:
-    warehouse, landing = _restore(spark, folder, [CVES], CVE_FEED)
-    apply_update(warehouse, feeds=landing.documents(CVE_FEED), options=options)
+def _ingest_landed_feeds(spark: SparkSession, folder: str, output: str | None, options: UpdateOptions) -> Warehouse:
+    warehouse, landing = _restore(spark, folder, output, [CVES], CVE_FEED)
+    apply_update(warehouse, feeds=landing.files(), options=options)
     return warehouse
 
 
-def cve_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def cve_feed_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the landed feed files into the stored CVEs; return each CVE with the file and item it came from."""
-    return cve_summary(_ingest_landed_feeds(spark, folder, WITHOUT_RANGES).read(CVES), "file_id", "item_pos")
+    warehouse = _ingest_landed_feeds(spark, folder, output, WITHOUT_RANGES)
+    return cve_summary(warehouse.read(CVES), "file_id", "item_pos")
+
+
+def cve_table_export(spark: SparkSession, folder: str, output: str | None = None, target: str | None = None) -> DataFrame:
+    """Merge the landed feed files and export the CVEs in their JSON form; return the export as read back.
+
+    It goes below `target`, by default `exports` beside the tables.
+    """
+    warehouse = _ingest_landed_feeds(spark, folder, output, WITHOUT_RANGES)
+    exported = read_table(spark, export_cves(warehouse, target or warehouse.root.path("exports")), "stored_cves")
+    return exported.withColumn("cpe_pairs", F.array_join("cpe_pairs", ","))
 
 
-def cpe_updates_log(spark: SparkSession, folder: str) -> DataFrame:
+def cpe_updates_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the landed feed files; return the log of the products that each accepted revision names."""
-    return _ingest_landed_feeds(spark, folder, WITHOUT_RANGES).read(CPE_UPDATES).select(*PRODUCT)
+    return _ingest_landed_feeds(spark, folder, output, WITHOUT_RANGES).read(CPE_UPDATES).select(*PRODUCT)
 
 
-def feed_to_vulnerable_cpes(spark: SparkSession, folder: str) -> DataFrame:
+def feed_to_vulnerable_cpes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the landed feed files; return the vulnerable ranges of the resulting CVEs."""
-    return _ingest_landed_feeds(spark, folder, DEFAULT_OPTIONS).read(VULNERABLE_CPES)
+    return _ingest_landed_feeds(spark, folder, output, DEFAULT_OPTIONS).read(VULNERABLE_CPES)
 
 
-def cpe_dictionary_replace(spark: SparkSession, folder: str) -> DataFrame:
+def cpe_dictionary_replace(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the stored dictionary from the newest landed snapshot that has no broken file."""
-    warehouse, landing = _restore(spark, folder, [CPE_DICTIONARY], CPE_DICT)
-    apply_update(warehouse, dictionaries=landing.documents(CPE_DICT), options=WITHOUT_RANGES)
+    warehouse, landing = _restore(spark, folder, output, [CPE_DICTIONARY], CPE_DICT)
+    apply_update(warehouse, dictionaries=landing.files(), options=WITHOUT_RANGES)
     return warehouse.read(CPE_DICTIONARY)
 
 
-def source_state_merge(spark: SparkSession, folder: str) -> DataFrame:
+def source_state_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply all files and attempts; return the ledger of each feed's ETag, last check and total changes."""
-    warehouse = stored_warehouse(spark, folder, CVES, SOURCES)
+    warehouse = stored_warehouse(spark, folder, output, CVES, SOURCES)
     feeds, dictionaries = (read_documents(spark, folder, kind) for kind in (CVE_FEED, CPE_DICT))
     apply_update(warehouse, feeds, dictionaries, read_table(spark, folder, "fetch_log"), WITHOUT_RANGES)
     return warehouse.read(SOURCES).select("url", "etag", "last_update", "total_updates", "source_type")
 
 
-def fast_feed_update(spark: SparkSession, folder: str) -> DataFrame:
+def fast_feed_update(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the updater on the modified feed alone; return the CVEs that it inserted or updated."""
-    warehouse, landing = _restore(spark, folder, [CVES], CVE_FEED)
+    warehouse, landing = _restore(spark, folder, output, [CVES], CVE_FEED)
     run_updater(warehouse, landing, [FAST], follow_log=False)
     stored_time = F.min_by("previous_last_modified", "last_modified")
     return warehouse.read(CVE_CHANGES).groupBy("cve_id").agg(
@@ -130,9 +154,11 @@ def _totals(key: str, *parts: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(*sums)
 
 
-def yearly_feed_bootstrap(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def yearly_feed_bootstrap(
+    spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR, output: str | None = None
+) -> DataFrame:
     """Fill an empty warehouse from the yearly feeds; return what each year's feed contributed."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     run_updater(warehouse, filled_landing(spark, folder, CVE_FEED), [SLOW], as_of_year=as_of_year, follow_log=False)
     tables = warehouse.snapshot()
     year = PLAIN_NAMES.year().alias("feed_year")
@@ -145,9 +171,9 @@ def yearly_feed_bootstrap(spark: SparkSession, folder: str, as_of_year: int = AS
     )
 
 
-def strict_update_rollback(spark: SparkSession, folder: str) -> DataFrame:
+def strict_update_rollback(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply the feed files in strict mode; return each polling cycle's outcome and the table sizes after it."""
-    warehouse = stored_warehouse(spark, folder, CVES)
+    warehouse = stored_warehouse(spark, folder, output, CVES)
     stored_count = warehouse.read(CVES).agg(F.count("*")).scalar()
     documents = read_documents(spark, folder, CVE_FEED)
     outcome = F.lit("committed")
@@ -180,9 +206,9 @@ class StoppingWarehouse(Warehouse):
         super().write_folder(folder, rows)
 
 
-def update_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+def update_resume_after_stop(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A recovery drill: stop the last of two batches between table writes, restart, and count per feed."""
-    warehouse = stored_warehouse(spark, folder, CVES, SOURCES)
+    warehouse = stored_warehouse(spark, folder, output, CVES, SOURCES)
     documents = read_documents(spark, folder, CVE_FEED)
     *finished, interrupted = split_deliveries(documents, "fetch_id", 2)
     for batch in finished:

@@ -1,5 +1,9 @@
-"""What the queries share: the archive's calendar, and fresh folders for those that write tables."""
+"""What the queries share: the archive's calendar, and fresh folders for those that write tables.
 
+Every query that writes takes an `output` folder, in which `Warehouse` can read its tables afterwards.
+"""
+
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,8 @@ from flawmap.sources.landing import LandingZone
 from flawmap.storage.tables import Table
 from flawmap.storage.warehouse import Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 # The period that the archive covers. Queries that depend on it take these as default arguments.
 POLLING_START = datetime(2024, 12, 1, tzinfo=UTC)
 AS_OF_YEAR = 2025
@@ -30,14 +36,18 @@ def accepted_items(spark: SparkSession, folder: str, *columns: str) -> DataFrame
     return accepted_revisions(archived_revisions(spark, folder), read_table(spark, folder, "stored_cves"), *columns)
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared checkpoint folder."""
-    return Warehouse(spark, work_folder(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
+    """An empty warehouse in `output`, or without one in the shared checkpoint folder. Its place is logged."""
+    warehouse = Warehouse(spark, output or work_folder(spark, "warehouse"))
+    if warehouse.snapshot().version:
+        raise ValueError(f"{warehouse.root.uri} already has tables")
+    _LOG.info("writing tables to %s", warehouse.root.uri)
+    return warehouse
 
 
-def stored_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
+def stored_warehouse(spark: SparkSession, folder: str, output: str | None, *tables: Table) -> Warehouse:
     """A new warehouse that starts with the archive's stored state of the given tables."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     import_stored(warehouse, folder, tables)
     return warehouse
 

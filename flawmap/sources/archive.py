@@ -34,6 +34,9 @@ SCHEMAS = {
         cpe_vendor string, cpe_product string, listed_at timestamp""",
 }
 
+# Snapshots that were fetched after the log ends, and that wait for admission.
+SCHEMAS |= {"pending_cve_items": SCHEMAS["cve_items"], "pending_dict_items": SCHEMAS["cpe_dict_items"]}
+
 DOCUMENT_TABLES = {CVE_FEED: "cve_feed_files", CPE_DICT: "cpe_dict_files"}
 
 # A table of this size is worth several tasks, yet may have too few row groups to get them from the scan.

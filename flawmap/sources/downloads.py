@@ -1,4 +1,4 @@
-"""Reading a downloaded feed as many small documents.
+"""Reading a downloaded feed as many small documents, a few records at a time.
 
 Publishers serve a snapshot as one gzip file, which only a single task can read, and the time that Spark takes
 for an XML document grows with the square of its entries. So a download is cut into small documents of the same
@@ -8,55 +8,116 @@ format once, and everything after that runs in parallel.
 import gzip
 import io
 import json
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
 from flawmap.functions.feeds import CPE_DICT
 
 RECORDS_PER_PART = 400
 
+# What reading a file that is cut, damaged or foreign raises.
+BROKEN_FILE_ERRORS = (EOFError, ValueError, gzip.BadGzipFile, zlib.error, ElementTree.ParseError)
+
+_READ_CHARACTERS = 1 << 16
+# Within so many characters of the end of what has been read, a value may merely be unfinished.
+_UNCERTAIN_TAIL = 16
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def split_download(packed: BinaryIO, source_type: str, part_size: int = RECORDS_PER_PART) -> Iterator[bytes]:
+    """At least one document with the records of a gzip file. One of `BROKEN_FILE_ERRORS` may follow any of them."""
+    with gzip.open(packed) as stream:
+        yield from (_dictionary_parts if source_type == CPE_DICT else _feed_parts)(stream, part_size)
+
+
+def _dictionary_parts(stream: BinaryIO, part_size: int) -> Iterator[bytes]:
+    events = ElementTree.iterparse(stream, ["start"])
+    _, root = next(events)
+    if root.tag.rpartition("}")[2] != "cpe-list":
+        raise ValueError("not a product dictionary")
+    for _ in events:
+        # Every child of the root but the last one is complete.
+        if len(root) > part_size:
+            part = ElementTree.Element(root.tag)
+            part.extend(root[:part_size])
+            del root[:part_size]
+            yield ElementTree.tostring(part)
+    yield ElementTree.tostring(root)
+
+
+def _feed_parts(stream: BinaryIO, part_size: int) -> Iterator[bytes]:
+    reader, lists = _JsonReader(io.TextIOWrapper(stream, "utf-8", newline="")), 0
+    for _ in reader.members("{", "}"):
+        key = json.loads(reader.value())
+        reader.expect(":")
+        if not isinstance(key, str):
+            raise ValueError("a key is not text")
+        if key != "CVE_Items":
+            reader.value()
+            continue
+        lists += 1
+        items = (reader.value() for _ in reader.members("[", "]"))
+        part = list(islice(items, part_size))
+        while part is not None:
+            yield f'{{"CVE_Items":[{",".join(part)}]}}'.encode()
+            part = list(islice(items, part_size)) or None
+    if lists != 1 or reader.peek():
+        raise ValueError("not a CVE feed")
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+class _JsonReader:
+    """Steps through the outer levels of a JSON text, and holds only one inner value at a time."""
+
+    def __init__(self, stream: io.TextIOBase) -> None:
+        self._stream, self._text, self._at = stream, "", 0
+        self._decoder = json.JSONDecoder(parse_constant=_refuse_constant)
+
+    def peek(self) -> str:
+        """The next character that is not white space, or nothing at the end."""
+        while True:
+            self._at = _SPACE.match(self._text, self._at).end()
+            if self._at < len(self._text) or not self._read_on():
+                return self._text[self._at : self._at + 1]
+
+    def expect(self, character: str) -> None:
+        if self.peek() != character:
+            raise ValueError(f"expected {character}")
+        self._at += 1
+
+    def members(self, opening: str, closing: str) -> Iterator[None]:
+        """Stop before each member of an object or array. The caller reads it."""
+        self.expect(opening)
+        if self.peek() != closing:
+            yield
+            while self.peek() == ",":
+                self._at += 1
+                yield
+        self.expect(closing)
+
+    def value(self) -> str:
+        """The text of the next value."""
+        self.peek()
+        while True:
+            try:
+                size = self._decoder.raw_decode(self._text, self._at)[1] - self._at
+            except json.JSONDecodeError as error:
+                is_unfinished = error.msg.startswith("Unterminated") or error.pos > len(self._text) - _UNCERTAIN_TAIL
+                if not (is_unfinished and self._read_on()):
+                    raise
+            else:
+                if self._at + size < len(self._text) - _UNCERTAIN_TAIL or not self._read_on():
+                    self._at += size
+                    return self._text[self._at - size : self._at]
 
-def read_in_parts(spark: SparkSession, path: str, source_type: str, part_size: int = RECORDS_PER_PART) -> DataFrame:
-    """`part_no` and `body` for one gzip file. A file that is not intact gives one null body and nothing else."""
-
-    def feed_parts(stream: gzip.GzipFile) -> Iterator[bytes]:
-        document = json.load(stream)
-        if not isinstance(document, dict) or not isinstance(items := document.get("CVE_Items"), list):
-            raise ValueError("not a CVE feed")
-        for start in range(0, max(len(items), 1), part_size):
-            yield json.dumps({"CVE_Items": items[start : start + part_size]}).encode()
-
-    def dictionary_parts(stream: gzip.GzipFile) -> Iterator[bytes]:
-        events = ElementTree.iterparse(stream, ["start"])
-        _, root = next(events)
-        if root.tag.rpartition("}")[2] != "cpe-list":
-            raise ValueError("not a product dictionary")
-        for _ in events:
-            # Every child of the root but the last one is complete.
-            if len(root) > part_size:
-                part = ElementTree.Element(root.tag)
-                part.extend(root[:part_size])
-                del root[:part_size]
-                yield ElementTree.tostring(part)
-        yield ElementTree.tostring(root)
-
-    parts_of = dictionary_parts if source_type == CPE_DICT else feed_parts
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = b"".join(content for batch in batches for content in batch["content"].to_pylist())
-        try:
-            # The parts wait, compressed, until the end of the file has been seen.
-            parts = [zlib.compress(part, 1) for part in parts_of(gzip.open(io.BytesIO(content)))]
-        except (EOFError, ValueError, gzip.BadGzipFile, zlib.error, ElementTree.ParseError):
-            parts = [None]
-        for part_no, part in enumerate(parts):
-            body = pa.array([part and zlib.decompress(part)], pa.string())
-            yield pa.record_batch({"part_no": [part_no], "body": body})
-
-    # Spark makes no task for an empty file, and coalescing gives it one.
-    file = spark.read.format("binaryFile").load(path).select("content").coalesce(1)
-    return file.mapInArrow(split, "part_no bigint, body string")
+    def _read_on(self) -> bool:
+        more = self._stream.read(max(_READ_CHARACTERS, len(self._text) - self._at))
+        self._text, self._at = self._text[self._at :] + more, 0
+        return bool(more)

@@ -1,36 +1,39 @@
 """The landing zone, where a downloader leaves gzip files and its log for the update jobs to pick up.
 
-    files/<delivery>/<tier>_<fetch_id>_<file_id>.json.gz   a CVE feed file (.xml.gz for the dictionary)
-    fetches/<delivery>/*.parquet                           the fetch columns of every landed file
-    attempts/<delivery>/*.parquet                          the log of all attempts, failed ones included
+    files/<delivery>/*.json.gz      CVE feed files (.xml.gz for the dictionary)
+    records/<delivery>/*.parquet    a row for each of those files, and one for each attempt, failed ones included
+    published/<delivery>            a small file that holds the delivery's name
 
-A delivery is written under `incoming` and then renamed into place, so the files of a snapshot appear together
-and any number of downloaders can deliver at the same time.
+Nothing reads a delivery before its name is published, which takes one rename. So the files of a snapshot and the
+attempt that brought them appear together or not at all, and any number of downloaders can deliver at the same
+time. Jobs choose files by their records, and only the chosen ones are ever opened, by the executors.
 """
 
 import gzip
+import time
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
-from datetime import MAXYEAR
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from flawmap.columns import FETCH
-from flawmap.distributed.rows import lookup
+from flawmap.distributed.rows import stack
+from flawmap.distributed.shipping import ship_library
 from flawmap.filesystem import Folder
-from flawmap.functions.feeds import CPE_DICT, CVE_FEED, PLAIN_NAMES, SUFFIXES, FeedNames
-from flawmap.session import derive_session
+from flawmap.functions import feeds
+from flawmap.functions.feeds import PLAIN_NAMES, SUFFIXES, FeedNames
 from flawmap.sources.archive import DOCUMENT_SCHEMA, FETCH_SCHEMA, SCHEMAS
+from flawmap.sources.downloads import BROKEN_FILE_ERRORS, RECORDS_PER_PART, split_download
 
-_FILE_NAME = r"/[a-z]+_(-?[0-9]+)_(-?[0-9]+)\.[a-z]+\.gz\z"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE = ["source_type", "file_id", *FETCH]
+_FILE_SCHEMA = f"source_type string, file_id bigint, {FETCH_SCHEMA}, path string"
+_RECORD_SCHEMA = f"{_FILE_SCHEMA}, http_status int, etag string"
 
 # Unpacked text is handed back to Spark in portions of about this size.
 _PORTION_BYTES = 16 << 20
@@ -40,113 +43,143 @@ class LandingZone:
     """A folder of landed files on a file system that renames atomically."""
 
     def __init__(self, spark: SparkSession, root: str, names: FeedNames = PLAIN_NAMES) -> None:
-        # Feeds come as very many small files that unpack to ten times their size. By default, Spark would
-        # spend a task on looking up each one, and too few tasks on parsing them.
-        for_small_files = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "256k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        }
-        self.spark = derive_session(spark, for_small_files)
+        self.spark = spark
         self.root = Folder(spark, root)
         self.names = names
-        for name in ("files", "fetches", "attempts"):
-            self.root.make(name)
+        self.root.make("published")
+        ship_library(spark)
 
     def deliver(self, documents: DataFrame, source_type: str) -> None:
-        """Land rows of `file_id`, fetch columns and `body` as one gzip file each, written by the executors.
-
-        A file's name follows from its row, so a repeated row or a retried task writes the same file again.
+        """Land rows of `file_id`, fetch columns and `body` as one gzip file each, written by the executors."""
+        delivery = self._open_delivery()
+        typed = documents.to(StructType.fromDDL(DOCUMENT_SCHEMA)).withColumn("source_type", F.lit(source_type))
+        bodies = typed.select(*_FILE, F.col("body").cast("binary"))
+        written = bodies.mapInArrow(partial(_write_documents, self.root.uri, delivery), _FILE_SCHEMA)
+        self._publish(delivery, written.groupBy(*_FILE).agg(F.min("path").alias("path")))
+
+    def deliver_downloads(self, attempts: DataFrame, part_size: int = RECORDS_PER_PART) -> None:
+        """Land attempts together with their snapshots: the gzip files, where there are any, that `download` names.
+
+        Each download is cut into files of `part_size` records while it is read, with ids that count up from the
+        fetch id. One that is not intact lands as a single empty file, so that it is reported as broken.
         """
-        delivery = uuid.uuid4().hex
-        self.root.make(f"incoming/{delivery}")
-        target = quote(self.root.path(f"incoming/{delivery}"), safe=":/@")
-        fetch_columns = list(FETCH)
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = FileSystem.from_uri(target)
-            unfinished = f"{folder}/.{uuid.uuid4().hex}"
-            written = set()
-            for batch in batches:
-                for name, body in zip(batch["name"].to_pylist(), batch["body"]):
-                    if name not in written:
-                        with files.open_output_stream(unfinished, compression=None) as stream:
-                            stream.write(gzip.compress(body.as_py() or b"", compresslevel=1, mtime=0))
-                        files.move(unfinished, f"{folder}/{name}")
-                        written.add(name)
-                yield batch.select(fetch_columns)
-
-        tier = F.coalesce(self.names.tier(MAXYEAR), F.lit("other"))
-        file_name = F.concat(F.concat_ws("_", tier, "fetch_id", "file_id"), F.lit(SUFFIXES[source_type]))
-        typed = documents.to(StructType.fromDDL(DOCUMENT_SCHEMA))
-        named = typed.select(*FETCH, file_name.alias("name"), F.col("body").cast("binary"))
-        self._add_rows("fetches", named.mapInArrow(write_files, FETCH_SCHEMA).distinct())
-        self.root.publish(f"incoming/{delivery}", f"files/{delivery}")
+        delivery = self._open_delivery()
+        snapshots = attempts.where((F.col("http_status") == feeds.HTTP_OK) & F.isnotnull("download"))
+        downloads = snapshots.withColumns({"source_type": feeds.source_type(), "file_id": F.col("fetch_id")})
+        write = partial(_write_downloads, self.root.uri, delivery, part_size)
+        written = downloads.select(*_FILE, "download").mapInArrow(write, _FILE_SCHEMA)
+        self._publish(delivery, stack(written, _as_log(attempts)))
 
     def log_attempts(self, attempts: DataFrame) -> None:
         """Append rows of fetch columns, `http_status` and `etag` to the log."""
-        self._add_rows("attempts", attempts.select(*FETCH, "http_status", "etag"))
+        self._publish(self._open_delivery(), _as_log(attempts))
 
-    def attempts(self, streaming: bool = False) -> DataFrame:
-        """The log of attempts."""
-        return self._reader(streaming).schema(SCHEMAS["fetch_log"]).parquet(self.root.path("attempts"))
+    def follow(self, max_deliveries: int | None = None) -> DataFrame:
+        """A stream of the name of each `delivery`, the oldest first, and at most `max_deliveries` to a batch."""
+        # Without a maximum age, a stream skips files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if max_deliveries:
+            reader = reader.option("maxFilesPerTrigger", max_deliveries)
+        return reader.text(self.root.path("published")).toDF("delivery")
 
-    def files(self, tiers: Iterable[str] = (), streaming: bool = False) -> DataFrame:
-        """`path`, `source_type` and packed `content` of all files, or of only those of some tiers."""
-        prefixes = ",".join(tiers) or "*"
-        reader = self._reader(streaming).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = reader.option("pathGlobFilter", f"{{{prefixes}}}_*.gz").load(self.root.path("files"))
-        source_type = F.when(F.col("path").endswith(SUFFIXES[CPE_DICT]), CPE_DICT).otherwise(CVE_FEED)
-        return files.select("path", source_type.alias("source_type"), "content")
+    def attempts(self, deliveries: Iterable[str] | None = None) -> DataFrame:
+        """The attempts of some deliveries, or of all."""
+        return _as_log(self._records(deliveries).where("path IS NULL"))
 
-    def documents(self, source_type: str, files: DataFrame | None = None) -> DataFrame:
-        """`file_id`, fetch columns and `body` of one type's files, among `files` or everything landed.
+    def files(self, deliveries: Iterable[str] | None = None) -> DataFrame:
+        """`source_type`, `file_id`, fetch columns and `path` of the files of some deliveries, or of all."""
+        path = F.concat(F.lit(self.root.path("")), "path")
+        return self._records(deliveries).where("path IS NOT NULL").select(*_FILE, path.alias("path"))
 
-        The body is null if the gzip stream is cut or damaged, so such a file is reported, not skipped.
-        """
-        files = self.files() if files is None else files
-        packed = files.where(F.col("source_type") == source_type).select(
-            F.regexp_extract("path", _FILE_NAME, 1).cast("bigint").alias("fetch_id"),
-            F.regexp_extract("path", _FILE_NAME, 2).cast("bigint").alias("file_id"),
-            "content",
-        )
-        fetches = self._reader(streaming=False).schema(FETCH_SCHEMA).parquet(self.root.path("fetches")).distinct()
-        labelled = lookup(packed, fetches, ["fetch_id"])
-        # A scan packs the largest files into the same few tasks. Dealing them out is cheap while compressed.
-        return _unpack(labelled.repartition("file_id"))
-
-    def _reader(self, streaming: bool) -> DataFrameReader | DataStreamReader:
-        # Without a maximum age, a stream skips files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d") if streaming else self.spark.read
-        return reader.option("recursiveFileLookup", True)
+    def documents(self, source_type: str) -> DataFrame:
+        """`read_bodies` of all files of one type."""
+        return read_bodies(self.files().where(F.col("source_type") == source_type))
 
-    def _add_rows(self, table: str, rows: DataFrame) -> None:
-        delivery = uuid.uuid4().hex
-        rows.write.parquet(self.root.path(f"incoming/{delivery}"))
-        self.root.publish(f"incoming/{delivery}", f"{table}/{delivery}")
+    def _records(self, deliveries: Iterable[str] | None) -> DataFrame:
+        names = self.root.names("published") if deliveries is None else deliveries
+        return self.root.read_parquet([f"records/{name}" for name in names], _RECORD_SCHEMA)
 
+    def _open_delivery(self) -> str:
+        delivery = f"{time.time_ns()}-{uuid.uuid4().hex}"
+        self.root.make(f"files/{delivery}")
+        return delivery
 
-def _unpack(packed: DataFrame) -> DataFrame:
-    """Replace the gzip `content` of files by their `body`, which is null if the content is damaged.
+    def _publish(self, delivery: str, records: DataFrame) -> None:
+        records.write.parquet(self.root.path(f"records/{delivery}"))
+        self.root.write_text(f"records/{delivery}/_name", delivery)
+        self.root.publish(f"records/{delivery}/_name", f"published/{delivery}")
 
-    Spark's own codec could only fail the job or drop such a file without a trace.
-    """
 
-    def text(content: bytes) -> str | None:
-        try:
-            return gzip.decompress(content).decode()
-        except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError):
-            return None
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bodies, size = [], 0
-            for done, content in enumerate(batch["content"], start=1):
-                bodies.append(text(content.as_py()))
-                size += len(bodies[-1] or "")
-                if size >= _PORTION_BYTES or done == batch.num_rows:
-                    ids = batch.slice(done - len(bodies), len(bodies)).drop_columns("content")
-                    yield ids.append_column("body", pa.array(bodies, pa.string()))
-                    bodies, size = [], 0
-
-    return packed.select("file_id", *FETCH, "content").mapInArrow(unpack, DOCUMENT_SCHEMA)
+def read_bodies(files: DataFrame) -> DataFrame:
+    """`file_id`, fetch columns and `body` of the gzip files that `path` names.
+
+    The body is null if the gzip stream is cut or damaged, so such a file is reported. Spark's own codec could only
+    fail the job or drop it without a trace.
+    """
+    # A record is tiny beside its file, so adaptive execution would give all of them to a few tasks.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = files.select("file_id", *FETCH, "path").repartition(tasks, "path")
+    return dealt.mapInArrow(_read_files, DOCUMENT_SCHEMA)
+
+
+def _as_log(attempts: DataFrame) -> DataFrame:
+    return attempts.to(StructType.fromDDL(SCHEMAS["fetch_log"]))
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def _write_file(root: str, delivery: str, source_type: str, body: bytes) -> str:
+    """Pack a body under a new name, so that two attempts at a task never write the same file."""
+    name = f"files/{delivery}/{uuid.uuid4().hex}{SUFFIXES[source_type]}"
+    files, path = _locate(f"{root}/{name}")
+    with files.open_output_stream(path, compression=None) as stream:
+        stream.write(gzip.compress(body, compresslevel=1, mtime=0))
+    return name
+
+
+def _write_documents(root: str, delivery: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        documents = zip(batch["source_type"].to_pylist(), batch["body"])
+        paths = [_write_file(root, delivery, source_type, body.as_py() or b"") for source_type, body in documents]
+        yield batch.drop_columns("body").append_column("path", pa.array(paths, pa.string()))
+
+
+def _write_downloads(
+    root: str, delivery: str, part_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, download in enumerate(batch.select(["source_type", "file_id", "download"]).to_pylist()):
+            write = partial(_write_file, root, delivery, download["source_type"])
+            files, path = _locate(download["download"])
+            with files.open_input_stream(path, compression=None) as packed:
+                try:
+                    paths = [write(part) for part in split_download(packed, download["source_type"], part_size)]
+                except BROKEN_FILE_ERRORS:
+                    paths = [write(b"")]
+            records = batch.drop_columns("download").take([row] * len(paths)).append_column("path", pa.array(paths))
+            ids = pa.array(range(download["file_id"], download["file_id"] + len(paths)), pa.int64())
+            yield records.set_column(_FILE.index("file_id"), "file_id", ids)
+
+
+def _read_file(uri: str) -> str | None:
+    files, path = _locate(uri)
+    with files.open_input_stream(path, compression=None) as stream:
+        packed = stream.read()
+    try:
+        return gzip.decompress(packed).decode()
+    except BROKEN_FILE_ERRORS:
+        return None
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bodies, size = [], 0
+        for done, uri in enumerate(batch["path"].to_pylist(), start=1):
+            bodies.append(_read_file(uri))
+            size += len(bodies[-1] or "")
+            if size >= _PORTION_BYTES or done == batch.num_rows:
+                ids = batch.slice(done - len(bodies), len(bodies)).drop_columns("path")
+                yield ids.append_column("body", pa.array(bodies, pa.string()))
+                bodies, size = [], 0

@@ -2,24 +2,34 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmap.columns import PRODUCT_KEY, RANGE_BOUNDS, RANGE_FLAGS
+from flawmap.columns import ATTEMPT, PRODUCT, PRODUCT_KEY, RANGE_BOUNDS, RANGE_FLAGS
+from flawmap.functions.times import SECONDS_PER_DAY
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its column types by name, and the columns that identify a row, where that matters."""
+    """A table's name, its column types by name, and the columns that identify a row, where that matters.
+
+    Rows that agree in the SQL expressions `partition_by` lie in the same partition.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         """The schema as Spark writes it in SQL."""
         return _ddl(self.columns)
 
+    def partition(self, count: int) -> Column:
+        """The number of a row's partition, if there are so many."""
+        return F.pmod(F.xxhash64(*map(F.expr, self.partition_by)), F.lit(count)) if count > 1 else F.lit(0)
+
     def pad(self, rows: DataFrame) -> DataFrame:
         """`rows` with null in those columns of the table that they lack."""
         present = set(rows.columns)
@@ -31,6 +41,10 @@ def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def _day_of(moment: str) -> str:
+    return f"unix_seconds({moment}) DIV {SECONDS_PER_DAY}"
+
+
 _PRODUCT_KEY = dict.fromkeys(PRODUCT_KEY, "string")
 _ENTRY = _PRODUCT_KEY | dict.fromkeys(RANGE_BOUNDS, "string") | dict.fromkeys(RANGE_FLAGS, "boolean")
 
@@ -49,6 +63,7 @@ CVES = Table(
         **_ORIGIN,
     },
     key=("cve_id",),
+    partition_by=("cve_id",),
 )
 
 # One row per product of every accepted revision. It tells consumers what to recheck.
@@ -58,7 +73,10 @@ CPE_UPDATES = Table(
 )
 
 # The pruned vulnerable ranges of every product key.
-VULNERABLE_CPES = Table("vulnerable_cpes", _ENTRY)
+VULNERABLE_CPES = Table("vulnerable_cpes", _ENTRY, partition_by=tuple(PRODUCT))
+
+# The entries of `cves` that have an end, by product. The first refresh of the ranges creates it for the later ones.
+CVE_ENTRIES = Table("cve_entries", {"cve_id": "string", **_ENTRY}, partition_by=tuple(PRODUCT))
 
 # The rows that the latest refresh added to and removed from vulnerable_cpes.
 RANGE_CHANGES = Table("vulnerable_cpe_changes", _ENTRY | {"change_kind": "string"})
@@ -66,7 +84,8 @@ RANGE_CHANGES = Table("vulnerable_cpe_changes", _ENTRY | {"change_kind": "string
 # The application product keys of the newest whole dictionary snapshot.
 CPE_DICTIONARY = Table("cpe_dictionary", _PRODUCT_KEY)
 
-# The ledger of feeds. The two fetch ids say which attempts supplied last_update and etag.
+# The ledger of feeds. The two fetch ids say which attempts supplied last_update and etag. That is the last ETag
+# seen, which need not be safe to send; `imported_etag` is the one that the feed had before its first attempt here.
 SOURCES = Table(
     "vulnerability_sources",
     {
@@ -77,6 +96,45 @@ SOURCES = Table(
         "source_type": "string",
         "last_fetch_id": "bigint",
         "etag_fetch_id": "bigint",
+        "imported_etag": "string",
+    },
+)
+
+# What became of every attempt. `intact` is null without files, and the status is null until the attempt is logged.
+FETCH_OUTCOMES = Table(
+    "fetch_outcomes",
+    {
+        "fetch_id": "bigint",
+        "url": "string",
+        "cycle_no": "bigint",
+        "fetched_at": "timestamp",
+        "http_status": "int",
+        "etag": "string",
+        "intact": "boolean",
+        "held": "boolean",
+        "num_updates": "bigint",
+        "outcome": "string",
+    },
+    key=tuple(ATTEMPT),
+    partition_by=(_day_of("fetched_at"),),
+)
+
+# How every snapshot was judged by an update that holds suspicious ones back.
+SNAPSHOT_VERDICTS = Table(
+    "snapshot_verdicts",
+    {
+        "source_type": "string",
+        "fetch_id": "bigint",
+        "url": "string",
+        "fetched_at": "timestamp",
+        "record_count": "bigint",
+        "size": "bigint",
+        "faulty_share": "double",
+        "withdrawn_share": "double",
+        "usual_size": "bigint",
+        "anomaly_score": "double",
+        "verdict": "string",
+        "reasons": "string",
     },
 )
 
@@ -109,9 +167,12 @@ APPLIED_FILES = Table(
         "fetch_id": "bigint",
         "cycle_no": "bigint",
         "url": "string",
+        "fetched_at": "timestamp",
         "intact": "boolean",
         "record_count": "bigint",
     },
+    key=("source_type", "file_id", *ATTEMPT),
+    partition_by=(_day_of("fetched_at"),),
 )
 
 # Every accepted revision, with or without entries. It inserted its CVE if previous_last_modified is null.
@@ -147,6 +208,7 @@ REVISION_ARCHIVE = Table(
     "revision_archive",
     {"cve_id": "string", "last_modified": "timestamp", "record": "string", **_ORIGIN},
     key=("cve_id", "last_modified"),
+    partition_by=(_day_of("last_modified"),),
 )
 
 # The distinct revisions that named each product, and their counts by day.
@@ -159,6 +221,7 @@ PRODUCT_REVISIONS = Table(
         "cve_id": "string",
         "last_modified": "timestamp",
     },
+    partition_by=("activity_date",),
 )
 PRODUCT_ACTIVITY = Table(
     "product_activity",
@@ -170,6 +233,7 @@ PRODUCT_ACTIVITY = Table(
         "cve_count": "bigint",
     },
     key=("cpe_vendor", "cpe_product", "activity_date"),
+    partition_by=("activity_date",),
 )
 
 # One row per package that was vulnerable when it was listed.
@@ -184,9 +248,18 @@ PACKAGE_ALERTS = Table(
         "range_count": "bigint",
     },
     key=("package_id",),
+    partition_by=("package_id",),
+)
+
+# The attempts that `source_health` has counted.
+COUNTED_ATTEMPTS = Table(
+    "counted_attempts",
+    {"fetch_id": "bigint", "url": "string", "fetched_at": "timestamp"},
+    key=tuple(ATTEMPT),
+    partition_by=(_day_of("fetched_at"),),
 )
 
-# How the downloads of each feed have gone.
+# How the downloads of each feed have gone. The three fetch ids say which attempts supplied the ETag and the times.
 SOURCE_HEALTH = Table(
     "source_health",
     {
@@ -196,7 +269,12 @@ SOURCE_HEALTH = Table(
         "last_success_at": "timestamp",
         "attempt_count": "bigint",
         "failure_count": "bigint",
+        "etag_fetch_id": "bigint",
+        "last_fetch_id": "bigint",
+        "success_fetch_id": "bigint",
     },
+    key=("url",),
+    partition_by=("url",),
 )
 
 TABLES = {
@@ -205,9 +283,12 @@ TABLES = {
         CVES,
         CPE_UPDATES,
         VULNERABLE_CPES,
+        CVE_ENTRIES,
         RANGE_CHANGES,
         CPE_DICTIONARY,
         SOURCES,
+        FETCH_OUTCOMES,
+        SNAPSHOT_VERDICTS,
         QUARANTINE,
         STRICT_FAULTS,
         APPLIED_FILES,
@@ -217,6 +298,7 @@ TABLES = {
         PRODUCT_REVISIONS,
         PRODUCT_ACTIVITY,
         PACKAGE_ALERTS,
+        COUNTED_ATTEMPTS,
         SOURCE_HEALTH,
     )
 }

@@ -1,8 +1,9 @@
 """Parquet tables that change together or not at all.
 
 Spark writes every change into a new folder, and nothing is ever overwritten. A small numbered file under
-`_commits` lists the folders that make up each table; publishing the next one is the only step that readers
-can see. A job that fails before then has changed nothing.
+`_commits` lists the folders of each partition of each table; publishing the next one is the only step that
+readers can see. A job that fails before then has changed nothing. Large tables are partitioned by a hash, so that
+a batch reads and rewrites only the partitions in which its rows fall.
 
 The file system must rename atomically, and a warehouse takes one writer at a time: a commit that another
 writer has overtaken fails.
@@ -13,29 +14,36 @@ import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmap.distributed.jobs import side_by_side
-from flawmap.distributed.rows import first_per_key, overlay
+from flawmap.distributed.rows import overlay
 from flawmap.filesystem import Folder
 from flawmap.storage.tables import Table
 
 _LOG = logging.getLogger(__name__)
 
-# A table is written whole again once this many upserts have piled up on it.
-MAX_PATCHES = 24
+# The partitions of a table when it is first written or compacted. By default there is one for each core.
+PARTITIONS_SETTING = "spark.flawmap.table.partitions"
+
+_PARTITION_COLUMN = "part"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The folders of a table: plain rows, and upserted rows that replace those with the same key."""
+    """The number of a table's partitions, and the folders of those that have rows."""
+
+    partitions: int
+    folders: list[str]
 
-    segments: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    def folders_in(self, partitions: Iterable[int] | None) -> list[str]:
+        """The folders of some partitions, or of all."""
+        wanted = set(range(self.partitions) if partitions is None else partitions)
+        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in wanted]
 
 
 @dataclass(frozen=True)
@@ -52,19 +60,20 @@ class Snapshot:
         return table.name in self.layouts
 
     def layout(self, table: Table) -> Layout:
-        """The table's folders. They change whenever the table is written."""
-        return self.layouts.get(table.name, Layout())
+        """The table's folders. They change whenever rows are written."""
+        return self.layouts.get(table.name) or self.warehouse.empty_layout(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
-        layout = self.layout(table)
-        rows = self.warehouse.read_folders(layout.segments, table.ddl)
-        if not layout.patches:
-            return rows
-        upserted = self.warehouse.read_folders(layout.patches, f"{table.ddl}, _version int")
-        if len(layout.patches) > 1:
-            upserted = first_per_key(upserted, table.key, -F.col("_version"))
-        return overlay(rows, upserted, table.key)
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[int]:
+        """The partitions of `table` in which `rows` fall. They need only the columns that it is partitioned by."""
+        return rows.agg(F.collect_set(table.partition(self.layout(table).partitions))).first()[0]
+
+    def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions; none if it was never written."""
+        return self.warehouse.read_folders(self.layout(table).folders_in(partitions), table.ddl)
+
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The partitions of `table` in which `rows` fall."""
+        return self.read(table, self.partitions_of(table, rows) if self.layout(table).folders else [])
 
 
 class Transaction:
@@ -73,41 +82,42 @@ class Transaction:
     def __init__(self, before: Snapshot) -> None:
         self.before = before
         self.marks = dict(before.marks)
-        self.layouts: dict[str, Layout] = {}
+        self.kept: dict[str, Layout] = {}
         self.writes: dict[str, DataFrame] = {}
 
     def will_have(self, table: Table) -> bool:
         """Whether the table exists once the changes so far are committed."""
-        return table.name in self.layouts or self.before.has(table)
+        return table.name in self.writes or self.before.has(table)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the table's only content."""
-        self._stage(table, Layout([self._new_folder(table, rows)]))
+    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[int] | None = None) -> None:
+        """Make `rows` the only content of the table, or of those `partitions`, in which they must all fall."""
+        if partitions is None:
+            self._stage(table, self.before.warehouse.empty_layout(table), rows)
+        else:
+            layout = self.before.layout(table)
+            dropped = set(layout.folders_in(partitions))
+            self._stage(table, replace(layout, folders=[name for name in layout.folders if name not in dropped]), rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, leaving the earlier ones as they are."""
-        layout = self.before.layout(table)
-        self._stage(table, replace(layout, segments=[*layout.segments, self._new_folder(table, rows)]))
+        self._stage(table, self.before.layout(table), rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace rows by the table's key, normally writing only those rows."""
-        layout = self.before.layout(table)
-        if not layout.segments or len(layout.patches) >= MAX_PATCHES:
-            self.replace(table, overlay(self.before.read(table), rows, table.key))
+        """Insert or replace rows by the table's key, rewriting the partitions in which they fall."""
+        if not self.before.layout(table).folders:
+            self.append(table, rows)
         else:
-            patch = self._new_folder(table, rows, f"{self.before.version + 1} AS _version")
-            self._stage(table, replace(layout, patches=[*layout.patches, patch]))
-
-    def _new_folder(self, table: Table, rows: DataFrame, *extra: str) -> str:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        self.writes[folder] = rows.selectExpr(*typed, *extra)
-        return folder
+            touched = self.before.partitions_of(table, rows)
+            self.replace(table, overlay(self.before.read(table, touched), rows, table.key), touched)
 
-    def _stage(self, table: Table, layout: Layout) -> None:
-        if table.name in self.layouts:
+    def _stage(self, table: Table, kept: Layout, rows: DataFrame) -> None:
+        if table.name in self.writes:
             raise ValueError(f"{table.name} is changed twice in one transaction")
-        self.layouts[table.name] = layout
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+        dealt = typed.withColumn(_PARTITION_COLUMN, table.partition(kept.partitions))
+        # Rebalancing gives each partition few files, and splits one that a hot key makes large.
+        self.writes[table.name] = dealt.hint("rebalance", _PARTITION_COLUMN) if kept.partitions > 1 else dealt
+        self.kept[table.name] = kept
 
 
 class Warehouse:
@@ -135,18 +145,23 @@ class Warehouse:
         """Collect changes, then write them side by side and commit them, unless anything fails."""
         change = Transaction(self.snapshot())
         yield change
-        if not change.writes and change.marks == change.before.marks:
-            return
-        side_by_side(self.spark, *(partial(self.write_folder, *write) for write in change.writes.items()))
-        self._commit(change)
+        if change.writes or change.marks != change.before.marks:
+            self._commit(change)
 
     def compact(self, tables: Iterable[Table]) -> None:
-        """Rewrite those of the tables that span several folders, with the same rows, into one each."""
+        """Rewrite those of the tables that several writes made, or whose number of partitions is out of date."""
         with self.transaction() as change:
             for table in tables:
                 layout = change.before.layout(table)
-                if len(layout.segments) + len(layout.patches) > 1:
-                    change.replace(table, change.before.read(table).hint("rebalance"))
+                writes = {folder.rpartition("/")[0] for folder in layout.folders}
+                if len(writes) > 1 or layout.partitions != self.empty_layout(table).partitions:
+                    rows = change.before.read(table)
+                    change.replace(table, rows if table.partition_by else rows.hint("rebalance"))
+
+    def empty_layout(self, table: Table) -> Layout:
+        """How a table is partitioned if it is written whole now."""
+        partitions = self.spark.conf.get(PARTITIONS_SETTING, str(self.spark.sparkContext.defaultParallelism))
+        return Layout(int(partitions) if table.partition_by else 1, [])
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: with the tables, so that the two cannot get separated."""
@@ -154,20 +169,26 @@ class Warehouse:
 
     def read_folders(self, folders: list[str], ddl: str) -> DataFrame:
         """The rows in some folders of the warehouse, or in none."""
-        if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
-        return self.spark.read.schema(ddl).parquet(*map(self.root.path, folders))
+        return self.root.read_parquet(folders, ddl)
 
     def write_folder(self, folder: str, rows: DataFrame) -> None:
-        """Write one new folder. No reader sees it before a commit lists it."""
-        rows.write.parquet(self.root.path(folder))
+        """Write one new folder, with a subfolder per partition. No reader sees those before a commit lists them."""
+        rows.write.partitionBy(_PARTITION_COLUMN).parquet(self.root.path(folder))
+
+    def _write(self, change: Transaction, name: str) -> Layout:
+        folder, kept = f"{name}/{uuid.uuid4().hex}", change.kept[name]
+        self.write_folder(folder, change.writes[name])
+        filled = [f"{folder}/{entry}" for entry in self.root.names(folder) if entry.startswith(f"{_PARTITION_COLUMN}=")]
+        return replace(kept, folders=kept.folders + filled)
 
     def _commit(self, change: Transaction) -> None:
-        tables = {name: asdict(layout) for name, layout in (change.before.layouts | change.layouts).items()}
+        written = side_by_side(self.spark, *(partial(self._write, change, name) for name in change.writes))
+        layouts = change.before.layouts | dict(zip(change.writes, written))
+        tables = {name: vars(layout) for name, layout in layouts.items()}
         draft = f"_commits/draft-{uuid.uuid4().hex}"
         self.root.write_text(draft, json.dumps({"tables": tables, "marks": change.marks}, indent=1))
         self.root.publish(draft, _commit_file(change.before.version + 1))
-        _LOG.info("commit %d changed %s", change.before.version + 1, ", ".join(change.layouts) or "no table")
+        _LOG.info("commit %d changed %s", change.before.version + 1, ", ".join(change.writes) or "no table")
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so the last one is found without listing them."""

@@ -17,7 +17,6 @@ def start_stream(
     name: str,
     handle: Callable[[DataFrame, int], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to `handle`, resuming where the warehouse's stream of this `name` last stopped.
 
@@ -27,7 +26,6 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .trigger(**trigger)
         .start()
@@ -40,7 +38,6 @@ def start_transactions(
     name: str,
     apply: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Like `start_stream`, with each batch applied exactly once: its number is committed with its changes."""
     mark = f"{name}.batch"
@@ -50,16 +47,15 @@ def start_transactions(
             if batch_id > change.marks.get(mark, -1):
                 apply(change, batch)
                 change.marks[mark] = batch_id
-            else:
-                # A stateful stream saves its state only when the batch is read to the end.
-                batch.write.format("noop").mode("append").save()
 
-    return start_stream(stream, warehouse, name, commit_once, interval, output_mode)
+    return start_stream(stream, warehouse, name, commit_once, interval)
 
 
-def append_unseen(change: Transaction, table: Table, rows: DataFrame) -> None:
-    """Append those of `rows`, which are distinct in the table's key, whose key it does not hold yet."""
+def append_unseen(change: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Append and return those of `rows`, which are distinct in the table's key, whose key it does not hold yet."""
     if change.before.has(table):
         rows = pin(rows)
-        rows = rows.join(narrow_to(change.before.read(table), rows.select(*table.key)), list(table.key), "left_anti")
+        known = narrow_to(change.before.read_around(table, rows), rows.select(*table.key))
+        rows = rows.join(known, list(table.key), "left_anti")
     change.append(table, rows)
+    return rows

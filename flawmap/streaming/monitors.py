@@ -1,23 +1,28 @@
 """Streams that watch: alerts on vulnerable packages, and the health of the feeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flawmap.columns import PRODUCT
 from flawmap.distributed.broadcasts import narrow_to
+from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.rows import stack
 from flawmap.functions.feeds import snapshot_etag, succeeded
 from flawmap.operators.packages import count_ranges
-from flawmap.storage.tables import PACKAGE_ALERTS, SOURCE_HEALTH, VULNERABLE_CPES
+from flawmap.storage.tables import COUNTED_ATTEMPTS, PACKAGE_ALERTS, SOURCE_HEALTH, VULNERABLE_CPES
 from flawmap.storage.warehouse import Transaction, Warehouse
 from flawmap.streaming.batches import append_unseen, start_transactions
 
+# The columns of `source_health` that follow the latest attempt to have one, by the id that remembers that attempt.
+_LATEST_VALUES = {"etag_fetch_id": "etag", "last_fetch_id": "last_update", "success_fetch_id": "last_success_at"}
+
 
 def start_package_alerts(packages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append one row to `package_alerts` for each package that the current `vulnerable_cpes` contains."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        ranges = narrow_to(change.before.read(VULNERABLE_CPES), batch.select(*PRODUCT).distinct())
+        ranges = narrow_to(change.before.read_around(VULNERABLE_CPES, batch), batch.select(*PRODUCT).distinct())
         vulnerable = count_ranges(batch, ranges, "repo", "package_name", "listed_at").where("range_count > 0")
         append_unseen(change, PACKAGE_ALERTS, vulnerable)
 
@@ -29,28 +34,28 @@ def start_source_health(
 ) -> StreamingQuery:
     """Keep `source_health` current from download attempts. `ledger` has the ETags known before them.
 
-    The stream's state is one row per feed and run of 64 fetch ids, with one bit for each attempt seen. Bits
-    and maxima ignore repeats and order, so there is no need for a watermark that would drop late rows.
+    The stream has no state. The attempts already counted are a table partitioned by day, so a batch looks up and
+    rewrites only its own days and feeds, and there is no need for a watermark that would drop late rows.
     """
-    bit = F.expr("shiftleft(1L, CAST(fetch_id & 63 AS int))")
-    moment = F.struct("fetch_id", "fetched_at")
-    runs = attempts.groupBy("url", F.shiftright("fetch_id", 6).alias("run")).agg(
-        F.bit_or(bit).alias("seen"),
-        F.bit_or(F.when(succeeded(), 0).otherwise(bit)).alias("failed"),
-        F.max(moment).alias("latest"),
-        F.max(F.when(succeeded(), moment)).alias("success"),
-        F.max(F.when(snapshot_etag().isNotNull(), F.struct("fetch_id", "etag"))).alias("tagged"),
-    )
-
-    def apply(change: Transaction, state: DataFrame) -> None:
-        health = state.groupBy("url").agg(
-            F.max("tagged")["etag"].alias("new_etag"),
-            F.max("latest")["fetched_at"].alias("last_update"),
-            F.max("success")["fetched_at"].alias("last_success_at"),
-            F.sum(F.bit_count("seen")).alias("attempt_count"),
-            F.sum(F.bit_count("failed")).alias("failure_count"),
+
+    def latest(fetch_id: str, value: str) -> Column:
+        return F.max(F.when(F.isnotnull(value), F.struct(fetch_id, value))).alias(f"_{value}")
+
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        unseen = pin(append_unseen(change, COUNTED_ATTEMPTS, batch.distinct()))
+        news = unseen.select(
+            "url",
+            snapshot_etag().alias("etag"),
+            F.col("fetched_at").alias("last_update"),
+            F.when(succeeded(), F.col("fetched_at")).alias("last_success_at"),
+            F.lit(1).alias("attempt_count"),
+            (~succeeded()).cast("int").alias("failure_count"),
+            *(F.col("fetch_id").alias(name) for name in _LATEST_VALUES),
         )
-        with_known = health.join(ledger.select("url", "etag"), "url", "left")
-        change.replace(SOURCE_HEALTH, with_known.withColumn("etag", F.coalesce("new_etag", "etag")))
+        earlier = stack(change.before.read_around(SOURCE_HEALTH, unseen), ledger.select("url", "etag"))
+        facts = stack(news, earlier.join(unseen.select("url").distinct(), "url", "left_semi"))
+        counts = [F.sum(name).alias(name) for name in ("attempt_count", "failure_count")]
+        health = facts.groupBy("url").agg(*counts, *(latest(*pair) for pair in _LATEST_VALUES.items()))
+        change.upsert(SOURCE_HEALTH, health.select("*", *(f"_{value}.*" for value in _LATEST_VALUES.values())))
 
-    return start_transactions(runs, warehouse, "source-health", apply, interval, output_mode="complete")
+    return start_transactions(attempts, warehouse, "source-health", apply, interval)

@@ -16,10 +16,15 @@ DEFAULT_DELIVERIES = 3
 
 
 def _limits(rows: DataFrame, order: str, count: int) -> list[int]:
-    """The greatest value of `order` in each part but the last, for at most `count` parts of similar size."""
+    """The upper limit of the integer `order` in each part but the last, for at most `count` parts of similar size.
+
+    Rows with two different values give at least two parts, however unevenly they are spread.
+    """
     shares = [part / count for part in range(1, count + 1)]
-    quantiles = rows.agg(F.percentile_approx(order, shares)).first()[0] or []
-    return sorted(set(quantiles))[:-1]
+    quantiles, lowest, highest = rows.agg(F.percentile_approx(order, shares), F.min(order), F.max(order)).first()
+    if lowest == highest:
+        return []
+    return sorted({min(max(quantile, lowest), highest - 1) for quantile in quantiles[:-1]})
 
 
 def _part_number(order: str, limits: list[int]) -> Column:

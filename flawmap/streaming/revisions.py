@@ -50,13 +50,14 @@ def start_product_activity(items: DataFrame, warehouse: Warehouse, interval: str
         dated = usable_matches(batch).withColumn("activity_date", utc_date("last_modified"))
         delivered = pin(dated.select(*PRODUCT_REVISIONS.columns).distinct())
         days = broadcast_if_small(delivered.select(*PRODUCT_ACTIVITY.key).distinct())
-        known = lookup(change.before.read(PRODUCT_REVISIONS), days, PRODUCT_ACTIVITY.key, "left_semi")
+        nearby = change.before.read_around(PRODUCT_REVISIONS, delivered)
+        known = lookup(nearby, days, PRODUCT_ACTIVITY.key, "left_semi")
         change.append(PRODUCT_REVISIONS, delivered.join(known, delivered.columns, "left_anti"))
 
         recount = stack(known, delivered).distinct()
         counts = recount.groupBy(*PRODUCT_ACTIVITY.key).agg(
             F.count("*").alias("revision_count"), F.count_distinct("cve_id").alias("cve_count")
         )
-        change.upsert(PRODUCT_ACTIVITY, counts)
+        change.upsert(PRODUCT_ACTIVITY, pin(counts))
 
     return start_transactions(items, warehouse, "product-activity", apply, interval)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flawmap.distributed.rows import stack
-from flawmap.functions.feeds import CPE_DICT, CVE_FEED, chosen_tiers
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED, TIERS, chosen_tiers
 from flawmap.operators.feeds import select_feeds
 from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
 from flawmap.plans.update import FaultyCycleError, apply_update, first_fault
@@ -18,6 +17,8 @@ from flawmap.storage.tables import STRICT_FAULTS
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.batches import start_stream
 
+DELIVERIES_PER_BATCH = 100
+
 
 def start_updater(
     warehouse: Warehouse,
@@ -27,17 +28,18 @@ def start_updater(
     options: UpdateOptions = DEFAULT_OPTIONS,
     as_of_year: int | None = None,
     follow_log: bool = True,
+    max_deliveries: int = DELIVERIES_PER_BATCH,
 ) -> StreamingQuery:
     """Start a stream that applies newly landed files and attempts, one update pass per batch.
 
-    `tiers` (`slow`, `fast`, `dict`) add up; without any, everything that lands is applied. `as_of_year` is
+    `tiers` (`slow`, `fast`, `dict`) add up; with all or none, everything that lands is applied. `as_of_year` is
     the last yearly feed, by default the current year. Turn `follow_log` off if the downloader keeps no log
     of attempts. A batch that is offered again changes nothing, since a pass skips the files it knows.
+
+    The stream carries only the names of deliveries, so no batch splits a snapshot. A continuous run takes
+    `max_deliveries` of them at a time. A single run takes all at once, and so changes nothing if it fails.
     """
-    selection = chosen_tiers(tiers) if tiers else []
-    stream = landing.files(selection, streaming=True)
-    if follow_log:
-        stream = stack(stream, landing.attempts(streaming=True))
+    selection = [] if len(chosen_tiers(tiers)) == len(TIERS) else chosen_tiers(tiers)
 
     def selected(rows: DataFrame) -> DataFrame:
         if not selection:
@@ -46,17 +48,16 @@ def start_updater(
         return select_feeds(rows, last_year, selection, landing.names).select(*rows.columns)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            documents = {
-                source_type: selected(landing.documents(source_type, batch))
-                for source_type in batch.agg(F.collect_set("source_type")).first()[0]
-            }
-            attempts = selected(batch.where("source_type IS NULL")) if follow_log else None
-            apply_update(warehouse, documents.get(CVE_FEED), documents.get(CPE_DICT), attempts, options)
-        finally:
-            batch.unpersist()
+        deliveries = [row.delivery for row in batch.collect()]
+        files = selected(landing.files(deliveries))
+        by_type = {
+            source_type: files.where(F.col("source_type") == source_type)
+            for source_type in files.agg(F.collect_set("source_type")).first()[0]
+        }
+        attempts = selected(landing.attempts(deliveries)) if follow_log else None
+        apply_update(warehouse, by_type.get(CVE_FEED), by_type.get(CPE_DICT), attempts, options)
 
+    stream = landing.follow(max_deliveries if interval else None)
     return start_stream(stream, warehouse, "-".join(["updater", *selection]), update, interval)
 
 
@@ -68,6 +69,7 @@ def run_updater(
     options: UpdateOptions = DEFAULT_OPTIONS,
     as_of_year: int | None = None,
     follow_log: bool = True,
+    max_deliveries: int = DELIVERIES_PER_BATCH,
 ) -> None:
     """Run `start_updater` to its end: once over what has landed or, with an `interval`, until stopped.
 
@@ -75,7 +77,8 @@ def run_updater(
     """
     earlier_report = warehouse.snapshot().layout(STRICT_FAULTS)
     try:
-        start_updater(warehouse, landing, tiers, interval, options, as_of_year, follow_log).awaitTermination()
+        updater = start_updater(warehouse, landing, tiers, interval, options, as_of_year, follow_log, max_deliveries)
+        updater.awaitTermination()
     except StreamingQueryException as failure:
         # Spark passes on only the text of a batch's error, but a strict stop also leaves its report.
         if warehouse.snapshot().layout(STRICT_FAULTS) == earlier_report:

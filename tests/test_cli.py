@@ -1,4 +1,5 @@
 import gzip
+import re
 
 import pytest
 
@@ -35,10 +36,10 @@ def test_downloads_are_landed_and_applied_under_the_publishers_names(spark, ware
     sound, empty = tmp_path / "first download.gz", tmp_path / "second download.gz"
     sound.write_bytes(gzip.compress(feed_body(item("A", 1, match(end_including="2"))).encode()))
     empty.touch()
-    landing, url = str(tmp_path / "landing"), "https://mirror.example/nvdcve-1.1-modified.json.gz"
+    landing, url = str(tmp_path / "landing"), "https://mirror.example/json/cve/1.1/nvdcve-1.1-modified.json.gz"
     main(["--feed-names", "nvd", "land", landing, url, str(sound), "--etag", "e1"])
-    main(["--feed-names", "nvd", "land", landing, url, str(empty)])
-    main(["--feed-names", "nvd", "land", landing, url, "--status", "503", "--etag", "junk"])
+    (tmp_path / "attempts").write_text(f"{url}\t200\t\t{empty}\n{url}\t503\tjunk\t\n")
+    main(["--feed-names", "nvd", "land", landing, "--list", str(tmp_path / "attempts")])
     update = ["--feed-names", "nvd", "update", landing, warehouse.root.uri, "--once", "--tier", "fast"]
     with pytest.raises(SystemExit, match="rolled back: file .* broken_file"):
         main([*update, "--strict"])
@@ -47,6 +48,16 @@ def test_downloads_are_landed_and_applied_under_the_publishers_names(spark, ware
     assert warehouse.read(SOURCES).select("url", "etag", "total_updates").collect() == [(url, "e1", 1)]
     assert warehouse.read(QUARANTINE).select("reasons").collect() == [(["broken_file"],)]
 
-    never_fetched = url.replace("modified", "2002")
-    main(["--feed-names", "nvd", "due", warehouse.root.uri, never_fetched])
-    assert capsys.readouterr().out == f"{never_fetched}\t\n"
+    due = ["--feed-names", "nvd", "due", warehouse.root.uri, "--base-url", "https://mirror.example/", "--tier", "fast"]
+    main(due)
+    assert capsys.readouterr().out == ""
+    main([*due, "--as-of", "2999-01-01T00:00Z"])
+    assert capsys.readouterr().out == f"{url}\te1\n"
+    main(["outcomes", warehouse.root.uri])
+    assert re.findall("bad_status|broken|updated", capsys.readouterr().out) == ["bad_status", "broken", "updated"]
+
+
+def test_every_feed_of_the_calendar_is_due_for_a_new_warehouse(warehouse, capsys):
+    main(["due", warehouse.root.uri, "--as-of", "2003-12-31T23:30-01:00"])
+    paths = [*(f"cve/cve-{stem}.json.gz" for stem in (2002, 2003, 2004, "modified")), "cpe/cpe-dictionary.xml.gz"]
+    assert capsys.readouterr().out == "".join(f"https://feeds.example/{path}\t\n" for path in paths)

@@ -77,9 +77,31 @@ def integrity(folder):
         yield *snapshot, len(files), len(broken), min(broken, default=None), sum(map(len, filter(None, files.values())))
 
 
-def ledger(folder):
+def changes_by_fetch(folder):
     changes = Counter(row["fetch_id"] for row in sql(folder, "SELECT fetch_id FROM accepted WHERE NOT unpacked"))
     changes.update({fetch_id: len(keys) for (fetch_id, _), keys in whole_snapshots(folder).items()})
+    return changes
+
+
+def outcomes(folder):
+    changes, broken = changes_by_fetch(folder), Counter()
+    for _, fetch_id, _, broken_count, *_ in integrity(folder):
+        broken[fetch_id] += broken_count
+    etags = {row["url"]: row["etag"] for row in table_rows(folder, "stored_sources")}
+    for attempt in sorted(table_rows(folder, "fetch_log"), key=lambda row: row["fetch_id"]):
+        fetch_id, url, status = attempt["fetch_id"], attempt["url"], attempt["http_status"]
+        if status != 200:
+            outcome = "not_modified" if status == 304 else "bad_status"
+        elif fetch_id not in broken or broken[fetch_id]:
+            outcome = "broken" if fetch_id in broken else "no_files"
+        else:
+            outcome = "updated" if changes[fetch_id] else "unchanged"
+            etags[url] = etags.get(url) if attempt["etag"] is None else attempt["etag"]
+        yield fetch_id, url, status, outcome, changes[fetch_id], etags.get(url)
+
+
+def ledger(folder):
+    changes = changes_by_fetch(folder)
     feeds = {row["url"]: tuple(row.values()) for row in table_rows(folder, "stored_sources")}
     for attempt in sorted(table_rows(folder, "fetch_log"), key=lambda row: row["fetch_id"]):
         url, etag, _, total, _ = feeds.get(attempt["url"], (attempt["url"], None, None, 0, None))
@@ -109,6 +131,7 @@ EXPECTED = {
     "feed_file_integrity": integrity,
     "source_state_merge": ledger,
     "full_update_run": table_sizes,
+    "update_outcome_report": outcomes,
 }
 
 

@@ -4,7 +4,7 @@ import re
 
 from flawmap.distributed.broadcasts import MAX_BROADCAST_BYTES_SETTING, broadcast_if_small, narrow_to
 from flawmap.operators.screening import screen_feed_files
-from flawmap.queries import items, products, ranges
+from flawmap.queries import estimates, items, products, ranges
 from flawmap.session import derive_session
 from flawmap.sources.archive import read_cve_items, read_table
 
@@ -39,6 +39,11 @@ def test_top_products_are_limited_before_the_shuffle(spark, archives):
     assert "row_number(), 10, Partial" in plan(products.top_products_by_year(spark, archives["sample"]))
 
 
+def test_hot_products_are_shuffled_by_item_and_not_by_match(spark, archives):
+    keys = re.findall(r"hashpartitioning\((.*)\), ENSURE", plan(estimates.approx_hot_products(spark, archives["sample"])))
+    assert [re.sub(r"#\d+L?", "", key) for key in keys] == ["item_id, products, 8"]
+
+
 def test_keys_are_broadcast_only_below_the_limit(spark):
     session = derive_session(spark, {MAX_BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     table, few, many = session.range(10_000), session.range(10), session.range(1_000)

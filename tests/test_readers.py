@@ -1,15 +1,17 @@
 """The documents here are made up for the tests, and the broken ones are corrupted on purpose."""
 
 import gzip
-from pathlib import Path
+import io
+import json
 
 import pytest
 
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED
 from flawmap.operators.screening import screen_feed_files
+from flawmap.sources import downloads
 from flawmap.sources.cpe_xml import open_dictionaries, read_dictionary_entries
 from flawmap.sources.cve_json import open_feeds, read_feed_items
-from flawmap.sources.downloads import read_in_parts
+from flawmap.sources.downloads import BROKEN_FILE_ERRORS, split_download
 from flawmap.sources.landing import LandingZone
 from tests.support import frames
 from tests.support.records import (
@@ -42,6 +44,7 @@ def test_a_feed_is_intact_only_as_one_complete_object_with_an_item_array(spark):
     foreign = [None, "null", "{}", "[]", f"[{whole}]", '{"CVE_Items": null}', '{"CVE_Items": {}}', '{"cve_items": []}']
     lenient = ["{'CVE_Items': []}", '{"CVE_Items": [], "x": NaN}', '{"CVE_Items": [{},]}', '{"CVE_Items": ""}']
     trailing = [whole + tail for tail in (whole, f",{whole}", "}", "]}", "x", ",")]
+    trailing += [whole + tail for tail in ('],"x":[1', '],"closed":true}', ",{}]}", f'],"parts":[{whole}')]
     assert intact_bodies(open_feeds(files(spark, *intact, *cut, *foreign, *lenient, *trailing))) == intact
 
 
@@ -66,7 +69,8 @@ def test_a_dictionary_is_intact_only_as_well_formed_xml_with_the_right_root(spar
     cut = [whole[:length] for length in range(len(whole))]
     foreign = [None, "<html><cpe-item/></html>", "<a><cpe-list/></a>", "x<cpe-list/>", f" {whole}"]
     malformed = [f"<cpe-list>{inner}</cpe-list>" for inner in ("&", "&x;", "<a></b>", "<a b=1/>", '<a b="" b=""/>')]
-    trailing = [whole + tail for tail in ("x", "<a/>", "<cpe-list/>", "</file>", whole)]
+    trailing = [whole + tail for tail in ("x", "<a/>", "<cpe-list/>", "</file>", "<closed>true</closed>", whole)]
+    foreign += ["<CPE-LIST/>", '<!DOCTYPE a [<!ENTITY x "&y;&y;"><!ENTITY y "z">]><cpe-list>&x;</cpe-list>']
     assert intact_bodies(open_dictionaries(files(spark, *intact, *cut, *foreign, *malformed, *trailing))) == intact
 
 
@@ -78,6 +82,13 @@ def test_entries_are_the_roots_children_with_attributes_verbatim(spark):
     assert [tuple(row) for row in rows] == [(" a&é ", "", 1), (None, None, None)]
 
 
+def test_declared_entities_are_decoded_and_names_match_in_their_case(spark):
+    body = """<!DOCTYPE cpe-list [<!ENTITY v 'ac"me&#33;'> <!ENTITY more "<cpe-item name='marked'/>">]>
+        <cpe-list><cpe-item name="&v; NAME=x"/><CPE-ITEM name="loud"></CPE-ITEM><cpe-item NAME="loud"/>&more;</cpe-list>"""
+    read = read_dictionary_entries(files(spark, body)).orderBy("entry_pos")
+    assert [row.legacy_name for row in read.collect()] == ['ac"me! NAME=x', None, "marked"]
+
+
 def test_landed_documents_read_back_once_each(spark, tmp_path):
     landing = LandingZone(spark, str(tmp_path / "landing zone 100%"))
     feeds = frames.documents(spark, document(1, "é\n\U0001f600"), document(-2, ""), document(3, "x", url="odd url"))
@@ -95,13 +106,11 @@ def test_a_damaged_gzip_file_is_reported_without_a_body(spark, tmp_path):
     cut.write_bytes(cut.read_bytes()[:-4])
     plain.write_text("Back soon")
     binary.write_bytes(gzip.compress(b"\xff"))
-    assert [row.body is None for row in landing.documents(CVE_FEED).orderBy("file_id").collect()] == [1, 1, 1, 0]
+    assert sorted(row.body is None for row in landing.documents(CVE_FEED).collect()) == [0, 1, 1, 1]
 
 
-def test_files_of_other_tiers_are_not_opened(spark, tmp_path):
-    landing = LandingZone(spark, str(tmp_path))
-    landing.deliver(frames.documents(spark, document(1, ""), document(2, "", url=yearly_url(2020))), CVE_FEED)
-    assert [Path(row.path).name for row in landing.files(["slow", "dict"]).collect()] == ["slow_2_2.json.gz"]
+def split(text, source_type, part_size=7):
+    return [part.decode() for part in split_download(io.BytesIO(gzip.compress(text.encode())), source_type, part_size)]
 
 
 @pytest.mark.parametrize(
@@ -117,13 +126,23 @@ def test_files_of_other_tiers_are_not_opened(spark, tmp_path):
     ],
     ids=[CVE_FEED, CPE_DICT],
 )
-def test_a_download_is_split_into_the_same_records_or_refused_whole(spark, tmp_path, source_type, body, read, column):
-    def parts(text):
-        path = tmp_path / f"{len(text)}.gz"
-        path.write_bytes(gzip.compress(text.encode()))
-        return [row.body for row in read_in_parts(spark, str(path), source_type, 7).orderBy("part_no").collect()]
-
-    small = parts(body)
+def test_a_download_is_split_into_the_same_records_or_refused(spark, source_type, body, read, column):
+    small = split(body, source_type)
     assert len(small) == 72
     assert dicts(read(files(spark, *small)).select(column)) == dicts(read(files(spark, body)).select(column))
-    assert parts(body[:-12]) == parts("<html/>") == parts("[]") == [None]
+    for broken in (body[:-12], "<html/>", "[]", ""):
+        with pytest.raises(BROKEN_FILE_ERRORS):
+            split(broken, source_type)
+
+
+def test_a_feed_is_read_alike_wherever_its_reads_end(monkeypatch):
+    items = [-1.5e30, "é\\\"\U0001f600" * 9, None, {"CVE_Items": [True, {}]}, 12345678901234567890123]
+    body = json.dumps({"before": items, "CVE_Items": items, "after": 1.5}, indent=1)
+    for size in range(1, 40):
+        monkeypatch.setattr(downloads, "_READ_CHARACTERS", size)
+        assert [json.loads(part)["CVE_Items"] for part in split(body, CVE_FEED, 3)] == [items[:3], items[3:]]
+    assert split('{"CVE_Items": []}', CVE_FEED) == ['{"CVE_Items":[]}']
+    lenient = ['{"CVE_Items": [1,]}', '{"CVE_Items": [NaN]}', '{"CVE_Items": {}}', '{1: 2, "CVE_Items": []}', f"{body}x"]
+    for broken in (*lenient, *(body[:length] for length in range(len(body)))):
+        with pytest.raises(BROKEN_FILE_ERRORS):
+            split(broken, CVE_FEED)

@@ -97,8 +97,7 @@ def test_a_second_pass_over_the_same_input_changes_no_table(spark, warehouse):
     apply_update(warehouse, **inputs)
     second = warehouse.snapshot()
 
-    assert second.layouts | {SOURCES.name: None} == first.layouts | {SOURCES.name: None}
-    assert bag(second.read(SOURCES)) == bag(first.read(SOURCES))
+    assert second == first
     quarantined = {(row.source_type, row.file_id, row.record_pos): row for row in second.read(QUARANTINE).collect()}
     assert {place: row.reasons for place, row in quarantined.items()} == {
         ("cve_feed", 1, 1): ["missing_id"],

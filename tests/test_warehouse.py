@@ -3,11 +3,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flawmap.storage import warehouse as storage
+from flawmap.session import derive_session
 from flawmap.storage.tables import Table
+from flawmap.storage.warehouse import PARTITIONS_SETTING, Warehouse
 from tests.support.results import bag
 
-STATE = Table("state", {"id": "int", "value": "string"}, key=("id",))
+STATE = Table("state", {"id": "int", "value": "string"}, key=("id",), partition_by=("id",))
 LOG = Table("log", {"id": "int", "value": "string"})
 
 
@@ -35,22 +36,28 @@ def test_upserts_replace_by_key_and_earlier_commits_stay_readable(warehouse):
     assert bag(warehouse.snapshot(2).read(STATE)) == Counter([(1, "a"), (2, "b"), (3, "b")])
 
 
-def test_patches_are_folded_in_once_they_pile_up_and_by_compaction(warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
-    patches = []
-    for number in range(5):
-        commit(warehouse, (number % 2, str(number)))
-        patches.append(len(warehouse.snapshot().layout(STATE).patches))
-    assert patches == [0, 1, 2, 0, 1]
+def partitioned(warehouse, count):
+    return Warehouse(derive_session(warehouse.spark, {PARTITIONS_SETTING: str(count)}), warehouse.root.uri)
 
+
+def test_an_upsert_rewrites_only_its_partition_and_compaction_keeps_the_rows(warehouse):
+    commit(partitioned(warehouse, 5), *((number, "a") for number in range(50)))
+    first = set(warehouse.snapshot().layout(STATE).folders)
+    commit(partitioned(warehouse, 2), (7, "b"))
     before = warehouse.snapshot()
-    warehouse.compact([STATE, LOG])
-    for table in (STATE, LOG):
-        layout = warehouse.snapshot().layout(table)
-        assert (len(layout.segments), layout.patches) == (1, [])
+    assert (len(first), len(first & set(before.layout(STATE).folders))) == (5, 4)
+
+    partitioned(warehouse, 2).compact([STATE, LOG])
+    for table, folders in ((STATE, 2), (LOG, 1)):
+        assert len(warehouse.snapshot().layout(table).folders) == folders
         assert bag(warehouse.read(table)) == bag(before.read(table))
 
 
+def test_appending_no_rows_lists_no_folder(warehouse):
+    commit(warehouse)
+    assert warehouse.snapshot().has(LOG) and warehouse.snapshot().layout(LOG).folders == []
+
+
 def test_one_failed_write_leaves_every_table_as_it_was(warehouse):
     commit(warehouse, (1, "a"))
     with pytest.raises(Exception, match="disk full"), warehouse.transaction() as change:
