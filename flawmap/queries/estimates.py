@@ -35,7 +35,7 @@ def approx_delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_hot_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products with at least half a percent of all delivered usable matches."""
-    return sketches.hot_products(usable_matches(read_cve_items(spark, folder)))
+    return sketches.hot_products(read_cve_items(spark, folder))
 
 
 def _described_cves(spark: SparkSession, folder: str, *columns: Column | str) -> DataFrame:
