@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from flawmap.distributed.checkpoints import pin
 from flawmap.functions.text import words
 
-# Severity follows from the kind of flaw and its impact, which many summaries share; rarer words are names.
-_MIN_SHARE_OF_SUMMARIES = 0.01
-_MAX_VOCABULARY = 1 << 16
+# Every word is hashed to one of so many features, however rare it is.
+_FEATURES = 1 << 16
+# The penalty on the weights is fixed while the evidence grows with the examples. So a word needs the same number of
+# sightings to count, whatever else the examples hold.
+_PENALTY = 10.0
 
 
 def _with_tokens(cves: DataFrame) -> DataFrame:
-    """Every summary gets the empty token too, so that the vocabulary is never empty."""
-    return cves.withColumn("tokens", F.array_append(words("summary"), ""))
+    return cves.withColumn("tokens", words("summary"))
 
 
 def predict_severity(rated: DataFrame, pending: DataFrame) -> DataFrame:
@@ -26,14 +27,15 @@ def predict_severity(rated: DataFrame, pending: DataFrame) -> DataFrame:
     Both are null if no CVE in `rated` has a `severity`.
     """
     examples = pin(_with_tokens(rated.where("severity IS NOT NULL")).select("tokens", "severity"))
-    if examples.isEmpty():
+    count = examples.count()
+    if not count:
         return pending.selectExpr("cve_id", "string(NULL) AS predicted_severity", "double(NULL) AS confidence")
 
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, minDF=_MIN_SHARE_OF_SUMMARIES, vocabSize=_MAX_VOCABULARY
-    )
+    vectorizer = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=_FEATURES)
     indexer = StringIndexer(inputCol="severity", outputCol="label", stringOrderType="alphabetAsc")
-    regression = LogisticRegression(family="multinomial", regParam=0.03, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(
+        family="multinomial", regParam=_PENALTY / count, standardization=False, maxIter=40, tol=1e-4
+    )
     model = Pipeline(stages=[indexer, vectorizer, regression]).fit(examples)
 
     severities = F.lit(model.stages[0].labels)

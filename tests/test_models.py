@@ -74,6 +74,15 @@ def test_models_cope_with_no_examples_and_with_a_single_label(spark, archives):
     assert {row.revision_chance for row in before_any_item.collect()} == {0.0}
 
 
+@pytest.mark.parametrize("ordinary", [10_000, 20_000])
+def test_a_rare_telling_word_counts_however_many_other_examples_there_are(spark, ordinary):
+    rated = spark.range(ordinary + 150).selectExpr(
+        "if(id < 150, 'a wormable flaw', 'a flaw') AS summary", "if(id < 150, 'CRITICAL', 'LOW') AS severity"
+    )
+    pending = spark.createDataFrame([("A", "a wormable flaw"), ("B", "a flaw")], "cve_id string, summary string")
+    assert [row.predicted_severity for row in predict_severity(rated, pending).collect()] == ["CRITICAL", "LOW"]
+
+
 def test_ranges_are_read_from_the_usual_phrases_anywhere_in_a_summary(spark):
     cases = {
         "A flaw in Tool before 1.2.3.": [(None, "1.2.3", False, True)],
@@ -164,6 +173,9 @@ def test_suspicious_snapshots_are_held_back_and_normal_ones_pass(spark):
     }
     assert {row.fetch_id for row in without_held(items, assessment).select("fetch_id").collect()} == set(range(1, 7))
 
+    so_far = assess_snapshots(items.where("fetch_id <= 7"), entries.limit(0), frames.table(spark, "fetch_log", []), cves)
+    assert_same_rows(dicts(so_far), dicts(assessment.where("fetch_id <= 7")))
+
 
 @pytest.mark.parametrize("query, archive", [("feed_anomaly_detection", "sample")])
 def test_few_ordinary_snapshots_are_held(answer, query, archive):
