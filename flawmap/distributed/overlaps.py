@@ -1,8 +1,9 @@
-"""Sets that overlap, found exactly but without listing all pairs of sets that share an element.
+"""Sets that overlap, found without listing all pairs of sets that share an element.
 
 The input of both functions has distinct `(owner, element)` rows of text: the set of `owner` holds `element`.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,12 @@ from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
 from flawmap.distributed.scans import count_before, scan
 
+# The rows of one key that a task pairs up. An element in more prefixes than this is popular.
+_TILE_ROWS = 128
+# A band catches a pair on the threshold once in so many tries, and the bands together miss one such pair in 55.
+_BAND_ODDS = 16
+_BANDS = 4 * _BAND_ODDS
+
 
 def _with_sizes(members: DataFrame) -> DataFrame:
     """Add `set_size`, the elements of the owner, and `popularity`, the owners of the element."""
@@ -52,34 +59,83 @@ def links_by_two_elements(members: DataFrame) -> DataFrame:
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """All pairs of owners, `a < b`, whose Jaccard `similarity` is at least `threshold`, with `shared_count`.
+    """Pairs of owners, `a < b`, whose Jaccard `similarity` is at least `threshold`, with their `shared_count`.
 
-    With the elements of each set ordered rarest first, two such sets must share one of their first few
-    elements (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Only those are
-    joined, so popular elements produce no candidates. Every candidate is then counted exactly.
+    Identical sets are searched as one. With the elements of each set ordered rarest first, two similar sets must
+    share one of their first few (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    Those are joined, which misses nothing, unless the element is popular. Sets with such an element meet by MinHash
+    bands instead, which miss under 2% of the pairs that have only popular elements in common, and never identical
+    sets. Every candidate is counted exactly.
     """
-    sized = _with_sizes(members).where(F.col("set_size") >= min_size)
-    ordered = scan(sized, ["owner"], ["popularity", "element"], rarer=count_before())
-    shared = pin(
-        ordered.where("popularity > 1").selectExpr("owner", "element", "set_size", "set_size - rarer AS left")
+    members = pin(members.toDF("owner", "element"))
+    digest = F.struct(F.count("*").alias("set_size"), *(F.bit_xor(F.xxhash64("element", F.lit(n))) for n in range(2)))
+    sets = pin(members.groupBy("owner").agg(digest.alias("digest")).where(F.col("digest.set_size") >= min_size))
+    firsts = pin(sets.groupBy("digest").agg(F.min("owner").alias("first"), F.count("*").alias("twins")))
+    distinct = lookup(members, firsts.select(F.col("first").alias("owner")), ["owner"], "left_semi")
+
+    identical = firsts.where("twins > 1").selectExpr("first AS a", "first AS b", "digest.set_size", "1D")
+    linked = _similar_distinct_sets(distinct, threshold).union(identical)
+    twins = lookup(sets, firsts, ["digest"], "inner")
+    left = lookup(linked, twins.selectExpr("first AS a", "owner AS one"), ["a"], "inner")
+    pairs = _tiled_join(left, twins.selectExpr("first AS b", "owner AS other"), "b", "one")
+    return pairs.where("a != b OR one < other").selectExpr(
+        "least(one, other) AS a", "greatest(one, other) AS b", "shared_count", "similarity"
     )
 
-    def side(name: str, least_share: Fraction) -> DataFrame:
-        leading = shared.where(_at_least(F.col("left"), least_share, F.col("set_size")))
-        return leading.select(
-            "element", F.struct("set_size", "owner").alias(name), F.col("left").alias(f"{name}_left")
-        )
+
+def _tiled_join(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
+    """An inner join in which many rows on both sides may share a key.
+
+    Adaptive execution splits by input size, which says nothing of such output. So a key's left rows are dealt into
+    tiles by `spread`, and each tile gets a copy of its right rows.
+    """
+    left = pin(left)
+    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"))
+    dealt = lookup(left, tiles, [key], "inner").withColumn("tile", F.pmod(F.xxhash64(spread), "tiles"))
+    copied = lookup(right, tiles, [key], "inner").withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
+    return dealt.drop("tiles").join(copied.drop("tiles"), [key, "tile"])
+
+
+def _band_keys(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """`(member, band)` for each MinHash band that a set has in common with another."""
+    width = max(1, math.floor(math.log(_BAND_ODDS) / -math.log(min(threshold, 0.75)) + 1e-9))
+    least = [F.min(F.xxhash64("seeded", F.lit(slot))) for slot in range(width)]
+    keys = pin(
+        members.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .withColumn("seeded", F.xxhash64("element", "number"))
+        .groupBy("set_size", "owner", "number")
+        .agg(F.xxhash64(*least).alias("band"))
+        .select(F.struct("set_size", "owner").alias("member"), "band")
+    )
+    return pin(lookup(keys, keys.groupBy("band").count().where("count > 1"), ["band"], "left_semi"))
+
+
+def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+    ordered = scan(_with_sizes(members), ["owner"], ["popularity", "element"], rarer=count_before())
+    shared = pin(ordered.where("popularity > 1").withColumn("left", F.expr("set_size - rarer")))
+    prefixes = shared.where(_at_least(F.col("left"), threshold, F.col("set_size")))
+    smallest = prefixes.groupBy("element").agg(F.min("set_size").alias("smallest"))
+    # If an element is the rarest that two sets share, their overlap lies among it and the less rare ones.
+    within_reach = _at_least(F.col("left"), threshold / (1 + threshold), F.col("set_size") + F.col("smallest"))
+    prefixes = pin(lookup(prefixes, smallest, ["element"], "inner").where(within_reach))
+    popular = pin(prefixes.groupBy("element").count().where(F.col("count") > _TILE_ROWS))
+
+    def side(name: str) -> DataFrame:
+        columns = F.struct("set_size", "owner").alias(name), F.col("left").alias(f"{name}_left")
+        return lookup(prefixes, popular, ["element"], "left_anti").select("element", *columns)
 
     def qualifies(overlap: Column) -> Column:
         return _at_least(overlap, threshold, F.col("small.set_size") + F.col("large.set_size") - overlap)
 
-    candidates = (
-        lookup(side("large", threshold), side("small", 2 * threshold / (1 + threshold)), ["element"], "inner")
-        .where((F.col("small") < F.col("large")) & qualifies(F.least("small_left", "large_left")))
-        .select("small", "large")
-        .distinct()
-    )
-    held = shared.select("owner", "element")
+    sharing = lookup(side("large"), side("small"), ["element"], "inner")
+    candidates = sharing.where(qualifies(F.least("small_left", "large_left"))).select("small", "large")
+    if not popular.isEmpty():
+        crowded = lookup(prefixes, popular, ["element"], "left_semi").select("owner", "set_size").distinct()
+        bands = _band_keys(lookup(members, crowded, ["owner"], "inner"), threshold)
+        met = _tiled_join(*(bands.withColumnRenamed("member", name) for name in ("small", "large")), "band", "small")
+        candidates = candidates.union(met.where(qualifies(F.col("small.set_size"))).select("small", "large"))
+
+    held, candidates = shared.select("owner", "element"), candidates.where("small < large").distinct()
     in_small = lookup(candidates.withColumn("owner", F.col("small.owner")), held, ["owner"], "inner")
     in_both = lookup(in_small.withColumn("owner", F.col("large.owner")), held, ["owner", "element"], "left_semi")
     return (
@@ -87,8 +143,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         .agg(F.count("*").alias("shared_count"))
         .where(qualifies(F.col("shared_count")))
         .selectExpr(
-            "least(small.owner, large.owner) AS a",
-            "greatest(small.owner, large.owner) AS b",
+            "small.owner AS a",
+            "large.owner AS b",
             "shared_count",
             "shared_count / (small.set_size + large.set_size - shared_count) AS similarity",
         )

@@ -174,3 +174,14 @@ def test_elements_that_everyone_has_are_not_expanded_into_pairs(spark):
     frame = spark.range(50_000).selectExpr("string(id)", elements)
     assert links_by_two_elements(frame).count() == 50_000
     assert similar_sets(frame, Fraction(1, 2)).isEmpty()
+
+
+def test_sets_of_popular_elements_meet_by_bands_and_twins_are_never_missed(spark):
+    sets = {owner: elements for owner, elements in random_sets(8, 1500, 24, 9).items() if len(elements) > 4}
+    sets |= {f"twin{number}": {"x", "y"} for number in range(300)}
+    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
+    expected = Counter((a, b, shared, shared / union) for a, b, shared, union in overlaps if 2 * shared >= union)
+    found = bag(similar_sets(members(spark, sets), Fraction(1, 2)))
+    different = [pair for pair in expected if pair[3] < 1]
+    assert found <= expected and set(expected - found) <= set(different)
+    assert len(expected - found) < 0.03 * len(different)
