@@ -24,6 +24,7 @@ SNAPSHOT = ["source_type", *ATTEMPT]
 # The least variation assumed, however steady a feed has been: of its size in log terms, and of a share.
 _MIN_SIZE_DEVIATION = 0.04
 _MIN_SHARE_DEVIATION = 0.02
+_MARKED_DROP = HOLD_FROM_DEVIATIONS * _MIN_SIZE_DEVIATION
 
 # Before anything is known, a share is expected to be this, give or take as much. It counts like one snapshot.
 _FIRST_GUESS = 0.05
@@ -59,25 +60,30 @@ def profile_snapshots(screened: Mapping[str, DataFrame], cves: DataFrame) -> Dat
 def _with_shrinkage(profiles: DataFrame, cves: DataFrame, names: FeedNames) -> DataFrame:
     """Add `usual_size` and `shrinkage`, the deviations by which a snapshot falls short of it.
 
-    The usual size is the geometric mean of the feed's earlier snapshots. For the first snapshot of a yearly
-    feed, it is the number of known CVEs with that year in their id.
+    The usual size is the geometric mean of the feed's earlier snapshots, without those that were themselves much
+    smaller than the ones before, so that one shrunken snapshot does not excuse the next. For the first snapshot of
+    a yearly feed, it is the number of known CVEs with that year in their id.
     """
     feed, log_size = ["source_type", "url"], F.log(F.greatest("size", F.lit(1)))
     ordered = scan(profiles, feed, ["fetch_id"], earlier=count_before(), logs=sum_before(log_size))
+    growth = log_size - F.try_divide("logs", "earlier")
+    # How much a feed's size wobbles is learned from its earlier snapshots that did not shrink at all.
+    samples = {
+        "level": F.when(F.coalesce(growth, F.lit(0)) > -_MARKED_DROP, log_size),
+        "wobble": F.when(growth >= 0, growth**2),
+    }
+    folds = {name: sum_before(value) for name, value in samples.items()}
+    folds |= {f"{name}_samples": sum_before(value.isNotNull().cast("int")) for name, value in samples.items()}
+
     id_year = F.regexp_extract("cve_id", r"\ACVE-([0-9]{4})-", 1).try_cast("int")
     known = cves.groupBy(id_year.alias("year")).agg(F.count("*").alias("known"))
-    compared = (
-        lookup(ordered.withColumn("year", names.year()), known, ["year"])
-        .withColumn("usual_size", F.coalesce(F.exp(F.try_divide("logs", "earlier")), "known"))
-        .withColumn("shortfall", F.log("usual_size") - log_size)
-    )
-    # How much a feed's size wobbles is learned from its earlier snapshots that did not shrink.
-    growth = F.when(F.col("shortfall") <= 0, F.col("shortfall"))
-    wobbling = scan(
-        compared, feed, ["fetch_id"], grown=sum_before(growth.isNotNull().cast("int")), squares=sum_before(growth**2)
+    wobble = F.col("wobble") / F.greatest("wobble_samples", F.lit(1))
+    variance = wobble + 2 / F.col("usual_size") + _MIN_SIZE_DEVIATION**2
+    return (
+        lookup(scan(ordered, feed, ["fetch_id"], **folds).withColumn("year", names.year()), known, ["year"])
+        .withColumn("usual_size", F.coalesce(F.exp(F.try_divide("level", "level_samples")), "known"))
+        .withColumn("shrinkage", (F.log("usual_size") - log_size) / F.sqrt(variance))
     )
-    variance = F.col("squares") / F.greatest("grown", F.lit(1)) + 2 / F.col("usual_size") + _MIN_SIZE_DEVIATION**2
-    return wobbling.withColumn("shrinkage", F.col("shortfall") / F.sqrt(variance))
 
 
 def _reverted_fetches(attempts: DataFrame) -> DataFrame:
