@@ -53,11 +53,13 @@ def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    now = datetime.now(UTC)
-    downloads = [Download(arguments.url, now, arguments.file, arguments.status, arguments.etag)] if arguments.url else []
+    now, downloads = datetime.now(UTC), []
+    if arguments.url:
+        downloads.append(Download(arguments.url, now, arguments.file, arguments.status, arguments.etag))
     for line in filter(None, Path(arguments.list).read_text().splitlines() if arguments.list else []):
         url, status, etag, path = line.split("\t")
-        downloads.append(Download(url, now + timedelta(milliseconds=len(downloads)), path or None, int(status), etag or None))
+        in_order = now + timedelta(milliseconds=len(downloads))
+        downloads.append(Download(url, in_order, path or None, int(status), etag or None))
     record_downloads(_landing(spark, arguments), downloads)
 
 

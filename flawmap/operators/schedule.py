@@ -26,7 +26,8 @@ def poll_schedule(attempts: DataFrame, ledger: DataFrame, names: FeedNames = PLA
     clocks = attempts.groupBy("cycle_no").agg(F.max("fetched_at").alias("clock"))
     listed = calendar_feeds(clocks, names).selectExpr("url", "cycle_no", "struct(clock, period_s, feed_rank) AS feed")
     tried = attempts.selectExpr("url", "cycle_no", "struct(fetch_id, fetched_at) AS attempt")
-    cycles = stack(listed, tried).groupBy("url", "cycle_no").agg(*(F.max(name).alias(name) for name in ("feed", "attempt")))
+    latest = [F.max(name).alias(name) for name in ("feed", "attempt")]
+    cycles = stack(listed, tried).groupBy("url", "cycle_no").agg(*latest)
     checked = scan(cycles, ["url"], ["cycle_no"], earlier=max_before("attempt")).where("feed IS NOT NULL")
     due = (
         lookup(checked, ledger.select("url", "last_update"), ["url"])

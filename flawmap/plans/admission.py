@@ -11,7 +11,9 @@ from flawmap.storage.tables import CVES, FETCH_OUTCOMES, QUARANTINE, SNAPSHOT_VE
 from flawmap.storage.warehouse import Transaction
 
 
-def admit(change: Transaction, screened: dict[str, DataFrame], attempts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def admit(
+    change: Transaction, screened: dict[str, DataFrame], attempts: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     """Judge the snapshots among screened rows by those judged before, and keep the verdicts in `snapshot_verdicts`.
 
     Returns the snapshots to hold back, and a quarantine row for each file of those that are held for the first time.

@@ -178,16 +178,18 @@ winners AS (
 ),
 -- The hex digits of escapes are lowered between the escaped backslashes.
 written_winners AS (
-    SELECT *, if(match_count = 0, NULL, '[' || array_to_string(list_sort(list_transform(entries, lambda e: array_to_string(
-        list_transform(
+    SELECT *, if(match_count = 0, NULL, '[' || array_to_string(list_sort(texts), ',') || ']') AS matches_json
+    FROM (
+        SELECT *, list_transform(entries, lambda e: array_to_string(list_transform(
             string_split(json_array(
                 e.cpe_vendor, e.cpe_product, e.cpe_edition, e.cpe_lang, e.cpe_sw_edition, e.cpe_target_sw,
                 e.cpe_target_hw, e.cpe_other, e.start_version, e.end_version, e.start_version_excluded,
                 e.end_version_excluded)::VARCHAR, '\\'),
             lambda stretch: array_to_string(list_transform(
-                string_split(stretch, '\u'), lambda rest, n: if(n = 1, rest, lower(rest[:4]) || rest[5:])), '\u')),
-        '\\'))), ',') || ']') AS matches_json
-    FROM winners
+                string_split(stretch, '\u'), lambda rest, n: if(n = 1, rest, lower(rest[:4]) || rest[5:])), '\u')
+        ), '\\')) AS texts
+        FROM winners
+    )
 ),
 update_log AS (
     SELECT *, split_part(cpe_pair, ':', 1) AS cpe_vendor, split_part(cpe_pair, ':', 2) AS cpe_product

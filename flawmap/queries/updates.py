@@ -44,7 +44,12 @@ _LOG = logging.getLogger(__name__)
 
 
 def _restore(
-    spark: SparkSession, folder: str, output: str | None, tables: list[Table], *source_types: str, with_log: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    tables: list[Table],
+    *source_types: str,
+    with_log: bool = False,
 ) -> tuple[Warehouse, LandingZone]:
     """A warehouse with the stored state of `tables`, and a landing zone with the documents of `source_types`."""
     warehouse, landing = side_by_side(
@@ -98,7 +103,9 @@ def cve_feed_ingest(spark: SparkSession, folder: str, output: str | None = None)
     return cve_summary(warehouse.read(CVES), "file_id", "item_pos")
 
 
-def cve_table_export(spark: SparkSession, folder: str, output: str | None = None, target: str | None = None) -> DataFrame:
+def cve_table_export(
+    spark: SparkSession, folder: str, output: str | None = None, target: str | None = None
+) -> DataFrame:
     """Merge the landed feed files and export the CVEs in their JSON form; return the export as read back.
 
     It goes below `target`, by default `exports` beside the tables.

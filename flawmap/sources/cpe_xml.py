@@ -38,7 +38,7 @@ _VERBATIM_XML = {
 }
 
 # What may only stand at the top of a document: byte order mark, XML declaration and document type.
-_PROLOG = r"(?s)\A﻿?(?:<\?xml\s[^>]*\?>)?(?:(?:\s|<!--.*?-->)*+<!DOCTYPE[^>\[]*(?:\[(.*?)\]\s*)?>)?"
+_PROLOG = r"(?s)\A\ufeff?(?:<\?xml\s[^>]*\?>)?(?:(?:\s|<!--.*?-->)*+<!DOCTYPE[^>\[]*(?:\[(.*?)\]\s*)?>)?"
 _QUOTED = """(?:"[^"]*"|'[^']*')"""
 _ENTITY = rf"<!ENTITY\s+([^\s%]+)\s+({_QUOTED})\s*>"
 

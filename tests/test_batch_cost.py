@@ -48,7 +48,9 @@ def assert_last_batch_stays_in_one_partition(watched, start, batches, *partition
 
 
 def revisions(spark, count, end):
-    return frames.items(spark, *(item(f"C{n}", n + end, match(name(f"p{n}"), end_including=str(end))) for n in range(count)))
+    return frames.items(
+        spark, *(item(f"C{n}", n + end, match(name(f"p{n}"), end_including=str(end))) for n in range(count))
+    )
 
 
 def test_refreshing_ranges(spark, watched):
@@ -65,7 +67,9 @@ def test_archiving_revisions(spark, watched):
 
 
 def test_counting_product_activity(spark, watched):
-    batches, partitioned = [revisions(spark, 30, 1), revisions(spark, 1, 2)], (tables.PRODUCT_REVISIONS, tables.PRODUCT_ACTIVITY)
+    batches, partitioned = [revisions(spark, 30, 1), revisions(spark, 1, 2)], (
+        tables.PRODUCT_REVISIONS, tables.PRODUCT_ACTIVITY
+    )
     assert_last_batch_stays_in_one_partition(watched, start_product_activity, batches, *partitioned)
 
 

@@ -116,8 +116,12 @@ def test_suspicious_snapshots_change_no_table_until_they_are_released(spark, war
         items = [item(f"CVE-{n}", number, *matches) for n in range(100)]
         entries = [entry(name(f"p{n}")) for n in range(products)]
         landing.deliver(frames.documents(spark, document(number, feed_body(*items))), CVE_FEED)
-        landing.deliver(frames.documents(spark, document(number + 1, dictionary_body(*entries), url=DICTIONARY_URL)), CPE_DICT)
-        run_updater(warehouse, landing, options=UpdateOptions(hold_suspicious=True, create_ranges=False), follow_log=False)
+        landing.deliver(
+            frames.documents(spark, document(number + 1, dictionary_body(*entries), url=DICTIONARY_URL)), CPE_DICT
+        )
+        run_updater(
+            warehouse, landing, options=UpdateOptions(hold_suspicious=True, create_ranges=False), follow_log=False
+        )
         return warehouse.snapshot()
 
     sound, spoiled = deliver(10, 200, match()), deliver(20, 30)
@@ -145,7 +149,9 @@ def test_an_export_starts_a_new_warehouse_and_outlives_a_failed_one(spark, wareh
     apply_update(successor, feeds, options=WITHOUT_RANGES)
     second = exports.export_cves(successor, target)
     assert report(successor) == [("unchanged", 0, None)]
-    assert sorted(read_table(spark, second, "stored_cves").collect()) == sorted(read_table(spark, first, "stored_cves").collect())
+    assert sorted(
+        read_table(spark, second, "stored_cves").collect()
+    ) == sorted(read_table(spark, first, "stored_cves").collect())
 
     monkeypatch.setattr(exports, "entries_to_json", lambda _: F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
@@ -155,10 +161,15 @@ def test_an_export_starts_a_new_warehouse_and_outlives_a_failed_one(spark, wareh
 
 @pytest.mark.parametrize(
     "scan, table, body",
-    [(cve_feed_scan, "cve_feed_files", feed_body(item("A", 1))), (cpe_dict_scan, "cpe_dict_files", dictionary_body(entry(name())))],
+    [
+        (cve_feed_scan, "cve_feed_files", feed_body(item("A", 1))),
+        (cpe_dict_scan, "cpe_dict_files", dictionary_body(entry(name()))),
+    ],
     ids=[CVE_FEED, CPE_DICT],
 )
 def test_a_scan_reports_its_broken_files_where_the_caller_asks(spark, warehouse, tmp_path, scan, table, body):
     folder = write_archive(tmp_path, **{table: [document(1, body), document(2, body[:-5])]})
     assert rows(scan(spark, folder, output=warehouse.root.uri), "file_id") == [(1,)]
-    assert warehouse.read(QUARANTINE).select("file_id", "reasons", "record").collect() == [(2, ["broken_file"], body[:-5])]
+    assert warehouse.read(QUARANTINE).select("file_id", "reasons", "record").collect() == [
+        (2, ["broken_file"], body[:-5])
+    ]

@@ -40,7 +40,9 @@ def test_top_products_are_limited_before_the_shuffle(spark, archives):
 
 
 def test_hot_products_are_shuffled_by_item_and_not_by_match(spark, archives):
-    keys = re.findall(r"hashpartitioning\((.*)\), ENSURE", plan(estimates.approx_hot_products(spark, archives["sample"])))
+    keys = re.findall(
+        r"hashpartitioning\((.*)\), ENSURE", plan(estimates.approx_hot_products(spark, archives["sample"]))
+    )
     assert [re.sub(r"#\d+L?", "", key) for key in keys] == ["item_id, products, 8"]
 
 

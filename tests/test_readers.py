@@ -24,7 +24,6 @@ from tests.support.records import (
     match,
     name,
     node,
-    yearly_url,
 )
 from tests.support.results import bag, dicts
 
@@ -64,7 +63,7 @@ def test_a_value_of_the_wrong_type_spoils_only_its_item(spark):
 
 def test_a_dictionary_is_intact_only_as_well_formed_xml_with_the_right_root(spark):
     whole = dictionary_body(entry(name(), successor=name("new")), entry(name("b"))).strip()
-    prologs = ["﻿", "<!-- c -->\n", "<!DOCTYPE cpe-list>", '<?xml version="1.0"?><?style x?>']
+    prologs = ["\ufeff", "<!-- c -->\n", "<!DOCTYPE cpe-list>", '<?xml version="1.0"?><?style x?>']
     intact = [whole, f"{whole}\n<!-- end -->\n", '<d:cpe-list xmlns:d="u"/>', *(f"{top}<cpe-list/>" for top in prologs)]
     cut = [whole[:length] for length in range(len(whole))]
     foreign = [None, "<html><cpe-item/></html>", "<a><cpe-list/></a>", "x<cpe-list/>", f" {whole}"]
@@ -84,7 +83,8 @@ def test_entries_are_the_roots_children_with_attributes_verbatim(spark):
 
 def test_declared_entities_are_decoded_and_names_match_in_their_case(spark):
     body = """<!DOCTYPE cpe-list [<!ENTITY v 'ac"me&#33;'> <!ENTITY more "<cpe-item name='marked'/>">]>
-        <cpe-list><cpe-item name="&v; NAME=x"/><CPE-ITEM name="loud"></CPE-ITEM><cpe-item NAME="loud"/>&more;</cpe-list>"""
+        <cpe-list><cpe-item name="&v; NAME=x"/><CPE-ITEM name="loud"></CPE-ITEM>
+        <cpe-item NAME="loud"/>&more;</cpe-list>"""
     read = read_dictionary_entries(files(spark, body)).orderBy("entry_pos")
     assert [row.legacy_name for row in read.collect()] == ['ac"me! NAME=x', None, "marked"]
 
@@ -142,7 +142,7 @@ def test_a_feed_is_read_alike_wherever_its_reads_end(monkeypatch):
         monkeypatch.setattr(downloads, "_READ_CHARACTERS", size)
         assert [json.loads(part)["CVE_Items"] for part in split(body, CVE_FEED, 3)] == [items[:3], items[3:]]
     assert split('{"CVE_Items": []}', CVE_FEED) == ['{"CVE_Items":[]}']
-    lenient = ['{"CVE_Items": [1,]}', '{"CVE_Items": [NaN]}', '{"CVE_Items": {}}', '{1: 2, "CVE_Items": []}', f"{body}x"]
-    for broken in (*lenient, *(body[:length] for length in range(len(body)))):
+    lenient = ['{"CVE_Items": [1,]}', '{"CVE_Items": [NaN]}', '{"CVE_Items": {}}', '{1: 2, "CVE_Items": []}']
+    for broken in (*lenient, f"{body}x", *(body[:length] for length in range(len(body)))):
         with pytest.raises(BROKEN_FILE_ERRORS):
             split(broken, CVE_FEED)

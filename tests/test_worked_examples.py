@@ -1,4 +1,4 @@
-"""Queries on a few made-up rows, against results that were worked out by hand. They pin the rules for ties and nulls."""
+"""Queries on a few made-up rows, against results worked out by hand. They pin the rules for ties and nulls."""
 
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -124,7 +124,9 @@ EXAMPLES = {
     ),
     "feed_update_counts": (
         {
-            "fetch_log": [attempt(1), attempt(2, 304, cycle_no=1), attempt(3), attempt(4, url=DICTIONARY_URL, cycle_no=3)],
+            "fetch_log": [
+                attempt(1), attempt(2, 304, cycle_no=1), attempt(3), attempt(4, url=DICTIONARY_URL, cycle_no=3)
+            ],
             "stored_cves": [stored("A", 5)],
             "cve_items": arriving(item("A", 6), item("B", 1, **fetch(1)), item("A", 6)),
             "cpe_dict_items": listed(*(entry(name("tool", version), fetch_id=4) for version in "12")),
@@ -148,14 +150,26 @@ EXAMPLES = {
         (1, "A", 2, 10_000, 3),
     ),
     "feed_outages": (
-        {"fetch_log": [attempt(1, 500), attempt(1, 500), attempt(2, url=YEARLY_URL), attempt(3, 404), attempt(4, 304), attempt(5, 503)]},
+        {
+            "fetch_log": [
+                attempt(1, 500),
+                attempt(1, 500),
+                attempt(2, url=YEARLY_URL),
+                attempt(3, 404),
+                attempt(4, 304),
+                attempt(5, 503),
+            ]
+        },
         (1, MODIFIED_URL, at(1), 2, 404, at(4)),
         (5, MODIFIED_URL, at(5), 1, 503, None),
     ),
     "modified_feed_gaps": (
         {
             "cve_items": arriving(
-                *(item(cve_id, modified, url=YEARLY_URL) for cve_id, modified in (("A", 0), ("B", 1), ("C", 1), ("D", -1))),
+                *(
+                    item(cve_id, modified, url=YEARLY_URL)
+                    for cve_id, modified in (("A", 0), ("B", 1), ("C", 1), ("D", -1))
+                ),
                 item("B", 1),
                 item("C", 1, fetched_at=at(3)),
                 item("A", 2),
@@ -215,7 +229,11 @@ EXAMPLES = {
         (1, *key("a"), 2),
     ),
     "cpe_dict_snapshot_diff": (
-        {"cpe_dict_items": listed(entry(name("a", "1")), entry(name("a", "2"), fetch_id=2), entry("short", fetch_id=3))},
+        {
+            "cpe_dict_items": listed(
+                entry(name("a", "1")), entry(name("a", "2"), fetch_id=2), entry("short", fetch_id=3)
+            )
+        },
         (1, *key("a"), "added"),
         (3, *key("a"), "removed"),
     ),
@@ -223,7 +241,9 @@ EXAMPLES = {
         {
             "cve_items": arriving(
                 item("A", 1, match(), match(), match(name(version="-"), False), match(name(version="-", part="h"))),
-                item("B", 1, nodes=[node(match(), operator="or", children=[node(match())]), node(match(name(part="o")))]),
+                item(
+                    "B", 1, nodes=[node(match(), operator="or", children=[node(match())]), node(match(name(part="o")))]
+                ),
                 item(None, 1, match(), assigner="desk"),
             )
         },
@@ -238,7 +258,9 @@ EXAMPLES = {
     "cve_revision_history": (
         {
             "stored_cves": [stored("A", 2, slots(), slots())],
-            "cve_items": arriving(item("A", 4), item("A", 3), item("A", 4, match()), item("A", 5, match()), item("B", 1)),
+            "cve_items": arriving(
+                item("A", 4), item("A", 3), item("A", 4, match()), item("A", 5, match()), item("B", 1)
+            ),
         },
         ("A", 1, day(2), day(4), None, 2),
         ("A", 2, day(4), day(5), 1, 0),
@@ -286,7 +308,9 @@ EXAMPLES = {
     "unmatched_cve_backlog": (
         {
             "stored_cves": [stored("A", 0), stored("B", 0, slots())],
-            "cve_items": arriving(item("C", 1), item("B", 1), item("A", 1, fetched_at=day(2)), item("A", 2, match(), fetched_at=day(2))),
+            "cve_items": arriving(
+                item("C", 1), item("B", 1), item("A", 1, fetched_at=day(2)), item("A", 2, match(), fetched_at=day(2))
+            ),
         },
         (day(0).date(), 3, 3, 2),
         (day(1).date(), 3, 3, 0),
@@ -294,7 +318,9 @@ EXAMPLES = {
     ),
     "nested_configuration_eval": (
         {
-            "package_versions": packages(("both", "tool", "1"), ("both", "lib", "5"), ("one", "tool", "3"), ("none", "lib", None)),
+            "package_versions": packages(
+                ("both", "tool", "1"), ("both", "lib", "5"), ("one", "tool", "3"), ("none", "lib", None)
+            ),
             "cve_items": arriving(
                 item("PLAIN", 1, match(end_excluding="3")),
                 item("PLAIN", 1, match()),
@@ -310,7 +336,9 @@ EXAMPLES = {
     ),
     "package_cve_counts": (
         {
-            "package_versions": packages(("r", "tool", "1.0"), ("r", "tool", "2"), ("r", "tool", "3"), ("r", "tool", None)),
+            "package_versions": packages(
+                ("r", "tool", "1.0"), ("r", "tool", "2"), ("r", "tool", "3"), ("r", "tool", None)
+            ),
             "stored_cves": [
                 stored("A", 1, slots(end="2"), slots(end="1", target_sw="android")),
                 stored("B", 1, slots(end="2", end_excluded=True), slots(start="3")),
@@ -322,7 +350,9 @@ EXAMPLES = {
     ),
     "repo_exposure_summary": (
         {
-            "package_versions": packages(("r", "tool", "1"), ("r", "tool", "3"), ("r", None, "1"), ("blind", "tool", None)),
+            "package_versions": packages(
+                ("r", "tool", "1"), ("r", "tool", "3"), ("r", None, "1"), ("blind", "tool", None)
+            ),
             "stored_cves": [stored("A", 1, slots(end="2")), stored("B", 1, slots(end="1"))],
         },
         ("r", 3, 2, 1, 0.5, 2),
@@ -330,7 +360,9 @@ EXAMPLES = {
     ),
     "package_upgrade_targets": (
         {
-            "package_versions": packages(*((repo, "tool", version) for repo, version in zip("rrstr", ("2", "1", "10.0", "10", "20")))),
+            "package_versions": packages(
+                *((repo, "tool", version) for repo, version in zip("rrstr", ("2", "1", "10.0", "10", "20")))
+            ),
             "stored_cves": [stored("A", 1, slots(start="2", end="9"), slots(start="20", end="20"))],
         },
         (1, "10", 2),
@@ -342,7 +374,9 @@ EXAMPLES = {
                 *(("r", "tool", "1", 1), ("r", "tool", "9", 1), ("r", "tool", "2", 2), ("r", "tool", "5.0", 3)),
                 *(("r", "tool", "4", 3), ("r", "tool", "3", 7), ("late", "tool", "1", 5), ("late", "tool", "4", 4)),
             ),
-            "stored_cves": [stored("A", 1, slots(end="1"), slots(start="3", end="3")), stored("B", 1, slots(start="1"))],
+            "stored_cves": [
+                stored("A", 1, slots(end="1"), slots(start="3", end="3")), stored("B", 1, slots(start="1"))
+            ],
         },
         ("r", "acme", "tool", "A", day(1), day(3), "5.0", 2 * 86_400),
         ("late", "acme", "tool", "A", day(5), None, None, None),
@@ -352,7 +386,11 @@ EXAMPLES = {
         ("acme", "tool", 2, day(3), False),
     ),
     "top_products_by_year": (
-        {"stored_cves": [stored("A", 1, slots("b"), slots("b"), slots("a")), stored("B", 1, slots("b"), published=day(31))]},
+        {
+            "stored_cves": [
+                stored("A", 1, slots("b"), slots("b"), slots("a")), stored("B", 1, slots("b"), published=day(31))
+            ]
+        },
         (2024, 1, "acme", "a", 1, 0),
         (2024, 2, "acme", "b", 1, 0),
         (2025, 1, "acme", "b", 1, 1),
