@@ -96,7 +96,9 @@ class ConvNet:
         rows, offsets = self._rows(*hashed_words(texts))
         return self._output(_pool(self._convolve(self._embed(rows)), offsets)[1])[1]
 
-    def gradients(self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def gradients(
+        self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
         """The embedding rows that the mean log loss depends on, and its gradients: for those, then for the layers."""
         rows, offsets = self._rows(buckets, offsets)
         embedded = self._embed(rows)
@@ -131,7 +133,7 @@ class ConvNet:
         return rows
 
     def _rows(self, buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Embedding rows with blanks around each text, so that no filter sees two, and where each text's windows start."""
+        """Embedding rows with blanks around each text, so that no filter sees two, and their new offsets."""
         counts, gap = np.diff(offsets), len(_TAPS) - 1
         padded_offsets = offsets_of(counts + gap)
         padded = np.zeros((len(buckets), padded_offsets[-1] + gap), np.int32)

@@ -48,7 +48,8 @@ def plan_mix(
     """
     units = _round_copies(docs, weight, scale, max_copies, seed, fan_in)
     each_row = units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return each_row.selectExpr("row_key.doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+    taken = "copies * size AS taken"
+    return each_row.selectExpr("row_key.doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def mix_sources(
@@ -72,9 +73,8 @@ def _with_targets(sources: DataFrame, weight: Column, scale: float, max_copies:
     rest by weight, underestimates the level unless they are the right ones, so the level is the largest such estimate.
     """
     ranked = scan(sources, [], ["source_key"], source_rank=count_before())
-    weighed = pin(
-        ranked.withColumns({"weight": F.greatest(weight.cast("double"), F.lit(0.0)), "cap": F.col("source_size") * max_copies})
-    )
+    usable_weight = F.greatest(weight.cast("double"), F.lit(0.0))
+    weighed = pin(ranked.withColumns({"weight": usable_weight, "cap": F.col("source_size") * max_copies}))
     all_words, all_weight = weighed.agg(F.sum("source_size"), F.sum("weight")).first()
     filling = weighed.where("weight > 0").withColumn("full_at", F.col("cap") / F.col("weight"))
     filling = scan(filling, [], ["full_at", "source_rank"], capped=sum_before("cap"), spent=sum_before("weight"))
@@ -100,7 +100,10 @@ def _round_copies(docs: DataFrame, weight: Column, scale: float, max_copies: int
     draw = F.xxhash64(F.lit(seed), "row_key")
     fields = [draw.alias("draw"), "row_key", "size", "rows", words.alias("words"), (rate % 1 * words).alias("mass")]
     still_open = lookup(units, sources, ["source_key"], "inner").select(
-        *_SOURCE[:-1], F.floor(rate).alias("whole"), F.pmod(draw, "leaves").alias("node"), F.struct(*fields).alias("unit")
+        *_SOURCE[:-1],
+        F.floor(rate).alias("whole"),
+        F.pmod(draw, "leaves").alias("node"),
+        F.struct(*fields).alias("unit"),
     )
 
     settled = []
@@ -128,7 +131,8 @@ def _settle_nodes(still_open: DataFrame, height: int, fan_in: int) -> tuple[Data
 
         def pour(into: Column, out_of: Column) -> Column:
             is_full = mass >= into["words"]
-            rest = F.when(is_full, out_of.withField("mass", mass - into["words"])).otherwise(into.withField("mass", mass))
+            overflow = out_of.withField("mass", mass - into["words"])
+            rest = F.when(is_full, overflow).otherwise(into.withField("mass", mass))
             raised = F.when(is_full, F.array_append(state["raised"], into["seat"])).otherwise(state["raised"])
             return F.struct(rest.alias("open"), raised.alias("raised"))
 

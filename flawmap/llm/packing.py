@@ -77,7 +77,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
-    """`(sequence_id, n_tokens, ids)` from packed pieces. A short sequence is padded, unless it is a power of two long."""
+    """`(sequence_id, n_tokens, ids)` from pieces. A short sequence is padded, unless it is a power of two long."""
 
     def join_pieces(batch: pa.RecordBatch) -> Iterator[Part]:
         ids, offsets = from_binary(batch["ids"], _ID)

@@ -53,7 +53,7 @@ def url_section(url: Column | str) -> Column:
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """A row for each text: its word count, the mean length of its words, their repetitiveness and its kinds of bytes."""
+    """A row for each text: the number and lengths of its words, their repetitiveness, and its kinds of bytes."""
     words = split_words(texts)
     text, word_count = owners(words.counts), np.maximum(words.counts, 1)
 
@@ -133,7 +133,7 @@ def score_quality(
     min_score: float = 0.5,
     max_examples: int = 30_000,
 ) -> DataFrame:
-    """Per row: `doc_id`, `score`, `keep` (the score reaches `min_score`), and the `evidence` and `site_prior` behind it.
+    """Per row: `doc_id`, `score`, `keep` (it reaches `min_score`), and the `evidence` and `site_prior` behind it.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. The classifier is fitted on `max_examples` labelled
     documents at most, chosen by hash; the statistics of sites cover all documents, labelled or not. For crawled
@@ -162,7 +162,9 @@ def keep_good_documents(
     return with_decisions(docs, row_key(host, path, "text"), broadcast_if_small(rejected), "left_anti").select("doc.*")
 
 
-def _score_rows(docs: DataFrame, labels: DataFrame, host: Column | str, path: Column | str, max_examples: int) -> DataFrame:
+def _score_rows(
+    docs: DataFrame, labels: DataFrame, host: Column | str, path: Column | str, max_examples: int
+) -> DataFrame:
     identity = ("row_key", "host", "path")
 
     def measure(batch: pa.RecordBatch) -> Iterator[Part]:

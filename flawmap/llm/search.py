@@ -21,6 +21,8 @@ from flawmap.distributed.checkpoints import pin
 from flawmap.llm.ragged import owners, ranges, run_offsets
 from flawmap.llm.tasks import Part, groups, map_groups, map_slices, shuffle_partitions
 
+_HITS = "query_id bigint, vec_id bigint, score bigint"
+
 _IMPACT_BITS = 3
 # So many queries share one pass over a shard's segments.
 _QUERIES_PER_PASS = 256
@@ -70,7 +72,8 @@ class ImpactIndex:
         if k < 1:
             raise ValueError("k must be positive")
         dealt, block_count = _deal(queries, block_queries)
-        blocks = dealt.groupBy(F.col("part").alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+        gathered = F.collect_list(F.struct("vec_id", "vector")).alias("queries")
+        blocks = dealt.groupBy(F.col("part").alias("block")).agg(gathered)
 
         def for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
             copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))))
@@ -78,7 +81,7 @@ class ImpactIndex:
 
         shards = for_each(self.shards, "block", block_count).hint("merge")
         meetings = shards.join(for_each(blocks, "shard", self.count), ["shard", "block"])
-        hits = map_slices(meetings, partial(_search_shards, k + skip_own_id), "query_id bigint, vec_id bigint, score bigint")
+        hits = map_slices(meetings, partial(_search_shards, k + skip_own_id), _HITS)
         if skip_own_id:
             hits = hits.where("query_id != vec_id")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -45,7 +45,8 @@ class SharedTokenizer:
         definition = file.read_text(encoding="utf-8")
         largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
         version = f"{file.stem}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
-        return cls(version, np.dtype("<u2" if largest_id < 1 << 16 else "<u4"), spark.sparkContext.broadcast(definition))
+        id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+        return cls(version, id_type, spark.sparkContext.broadcast(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of whole texts and their offsets, with no special tokens added. Null has no ids."""

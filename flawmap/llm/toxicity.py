@@ -62,7 +62,8 @@ def calibrate(labelled: DataFrame) -> DataFrame:
         wrong = F.filter("bars", lambda bar: (bar["step"] >= cut) != (bar["toxic"] == 1))
         errors = F.aggregate(wrong, F.lit(0.0), lambda total, bar: total + bar["count"])
         threshold = cut / _THRESHOLD_STEPS
-        return F.struct((errors + F.abs(2 * threshold - 1) * _COST_OF_MOVING).alias("cost"), threshold.alias("threshold"))
+        cost = errors + F.abs(2 * threshold - 1) * _COST_OF_MOVING
+        return F.struct(cost.alias("cost"), threshold.alias("threshold"))
 
     cuts = F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))
     return histograms.select("language", F.array_min(F.transform(cuts, rated))["threshold"].alias("threshold"))
@@ -77,8 +78,8 @@ def _choose_examples(texts: DataFrame, known: DataFrame, max_examples: int, max_
     chosen = pin(chosen.groupBy("doc_id", "toxic").agg(F.min(F.coalesce("text", F.lit(""))).alias("text")))
     sizes = chosen.select("doc_id", F.octet_length("text").alias("bytes"))
     shortest_first = Window.partitionBy(F.col("bytes") >= 0).orderBy("bytes", "doc_id")
-    affordable = sizes.select("doc_id", F.sum("bytes").over(shortest_first).alias("bytes")).where(F.col("bytes") <= max_bytes)
-    return chosen.join(F.broadcast(affordable), "doc_id", "left_semi")
+    running = sizes.select("doc_id", F.sum("bytes").over(shortest_first).alias("so_far"))
+    return chosen.join(F.broadcast(running.where(F.col("so_far") <= max_bytes)), "doc_id", "left_semi")
 
 
 def _fit(examples: DataFrame) -> ConvNet:

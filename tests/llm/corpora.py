@@ -43,7 +43,7 @@ def edited(words, edits, seed):
 
 def odd_rows(first_id=9000):
     """Nulls in every column, texts without words, a very long text, and repeated rows."""
-    texts = [None, None, "", "", " \t\n", "one", "ONE", "é ü 😀\0x", " ".join(prose("long", 60_000))]
+    texts = [None, None, "", "", " \t\n", "one", "ONE", "é\u00a0ü 😀\0x", " ".join(prose("long", 60_000))]
     rows = [doc(first_id + number, text) for number, text in enumerate(texts)]
     repeated = doc(-(2**62), " ".join(prose("repeated", 70)), source=None, lang=None)
     return [*rows, repeated, repeated, doc(None, " ".join(prose("nameless", 70)))]
@@ -82,6 +82,8 @@ def near_copies():
     texts += [edited(prose(f"pair{seed // 2}", 150), seed % 5, seed) for seed in range(40)]
     texts += [prose("chain", 600)[8 * step : 8 * step + 200] for step in range(40)]
     texts += [prose("template", 120) + prose(f"own{seed}", 5 + seed) for seed in range(40)]
-    texts += [prose("copy", 50)] * 30 + [[word.upper() for word in prose("plain", 9, vocabulary=9)], ["a", "b"], ["A", "b"]]
+    texts += [prose("copy", 50)] * 30 + [
+        [word.upper() for word in prose("plain", 9, vocabulary=9)], ["a", "b"], ["A", "b"]
+    ]
     random.Random(0).shuffle(texts)
     return [doc(3 * number, " \n"[number % 2].join(words)) for number, words in enumerate(texts)] + odd_rows()

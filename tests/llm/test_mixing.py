@@ -35,11 +35,13 @@ def assert_near_reshared_targets(plan):
 
 
 def test_odd_rows_reach_their_targets_through_a_deep_tree_whatever_the_partitions(spark, strained_spark):
-    sources = ["hot", "hot", "Zed", "é", "", None, "😀", "￿"]
+    sources = ["hot", "hot", "Zed", "é", "", None, "😀", "\uffff"]
     rows = [doc(n, "word " * (1 + n * n % 900), sources[n % 8]) for n in range(320)]
     rows += [*odd_rows(), doc(5000, "", "wordless")]
     plan = dicts(plan_mix(frame(strained_spark, rows), weights_in_turn([5, 2, 1]), 1.5, fan_in=4))
-    assert_same_rows([(row["doc_id"], row["size"]) for row in plan], [(row["doc_id"], len(words_of(row["text"]))) for row in rows])
+    assert_same_rows(
+        [(row["doc_id"], row["size"]) for row in plan], [(row["doc_id"], len(words_of(row["text"]))) for row in rows]
+    )
     assert_near_reshared_targets(plan)
 
     docs = frame(spark, rows[::-1], partitions=7)

@@ -41,7 +41,9 @@ def test_the_schedule_is_that_of_visiting_the_queues_one_by_one(queues, window):
                 deficits[queue] -= one_token
                 given_so_far[queue] += 1
 
-    stretches = [(queue, first, min(7, size - first)) for queue, size in enumerate(sizes) for first in range(0, size, 7)]
+    stretches = [
+        (queue, first, min(7, size - first)) for queue, size in enumerate(sizes) for first in range(0, size, 7)
+    ]
     queue, first, counts = np.array(stretches, int).reshape(-1, 3).T
     placed = [
         (place + step, (queue[stretch], token + step))

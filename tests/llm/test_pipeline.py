@@ -24,7 +24,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder, tmp_
 
     (commonest, _), *_ = Counter(line for row in good.values() for line in row["text"].split("\n")).most_common()
     assert stripped.keys() <= good.keys() and len(stripped) > 0.98 * len(good)
-    assert all(commonest not in row["text"].split("\n") and row["n_chars"] == len(row["text"]) for row in stripped.values())
+    assert all(
+        commonest not in row["text"].split("\n") and row["n_chars"] == len(row["text"]) for row in stripped.values()
+    )
 
     sets = {doc_id: set(map(hash, shingles_of(row["text"], 5))) for doc_id, row in stripped.items()}
     assert distinct.keys() == set(components_of(sets, similar_pairs(sets, Fraction(4, 5))).values()) < stripped.keys()

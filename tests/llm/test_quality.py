@@ -52,14 +52,18 @@ def test_odd_rows_are_scored_and_filtered_alike(strained_spark):
     # The junk is made up for the test.
     rows = [doc(n, " ".join(prose(n, 50)) if n % 2 else "BUY!!! " * (20 + n), f"site{n % 3}") for n in range(60)]
     docs = frame(strained_spark, rows + odd_rows())
-    known = labels(strained_spark, "quality", [*((n, n % 2) for n in range(40)), (1, 1), (41, None), (None, 0), (777, 1)])
+    known = labels(
+        strained_spark, "quality", [*((n, n % 2) for n in range(40)), (1, 1), (41, None), (None, 0), (777, 1)]
+    )
     scored = dicts(score_quality(docs, known))
     by_id = {row["doc_id"]: row for row in scored}
 
     assert len(scored) == docs.count() and all(0 <= row["score"] <= 1 for row in scored)
     assert [by_id[n]["keep"] for n in range(40, 60)] == [False, True] * 10 and by_id[None]["keep"]
     assert all(by_id[row["doc_id"]]["score"] == 0 for row in odd_rows() if not words_of(row["text"]))
-    assert_same_rows(dicts(keep_good_documents(docs, known)), [row for row in dicts(docs) if by_id[row["doc_id"]]["keep"]])
+    assert_same_rows(
+        dicts(keep_good_documents(docs, known)), [row for row in dicts(docs) if by_id[row["doc_id"]]["keep"]]
+    )
 
 
 def test_statistics_do_not_depend_on_neighbouring_texts():
@@ -69,12 +73,16 @@ def test_statistics_do_not_depend_on_neighbouring_texts():
 
 
 def test_hosts_and_sections_of_urls(spark):
-    urls = spark.createDataFrame([("https://WWW.A.example/blog/1?q=/x/",), ("http://b.example/top",), ("no url",)], "url string")
+    urls = spark.createDataFrame(
+        [("https://WWW.A.example/blog/1?q=/x/",), ("http://b.example/top",), ("no url",)], "url string"
+    )
     expected = [("a.example", "blog"), ("b.example", ""), (None, None)]
     assert urls.select(url_host("url"), url_section("url")).collect() == expected
 
 
 def test_without_labels_all_texts_stay_and_without_documents_none(spark):
     nothing = labels(spark, "quality", [])
-    assert [(row["score"], row["keep"]) for row in dicts(score_quality(frame(spark, [doc(1, "a")]), nothing))] == [(0.5, True)]
+    assert [
+        (row["score"], row["keep"]) for row in dicts(score_quality(frame(spark, [doc(1, "a")]), nothing))
+    ] == [(0.5, True)]
     assert dicts(score_quality(frame(spark, []), nothing)) == []

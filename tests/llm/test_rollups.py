@@ -33,7 +33,9 @@ def test_inserts_revisions_and_deletes_add_up_to_a_recount(spark, rollup, tokeni
     revisions = frame(spark, ROWS[1:2]).select(image().alias("before"), moved.alias("after"))
     rollup.commit(2, revisions.union(deletes(frame(spark, gone))), tokenizer)
 
-    end = [row for row in ROWS[2:] if row not in gone] + odd_rows()[:-2] + [ROWS[1] | {"text": "new words", "lang": "fr"}]
+    end = [row for row in ROWS[2:] if row not in gone] + odd_rows()[:-2] + [
+        ROWS[1] | {"text": "new words", "lang": "fr"}
+    ]
     assert_same_rows(dicts(rollup.totals()), recount(end, tokenizer.version, plain_ids))
     assert_same_rows(dicts(rollup.totals(1)), recount(start, tokenizer.version, plain_ids))
 

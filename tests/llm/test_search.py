@@ -22,7 +22,11 @@ def ranking(query, candidates):
 def test_a_shard_finds_the_best_at_any_scale(seed, largest, count, k):
     matrix, queries = np.split(np.random.default_rng(seed).integers(-largest, largest + 1, (count + 4, 5)), [count])
     found = zip(*_Shard.of(np.arange(count), matrix).best(queries, k))
-    expected = [(n, vec_id, -score) for n, query in enumerate(queries) for score, vec_id in ranking(query, enumerate(matrix))[:k]]
+    expected = [
+        (n, vec_id, -score)
+        for n, query in enumerate(queries)
+        for score, vec_id in ranking(query, enumerate(matrix))[:k]
+    ]
     assert list(found) == expected
 
 

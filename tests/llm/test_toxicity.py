@@ -57,10 +57,14 @@ def test_held_out_documents_are_judged_right(spark, large_folder):
 
 def test_held_out_labels_and_other_columns_have_no_influence(spark, sample_folder, tmp_path):
     flipped = "if(crc32(cast(doc_id AS string)) % 5 = 0, 1 - toxic, toxic) AS toxic"
-    read_corpus_table(spark, sample_folder, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_corpus_table(
+        spark, sample_folder, "labels"
+    ).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_corpus_table(spark, sample_folder, "documents").selectExpr("doc_id", "text", "source AS lang")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    assert_same_rows(*(dicts(document_toxicity(spark, folder).select("doc_id", "score")) for folder in (sample_folder, tmp_path)))
+    assert_same_rows(
+        *(dicts(document_toxicity(spark, folder).select("doc_id", "score")) for folder in (sample_folder, tmp_path))
+    )
 
 
 def test_each_language_gets_the_threshold_that_its_scores_need(spark):
@@ -72,7 +76,9 @@ def test_each_language_gets_the_threshold_that_its_scores_need(spark):
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_is_read(strained_spark):
     rows = [doc(n, with_phrase(n, INSULTS[n % 3] * (n % 2))) for n in range(200)]
     rows += [*odd_rows(), doc(500, " ".join([*prose("long", 60_000), INSULTS[0]]), lang=None)]
-    known = labels(strained_spark, "toxic", [*((n, n % 2) for n in range(160)), (1, 1), (161, None), (None, 1), (9000, 0)])
+    known = labels(
+        strained_spark, "toxic", [*((n, n % 2) for n in range(160)), (1, 1), (161, None), (None, 1), (9000, 0)]
+    )
     scored = dicts(score_toxicity(frame(strained_spark, rows), known))
     assert len(scored) == len(rows) and all(0 <= row["score"] <= 1 for row in scored)
     assert {row["doc_id"] for row in scored if row["flagged"]} == {*range(1, 200, 2), 500}
