@@ -67,7 +67,6 @@ class TokenRollup:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._folder = Folder(spark, path)
 
     def batches(self) -> list[int]:
@@ -77,9 +76,7 @@ class TokenRollup:
     def totals(self, batch: int | None = None) -> DataFrame:
         """The totals after the latest batch, or after the given one."""
         wanted = self.batches()[-1:] if batch is None else [batch]
-        if not wanted:
-            return self._spark.createDataFrame([], _TOTALS).limit(0)
-        return self._spark.read.schema(_TOTALS).parquet(self._folder.path(f"batches/{wanted[0]}"))
+        return self._folder.read_parquet([f"batches/{number}" for number in wanted], _TOTALS)
 
     def commit(self, batch: int, changes: DataFrame, *tokenizers: SharedTokenizer) -> bool:
         """Apply a batch as a whole, for each tokenizer. False, and no work, if that number is committed already.
