@@ -1,6 +1,7 @@
 """Finding vendor and product names that mean the same software.
 
-Every sighting of a product leaves *clues*: its spelling, its title, a release or a CVE under its name.
+Every sighting of a product leaves *clues*: its spelling, its title, or a release or CVE under its name. Some do not
+depend on its name: a release alone, under its vendor or after another, and a CVE with the end of its range.
 Products with the same clue each point to the best attested one among them, so the work grows with the clues
 and not with pairs of products. The clues that point from one product to another add up to a score.
 """
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from flawmap.columns import PRODUCT
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import compute_once, first_per_key, lookup, stack
+from flawmap.distributed.scans import max_before, scan
 from flawmap.functions import cpe
 from flawmap.functions.text import words
 from flawmap.functions.versions import version_key
 from flawmap.operators.dictionary import own_name
 from flawmap.operators.products import cve_products, rename_components
+from flawmap.operators.ranges import expand_entries
 
 MIN_SCORE = 0.5
 
@@ -23,6 +26,10 @@ MIN_SCORE = 0.5
 # divided among all the vendors that use that name.
 _WEIGHTS = {"spelling": 0.95, "title": 0.8}
 _NAME_WEIGHTS = {"name": 0.4, "release": 0.3, "cve": 0.5}
+# These survive a change of name, and count for less the more products have them.
+_TRAIL_WEIGHTS = {"vendor_release": 0.45, "version": 0.3, "succession": 0.2, "fix": 0.2}
+# Releases such as 1 and 2.0, which every product has.
+_ROUND_RELEASE = r"\A[0-9]+(\.0)*\z"
 
 # Endings that a vendor's name carries in one source and lacks in the next.
 _VENDOR_ENDING = r"(?: (?:co|corp|corporation|foundation|gmbh|inc|labs|llc|ltd|org|project|software|team))+\z"
@@ -50,12 +57,23 @@ def _sightings(dictionary_entries: DataFrame, cves: DataFrame, packages: DataFra
     return stack(curated, shipped).distinct()
 
 
+def _trails(sightings: DataFrame, cves: DataFrame) -> DataFrame:
+    """Products with a listed `version`, also as `vendor_release` and `succession`, or with the `fix` of a CVE."""
+    telling = sightings.where(F.col("curated") & ~F.col("release").rlike(_ROUND_RELEASE))
+    releases = telling.select(*PRODUCT, version_key("release").alias("version")).distinct()
+    ordered = scan(releases, PRODUCT, ["version"], previous=max_before("version"))
+    return stack(
+        ordered.selectExpr("*", "version || cpe_vendor AS vendor_release", "previous || version AS succession"),
+        expand_entries(cves).selectExpr(*PRODUCT, "cve_id || ' ' || end_version AS fix"),
+    )
+
+
 def discover_aliases(dictionary_entries: DataFrame, cves: DataFrame, packages: DataFrame) -> DataFrame:
     """One row per product that is probably another name of a better attested one, with the evidence.
 
     Products that deprecations already connect are left out.
     """
-    sightings = pin(_sightings(dictionary_entries, cves, packages).withColumn("name", _plain("cpe_product")))
+    sightings = pin(_sightings(dictionary_entries, cves, packages))
     standing = sightings.groupBy(*PRODUCT).agg(
         F.struct(F.count("curated").alias("curated"), F.count("*").alias("seen"), *PRODUCT).alias("alias")
     )
@@ -65,19 +83,23 @@ def discover_aliases(dictionary_entries: DataFrame, cves: DataFrame, packages: D
         "name": F.col("name"),
         "release": F.concat("name", F.lit(" "), version_key("release")),
         "cve": F.concat("name", F.lit(" "), "cve_id"),
+        **{kind: F.col(kind) for kind in _TRAIL_WEIGHTS},
     }
     each_clue = F.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))).alias("kind", "clue")
-    found = lookup(sightings, standing, PRODUCT).select("alias", "name", each_clue)
+    traces = stack(sightings, _trails(sightings, cves)).withColumn("name", _plain("cpe_product"))
+    found = lookup(traces, standing, PRODUCT).select("alias", "name", each_clue)
     clues = pin(found.where("clue IS NOT NULL").distinct())
 
     leaders = clues.groupBy("kind", "clue").agg(F.max("alias").alias("canonical"), F.count("*").alias("holders"))
     pointers = lookup(clues, leaders.where("holders > 1"), ["kind", "clue"], "inner").where("alias != canonical")
+    trail_weight = F.coalesce(*(F.when(F.col("kind") == kind, weight) for kind, weight in _TRAIL_WEIGHTS.items()))
     evidence = pointers.groupBy("alias", "name", "canonical").agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"by_{kind}") for kind in values)
+        *(F.count_if(F.col("kind") == kind).alias(f"by_{kind}") for kind in values),
+        F.product(1 - trail_weight * 2 / F.col("holders")).alias("trail_doubt"),
     )
     namesakes = leaders.where("kind = 'name'").selectExpr("clue AS name", "holders - 1 AS namesakes")
 
-    doubt = F.lit(1.0)
+    doubt = F.coalesce("trail_doubt", F.lit(1.0))
     for kind, weight in (_WEIGHTS | _NAME_WEIGHTS).items():
         rivals = F.greatest("namesakes", F.lit(1)) if kind in _NAME_WEIGHTS else F.lit(1)
         doubt *= F.pow(1 - weight / rivals, f"by_{kind}")
@@ -93,6 +115,9 @@ def discover_aliases(dictionary_entries: DataFrame, cves: DataFrame, packages: D
         "by_title > 0 AS same_title",
         "by_release AS shared_releases",
         "by_cve AS shared_cves",
+        "by_vendor_release AS shared_vendor_releases",
+        "by_succession AS shared_successions",
+        "by_fix AS shared_fixes",
     )
 
 

@@ -12,8 +12,10 @@ from flawmap.models.products import suggest_cve_products
 from flawmap.models.severity import predict_severity
 from flawmap.models.summary_ranges import extract_ranges
 from flawmap.operators.items import with_entries
+from flawmap.operators.products import rename_components
 from flawmap.queries import estimates
 from flawmap.queries.workspace import archived_revisions
+from flawmap.sources.archive import read_stored_cves, read_table
 from tests.support import frames
 from tests.support.archives import write_archive
 from tests.support.records import (
@@ -144,6 +146,23 @@ def test_aliases_need_more_than_a_common_name_and_skip_known_renames(spark):
     }
 
 
+def test_renames_are_found_again_when_their_deprecations_are_hidden(spark, archives):
+    folder = archives["large"]
+    entries = read_table(spark, folder, "cpe_dict_items")
+    families = {row[1:]: row.component for row in rename_components(entries).collect()}
+    unlinked = F.transform("cpe23_items", lambda own: own.withField("deprecations", F.slice(own["deprecations"], 1, 0)))
+    aliases = discover_aliases(
+        entries.withColumn("cpe23_items", unlinked),
+        read_stored_cves(spark, folder),
+        read_table(spark, folder, "package_versions"),
+    )
+    proposed = aliases.where("NOT same_spelling").collect()
+    found = sum(row[:2] in families and families[row[:2]] == families.get(row[2:4]) for row in proposed)
+    hidden = len(families) - len(set(families.values()))
+    print(f"{found} of {hidden} hidden links found, among {len(proposed)} proposals with another spelling")
+    assert found >= 0.5 * hidden and found >= 0.8 * len(proposed)
+
+
 def test_suspicious_snapshots_are_held_back_and_normal_ones_pass(spark):
     def cve_snapshot(fetch_id, size=200, withdrawn=2, faulty=3, url=MODIFIED_URL):
         sound = [item(f"CVE-2020-{n}", 2, *[match()][: n >= withdrawn]) for n in range(size - faulty)]
@@ -156,7 +175,8 @@ def test_suspicious_snapshots_are_held_back_and_normal_ones_pass(spark):
     odd = [cve_snapshot(7, withdrawn=90), cve_snapshot(8, faulty=80), cve_snapshot(9, size=30)]
     odd += [cve_snapshot(10, size=30), cve_snapshot(11, size=60, url=yearly_url(2020))]
     items = frames.items(spark, *sum(normal + odd, []))
-    entries = frames.entries(spark, *sum(map(dictionary_snapshot, (20, 21, 22)), dictionary_snapshot(23, size=150)))
+    sizes = {20: 400, 21: 400, 22: 400, 23: 150, 24: 20, 25: 250}
+    entries = frames.entries(spark, *sum(map(dictionary_snapshot, sizes, sizes.values()), []))
     etags = {20: "a", 21: "b", 22: "a", 23: "c"}
     log = [{**fetch(fetch_id, DICTIONARY_URL), "http_status": 200, "etag": etag} for fetch_id, etag in etags.items()]
     cves = frames.cves(spark, *((f"CVE-2020-{n}", 1, slots()) for n in range(250)))
@@ -170,10 +190,12 @@ def test_suspicious_snapshots_are_held_back_and_normal_ones_pass(spark):
         11: "shrunken",
         22: "stale_dictionary",
         23: "shrunken",
+        24: "shrunken",
+        25: "shrunken",
     }
     assert {row.fetch_id for row in without_held(items, assessment).select("fetch_id").collect()} == set(range(1, 7))
 
-    so_far = assess_snapshots(items.where("fetch_id <= 7"), entries.limit(0), frames.table(spark, "fetch_log", []), cves)
+    so_far = assess_snapshots(items.where("fetch_id <= 7"), entries.limit(0), frames.attempts(spark), cves)
     assert_same_rows(dicts(so_far), dicts(assessment.where("fetch_id <= 7")))
 
 
