@@ -58,12 +58,16 @@ def _tiles_for(documents: Column, shingles: Column, similarity: Similarity) -> C
 
 
 class Neighbourhoods:
-    """Compares the `members`, given as `(leader, doc_id, size)`, on their `texts`, given as `(doc_id, text)`."""
+    """Compares the `members`, given as `(leader, doc_id, size)`, on their `texts`, given as `(doc_id, text)`.
+
+    A member has a row for each reason to be in its neighbourhood, and the one with the most is the *hub*.
+    """
 
     def __init__(self, members: DataFrame, texts: DataFrame, similarity: Similarity) -> None:
         self._similarity = similarity
-        members = pin(members.select("leader", "doc_id", "size").distinct())
-        tiles = members.groupBy("leader").agg(tile_count(similarity).alias("tiles"), F.count("*").alias("members"))
+        members = pin(members.groupBy("leader", "doc_id", "size").agg(F.count("*").alias("reasons")))
+        hub = F.max_by("doc_id", F.struct("reasons", "doc_id")).alias("hub")
+        tiles = members.groupBy("leader").agg(tile_count(similarity).alias("tiles"), hub, F.count("*").alias("members"))
         self._members = pin(lookup_in_place(members, tiles.where("members > 1").drop("members"), ["leader"], "inner"))
         wanted = lookup(texts, broadcast_if_small(self._members.select("doc_id")), ["doc_id"], "left_semi")
         self._texts = pin(map_slices(wanted, _compress_texts, "doc_id bigint, text binary"))
@@ -77,13 +81,14 @@ class Neighbourhoods:
     def spanning_links(self) -> DataFrame:
         """Pairs `(a, b)` that connect exactly the documents that `all_links` connects.
 
-        First every tile is compared with itself. That settles the neighbourhoods of one tile, and connects most
-        of a large group of near copies. Only the documents left outside the largest component of their
-        neighbourhood are then compared with all its tiles.
+        First every tile is compared with itself and the hub. That settles the neighbourhoods of one tile, and
+        connects most of a large group of near copies, even of copies that resemble only their original. Only the
+        documents left outside the largest component of their neighbourhood are then compared with all its tiles.
         """
         visits = F.when(_dealt(F.lit(_VISITOR_ODDS), salt=1) == 0, _dealt(F.col("tiles"), salt=2))
-        own_tiles = F.explode(F.array_distinct(F.array_compact(F.array(_dealt(F.col("tiles")), visits))))
-        cells = self._members.withColumn("left_tile", own_tiles).withColumns(
+        own_tiles = F.array_distinct(F.array_compact(F.array(_dealt(F.col("tiles")), visits)))
+        places = F.when(F.col("doc_id") == F.col("hub"), _every_tile("tiles")).otherwise(own_tiles)
+        cells = self._members.withColumn("left_tile", F.explode(places)).withColumns(
             {"right_tile": F.col("left_tile"), "side": F.lit(_BOTH), "component": F.col("doc_id")}
         )
         links = self._compare(cells, spanning=True).select("a", "b")
@@ -116,11 +121,15 @@ def _dealt(tiles: Column, salt: int = 0) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id", F.lit(salt)), tiles)
 
 
+def _every_tile(tiles: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1)
+
+
 def _grid(left: DataFrame, right: DataFrame) -> DataFrame:
     """Cells in which each of the `left_tiles` tiles of `left` meets each of the `tiles` tiles of `right`."""
 
     def place(rows: DataFrame, side: int, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
-        every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other[1]) - 1)).alias(other[0])
+        every_tile = F.explode(_every_tile(other[1])).alias(other[0])
         own_tile = _dealt(F.col(own[1])).alias(own[0])
         return rows.select("leader", "doc_id", "component", F.lit(side).alias("side"), own_tile, every_tile)
 

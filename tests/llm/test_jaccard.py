@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import pytest
 
+from flawmap.llm import neighbourhoods
 from flawmap.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links, prefix_neighbourhoods
 from flawmap.llm.neighbourhoods import Similarity
 from tests.llm.corpora import components_of, doc, frame, near_copies, prose, shingles_of, similar_pairs
@@ -40,7 +41,9 @@ def test_a_similarity_on_the_threshold_links_and_the_smallest_id_stays(spark):
     assert_same_rows(dicts(kept), [row for row in dicts(docs) if row["doc_id"] != 5])
 
 
-def test_a_passage_in_every_document_makes_no_candidates_but_hides_no_link(spark):
+def test_a_passage_in_every_document_is_never_expanded_into_pairs_and_hides_no_link(spark, monkeypatch):
+    strays, grid = [], neighbourhoods._grid
+    monkeypatch.setattr(neighbourhoods, "_grid", lambda left, right: strays.append(left.count()) or grid(left, right))
     passage = prose("everywhere", 88)
     rows = [doc(number, " ".join(passage + prose(number, 14, vocabulary=10**9))) for number in range(1500)]
     texts = frame(spark, rows).select("doc_id", "text")
@@ -48,6 +51,7 @@ def test_a_passage_in_every_document_makes_no_candidates_but_hides_no_link(spark
 
     with_bare_passage = frame(spark, [*rows, doc(2000, " ".join(passage))])
     assert {row["component_id"] for row in dicts(jaccard_components(with_bare_passage))} == {0}
+    assert strays == [0]
 
 
 def test_an_empty_table_gives_no_rows(spark):
