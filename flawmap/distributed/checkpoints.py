@@ -5,6 +5,7 @@ import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawmap.filesystem import Folder
 
@@ -51,3 +52,12 @@ def pin(rows: DataFrame) -> DataFrame:
         return pinned
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     return pinned.coalesce(max(least_tasks, Folder(spark, stored.getCheckpointFile().get()).size(".") // task_bytes))
+
+
+def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`pin`, and the number of rows, taken while they are written."""
+    observed = rows.observe("pinned", F.count(F.lit(1)))
+    pinned = pin(observed)
+    # An `Observation` would wait for an event that a busy application may drop. A plan found empty has no metric.
+    metric = observed._jdf.queryExecution().observedMetrics().get("pinned")
+    return pinned, metric.get().getLong(0) if metric.isDefined() else pinned.count()

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.checkpoints import pin, pin_and_count
 from flawmap.distributed.rows import lookup
 
 _EDGES_PER_TASK = 500_000
@@ -30,9 +30,9 @@ def smallest_reachable(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK)
     in MapReduce and Beyond", 2014). A task holds about `edges_per_task` edges in memory.
     """
     downhill = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    stars = pin(downhill.where("high != low"))
+    stars, edge_count = pin_and_count(downhill.where("high != low"))
     # Rewiring never adds edges, so the first count sizes every pass.
-    tasks = 1 + stars.count() // edges_per_task
+    tasks = 1 + edge_count // edges_per_task
     stars = _contract(stars, tasks)
     while tasks > 1 and not _are_stars(stars):
         stars = _contract(_rewire_larger_neighbours(stars).distinct(), tasks)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.checkpoints import pin_and_count
 from flawmap.functions.arrays import bind
 
 # Groups up to this many rows are never cut.
@@ -67,8 +67,8 @@ def scan(
     if not by:
         return scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, descending, **folds).drop("_all")
 
-    rows = pin(rows)
-    cuts = _choose_cuts(rows, by, order)
+    rows, row_count = pin_and_count(rows)
+    cuts = _choose_cuts(rows, row_count, by, order)
     if cuts is None:
         nothing_carried = {name: F.lit(None) for name in folds}
         return _fold(rows, _earlier(by, order, descending), folds, nothing_carried)
@@ -108,10 +108,9 @@ class _Cuts:
     count_below_row: Column
 
 
-def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _choose_cuts(rows: DataFrame, row_count: int, by: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Cut after every full slice that lies within one group. None if no group is that large."""
     min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
     if row_count <= min_slice_rows:
         return None
 

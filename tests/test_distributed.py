@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from flawmap.distributed.checkpoints import pin, shared_folder
+from flawmap.distributed.checkpoints import pin, pin_and_count, shared_folder
 from flawmap.distributed.graphs import connected_components, follow_chains
 from flawmap.distributed.intervals import count_covering, into_blocks
 from flawmap.distributed.overlaps import links_by_two_elements, similar_sets
@@ -33,6 +33,15 @@ def test_a_small_checkpoint_is_read_by_few_tasks(spark):
     assert pinned.rdd.getNumPartitions() <= max(cores, 2) and pinned.count() == 1000
 
 
+def test_rows_are_counted_while_they_are_pinned(spark):
+    spark.sparkContext.setJobGroup("pinning", "")
+    assert pin_and_count(spark.range(1000).where("id % 4 = 0"))[1] == 250
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("pinning")) == 1
+    groups = spark.range(1000).groupBy(F.col("id") % 7).count()
+    nothing = [spark.range(9).where("id > 9").distinct(), groups.limit(0)]
+    assert [pin_and_count(rows)[1] for rows in (groups, *nothing)] == [7, 0, 0]
+
+
 def test_a_cluster_is_never_given_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
