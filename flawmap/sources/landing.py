@@ -116,6 +116,7 @@ def read_bodies(files: DataFrame) -> DataFrame:
     The body is null if the gzip stream is cut or damaged, so such a file is reported. Spark's own codec could only
     fail the job or drop it without a trace.
     """
+    ship_library(files.sparkSession)
     # A record is tiny beside its file, so adaptive execution would give all of them to a few tasks.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = files.select("file_id", *FETCH, "path").repartition(tasks, "path")
