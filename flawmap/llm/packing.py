@@ -53,6 +53,7 @@ def pack_documents(
 
     Null and empty texts are one `end_id`, and long ones span many sequences. A null source is among the others, and
     a null id is packed like any. Repeated rows are each packed, numbered by `copy`. Other columns are ignored.
+    Bytes that are not UTF-8 are read as replacement characters.
     """
     if min(sequence_tokens, window_sequences, other_weight, *(weights or {}).values()) <= 0:
         raise ValueError("sizes and weights must be positive")
@@ -63,7 +64,7 @@ def pack_documents(
         yield {name: batch[name] for name in ("doc_id", "source", "ticket")} | {"ids": ended}
 
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(source AS string) AS source", "text")
-    texts = texts.withColumn("ticket", F.xxhash64("doc_id", "text"))
+    texts = texts.withColumns({"ticket": F.xxhash64("doc_id", "text"), "text": F.make_valid_utf8("text")})
     tokens = pin(map_slices(texts, tokenize, "doc_id bigint, source string, ticket bigint, ids binary"))
     # Lanes are stretches of the tickets' order, so their number has no influence on the result.
     lane_bits = (_LANES_PER_TASK * shuffle_partitions(docs)).bit_length()

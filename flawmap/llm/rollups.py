@@ -53,6 +53,7 @@ def signed_counts(changes: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
         .select(F.inline(F.array(*signed)))
         .where("image IS NOT NULL")
         .selectExpr("image.*", "documents", "documents * coalesce(octet_length(image.text), 0) AS bytes")
+        .withColumn("text", F.make_valid_utf8("text"))
     )
     counts = map_slices(sides, count, "source string, lang string, documents bigint, bytes bigint, tokens bigint")
     return counts.withColumn("tokenizer", F.lit(tokenizer.version))

@@ -34,6 +34,7 @@ def score_toxicity(
     rows are each scored, alike. A document with both labels is toxic. Other columns are ignored.
     """
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(lang AS string) AS lang", "text")
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
     known = labels.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(toxic AS int) AS toxic").dropna()
     known = pin(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     examples = _choose_examples(texts, known, max_examples, max_example_bytes)

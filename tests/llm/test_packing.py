@@ -88,6 +88,13 @@ def test_every_window_has_the_target_proportions_whatever_the_partitions(spark,
     assert_same_rows(dicts(pack_documents(other_layout, tokenizer, weights, sequence_tokens=100)), pieces)
 
 
+def test_damaged_bytes_are_packed_as_replacement_characters(spark, tokenizer, plain_ids):
+    # The text is corrupted on purpose.
+    damaged = frame(spark, [doc(1, "")]).selectExpr("doc_id", "source", "cast(x'6120ff62' AS string) AS text")
+    (piece,) = dicts(pack_documents(damaged, tokenizer))
+    assert ids_of(piece) == [*plain_ids("a \N{REPLACEMENT CHARACTER}b"), 0]
+
+
 def test_short_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(length, 0, np.full(length, 7, "<u4").tobytes()) for length in (3, 4)]
     pieces = spark.createDataFrame(rows, "sequence_id bigint, offset bigint, ids binary")
