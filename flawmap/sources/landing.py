@@ -13,7 +13,7 @@ import gzip
 import time
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -127,8 +127,15 @@ def _as_log(attempts: DataFrame) -> DataFrame:
     return attempts.to(StructType.fromDDL(SCHEMAS["fetch_log"]))
 
 
+@lru_cache(maxsize=64)
+def _connect(folder_uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(folder_uri, safe=":/@"))
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    folder_uri, _, name = uri.rpartition("/")
+    files, folder = _connect(f"{folder_uri}/")
+    return files, f"{folder.rstrip('/')}/{name}"
 
 
 def _write_file(root: str, delivery: str, source_type: str, body: bytes) -> str:
