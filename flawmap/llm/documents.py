@@ -1,5 +1,6 @@
 """What the operators share about tables of documents: reading them, naming their rows, and exact copies."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
+from flawmap.llm.tasks import Part, map_slices
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
 
@@ -30,16 +32,26 @@ def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str)
     return lookup(docs.select(F.struct("*").alias("doc"), key), decisions, ["row_key"], how)
 
 
-def compress(texts: pa.Array) -> list[bytes]:
-    """Texts in a form that takes a third less room in a shuffle than Spark's own compression leaves. Null is empty."""
+def compress(texts: pa.Array) -> list[bytes | None]:
+    """Texts in a form that takes a third less room in a shuffle than Spark's own compression leaves."""
     compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+    return [text and compressor.compress(text) for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def decompress(packed: pa.Array) -> pa.Array:
     """The inverse of `compress`."""
     decompressor = zstandard.ZstdDecompressor()
-    return pa.array(map(decompressor.decompress, packed.to_pylist()), pa.large_binary()).view(pa.large_string())
+    texts = [text and decompressor.decompress(text) for text in packed.to_pylist()]
+    return pa.array(texts, pa.large_binary()).view(pa.large_string())
+
+
+def compress_texts(texts: DataFrame) -> DataFrame:
+    """`(doc_id, text)` with every text compressed, ahead of a shuffle."""
+
+    def step(batch: pa.RecordBatch) -> Iterator[Part]:
+        yield {"doc_id": batch["doc_id"], "text": compress(batch["text"])}
+
+    return map_slices(texts.select("doc_id", "text"), step, "doc_id bigint, text binary")
 
 
 @dataclass(frozen=True)

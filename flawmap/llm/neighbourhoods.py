@@ -18,9 +18,9 @@ from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.graphs import smallest_reachable
 from flawmap.distributed.rows import lookup
-from flawmap.llm.documents import compress, decompress
+from flawmap.llm.documents import compress_texts, decompress
 from flawmap.llm.signature_trees import Components, build_tree, make_leaves, similar_leaves
-from flawmap.llm.tasks import Part, groups, map_groups, map_slices, slices
+from flawmap.llm.tasks import Part, groups, map_groups, slices
 from flawmap.llm.words import shingle_sets
 
 _CELL = ["leader", "left_tile", "right_tile"]
@@ -70,10 +70,10 @@ class Neighbourhoods:
         tiles = members.groupBy("leader").agg(tile_count(similarity).alias("tiles"), hub, F.count("*").alias("members"))
         self._members = pin(lookup_in_place(members, tiles.where("members > 1").drop("members"), ["leader"], "inner"))
         wanted = lookup(texts, broadcast_if_small(self._members.select("doc_id")), ["doc_id"], "left_semi")
-        self._texts = pin(map_slices(wanted, _compress_texts, "doc_id bigint, text binary"))
+        self._texts = pin(compress_texts(wanted))
 
     def all_links(self) -> DataFrame:
-        """Every link `a < b` inside a neighbourhood, with its `jaccard`. A group of near copies has quadratically many."""
+        """Every link `a < b` inside a neighbourhood, with its `jaccard`. Near copies have quadratically many."""
         members = self._members.withColumn("component", F.col("doc_id")).withColumn("left_tiles", F.col("tiles"))
         cells = _grid(members, members).where("left_tile <= right_tile")
         return self._compare(cells, spanning=False).distinct()
@@ -113,10 +113,6 @@ class Neighbourhoods:
         return map_groups(rows, _CELL, step, "a bigint, b bigint, jaccard double", ["doc_id", "side"])
 
 
-def _compress_texts(batch: pa.RecordBatch) -> Iterator[Part]:
-    yield {"doc_id": batch["doc_id"], "text": compress(batch["text"])}
-
-
 def _dealt(tiles: Column, salt: int = 0) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id", F.lit(salt)), tiles)
 

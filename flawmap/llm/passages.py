@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup, stack
+from flawmap.llm.documents import compress_texts, decompress
 from flawmap.llm.ragged import (
     from_binary,
     offsets_of,
@@ -62,9 +63,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, slice_suffixe
         raise ValueError("a passage has at least two words")
     shape = _Shape(min_words, reach=min(min_words // 2, _MAX_REACH))
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(text AS string) AS text")
-    named = texts.where("doc_id IS NOT NULL")
+    named, nameless = texts.where("doc_id IS NOT NULL"), texts.where("doc_id IS NULL")
 
-    wanted = lookup(named, _shared_anchors(named, shape, slice_suffixes), ["doc_id"], "inner")
+    wanted = lookup(compress_texts(named), _shared_anchors(named, shape, slice_suffixes), ["doc_id"], "inner")
     suffixes = map_slices(wanted, partial(_cut_suffixes, shape), _SUFFIXES)
     matches = pin(map_groups(suffixes, ["head", "slice"], partial(_extend_matches, shape), _MATCHES, ["following"]))
     marks = (
@@ -72,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, slice_suffixe
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("position", "repeated", "later")).alias("marks"))
     )
-    marked = stack(lookup(named, marks, ["doc_id"]), texts.where("doc_id IS NULL"))
+    marked = stack(lookup(compress_texts(named), marks, ["doc_id"]), compress_texts(nameless))
     return map_slices(marked, partial(_cut_passages, shape), _CLEANED)
 
 
@@ -144,7 +145,7 @@ def _shared_anchors(texts: DataFrame, shape: _Shape, slice_suffixes: int) -> Dat
 
 def _cut_suffixes(shape: _Shape, batch: pa.RecordBatch) -> Iterator[Part]:
     """Each wanted suffix with the words around its head, as far as its windows reach."""
-    words = split_words(batch["text"])
+    words = split_words(decompress(batch["text"]))
     anchors = _pick_anchors(words, shape)
     wanted = batch["anchors"].flatten()
     text = batch["anchors"].value_parent_indices().to_numpy()
@@ -240,7 +241,7 @@ def _marked_spans(words: Words, marks: pa.Array, kind: str, shape: _Shape) -> tu
 
 def _cut_passages(shape: _Shape, batch: pa.RecordBatch) -> Iterator[Part]:
     """Drop the later occurrences, each with the white space after it."""
-    words = split_words(batch["text"])
+    words = split_words(decompress(batch["text"]))
     each_text = np.arange(len(batch) + 1)
     text, start, end = _marked_spans(words, batch["marks"], "repeated", shape)
     repeated_words = totals(end - start, np.searchsorted(text, each_text))

@@ -13,7 +13,9 @@ from flawmap.llm.words import shingle_sets, split_words
 from flawmap.session import derive_session
 from tests.llm.corpora import components_of, prose, shingles_of, similar_pairs, words_of
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　\0", *"aAbé1.<😀€", "'s", "  ", "\n\n", "longerthaneight", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\0", *"aAbé1.<😀€", "'s", "  ", "\n\n", "longerthaneight", "<|endoftext|>"
+]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6)
 
 
@@ -76,7 +78,7 @@ def test_signature_trees_find_every_similar_pair(sets, threshold):
 
 
 def test_compressed_texts_come_back():
-    assert decompress(pa.array(compress(pa.array(["é😀", None, ""])))).to_pylist() == ["é😀", "", ""]
+    assert decompress(pa.array(compress(pa.array(["é😀", None, ""])))).to_pylist() == ["é😀", None, ""]
 
 
 def test_slices_keep_rows_whole():
@@ -91,4 +93,6 @@ def test_groups_arrive_whole_however_arrow_cuts_the_rows(spark):
 
     session = derive_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = session.range(20).selectExpr("id AS key", "explode(sequence(0, id))")
-    assert sorted(map_groups(rows, ["key"], measure, "key bigint, rows int").collect()) == [(n, n + 1) for n in range(20)]
+    assert sorted(
+        map_groups(rows, ["key"], measure, "key bigint, rows int").collect()
+    ) == [(n, n + 1) for n in range(20)]
