@@ -63,7 +63,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, slice_suffixe
         raise ValueError("a passage has at least two words")
     shape = _Shape(min_words, reach=min(min_words // 2, _MAX_REACH))
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(text AS string) AS text")
-    named, nameless = texts.where("doc_id IS NOT NULL"), texts.where("doc_id IS NULL")
+    named = texts.where("doc_id IS NOT NULL")
 
     wanted = lookup(compress_texts(named), _shared_anchors(named, shape, slice_suffixes), ["doc_id"], "inner")
     suffixes = map_slices(wanted, partial(_cut_suffixes, shape), _SUFFIXES)
@@ -73,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, slice_suffixe
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("position", "repeated", "later")).alias("marks"))
     )
-    marked = stack(lookup(compress_texts(named), marks, ["doc_id"]), compress_texts(nameless))
+    marked = lookup(compress_texts(texts), marks, ["doc_id"])
     return map_slices(marked, partial(_cut_passages, shape), _CLEANED)
 
 
