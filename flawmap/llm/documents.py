@@ -1,6 +1,6 @@
 """What the operators share about tables of documents: reading them, naming their rows, and exact copies."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -45,13 +45,14 @@ def decompress(packed: pa.Array) -> pa.Array:
     return pa.array(texts, pa.large_binary()).view(pa.large_string())
 
 
-def compress_texts(texts: DataFrame) -> DataFrame:
-    """`(doc_id, text)` with every text compressed, ahead of a shuffle."""
+def compress_texts(texts: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The integer columns `keys`, and every `text` compressed, ahead of a shuffle."""
 
     def step(batch: pa.RecordBatch) -> Iterator[Part]:
-        yield {"doc_id": batch["doc_id"], "text": compress(batch["text"])}
+        yield {name: batch[name] for name in keys} | {"text": compress(batch["text"])}
 
-    return map_slices(texts.select("doc_id", "text"), step, "doc_id bigint, text binary")
+    schema = ", ".join([*(f"{name} bigint" for name in keys), "text binary"])
+    return map_slices(texts.select(*keys, "text"), step, schema)
 
 
 @dataclass(frozen=True)

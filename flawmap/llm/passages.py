@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.distributed.broadcasts import lookup_in_place
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup, stack
 from flawmap.llm.documents import compress_texts, decompress
@@ -33,11 +34,14 @@ from flawmap.llm.ragged import (
 from flawmap.llm.tasks import Part, map_groups, map_slices
 from flawmap.llm.words import Words, hash_grams, split_words
 
-_SUFFIXES = """head bigint, slice int, following binary, preceding binary, doc_id bigint, position int,
-    least_left int, most_left int"""
+_DOCUMENT = ["doc_id", "variant"]
+
+_ANCHORS = "doc_id bigint, variant bigint, head array<bigint>, position array<int>"
+_SUFFIXES = """head bigint, slice int, following binary, preceding binary, doc_id bigint, variant bigint,
+    position int, least_left int, most_left int"""
 
 # Bit `n` of `repeated` and `later` speaks of the window that starts `n` words before the anchor at `position`.
-_MATCHES = "doc_id bigint, position int, repeated bigint, later bigint, window bigint"
+_MATCHES = "doc_id bigint, variant bigint, position int, repeated bigint, later bigint, window bigint"
 _MAX_REACH = 62
 
 _CLEANED = """doc_id bigint, n_words bigint, repeated_words bigint, removed_words bigint,
@@ -57,26 +61,35 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, slice_suffixe
     findings are merged, so this bound never changes the result.
 
     Null, empty and short texts come back unchanged, as do rows without an id; long texts are searched whole.
-    Repeated rows are one document and get the same result. Other columns are ignored.
+    Repeated rows are one document and get the same result. Different texts under one id are different documents,
+    in the order of their hashes. Other columns are ignored.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")
     shape = _Shape(min_words, reach=min(min_words // 2, _MAX_REACH))
-    texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(text AS string) AS text")
+    texts = _with_variants(docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(text AS string) AS text"))
     named = texts.where("doc_id IS NOT NULL")
 
-    wanted = lookup(compress_texts(named), _shared_anchors(named, shape, slice_suffixes), ["doc_id"], "inner")
+    anchors = _shared_anchors(named, shape, slice_suffixes)
+    wanted = lookup(compress_texts(named, _DOCUMENT), anchors, _DOCUMENT, "inner")
     suffixes = map_slices(wanted, partial(_cut_suffixes, shape), _SUFFIXES)
     matches = pin(map_groups(suffixes, ["head", "slice"], partial(_extend_matches, shape), _MATCHES, ["following"]))
     marks = (
         stack(matches.where("window IS NULL"), _merge_slices(matches.where("window IS NOT NULL")))
-        .groupBy("doc_id")
+        .groupBy(*_DOCUMENT)
         .agg(F.collect_list(F.struct("position", "repeated", "later")).alias("marks"))
     )
-    marked = lookup(compress_texts(texts), marks, ["doc_id"])
+    marked = lookup(compress_texts(texts, _DOCUMENT), marks, _DOCUMENT)
     return map_slices(marked, partial(_cut_passages, shape), _CLEANED)
 
 
+def _with_variants(texts: DataFrame) -> DataFrame:
+    """Add `variant`, which tells the texts of one id apart. For an id with one row it is 0, which compresses well."""
+    repeated = texts.groupBy("doc_id").count().where("count > 1")
+    variant = F.when(F.col("count").isNotNull(), F.xxhash64("text")).otherwise(0)
+    return lookup_in_place(texts, repeated, ["doc_id"]).select("doc_id", variant.alias("variant"), "text")
+
+
 @dataclass(frozen=True)
 class _Shape:
     """A window has `words` words, of which `reach` lie before or after the head."""
@@ -125,20 +138,19 @@ def _shared_anchors(texts: DataFrame, shape: _Shape, slice_suffixes: int) -> Dat
         words = split_words(batch["text"])
         anchors = _pick_anchors(words, shape)
         offsets = pa.array(np.searchsorted(anchors.word, words.offsets), pa.int32())
-        yield {
-            "doc_id": batch["doc_id"],
+        yield {name: batch[name] for name in _DOCUMENT} | {
             "head": pa.ListArray.from_arrays(offsets, anchors.head),
             "position": pa.ListArray.from_arrays(offsets, anchors.word - words.offsets[anchors.text]),
         }
 
-    lists = pin(map_slices(texts, list_anchors, "doc_id bigint, head array<bigint>, position array<int>"))
-    anchors = lists.select("doc_id", F.inline(F.arrays_zip("head", "position")))
+    lists = pin(map_slices(texts, list_anchors, _ANCHORS))
+    anchors = lists.select(*_DOCUMENT, F.inline(F.arrays_zip("head", "position")))
     shared = anchors.groupBy("head").count().where("count > 1")
     slices = F.ceil(F.col("count") / slice_suffixes)
-    own_slice = F.when(slices > 1, F.pmod(F.xxhash64("doc_id", "position"), slices)).otherwise(_UNSLICED)
+    own_slice = F.when(slices > 1, F.pmod(F.xxhash64(*_DOCUMENT, "position"), slices)).otherwise(_UNSLICED)
     return (
         lookup(anchors, shared, ["head"], "inner")
-        .groupBy("doc_id")
+        .groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.struct("position", own_slice.alias("slice"))).alias("anchors"))
     )
 
@@ -157,12 +169,11 @@ def _cut_suffixes(shape: _Shape, batch: pa.RecordBatch) -> Iterator[Part]:
     at, least_left, most_left = anchors.word[chosen], anchors.least_left[chosen], anchors.most_left[chosen]
     following = codes.take(at[:, None] + shape.head + steps, mode="clip") * (steps < shape.reach - least_left[:, None])
     preceding = codes.take(at[:, None] - 1 - steps, mode="clip") * (steps < most_left[:, None])
-    yield {
+    yield {name: batch[name].take(text[found]) for name in _DOCUMENT} | {
         "head": anchors.head[chosen],
         "slice": wanted.field("slice").take(found),
         "following": rows_to_binary(following),
         "preceding": rows_to_binary(preceding),
-        "doc_id": batch["doc_id"].take(text[found]),
         "position": wanted.field("position").take(found),
         "least_left": least_left,
         "most_left": most_left,
@@ -181,9 +192,14 @@ def _extend_matches(shape: _Shape, batch: pa.RecordBatch) -> Iterator[Part]:
     Two windows that start `left` words before their anchors are equal if neighbours match for `left` words all
     the way between them in the leftward order, and for the rest of the reach in the rightward order.
     """
-    head, own_slice, doc_id, position, least_left, most_left = (
-        batch[name].to_numpy() for name in ("head", "slice", "doc_id", "position", "least_left", "most_left")
+    head, own_slice, least_left, most_left = (
+        batch[name].to_numpy() for name in ("head", "slice", "least_left", "most_left")
     )
+    place = {name: batch[name].to_numpy() for name in (*_DOCUMENT, "position")}
+
+    def place_of(rows: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: values[rows] for name, values in place.items()}
+
     following, preceding = (
         from_binary(batch[name], np.uint32)[0].reshape(-1, shape.reach) for name in ("following", "preceding")
     )
@@ -192,8 +208,8 @@ def _extend_matches(shape: _Shape, batch: pa.RecordBatch) -> Iterator[Part]:
     leftward_rank = np.argsort(leftward)
     shared_right = _shared_with_neighbour(following, group)
     shared_left = _shared_with_neighbour(preceding[leftward], group[leftward])
-    by_place = np.lexsort((group, position, doc_id))
-    by_place = by_place[opens_run(doc_id[by_place], position[by_place], group[by_place])]
+    by_place = np.lexsort((group, *reversed(place.values())))
+    by_place = by_place[opens_run(*place_of(by_place).values(), group[by_place])]
 
     repeated, later = np.zeros((2, len(batch)), np.int64)
     for left in range(shape.reach + 1):
@@ -208,24 +224,22 @@ def _extend_matches(shape: _Shape, batch: pa.RecordBatch) -> Iterator[Part]:
         undecided = first[own_slice[first] != _UNSLICED]
         context = np.hstack([preceding[undecided, :left], following[undecided, : shape.reach - left]])
         places = scramble(np.arange(shape.reach, dtype=np.uint64) + (left + 1) * 64)
-        yield {
-            "doc_id": doc_id[undecided],
-            "position": position[undecided],
+        yield place_of(undecided) | {
             "repeated": np.full(len(undecided), 1 << left),
             "window": head[undecided] ^ scramble(context + places).sum(axis=1).view(np.int64),
         }
     repeated |= later
     hit = repeated > 0
-    yield {"doc_id": doc_id[hit], "position": position[hit], "repeated": repeated[hit], "later": later[hit]}
+    yield place_of(hit) | {"repeated": repeated[hit], "later": later[hit]}
 
 
 def _merge_slices(undecided: DataFrame) -> DataFrame:
     """Compare the windows that came first in their own slice with those of the other slices."""
-    place = F.struct("doc_id", "position")
+    place = F.struct(*_DOCUMENT, "position")
     shared = undecided.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("slices"))
     later = F.when(place > F.col("first"), F.col("repeated")).otherwise(0)
     found = lookup(undecided, shared.where("slices > 1"), ["window"], "inner")
-    return found.select("doc_id", "position", "repeated", later.alias("later"))
+    return found.select(*_DOCUMENT, "position", "repeated", later.alias("later"))
 
 
 def _marked_spans(words: Words, marks: pa.Array, kind: str, shape: _Shape) -> tuple[np.ndarray, ...]:
