@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.rows import lookup
+from flawmap.distributed.rows import first_per_key, lookup
 from flawmap.llm.tasks import Part, map_slices
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
@@ -58,16 +58,35 @@ def compress_texts(texts: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataF
 @dataclass(frozen=True)
 class Copies:
     """The `(doc_id, text)` of the `originals`, each the smallest id with its text, and `(doc_id, original)` for the
-    `duplicates`, which are all other documents."""
+    `duplicates`, which are all other documents. If any ids are `repeated`, each has the `digest` of the text that
+    counts."""
 
     originals: DataFrame
     duplicates: DataFrame
+    repeated: DataFrame | None
 
     def share(self, findings: DataFrame) -> DataFrame:
         """Extend a row per original `doc_id` to a row per document, with its `original`."""
         inherited = lookup(findings.withColumnRenamed("doc_id", "original"), self.duplicates, ["original"], "inner")
         return findings.withColumn("original", F.col("doc_id")).unionByName(inherited)
 
+    def drop(self, docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+        """One whole row of `docs` per id and text, without the documents whose `doc_id` is `unwanted`.
+
+        A text that does not count for its id stays, as do all rows without an id.
+        """
+        rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"))
+        if self.repeated is not None:
+            several = lookup(rows, self.repeated, ["doc_id"], "inner").withColumn("own", _digest("doc.text"))
+            distinct = first_per_key(several, ["doc_id", "own"], F.xxhash64(F.to_json("doc")))
+            counted = distinct.selectExpr("doc", "if(own = digest, doc_id, NULL) AS doc_id")
+            rows = lookup(rows, self.repeated, ["doc_id"], "left_anti").unionByName(counted)
+        return lookup_in_place(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("doc.*")
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
 
 def collapse_copies(docs: DataFrame) -> Copies:
     """Group equal texts by their SHA-256, so that later steps see a group of copies as one document.
@@ -76,12 +95,12 @@ def collapse_copies(docs: DataFrame) -> Copies:
     texts differ, the one with the smallest digest counts.
     """
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text").dropna()
-    digest = F.unhex(F.sha2("text", 256))
+    digest = _digest("text")
     digests = pin(texts.select("doc_id", digest.alias("digest")))
     by_id = digests.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.count("*").alias("rows"))
     repeated = pin(by_id.where("rows > 1").drop("rows"))
-    if not repeated.isEmpty():
-        ids = broadcast_if_small(repeated.select("doc_id"))
+    ids = None if repeated.isEmpty() else broadcast_if_small(repeated)
+    if ids is not None:
         digests = lookup(digests, ids, ["doc_id"], "left_anti").union(repeated)
         chosen = lookup(texts, ids, ["doc_id"], "left_semi").groupBy("doc_id").agg(F.min_by("text", digest))
         texts = lookup(texts, ids, ["doc_id"], "left_anti").union(pin(chosen))
@@ -89,4 +108,4 @@ def collapse_copies(docs: DataFrame) -> Copies:
     shared = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("holders"))
     holders = lookup_in_place(digests, shared.where("holders > 1"), ["digest"], "inner")
     duplicates = broadcast_if_small(pin(holders.where("doc_id != original").select("doc_id", "original")))
-    return Copies(lookup(texts, duplicates.select("doc_id"), ["doc_id"], "left_anti"), duplicates)
+    return Copies(lookup(texts, duplicates.select("doc_id"), ["doc_id"], "left_anti"), duplicates, ids)

@@ -17,7 +17,7 @@ from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.graphs import smallest_reachable
 from flawmap.distributed.rows import lookup
-from flawmap.llm.documents import Copies, collapse_copies, with_decisions
+from flawmap.llm.documents import Copies, collapse_copies
 from flawmap.llm.neighbourhoods import Neighbourhoods, Similarity
 from flawmap.llm.prefixes import shared_prefixes
 
@@ -28,9 +28,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     Links between documents that are already connected are not sought, so groups of near copies cost linear work.
     The module's description states the results for odd rows.
     """
-    copies = collapse_copies(docs)
-    sizes, members = prefix_neighbourhoods(copies.originals, similarity)
-    return label_components(copies, sizes, Neighbourhoods(members, copies.originals, similarity).spanning_links())
+    return _components(collapse_copies(docs), similarity)
 
 
 def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -53,11 +51,18 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose id is the smallest of its component or is null."""
-    components = jaccard_components(docs, similarity)
-    duplicates = pin(components.where("doc_id != component_id").select(F.col("doc_id").alias("row_key")))
-    key = F.col("doc_id").cast("bigint").alias("row_key")
-    return with_decisions(docs, key, broadcast_if_small(duplicates), "left_anti").select("doc.*")
+    """The rows of `docs`, with all their columns, whose id is the smallest of its component or is null.
+
+    Of rows with the same id and text, one stays. Of different texts under one id, that with the smallest SHA-256 is
+    compared, and the others stay.
+    """
+    copies = collapse_copies(docs)
+    return copies.drop(docs, _components(copies, similarity).where("doc_id != component_id"))
+
+
+def _components(copies: Copies, similarity: Similarity) -> DataFrame:
+    sizes, members = prefix_neighbourhoods(copies.originals, similarity)
+    return label_components(copies, sizes, Neighbourhoods(members, copies.originals, similarity).spanning_links())
 
 
 def prefix_neighbourhoods(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from hashlib import sha256
 
 import pytest
 
@@ -41,6 +42,16 @@ def test_a_similarity_on_the_threshold_links_and_the_smallest_id_stays(spark):
     assert_same_rows(dicts(kept), [row for row in dicts(docs) if row["doc_id"] != 5])
 
 
+def test_one_of_several_equal_rows_stays_and_no_text_goes_for_sharing_an_id(strained_spark):
+    texts = (" ".join(prose(seed, 30)) for seed in range(3))
+    copied, other, alone = sorted(texts, key=lambda text: sha256(text.encode()).digest())
+    rows = [doc(1, copied), doc(1, copied, "mirror"), doc(2, copied), doc(2, other), doc(2, other), doc(3, alone)]
+    docs = frame(strained_spark, rows)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert_same_rows(dicts(kept.select("doc_id", "text")), [(1, copied), (2, other), (3, alone)])
+
+
 def test_a_passage_in_every_document_is_never_expanded_into_pairs_and_hides_no_link(spark, monkeypatch):
     strays, grid = [], neighbourhoods._grid
     monkeypatch.setattr(neighbourhoods, "_grid", lambda left, right: strays.append(left.count()) or grid(left, right))
