@@ -13,6 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.distributed.broadcasts import lookup_in_place
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import compute_once, lookup, stack
 from flawmap.distributed.scans import count_before, scan, sum_before
@@ -44,10 +45,11 @@ def plan_mix(
     the last one open, which goes to the nearer side. The result depends on `seed`, not on the partitioning.
 
     Null and empty texts have size 0 and no copies; long ones are counted whole. Null is a source and an id like any.
-    Repeated rows each count and are rounded together. Other columns are ignored.
+    Repeated rows each count and are rounded together, like one document of their joint size. Other columns are ignored.
     """
-    units = _round_copies(docs, weight, scale, max_copies, seed, fan_in)
-    each_row = units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    sized = pin(_measure(docs))
+    units = _round_copies(sized, weight, scale, max_copies, seed, fan_in)
+    each_row = lookup_in_place(sized.select("row_key"), units, ["row_key"])
     taken = "copies * size AS taken"
     return each_row.selectExpr("row_key.doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -56,14 +58,16 @@ def mix_sources(
     docs: DataFrame, weight: Column, scale: float = 1.0, max_copies: int = 2, seed: int = 0, fan_in: int = 64
 ) -> DataFrame:
     """The mix itself: each row of `docs`, with all its columns, as many times as `plan_mix` says."""
-    chosen = _round_copies(docs, weight, scale, max_copies, seed, fan_in).where("copies > 0")
+    chosen = _round_copies(_measure(docs), weight, scale, max_copies, seed, fan_in).where("copies > 0")
     decided = with_decisions(docs, row_key("source", "text"), chosen.select("row_key", "copies"), "inner")
     return decided.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
-def _source_key() -> Column:
-    """A source as a value that is never null, and that sorts the null source last."""
-    return F.struct(F.col("source").isNull().alias("is_null"), "source").alias("source_key")
+def _measure(docs: DataFrame) -> DataFrame:
+    """Each row's `row_key`, its `size`, and a `source_key` that is never null and sorts the null source last."""
+    source_key = F.struct(F.col("source").isNull().alias("is_null"), "source")
+    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
+    return docs.select(row_key("source", "text"), source_key.alias("source_key"), size.alias("size"))
 
 
 def _with_targets(sources: DataFrame, weight: Column, scale: float, max_copies: int) -> DataFrame:
@@ -83,12 +87,10 @@ def _with_targets(sources: DataFrame, weight: Column, scale: float, max_copies:
     return weighed.withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * level))
 
 
-def _round_copies(docs: DataFrame, weight: Column, scale: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
-    """The `copies` of each distinct row, which stands for so many `rows`."""
+def _round_copies(sized: DataFrame, weight: Column, scale: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
+    """The `copies` of each distinct row."""
     if scale < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("a mix needs scale >= 0, max_copies >= 1 and fan_in >= 2")
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    sized = docs.select(row_key("source", "text"), _source_key(), size.alias("size"))
     units = pin(sized.groupBy("row_key", "source_key", "size").agg(F.count("*").alias("rows")))
     sources = units.groupBy("source_key").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
@@ -98,7 +100,7 @@ def _round_copies(docs: DataFrame, weight: Column, scale: float, max_copies: int
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     words = F.col("size") * F.col("rows")
     draw = F.xxhash64(F.lit(seed), "row_key")
-    fields = [draw.alias("draw"), "row_key", "size", "rows", words.alias("words"), (rate % 1 * words).alias("mass")]
+    fields = [draw.alias("draw"), "row_key", "size", words.alias("words"), (rate % 1 * words).alias("mass")]
     still_open = lookup(units, sources, ["source_key"], "inner").select(
         *_SOURCE[:-1],
         F.floor(rate).alias("whole"),
@@ -114,7 +116,7 @@ def _round_copies(docs: DataFrame, weight: Column, scale: float, max_copies: int
         nodes = 0 if nodes == 1 else -(-nodes // fan_in)
     settled.append(still_open.select(*_SOURCE, "unit", (F.col("unit.mass") * 2 > F.col("unit.words")).alias("up")))
     copies = F.when(F.col("unit.size") > 0, F.col("whole") + F.col("up").cast("bigint")).otherwise(0)
-    return stack(*settled).select(*_SOURCE, "unit.row_key", "unit.size", "unit.rows", copies.alias("copies"))
+    return stack(*settled).select(*_SOURCE, "unit.row_key", "unit.size", copies.alias("copies"))
 
 
 def _settle_nodes(still_open: DataFrame, height: int, fan_in: int) -> tuple[DataFrame, DataFrame]:

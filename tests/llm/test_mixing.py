@@ -58,6 +58,15 @@ def test_short_and_long_documents_have_the_same_chance(spark):
     assert [(row["target"], row["copies"]) for row in plan if row["source"] == "unnamed"] == [(0, 0)]
 
 
+def test_a_row_that_is_repeated_very_often_is_returned_by_many_tasks(spark):
+    docs = spark.range(9000, numPartitions=4).selectExpr(
+        "if(id % 30 = 0, id, NULL) AS doc_id", "if(id % 30 = 0, 'two words', NULL) AS text", "'site' AS source"
+    )
+    nameless = plan_mix(docs, F.lit(1)).where("doc_id IS NULL").select(F.spark_partition_id().alias("task"))
+    by_task = Counter(row["task"] for row in dicts(nameless))
+    assert by_task.total() == 8700 and max(by_task.values()) < 8700
+
+
 def test_the_query_reaches_its_targets(spark, large_folder):
     assert_near_reshared_targets(dicts(source_mix(spark, large_folder)))
 
