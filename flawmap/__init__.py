@@ -1,3 +1,3 @@
 """Spark jobs that turn vulnerability (CVE) and product name (CPE) feeds into queryable tables."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

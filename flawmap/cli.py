@@ -87,10 +87,6 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(export_cves(Warehouse(spark, arguments.warehouse), arguments.target))
 
 
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    Warehouse(spark, arguments.warehouse).compact(TABLES.values())
-
-
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _emit(Warehouse(spark, arguments.warehouse).read(TABLES[arguments.name]), arguments.output)
 
@@ -169,10 +165,6 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("landing")
     restore.set_defaults(run=_restore)
 
-    compact = commands.add_parser("compact", help="rewrite the tables that many writes have made")
-    compact.add_argument("warehouse")
-    compact.set_defaults(run=_compact)
-
     table = commands.add_parser("table", help="preview or export a table")
     table.add_argument("name", choices=TABLES)
     table.add_argument("warehouse")

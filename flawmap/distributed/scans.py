@@ -136,12 +136,12 @@ def _choose_cuts(rows: DataFrame, row_count: int, by: Sequence[str], order: Sequ
     if not groups:
         return None
     constant_points = F.sort_array(F.from_json(F.lit(points), ArrayType(point_type)))
-    return _Cuts(F.xxhash64(*by).isin(groups), _count_below(row_point, constant_points))
+    return _Cuts(F.xxhash64(*by).isin(groups), count_below(row_point, constant_points))
 
 
-def _count_below(point: Column, ordered: Column) -> Column:
+def count_below(point: Column, ordered: Column) -> Column:
     """The number of elements of a constant, sorted array that are below a point, by binary search."""
-    powers_of_two = F.lit([2**bit for bit in range(_MAX_SLICES.bit_length(), -1, -1)])
+    powers_of_two = F.expr(f"array({', '.join(str(2**bit) for bit in range(29, -1, -1))})")
     strides = F.slice(powers_of_two, -F.length(F.bin(F.size(ordered))), F.size(powers_of_two))
 
     def search(sought: Column) -> Column:

@@ -34,15 +34,43 @@ def covering_ends(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_covered(ranges: DataFrame) -> DataFrame:
-    """Add `covered` to distinct ranges: whether one ends below its product key's covering end.
+def count_entries(entries: DataFrame) -> DataFrame:
+    """The distinct entries that have an end, each with the `entry_count` of its repeats."""
+    return closed_ranges(entries).groupBy(*ENTRY).agg(F.count("*").alias("entry_count"))
+
+
+def entry_steps(cves: DataFrame, *by: str) -> DataFrame:
+    """The net `step` of each entry with an end, where CVE rows come with a `step` of 1 or go with -1. None is 0."""
+    entries = expand_entries(cves.select(*by, "step", "matches")).where("end_version IS NOT NULL")
+    return entries.groupBy(*by, *ENTRY).agg(F.sum("step").alias("step")).where("step != 0")
+
+
+def recount_entries(counts: DataFrame, steps: DataFrame) -> DataFrame:
+    """`counts` after `steps`. `change_kind` is `added` where a count leaves zero, `removed` where it gets there."""
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("entry_count", "step")]
+    kind = "CASE WHEN entry_count = 0 THEN 'added' WHEN entry_count + step = 0 THEN 'removed' END AS change_kind"
+    return stack(counts, steps).groupBy(*ENTRY).agg(*sums).selectExpr(*ENTRY, kind, "entry_count + step AS entry_count")
+
+
+def with_end_key(ranges: DataFrame) -> DataFrame:
+    """Add `end_key`, the sort key of the end version, unless it is there."""
+    return ranges if "end_key" in ranges.columns else ranges.withColumn("end_key", version_key("end_version"))
+
+
+def mark_covered(keyed: DataFrame, covering: DataFrame) -> DataFrame:
+    """Add `covered`: whether a range's `end_key` is below the covering end that `covering` gives its product key.
 
     An aggregate and a join stand in for a window, which would give a kernel's ranges to a single task.
     """
-    keyed = pin(ranges.withColumn("_end", version_key("end_version")))
-    covers = keyed.where("start_version IS NULL").groupBy(*PRODUCT_KEY).agg(F.max("_end").alias("_cover"))
-    judged = lookup(keyed, covers, PRODUCT_KEY).withColumn("covered", F.expr("coalesce(_end < _cover, false)"))
-    return judged.drop("_end", "_cover")
+    startless = with_end_key(covering.where("start_version IS NULL"))
+    covers = startless.groupBy(*PRODUCT_KEY).agg(F.max("end_key").alias("_cover"))
+    covered = F.expr("coalesce(end_key < _cover, false)")
+    return lookup(keyed, covers, PRODUCT_KEY).withColumn("covered", covered).drop("_cover")
+
+
+def _with_covered(ranges: DataFrame) -> DataFrame:
+    keyed = pin(with_end_key(ranges))
+    return mark_covered(keyed, keyed)
 
 
 def vulnerable_ranges(entries: DataFrame) -> DataFrame:
@@ -68,6 +96,19 @@ def range_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return net_changes(stack(before.withColumn("step", F.lit(-1)), after.withColumn("step", F.lit(1))), ENTRY)
 
 
+def prune_again(kept: DataFrame, others: DataFrame, stated: DataFrame) -> DataFrame:
+    """The `range_changes` of product keys whose covering end may have moved.
+
+    `kept` is what the range table has for them, `others` are ranges that may have been covered so far, and `stated`
+    are those that CVEs have begun or ceased to state, with their `change_kind`.
+    """
+    roles = stack(kept.withColumn("was_kept", F.lit(True)), others.select(*ENTRY), stated.select(*ENTRY, "change_kind"))
+    is_stated = F.expr("count_if(change_kind = 'removed') = 0 AS is_stated")
+    keyed = pin(with_end_key(roles.groupBy(*ENTRY).agg(is_stated, F.expr("count(was_kept) > 0 AS was_kept"))))
+    changed = mark_covered(keyed, keyed.where("is_stated")).where("was_kept != (is_stated AND NOT covered)")
+    return changed.selectExpr(*ENTRY, "if(was_kept, 'removed', 'added') AS change_kind")
+
+
 def apply_range_changes(ranges: DataFrame, changes: DataFrame) -> DataFrame:
     """`ranges` after `changes`. Applying the same changes again has no further effect."""
     return without(ranges, changes, ENTRY).unionByName(changes.where("change_kind = 'added'").select(*ENTRY))

@@ -2,31 +2,46 @@
 
 from pyspark.sql import DataFrame
 
-from flawmap.columns import ENTRY, PRODUCT_KEY
+from flawmap.columns import REVISION
 from flawmap.distributed.broadcasts import broadcast_if_small, narrow_to
-from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.rows import lookup, overlay, stack
+from flawmap.distributed.checkpoints import pin, pin_and_count
+from flawmap.distributed.rows import lookup, stack
 from flawmap.functions.arrays import length
 from flawmap.operators.items import latest_items, with_entries
-from flawmap.operators.ranges import apply_range_changes, expand_entries, range_changes, vulnerable_ranges
+from flawmap.operators.ranges import expand_entries
 from flawmap.operators.revisions import accepted_revisions, merge_revisions, update_log
 from flawmap.operators.screening import faults, screen_cve_items, sound_revisions
 from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
+from flawmap.plans.ranges import rebuild_ranges, refresh_ranges
 from flawmap.storage.tables import (
     CPE_UPDATES,
     CVE_CHANGES,
-    CVE_ENTRIES,
     CVES,
     QUARANTINE,
     RANGE_CHANGES,
+    RANGE_COUNTS,
+    RETRACTED_SNAPSHOTS,
     VULNERABLE_CPES,
 )
-from flawmap.storage.warehouse import Transaction
+from flawmap.storage.warehouse import Snapshot, Transaction
 
 
-def rebuild_ranges(change: Transaction, cves: DataFrame) -> None:
-    """Replace `vulnerable_cpes` with the ranges of `cves`."""
-    change.replace(VULNERABLE_CPES, vulnerable_ranges(expand_entries(cves)))
+def unretracted(tables: Snapshot, revisions: DataFrame) -> DataFrame:
+    """The revisions whose snapshot has not been taken back."""
+    if not tables.has(RETRACTED_SNAPSHOTS):
+        return revisions
+    return lookup(revisions, broadcast_if_small(tables.read(RETRACTED_SNAPSHOTS)), ["fetch_id"], "left_anti")
+
+
+def known_cves(tables: Snapshot, revisions: DataFrame) -> DataFrame:
+    """Time, origin and matches of the stored CVEs that `revisions` name. For a large batch, also of their neighbours.
+
+    The few rows of a small batch are set aside if the ranges will need them too, so its partitions are searched once.
+    """
+    ids = revisions.select("cve_id")
+    nearby = tables.read_around(CVES, ids).select(*REVISION, "arrival", "matches")
+    named = narrow_to(nearby, ids)
+    return pin(named) if named is not nearby and tables.has(RANGE_COUNTS) else named
 
 
 def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOptions) -> DataFrame:
@@ -34,61 +49,54 @@ def apply_revisions(change: Transaction, revisions: DataFrame, options: UpdateOp
 
     If none is accepted, no table is touched.
     """
-    concerned = narrow_to(change.before.read_around(CVES, revisions), revisions.select("cve_id"))
+    revisions = unretracted(change.before, revisions)
+    known = known_cves(change.before, revisions)
     # A strict update commits cycle by cycle, so there the cycle comes first in the order of arrival.
     order = ["cycle_no", "arrival"] if options.strict else ["arrival", "cycle_no"]
-    chosen = accepted_revisions(revisions, concerned, "published", "or_matches", "url", order=order)
-    accepted = pin(with_entries(chosen, options.systems))
-    if accepted.isEmpty():
-        return accepted
-
-    winners = pin(latest_items(accepted, "published", "matches", "cpe_pairs", "url"))
-    sizes = {"match_count": length("matches"), "pair_count": length("cpe_pairs")}
-    change.upsert(CVES, winners)
-    change.append(CVE_CHANGES, accepted.withColumns(sizes))
-    change.append(CPE_UPDATES, update_log(accepted, options.escape_aware))
-    if change.before.has(VULNERABLE_CPES):
-        _refresh_ranges(change, winners, options)
-    elif options.create_ranges:
-        rebuild_ranges(change, overlay(change.before.read(CVES), winners, CVES.key))
+    chosen = accepted_revisions(revisions, known, "published", "or_matches", "url", order=order)
+    return store_accepted(change, known, chosen, options)
+
+
+def store_accepted(change: Transaction, known: DataFrame, chosen: DataFrame, options: UpdateOptions) -> DataFrame:
+    """Reduce accepted revisions to their entries, log them, and let the last of each CVE replace its `known` row."""
+    accepted, accepted_count = pin_and_count(with_entries(chosen, options.systems))
+    if accepted_count:
+        sizes = {"match_count": length("matches"), "pair_count": length("cpe_pairs")}
+        change.append(CVE_CHANGES, accepted.withColumns(sizes))
+        change.append(CPE_UPDATES, update_log(accepted, options.escape_aware))
+        winners = pin(latest_items(accepted, "published", "matches", "cpe_pairs", "url"))
+        replace_cves(change, winners.select("cve_id"), known, winners, options)
     return accepted
 
 
-def _closed_entries(cves: DataFrame) -> DataFrame:
-    return expand_entries(cves.select("cve_id", "matches")).where("end_version IS NOT NULL").select("cve_id", *ENTRY)
-
+def replace_cves(change: Transaction, ids: DataFrame, known: DataFrame, new: DataFrame, options: UpdateOptions) -> None:
+    """Give some CVEs their `new` rows, or none, and let the ranges follow. `known` includes their present rows."""
+    before, touched, ids = change.before, change.before.partitions_of(CVES, ids), broadcast_if_small(ids)
 
-def _refresh_ranges(change: Transaction, winners: DataFrame, options: UpdateOptions) -> None:
-    """Compute again the ranges of the product keys that the changed CVEs named before or name now.
+    def merged(partitions: list[str] | None) -> DataFrame:
+        return stack(before.read(CVES, partitions).join(ids, "cve_id", "left_anti"), new.select(*CVES.columns))
 
-    Pruning never looks beyond a key, so only the partitions of those keys are read and rewritten.
-    """
-    before = change.before
-    changed_ids = broadcast_if_small(winners.select("cve_id"))
-    replaced = before.read_around(CVES, winners).join(changed_ids, "cve_id", "left_semi")
-    keys = broadcast_if_small(pin(_closed_entries(stack(replaced, winners)).select(*PRODUCT_KEY).distinct()))
-
-    touched = before.partitions_of(CVE_ENTRIES, keys) if before.has(CVE_ENTRIES) else None
-    known = _closed_entries(before.read(CVES)) if touched is None else before.read(CVE_ENTRIES, touched)
-    entries = stack(known.join(changed_ids, "cve_id", "left_anti"), _closed_entries(winners))
-    change.replace(CVE_ENTRIES, entries, touched)
-
-    touched = before.partitions_of(VULNERABLE_CPES, keys)
-    ranges = before.read(VULNERABLE_CPES, touched)
-    fresh = vulnerable_ranges(lookup(entries, keys, PRODUCT_KEY, "left_semi"))
-    if options.publish_range_changes:
-        changes = pin(range_changes(lookup(ranges, keys, PRODUCT_KEY, "left_semi"), fresh))
-        change.replace(RANGE_CHANGES, changes)
-        change.replace(VULNERABLE_CPES, apply_range_changes(ranges, changes), touched)
+    change.replace(CVES, merged(touched), touched)
+    if before.has(RANGE_COUNTS):
+        range_changes = refresh_ranges(change, known.join(ids, "cve_id", "left_semi"), new)
+    elif before.has(VULNERABLE_CPES) or options.create_ranges:
+        range_changes = rebuild_ranges(change, expand_entries(merged(None)))
     else:
-        change.replace(VULNERABLE_CPES, stack(lookup(ranges, keys, PRODUCT_KEY, "left_anti"), fresh), touched)
+        return
+    if options.publish_range_changes:
+        change.replace(RANGE_CHANGES, range_changes)
 
 
-def apply_items(change: Transaction, items: DataFrame, options: UpdateOptions = DEFAULT_OPTIONS) -> None:
-    """Quarantine the invalid ones among unpacked items and apply the rest."""
+def screen_items(change: Transaction, items: DataFrame) -> DataFrame:
+    """Quarantine the invalid ones among unpacked items and return the rest."""
     screened = pin(screen_cve_items(items))
     change.append(QUARANTINE, faults(screened))
-    apply_revisions(change, sound_revisions(screened), options)
+    return sound_revisions(screened)
+
+
+def apply_items(change: Transaction, items: DataFrame, options: UpdateOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Quarantine the invalid ones among unpacked items and apply the rest. Returns the accepted revisions."""
+    return apply_revisions(change, screen_items(change, items), options)
 
 
 def load_backlog(change: Transaction, cves: DataFrame, items: DataFrame) -> None:
@@ -98,6 +106,4 @@ def load_backlog(change: Transaction, cves: DataFrame, items: DataFrame) -> None
     """
     if change.before.has(CVES):
         raise ValueError("the warehouse already has CVEs; use apply_items, which also updates logs and ranges")
-    screened = pin(screen_cve_items(items))
-    change.append(QUARANTINE, faults(screened))
-    change.replace(CVES, merge_revisions(CVES.pad(cves), sound_revisions(screened), "published", "url"))
+    change.replace(CVES, merge_revisions(CVES.pad(cves), screen_items(change, items), "published", "url"))

@@ -4,8 +4,8 @@ from collections.abc import Iterable
 from functools import partial
 
 from flawmap.distributed.jobs import side_by_side
-from flawmap.plans.cves import rebuild_ranges
-from flawmap.sources.archive import DOCUMENT_TABLES, read_documents, read_stored_cves, read_table
+from flawmap.plans.ranges import rebuild_ranges
+from flawmap.sources.archive import DOCUMENT_TABLES, read_documents, read_stored_cves, read_stored_entries, read_table
 from flawmap.sources.landing import LandingZone
 from flawmap.storage.tables import CPE_DICTIONARY, CVES, SOURCES, VULNERABLE_CPES, Table
 from flawmap.storage.warehouse import Warehouse
@@ -22,7 +22,7 @@ def import_stored(warehouse: Warehouse, folder: str, tables: tuple[Table, ...] =
         if CVES in tables:
             change.replace(CVES, CVES.pad(read_stored_cves(spark, folder)))
         if VULNERABLE_CPES in tables:
-            rebuild_ranges(change, read_stored_cves(spark, folder))
+            rebuild_ranges(change, read_stored_entries(spark, folder))
         if CPE_DICTIONARY in tables:
             change.replace(CPE_DICTIONARY, read_table(spark, folder, "stored_dictionary"))
         if SOURCES in tables:

@@ -11,12 +11,14 @@ from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.jobs import side_by_side
 from flawmap.distributed.rows import lookup, stack
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, HTTP_OK
+from flawmap.operators.ranges import expand_entries
 from flawmap.operators.screening import faults, screen_dictionary_files, screen_feed_files, sound_revisions
 from flawmap.plans.admission import admit
-from flawmap.plans.cves import apply_revisions, rebuild_ranges
+from flawmap.plans.cves import apply_revisions
 from flawmap.plans.dictionary import apply_snapshots
 from flawmap.plans.ledger import record_outcomes
 from flawmap.plans.options import DEFAULT_OPTIONS, UpdateOptions
+from flawmap.plans.ranges import rebuild_ranges
 from flawmap.sources.landing import read_bodies
 from flawmap.storage.tables import APPLIED_FILES, CVES, QUARANTINE, STRICT_FAULTS, VULNERABLE_CPES
 from flawmap.storage.warehouse import Transaction, Warehouse
@@ -119,4 +121,4 @@ def _apply(
         record_outcomes(change, *facts)
 
     if options.create_ranges and not change.will_have(VULNERABLE_CPES):
-        rebuild_ranges(change, change.before.read(CVES))
+        rebuild_ranges(change, expand_entries(change.before.read(CVES)))

@@ -2,34 +2,28 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flawmap.columns import ATTEMPT, PRODUCT, PRODUCT_KEY, RANGE_BOUNDS, RANGE_FLAGS
-from flawmap.functions.times import SECONDS_PER_DAY
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its column types by name, and the columns that identify a row, where that matters.
 
-    Rows that agree in the SQL expressions `partition_by` lie in the same partition.
+    The table is partitioned into ranges of the columns `sorted_by`.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         """The schema as Spark writes it in SQL."""
         return _ddl(self.columns)
 
-    def partition(self, count: int) -> Column:
-        """The number of a row's partition, if there are so many."""
-        return F.pmod(F.xxhash64(*map(F.expr, self.partition_by)), F.lit(count)) if count > 1 else F.lit(0)
-
     def pad(self, rows: DataFrame) -> DataFrame:
         """`rows` with null in those columns of the table that they lack."""
         present = set(rows.columns)
@@ -41,10 +35,6 @@ def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def _day_of(moment: str) -> str:
-    return f"unix_seconds({moment}) DIV {SECONDS_PER_DAY}"
-
-
 _PRODUCT_KEY = dict.fromkeys(PRODUCT_KEY, "string")
 _ENTRY = _PRODUCT_KEY | dict.fromkeys(RANGE_BOUNDS, "string") | dict.fromkeys(RANGE_FLAGS, "boolean")
 
@@ -52,6 +42,7 @@ _ENTRY = _PRODUCT_KEY | dict.fromkeys(RANGE_BOUNDS, "string") | dict.fromkeys(RA
 _ORIGIN = {"url": "string", "arrival": "struct<fetch_id bigint, file_id bigint, item_pos int, item_id bigint>"}
 
 # The newest revision of every CVE. Both arrays are null without entries; imported rows have no origin.
+# Ids begin with their year, so the recent CVEs, which get most revisions, share a few partitions.
 CVES = Table(
     "cves",
     {
@@ -63,20 +54,21 @@ CVES = Table(
         **_ORIGIN,
     },
     key=("cve_id",),
-    partition_by=("cve_id",),
+    sorted_by=("cve_id",),
 )
 
 # One row per product of every accepted revision. It tells consumers what to recheck.
 CPE_UPDATES = Table(
     "cpe_updates",
     {"cpe_vendor": "string", "cpe_product": "string", "cpe_pair": "string", "cve_id": "string", **_ORIGIN},
+    sorted_by=("arrival.fetch_id", "cve_id"),
 )
 
-# The pruned vulnerable ranges of every product key.
-VULNERABLE_CPES = Table("vulnerable_cpes", _ENTRY, partition_by=tuple(PRODUCT))
+# The pruned vulnerable ranges of every product key. Those of a hot product fill many partitions.
+VULNERABLE_CPES = Table("vulnerable_cpes", _ENTRY, sorted_by=(*PRODUCT, *RANGE_BOUNDS))
 
-# The entries of `cves` that have an end, by product. The first refresh of the ranges creates it for the later ones.
-CVE_ENTRIES = Table("cve_entries", {"cve_id": "string", **_ENTRY}, partition_by=tuple(PRODUCT))
+# Every range with an end that `cves` states, pruned or not, and the number of entries that state it.
+RANGE_COUNTS = Table("range_counts", _ENTRY | {"entry_count": "bigint"}, sorted_by=VULNERABLE_CPES.sorted_by)
 
 # The rows that the latest refresh added to and removed from vulnerable_cpes.
 RANGE_CHANGES = Table("vulnerable_cpe_changes", _ENTRY | {"change_kind": "string"})
@@ -116,7 +108,7 @@ FETCH_OUTCOMES = Table(
         "outcome": "string",
     },
     key=tuple(ATTEMPT),
-    partition_by=(_day_of("fetched_at"),),
+    sorted_by=("fetch_id",),
 )
 
 # How every snapshot was judged by an update that holds suspicious ones back.
@@ -136,6 +128,7 @@ SNAPSHOT_VERDICTS = Table(
         "verdict": "string",
         "reasons": "string",
     },
+    sorted_by=("fetch_id",),
 )
 
 # Broken files and faulty records, kept whole. `subject` is the CVE id or CPE name, if there is one.
@@ -153,6 +146,7 @@ QUARANTINE = Table(
         "reasons": "array<string>",
         "record": "string",
     },
+    sorted_by=("fetch_id", "file_id", "record_id"),
 )
 
 # The faults that stopped the latest strict update.
@@ -172,7 +166,7 @@ APPLIED_FILES = Table(
         "record_count": "bigint",
     },
     key=("source_type", "file_id", *ATTEMPT),
-    partition_by=(_day_of("fetched_at"),),
+    sorted_by=("fetch_id",),
 )
 
 # Every accepted revision, with or without entries. It inserted its CVE if previous_last_modified is null.
@@ -187,6 +181,25 @@ CVE_CHANGES = Table(
         "cycle_no": "bigint",
         **_ORIGIN,
     },
+    sorted_by=CPE_UPDATES.sorted_by,
+)
+
+# The CVE snapshots that were taken back. Their items are refused from then on.
+RETRACTED_SNAPSHOTS = Table("retracted_snapshots", {"fetch_id": "bigint"})
+
+# Every CVE whose row came from a snapshot that was taken back, and whether it was `restored` or `removed`.
+CVE_RETRACTIONS = Table(
+    "cve_retractions",
+    {
+        "cve_id": "string",
+        "retracted_fetch_id": "bigint",
+        "outcome": "string",
+        "restored_fetch_id": "bigint",
+        "last_modified": "timestamp",
+        "match_count": "int",
+        "cpe_pairs": "array<string>",
+    },
+    sorted_by=("retracted_fetch_id", "cve_id"),
 )
 
 # Every state that a CVE has had, with the period in which it was the newest.
@@ -208,7 +221,7 @@ REVISION_ARCHIVE = Table(
     "revision_archive",
     {"cve_id": "string", "last_modified": "timestamp", "record": "string", **_ORIGIN},
     key=("cve_id", "last_modified"),
-    partition_by=(_day_of("last_modified"),),
+    sorted_by=("last_modified", "cve_id"),
 )
 
 # The distinct revisions that named each product, and their counts by day.
@@ -221,7 +234,7 @@ PRODUCT_REVISIONS = Table(
         "cve_id": "string",
         "last_modified": "timestamp",
     },
-    partition_by=("activity_date",),
+    sorted_by=("activity_date", *PRODUCT),
 )
 PRODUCT_ACTIVITY = Table(
     "product_activity",
@@ -233,7 +246,7 @@ PRODUCT_ACTIVITY = Table(
         "cve_count": "bigint",
     },
     key=("cpe_vendor", "cpe_product", "activity_date"),
-    partition_by=("activity_date",),
+    sorted_by=PRODUCT_REVISIONS.sorted_by,
 )
 
 # One row per package that was vulnerable when it was listed.
@@ -248,7 +261,24 @@ PACKAGE_ALERTS = Table(
         "range_count": "bigint",
     },
     key=("package_id",),
-    partition_by=("package_id",),
+    sorted_by=("package_id",),
+)
+
+_MAPPED_PACKAGE = {"package_id": "bigint", "repo": "string", **dict.fromkeys(PRODUCT, "string")}
+
+# The packages whose exposure is followed, each with its version's sort key. A CVE change finds them by product.
+WATCHED_PACKAGES = Table(
+    "watched_packages",
+    _MAPPED_PACKAGE | {"position": "string", "watched_from": "timestamp"},
+    key=("package_id",),
+    sorted_by=(*PRODUCT, "package_id"),
+)
+
+# One row per unbroken period in which a package was vulnerable. `cleared_at` is null while it lasts.
+PACKAGE_EXPOSURE = Table(
+    "package_exposure",
+    _MAPPED_PACKAGE | {"raised_at": "timestamp", "cleared_at": "timestamp", "cause": "string"},
+    sorted_by=WATCHED_PACKAGES.sorted_by,
 )
 
 # The attempts that `source_health` has counted.
@@ -256,7 +286,7 @@ COUNTED_ATTEMPTS = Table(
     "counted_attempts",
     {"fetch_id": "bigint", "url": "string", "fetched_at": "timestamp"},
     key=tuple(ATTEMPT),
-    partition_by=(_day_of("fetched_at"),),
+    sorted_by=("fetch_id",),
 )
 
 # How the downloads of each feed have gone. The three fetch ids say which attempts supplied the ETag and the times.
@@ -274,7 +304,7 @@ SOURCE_HEALTH = Table(
         "success_fetch_id": "bigint",
     },
     key=("url",),
-    partition_by=("url",),
+    sorted_by=("url",),
 )
 
 TABLES = {
@@ -283,7 +313,7 @@ TABLES = {
         CVES,
         CPE_UPDATES,
         VULNERABLE_CPES,
-        CVE_ENTRIES,
+        RANGE_COUNTS,
         RANGE_CHANGES,
         CPE_DICTIONARY,
         SOURCES,
@@ -293,11 +323,15 @@ TABLES = {
         STRICT_FAULTS,
         APPLIED_FILES,
         CVE_CHANGES,
+        RETRACTED_SNAPSHOTS,
+        CVE_RETRACTIONS,
         CVE_HISTORY,
         REVISION_ARCHIVE,
         PRODUCT_REVISIONS,
         PRODUCT_ACTIVITY,
         PACKAGE_ALERTS,
+        WATCHED_PACKAGES,
+        PACKAGE_EXPOSURE,
         COUNTED_ATTEMPTS,
         SOURCE_HEALTH,
     )

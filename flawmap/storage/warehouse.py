@@ -1,9 +1,11 @@
 """Parquet tables that change together or not at all.
 
 Spark writes every change into a new folder, and nothing is ever overwritten. A small numbered file under
-`_commits` lists the folders of each partition of each table; publishing the next one is the only step that
-readers can see. A job that fails before then has changed nothing. Large tables are partitioned by a hash, so that
-a batch reads and rewrites only the partitions in which its rows fall.
+`_commits` lists the folders of each table; publishing the next one is the only step that readers can see. A job
+that fails before then has changed nothing.
+
+A table is partitioned into ranges of its sort columns, and a partition that outgrows a fixed number of bytes is cut
+before it is committed. So a batch reads and rewrites about as much of a large table as of a small one.
 
 The file system must rename atomically, and a warehouse takes one writer at a time: a commit that another
 writer has overtaken fails.
@@ -12,38 +14,40 @@ writer has overtaken fails.
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmap.distributed.jobs import side_by_side
+from flawmap.distributed.key_ranges import even_cuts, range_number, ranges_around
 from flawmap.distributed.rows import overlay
 from flawmap.filesystem import Folder
 from flawmap.storage.tables import Table
 
 _LOG = logging.getLogger(__name__)
 
-# The partitions of a table when it is first written or compacted. By default there is one for each core.
-PARTITIONS_SETTING = "spark.flawmap.table.partitions"
+# A partition is cut into pieces of this size once it has twice as many bytes.
+PARTITION_BYTES_SETTING = "spark.flawmap.table.partitionBytes"
+_DEFAULT_PARTITION_BYTES = 4 << 20
+# A partition to which more folders have been appended is written again as one.
+_MAX_FOLDERS = 16
 
 _PARTITION_COLUMN = "part"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The number of a table's partitions, and the folders of those that have rows."""
-
-    partitions: int
-    folders: list[str]
+class Chunk(NamedTuple):
+    """A `folder` with `size` bytes of the partition that begins at the key `start`."""
 
-    def folders_in(self, partitions: Iterable[int] | None) -> list[str]:
-        """The folders of some partitions, or of all."""
-        wanted = set(range(self.partitions) if partitions is None else partitions)
-        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in wanted]
+    start: str
+    folder: str
+    size: int
 
 
 @dataclass(frozen=True)
@@ -52,28 +56,34 @@ class Snapshot:
 
     warehouse: "Warehouse"
     version: int
-    layouts: dict[str, Layout]
+    layouts: dict[str, list[Chunk]]
     marks: dict[str, int]
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
         return table.name in self.layouts
 
-    def layout(self, table: Table) -> Layout:
-        """The table's folders. They change whenever rows are written."""
-        return self.layouts.get(table.name) or self.warehouse.empty_layout(table)
+    def layout(self, table: Table, partitions: Iterable[str] | None = None) -> list[Chunk]:
+        """The folders of the table, or of some partitions. They change whenever rows are written."""
+        wanted = None if partitions is None else set(partitions)
+        return [chunk for chunk in self.layouts.get(table.name, []) if wanted is None or chunk.start in wanted]
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[int]:
-        """The partitions of `table` in which `rows` fall. They need only the columns that it is partitioned by."""
-        return rows.agg(F.collect_set(table.partition(self.layout(table).partitions))).first()[0]
+    def partitions(self, table: Table) -> list[str]:
+        """The table's partitions in order, each named by its start."""
+        return sorted({"", *(chunk.start for chunk in self.layout(table))})
 
-    def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The partitions of `table` in which `rows` may fall, going by as many of its sort columns as they have."""
+        starts, known = self.partitions(table), list(takewhile(rows.columns.__contains__, table.sorted_by))
+        return ranges_around(rows, known, starts) if known and len(starts) > 1 else starts
+
+    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions; none if it was never written."""
-        return self.warehouse.read_folders(self.layout(table).folders_in(partitions), table.ddl)
+        return self.warehouse.read_folders([chunk.folder for chunk in self.layout(table, partitions)], table.ddl)
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The partitions of `table` in which `rows` fall."""
-        return self.read(table, self.partitions_of(table, rows) if self.layout(table).folders else [])
+        """The partitions of `table` in which `rows` may fall."""
+        return self.read(table, self.partitions_of(table, rows))
 
 
 class Transaction:
@@ -82,42 +92,28 @@ class Transaction:
     def __init__(self, before: Snapshot) -> None:
         self.before = before
         self.marks = dict(before.marks)
-        self.kept: dict[str, Layout] = {}
-        self.writes: dict[str, DataFrame] = {}
+        self.writes: dict[str, tuple[Table, list[Chunk], DataFrame]] = {}
 
     def will_have(self, table: Table) -> bool:
         """Whether the table exists once the changes so far are committed."""
         return table.name in self.writes or self.before.has(table)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[int] | None = None) -> None:
-        """Make `rows` the only content of the table, or of those `partitions`, in which they must all fall."""
-        if partitions is None:
-            self._stage(table, self.before.warehouse.empty_layout(table), rows)
-        else:
-            layout = self.before.layout(table)
-            dropped = set(layout.folders_in(partitions))
-            self._stage(table, replace(layout, folders=[name for name in layout.folders if name not in dropped]), rows)
+    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
+        """Write `rows` in place of the whole table, or of what those `partitions` hold."""
+        if table.name in self.writes:
+            raise ValueError(f"{table.name} is changed twice in one transaction")
+        dropped = set(self.before.layout(table, partitions))
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+        self.writes[table.name] = table, [chunk for chunk in self.before.layout(table) if chunk not in dropped], typed
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, leaving the earlier ones as they are."""
-        self._stage(table, self.before.layout(table), rows)
+        self.replace(table, rows, [])
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows by the table's key, rewriting the partitions in which they fall."""
-        if not self.before.layout(table).folders:
-            self.append(table, rows)
-        else:
-            touched = self.before.partitions_of(table, rows)
-            self.replace(table, overlay(self.before.read(table, touched), rows, table.key), touched)
-
-    def _stage(self, table: Table, kept: Layout, rows: DataFrame) -> None:
-        if table.name in self.writes:
-            raise ValueError(f"{table.name} is changed twice in one transaction")
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        dealt = typed.withColumn(_PARTITION_COLUMN, table.partition(kept.partitions))
-        # Rebalancing gives each partition few files, and splits one that a hot key makes large.
-        self.writes[table.name] = dealt.hint("rebalance", _PARTITION_COLUMN) if kept.partitions > 1 else dealt
-        self.kept[table.name] = kept
+        touched = self.before.partitions_of(table, rows)
+        self.replace(table, overlay(self.before.read(table, touched), rows, table.key), touched)
 
 
 class Warehouse:
@@ -137,7 +133,7 @@ class Warehouse:
         if version == 0:
             return Snapshot(self, 0, {}, {})
         commit = json.loads(self.root.read_text(_commit_file(version)))
-        layouts = {name: Layout(**layout) for name, layout in commit["tables"].items()}
+        layouts = {name: [Chunk(*chunk) for chunk in chunks] for name, chunks in commit["tables"].items()}
         return Snapshot(self, version, layouts, commit["marks"])
 
     @contextmanager
@@ -148,21 +144,6 @@ class Warehouse:
         if change.writes or change.marks != change.before.marks:
             self._commit(change)
 
-    def compact(self, tables: Iterable[Table]) -> None:
-        """Rewrite those of the tables that several writes made, or whose number of partitions is out of date."""
-        with self.transaction() as change:
-            for table in tables:
-                layout = change.before.layout(table)
-                writes = {folder.rpartition("/")[0] for folder in layout.folders}
-                if len(writes) > 1 or layout.partitions != self.empty_layout(table).partitions:
-                    rows = change.before.read(table)
-                    change.replace(table, rows if table.partition_by else rows.hint("rebalance"))
-
-    def empty_layout(self, table: Table) -> Layout:
-        """How a table is partitioned if it is written whole now."""
-        partitions = self.spark.conf.get(PARTITIONS_SETTING, str(self.spark.sparkContext.defaultParallelism))
-        return Layout(int(partitions) if table.partition_by else 1, [])
-
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: with the tables, so that the two cannot get separated."""
         return self.root.path(f"_streams/{name}")
@@ -175,18 +156,39 @@ class Warehouse:
         """Write one new folder, with a subfolder per partition. No reader sees those before a commit lists them."""
         rows.write.partitionBy(_PARTITION_COLUMN).parquet(self.root.path(folder))
 
-    def _write(self, change: Transaction, name: str) -> Layout:
-        folder, kept = f"{name}/{uuid.uuid4().hex}", change.kept[name]
-        self.write_folder(folder, change.writes[name])
+    def _write(self, table: Table, rows: DataFrame, starts: list[str]) -> list[Chunk]:
+        folder, dealt = f"{table.name}/{uuid.uuid4().hex}", rows.withColumn(_PARTITION_COLUMN, F.lit(0))
+        if len(starts) > 1:
+            dealt = rows.withColumn(_PARTITION_COLUMN, range_number(rows, table.sorted_by, starts))
+            dealt = dealt.hint("rebalance", _PARTITION_COLUMN)
+        self.write_folder(folder, dealt)
         filled = [f"{folder}/{entry}" for entry in self.root.names(folder) if entry.startswith(f"{_PARTITION_COLUMN}=")]
-        return replace(kept, folders=kept.folders + filled)
+        return [Chunk(starts[int(name.rpartition("=")[2])], name, self.root.size(name)) for name in filled]
+
+    def _store(self, starts: list[str], table: Table, kept: list[Chunk], rows: DataFrame) -> list[Chunk]:
+        """Write `rows` beside the `kept` folders, then write anew those of their partitions that have overgrown."""
+        written = self._write(table, rows, starts)
+        layout, sizes, folders = sorted(kept + written), Counter(), Counter()
+        for chunk in layout:
+            sizes[chunk.start] += chunk.size
+            folders[chunk.start] += 1
+        target = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(_DEFAULT_PARTITION_BYTES)))
+        scattered = {chunk.start for chunk in written if folders[chunk.start] > _MAX_FOLDERS}
+        large = {chunk.start for chunk in written if sizes[chunk.start] > 2 * target and table.sorted_by}
+
+        draft = Snapshot(self, 0, {table.name: layout}, {})
+        pieces = sum(sizes[start] for start in large) // target
+        cuts = even_cuts(draft.read(table, large), table.sorted_by, pieces) if large else []
+        if not (redone := scattered | large if cuts else scattered):
+            return layout
+        rewritten = self._write(table, draft.read(table, redone), sorted({*starts, *cuts}))
+        return sorted(rewritten + [chunk for chunk in layout if chunk.start not in redone])
 
     def _commit(self, change: Transaction) -> None:
-        written = side_by_side(self.spark, *(partial(self._write, change, name) for name in change.writes))
-        layouts = change.before.layouts | dict(zip(change.writes, written))
-        tables = {name: vars(layout) for name, layout in layouts.items()}
+        steps = [partial(self._store, change.before.partitions(write[0]), *write) for write in change.writes.values()]
+        tables = change.before.layouts | dict(zip(change.writes, side_by_side(self.spark, *steps)))
         draft = f"_commits/draft-{uuid.uuid4().hex}"
-        self.root.write_text(draft, json.dumps({"tables": tables, "marks": change.marks}, indent=1))
+        self.root.write_text(draft, json.dumps({"tables": tables, "marks": change.marks}))
         self.root.publish(draft, _commit_file(change.before.version + 1))
         _LOG.info("commit %d changed %s", change.before.version + 1, ", ".join(change.writes) or "no table")
 

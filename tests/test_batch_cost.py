@@ -1,50 +1,73 @@
-"""A batch of one row reads and rewrites only the partitions in which that row falls."""
+"""What a batch reads and writes follows the batch, not the size of the tables. All rows are made up for the tests."""
 
-from collections import defaultdict
+import random
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
+from flawmap.operators.ranges import expand_entries, vulnerable_ranges
+from flawmap.plans.migration import import_stored
+from flawmap.plans.options import WITHOUT_RANGES
+from flawmap.plans.ranges import rebuild_ranges
+from flawmap.plans.update import apply_update
 from flawmap.session import derive_session
+from flawmap.sources.archive import read_table
+from flawmap.sources.cve_json import read_feed_items
 from flawmap.storage import tables
-from flawmap.storage.warehouse import PARTITIONS_SETTING, Warehouse
+from flawmap.storage.warehouse import PARTITION_BYTES_SETTING, Warehouse
 from flawmap.streaming.monitors import start_package_alerts, start_source_health
 from flawmap.streaming.revisions import start_item_ingest, start_product_activity, start_revision_archive
 from tests.support import frames
-from tests.support.records import START, fetch, item, match, name, slots, yearly_url
+from tests.support.records import MODIFIED_URL, START, fetch, item, match, name, slots, yearly_url
+from tests.support.results import bag
+
+CVE_TABLES = tables.CVES, tables.RANGE_COUNTS, tables.VULNERABLE_CPES
 
 
 class WatchedWarehouse(Warehouse):
-    """Remembers the folders that are read."""
+    """Has small partitions, and remembers the folders that are read."""
 
-    def __init__(self, spark, root):
-        super().__init__(derive_session(spark, {PARTITIONS_SETTING: "3"}), root)
+    def __init__(self, spark, root, partition_bytes):
+        super().__init__(derive_session(spark, {PARTITION_BYTES_SETTING: str(partition_bytes)}), str(root))
         self.opened = set()
 
     def read_folders(self, folders, ddl):
         self.opened.update(folders)
         return super().read_folders(folders, ddl)
 
+    def watch(self, step):
+        """Run `step`, after which `chunks_read` and `chunks_written` describe it."""
+        self.before = self.snapshot()
+        self.opened.clear()
+        step()
+
+    def stream(self, start, rows):
+        inbox = self.root.path("inbox")
+        rows.write.mode("append").parquet(inbox)
+        self.watch(lambda: start(self.spark.readStream.schema(rows.schema).parquet(inbox), self).awaitTermination())
+
+    def chunks_read(self, table):
+        return {chunk for chunk in self.before.layout(table) if chunk.folder in self.opened}
+
+    def chunks_written(self, table):
+        return set(self.snapshot().layout(table)) - set(self.before.layout(table))
+
 
 @pytest.fixture
 def watched(spark, tmp_path):
-    return WatchedWarehouse(spark, str(tmp_path / "warehouse"))
+    return WatchedWarehouse(spark, tmp_path, 500)
 
 
 def assert_last_batch_stays_in_one_partition(watched, start, batches, *partitioned):
-    inbox = watched.root.path("inbox")
+    """The first batch is cut into tiny partitions, which are then given room so that none is cut again."""
     for rows in batches:
-        before = watched.snapshot()
-        watched.opened.clear()
-        rows.write.mode("append").parquet(inbox)
-        start(watched.spark.readStream.schema(rows.schema).parquet(inbox), watched).awaitTermination()
-
-    touched = defaultdict(set)
+        watched.stream(start, rows)
+        watched.spark.conf.unset(PARTITION_BYTES_SETTING)
     for table in partitioned:
-        rewritten = set(before.layout(table).folders) ^ set(watched.snapshot().layout(table).folders)
-        for folder in watched.opened | rewritten:
-            touched[folder.partition("/")[0]].add(folder.rpartition("/")[2])
-        assert len({folder.rpartition("/")[2] for folder in before.layout(table).folders}) == 3
-    assert {name: len(parts) for name, parts in touched.items()} == {table.name: 1 for table in partitioned}
+        touched = {chunk.start for chunk in watched.chunks_read(table) | watched.chunks_written(table)}
+        assert len(touched) == 1 and len(watched.before.partitions(table)) >= 3, table.name
 
 
 def revisions(spark, count, end):
@@ -55,21 +78,80 @@ def revisions(spark, count, end):
 
 def test_refreshing_ranges(spark, watched):
     batches = [revisions(spark, 30, 1), revisions(spark, 2, 2), revisions(spark, 1, 3)]
-    partitioned = tables.CVES, tables.CVE_ENTRIES, tables.VULNERABLE_CPES
-    assert_last_batch_stays_in_one_partition(watched, start_item_ingest, batches, *partitioned)
+    assert_last_batch_stays_in_one_partition(watched, start_item_ingest, batches, *CVE_TABLES)
     expected = [slots(f"p{n}", end=str(max(3 - n, 1))) for n in range(30)]
     assert sorted(watched.read(tables.VULNERABLE_CPES).collect()) == sorted(expected)
 
 
+def test_a_revision_that_keeps_its_entries_opens_no_ranges(spark, tmp_path):
+    watched = WatchedWarehouse(spark, tmp_path, 1 << 20)
+    for day in (1, 2):
+        watched.stream(start_item_ingest, frames.items(spark, item("A", day, match(end_including="1")), first_id=day))
+    touched = [table for table in CVE_TABLES if watched.chunks_read(table) | watched.chunks_written(table)]
+    assert touched == [tables.CVES]
+
+
+def test_an_ordinary_batch_costs_the_same_bytes_in_tables_ten_times_as_large(spark, tmp_path):
+    """A third of all entries, and of the batch, belong to one product."""
+
+    def cost(count):
+        watched = WatchedWarehouse(spark, tmp_path / str(count), 40_000)
+        product = "if(id % 3 = 0, 'kernel', md5(string(id DIV 9)))"
+        versions = [f"concat({bound}, '.', crc32(string(id)), '.', crc32(string(id + {bound})))" for bound in (1, 2)]
+        entry = f"struct('acme', {product}, '*', '*', '*', '*', '*', '*', {', '.join(versions)}, false, false)"
+        cves = watched.spark.range(count).selectExpr(
+            "format_string('CVE-2020-%07d', id) AS cve_id",
+            "timestamp_seconds(id) AS last_modified",
+            f"CAST(array({entry}) AS {tables.CVES.columns['matches']}) AS matches",
+        )
+        with watched.transaction() as change:
+            change.replace(tables.CVES, tables.CVES.pad(cves))
+            rebuild_ranges(change, expand_entries(cves))
+
+        def revised(number):
+            bounds = {"start_including": f"1.{number}", "end_excluding": "3"}
+            return item(f"CVE-2020-{number:07}", 1, match(name(f"{number:x}" if number % 3 else "kernel"), **bounds))
+
+        watched.stream(start_item_ingest, frames.items(spark, *map(revised, random.Random(0).sample(range(count), 31))))
+        sizes = Counter()
+        for table in CVE_TABLES:
+            sizes["stored", table.name] = sum(chunk.size for chunk in watched.before.layout(table))
+            sizes["read", table.name] = sum(chunk.size for chunk in watched.chunks_read(table))
+            sizes["written", table.name] = sum(chunk.size for chunk in watched.chunks_written(table))
+        return watched, sizes
+
+    with ThreadPoolExecutor() as pool:
+        (watched, small), (_, large) = pool.map(cost, [60_000, 600_000])
+    print({measure: (small[measure], large[measure]) for measure in small})
+    for measure, table in small:
+        growth = large[measure, table] / small[measure, table]
+        assert growth > 9 if measure == "stored" else growth < 1.6, (measure, table)
+    rebuilt = vulnerable_ranges(expand_entries(watched.read(tables.CVES)))
+    assert bag(watched.read(tables.VULNERABLE_CPES)) == bag(rebuilt)
+
+
+def test_a_median_snapshot_of_the_modified_feed_leaves_most_partitions_unread(spark, archives, tmp_path):
+    watched = WatchedWarehouse(spark, tmp_path, 16_000)
+    import_stored(watched, archives["large"], (tables.CVES,))
+    files = read_table(watched.spark, archives["large"], "cve_feed_files").where(F.col("url") == MODIFIED_URL)
+    snapshots = read_feed_items(files.distinct()).where("intact").groupBy("fetch_id").count()
+    by_size = snapshots.orderBy("count", "fetch_id").collect()
+    fetch_id, items = by_size[len(by_size) // 2]
+
+    watched.watch(lambda: apply_update(watched, files.where(F.col("fetch_id") == fetch_id), options=WITHOUT_RANGES))
+    read, partitions = len(watched.chunks_read(tables.CVES)), len(watched.before.partitions(tables.CVES))
+    print(f"{items} items read {read} of {partitions} partitions")
+    assert items > 20 and 0 < read < partitions / 2
+
+
 def test_archiving_revisions(spark, watched):
     batches = [revisions(spark, 30, 1), revisions(spark, 1, 2)]
     assert_last_batch_stays_in_one_partition(watched, start_revision_archive, batches, tables.REVISION_ARCHIVE)
 
 
 def test_counting_product_activity(spark, watched):
-    batches, partitioned = [revisions(spark, 30, 1), revisions(spark, 1, 2)], (
-        tables.PRODUCT_REVISIONS, tables.PRODUCT_ACTIVITY
-    )
+    batches = [revisions(spark, 30, 1), revisions(spark, 1, 2)]
+    partitioned = tables.PRODUCT_REVISIONS, tables.PRODUCT_ACTIVITY
     assert_last_batch_stays_in_one_partition(watched, start_product_activity, batches, *partitioned)
 
 

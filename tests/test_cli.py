@@ -10,12 +10,11 @@ from tests.support.records import feed_body, item, match, slots
 from tests.support.results import assert_same_rows, dicts, run_sql
 
 
-def test_import_restore_update_compact_and_export(spark, archives, tmp_path):
+def test_import_restore_update_and_export(spark, archives, tmp_path):
     landing, warehouse, export = (str(tmp_path / name) for name in ("landing", "warehouse", "export"))
     main(["import", archives["odd"], warehouse])
     main(["restore", archives["odd"], landing])
     main(["update", landing, warehouse, "--once"])
-    main(["compact", warehouse])
     main(["table", "vulnerable_cpes", warehouse, "--output", export])
     expected = run_sql(archives["odd"], equivalent_sql("feed_to_vulnerable_cpes"))
     assert_same_rows(dicts(spark.read.parquet(export)), expected)

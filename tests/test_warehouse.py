@@ -1,14 +1,15 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from flawmap.session import derive_session
 from flawmap.storage.tables import Table
-from flawmap.storage.warehouse import PARTITIONS_SETTING, Warehouse
+from flawmap.storage.warehouse import PARTITION_BYTES_SETTING, Warehouse
 from tests.support.results import bag
 
-STATE = Table("state", {"id": "int", "value": "string"}, key=("id",), partition_by=("id",))
+STATE = Table("state", {"id": "int", "value": "string"}, key=("id",), sorted_by=("id",))
 LOG = Table("log", {"id": "int", "value": "string"})
 
 
@@ -36,26 +37,45 @@ def test_upserts_replace_by_key_and_earlier_commits_stay_readable(warehouse):
     assert bag(warehouse.snapshot(2).read(STATE)) == Counter([(1, "a"), (2, "b"), (3, "b")])
 
 
-def partitioned(warehouse, count):
-    return Warehouse(derive_session(warehouse.spark, {PARTITIONS_SETTING: str(count)}), warehouse.root.uri)
+def partitioned(warehouse, size):
+    return Warehouse(derive_session(warehouse.spark, {PARTITION_BYTES_SETTING: str(size)}), warehouse.root.uri)
 
 
-def test_an_upsert_rewrites_only_its_partition_and_compaction_keeps_the_rows(warehouse):
-    commit(partitioned(warehouse, 5), *((number, "a") for number in range(50)))
-    first = set(warehouse.snapshot().layout(STATE).folders)
-    commit(partitioned(warehouse, 2), (7, "b"))
-    before = warehouse.snapshot()
-    assert (len(first), len(first & set(before.layout(STATE).folders))) == (5, 4)
+def test_partitions_are_cut_as_they_grow_and_an_upsert_rewrites_only_its_own(warehouse):
+    small = partitioned(warehouse, 20_000)
+    for ids in (range(-1000, 1000), range(1000, 3000)):
+        commit(small, *((number, sha256(b"%d" % number).hexdigest()) for number in ids))
+        assert max(chunk.size for chunk in small.snapshot().layout(STATE)) <= 40_000
+    before = small.snapshot()
+    commit(small, (7, "b"))
+    assert len(before.layout(STATE)) >= 10 and len(set(before.layout(STATE)) ^ set(small.snapshot().layout(STATE))) == 2
+    assert dict(small.read(STATE).collect()) == dict(before.read(STATE).collect()) | {7: "b"}
+    in_order = [row.id for start in before.partitions(STATE) for row in sorted(before.read(STATE, [start]).collect())]
+    assert in_order == list(range(-1000, 3000))
 
-    partitioned(warehouse, 2).compact([STATE, LOG])
-    for table, folders in ((STATE, 2), (LOG, 1)):
-        assert len(warehouse.snapshot().layout(table).folders) == folders
-        assert bag(warehouse.read(table)) == bag(before.read(table))
+
+def test_rows_are_found_by_their_leading_sort_columns_whatever_these_hold(warehouse):
+    table = Table("odd", STATE.columns, sorted_by=("value", "id"))
+    values = [None, "", " ", "a", "a ", "a!", "a\0", "a b", "é", "\uffff", "😀", "x" * 200, "x" * 200 + "y", 'q"\\']
+    with partitioned(warehouse, 50).transaction() as change:
+        change.replace(table, rows(warehouse, *((number, value) for value in values for number in (None, -1, 0, 1, 2))))
+    tables = warehouse.snapshot()
+    for value in values:
+        nearby = [row.value for row in tables.read_around(table, rows(warehouse, (0, value)).drop("id")).collect()]
+        assert nearby.count(value) == 5 and len(nearby) < 30
+
+
+def test_many_appends_leave_few_folders(warehouse):
+    for number in range(20):
+        with warehouse.transaction() as change:
+            change.append(LOG, warehouse.spark.sql(f"SELECT {number} AS id, 'a' AS value"))
+    assert len(warehouse.snapshot().layout(LOG)) == 4
+    assert bag(warehouse.read(LOG)) == Counter((number, "a") for number in range(20))
 
 
 def test_appending_no_rows_lists_no_folder(warehouse):
     commit(warehouse)
-    assert warehouse.snapshot().has(LOG) and warehouse.snapshot().layout(LOG).folders == []
+    assert warehouse.snapshot().has(LOG) and warehouse.snapshot().layout(LOG) == []
 
 
 def test_one_failed_write_leaves_every_table_as_it_was(warehouse):
