@@ -23,8 +23,6 @@ from flawmap.sources.landing import read_bodies
 from flawmap.storage.tables import APPLIED_FILES, CVES, QUARANTINE, STRICT_FAULTS, VULNERABLE_CPES
 from flawmap.storage.warehouse import Transaction, Warehouse
 
-_SCREENS = {CVE_FEED: screen_feed_files, CPE_DICT: screen_dictionary_files}
-
 
 class FaultyCycleError(Exception):
     """A strict update met a fault. Earlier cycles are committed; this one and later ones are not."""
@@ -76,7 +74,9 @@ def _screen(change: Transaction, documents: dict[str, DataFrame | None]) -> dict
         if change.before.has(APPLIED_FILES):
             applied = change.before.read_around(APPLIED_FILES, new).where(F.col("source_type") == source_type)
             new = new.join(broadcast_if_small(applied.select(*identity)), identity, "left_anti")
-        return pin(_SCREENS[source_type](new if "body" in new.columns else read_bodies(new)))
+        if source_type == CPE_DICT:
+            return pin(screen_dictionary_files(new))
+        return pin(screen_feed_files(new if "body" in new.columns else read_bodies(new)))
 
     given = [source_type for source_type, rows in documents.items() if rows is not None]
     steps = [partial(screen, source_type) for source_type in given]

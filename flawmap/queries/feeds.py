@@ -57,7 +57,7 @@ def cve_feed_scan(spark: SparkSession, folder: str, output: str | None = None) -
 
 def cpe_dict_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per entry of the landed XML dictionaries. A cut file gives no rows and is quarantined."""
-    entries = read_dictionary_entries(filled_landing(spark, folder, CPE_DICT).documents(CPE_DICT))
+    entries = read_dictionary_entries(filled_landing(spark, folder, CPE_DICT).files())
     deprecations = F.get("cpe23_items", 0)["deprecations"]
     return _list_records(
         entries,

@@ -1,22 +1,24 @@
-"""Product dictionary documents: XML whose `cpe-list` root holds one `cpe-item` per product release."""
+"""Product dictionary documents: XML whose `cpe-list` root holds one `cpe-item` per product release.
 
-import uuid
+A load replaces the whole dictionary, so it matters exactly which files count as complete. Spark's XML reader accepts
+one that is cut between two entries, and ignores case, namespaces and declared entities. Each task therefore reads its
+files with the standard library's conforming parser, the same that checks a download when it lands. That parser never
+fetches external entities, and refuses a file whose entities unpack to a hundred times its size.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable, Iterator
+from functools import partial
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser
 
-from flawmap.distributed.rows import compute_once
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-# Attributes start with an underscore, and `xs_any` gathers the children that the schema does not name.
-ENTRY_TYPE = """struct<
-    _name string,
-    _deprecated string,
-    title array<string>,
-    `cpe23-item` array<struct<
-        _name string,
-        deprecation array<struct<
-            _date string,
-            `deprecated-by` array<struct<_name string, xs_any array<string>>>>>>>>"""
+from flawmap.distributed.shipping import ship_library
+from flawmap.sources.packed import spread_files, unpack_bodies
 
 # The `cpe23-item` elements under the library's column names.
 CPE23_ITEMS_TYPE = """array<struct<
@@ -25,72 +27,55 @@ CPE23_ITEMS_TYPE = """array<struct<
         deprecation_date string,
         deprecated_by array<struct<cpe_name string, child_elements array<string>>>>>>>"""
 
-# No body can know this tag, so none can close the wrapper early or stand in for its end.
-_SEAL = f"seal{uuid.uuid4().hex}"
-_ENVELOPE_SCHEMA = f"""
-    `cpe-list` array<struct<`cpe-item` array<{ENTRY_TYPE}>>>,
-    xs_any array<string>, _VALUE array<string>, {_SEAL} boolean, _corrupt_record string
-"""
-_VERBATIM_XML = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-
-# What may only stand at the top of a document: byte order mark, XML declaration and document type.
-_PROLOG = r"(?s)\A\ufeff?(?:<\?xml\s[^>]*\?>)?(?:(?:\s|<!--.*?-->)*+<!DOCTYPE[^>\[]*(?:\[(.*?)\]\s*)?>)?"
-_QUOTED = """(?:"[^"]*"|'[^']*')"""
-_ENTITY = rf"<!ENTITY\s+([^\s%]+)\s+({_QUOTED})\s*>"
-
-# Spark matches names in any case, and XML does not. These find the known names where they are spelled otherwise.
-_ELEMENTS = "cpe-list|cpe-item|title|cpe23-item|deprecation|deprecated-by"
-_ATTRIBUTES = "name|deprecated|date"
-_MISCASED_ELEMENT = rf"(</?(?:[\w.-]++:)?)(?=(?i:{_ELEMENTS})[\s/>])(?!(?:{_ELEMENTS})[\s/>])"
-_MISCASED_ATTRIBUTE = (
-    rf"([\s:])(?=[a-z]*+[A-Z])(?=(?i:{_ATTRIBUTES})\s*=\s*{_QUOTED}(?:\s+[^\s=<>]+\s*=\s*{_QUOTED})*\s*/?>)"
-)
-
-
-def _content(body: str) -> Column:
-    """A body without its prolog, with the entities that it declares written out.
-
-    An entity that refers to another declared one stays as it is, and so breaks its file. Nesting them is the way to
-    make a small file unpack to any size.
-    """
+_OPENED_SCHEMA = f"""intact boolean, broken_body string,
+    records array<struct<legacy_name string, title string, deprecated string, cpe23_items {CPE23_ITEMS_TYPE}>>"""
 
-    def write_out(text: Column, declaration: Column) -> Column:
-        name, quoted = (F.regexp_extract(declaration, _ENTITY, group) for group in (1, 2))
-        value = F.substring(quoted, 2, F.length(quoted) - 2)
-        as_text = F.replace(F.replace(value, F.lit('"'), F.lit("&quot;")), F.lit("'"), F.lit("&apos;"))
-        written = F.when(value.contains("<"), value).otherwise(as_text)
-        is_nested = value.rlike("&(?!#|(?:amp|lt|gt|quot|apos);)")
-        return F.when(is_nested, text).otherwise(F.replace(text, F.concat(F.lit("&"), name, F.lit(";")), written))
+ROOT = "cpe-list"
+# The parser is given so many bytes or characters at a time, and holds only the elements in them.
+READ_SIZE = 1 << 16
 
-    declarations = F.regexp_extract_all(F.regexp_extract(body, _PROLOG, 1), F.lit(_ENTITY), 0)
-    return F.aggregate(declarations, F.regexp_replace(body, _PROLOG, ""), write_out)
 
+def entry_elements(pieces: Iterable[str | bytes]) -> Iterator[Element]:
+    """The `cpe-item` children of the root of a document that comes in pieces. Elements match by local name.
 
-def _envelope(body: str) -> Column:
-    """Parse a body inside a wrapper, since Spark alone checks neither the root's name nor what follows it."""
-    content = F.regexp_replace(F.regexp_replace(_content(body), _MISCASED_ELEMENT, "$1x-"), _MISCASED_ATTRIBUTE, "$1x-")
-    wrapped = F.concat(F.lit(f"<{_SEAL}s>"), content, F.lit(f"<{_SEAL}>true</{_SEAL}></{_SEAL}s>"))
-    return F.from_xml(wrapped, _ENVELOPE_SCHEMA, _VERBATIM_XML)
+    Raises `ValueError`, possibly after some entries, unless it is well-formed XML with the root `cpe-list`.
+    """
+    parser, root = XMLPullParser(["start"]), None
+
+    def finished(unfinished: int) -> list[Element]:
+        nonlocal root
+        for _, element in parser.read_events():
+            root = element if root is None else root
+        if root is None:
+            return []
+        if _local_name(root) != ROOT:
+            raise ValueError("not a product dictionary")
+        complete = root[: len(root) - unfinished]
+        del root[: len(complete)]
+        return _children(complete, "cpe-item")
+
+    try:
+        for piece in pieces:
+            parser.feed(piece)
+            yield from finished(unfinished=1)
+        parser.close()
+        yield from finished(unfinished=0)
+    except (ParseError, LookupError) as error:
+        raise ValueError(f"not well-formed: {error}") from error
 
 
 def open_dictionaries(documents: DataFrame) -> DataFrame:
-    """Add `intact` and `records`, the `cpe-item` children of the root, to rows with a `body`.
+    """Replace the `body` of each row, or the `path` of its gzip file, by `intact`, `broken_body` and `records`.
 
-    A body is intact if it is well-formed XML with the root `cpe-list`. Any other body has null `records`,
-    even when it was cut exactly between two entries. Elements match by local name.
+    A file that is not intact keeps its body and has null `records`, even when it was cut exactly between two entries.
     """
-    intact = f"""coalesce(
-        _envelope.{_SEAL} AND _envelope._corrupt_record IS NULL AND array_size(_envelope.`cpe-list`) = 1
-        AND _envelope.xs_any IS NULL AND _envelope._VALUE IS NULL, false)"""
-    return compute_once(documents, _envelope=_envelope("body")).selectExpr(
-        *documents.columns,
-        f"{intact} AS intact",
-        f"if({intact}, coalesce(_envelope.`cpe-list`[0].`cpe-item`, array()), NULL) AS records",
-    )
+    ship_library(documents.sparkSession)
+    added = StructType.fromDDL(_OPENED_SCHEMA)
+    schema = StructType([*documents.drop("body", "path").schema, *added])
+    parse = partial(_parse_bodies, to_arrow_type(added["records"].dataType))
+    if "body" in documents.columns:
+        return documents.drop("path").mapInArrow(parse, schema)
+    return spread_files(documents).mapInArrow(lambda batches: parse(unpack_bodies(batches)), schema)
 
 
 def read_dictionary_entries(documents: DataFrame) -> DataFrame:
@@ -98,15 +83,42 @@ def read_dictionary_entries(documents: DataFrame) -> DataFrame:
 
     A file without entries keeps one row with null `entry_pos`; if it is broken, `broken_body` is its body.
     """
-    file_columns = [name for name in documents.columns if name != "body"]
-    opened = open_dictionaries(documents).withColumn("broken_body", F.when(~F.col("intact"), F.col("body")))
-    return opened.select("*", F.posexplode_outer("records").alias("entry_pos", "_entry")).selectExpr(
-        *file_columns,
-        "intact",
-        "broken_body",
-        "entry_pos",
-        "_entry._name AS legacy_name",
-        "get(_entry.title, 0) AS title",
-        "_entry._deprecated AS deprecated",
-        f"CAST(_entry.`cpe23-item` AS {CPE23_ITEMS_TYPE}) AS cpe23_items",
-    )
+    entries = open_dictionaries(documents).select("*", F.posexplode_outer("records").alias("entry_pos", "_entry"))
+    return entries.select("*", "_entry.*").drop("records", "_entry")
+
+
+def _local_name(element: Element) -> str:
+    return element.tag.rpartition("}")[2]
+
+
+def _children(elements: Iterable[Element], name: str) -> list[Element]:
+    return [element for element in elements if _local_name(element) == name]
+
+
+def _deprecation(element: Element) -> tuple:
+    targets = [(own.get("name"), [*map(_local_name, own)] or None) for own in _children(element, "deprecated-by")]
+    return element.get("date"), targets or None
+
+
+def _entry(element: Element) -> tuple:
+    title = next((title.text for title in _children(element, "title")), None)
+    names = [
+        (own.get("name"), [*map(_deprecation, _children(own, "deprecation"))] or None)
+        for own in _children(element, "cpe23-item")
+    ]
+    return element.get("name"), title, element.get("deprecated"), names or None
+
+
+def _records(body: str) -> list[tuple] | None:
+    try:
+        return [*map(_entry, entry_elements(body[at : at + READ_SIZE] for at in range(0, len(body), READ_SIZE)))]
+    except ValueError:
+        return None
+
+
+def _parse_bodies(records_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        records = pa.concat_arrays([pa.array([_records(body.as_py() or "")], records_type) for body in batch["body"]])
+        files = batch.drop_columns("body").append_column("intact", records.is_valid())
+        broken_body = pc.if_else(records.is_null(), batch["body"], None)
+        yield files.append_column("broken_body", broken_body).append_column("records", records)

@@ -1,27 +1,23 @@
 """Reading a downloaded feed as many small documents, a few records at a time.
 
-Publishers serve a snapshot as one gzip file, which only a single task can read, and the time that Spark takes
-for an XML document grows with the square of its entries. So a download is cut into small documents of the same
-format once, and everything after that runs in parallel.
+Publishers serve a snapshot as one gzip file, which only a single task can read. So a download is cut into small
+documents of the same format once, and everything after that runs in parallel and in little memory.
 """
 
 import gzip
 import io
 import json
 import re
-import zlib
 from collections.abc import Iterator
 from itertools import islice
 from typing import BinaryIO
 from xml.etree import ElementTree
 
 from flawmap.functions.feeds import CPE_DICT
+from flawmap.sources.cpe_xml import READ_SIZE, ROOT, entry_elements
 
 RECORDS_PER_PART = 400
 
-# What reading a file that is cut, damaged or foreign raises.
-BROKEN_FILE_ERRORS = (EOFError, ValueError, gzip.BadGzipFile, zlib.error, ElementTree.ParseError)
-
 _READ_CHARACTERS = 1 << 16
 # Within so many characters of the end of what has been read, a value may merely be unfinished.
 _UNCERTAIN_TAIL = 16
@@ -34,19 +30,22 @@ def split_download(packed: BinaryIO, source_type: str, part_size: int = RECORDS_
         yield from (_dictionary_parts if source_type == CPE_DICT else _feed_parts)(stream, part_size)
 
 
+def _parts(records: Iterator[str], part_size: int) -> Iterator[list[str]]:
+    part = list(islice(records, part_size))
+    while part is not None:
+        yield part
+        part = list(islice(records, part_size)) or None
+
+
 def _dictionary_parts(stream: BinaryIO, part_size: int) -> Iterator[bytes]:
-    events = ElementTree.iterparse(stream, ["start"])
-    _, root = next(events)
-    if root.tag.rpartition("}")[2] != "cpe-list":
-        raise ValueError("not a product dictionary")
-    for _ in events:
-        # Every child of the root but the last one is complete.
-        if len(root) > part_size:
-            part = ElementTree.Element(root.tag)
-            part.extend(root[:part_size])
-            del root[:part_size]
-            yield ElementTree.tostring(part)
-    yield ElementTree.tostring(root)
+    def written(entry: ElementTree.Element) -> str:
+        # Nothing deeper is ever read, and Python cannot write elements of any depth.
+        for innermost in entry.findall("*/*/*/*"):
+            innermost.clear()
+        return ElementTree.tostring(entry, "unicode")
+
+    for part in _parts(map(written, entry_elements(iter(lambda: stream.read(READ_SIZE), b""))), part_size):
+        yield f"<{ROOT}>{''.join(part)}</{ROOT}>".encode()
 
 
 def _feed_parts(stream: BinaryIO, part_size: int) -> Iterator[bytes]:
@@ -60,11 +59,8 @@ def _feed_parts(stream: BinaryIO, part_size: int) -> Iterator[bytes]:
             reader.value()
             continue
         lists += 1
-        items = (reader.value() for _ in reader.members("[", "]"))
-        part = list(islice(items, part_size))
-        while part is not None:
+        for part in _parts((reader.value() for _ in reader.members("[", "]")), part_size):
             yield f'{{"CVE_Items":[{",".join(part)}]}}'.encode()
-            part = list(islice(items, part_size)) or None
     if lists != 1 or reader.peek():
         raise ValueError("not a CVE feed")
 

@@ -13,11 +13,10 @@ import gzip
 import time
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,15 +28,13 @@ from flawmap.filesystem import Folder
 from flawmap.functions import feeds
 from flawmap.functions.feeds import PLAIN_NAMES, SUFFIXES, FeedNames
 from flawmap.sources.archive import DOCUMENT_SCHEMA, FETCH_SCHEMA, SCHEMAS
-from flawmap.sources.downloads import BROKEN_FILE_ERRORS, RECORDS_PER_PART, split_download
+from flawmap.sources.downloads import RECORDS_PER_PART, split_download
+from flawmap.sources.packed import BROKEN_FILE_ERRORS, locate, spread_files, unpack_bodies
 
 _FILE = ["source_type", "file_id", *FETCH]
 _FILE_SCHEMA = f"source_type string, file_id bigint, {FETCH_SCHEMA}, path string"
 _RECORD_SCHEMA = f"{_FILE_SCHEMA}, http_status int, etag string"
 
-# Unpacked text is handed back to Spark in portions of about this size.
-_PORTION_BYTES = 16 << 20
-
 
 class LandingZone:
     """A folder of landed files on a file system that renames atomically."""
@@ -111,37 +108,19 @@ class LandingZone:
 
 
 def read_bodies(files: DataFrame) -> DataFrame:
-    """`file_id`, fetch columns and `body` of the gzip files that `path` names.
-
-    The body is null if the gzip stream is cut or damaged, so such a file is reported. Spark's own codec could only
-    fail the job or drop it without a trace.
-    """
+    """`file_id`, fetch columns and `body` of the gzip files that `path` names. It is null if a file is damaged."""
     ship_library(files.sparkSession)
-    # A record is tiny beside its file, so adaptive execution would give all of them to a few tasks.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = files.select("file_id", *FETCH, "path").repartition(tasks, "path")
-    return dealt.mapInArrow(_read_files, DOCUMENT_SCHEMA)
+    return spread_files(files.select("file_id", *FETCH, "path")).mapInArrow(unpack_bodies, DOCUMENT_SCHEMA)
 
 
 def _as_log(attempts: DataFrame) -> DataFrame:
     return attempts.to(StructType.fromDDL(SCHEMAS["fetch_log"]))
 
 
-@lru_cache(maxsize=64)
-def _connect(folder_uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(folder_uri, safe=":/@"))
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    folder_uri, _, name = uri.rpartition("/")
-    files, folder = _connect(f"{folder_uri}/")
-    return files, f"{folder.rstrip('/')}/{name}"
-
-
 def _write_file(root: str, delivery: str, source_type: str, body: bytes) -> str:
     """Pack a body under a new name, so that two attempts at a task never write the same file."""
     name = f"files/{delivery}/{uuid.uuid4().hex}{SUFFIXES[source_type]}"
-    files, path = _locate(f"{root}/{name}")
+    files, path = locate(f"{root}/{name}")
     with files.open_output_stream(path, compression=None) as stream:
         stream.write(gzip.compress(body, compresslevel=1, mtime=0))
     return name
@@ -160,7 +139,7 @@ def _write_downloads(
     for batch in batches:
         for row, download in enumerate(batch.select(["source_type", "file_id", "download"]).to_pylist()):
             write = partial(_write_file, root, delivery, download["source_type"])
-            files, path = _locate(download["download"])
+            files, path = locate(download["download"])
             with files.open_input_stream(path, compression=None) as packed:
                 try:
                     paths = [write(part) for part in split_download(packed, download["source_type"], part_size)]
@@ -169,25 +148,3 @@ def _write_downloads(
             records = batch.drop_columns("download").take([row] * len(paths)).append_column("path", pa.array(paths))
             ids = pa.array(range(download["file_id"], download["file_id"] + len(paths)), pa.int64())
             yield records.set_column(_FILE.index("file_id"), "file_id", ids)
-
-
-def _read_file(uri: str) -> str | None:
-    files, path = _locate(uri)
-    with files.open_input_stream(path, compression=None) as stream:
-        packed = stream.read()
-    try:
-        return gzip.decompress(packed).decode()
-    except BROKEN_FILE_ERRORS:
-        return None
-
-
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bodies, size = [], 0
-        for done, uri in enumerate(batch["path"].to_pylist(), start=1):
-            bodies.append(_read_file(uri))
-            size += len(bodies[-1] or "")
-            if size >= _PORTION_BYTES or done == batch.num_rows:
-                ids = batch.slice(done - len(bodies), len(bodies)).drop_columns("path")
-                yield ids.append_column("body", pa.array(bodies, pa.string()))
-                bodies, size = [], 0

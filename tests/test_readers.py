@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+from contextlib import suppress
 
 import pytest
 
@@ -11,8 +12,9 @@ from flawmap.operators.screening import screen_feed_files
 from flawmap.sources import downloads
 from flawmap.sources.cpe_xml import open_dictionaries, read_dictionary_entries
 from flawmap.sources.cve_json import open_feeds, read_feed_items
-from flawmap.sources.downloads import BROKEN_FILE_ERRORS, split_download
+from flawmap.sources.downloads import split_download
 from flawmap.sources.landing import LandingZone
+from flawmap.sources.packed import BROKEN_FILE_ERRORS
 from tests.support import frames
 from tests.support.records import (
     DICTIONARY_URL,
@@ -32,8 +34,9 @@ def files(spark, *bodies):
     return frames.documents(spark, *(document(file_id, body) for file_id, body in enumerate(bodies, 1)))
 
 
-def intact_bodies(opened):
-    return [row.body for row in opened.where("intact").orderBy("file_id").select("body").collect()]
+def intact_bodies(spark, open_files, *bodies):
+    opened = open_files(files(spark, *bodies))
+    return [bodies[row.file_id - 1] for row in opened.where("intact").select("file_id").orderBy("file_id").collect()]
 
 
 def test_a_feed_is_intact_only_as_one_complete_object_with_an_item_array(spark):
@@ -44,7 +47,7 @@ def test_a_feed_is_intact_only_as_one_complete_object_with_an_item_array(spark):
     lenient = ["{'CVE_Items': []}", '{"CVE_Items": [], "x": NaN}', '{"CVE_Items": [{},]}', '{"CVE_Items": ""}']
     trailing = [whole + tail for tail in (whole, f",{whole}", "}", "]}", "x", ",")]
     trailing += [whole + tail for tail in ('],"x":[1', '],"closed":true}', ",{}]}", f'],"parts":[{whole}')]
-    assert intact_bodies(open_feeds(files(spark, *intact, *cut, *foreign, *lenient, *trailing))) == intact
+    assert intact_bodies(spark, open_feeds, *intact, *cut, *foreign, *lenient, *trailing) == intact
 
 
 def test_an_item_reads_back_as_it_was_written(spark):
@@ -69,8 +72,29 @@ def test_a_dictionary_is_intact_only_as_well_formed_xml_with_the_right_root(spar
     foreign = [None, "<html><cpe-item/></html>", "<a><cpe-list/></a>", "x<cpe-list/>", f" {whole}"]
     malformed = [f"<cpe-list>{inner}</cpe-list>" for inner in ("&", "&x;", "<a></b>", "<a b=1/>", '<a b="" b=""/>')]
     trailing = [whole + tail for tail in ("x", "<a/>", "<cpe-list/>", "</file>", "<closed>true</closed>", whole)]
-    foreign += ["<CPE-LIST/>", '<!DOCTYPE a [<!ENTITY x "&y;&y;"><!ENTITY y "z">]><cpe-list>&x;</cpe-list>']
-    assert intact_bodies(open_dictionaries(files(spark, *intact, *cut, *foreign, *malformed, *trailing))) == intact
+    tenfold = "".join(f'<!ENTITY e{level + 1} "{f"&e{level};" * 10}">' for level in range(12))
+    nested, endless = (f'<!DOCTYPE a [<!ENTITY e0 "z">{tenfold}]><cpe-list>&e{n};</cpe-list>' for n in (2, 12))
+    deep = f"<cpe-list><cpe-item>{'<a>' * 3000}{'</a>' * 3000}</cpe-item></cpe-list>"
+    intact += [nested, deep, '<?xml-stylesheet href="a"?><!DOCTYPE cpe-list><cpe-list/>']
+    foreign += ["<CPE-LIST/>", endless, '<!DOCTYPE a [<!ENTITY x SYSTEM "other.xml">]><cpe-list>&x;</cpe-list>']
+    malformed += ["<?xml junk?><cpe-list/>", "<cpe-list><unbound:cpe-item/></cpe-list>", "<cpe-list>\0</cpe-list>"]
+    bodies = [*intact, *cut, *foreign, *malformed, *trailing]
+    assert intact_bodies(spark, open_dictionaries, *bodies) == intact
+
+    def lands(body):
+        with suppress(*BROKEN_FILE_ERRORS):
+            return split(body or "", CPE_DICT)
+
+    assert list(filter(lands, bodies)) == intact
+    assert not lands('<?xml version="1.0" encoding="unheard-of"?><cpe-list/>')
+
+
+def test_comments_declare_nothing_and_attributes_of_other_namespaces_are_not_the_name(spark):
+    body = """<!DOCTYPE cpe-list [<!-- <!ENTITY a "old"> --><!ENTITY a "new">]><cpe-list xmlns:m="u">
+        <cpe-item name="&a;"/><cpe-item name="a&#10;" m:name="b"/><m:cpe-item m:name="b"/></cpe-list>"""
+    for parts in ([body], split(body, CPE_DICT, part_size=2)):
+        read = read_dictionary_entries(files(spark, *parts)).orderBy("file_id", "entry_pos")
+        assert [row.legacy_name for row in read.collect()] == ["new", "a\n", None]
 
 
 def test_entries_are_the_roots_children_with_attributes_verbatim(spark):
