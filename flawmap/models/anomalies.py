@@ -5,14 +5,20 @@ Later ones have no influence, so a verdict is the same at the gate and in hindsi
 sampling noise, so that a small snapshot is not held for one or two odd records.
 """
 
-from collections.abc import Mapping
+import math
+from collections import deque
+from collections.abc import Iterator, Mapping
+from statistics import median
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flawmap.columns import ATTEMPT
 from flawmap.distributed.rows import lookup, stack
 from flawmap.distributed.scans import count_before, max_before, scan, sum_before
+from flawmap.distributed.shipping import ship_library
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, PLAIN_NAMES, FeedNames, snapshot_etag
 from flawmap.operators.items import with_products
 from flawmap.operators.screening import screen_cve_items, screen_dictionary_items
@@ -24,7 +30,11 @@ SNAPSHOT = ["source_type", *ATTEMPT]
 # The least variation assumed, however steady a feed has been: of its size in log terms, and of a share.
 _MIN_SIZE_DEVIATION = 0.04
 _MIN_SHARE_DEVIATION = 0.02
-_MARKED_DROP = HOLD_FROM_DEVIATIONS * _MIN_SIZE_DEVIATION
+
+# A feed's usual size is the median of so many snapshots.
+_BASELINE_SNAPSHOTS = 15
+# The standard deviation of a normal distribution, in units of its median absolute deviation.
+_DEVIATION_PER_MEDIAN = 1.4826
 
 # Before anything is known, a share is expected to be this, give or take as much. It counts like one snapshot.
 _FIRST_GUESS = 0.05
@@ -57,33 +67,55 @@ def profile_snapshots(screened: Mapping[str, DataFrame], cves: DataFrame) -> Dat
     return records.groupBy(*SNAPSHOT, "fetched_at").agg(*sizes, *shares)
 
 
-def _with_shrinkage(profiles: DataFrame, cves: DataFrame, names: FeedNames) -> DataFrame:
+class _Baseline:
+    """The sizes of the latest snapshots that one feed had accepted, as logarithms."""
+
+    def __init__(self) -> None:
+        self._accepted: deque[float] = deque(maxlen=_BASELINE_SNAPSHOTS)
+
+    def judge(self, snapshot: dict) -> tuple[float | None, float | None]:
+        """The usual size, and the deviations by which the feed's next snapshot falls short of it."""
+        size, usual, shrinkage = math.log(max(snapshot["size"], 1)), None, None
+        if earlier := self._accepted or ([math.log(snapshot["known"])] if snapshot["known"] else []):
+            level = median(earlier)
+            usual, wobble = math.exp(level), _DEVIATION_PER_MEDIAN * median(abs(other - level) for other in earlier)
+            # A dictionary lists the same products each time, whereas the CVEs of a feed come and go by chance.
+            noise = usual**-2 if snapshot["source_type"] == CPE_DICT else 2 / usual
+            shrinkage = (level - size) / math.sqrt(wobble**2 + noise + _MIN_SIZE_DEVIATION**2)
+        is_shrunken = (shrinkage or 0) >= HOLD_FROM_DEVIATIONS
+        if snapshot["released"] and is_shrunken:
+            self._accepted.clear()
+        if snapshot["released"] or not (is_shrunken or snapshot["other_reasons"]):
+            self._accepted.append(size)
+        return usual, shrinkage
+
+
+def _follow_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    feed, baseline = None, _Baseline()
+    for batch in filter(len, batches):
+        findings = []
+        for snapshot in batch.select(["source_type", "url", "size", "known", "released", "other_reasons"]).to_pylist():
+            if feed != (snapshot["source_type"], snapshot["url"]):
+                feed, baseline = (snapshot["source_type"], snapshot["url"]), _Baseline()
+            findings.append(baseline.judge(snapshot))
+        usual, shrinkage = (pa.array(column, pa.float64()) for column in zip(*findings))
+        yield batch.append_column("usual_size", usual).append_column("shrinkage", shrinkage)
+
+
+def _with_shrinkage(snapshots: DataFrame, cves: DataFrame, names: FeedNames) -> DataFrame:
     """Add `usual_size` and `shrinkage`, the deviations by which a snapshot falls short of it.
 
-    The usual size is the geometric mean of the feed's earlier snapshots, without those that were themselves much
-    smaller than the ones before, so that one shrunken snapshot does not excuse the next. For the first snapshot of
-    a yearly feed, it is the number of known CVEs with that year in their id.
+    The usual size and its wobble are running medians over accepted snapshots only, so no spoiled one excuses another.
+    Before a yearly feed has any, the usual size is the number of known CVEs with that year in their id. As each verdict
+    depends on those before it, a feed's snapshots pass through one task in order, at one small row each.
     """
-    feed, log_size = ["source_type", "url"], F.log(F.greatest("size", F.lit(1)))
-    ordered = scan(profiles, feed, ["fetch_id"], earlier=count_before(), logs=sum_before(log_size))
-    growth = log_size - F.try_divide("logs", "earlier")
-    # How much a feed's size wobbles is learned from its earlier snapshots that did not shrink at all.
-    samples = {
-        "level": F.when(F.coalesce(growth, F.lit(0)) > -_MARKED_DROP, log_size),
-        "wobble": F.when(growth >= 0, growth**2),
-    }
-    folds = {name: sum_before(value) for name, value in samples.items()}
-    folds |= {f"{name}_samples": sum_before(value.isNotNull().cast("int")) for name, value in samples.items()}
-
     id_year = F.regexp_extract("cve_id", r"\ACVE-([0-9]{4})-", 1).try_cast("int")
     known = cves.groupBy(id_year.alias("year")).agg(F.count("*").alias("known"))
-    wobble = F.col("wobble") / F.greatest("wobble_samples", F.lit(1))
-    variance = wobble + 2 / F.col("usual_size") + _MIN_SIZE_DEVIATION**2
-    return (
-        lookup(scan(ordered, feed, ["fetch_id"], **folds).withColumn("year", names.year()), known, ["year"])
-        .withColumn("usual_size", F.coalesce(F.exp(F.try_divide("level", "level_samples")), "known"))
-        .withColumn("shrinkage", (F.log("usual_size") - log_size) / F.sqrt(variance))
-    )
+    rows = lookup(snapshots.withColumn("year", names.year()), known, ["year"])
+    ship_library(rows.sparkSession)
+    schema = StructType([*rows.schema, *StructType.fromDDL("usual_size double, shrinkage double")])
+    in_order = rows.repartition("url").sortWithinPartitions("url", "source_type", "fetch_id")
+    return in_order.mapInArrow(_follow_feeds, schema)
 
 
 def _reverted_fetches(attempts: DataFrame) -> DataFrame:
@@ -105,22 +137,31 @@ def _excess(share: str) -> Column:
 
 
 def judge_snapshots(
-    profiles: DataFrame, attempts: DataFrame, cves: DataFrame, names: FeedNames = PLAIN_NAMES
+    profiles: DataFrame,
+    attempts: DataFrame,
+    cves: DataFrame,
+    names: FeedNames = PLAIN_NAMES,
+    released: DataFrame | None = None,
 ) -> DataFrame:
     """Add `usual_size`, `anomaly_score`, `verdict` and `reasons` to the rows of `profile_snapshots`.
 
     The verdict is `hold` for a snapshot that is `shrunken` against its feed's usual size, has `many_faults`,
     is a `mass_withdrawal` of the matches in `cves` or of dictionary entries, or is a `stale_dictionary` by its
     ETag; otherwise `pass`. A stale CVE snapshot is harmless, as the merge refuses old revisions anyway.
+
+    `released` names the attempts that were held and then applied by hand. They count as accepted, and a shrunken one
+    sets its feed's new size.
     """
     logs = {f"{share}_logs": sum_before(F.log(F.col(share) + _SHARE_OFFSET)) for share in _SHARE_REASONS}
-    snapshots = scan(_with_shrinkage(profiles, cves, names), ["source_type"], ATTEMPT, peers=count_before(), **logs)
-    compared = snapshots.join(_reverted_fetches(attempts), ATTEMPT, "left")
+    released = (profiles.limit(0) if released is None else released).selectExpr(*ATTEMPT, "true AS released")
+    snapshots = scan(profiles, ["source_type"], ATTEMPT, peers=count_before(), **logs)
+    snapshots = snapshots.join(_reverted_fetches(attempts), ATTEMPT, "left").join(released, ATTEMPT, "left")
 
     deviations = {"shrunken": F.col("shrinkage")} | {reason: _excess(share) for share, reason in _SHARE_REASONS.items()}
-    findings = [F.when(deviation >= HOLD_FROM_DEVIATIONS, reason) for reason, deviation in deviations.items()]
+    shrunken, *findings = (F.when(value >= HOLD_FROM_DEVIATIONS, reason) for reason, value in deviations.items())
     findings.append(F.when(F.col("reverted") & (F.col("source_type") == CPE_DICT), "stale_dictionary"))
-    reasons = F.nullif(F.concat_ws(",", *findings), F.lit(""))
+    compared = _with_shrinkage(snapshots.withColumn("other_reasons", F.array_compact(F.array(*findings))), cves, names)
+    reasons = F.nullif(F.concat_ws(",", shrunken, "other_reasons"), F.lit(""))
     return compared.select(
         *profiles.columns,
         F.round("usual_size").cast("bigint").alias("usual_size"),
@@ -140,8 +181,3 @@ def assess_snapshots(
     """`judge_snapshots` for unpacked snapshots."""
     screened = {CVE_FEED: screen_cve_items(items), CPE_DICT: screen_dictionary_items(dictionary_entries)}
     return judge_snapshots(profile_snapshots(screened, cves), attempts, cves, names)
-
-
-def without_held(records: DataFrame, assessment: DataFrame) -> DataFrame:
-    """The records of all snapshots but those that an assessment holds back."""
-    return lookup(records, assessment.where("verdict = 'hold'").select(*ATTEMPT), ATTEMPT, "left_anti")

@@ -7,7 +7,7 @@ from flawmap.columns import FETCH
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup, stack
 from flawmap.models.anomalies import SNAPSHOT, judge_snapshots, profile_snapshots
-from flawmap.storage.tables import CVES, FETCH_OUTCOMES, QUARANTINE, SNAPSHOT_VERDICTS
+from flawmap.storage.tables import APPLIED_FILES, CVES, FETCH_OUTCOMES, QUARANTINE, SNAPSHOT_VERDICTS
 from flawmap.storage.warehouse import Transaction
 
 
@@ -18,13 +18,15 @@ def admit(
 
     Returns the snapshots to hold back, and a quarantine row for each file of those that are held for the first time.
     A verdict stands when a snapshot is offered again. Its files do not count as applied, so a pass without this
-    gate releases them.
+    gate releases them. Later snapshots are then measured against it too.
     """
     history = change.before.read(SNAPSHOT_VERDICTS)
     cves = change.before.read(CVES)
     unjudged = profile_snapshots(screened, cves).join(history, SNAPSHOT, "left_anti")
     log = stack(change.before.read(FETCH_OUTCOMES), *([] if attempts is None else [attempts]))
-    judged = judge_snapshots(stack(history.select(*unjudged.columns), unjudged), log, cves)
+    applied = change.before.read(APPLIED_FILES)
+    released = history.where("verdict = 'hold'").join(applied, SNAPSHOT, "left_semi")
+    judged = judge_snapshots(stack(history.select(*unjudged.columns), unjudged), log, cves, released=released)
     verdicts = pin(judged.join(history, SNAPSHOT, "left_anti"))
     change.append(SNAPSHOT_VERDICTS, verdicts)
 

@@ -133,6 +133,7 @@ def test_suspicious_snapshots_change_no_table_until_they_are_released(spark, war
     main(["release", landing.root.uri, warehouse.root.uri, "21"])
     assert warehouse.read(CPE_DICTIONARY).count() == 30
     assert [row.outcome for row in report(warehouse)] == ["updated", "updated", "held", "updated"]
+    assert deliver(30, 31, match()).read(CPE_DICTIONARY).count() == 31
 
 
 def test_an_export_starts_a_new_warehouse_and_outlives_a_failed_one(spark, warehouse, tmp_path, monkeypatch):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flawmap.columns import RANGE
 from flawmap.models.aliases import discover_aliases
-from flawmap.models.anomalies import assess_snapshots, without_held
+from flawmap.models.anomalies import assess_snapshots
 from flawmap.models.products import suggest_cve_products
 from flawmap.models.severity import predict_severity
 from flawmap.models.summary_ranges import extract_ranges
@@ -193,12 +193,31 @@ def test_suspicious_snapshots_are_held_back_and_normal_ones_pass(spark):
         24: "shrunken",
         25: "shrunken",
     }
-    assert {row.fetch_id for row in without_held(items, assessment).select("fetch_id").collect()} == set(range(1, 7))
+    assert {row.fetch_id for row in assessment.where("verdict = 'pass'").collect()} == {*range(1, 7), 20, 21}
 
     so_far = assess_snapshots(items.where("fetch_id <= 7"), entries.limit(0), frames.attempts(spark), cves)
     assert_same_rows(dicts(so_far), dicts(assessment.where("fetch_id <= 7")))
 
 
+def test_neither_spoiled_snapshots_nor_the_return_to_normal_excuse_a_cut_dictionary(spark):
+    sizes = [400, 404, 100, 398, 300, 20, 20, 20, 20, 300, 401]
+    listed = [entry(name(f"p{n}"), **fetch(at, DICTIONARY_URL)) for at, size in enumerate(sizes) for n in range(size)]
+    assessment = assess_snapshots(
+        frames.items(spark), frames.entries(spark, *listed), frames.attempts(spark), frames.cves(spark)
+    )
+    verdicts = assessment.orderBy("fetch_id").collect()
+    assert [row.reasons for row in verdicts] == ["shrunken" if size <= 300 else None for size in sizes]
+    assert {row.usual_size for row in verdicts[4:]} == {400}
+
+
+@pytest.mark.parametrize("query", ["pending_snapshot_admission"])
+@pytest.mark.parametrize("archive", ["sample", "large"])
+def test_only_the_complete_pending_dictionaries_pass(answer, query, archive):
+    verdicts = {row["fetch_id"]: row["reasons"] for row in answer(query, archive) if row["source_type"] == "cpe_dict"}
+    assert {fetch_id for fetch_id, reasons in verdicts.items() if not reasons} == {10492, 10495}
+    assert verdicts[10494] == "shrunken"
+
+
 @pytest.mark.parametrize("query, archive", [("feed_anomaly_detection", "sample")])
 def test_few_ordinary_snapshots_are_held(answer, query, archive):
     verdicts = [row["verdict"] for row in answer(query, archive)]
