@@ -3,7 +3,6 @@
 The input of both functions has distinct `(owner, element)` rows of text: the set of `owner` holds `element`.
 """
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +14,9 @@ from flawmap.distributed.scans import count_before, scan
 
 # The rows of one key that a task pairs up. An element in more prefixes than this is popular.
 _TILE_ROWS = 128
-# A band catches a pair on the threshold once in so many tries, and the bands together miss one such pair in 55.
-_BAND_ODDS = 16
-_BANDS = 4 * _BAND_ODDS
+# A set with more elements than this in the popular part of its prefix would have too many pairs of them.
+_MAX_PAIRED_ELEMENTS = 64
+_BITMAP_WORDS = 2
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:
@@ -63,9 +62,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     Identical sets are searched as one. With the elements of each set ordered rarest first, two similar sets must
     share one of their first few (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-    Those are joined, which misses nothing, unless the element is popular. Sets with such an element meet by MinHash
-    bands instead, which miss under 2% of the pairs that have only popular elements in common, and never identical
-    sets. Every candidate is counted exactly.
+    Sets are joined on those, or on two of them at once where the first is popular. No pair is missed, and every
+    candidate is counted exactly.
     """
     members = pin(members.toDF("owner", "element"))
     digest = F.struct(F.count("*").alias("set_size"), *(F.bit_xor(F.xxhash64("element", F.lit(n))) for n in range(2)))
@@ -96,18 +94,33 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: str, spread: str) -> Dat
     return dealt.drop("tiles").join(copied.drop("tiles"), [key, "tile"])
 
 
-def _band_keys(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """`(member, band)` for each MinHash band that a set has in common with another."""
-    width = max(1, math.floor(math.log(_BAND_ODDS) / -math.log(min(threshold, 0.75)) + 1e-9))
-    least = [F.min(F.xxhash64("seeded", F.lit(slot))) for slot in range(width)]
-    keys = pin(
-        members.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .withColumn("seeded", F.xxhash64("element", "number"))
-        .groupBy("set_size", "owner", "number")
-        .agg(F.xxhash64(*least).alias("band"))
-        .select(F.struct("set_size", "owner").alias("member"), "band")
+def _join_keys(shared: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """`owner`, `key` and the most `overlap` that the key allows. Similar sets have a common key on which one `probes`.
+
+    Sets that must have two elements in common have their second within one place of the prefix. So a popular element
+    is probed only together with each that follows it, and alone just by sets that are too small or too large for that.
+    """
+    popularity = prefixes.groupBy("element").agg((F.count("*") > _TILE_ROWS).alias("popular"))
+    singles = lookup(prefixes, popularity, ["element"], "inner").withColumn("key", F.xxhash64("element"))
+    pairable = singles.where(F.col("popular") & ~_at_least(F.lit(1), threshold, F.col("set_size")))
+    following = F.max("left") - F.ceil(F.max("set_size") * threshold.numerator / threshold.denominator)
+    paired = pairable.groupBy("owner").agg((following < _MAX_PAIRED_ELEMENTS).alias("paired"))
+    singles = pin(lookup(singles, paired, ["owner"]).withColumn("probes", F.expr("NOT (popular AND paired <=> true)")))
+
+    reach = shared.where(_at_least(F.col("left") + 1, threshold, F.col("set_size")))
+    seconds = reach.selectExpr("owner", "element AS second", "left + 1 AS overlap")
+    pairs = lookup(singles.where("NOT probes"), seconds, ["owner"], "inner").where("overlap <= left")
+    return singles.selectExpr("owner", "key", "left AS overlap", "probes").union(
+        pairs.selectExpr("owner", "xxhash64(key, second)", "overlap", "true")
     )
-    return pin(lookup(keys, keys.groupBy("band").count().where("count > 1"), ["band"], "left_semi"))
+
+
+def _bitmaps(shared: DataFrame) -> DataFrame:
+    """Each `member` with a `bitmap` of its shared elements, in which several may fall on one bit, and their `count`."""
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * _BITMAP_WORDS)).cast("int")
+    words = [F.expr(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))") for word in range(_BITMAP_WORDS)]
+    sets = shared.withColumn("bit", bit).groupBy("owner", F.struct("set_size", "owner").alias("member"))
+    return sets.agg(F.array(*words).alias("bitmap"), F.count("*").alias("count"))
 
 
 def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -118,24 +131,25 @@ def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame
     # If an element is the rarest that two sets share, their overlap lies among it and the less rare ones.
     within_reach = _at_least(F.col("left"), threshold / (1 + threshold), F.col("set_size") + F.col("smallest"))
     prefixes = pin(lookup(prefixes, smallest, ["element"], "inner").where(within_reach))
-    popular = pin(prefixes.groupBy("element").count().where(F.col("count") > _TILE_ROWS))
-
-    def side(name: str) -> DataFrame:
-        columns = F.struct("set_size", "owner").alias(name), F.col("left").alias(f"{name}_left")
-        return lookup(prefixes, popular, ["element"], "left_anti").select("element", *columns)
+    keys = lookup(_join_keys(shared, prefixes, threshold), _bitmaps(shared), ["owner"], "inner")
+    keys = pin(keys.select("key", F.struct("member", "overlap", "probes", "bitmap", "count").alias("one")))
 
     def qualifies(overlap: Column) -> Column:
         return _at_least(overlap, threshold, F.col("small.set_size") + F.col("large.set_size") - overlap)
 
-    sharing = lookup(side("large"), side("small"), ["element"], "inner")
-    candidates = sharing.where(qualifies(F.least("small_left", "large_left"))).select("small", "large")
-    if not popular.isEmpty():
-        crowded = lookup(prefixes, popular, ["element"], "left_semi").select("owner", "set_size").distinct()
-        bands = _band_keys(lookup(members, crowded, ["owner"], "inner"), threshold)
-        met = _tiled_join(*(bands.withColumnRenamed("member", name) for name in ("small", "large")), "band", "small")
-        candidates = candidates.union(met.where(qualifies(F.col("small.set_size"))).select("small", "large"))
-
-    held, candidates = shared.select("owner", "element"), candidates.where("small < large").distinct()
+    def most_overlap(own: str, other: str) -> Column:
+        lacking = " + ".join(f"bit_count({own}.bitmap[{n}] & ~{other}.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+        return F.expr(f"least({own}.overlap, {own}.count - ({lacking}))")
+
+    candidates = (
+        _tiled_join(keys.where("one.probes"), keys.withColumnRenamed("one", "other"), "key", "one.member")
+        .where("one.member.owner < other.member.owner OR NOT other.probes")
+        .selectExpr("*", "least(one.member, other.member) AS small", "greatest(one.member, other.member) AS large")
+        .where(qualifies(F.least(most_overlap("one", "other"), most_overlap("other", "one"))))
+        .select("small", "large")
+        .distinct()
+    )
+    held = shared.select("owner", "element")
     in_small = lookup(candidates.withColumn("owner", F.col("small.owner")), held, ["owner"], "inner")
     in_both = lookup(in_small.withColumn("owner", F.col("large.owner")), held, ["owner", "element"], "left_semi")
     return (

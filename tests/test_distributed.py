@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from flawmap.distributed import overlaps
 from flawmap.distributed.checkpoints import pin, pin_and_count, shared_folder
 from flawmap.distributed.graphs import connected_components, follow_chains
 from flawmap.distributed.intervals import count_covering, into_blocks
@@ -169,12 +170,16 @@ def test_links_connect_the_owners_with_two_common_elements(spark, sets):
     assert expected and components(links_by_two_elements(members(spark, sets)).collect()) == expected
 
 
+def all_similar_pairs(sets, threshold):
+    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
+    least = float(threshold)
+    return Counter((a, b, shared, shared / union) for a, b, shared, union in pairs if shared / union >= least)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(1)])
 def test_similar_sets_are_exactly_those_of_all_pairs(strained_spark, threshold):
     sets = random_sets(7, 120, 12, 9)
-    overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
-    expected = [(a, b, shared, shared / union) for a, b, shared, union in overlaps if shared >= threshold * union]
-    assert bag(similar_sets(members(strained_spark, sets), threshold)) == Counter(expected)
+    assert bag(similar_sets(members(strained_spark, sets), threshold)) == all_similar_pairs(sets, threshold)
 
 
 def test_elements_that_everyone_has_are_not_expanded_into_pairs(spark):
@@ -185,12 +190,16 @@ def test_elements_that_everyone_has_are_not_expanded_into_pairs(spark):
     assert similar_sets(frame, Fraction(1, 2)).isEmpty()
 
 
-def test_sets_of_popular_elements_meet_by_bands_and_twins_are_never_missed(spark):
+def test_no_pair_is_missed_among_popular_elements_and_twins(spark):
     sets = {owner: elements for owner, elements in random_sets(8, 1500, 24, 9).items() if len(elements) > 4}
     sets |= {f"twin{number}": {"x", "y"} for number in range(300)}
-    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
-    expected = Counter((a, b, shared, shared / union) for a, b, shared, union in overlaps if 2 * shared >= union)
-    found = bag(similar_sets(members(spark, sets), Fraction(1, 2)))
-    different = [pair for pair in expected if pair[3] < 1]
-    assert found <= expected and set(expected - found) <= set(different)
-    assert len(expected - found) < 0.03 * len(different)
+    sets |= {f"{owner}-twin{number}": sets[owner] for owner in sorted(sets)[:3] for number in range(99)}
+    assert bag(similar_sets(members(spark, sets), Fraction(1, 2))) == all_similar_pairs(sets, Fraction(1, 2))
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2)])
+def test_sets_that_pair_their_elements_meet_those_that_cannot(spark, monkeypatch, threshold):
+    monkeypatch.setattr(overlaps, "_TILE_ROWS", 25)
+    monkeypatch.setattr(overlaps, "_MAX_PAIRED_ELEMENTS", 3)
+    sets = random_sets(9, 300, 16, 12)
+    assert bag(similar_sets(members(spark, sets), threshold)) == all_similar_pairs(sets, threshold)
