@@ -17,11 +17,12 @@ from flawmap.plans.downloads import Download, due_feeds, record_downloads
 from flawmap.plans.exports import export_cves
 from flawmap.plans.migration import IMPORTED_TABLES, import_stored, restore_landing
 from flawmap.plans.options import UpdateOptions
+from flawmap.plans.retraction import retract_landed
 from flawmap.plans.update import FaultyCycleError, apply_update
 from flawmap.queries.catalog import QUERIES
 from flawmap.session import build_session
 from flawmap.sources.landing import LandingZone
-from flawmap.storage.tables import CVES, FETCH_OUTCOMES, SOURCES, TABLES, VULNERABLE_CPES
+from flawmap.storage.tables import CVE_RETRACTIONS, CVES, FETCH_OUTCOMES, SOURCES, TABLES, VULNERABLE_CPES
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.updater import run_updater
 
@@ -83,6 +84,14 @@ def _release(spark: SparkSession, arguments: argparse.Namespace) -> None:
     apply_update(Warehouse(spark, arguments.warehouse), feeds, dictionaries)
 
 
+def _retract(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    options = UpdateOptions(create_ranges=False, escape_aware=arguments.escape_aware)
+    retract_landed(warehouse, _landing(spark, arguments), arguments.fetch_ids, options)
+    report = warehouse.read(CVE_RETRACTIONS).where(F.col("retracted_fetch_id").isin(arguments.fetch_ids))
+    _emit(report, arguments.output)
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(export_cves(Warehouse(spark, arguments.warehouse), arguments.target))
 
@@ -149,6 +158,13 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("fetch_ids", nargs="+", type=int)
     release.set_defaults(run=_release)
 
+    retract = commands.add_parser("retract", help="take back applied CVE snapshots, and list the CVEs repaired")
+    retract.add_argument("landing")
+    retract.add_argument("warehouse")
+    retract.add_argument("fetch_ids", nargs="+", type=int)
+    retract.add_argument("--escape-aware", action="store_true", help="keep escaped colons in the product log")
+    retract.set_defaults(run=_retract)
+
     export = commands.add_parser("export", help="publish the CVE table with JSON matches, and print where")
     export.add_argument("warehouse")
     export.add_argument("target")
@@ -179,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--tables", help="a new folder for the tables that the query writes, if it writes any")
     query.set_defaults(run=_query)
 
-    for command in (table, query, outcomes):
+    for command in (table, query, outcomes, retract):
         command.add_argument("--output", help="write all rows to this new Parquet folder instead of a preview")
     return parser
 

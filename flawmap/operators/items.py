@@ -6,6 +6,7 @@ need no shuffle. Validating is cheap and reducing is not, and most deliveries re
 jobs should pick the items they need first and reduce only those.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -116,10 +117,10 @@ def _with_matches(checked: DataFrame, entries: Column) -> DataFrame:
     return matches.withColumn("cpe_pairs", pairs_of("matches")).drop("or_matches", "_entries")
 
 
-def latest_items(checked: DataFrame, *columns: Column | str) -> DataFrame:
-    """`columns` of each CVE's most recently modified item; the first arrival wins a tie."""
-    narrow = checked.select(*REVISION, "arrival", *columns)
-    return first_per_key(narrow, ["cve_id"], -F.unix_micros("last_modified"), "arrival")
+def latest_items(checked: DataFrame, *columns: Column | str, ties: Sequence[str] = ()) -> DataFrame:
+    """`columns` of each CVE's most recently modified item; the first in the columns `ties`, then in arrival, wins."""
+    narrow = checked.select(*REVISION, *ties, "arrival", *columns)
+    return first_per_key(narrow, ["cve_id"], -F.unix_micros("last_modified"), *ties, "arrival")
 
 
 def or_match_rows(checked: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from flawmap.distributed.rows import first_per_key, lookup, stack
 from flawmap.distributed.scans import max_before, scan
 from flawmap.functions.cpe import split_name
 from flawmap.functions.entries import pairs_of
+from flawmap.functions.matches import PACKAGED_SYSTEMS
 from flawmap.operators.items import latest_items, with_entries
 
 
@@ -37,20 +38,32 @@ def accepted_revisions(
     )
 
 
-def merge_revisions(cves: DataFrame, revisions: DataFrame, *columns: str) -> DataFrame:
+def merge_revisions(
+    cves: DataFrame,
+    revisions: DataFrame,
+    *columns: str,
+    ties: Sequence[str] = (),
+    systems: tuple[str, ...] = PACKAGED_SYSTEMS,
+) -> DataFrame:
     """`matches`, `cpe_pairs` and `columns` of every CVE after the merge, in a single shuffle.
 
-    Stored rows have no `arrival`, and so win ties.
+    Ties go by the revisions' columns `ties`, then by `arrival`. Stored rows have neither, and so win them.
     """
     candidates = stack(
-        revisions.select(*REVISION, *columns, "arrival", "or_matches"),
+        revisions.select(*REVISION, *columns, *ties, "arrival", "or_matches"),
         cves.select(*REVISION, *columns, F.col("matches").alias("_stored")),
     )
-    winners = with_entries(latest_items(candidates, *columns, "or_matches", "_stored"))
+    winners = with_entries(latest_items(candidates, *columns, "or_matches", "_stored", ties=ties), systems)
     merged = winners.withColumn("matches", F.coalesce("matches", "_stored")).drop("_stored")
     return merged.withColumn("cpe_pairs", pairs_of("matches"))
 
 
+def mass_withdrawals(accepted: DataFrame) -> DataFrame:
+    """The `fetch_id` of each snapshot in which more than half of the accepted revisions have no `matches`."""
+    is_spoiled = 2 * F.count_if(F.isnull("matches")) > F.count("*")
+    return accepted.groupBy("arrival.fetch_id").agg(is_spoiled.alias("spoiled")).where("spoiled").select("fetch_id")
+
+
 def update_log(accepted: DataFrame, escape_aware: bool = False) -> DataFrame:
     """One row per product of each accepted revision, whether or not its ranges changed.
 

@@ -3,14 +3,24 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawmap.functions.entries import entries_to_json
 from flawmap.operators import history
-from flawmap.operators.revisions import merge_revisions
-from flawmap.plans.cves import load_backlog
-from flawmap.queries.workspace import POLLING_START, accepted_items, archived_revisions, cve_summary, new_warehouse
-from flawmap.sources.archive import read_cve_items, read_stored_cves, read_table
-from flawmap.storage.tables import CVE_HISTORY, CVES
+from flawmap.operators.items import valid_items
+from flawmap.operators.revisions import mass_withdrawals, merge_revisions
+from flawmap.plans.cves import apply_items, load_backlog
+from flawmap.plans.retraction import retract_snapshots
+from flawmap.queries.workspace import (
+    POLLING_START,
+    accepted_items,
+    archived_revisions,
+    cve_summary,
+    new_warehouse,
+    stored_warehouse,
+)
+from flawmap.sources.archive import read_cve_items, read_for_parsing, read_stored_cves, read_table
+from flawmap.storage.tables import CVE_HISTORY, CVE_RETRACTIONS, CVES, VULNERABLE_CPES
 
 
 def cve_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -21,6 +31,20 @@ def cve_upsert(spark: SparkSession, folder: str, output: str | None = None) -> D
     return cve_summary(warehouse.read(CVES), "item_id")
 
 
+def snapshot_retraction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply the pending snapshots unchecked, then take back the mass withdrawals; return the CVEs that are repaired."""
+    warehouse = stored_warehouse(spark, folder, output, CVES, VULNERABLE_CPES)
+    backlog, pending = (read_for_parsing(spark, folder, name) for name in ("cve_items", "pending_cve_items"))
+    with warehouse.transaction() as change:
+        apply_items(change, backlog)
+    with warehouse.transaction() as change:
+        spoiled = mass_withdrawals(apply_items(change, pending))
+    with warehouse.transaction() as change:
+        imported = warehouse.snapshot(1).read(CVES)
+        retract_snapshots(change, spoiled, imported, [valid_items(backlog), valid_items(pending)])
+    return warehouse.read(CVE_RETRACTIONS).withColumn("cpe_pairs", F.array_join("cpe_pairs", ","))
+
+
 def cve_matches_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each merged CVE's entries in the canonical twelve-slot JSON form that consumers read."""
     merged = merge_revisions(read_stored_cves(spark, folder), archived_revisions(spark, folder))

@@ -9,8 +9,8 @@ from flawmap.queries.workspace import cve_summary, new_landing, new_warehouse, s
 from flawmap.sources.archive import read_cve_items, read_documents, read_table
 from flawmap.storage import tables
 from flawmap.storage.warehouse import Warehouse
-from flawmap.streaming.monitors import start_package_alerts, start_source_health
-from flawmap.streaming.replay import replay_rows, split_deliveries
+from flawmap.streaming.monitors import start_package_alerts, start_package_exposure, start_source_health
+from flawmap.streaming.replay import replay_by_clock, replay_rows, split_deliveries
 from flawmap.streaming.revisions import start_item_ingest, start_product_activity, start_revision_archive
 from flawmap.streaming.updater import run_updater
 
@@ -79,3 +79,11 @@ def stream_package_alerts(spark: SparkSession, folder: str, output: str | None =
     listings = read_table(spark, folder, "package_versions")
     replay_rows(listings, lambda stream: start_package_alerts(stream, warehouse))
     return warehouse.read(tables.PACKAGE_ALERTS)
+
+
+def stream_package_exposure(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Raise and close alerts while CVE revisions and listings both stream in; return every period of exposure."""
+    warehouse = stored_warehouse(spark, folder, output, tables.CVES, tables.VULNERABLE_CPES)
+    timed = (read_cve_items(spark, folder), "fetched_at"), (read_table(spark, folder, "package_versions"), "listed_at")
+    replay_by_clock(timed, lambda items, listings: start_package_exposure(items, listings, warehouse))
+    return warehouse.read(tables.PACKAGE_EXPOSURE).select("package_id", "raised_at", "repo", "cleared_at", "cause")

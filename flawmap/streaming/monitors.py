@@ -10,6 +10,7 @@ from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import stack
 from flawmap.functions.feeds import snapshot_etag, succeeded
 from flawmap.operators.packages import count_ranges
+from flawmap.plans.exposure import apply_exposure
 from flawmap.storage.tables import COUNTED_ATTEMPTS, PACKAGE_ALERTS, SOURCE_HEALTH, VULNERABLE_CPES
 from flawmap.storage.warehouse import Transaction, Warehouse
 from flawmap.streaming.batches import append_unseen, start_transactions
@@ -29,6 +30,18 @@ def start_package_alerts(packages: DataFrame, warehouse: Warehouse, interval: st
     return start_transactions(packages, warehouse, "package-alerts", apply, interval)
 
 
+def start_package_exposure(
+    items: DataFrame, listings: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Follow CVE items and package listings together, and keep `package_exposure` current; see `apply_exposure`."""
+
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        apply_exposure(change, *(batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in batch.columns))
+
+    events = stack(items.select(F.struct("*").alias("item")), listings.select(F.struct("*").alias("listing")))
+    return start_transactions(events, warehouse, "package-exposure", apply, interval)
+
+
 def start_source_health(
     attempts: DataFrame, warehouse: Warehouse, ledger: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

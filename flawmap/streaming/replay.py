@@ -3,13 +3,14 @@
 The job is started anew for each delivery, so every batch after the first also resumes from saved state.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flawmap.distributed.checkpoints import work_folder
+from flawmap.distributed.rows import stack
 from flawmap.filesystem import Folder
 
 DEFAULT_DELIVERIES = 3
@@ -51,12 +52,29 @@ def replay_rows(
     The parts ascend in `order`. Without one, rows are dealt out at random, so that some come late and the
     copies of a row fall into different batches.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, work_folder(spark, "replay"))
     part = _part_number(order, _limits(rows, order, count)) if order else F.floor(F.rand(seed=0) * count)
-    rows.withColumn("part", part).write.partitionBy("part").parquet(folder.path("pending"))
-    folder.make("inbox")
+    _replay([rows.withColumn("part", part)], start, count)
+
+
+def replay_by_clock(
+    timed: Sequence[tuple[DataFrame, str]], start: Callable[..., StreamingQuery], count: int = DEFAULT_DELIVERIES
+) -> None:
+    """`replay_rows` for several tables, each with its time column. A part holds the same period of all of them."""
+    clocked = [rows.withColumn("_clock", F.unix_micros(time)) for rows, time in timed]
+    part = _part_number("_clock", _limits(stack(*(rows.select("_clock") for rows in clocked)), "_clock", count))
+    _replay([rows.withColumn("part", part).drop("_clock") for rows in clocked], start, count)
+
+
+def _replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], count: int) -> None:
+    spark = tables[0].sparkSession
+    folders, streams = [Folder(spark, work_folder(spark, "replay")) for _ in tables], []
+    for rows, folder in zip(tables, folders):
+        rows.write.partitionBy("part").parquet(folder.path("pending"))
+        folder.make("inbox")
+        streams.append(spark.readStream.schema(rows.drop("part").schema).parquet(folder.path("inbox/*")))
     for number in range(count):
-        if folder.exists(f"pending/part={number}"):
+        filled = [folder for folder in folders if folder.exists(f"pending/part={number}")]
+        for folder in filled:
             folder.publish(f"pending/part={number}", f"inbox/{number}")
-            start(spark.readStream.schema(rows.schema).parquet(folder.path("inbox/*"))).awaitTermination()
+        if filled:
+            start(*streams).awaitTermination()

@@ -184,6 +184,15 @@ def write_odd_archive(folder, seed=0):
         cut = body.removesuffix("</cpe-list>\n")
         return {"file_id": file_id, **dictionary_fetches[4 + file_id % 3], "body": cut if file_id == 5 else body}
 
+    def pending_item(item_id):
+        fetch_id, item = odd.randrange(200, 206), odd.item()
+        newer = {"last_modified_date": records.feed_time(records.day(100 + odd.randrange(4)))}
+        withdrawn = {"nodes": []} if fetch_id % 2 else {"nodes": [records.node(records.match(end_including="3"))]}
+        renamed = {"cve_id": f"CVE-NEW{odd.randrange(40)}"}
+        for chance, changed in ((0.7, newer), (0.8, withdrawn), (0.06, renamed)):
+            item |= odd.rarely(chance, [changed], {})
+        return {"item_id": item_id, **records.fetch(fetch_id), **item}
+
     def attempt(fetch):
         status = odd.choice([200, 200, 304, 404, 503])
         return {**fetch, "http_status": status, "etag": odd.choice([None, "a", "W/a", "b"])}
@@ -208,4 +217,5 @@ def write_odd_archive(folder, seed=0):
         ],
         stored_sources=[*map(source, [MODIFIED_URL, DICTIONARY_URL, yearly_url(2010), yearly_url(2024), "old"])],
         package_versions=odd.with_copies([odd.package(package_id) for package_id in range(700)]),
+        pending_cve_items=odd.with_copies([pending_item(item_id) for item_id in range(600, 900)]),
     )
