@@ -17,7 +17,7 @@ ROW_KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of `documents`, `labels` and `embeddings`."""
+    """One of `documents`, `labels`, `embeddings` and `benchmark`."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -1,13 +1,15 @@
-"""The operators applied to the tables `documents`, `labels` and `embeddings` of a folder, with production settings.
+"""The operators applied to the tables of a corpus folder, with production settings.
 
 A constant named after a query holds DuckDB SQL that returns the same rows, written for clarity rather than speed.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawmap.distributed.rows import compute_once
+from flawmap.llm import measures
 from flawmap.llm.documents import read_corpus_table
 from flawmap.llm.jaccard import jaccard_components
 from flawmap.llm.lines import boilerplate_report
@@ -16,9 +18,12 @@ from flawmap.llm.neighbourhoods import Similarity
 from flawmap.llm.packing import pack_documents
 from flawmap.llm.passages import remove_repeated_passages
 from flawmap.llm.quality import score_quality
+from flawmap.llm.resampling import resample
+from flawmap.llm.rules import REPETITIVE, TOO_SHORT, check_rules
 from flawmap.llm.search import ImpactIndex, quantize
 from flawmap.llm.tokenizing import SharedTokenizer
 from flawmap.llm.toxicity import score_toxicity
+from flawmap.llm.whitening import Whitening
 
 MIX_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
@@ -137,3 +142,47 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(read_corpus_table(spark, folder, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"
     )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's basic counts, whether it is too short or repetitive, and whether it passes all prose rules."""
+    report = [measures.n_words, measures.word_chars, measures.n_symbols, measures.n_dup_lines, measures.n_repeat_words]
+    checked = check_rules(read_corpus_table(spark, folder, "documents"), report=report)
+    base_failed = TOO_SHORT.rejects(F.col("n_words")) | REPETITIVE.rejects(F.col("n_repeat_words"), F.col("n_words"))
+    return checked.select("doc_id", *(count.__name__ for count in report), base_failed.alias("base_failed"), "kept")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, in steps of 1/64 around a million, on each of 16 whitened components.
+
+    `deviation` is its squared distance from the mean times `n` squared, exactly, or null if that exceeds 64 bits. A
+    vector with an entry of 2^47 or more is left out, since doubles could not hold its steps.
+    """
+
+    def in_steps(entry: Column) -> Column:
+        return F.when(F.abs(entry) < 2.0**47, F.floor(64 * entry.cast("double")) + 1_000_000)
+
+    embeddings = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    vectors = compute_once(embeddings, steps=F.transform("embedding", in_steps))
+    whitening = Whitening.fit(vectors, "steps", components=16)
+    n = F.lit(whitening.count).cast("bigint")
+
+    origin, sums = (F.lit(values.tolist()).try_cast("array<bigint>") for values in (whitening.origin, whitening.sums))
+    offsets = F.zip_with(F.zip_with("steps", origin, lambda x, base: F.try_multiply(n, x - base)), sums, F.try_subtract)
+    deviation = F.aggregate(offsets, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    whitened = compute_once(whitening.transform(vectors, "steps"), deviation=deviation)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank in a drawn quarter of those with 20 words or more."""
+    docs, target = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, Fraction(1, 4), min_words=20, seed=7)
