@@ -39,7 +39,9 @@ def compress(texts: pa.Array) -> list[bytes | None]:
 
 
 def decompress(packed: pa.Array) -> pa.Array:
-    """The inverse of `compress`."""
+    """The inverse of `compress`. Plain texts stay as they are."""
+    if packed.type in (pa.string(), pa.large_string()):
+        return packed
     decompressor = zstandard.ZstdDecompressor()
     texts = [text and decompressor.decompress(text) for text in packed.to_pylist()]
     return pa.array(texts, pa.large_binary()).view(pa.large_string())
@@ -57,14 +59,21 @@ def compress_texts(texts: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataF
 
 @dataclass(frozen=True)
 class Copies:
-    """The `(doc_id, text)` of the `originals`, each the smallest id with its text, and `(doc_id, original)` for the
-    `duplicates`, which are all other documents. If any ids are `repeated`, each has the `digest` of the text that
-    counts."""
+    """The `texts` of all documents by `doc_id`, and `(doc_id, original)` for the `duplicates` of a smaller id's text.
 
-    originals: DataFrame
+    If any ids are `repeated`, each has the `digest` of the text that counts.
+    """
+
+    texts: DataFrame
     duplicates: DataFrame
+    are_few: bool
     repeated: DataFrame | None
 
+    def of_originals(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `doc_id` is no duplicate, for repeated use: where that takes a shuffle, it is done once."""
+        originals = lookup(rows, self.duplicates.select("doc_id"), ["doc_id"], "left_anti")
+        return originals if self.are_few else pin(originals)
+
     def share(self, findings: DataFrame) -> DataFrame:
         """Extend a row per original `doc_id` to a row per document, with its `original`."""
         inherited = lookup(findings.withColumnRenamed("doc_id", "original"), self.duplicates, ["original"], "inner")
@@ -107,5 +116,6 @@ def collapse_copies(docs: DataFrame) -> Copies:
 
     shared = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("holders"))
     holders = lookup_in_place(digests, shared.where("holders > 1"), ["digest"], "inner")
-    duplicates = broadcast_if_small(pin(holders.where("doc_id != original").select("doc_id", "original")))
-    return Copies(lookup(texts, duplicates.select("doc_id"), ["doc_id"], "left_anti"), duplicates, ids)
+    duplicates = pin(holders.where("doc_id != original").select("doc_id", "original"))
+    measured = broadcast_if_small(duplicates)
+    return Copies(texts, measured, measured is not duplicates, ids)

@@ -19,7 +19,7 @@ from flawmap.distributed.rows import lookup
 from flawmap.functions.arrays import bind
 from flawmap.llm.documents import collapse_copies
 from flawmap.llm.jaccard import label_components, prefix_neighbourhoods
-from flawmap.llm.neighbourhoods import Neighbourhoods, Similarity, tile_count
+from flawmap.llm.neighbourhoods import Neighbourhoods, Similarity, count_reasons, member_texts, tile_count
 from flawmap.llm.ragged import offsets_of, rows_to_binary, scramble
 from flawmap.llm.tasks import Part, map_slices
 from flawmap.llm.words import shingle_sets
@@ -75,7 +75,7 @@ def fingerprint(
 
     `columns` may instead map several text columns to the names of their fingerprints. Equal texts have equal
     fingerprints, and so do all texts without words, null among them. Null ids and repeated rows pass through as
-    they are, and other columns are ignored.
+    they are, other columns are ignored, and an empty table gives no rows.
     """
     columns = dict(columns or {"text": "fingerprint"})
 
@@ -104,12 +104,12 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, and `class_id`, the smallest id that verified links lead to.
 
-    Documents are joined on the bands of their fingerprints, and candidates link if their exact Jaccard similarity
-    reaches the threshold. A band that too many share for one task, as a common passage causes, is not expanded: the
-    exact join finds the links among its documents.
+    Documents are joined on the bands of their fingerprints, and all bands with the same smallest id form one
+    neighbourhood. Two of its members link if their exact Jaccard similarity reaches the threshold. Every such link is
+    found however large the neighbourhood is, so the classes do not depend on how the work is divided.
 
     Texts without words are classes of their own, and long ones are compared whole. Rows without an id are left
-    out, repeated rows are one document, and other columns are ignored.
+    out, repeated rows are one document, other columns are ignored, and an empty table gives no rows.
     """
 
     def list_bands(batch: pa.RecordBatch) -> Iterator[Part]:
@@ -119,19 +119,30 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
         yield {"doc_id": batch["doc_id"], "size": sizes, "bands": bands}
 
     copies = collapse_copies(docs)
-    banded = pin(map_slices(copies.originals, list_bands, "doc_id bigint, size bigint, bands array<bigint>"))
+    signed = pin(map_slices(copies.texts, list_bands, "doc_id bigint, size bigint, bands array<bigint>"))
+    banded = copies.of_originals(signed)
     postings = banded.select("doc_id", "size", F.explode("bands").alias("band"))
-    buckets = postings.groupBy("band").agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("holders"), tile_count(minhash.similarity).alias("tiles")
-    )
-    shared = buckets.where("holders > 1").drop("holders")
-    candidates = pin(lookup_in_place(postings, shared, ["band"], "inner").drop("band"))
-
-    members = candidates.where("tiles = 1").select("leader", "doc_id", "size")
-    crowded = candidates.where("tiles > 1").select("doc_id")
-    if not crowded.isEmpty():
-        texts = lookup(copies.originals, broadcast_if_small(crowded), ["doc_id"], "left_semi")
-        members = members.union(prefix_neighbourhoods(texts, minhash.similarity)[1])
-    links = Neighbourhoods(members, copies.originals, minhash.similarity).spanning_links()
-    classes = label_components(copies, banded.select("doc_id", "size"), links)
+    buckets = postings.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
+    members = count_reasons(lookup_in_place(postings, buckets.where("holders > 1").drop("holders"), ["band"], "inner"))
+
+    texts = member_texts(copies.texts, members)
+    neighbourhoods = Neighbourhoods(_split_crowds(members, texts, minhash.similarity), texts, minhash.similarity)
+    classes = label_components(copies, banded.select("doc_id", "size"), neighbourhoods.spanning_links())
     return classes.withColumnRenamed("component_id", "class_id")
+
+
+def _split_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Divide each neighbourhood that exceeds a tile, as a common passage causes, by its members' rarest shingles.
+
+    Similar members always stay together in some part, and no others join them, so this neither loses nor adds a link.
+    """
+    crowds = members.groupBy("leader").agg(tile_count(similarity).alias("tiles")).where("tiles > 1")
+    marked = lookup_in_place(members, crowds, ["leader"])
+    crowded = marked.where("tiles IS NOT NULL")
+    if crowded.isEmpty():
+        return members
+    own_texts = lookup(texts, broadcast_if_small(crowded.select("doc_id")), ["doc_id"], "left_semi")
+    parts = prefix_neighbourhoods(own_texts, similarity)[1]
+    divided = lookup(parts, crowded.selectExpr("doc_id", "leader AS crowd"), ["doc_id"], "inner")
+    renamed = divided.withColumn("leader", F.xxhash64("crowd", "leader")).drop("crowd")
+    return pin(marked.where("tiles IS NULL").drop("tiles").unionByName(renamed))

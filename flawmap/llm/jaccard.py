@@ -2,12 +2,13 @@
 
 Exact copies are collapsed first. Documents that share a shingle of their prefixes (`prefixes`) form a block, and
 all blocks with the same smallest id form one neighbourhood, so a pair is compared once rather than once per
-shingle. Signature trees (`signature_trees`) then join the documents of each neighbourhood (`neighbourhoods`).
+shingle. Signature trees then join the documents of each neighbourhood (`neighbourhoods`): Spark traverses their upper
+levels (`forests`), and single tasks the lower ones (`signature_trees`).
 
 A text's set holds its shingles of words between ASCII white space, with A to Z lowered, compared by 64-bit
 hashes. A text with fewer words than a shingle is one shingle. Null and empty texts have an empty set and link with
 nothing, not even each other; long texts are compared whole. A similarity exactly on the threshold links. Rows
-without an id are left out, repeated rows are one document, and other columns are ignored.
+without an id are left out, repeated rows are one document, other columns are ignored, and an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.graphs import smallest_reachable
 from flawmap.distributed.rows import lookup
 from flawmap.llm.documents import Copies, collapse_copies
-from flawmap.llm.neighbourhoods import Neighbourhoods, Similarity
+from flawmap.llm.neighbourhoods import Neighbourhoods, Similarity, count_reasons, member_texts
 from flawmap.llm.prefixes import shared_prefixes
 
 
@@ -38,8 +39,8 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     `n_shingles` and `n_links`, the number of other documents that they link with, copies included.
     """
     copies = collapse_copies(docs)
-    sizes, members = prefix_neighbourhoods(copies.originals, similarity)
-    links = pin(Neighbourhoods(members, copies.originals, similarity).all_links())
+    sizes, neighbourhoods = _narrow(copies, similarity)
+    links = pin(neighbourhoods.all_links())
 
     documents = copies.share(sizes.toDF("doc_id", "n_shingles"))
     holders = documents.groupBy(F.col("original").alias("partner")).count()
@@ -61,12 +62,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _components(copies: Copies, similarity: Similarity) -> DataFrame:
-    sizes, members = prefix_neighbourhoods(copies.originals, similarity)
-    return label_components(copies, sizes, Neighbourhoods(members, copies.originals, similarity).spanning_links())
+    sizes, neighbourhoods = _narrow(copies, similarity)
+    return label_components(copies, sizes, neighbourhoods.spanning_links())
+
+
+def _narrow(copies: Copies, similarity: Similarity) -> tuple[DataFrame, Neighbourhoods]:
+    originals = copies.of_originals(copies.texts)
+    sizes, members = prefix_neighbourhoods(originals, similarity)
+    return sizes, Neighbourhoods(members, member_texts(originals, members), similarity)
 
 
 def prefix_neighbourhoods(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each text's `(doc_id, size)`, and `(leader, doc_id, size)` such that all similar texts share a leader."""
+    """Each text's `(doc_id, size)`, and members of neighbourhoods such that all similar texts share one."""
     prefixes = pin(shared_prefixes(texts, similarity.shingle_words, similarity.threshold))
     postings = prefixes.select("doc_id", "size", "shared", F.posexplode("blocks").alias("rarer", "block"))
     blocks = postings.groupBy("block").agg(
@@ -77,7 +84,7 @@ def prefix_neighbourhoods(texts: DataFrame, similarity: Similarity) -> tuple[Dat
     most_overlap = F.col("shared") - F.col("rarer")
     within_reach = most_overlap * (numerator + denominator) >= (F.col("size") + F.col("smallest")) * numerator
     members = lookup_in_place(postings, blocks.where("holders > 1"), ["block"], "inner").where(within_reach)
-    return prefixes.select("doc_id", "size"), members.select("leader", "doc_id", "size")
+    return prefixes.select("doc_id", "size"), count_reasons(members)
 
 
 def label_components(copies: Copies, sizes: DataFrame, links: DataFrame) -> DataFrame:

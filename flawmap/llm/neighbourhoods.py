@@ -1,7 +1,8 @@
 """Exact Jaccard comparison inside groups of candidates, of any size.
 
 A *neighbourhood* is a group of documents that may be similar, named by a `leader`. One that exceeds a task's
-bounds is dealt into *tiles*. A *cell* compares a tile with itself or with another, by signature trees.
+bounds is divided into *tiles*. A *cell* compares the texts of a tile with each other or with those of another, by
+`signature_trees`. Which documents of two tiles need that at all is decided without their texts, by `forests`.
 """
 
 from collections.abc import Iterator
@@ -15,18 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
-from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.checkpoints import pin, pin_and_count
 from flawmap.distributed.graphs import smallest_reachable
 from flawmap.distributed.rows import lookup
+from flawmap.llm import forests
 from flawmap.llm.documents import compress_texts, decompress
+from flawmap.llm.forests import LEFT, RIGHT
 from flawmap.llm.signature_trees import Components, build_tree, make_leaves, similar_leaves
 from flawmap.llm.tasks import Part, groups, map_groups, slices
 from flawmap.llm.words import shingle_sets
 
 _CELL = ["leader", "left_tile", "right_tile"]
-_LEFT, _RIGHT, _BOTH = 1, 2, 3
+_LINK = ["a", "b", "jaccard"]
+_FINDINGS = f"a bigint, b bigint, jaccard double, leader bigint, doc_id bigint, size bigint, {forests.SIGNATURE_SCHEMA}"
 
-_TILE_SHINGLES = 1 << 19
 # One document in so many also visits a second tile, which ties the tiles of a group of near copies together.
 _VISITOR_ODDS = 16
 
@@ -50,89 +53,93 @@ class Similarity:
 
 def tile_count(similarity: Similarity) -> Column:
     """An aggregate: the tiles that a group of documents needs, given the `size` of each one's set."""
-    return _tiles_for(F.count("*"), F.sum("size"), similarity)
+    return F.ceil(F.greatest(F.count("*") / similarity.tile_documents, F.sum("size") / forests.TILE_SHINGLES))
 
 
-def _tiles_for(documents: Column, shingles: Column, similarity: Similarity) -> Column:
-    return F.ceil(F.greatest(documents / similarity.tile_documents, shingles / _TILE_SHINGLES))
+def count_reasons(postings: DataFrame) -> DataFrame:
+    """Members as `(leader, doc_id, size, reasons)`, from a row for each reason that one has to be with its leader."""
+    return pin(postings.groupBy("leader", "doc_id", "size").agg(F.count("*").alias("reasons")))
+
+
+def member_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The `(doc_id, text)` of those who are members, compressed and set aside."""
+    return pin(compress_texts(lookup_in_place(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")))
 
 
 class Neighbourhoods:
-    """Compares the `members`, given as `(leader, doc_id, size)`, on their `texts`, given as `(doc_id, text)`.
+    """Compares the `members` that `count_reasons` gives, on their `member_texts`.
 
-    A member has a row for each reason to be in its neighbourhood, and the one with the most is the *hub*.
+    The member with the most reasons is its neighbourhood's *hub*.
     """
 
     def __init__(self, members: DataFrame, texts: DataFrame, similarity: Similarity) -> None:
-        self._similarity = similarity
-        members = pin(members.groupBy("leader", "doc_id", "size").agg(F.count("*").alias("reasons")))
-        hub = F.max_by("doc_id", F.struct("reasons", "doc_id")).alias("hub")
-        tiles = members.groupBy("leader").agg(tile_count(similarity).alias("tiles"), hub, F.count("*").alias("members"))
-        self._members = pin(lookup_in_place(members, tiles.where("members > 1").drop("members"), ["leader"], "inner"))
-        wanted = lookup(texts, broadcast_if_small(self._members.select("doc_id")), ["doc_id"], "left_semi")
-        self._texts = pin(compress_texts(wanted))
+        self._similarity, self._texts = similarity, texts
+        shapes = members.groupBy("leader").agg(
+            tile_count(similarity).alias("tiles"),
+            forests.bitmap_words().alias("words"),
+            F.max_by("doc_id", F.struct("reasons", "doc_id")).alias("hub"),
+            F.count("*").alias("members"),
+        )
+        self._members = lookup_in_place(members, shapes.where("members > 1").drop("members"), ["leader"], "inner")
 
     def all_links(self) -> DataFrame:
         """Every link `a < b` inside a neighbourhood, with its `jaccard`. Near copies have quadratically many."""
-        members = self._members.withColumn("component", F.col("doc_id")).withColumn("left_tiles", F.col("tiles"))
-        cells = _grid(members, members).where("left_tile <= right_tile")
-        return self._compare(cells, spanning=False).distinct()
+        links, signatures = self._compare_random_tiles(spanning=False)
+        apart = signatures.withColumns({"component": F.col("doc_id"), "is_largest": F.lit(False)})
+        return links.union(self._compare_across_tiles(apart, spanning=False)).distinct()
 
     def spanning_links(self) -> DataFrame:
         """Pairs `(a, b)` that connect exactly the documents that `all_links` connects.
 
         First every tile is compared with itself and the hub. That settles the neighbourhoods of one tile, and
-        connects most of a large group of near copies, even of copies that resemble only their original. Only the
-        documents left outside the largest component of their neighbourhood are then compared with all its tiles.
+        connects most of a large group of near copies, even of copies that resemble only their original. The others
+        are then searched across their tiles, for links between different components only.
         """
-        visits = F.when(_dealt(F.lit(_VISITOR_ODDS), salt=1) == 0, _dealt(F.col("tiles"), salt=2))
-        own_tiles = F.array_distinct(F.array_compact(F.array(_dealt(F.col("tiles")), visits)))
-        places = F.when(F.col("doc_id") == F.col("hub"), _every_tile("tiles")).otherwise(own_tiles)
+        links, signatures = self._compare_random_tiles(spanning=True)
+        if signatures.isEmpty():
+            return links.select("a", "b")
+
+        components = smallest_reachable(links.select("a", "b")).toDF("doc_id", "component")
+        labelled = lookup(signatures, broadcast_if_small(components), ["doc_id"])
+        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+        largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+        parts = labelled.groupBy("leader", "component").count().groupBy("leader").agg(largest, F.count("*").alias("n"))
+        unsettled, unsettled_count = pin_and_count(parts.where("n > 1").drop("n"))
+        if not unsettled_count:
+            return components.toDF("a", "b")
+        open_members = lookup(labelled, broadcast_if_small(unsettled), ["leader"], "inner")
+        found = self._compare_across_tiles(open_members.withColumn("is_largest", F.expr("component = largest")), True)
+        return components.union(found.select("a", "b")).toDF("a", "b")
+
+    def _compare_random_tiles(self, spanning: bool) -> tuple[DataFrame, DataFrame]:
+        """The links inside tiles that are dealt by hash, and the signatures of neighbourhoods with several tiles."""
+        home, every_tile = _dealt(F.col("tiles")), F.expr("sequence(0L, tiles - 1)")
+        visited = F.when(_dealt(F.lit(_VISITOR_ODDS), salt=1) == 0, _dealt(F.col("tiles"), salt=2))
+        own_tiles = F.array_distinct(F.array_compact(F.array(home, visited)))
+        places = F.when(F.col("doc_id") == F.col("hub"), every_tile).otherwise(own_tiles)
         cells = self._members.withColumn("left_tile", F.explode(places)).withColumns(
-            {"right_tile": F.col("left_tile"), "side": F.lit(_BOTH), "component": F.col("doc_id")}
+            {"right_tile": F.col("left_tile"), "side": F.lit(LEFT | RIGHT), "component": F.col("doc_id")}
         )
-        links = self._compare(cells, spanning=True).select("a", "b")
-        tiled = self._members.where("tiles > 1")
-        if tiled.isEmpty():
-            return links
-
-        components = smallest_reachable(links).toDF("doc_id", "component")
-        tiled = lookup(tiled, broadcast_if_small(components), ["doc_id"])
-        tiled = pin(tiled.withColumn("component", F.coalesce("component", "doc_id")))
-        parts = tiled.groupBy("leader", "component").agg(F.count("*").alias("members"), F.sum("size").alias("size"))
-        largest = F.max(F.struct("members", "size", "component"))
-        stray_tiles = _tiles_for(*(F.sum(name) - largest[name] for name in ("members", "size")), self._similarity)
-        unsettled = parts.groupBy("leader").agg(largest["component"].alias("largest"), stray_tiles.alias("left_tiles"))
-        tiled = lookup_in_place(tiled, unsettled.where("left_tiles > 0"), ["leader"], "inner")
-        cells = _grid(tiled.where("component != largest"), tiled)
-        return components.union(self._compare(cells, spanning=True).select("a", "b")).toDF("a", "b")
+        is_signed = (F.col("tiles") > 1) & (F.col("left_tile") == home)
+        findings = pin(self._compare(cells.withColumn("words", F.when(is_signed, F.col("words"))), spanning))
+        return findings.where("a IS NOT NULL").select(*_LINK), findings.where("a IS NULL").drop(*_LINK)
+
+    def _compare_across_tiles(self, signatures: DataFrame, spanning: bool) -> DataFrame:
+        cells = forests.doubtful_cells(signatures, self._similarity.threshold, self._similarity.tile_documents)
+        return self._compare(cells.withColumn("words", F.lit(None).cast("bigint")), spanning).select(*_LINK)
 
     def _compare(self, cells: DataFrame, spanning: bool) -> DataFrame:
-        rows = lookup_in_place(self._texts, cells.select(*_CELL, "side", "doc_id", "component"), ["doc_id"], "inner")
+        """Send each row of `cells` its text. Gives links, and a signature of so many `words` where that is not null."""
+        places = cells.select(*_CELL, "side", "doc_id", "component", "words")
+        rows = lookup_in_place(self._texts, places, ["doc_id"], "inner")
         step = partial(_compare_cells, self._similarity, spanning)
-        return map_groups(rows, _CELL, step, "a bigint, b bigint, jaccard double", ["doc_id", "side"])
+        return map_groups(rows, _CELL, step, _FINDINGS, ["doc_id", "side"])
 
 
 def _dealt(tiles: Column, salt: int = 0) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id", F.lit(salt)), tiles)
 
 
-def _every_tile(tiles: str) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1)
-
-
-def _grid(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Cells in which each of the `left_tiles` tiles of `left` meets each of the `tiles` tiles of `right`."""
-
-    def place(rows: DataFrame, side: int, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
-        every_tile = F.explode(_every_tile(other[1])).alias(other[0])
-        own_tile = _dealt(F.col(own[1])).alias(own[0])
-        return rows.select("leader", "doc_id", "component", F.lit(side).alias("side"), own_tile, every_tile)
-
-    left_axis, right_axis = ("left_tile", "left_tiles"), ("right_tile", "tiles")
-    return place(left, _LEFT, left_axis, right_axis).unionByName(place(right, _RIGHT, right_axis, left_axis))
-
-
 def _each_set(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
     for piece in slices(batch):
         shingles, offsets = shingle_sets(decompress(piece["text"]), shingle_words)
@@ -146,13 +153,17 @@ def _compare_cells(similarity: Similarity, spanning: bool, batch: pa.RecordBatch
         own_sets = [next(sets) for _ in range(len(cell))]
         ids, first_row, member = np.unique(cell["doc_id"].to_numpy(), return_index=True, return_inverse=True)
         sides = cell["side"].to_numpy()
-        on_left, on_right = member[sides & _LEFT > 0], member[sides & _RIGHT > 0]
-        if len(on_left) and len(on_right):
-            leaves = make_leaves([own_sets[row] for row in first_row])
-            left = build_tree([leaves[number] for number in on_left])
-            right = left if np.array_equal(on_left, on_right) else build_tree([leaves[number] for number in on_right])
-            known = Components(cell["component"].to_numpy()[first_row].tolist()) if spanning else None
-            found = similar_leaves(left, right, similarity.threshold, known)
-            links += [(ids[min(a, b)], ids[max(a, b)], jaccard) for a, b, jaccard in found]
+        on_left, on_right = member[sides & LEFT > 0], member[sides & RIGHT > 0]
+        leaves = make_leaves([own_sets[row] for row in first_row])
+        left = build_tree([leaves[number] for number in on_left])
+        right = left if np.array_equal(on_left, on_right) else build_tree([leaves[number] for number in on_right])
+        known = Components(cell["component"].to_numpy()[first_row].tolist()) if spanning else None
+        found = similar_leaves(left, right, similarity.threshold, known)
+        links += [(ids[min(a, b)], ids[max(a, b)], jaccard) for a, b, jaccard in found]
+
+        if len(words := cell["words"].drop_null()):
+            signed = forests.sign_texts(decompress(cell["text"]), similarity.shingle_words, words[0].as_py())
+            signed |= {"leader": cell["leader"], "doc_id": cell["doc_id"], "size": pa.array(map(len, own_sets))}
+            yield {name: column.filter(cell["words"].is_valid()) for name, column in signed.items()}
     if links:
-        yield dict(zip(("a", "b", "jaccard"), map(np.array, zip(*links))))
+        yield dict(zip(_LINK, map(np.array, zip(*links))))

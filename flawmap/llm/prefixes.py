@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.llm.documents import decompress
 from flawmap.llm.ragged import from_binary, offsets_of, ranges, run_offsets, scramble, to_binary
 from flawmap.llm.tasks import Part, groups, map_groups, map_slices, shuffle_partitions, slices
 from flawmap.llm.words import shingle_sets
@@ -53,8 +54,8 @@ def shared_prefixes(texts: DataFrame, shingle_words: int, threshold: Fraction) -
 
 
 def _stretch_sets(batch: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of all texts of a stretch, and the size of each set."""
-    sets = [shingle_sets(piece["text"], shingle_words) for piece in slices(batch)]
+    """The shingles of all texts of a stretch, which may be compressed, and the size of each set."""
+    sets = [shingle_sets(decompress(piece["text"]), shingle_words) for piece in slices(batch)]
     return np.concatenate([shingles for shingles, _ in sets]), np.concatenate([np.diff(ends) for _, ends in sets])
 
 

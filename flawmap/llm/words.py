@@ -82,8 +82,8 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words.where((content != ord(" ")) & (content - ord("\t") > 4), content, text_offsets)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct hashes of each text's lower-cased shingles of `size` words, and their offsets.
+def shingle_lists(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's lower-cased shingles of `size` words in reading order, and their offsets.
 
     A text with fewer words is one shingle, and a text without words has none.
     """
@@ -92,9 +92,13 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(padded_offsets[-1], np.uint64)
     padded[ranges(padded_offsets[:-1], words.counts)] = words.hashes
     counts = np.maximum(words.counts - size + 1, words.counts > 0)
-    shingles = hash_grams(padded, size)[ranges(padded_offsets[:-1], counts)]
-    offsets = offsets_of(counts)
+    return hash_grams(padded, size)[ranges(padded_offsets[:-1], counts)], offsets_of(counts)
+
+
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """`shingle_lists`, with each text's shingles sorted and distinct."""
+    shingles, offsets = shingle_lists(texts, size)
     for own in np.split(shingles, offsets[1:-1]):
         own.sort()
-    distinct = opens_run(shingles, owners(counts))
+    distinct = opens_run(shingles, owners(np.diff(offsets)))
     return shingles[distinct], offsets_of(totals(distinct, offsets))

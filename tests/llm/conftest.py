@@ -3,6 +3,8 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
+from flawmap.distributed.checkpoints import pin_and_count
+from flawmap.llm.neighbourhoods import Neighbourhoods
 from flawmap.llm.tokenizing import DEFAULT_TOKENIZER, TOKENIZER_FOLDER_VARIABLE, SharedTokenizer
 
 
@@ -26,3 +28,17 @@ def plain_ids():
     """The ids of one text, straight from the tokenizer."""
     plain = Tokenizer.from_file(os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], DEFAULT_TOKENIZER))
     return lambda text: plain.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture
+def sent_texts(monkeypatch):
+    """For each exact comparison of neighbourhoods, the number of texts that are shuffled for it."""
+    counts, compare = [], Neighbourhoods._compare
+
+    def counting(self, cells, spanning):
+        cells, count = pin_and_count(cells)
+        counts.append(count)
+        return compare(self, cells, spanning)
+
+    monkeypatch.setattr(Neighbourhoods, "_compare", counting)
+    return counts

@@ -87,3 +87,13 @@ def near_copies():
     ]
     random.Random(0).shuffle(texts)
     return [doc(3 * number, " \n"[number % 2].join(words)) for number, words in enumerate(texts)] + odd_rows()
+
+
+def template_pages(count, template="page", first_id=0):
+    """Pages of 200 words with 20 gaps, each filled in one of four ways. Two of them have a similarity near one half."""
+    chance, words = random.Random(template), [f"{template}{place}" for place in range(200)]
+
+    def filled():
+        return " ".join(word + (f"-{chance.randrange(4)}" if at % 10 == 5 else "") for at, word in enumerate(words))
+
+    return [doc(first_id + number, filled()) for number in range(count)]

@@ -1,9 +1,13 @@
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flawmap.llm.fingerprints import MinHash, fingerprint, likeness, near_duplicate_classes
 from flawmap.llm.neighbourhoods import Similarity
+from flawmap.llm.ragged import scramble
+from flawmap.llm.words import shingle_sets
 from tests.llm.corpora import components_of, edited, frame, near_copies, odd_rows, prose, shingles_of, similar_pairs
 from tests.support.results import dicts
 
@@ -28,12 +32,37 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
         assert estimates[edits] == pytest.approx(len(a & b) / len(a | b), abs=0.13)
 
 
+def test_each_slot_is_the_least_value_of_its_hash_function():
+    texts, minhash = pa.array([" ".join(prose(0, 30)), None, "two words"]), MinHash(bands=3, band_slots=2)
+    factors = scramble(scramble(np.arange(1, 13, dtype=np.uint64))).reshape(6, 2).tolist()
+    shingles, offsets = shingle_sets(texts, 5)
+    expected = [
+        [min(((a * (shingle >> 32) + b) % 2**64 >> 32 for shingle in own), default=2**32 - 1) for a, b in factors]
+        for own in map(np.ndarray.tolist, np.split(shingles, offsets[1:-1]))
+    ]
+    assert minhash.sign(texts)[0].tolist() == expected
+
+
+@pytest.mark.parametrize("tile_documents", [256, 6])
+def test_classes_are_those_that_the_bands_allow_whatever_the_tiles(spark, tile_documents):
+    """So few bands miss many links, and a crowded one must not bring those back."""
+    minhash, originals, buckets, neighbourhoods = MinHash(Similarity(tile_documents=tile_documents), 2), {}, {}, {}
+    texts = {row["doc_id"]: row["text"] for row in near_copies() if row["doc_id"] is not None}
+    copies = [(originals.setdefault(texts[doc_id], doc_id), doc_id) for doc_id in sorted(texts) if texts[doc_id]]
+    for text, doc_id in originals.items():
+        for band in enumerate(map(bytes, minhash.sign(pa.array([text]))[0].reshape(2, -1))):
+            neighbourhoods.setdefault(buckets.setdefault(band, doc_id), {})[doc_id] = shingles_of(text, 5)
+    links = [pair for sets in neighbourhoods.values() for pair in similar_pairs(sets, Fraction(4, 5))]
+    result = near_duplicate_classes(frame(spark, near_copies()), minhash)
+    assert dict(result.select("doc_id", "class_id").collect()) == components_of(texts, copies + links)
+
+
 @pytest.mark.parametrize("tile_documents", [256, 6])
-def test_classes_hold_only_verified_links_and_miss_no_clear_one(spark, tile_documents):
+def test_classes_hold_only_verified_links_and_miss_no_clear_one(strained_spark, tile_documents):
     sets = {row["doc_id"]: shingles_of(row["text"], 5) for row in near_copies() if row["doc_id"] is not None}
     links = similar_pairs(sets, Fraction(4, 5))
-    exact = components_of(sets, links)
-    result = near_duplicate_classes(frame(spark, near_copies()), MinHash(Similarity(tile_documents=tile_documents)))
+    exact, minhash = components_of(sets, links), MinHash(Similarity(tile_documents=tile_documents))
+    result = near_duplicate_classes(frame(strained_spark, near_copies()), minhash)
     classes = {row["doc_id"]: row["class_id"] for row in dicts(result)}
 
     assert classes.keys() == sets.keys()

@@ -2,12 +2,14 @@ from collections import Counter
 from fractions import Fraction
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
-from flawmap.llm import neighbourhoods
+from flawmap.distributed.checkpoints import pin
+from flawmap.llm import forests
 from flawmap.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links, prefix_neighbourhoods
 from flawmap.llm.neighbourhoods import Similarity
-from tests.llm.corpora import components_of, doc, frame, near_copies, prose, shingles_of, similar_pairs
+from tests.llm.corpora import components_of, doc, frame, near_copies, prose, shingles_of, similar_pairs, template_pages
 from tests.support.results import assert_same_rows, dicts
 
 
@@ -52,9 +54,7 @@ def test_one_of_several_equal_rows_stays_and_no_text_goes_for_sharing_an_id(stra
     assert_same_rows(dicts(kept.select("doc_id", "text")), [(1, copied), (2, other), (3, alone)])
 
 
-def test_a_passage_in_every_document_is_never_expanded_into_pairs_and_hides_no_link(spark, monkeypatch):
-    strays, grid = [], neighbourhoods._grid
-    monkeypatch.setattr(neighbourhoods, "_grid", lambda left, right: strays.append(left.count()) or grid(left, right))
+def test_a_passage_in_every_document_is_never_expanded_into_pairs_and_hides_no_link(spark, sent_texts):
     passage = prose("everywhere", 88)
     rows = [doc(number, " ".join(passage + prose(number, 14, vocabulary=10**9))) for number in range(1500)]
     texts = frame(spark, rows).select("doc_id", "text")
@@ -62,7 +62,33 @@ def test_a_passage_in_every_document_is_never_expanded_into_pairs_and_hides_no_l
 
     with_bare_passage = frame(spark, [*rows, doc(2000, " ".join(passage))])
     assert {row["component_id"] for row in dicts(jaccard_components(with_bare_passage))} == {0}
-    assert strays == [0]
+    assert len(sent_texts) == 1
+
+
+def test_template_pages_send_texts_in_proportion_and_only_similar_ones_across_tiles(spark, sent_texts):
+    similarity = Similarity(4, Fraction(85, 100))
+    for count in (1000, 4000):
+        pages = template_pages(count)
+        twins = [doc(count + page["doc_id"], page["text"].replace("page15-", "new")) for page in pages[:40]]
+        components = jaccard_components(frame(spark, pages + twins), similarity).where("doc_id != component_id")
+        assert sorted(components.select("doc_id", "component_id").collect()) == [(count + n, n) for n in range(40)]
+    within_few, across_few, within_many, across_many = sent_texts
+    assert within_many < 4.5 * within_few and max(across_few, across_many) < 500
+
+
+def test_the_upper_levels_rule_out_tiles_of_other_templates_sizes_and_of_one_component(spark, monkeypatch):
+    monkeypatch.setattr(forests, "_FAN_OUT", 3)
+    texts = [f"{page['text']} own{page['doc_id']}" for name in "abcd" for page in template_pages(64, name)]
+    texts += [page["text"][:300] for page in template_pages(64, "a")]
+    members = {
+        "doc_id": range(len(texts)),
+        "size": [len(shingles_of(text, 4)) for text in texts],
+        "component": [max(number, 63) for number in range(len(texts))],
+    }
+    signed = spark.createDataFrame(pa.table(members | forests.sign_texts(pa.array(texts), 4, 20)))
+    tiles = pin(forests.pack_tiles(signed.selectExpr("*", "0L AS leader", "component = 63 AS is_largest"), 16))
+    assert tiles.count() == 20
+    assert forests.tile_pairs(tiles, Fraction(85, 100)).count() == 4 * (4 + 3 + 2 + 1)
 
 
 def test_an_empty_table_gives_no_rows(spark):
