@@ -3,32 +3,33 @@
 Every source is a queue of tokens. Deficit round-robin (Shreedhar and Varghese, 1995) visits all queues once per
 window. A visit credits the queue with its quantum, its share of a window, takes as many whole tokens as the credit
 covers, and carries the deficit over to the next window. What a queue has given after any number of visits follows
-from its quantum alone, so a task knows the deficits that all earlier windows left, in whatever partition they lie,
-and places its own documents without waiting for any other.
+from its quantum alone, so each document knows its *turns*, whatever partitions the earlier windows lie in. The schedule
+is the table of all turns, and a running sum over it gives each its place. Token ids move once, to meet their turns.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.rows import lookup
+from flawmap.distributed.scans import count_before, scan, sum_before
 from flawmap.llm.ragged import from_binary, offsets_of, owners, ranges, run_offsets, to_binary
-from flawmap.llm.tasks import Part, map_groups, map_slices, shuffle_partitions
+from flawmap.llm.tasks import Part, map_groups, map_slices
 from flawmap.llm.tokenizing import SharedTokenizer
 
+# Credit is counted in fractions of a token, which keeps the schedule exact. This much pays for one.
+CREDIT_PER_TOKEN = 1 << 14
+# With so many sequences of each window to a source, most documents fit into one turn.
+SEQUENCES_PER_SOURCE = 4
+
 _ID = np.dtype("<u4")
 _PIECES = """doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint,
-    offset bigint, source string, copy int"""
-
-# Credit is counted in fractions of a token with so many bits, which keeps the schedule exact.
-_CREDIT_BITS = 14
-# A queue is numbered in lanes. They are dealt to tasks by hash, which is even only if each task gets several.
-_LANES_PER_TASK = 4
+    offset bigint, source string, copy int, window_id bigint"""
 
 
 def pack_documents(
@@ -37,25 +38,27 @@ def pack_documents(
     weights: Mapping[str, float] | None = None,
     other_weight: float = 1.0,
     sequence_tokens: int = 1024,
-    window_sequences: int = 1,
+    window_sequences: int | None = None,
     end_id: int = 0,
-    max_queues: int = 64,
 ) -> DataFrame:
     """Cut the ids of all documents, each followed by `end_id`, into pieces that fill sequences without gaps.
 
     Returns per piece: `doc_id`; `start`, the ids of its document before it; `length`; `ids`, as little-endian
-    32-bit integers; `doc_tokens`; `sequence_id`; its `offset` there; `source`; and `copy`. Only the last sequence
-    is short. The proportions hold in every window of `window_sequences` sequences; larger windows give longer pieces.
-
-    Each source in `weights` has a queue, and all others share one of `other_weight`. Once a queue runs dry the rest
-    fill the windows. Without `weights`, the `max_queues` largest sources have queues and every queue weighs its own
-    size, so that all last to the end. A queue holds its documents in the order of a hash, whatever the partitioning.
-
-    Null and empty texts are one `end_id`, and long ones span many sequences. A null source is among the others, and
-    a null id is packed like any. Repeated rows are each packed, numbered by `copy`. Other columns are ignored.
-    Bytes that are not UTF-8 are read as replacement characters.
+    32-bit integers; `doc_tokens`; `sequence_id`; its `offset` there; `source`; `copy`; and `window_id`. Only the last
+    sequence is short. Each source has its share of every window to within one token, however many sources there are.
+    A window has `window_sequences` sequences, by default `SEQUENCES_PER_SOURCE` for each source; smaller windows mix
+    more finely and cut documents into more pieces.
+
+    A source that `weights` does not name weighs `other_weight`. Once a queue runs dry the rest fill the sequences.
+    Without `weights` every source weighs its own size, so that all last to the end. A queue holds its documents in the
+    order of a hash, whatever the partitioning.
+
+    Null and empty texts are one `end_id`, and long ones span many sequences. Null is a source of its own, and a null
+    id is packed like any. Repeated rows are each packed, numbered by `copy`. Other columns are ignored, and an empty
+    table gives no rows. Bytes that are not UTF-8 are read as replacement characters.
     """
-    if min(sequence_tokens, window_sequences, other_weight, *(weights or {}).values()) <= 0:
+    sizes = sequence_tokens, window_sequences, other_weight, *(weights or {}).values()
+    if any(size is not None and size <= 0 for size in sizes):
         raise ValueError("sizes and weights must be positive")
 
     def tokenize(batch: pa.RecordBatch) -> Iterator[Part]:
@@ -65,16 +68,19 @@ def pack_documents(
 
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(source AS string) AS source", "text")
     texts = texts.withColumns({"ticket": F.xxhash64("doc_id", "text"), "text": F.make_valid_utf8("text")})
-    tokens = pin(map_slices(texts, tokenize, "doc_id bigint, source string, ticket bigint, ids binary"))
-    # Lanes are stretches of the tickets' order, so their number has no influence on the result.
-    lane_bits = (_LANES_PER_TASK * shuffle_partitions(docs)).bit_length()
+    tokens = map_slices(texts, tokenize, "doc_id bigint, source string, ticket bigint, ids binary")
+    tokens = pin(tokens.withColumns({"queue": F.xxhash64("source"), "row": F.monotonically_increasing_id()}))
     doc_tokens = (F.length("ids") / tokenizer.id_type.itemsize).cast("bigint")
-    tokens = tokens.withColumns({"lane": F.shiftright("ticket", 64 - lane_bits), "doc_tokens": doc_tokens})
-    lanes = pin(tokens.groupBy("source", "lane").agg(F.sum("doc_tokens").alias("tokens")))
+    lengths = tokens.withColumn("doc_tokens", doc_tokens).drop("ids")
+    numbered = scan(lengths, ["queue", "ticket", "doc_id"], ["row"], copy=count_before())
+    queued = scan(numbered.drop("source"), ["queue"], ["ticket", "doc_id", "copy"], ahead=sum_before("doc_tokens"))
 
-    queue, schedule = _plan_queues(lanes, weights, other_weight, max_queues, sequence_tokens * window_sequences)
-    queued = _with_tokens_ahead(tokens.withColumn("queue", queue), lanes.withColumn("queue", queue))
-    return map_slices(queued, partial(_cut_pieces, schedule, sequence_tokens, tokenizer.id_type), _PIECES)
+    quanta = _quanta(numbered, weights, other_weight, sequence_tokens, window_sequences)
+    turns = schedule_turns(lookup(queued, quanta, ["queue"], "inner").drop("ticket", "doc_id"))
+    turn = F.struct((F.col("token") - F.col("ahead")).alias("start"), "length", "place", "visit")
+    by_row = turns.groupBy("row", "copy").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    placed = tokens.select("row", "doc_id", "source", "ids").join(by_row, "row")
+    return map_slices(placed, partial(_cut_pieces, sequence_tokens, tokenizer.id_type), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -97,96 +103,71 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: i
     return map_groups(pieces.select("sequence_id", "offset", "ids"), ["sequence_id"], join_pieces, schema, ["offset"])
 
 
-@dataclass(frozen=True)
-class RoundRobin:
-    """The schedule for queues of `sizes` tokens that get `quanta` of credit per visit."""
-
-    quanta: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def sharing(cls, window_tokens: int, weights: np.ndarray, sizes: np.ndarray) -> "RoundRobin":
-        """Divide a window among the queues that are not empty, by weight."""
-        weights = weights * (sizes > 0)
-        credit = weights / (weights.sum() or 1) * (window_tokens << _CREDIT_BITS)
-        return cls(np.maximum(np.rint(credit), 1).astype(np.int64), sizes)
-
-    def served(self, queue: np.ndarray | int, visits: np.ndarray) -> np.ndarray:
-        """The tokens that a queue has given after so many visits. The bits shifted out are its deficit."""
-        return np.minimum(visits * self.quanta[queue] >> _CREDIT_BITS, self.sizes[queue])
-
-    def visit_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """The visit, counted from 0, that takes a token of a queue."""
-        return ((token + 1 << _CREDIT_BITS) - 1) // self.quanta[queue]
-
-    def turns(self, queue: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut stretches of queues where visits end. Gives each part's stretch, first token, length and output place."""
-        first_visit = self.visit_of(queue, first)
-        parts = np.minimum(self.visit_of(queue, first + counts - 1) - first_visit + 1, counts)
-        stretch, step = owners(parts), ranges(0, parts)
-        queue = queue[stretch]
-        # A quantum below one token leaves visits empty; each of its tokens is then a part of its own.
-        token = np.maximum(self.served(queue, first_visit[stretch] + step), first[stretch] + step)
-        visit = self.visit_of(queue, token)
-        length = np.minimum(self.served(queue, visit + 1), (first + counts)[stretch]) - token
-
-        place = token - self.served(queue, visit)
-        for other, last_visit in enumerate(self.visit_of(np.arange(len(self.sizes)), self.sizes - 1)):
-            place += self.served(other, np.minimum(visit + (other < queue), last_visit + 1))
-        return stretch, token, length, place
-
-
-def _plan_queues(
-    lanes: DataFrame, weights: Mapping[str, float] | None, other_weight: float, max_queues: int, window_tokens: int
-) -> tuple[Column, RoundRobin]:
-    """The queue of a row, 0 for the shared one, and the schedule."""
-    if weights is None:
-        sources = lanes.dropna().groupBy("source").agg(F.sum("tokens").alias("tokens"))
-        named = [row.source for row in sources.orderBy(F.desc("tokens"), "source").limit(max_queues).collect()]
-    else:
-        named = sorted(weights)
-    queue = F.coalesce(F.array_position(F.lit(named).cast("array<string>"), F.col("source")), F.lit(0))
-    sizes = np.zeros(len(named) + 1, np.int64)
-    for number, size in lanes.groupBy(queue).sum("tokens").collect():
-        sizes[number] = size
-    shares = sizes if weights is None else np.array([other_weight, *(weights[name] for name in named)])
-    return queue, RoundRobin.sharing(window_tokens, shares, sizes)
-
-
-def _with_tokens_ahead(tokens: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Add `ahead`, the tokens before a document in its queue: those of earlier lanes and those in its own."""
-    earlier_lanes = Window.partitionBy("queue").orderBy("lane")
-    lanes = lanes.groupBy("queue", "lane").agg(F.sum("tokens").alias("tokens"))
-    lanes = lanes.select("queue", "lane", (F.sum("tokens").over(earlier_lanes) - F.col("tokens")).alias("ahead"))
-    in_lane = Window.partitionBy("queue", "lane").orderBy("ticket", "doc_id", "source")
-    so_far = F.sum("doc_tokens").over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
-    return tokens.join(lanes, ["queue", "lane"]).select(
-        "doc_id",
-        "source",
-        "queue",
-        "ids",
-        (F.col("ahead") + so_far - F.col("doc_tokens")).alias("ahead"),
-        (F.row_number().over(in_lane) - F.rank().over(in_lane)).alias("copy"),
+def schedule_turns(stretches: DataFrame) -> DataFrame:
+    """Cut stretches of queues where visits end, and give each such turn its `place` among all tokens.
+
+    A stretch has `doc_tokens` tokens, with so many `ahead` of it in its `queue`, which gets a `quantum` of credit per
+    visit. A turn has its `visit`, the number of its first `token` in the queue, a `length`, and any further columns.
+    """
+
+    def served(visits: str) -> str:
+        """The tokens that the queue has given after so many visits. The remainder is its deficit."""
+        return f"({visits}) * quantum DIV {CREDIT_PER_TOKEN}"
+
+    def visit_of(token: str) -> str:
+        return f"((({token}) + 1) * {CREDIT_PER_TOKEN} - 1) DIV quantum"
+
+    # A quantum below one token leaves visits empty; each of its tokens is then a turn of its own.
+    last_step = f"least({visit_of('ahead + doc_tokens - 1')} - {visit_of('ahead')}, doc_tokens - 1)"
+    turns = (
+        stretches.selectExpr("*", f"explode(sequence(0L, {last_step})) AS step")
+        .selectExpr("*", f"greatest({served(visit_of('ahead') + ' + step')}, ahead + step) AS token")
+        .selectExpr("*", f"{visit_of('token')} AS visit")
+        .selectExpr("*", f"least({served('visit + 1')}, ahead + doc_tokens) - token AS length")
+        .drop("step", "quantum", "doc_tokens")
     )
+    return scan(turns, [], ["visit", "queue", "token"], place=sum_before("length"))
 
 
-def _cut_pieces(schedule: RoundRobin, sequence_tokens: int, id_type: np.dtype, batch: pa.RecordBatch) -> Iterator[Part]:
-    """Cut documents where a visit ends, and again where a sequence ends."""
+def _quanta(
+    lengths: DataFrame,
+    weights: Mapping[str, float] | None,
+    other_weight: float,
+    sequence_tokens: int,
+    window_sequences: int | None,
+) -> DataFrame:
+    """Each `queue` with its `quantum`: its share of the credit for one window."""
+    queues = lengths.groupBy("queue").agg(F.min("source").alias("source"), F.sum("doc_tokens").alias("weight"))
+    if weights is not None:
+        # As whole numbers they add up to the same in any order.
+        unit = max([other_weight, *weights.values()]) / 2**32
+        named = [(source, round(weight / unit)) for source, weight in weights.items()]
+        table = lengths.sparkSession.createDataFrame(named, "source string, weight bigint")
+        queues = queues.drop("weight").join(table, "source", "left").fillna(round(other_weight / unit), "weight")
+    queues = pin(queues)
+    sources, total = queues.agg(F.count("*"), F.sum("weight")).first()
+    credit = sequence_tokens * (window_sequences or SEQUENCES_PER_SOURCE * sources) * CREDIT_PER_TOKEN
+    quantum = F.greatest(F.round(F.col("weight") * (credit / (total or 1))), F.lit(1))
+    return queues.select("queue", quantum.cast("bigint").alias("quantum"))
+
+
+def _cut_pieces(sequence_tokens: int, id_type: np.dtype, batch: pa.RecordBatch) -> Iterator[Part]:
+    """Cut documents into their turns, and those again where a sequence ends."""
     ids, offsets = from_binary(batch["ids"], id_type)
-    ahead, doc_tokens = batch["ahead"].to_numpy(), np.diff(offsets)
-    doc, token, length, place = schedule.turns(batch["queue"].to_numpy(), ahead, doc_tokens)
+    start, length, place, visit = (field.to_numpy() for field in batch["turns"].flatten().flatten())
 
     first_sequence = place // sequence_tokens
     spanned = (place + length - 1) // sequence_tokens - first_sequence + 1
     turn, sequence_id = owners(spanned), ranges(first_sequence, spanned)
     opens = np.maximum(place[turn], sequence_id * sequence_tokens)
     closes = np.minimum((place + length)[turn], (sequence_id + 1) * sequence_tokens)
-    doc = doc[turn]
+    doc = owners(batch["turns"].value_lengths().to_numpy())[turn]
     yield {name: batch[name].take(doc) for name in ("doc_id", "source", "copy")} | {
-        "start": token[turn] - ahead[doc] + opens - place[turn],
+        "start": start[turn] + opens - place[turn],
         "length": closes - opens,
         "ids": to_binary(ids.astype(_ID), offsets_of(closes - opens)),
-        "doc_tokens": doc_tokens[doc],
+        "doc_tokens": np.diff(offsets)[doc],
         "sequence_id": sequence_id,
         "offset": opens % sequence_tokens,
+        "window_id": visit[turn],
     }

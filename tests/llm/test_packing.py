@@ -1,13 +1,13 @@
+import random
 from collections import Counter, defaultdict
+from statistics import median
 from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from flawmap.llm.packing import RoundRobin, assemble_sequences, pack_documents
+from flawmap.llm.packing import CREDIT_PER_TOKEN, assemble_sequences, pack_documents, schedule_turns
 from flawmap.llm.queries import packed_pieces
 from flawmap.session import derive_session
 from tests.llm.corpora import doc, frame, odd_rows, prose
@@ -26,36 +26,45 @@ def assert_gapless(pieces, sequence_tokens):
         place += piece["length"]
 
 
-@given(st.lists(st.tuples(st.integers(1, 30), st.integers(0, 60)), min_size=1, max_size=5), st.integers(1, 20))
-@settings(deadline=None)
-def test_the_schedule_is_that_of_visiting_the_queues_one_by_one(queues, window):
-    weights, sizes = map(np.array, zip(*queues))
-    schedule = RoundRobin.sharing(window, weights, sizes)
-    one_token = RoundRobin.sharing(1, np.ones(1), np.ones(1, int)).quanta[0]
-    expected, deficits, given_so_far = [], [0] * len(queues), [0] * len(queues)
-    while len(expected) < sizes.sum():
-        for queue, quantum in enumerate(schedule.quanta):
+@pytest.mark.parametrize("tokens_per_visit", [0.3, 3, 20])
+def test_the_schedule_is_that_of_visiting_the_queues_one_by_one(strained_spark, tokens_per_visit):
+    chance = random.Random(0)
+    quanta = [CREDIT_PER_TOKEN, *(int(chance.uniform(0.1, 2) * tokens_per_visit * CREDIT_PER_TOKEN) for _ in range(99))]
+    sizes = [chance.randrange(60) for _ in quanta]
+    expected, deficits, given_so_far = [], [0] * len(quanta), [0] * len(quanta)
+    while len(expected) < sum(sizes):
+        for queue, quantum in enumerate(quanta):
             deficits[queue] += quantum
-            while deficits[queue] >= one_token and given_so_far[queue] < sizes[queue]:
+            while deficits[queue] >= CREDIT_PER_TOKEN and given_so_far[queue] < sizes[queue]:
                 expected.append((queue, given_so_far[queue]))
-                deficits[queue] -= one_token
+                deficits[queue] -= CREDIT_PER_TOKEN
                 given_so_far[queue] += 1
 
-    stretches = [
-        (queue, first, min(7, size - first)) for queue, size in enumerate(sizes) for first in range(0, size, 7)
-    ]
-    queue, first, counts = np.array(stretches, int).reshape(-1, 3).T
-    placed = [
-        (place + step, (queue[stretch], token + step))
-        for stretch, token, length, place in zip(*schedule.turns(queue, first, counts))
-        for step in range(length)
-    ]
+    rows = [(n, quanta[n], first, min(7, size - first)) for n, size in enumerate(sizes) for first in range(0, size, 7)]
+    stretches = strained_spark.createDataFrame(rows, "queue bigint, quantum bigint, ahead bigint, doc_tokens bigint")
+    turns = schedule_turns(stretches).collect()
+    placed = [(turn.place + step, (turn.queue, turn.token + step)) for turn in turns for step in range(turn.length)]
     assert sorted(placed) == list(enumerate(expected))
 
 
+def test_each_of_a_thousand_sources_keeps_its_share_of_every_window(spark, tokenizer):
+    rows = [doc(n, " ".join(prose(n, 10 + n % 30)), f"site{n if n < 1000 else 0}") for n in range(1500)]
+    pieces = dicts(pack_documents(frame(spark, rows), tokenizer, sequence_tokens=100, window_sequences=100))
+    assert_gapless(pieces, 100)
+    sizes, taken = Counter(), Counter()
+    for piece in pieces:
+        sizes[piece["source"]] += piece["length"]
+        taken[piece["window_id"], piece["source"]] += piece["length"]
+        # A window begins early by the deficits that it inherits, which are below one token per source.
+        assert -1000 < piece["sequence_id"] * 100 + piece["offset"] - piece["window_id"] * 10_000 < 10_000
+    windows = sizes.total() / 10_000
+    assert len(sizes) == 1000 and windows > 10
+    assert all(abs(taken[n, name] - size / windows) < 1.01 for name, size in sizes.items() for n in range(int(windows)))
+
+
 def test_every_id_of_odd_rows_comes_back_from_pieces_and_sequences(strained_spark, tokenizer, plain_ids):
     rows = odd_rows() + [doc(n, " ".join(prose(n, 30)), f"site{n % 5}") for n in range(30)]
-    packed = pack_documents(frame(strained_spark, rows), tokenizer, sequence_tokens=100, max_queues=3)
+    packed = pack_documents(frame(strained_spark, rows), tokenizer, sequence_tokens=100)
     pieces = dicts(packed)
     assert_gapless(pieces, 100)
 
@@ -112,6 +121,7 @@ def test_the_query_covers_every_document_with_checksums(spark, sample_folder, pl
         assert (piece["start"], piece["doc_tokens"], piece["ids_crc32"]) == (start, len(own), checksum)
         covered[piece["doc_id"]] += piece["length"]
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert median(piece["length"] for piece in pieces) >= median(covered.values()) / 2
 
 
 def test_an_empty_table_gives_no_rows(spark, tokenizer):
