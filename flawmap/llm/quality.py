@@ -1,9 +1,9 @@
 """Judging the quality of documents by their text and by the company that they keep.
 
-A logistic classifier turns statistics of a text into *evidence*, the probability that it is good if nothing is
-known of its site. The mean evidence of a host is shrunk towards that of the corpus, and that of a path towards its
-host's, each as far as the spread between such groups in this corpus warrants (empirical Bayes). A document's own
-evidence then updates the posterior of its path, to which it has not contributed.
+A logistic classifier turns the shape of a text and its n-grams (`vocabulary`) into *evidence*, the probability that it
+is good if nothing is known of its site. The mean evidence of a host is shrunk towards that of the corpus, and that of a
+path towards its host's, each as far as the spread between such groups in this corpus warrants (empirical Bayes). A
+document's own evidence then updates the posterior of its path, to which it has not contributed.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from flawmap.distributed.rows import lookup
 from flawmap.llm.documents import ROW_KEY_TYPE, row_key, with_decisions
 from flawmap.llm.ragged import from_binary, opens_run, owners, rows_to_binary, totals
 from flawmap.llm.tasks import Part, map_slices
-from flawmap.llm.words import hash_grams, split_words
+from flawmap.llm.vocabulary import Vocabulary, mirror_words, shift_letters
+from flawmap.llm.words import Words, hash_grams, split_words
 
 # Bytes are counted in these classes, and in one more for all the others, which are symbols.
 _BYTE_CLASSES = (
@@ -31,7 +33,9 @@ _BYTE_CLASSES = (
     b"\n",
     b".,",
 )
-_FEATURE_COUNT = len(_BYTE_CLASSES) + 7
+_FEATURE_COUNT = len(_BYTE_CLASSES) + 11
+# One good example in so many is also shown as each kind of gibberish.
+_GIBBERISH_ODDS = 8
 
 # The classifier is linear in each standardised feature between these points.
 _BENDS = np.array([-2.0, -1.0, 0.0, 1.0, 2.0])
@@ -52,10 +56,9 @@ def url_section(url: Column | str) -> Column:
     return F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
+def text_statistics(words: Words) -> np.ndarray:
     """A row for each text: the number and lengths of its words, their repetitiveness, and its kinds of bytes."""
-    words = split_words(texts)
-    text, word_count = owners(words.counts), np.maximum(words.counts, 1)
+    text, word_count, text_count = owners(words.counts), np.maximum(words.counts, 1), len(words.counts)
 
     def repeated_share(hashes: np.ndarray) -> np.ndarray:
         return totals(~opens_run(hashes, text), words.offsets) / word_count
@@ -65,15 +68,15 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
     # Two blanks after each text keep its last triples from reading into the next.
     spaced = np.arange(len(text)) + 2 * text
-    padded = np.zeros(len(text) + 2 * len(texts), np.uint64)
+    padded = np.zeros(len(text) + 2 * text_count, np.uint64)
     padded[spaced] = words.hashes
 
     byte_class = np.full(256, len(_BYTE_CLASSES), np.uint8)
     for number, members in enumerate(_BYTE_CLASSES):
         byte_class[list(members)] = number
     class_count, byte_count = len(_BYTE_CLASSES) + 1, np.diff(words.text_offsets)
-    cells = np.repeat(np.arange(len(texts)) * class_count, byte_count) + byte_class.take(words.content)
-    by_class = np.bincount(cells, minlength=len(texts) * class_count).reshape(-1, class_count)
+    cells = np.repeat(np.arange(text_count) * class_count, byte_count) + byte_class.take(words.content)
+    by_class = np.bincount(cells, minlength=text_count * class_count).reshape(-1, class_count)
     columns = [
         np.log1p(words.counts),
         np.log1p(totals(words.ends - words.starts, words.offsets) / word_count),
@@ -83,12 +86,17 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         repeated_share(sorted_in_text(hash_grams(padded, 3)[spaced])),
         by_class / np.maximum(byte_count, 1)[:, None],
     ]
-    return np.column_stack(columns).astype(np.float32)
+    return np.column_stack(columns)
+
+
+def describe_texts(words: Words, vocabulary: Vocabulary, counted_as: int | None = None) -> np.ndarray:
+    """The classifier's input: `text_statistics`, followed by what `Vocabulary.describe` gives."""
+    return np.hstack([text_statistics(words), vocabulary.describe(words, counted_as)]).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Ridge logistic regression on piecewise linear functions of `text_statistics`."""
+    """Ridge logistic regression on piecewise linear functions of `describe_texts`."""
 
     centre: np.ndarray
     spread: np.ndarray
@@ -137,11 +145,13 @@ def score_quality(
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. The classifier is fitted on `max_examples` labelled
     documents at most, chosen by hash; the statistics of sites cover all documents, labelled or not. For crawled
-    pages, pass `url_host` and `url_section`.
+    pages, pass `url_host` and `url_section`. Unfamiliar words count against a text, so every language that is wanted
+    needs good examples.
 
     Texts without words, null among them, score 0, have no evidence and do not count for their site. Long texts are
     read whole. A null host or path is a group of its own, a null id has no label, and null labels are ignored; without
-    any label, all texts with words score one half. Repeated rows each count and score alike. Other columns are ignored.
+    any label, all texts with words score one half. Repeated rows each count and score alike. Other columns are ignored,
+    and an empty table gives no rows.
     """
     scored = _score_rows(docs, labels, host, path, max_examples)
     keep = (F.col("score") >= min_score).alias("keep")
@@ -165,39 +175,51 @@ def keep_good_documents(
 def _score_rows(
     docs: DataFrame, labels: DataFrame, host: Column | str, path: Column | str, max_examples: int
 ) -> DataFrame:
-    identity = ("row_key", "host", "path")
-
-    def measure(batch: pa.RecordBatch) -> Iterator[Part]:
-        statistics = text_statistics(batch["text"])
-        measured = {"statistics": rows_to_binary(statistics), "has_words": statistics[:, 0] > 0}
-        yield {name: batch[name] for name in identity} | measured
+    examples = _choose_examples(docs, labels, max_examples)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.count(examples))
+    classifier = _fit(examples, vocabulary, max_examples)
 
     def judge(batch: pa.RecordBatch) -> Iterator[Part]:
-        evidence = classifier.evidence(_unpack(batch["statistics"]))
-        wordless = ~np.asarray(batch["has_words"])
-        yield {name: batch[name] for name in identity} | {"evidence": pa.array(evidence, mask=wordless)}
+        words = split_words(batch["text"])
+        evidence = pa.array(classifier.evidence(describe_texts(words, vocabulary.value)), mask=words.counts == 0)
+        yield {name: batch[name] for name in ("row_key", "host", "path")} | {"evidence": evidence}
 
     sites = [F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path")]
-    named = f"row_key {ROW_KEY_TYPE}, host bigint, path bigint"
     texts = docs.select(row_key(host, path, "text"), *sites, "text")
-    measured = pin(map_slices(texts, measure, f"{named}, statistics binary, has_words boolean"))
-    classifier = _fit(measured, labels, max_examples)
-    return add_site_posteriors(pin(map_slices(measured, judge, f"{named}, evidence double")))
-
-
-def _unpack(statistics: pa.Array) -> np.ndarray:
-    return from_binary(statistics, np.float32)[0].reshape(-1, _FEATURE_COUNT)
-
-
-def _fit(measured: DataFrame, labels: DataFrame, max_examples: int) -> QualityClassifier:
-    known = labels.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(quality AS int) AS quality").dropna()
-    examples = (
-        lookup(measured.where("has_words").select("row_key.doc_id", "statistics"), known, ["doc_id"], "inner")
-        .orderBy(F.xxhash64("doc_id"), "statistics", "quality")
-        .limit(max_examples)
-        .toArrow()
-    )
-    return QualityClassifier.fit(_unpack(examples["statistics"].combine_chunks()), examples["quality"].to_numpy())
+    schema = f"row_key {ROW_KEY_TYPE}, host bigint, path bigint, evidence double"
+    return add_site_posteriors(pin(map_slices(texts, judge, schema)))
+
+
+def _choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """`(draw, quality, text)` for fitting. Only the bounded list of chosen ids is broadcast."""
+    texts, draw = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "text"), F.xxhash64("doc_id").alias("draw")
+    known = labels.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(quality AS int) AS quality")
+    present = lookup(known.where("quality IN (0, 1)"), texts.select("doc_id"), ["doc_id"], "left_semi")
+    chosen = present.distinct().select("*", draw).orderBy("draw", "quality").limit(max_examples)
+    return pin(texts.join(F.broadcast(pin(chosen)), "doc_id").drop("doc_id"))
+
+
+def _fit(examples: DataFrame, vocabulary: Broadcast, max_examples: int) -> QualityClassifier:
+    """Fit on the examples and on gibberish made from some good ones, since labelled junk is rarely of that kind."""
+
+    def describe(batch: pa.RecordBatch) -> Iterator[Part]:
+        quality, lot = batch["quality"].to_numpy(), batch["draw"].to_numpy() % _GIBBERISH_ODDS
+        kinds = [(quality == label, None, label) for label in (0, 1)]
+        kinds += [((quality == 1) & (lot == n), garble, 1) for n, garble in enumerate([shift_letters, mirror_words])]
+        for chosen, garble, counted_as in kinds:
+            words = split_words(batch["text"].filter(chosen))
+            features = describe_texts(garble(words) if garble else words, vocabulary.value, counted_as)
+            yield {
+                "draw": batch["draw"].filter(chosen).filter(words.counts > 0),
+                "quality": np.full(np.count_nonzero(words.counts), 0 if garble else counted_as),
+                "features": rows_to_binary(features[words.counts > 0]),
+            }
+
+    described = map_slices(examples, describe, "draw bigint, quality int, features binary")
+    # Only ids with several rows can reach this limit.
+    table = described.orderBy(*described.columns).limit(2 * max_examples).toArrow()
+    features = from_binary(table["features"].combine_chunks(), np.float32)[0].reshape(-1, _FEATURE_COUNT)
+    return QualityClassifier.fit(features, table["quality"].to_numpy())
 
 
 def add_site_posteriors(judged: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
+import math
 import random
+import string
+from collections import defaultdict
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flawmap.llm.documents import read_corpus_table
 from flawmap.llm.quality import (
@@ -12,6 +17,8 @@ from flawmap.llm.quality import (
     url_host,
     url_section,
 )
+from flawmap.llm.vocabulary import Vocabulary
+from flawmap.llm.words import split_words
 from tests.llm.corpora import doc, frame, labels, odd_rows, prose, words_of
 from tests.support.results import assert_same_rows, dicts
 
@@ -68,8 +75,70 @@ def test_odd_rows_are_scored_and_filtered_alike(strained_spark):
 
 def test_statistics_do_not_depend_on_neighbouring_texts():
     texts = ["a b a b", "a b", None, "a", "", "b a b"]
-    alone = [text_statistics(pa.array([text], pa.string()))[0].tolist() for text in texts]
-    assert text_statistics(pa.array(texts)).tolist() == alone
+    alone = [text_statistics(split_words(pa.array([text], pa.string())))[0].tolist() for text in texts]
+    assert text_statistics(split_words(pa.array(texts))).tolist() == alone
+
+
+def test_good_texts_are_rejected_once_their_letters_are_swapped(spark, large_folder):
+    docs, known = (read_corpus_table(spark, large_folder, name) for name in ("documents", "labels"))
+    letters, swapped = string.ascii_lowercase, "".join(random.Random(0).sample(string.ascii_lowercase, 26))
+    good = docs.join(known.where("doc_id % 3 = 0 AND quality = 1"), "doc_id", "left_semi")
+    # The texts are corrupted on purpose, in two ways that the classifier is not shown.
+    substituted = F.translate("text", letters + letters.upper(), swapped + swapped.upper())
+    transposed = F.regexp_replace("text", "([a-z])([a-z])", "$2$1")
+    for number, text in enumerate([F.col("text"), substituted, transposed], 1):
+        docs = docs.union(good.withColumns({"doc_id": F.lit(-number), "text": text}))
+    verdicts = score_quality(docs, known.where("doc_id % 3 != 0")).where("doc_id < 0")
+    kept = dict(verdicts.groupBy("doc_id").agg(F.avg(F.col("keep").cast("int"))).collect())
+    assert kept[-1] > 0.99 and kept[-2] < 0.02 and kept[-3] < 0.05
+
+
+def test_the_vocabulary_is_that_of_plain_counting(spark):
+    def ngrams(text):
+        return [text.split(), [text[at : at + 3] for at in range(len(text) - 2)]]
+
+    def plain_description(text, others):
+        for kind, own in enumerate(ngrams(text)):
+            holders = [[quality for other, quality in others if gram in ngrams(other)[kind]] for gram in own]
+            yield fmean([math.log1p(sum(found)) / math.log1p(4) for found in holders] or [0])
+            yield fmean([(sum(found) + 3 * 4 / 7) / (len(found) + 3) for found in holders] or [0])
+
+    examples = [("the cat the", 1), ("the dog", 1), ("a", 1), ("buy the cat", 0), ("", 0)]
+    vocabulary = Vocabulary.count(spark.createDataFrame(examples, "text string, quality int"))
+    for text, counted_as in [*examples, ("the new cat", None)]:
+        others = [example for example in examples if example[0] != text]
+        described = vocabulary.describe(split_words(pa.array([text, "neighbour"])), counted_as)[0]
+        assert described == pytest.approx(list(plain_description(text, others)), abs=1e-4)
+
+
+def test_posteriors_of_real_urls_are_those_of_plain_empirical_bayes(spark, sample_folder):
+    def shrunk(values, prior, weight):
+        return (sum(values) + prior * weight) / (len(values) + weight)
+
+    def prior_weight(groups, parent_mean):
+        within = sum((value - fmean(own)) ** 2 for own in groups.values() for value in own) / (len(rows) - len(groups))
+        between = sum(len(own) * (fmean(own) - parent_mean(key)) ** 2 for key, own in groups.items())
+        variance = max((between - len(groups) * within) / len(rows), 1e-12)
+        return min(max(overall * (1 - overall) / variance - 1, 1), 1e6)
+
+    sites = read_corpus_table(spark, sample_folder, "pages").select(url_host("url"), url_section("url"))
+    sites = sites.toDF("host", "path").dropna()
+    chance, hosts, paths = random.Random(0), defaultdict(list), defaultdict(list)
+    rows = [(host, path, (random.Random(host).random() + chance.random()) / 2) for host, path in sites.collect()]
+    for host, path, evidence in rows:
+        hosts[host].append(evidence)
+        paths[host, path].append(evidence)
+    overall = fmean(row[2] for row in rows)
+    host_weight = prior_weight(hosts, lambda _: overall)
+    path_weight = prior_weight(paths, lambda site: shrunk(hosts[site[0]], overall, host_weight))
+
+    scored = add_site_posteriors(spark.createDataFrame(rows, "host string, path string, evidence double")).collect()
+    for host, path, own, _, score in scored:
+        host_prior = shrunk(set(hosts[host]) - {own}, overall, host_weight)
+        prior = shrunk(set(paths[host, path]) - {own}, host_prior, path_weight)
+        odds = own / (1 - own) * prior / (1 - prior) * (1 - overall) / overall
+        assert score == pytest.approx(odds / (1 + odds), abs=1e-8)
+    assert len(hosts) > 20 and any((row.evidence < 0.5) != (row.score < 0.5) for row in scored)
 
 
 def test_hosts_and_sections_of_urls(spark):
