@@ -15,6 +15,8 @@ from flawmap.llm.tasks import Part, map_slices, slices
 
 # One labelled document in so many is never fitted, so that there are always fresh scores to calibrate on.
 _CALIBRATION_ODDS = 10
+# A text that takes more than one part in so many of the bytes for fitting is chosen only after all smaller ones.
+_BULKY_SHARE = 32
 _THRESHOLD_STEPS = 50
 # Moving a threshold from one half to an end of the scale must save this many errors. Thin evidence moves nothing.
 _COST_OF_MOVING = 6
@@ -26,12 +28,13 @@ def score_toxicity(
     """Per row: `doc_id`, `lang`, `score` from 0 to 1, the `threshold` of its language, and whether it is `flagged`.
 
     `labels` has `doc_id` and `toxic`, 1 or 0. The network is fitted on `max_examples` documents of each label at most,
-    chosen by hash, as far as they fit `max_example_bytes` together. A score depends on nothing but the text. Each
+    chosen by hash, as far as they fit half of `max_example_bytes`. A score depends on nothing but the text. Each
     language's threshold makes the fewest errors on all its other labelled documents, and is one half without any.
 
     Null and empty texts get the low score of a text without cues, and long ones are read whole. Null is a language
     of its own, a null id has no label, and null labels are ignored; without any label nothing is flagged. Repeated
-    rows are each scored, alike. A document with both labels is toxic. Other columns are ignored.
+    rows are each scored, alike. A document with both labels is toxic. Other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(lang AS string) AS lang", "text")
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
@@ -77,10 +80,11 @@ def _choose_examples(texts: DataFrame, known: DataFrame, max_examples: int, max_
     clean, toxic = (eligible.where(F.col("toxic") == label).orderBy(draw).limit(max_examples) for label in (0, 1))
     chosen = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
     chosen = pin(chosen.groupBy("doc_id", "toxic").agg(F.min(F.coalesce("text", F.lit(""))).alias("text")))
-    sizes = chosen.select("doc_id", F.octet_length("text").alias("bytes"))
-    shortest_first = Window.partitionBy(F.col("bytes") >= 0).orderBy("bytes", "doc_id")
-    running = sizes.select("doc_id", F.sum("bytes").over(shortest_first).alias("so_far"))
-    return chosen.join(F.broadcast(running.where(F.col("so_far") <= max_bytes)), "doc_id", "left_semi")
+    sizes = chosen.select("doc_id", "toxic", F.octet_length("text").alias("bytes"))
+    bulk = F.floor(F.col("bytes") * _BULKY_SHARE / max_bytes)
+    by_label = Window.partitionBy("toxic").orderBy(bulk, draw, "doc_id")
+    running = sizes.select("doc_id", F.sum("bytes").over(by_label).alias("so_far"))
+    return chosen.join(F.broadcast(running.where(F.col("so_far") <= max_bytes / 2)), "doc_id", "left_semi")
 
 
 def _fit(examples: DataFrame) -> ConvNet:

@@ -42,6 +42,30 @@ def test_gradients_match_finite_differences():
         values[place] -= 1e-3
 
 
+def test_scores_are_those_of_a_plain_forward_pass():
+    model = fitted([with_phrase(n, INSULTS[0] * (n % 2), length=8) for n in range(40)], [0, 1] * 20)
+    embedding, blank = dict(zip(model.buckets, model.embeddings)), 0 * model.embeddings[0]
+
+    def forward(text):
+        buckets = hashed_words(pa.array([text], pa.string()))[0].T
+        words = [blank, blank, *(sum(embedding.get(bucket, blank) for bucket in own) for own in buckets), blank, blank]
+        windows = [np.array(words[at : at + 3]) for at in range(len(words) - 2)]
+        peaks = [sorted((window * taps).sum() for window in windows)[:-3:-1] for taps in model.filters.swapaxes(0, 1)]
+        hidden = np.maximum(np.transpose(peaks).ravel() + model.filter_biases, 0)
+        return 1 / (1 + np.exp(-(hidden @ model.output_weights + model.output_bias[0])))
+
+    texts = [with_phrase(50, INSULTS[0]), None, INSULTS[0], "", with_phrase(51, "")]
+    assert model.predict(pa.array(texts)) == pytest.approx(list(map(forward, texts)), abs=1e-5)
+
+
+def test_both_labels_are_learned_when_the_toxic_texts_are_the_longer_ones(spark):
+    rows = [doc(n, with_phrase(n, INSULTS[0] * (n % 2), length=60 + 20 * (n % 2))) for n in range(600)]
+    rows.append(doc(601, with_phrase(0, INSULTS[0], length=9000)))
+    known = labels(spark, "toxic", [(row["doc_id"], row["doc_id"] % 2) for row in rows])
+    scored = dicts(score_toxicity(frame(spark, rows), known, max_example_bytes=100_000))
+    assert all((row["score"] >= 0.5) == row["doc_id"] % 2 for row in scored)
+
+
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     texts = [with_phrase(n, ("away with you go", "go away with you")[n % 2], length=6) for n in range(3200)]
     model = fitted(texts[:3000], [0, 1] * 1500)
