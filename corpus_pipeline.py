@@ -24,8 +24,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more sources have, correct `n_chars`, and drop documents left without a word."""
-    stripped = remove_boilerplate(docs).where(F.col("text").rlike(r"\S"))
+    """Cut the lines that ten or more sources have, correct `n_chars`, and drop documents without a word.
+
+    An article that so many sources mirror stays whole, and the next stage keeps one copy of it.
+    """
+    stripped = remove_boilerplate(docs, spare_mirrors=True).where(F.col("text").rlike(r"\S"))
     lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
     return stripped.withColumns(lengths)
 
@@ -41,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces of token ids, so that each sequence of 1024 has the proportions of the mix."""
+    """Cut every row into pieces of token ids, so that each window of sequences has the proportions of the mix."""
     return pack_documents(docs, SharedTokenizer.load(spark))
 
 

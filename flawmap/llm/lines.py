@@ -16,16 +16,24 @@ _PADDING = " \t\v\f\r"
 _DOUBTFUL_ERRORS = 6
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10, spare_mirrors: bool = False
+) -> DataFrame:
     """All rows and columns of `docs`, with the lines that occur on `min_sites` or more sites cut out of `text`.
 
     Every occurrence goes, and a line that one site repeats, however often, stays. So do blank lines. Sites are
     counted by HyperLogLog sketches of `2 ** sketch_bits` registers, and exactly where the estimate is close.
 
+    An article that is mirrored on that many sites has no other lines. With `spare_mirrors`, a text that would be left
+    without a word stays whole instead, so that removing duplicates afterwards can keep one copy.
+
     Null text stays null, a text of nothing but boilerplate becomes empty, and long texts are read whole. Null is
-    one site, and a null id is an id like any. Repeated rows are all returned. Other columns pass through.
+    one site, and a null id is an id like any. Repeated rows are all returned. Other columns pass through, and an
+    empty table gives no rows.
     """
     stripped = _strip(docs, min_sites, site, sketch_bits)
+    if spare_mirrors:
+        stripped = stripped.withColumn("text", F.expr(r"if(text RLIKE r'\S', text, doc.text)"))
     return stripped.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 

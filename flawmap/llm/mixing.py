@@ -45,7 +45,8 @@ def plan_mix(
     the last one open, which goes to the nearer side. The result depends on `seed`, not on the partitioning.
 
     Null and empty texts have size 0 and no copies; long ones are counted whole. Null is a source and an id like any.
-    Repeated rows each count and are rounded together, like one document of their joint size. Other columns are ignored.
+    Repeated rows each count and are rounded together, like one document of their joint size. Other columns are ignored,
+    and an empty table gives no rows.
     """
     sized = pin(_measure(docs))
     units = _round_copies(sized, weight, scale, max_copies, seed, fan_in)

@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, slice_suffixe
 
     Null, empty and short texts come back unchanged, as do rows without an id; long texts are searched whole.
     Repeated rows are one document and get the same result. Different texts under one id are different documents,
-    in the order of their hashes. Other columns are ignored.
+    in the order of their hashes. Other columns are ignored, and an empty table gives no rows.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")

@@ -45,7 +45,7 @@ class ImpactIndex:
 
     Rows with a null id, vector or component take no part, as vectors or as queries. Shorter vectors are padded with
     zeros. Of rows with the same id the smallest vector counts, and other columns are ignored. Scores beyond 64 bits
-    raise an error.
+    raise an error. An empty table gives an empty index, in which nothing is found.
     """
 
     shards: DataFrame

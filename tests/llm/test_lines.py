@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 from flawmap.llm.lines import boilerplate_report, remove_boilerplate, widespread_lines
 from tests.llm.corpora import doc, frame, odd_rows
 from tests.support.results import assert_same_rows, dicts
@@ -21,6 +24,18 @@ def test_only_lines_on_enough_sites_go(strained_spark):
     assert_same_rows(dicts(cleaned), dicts(frame(strained_spark, after)))
 
 
+def test_random_pages_lose_the_lines_that_plain_counting_finds(spark):
+    chance, sites = random.Random(0), defaultdict(set)
+    pages = [[" " * (n % 2) + str(int(chance.paretovariate(0.6))) for _ in range(n % 9)] for n in range(600)]
+    for number, lines in enumerate(pages):
+        for line in lines:
+            sites[line.strip()].add(number % 40)
+    docs = frame(spark, [doc(number, "\n".join(lines), f"site{number % 40}") for number, lines in enumerate(pages)])
+    expected = ["\n".join(line for line in lines if len(sites[line.strip()]) < 10) for lines in pages]
+    assert {9, 10} <= set(map(len, sites.values()))
+    assert_same_rows(dicts(remove_boilerplate(docs).select("doc_id", "text")), enumerate(expected))
+
+
 def test_exact_counts_decide_where_a_coarse_sketch_errs(spark):
     lines = spark.range(1, 700).selectExpr("id AS line", "explode(sequence(1000 * id + 1, 1001 * id)) AS site")
     found = widespread_lines(lines.union(lines), min_sites=200, sketch_bits=6)

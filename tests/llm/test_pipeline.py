@@ -1,11 +1,12 @@
 from collections import Counter
 from fractions import Fraction
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpora import components_of, frame, labels, odd_rows, shingles_of, similar_pairs
+from tests.llm.corpora import components_of, doc, frame, labels, odd_rows, prose, shingles_of, similar_pairs
 
 
 def stage_results(output):
@@ -33,6 +34,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder, tmp_
 
     assert all(row == distinct[row["doc_id"]] for row in mixed) and len(mixed) > 1.3 * len(distinct)
     assert sum(piece["length"] for piece in pieces) == sum(len(plain_ids(row["text"])) + 1 for row in mixed)
+    whole = [piece["doc_tokens"] for piece in pieces if piece["start"] == 0]
+    assert median(piece["length"] for piece in pieces) >= median(whole) / 2
+
+
+def test_one_copy_of_a_widely_mirrored_article_survives(spark):
+    article, stages = "\n".join(" ".join(prose(line, 30)) for line in "abc"), dict(STAGES)
+    pages = {20 + n: " ".join(prose(n, 30)) for n in range(12)}
+    rows = [doc(n, article, f"site{n}") for n in range(12)] + [doc(n, f"Menu\n{pages[n]}", f"site{n}") for n in pages]
+    kept = stages["ngram_jaccard_join"](spark, stages["line_dedup"](spark, frame(spark, rows), ""), "")
+    assert dict(kept.select("doc_id", "text").collect()) == {0: article, **pages}
 
 
 @pytest.mark.parametrize("name, stage", STAGES)
