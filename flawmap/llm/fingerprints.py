@@ -25,6 +25,8 @@ from flawmap.llm.tasks import Part, map_slices
 from flawmap.llm.words import shingle_sets
 
 _SLOT = np.dtype(">u4")
+# Sending and reading a member's text costs about as much as ruling out so many others by their signatures.
+_SIGNATURES_PER_TEXT = 8192
 
 
 @dataclass(frozen=True)
@@ -132,17 +134,21 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
 
 def _split_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Divide each neighbourhood that exceeds a tile, as a common passage causes, by its members' rarest shingles.
+    """Divide large neighbourhoods, as a common passage causes, by their members' rarest shingles if that saves work.
 
     Similar members always stay together in some part, and no others join them, so this neither loses nor adds a link.
     """
-    crowds = members.groupBy("leader").agg(tile_count(similarity).alias("tiles")).where("tiles > 1")
-    marked = lookup_in_place(members, crowds, ["leader"])
-    crowded = marked.where("tiles IS NOT NULL")
-    if crowded.isEmpty():
+    work = (F.count("*") * (1 + F.count("*") / _SIGNATURES_PER_TEXT)).alias("work")
+    crowds = pin(members.groupBy("leader").agg(tile_count(similarity).alias("tiles"), work).where("tiles > 1"))
+    if crowds.isEmpty():
         return members
+    crowded = pin(lookup(members, broadcast_if_small(crowds), ["leader"], "left_semi").select("doc_id", "leader"))
     own_texts = lookup(texts, broadcast_if_small(crowded.select("doc_id")), ["doc_id"], "left_semi")
-    parts = prefix_neighbourhoods(own_texts, similarity)[1]
-    divided = lookup(parts, crowded.selectExpr("doc_id", "leader AS crowd"), ["doc_id"], "inner")
-    renamed = divided.withColumn("leader", F.xxhash64("crowd", "leader")).drop("crowd")
-    return pin(marked.where("tiles IS NULL").drop("tiles").unionByName(renamed))
+    parts = prefix_neighbourhoods(own_texts, similarity)[1].withColumnRenamed("leader", "part")
+    divided = pin(lookup(parts, crowded, ["doc_id"], "inner"))
+
+    spent = divided.groupBy("leader", "part").agg(work).selectExpr("leader", "-work")
+    savings = crowds.select("leader", "work").union(spent).groupBy("leader").agg(F.sum("work").alias("saved"))
+    chosen = broadcast_if_small(pin(savings.where("saved > 0").select("leader")))
+    renamed = lookup(divided, chosen, ["leader"], "left_semi").withColumn("leader", F.xxhash64("leader", "part"))
+    return lookup(members, chosen, ["leader"], "left_anti").unionByName(renamed.drop("part"))
