@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
 from flawmap.distributed.scans import scan, sum_before
-from flawmap.llm.ragged import from_binary, offsets_of, owners, ranges, rows_to_binary, run_offsets, to_binary, totals
+from flawmap.llm.ragged import from_binary, offsets_of, owners, ranges, rows_to_binary, to_binary, totals
 from flawmap.llm.tasks import Part, groups, map_groups
 from flawmap.llm.words import shingle_lists
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flawmap.llm import tokenizing
+from flawmap.llm import forests, tokenizing
 from flawmap.llm.documents import compress, decompress
 from flawmap.llm.signature_trees import Components, build_tree, make_leaves, similar_leaves
 from flawmap.llm.tasks import groups, map_groups, slices
@@ -77,6 +77,17 @@ def test_signature_trees_find_every_similar_pair(sets, threshold):
     assert len(spanning) == len(sets) - len(set(components_of(members, expected).values()))
 
 
+@given(st.lists(st.sets(st.integers(0, 150), max_size=30), min_size=2, max_size=8), st.integers(1, 4))
+@settings(deadline=None)
+def test_signatures_rule_out_no_similar_pair_however_full_their_bitmaps_are(left_out, words):
+    sets = dict(enumerate(set(range(150)) - tokens for tokens in left_out))
+    signed = forests.sign_texts(pa.array([" ".join(map(str, tokens)) for tokens in sets.values()]), 1, words)
+    members = np.array([(number, len(tokens), number) for number, tokens in sets.items()])
+    tile = forests._Tile({"members": members, "bitmaps": b"".join(signed["bitmap"].to_pylist()), "partners": []})
+    doubtful = tile.may_link(tile, Fraction(9, 10))
+    assert all(doubtful[pair] for pair in similar_pairs(sets, Fraction(9, 10)))
+
+
 def test_compressed_texts_come_back():
     assert decompress(pa.array(compress(pa.array(["é😀", None, ""])))).to_pylist() == ["é😀", None, ""]
 

@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flawmap.llm.queries import nearest_vectors
 from flawmap.llm.search import ImpactIndex, _Shard, quantize
 from tests.support.results import assert_same_rows, dicts
 
@@ -70,3 +72,13 @@ def test_quantizing_floors_and_drops_what_is_not_finite(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert dicts(ImpactIndex.build(vectors(spark, [])).search(vectors(spark, []), k=5)) == []
+
+
+def test_the_query_equals_brute_force(spark, sample_folder):
+    rows = pq.read_table(f"{sample_folder}/embeddings.parquet").to_pylist()
+    steps = {row["vec_id"]: [int(256 * entry // 1) for entry in row["embedding"]] for row in rows}
+    expected = []
+    for query in (vec_id for vec_id in steps if vec_id % 50 == 0):
+        best = ranking(steps[query], (other for other in steps.items() if other[0] != query))[:5]
+        expected += [(query, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, 1)]
+    assert_same_rows(dicts(nearest_vectors(spark, sample_folder)), expected)
