@@ -83,7 +83,8 @@ def test_every_id_of_odd_rows_comes_back_from_pieces_and_sequences(strained_spar
 def test_every_window_has_the_target_proportions_whatever_the_partitions(spark, tokenizer):
     rows = [doc(n, " ".join(prose(n, 40)), "abc"[n % 3]) for n in range(90)]
     weights, shares = {"a": 5, "b": 2}, {"a": 5 / 8, "b": 2 / 8, "c": 1 / 8}
-    pieces = dicts(pack_documents(frame(spark, rows), tokenizer, weights, sequence_tokens=100))
+    sizes = {"sequence_tokens": 100, "window_sequences": 1}
+    pieces = dicts(pack_documents(frame(spark, rows), tokenizer, weights, **sizes))
     taken = Counter()
     for piece in pieces:
         taken[piece["sequence_id"], piece["source"]] += piece["length"]
@@ -94,7 +95,7 @@ def test_every_window_has_the_target_proportions_whatever_the_partitions(spark,
         assert sum(counts) == pytest.approx(100 * share * len(counts), abs=2)
 
     other_layout = frame(derive_session(spark, {"spark.sql.shuffle.partitions": "3"}), rows[::-1], partitions=5)
-    assert_same_rows(dicts(pack_documents(other_layout, tokenizer, weights, sequence_tokens=100)), pieces)
+    assert_same_rows(dicts(pack_documents(other_layout, tokenizer, weights, **sizes)), pieces)
 
 
 def test_damaged_bytes_are_packed_as_replacement_characters(spark, tokenizer, plain_ids):
