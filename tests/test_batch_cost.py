@@ -122,7 +122,6 @@ def test_an_ordinary_batch_costs_the_same_bytes_in_tables_ten_times_as_large(spa
 
     with ThreadPoolExecutor() as pool:
         (watched, small), (_, large) = pool.map(cost, [60_000, 600_000])
-    print({measure: (small[measure], large[measure]) for measure in small})
     for measure, table in small:
         growth = large[measure, table] / small[measure, table]
         assert growth > 9 if measure == "stored" else growth < 1.6, (measure, table)
@@ -140,7 +139,6 @@ def test_a_median_snapshot_of_the_modified_feed_leaves_most_partitions_unread(sp
 
     watched.watch(lambda: apply_update(watched, files.where(F.col("fetch_id") == fetch_id), options=WITHOUT_RANGES))
     read, partitions = len(watched.chunks_read(tables.CVES)), len(watched.before.partitions(tables.CVES))
-    print(f"{items} items read {read} of {partitions} partitions")
     assert items > 20 and 0 < read < partitions / 2
 
 
