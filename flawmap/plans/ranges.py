@@ -3,6 +3,8 @@
 `range_counts` says how many entries of all CVEs state each range. A batch adds its differences to those counts, and
 only a range whose count leaves or reaches zero can change the range table. Most of these need nothing but their
 product key's covering end to be judged. The other ranges of a key are read only if that end itself moves.
+
+A backlog that reaches every partition of the counts has read them all anyway, so it prunes them in one step.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +23,11 @@ def rebuild_ranges(change: Transaction, entries: DataFrame) -> DataFrame:
 
     A warehouse that holds the CVEs too also gets the counts that `refresh_ranges` needs.
     """
-    stated = pin(ranges.with_end_key(ranges.count_entries(entries)))
+    return _prune_all(change, ranges.count_entries(entries))
+
+
+def _prune_all(change: Transaction, counts: DataFrame) -> DataFrame:
+    stated = pin(ranges.with_end_key(counts))
     pruned = ranges.mark_covered(stated, stated).where("NOT covered").select(*ENTRY)
     change.replace(VULNERABLE_CPES, pruned)
     if change.will_have(CVES):
@@ -38,7 +44,11 @@ def refresh_ranges(change: Transaction, old: DataFrame, new: DataFrame) -> DataF
         return steps.selectExpr(*ENTRY, "CAST(NULL AS string) AS change_kind")
 
     touched = before.partitions_of(RANGE_COUNTS, steps)
-    recounted = pin(ranges.recount_entries(before.read(RANGE_COUNTS, touched), steps))
+    recounted = ranges.recount_entries(before.read(RANGE_COUNTS, touched), steps)
+    if len(touched) == len(before.partitions(RANGE_COUNTS)):
+        return _prune_all(change, recounted.where("entry_count > 0").drop("change_kind"))
+
+    recounted = pin(recounted)
     change.replace(RANGE_COUNTS, recounted.where("entry_count > 0"), touched)
 
     changes, change_count = pin_and_count(_after_pruning(before, recounted.where("change_kind IS NOT NULL")))
