@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawmap.distributed.bloom_filters import split_by_filter
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup
 
@@ -19,11 +20,14 @@ _DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_FIELD = 16
 
 
+def _limit(keys: DataFrame) -> int:
+    return int(keys.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def _is_small(keys: DataFrame) -> bool:
-    limit = int(keys.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
     size = keys.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(keys.columns))).collect()[0][0]
-    return (size or 0) <= limit
+    return (size or 0) <= _limit(keys)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
@@ -32,8 +36,24 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join: the rows of `table` that match `keys` if those are few, and otherwise all its rows."""
-    return table.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else table
+    """Ahead of a join: the rows of `table` that match `keys` if those are few, and otherwise all that `sift` doubts."""
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else sift(table, keys)[0]
+
+
+def sift(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` that may match `keys` and those that cannot, so that only the first need to be shuffled.
+
+    A Bloom filter within the limit for broadcasts tells them apart. If even that is too small, all rows may match.
+    """
+    return split_by_filter(table, keys, _limit(keys)) or (table, table.limit(0))
+
+
+def drop_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that match none of `keys`. If those are many, only the rows that `sift` doubts move."""
+    if _is_small(keys):
+        return lookup(table, F.broadcast(keys), keys.columns, "left_anti")
+    doubtful, clear = sift(table, keys)
+    return lookup(doubtful, keys, keys.columns, "left_anti").unionByName(clear)
 
 
 def lookup_in_place(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -34,9 +34,9 @@ def unretracted(tables: Snapshot, revisions: DataFrame) -> DataFrame:
 
 
 def known_cves(tables: Snapshot, revisions: DataFrame) -> DataFrame:
-    """Time, origin and matches of the stored CVEs that `revisions` name. For a large batch, also of their neighbours.
+    """Time, origin and matches of the stored CVEs that `revisions` name. For a large batch, also of some others.
 
-    The few rows of a small batch are set aside if the ranges will need them too, so its partitions are searched once.
+    Rows that could be singled out are set aside if the ranges will need them too, so partitions are searched once.
     """
     ids = revisions.select("cve_id")
     nearby = tables.read_around(CVES, ids).select(*REVISION, "arrival", "matches")

@@ -51,4 +51,5 @@ def test_keys_are_broadcast_only_below_the_limit(spark):
     table, few, many = session.range(10_000), session.range(10), session.range(1_000)
     assert "BroadcastHashJoin" in plan(table.join(broadcast_if_small(few), "id"))
     assert "Broadcast" not in plan(table.join(broadcast_if_small(many), "id"))
-    assert (narrow_to(table, few).count(), narrow_to(table, many).count()) == (10, 10_000)
+    exact, filtered, untouched = (narrow_to(table, keys).count() for keys in (few, many, session.range(5_000)))
+    assert (exact, untouched) == (10, 10_000) and 1_000 <= filtered < 3_000
