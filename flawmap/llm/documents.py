@@ -8,7 +8,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
+from flawmap.distributed.broadcasts import broadcast_if_small, drop_matching, lookup_in_place, sift
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import first_per_key, lookup
 from flawmap.llm.tasks import Part, map_slices
@@ -57,6 +57,10 @@ def compress_texts(texts: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataF
     return map_slices(texts.select(*keys, "text"), step, schema)
 
 
+def _decompress_texts(batch: pa.RecordBatch) -> Iterator[Part]:
+    yield {"doc_id": batch["doc_id"], "text": decompress(batch["text"])}
+
+
 @dataclass(frozen=True)
 class Copies:
     """The `texts` of all documents by `doc_id`, and `(doc_id, original)` for the `duplicates` of a smaller id's text.
@@ -74,6 +78,14 @@ class Copies:
         originals = lookup(rows, self.duplicates.select("doc_id"), ["doc_id"], "left_anti")
         return originals if self.are_few else pin(originals)
 
+    def original_texts(self) -> DataFrame:
+        """The `texts` without duplicates. If those are many, only texts that may be one are shuffled, compressed."""
+        if self.are_few:
+            return self.of_originals(self.texts)
+        doubtful, clear = sift(self.texts, self.duplicates.select("doc_id"))
+        cleared = self.of_originals(compress_texts(doubtful))
+        return clear.unionByName(map_slices(cleared, _decompress_texts, "doc_id bigint, text string"))
+
     def share(self, findings: DataFrame) -> DataFrame:
         """Extend a row per original `doc_id` to a row per document, with its `original`."""
         inherited = lookup(findings.withColumnRenamed("doc_id", "original"), self.duplicates, ["original"], "inner")
@@ -90,7 +102,7 @@ class Copies:
             distinct = first_per_key(several, ["doc_id", "own"], F.xxhash64(F.to_json("doc")))
             counted = distinct.selectExpr("doc", "if(own = digest, doc_id, NULL) AS doc_id")
             rows = lookup(rows, self.repeated, ["doc_id"], "left_anti").unionByName(counted)
-        return lookup_in_place(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("doc.*")
+        return drop_matching(rows, pin(unwanted.select("doc_id"))).select("doc.*")
 
 
 def _digest(text: str) -> Column:

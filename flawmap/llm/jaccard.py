@@ -67,9 +67,8 @@ def _components(copies: Copies, similarity: Similarity) -> DataFrame:
 
 
 def _narrow(copies: Copies, similarity: Similarity) -> tuple[DataFrame, Neighbourhoods]:
-    originals = copies.of_originals(copies.texts)
-    sizes, members = prefix_neighbourhoods(originals, similarity)
-    return sizes, Neighbourhoods(members, member_texts(originals, members), similarity)
+    sizes, members = prefix_neighbourhoods(copies.original_texts(), similarity)
+    return sizes, Neighbourhoods(members, member_texts(copies.texts, members), similarity)
 
 
 def prefix_neighbourhoods(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

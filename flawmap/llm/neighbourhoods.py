@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place
+from flawmap.distributed.broadcasts import broadcast_if_small, lookup_in_place, sift
 from flawmap.distributed.checkpoints import pin, pin_and_count
 from flawmap.distributed.graphs import smallest_reachable
 from flawmap.distributed.rows import lookup
@@ -62,8 +62,14 @@ def count_reasons(postings: DataFrame) -> DataFrame:
 
 
 def member_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The `(doc_id, text)` of those who are members, compressed and set aside."""
-    return pin(compress_texts(lookup_in_place(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")))
+    """The `(doc_id, text)` of those who are members, compressed and set aside.
+
+    If their ids are too many to broadcast, only texts that may be a member's are shuffled, and already compressed.
+    """
+    ids = pin(members.select("doc_id").distinct())
+    if (few := broadcast_if_small(ids)) is not ids:
+        return pin(compress_texts(lookup(texts, few, ["doc_id"], "left_semi")))
+    return pin(lookup(compress_texts(sift(texts, ids)[0]), ids, ["doc_id"], "left_semi"))
 
 
 class Neighbourhoods:

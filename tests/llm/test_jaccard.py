@@ -5,10 +5,13 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 
+from flawmap.distributed.broadcasts import MAX_BROADCAST_BYTES_SETTING
 from flawmap.distributed.checkpoints import pin
 from flawmap.llm import forests
+from flawmap.llm.documents import compress_texts
 from flawmap.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links, prefix_neighbourhoods
 from flawmap.llm.neighbourhoods import Similarity
+from flawmap.session import derive_session
 from tests.llm.corpora import components_of, doc, frame, near_copies, prose, shingles_of, similar_pairs, template_pages
 from tests.support.results import assert_same_rows, dicts
 
@@ -54,6 +57,23 @@ def test_one_of_several_equal_rows_stays_and_no_text_goes_for_sharing_an_id(stra
     assert_same_rows(dicts(kept.select("doc_id", "text")), [(1, copied), (2, other), (3, alone)])
 
 
+def test_only_copies_and_candidates_move_when_their_ids_are_too_many_to_broadcast(spark, monkeypatch):
+    moved = []
+
+    def counting(texts):
+        moved.append(texts.count())
+        return compress_texts(texts)
+
+    for module in ("documents", "neighbourhoods"):
+        monkeypatch.setattr(f"flawmap.llm.{module}.compress_texts", counting)
+    texts = [" ".join(prose(seed, 40, vocabulary=10**9)) for seed in range(2000)]
+    texts += texts[:200] + [f"{text} more" for text in texts[200:300]]
+    docs = frame(derive_session(spark, {MAX_BROADCAST_BYTES_SETTING: "300"}), [doc(*row) for row in enumerate(texts)])
+    assert_same_rows(dicts(drop_near_duplicates(docs)), [row for row in dicts(docs) if row["doc_id"] < 2000])
+    # So small a filter also doubts some other texts, and those must come to no harm.
+    assert len(moved) == 2 and all(200 < count < 400 for count in moved)
+
+
 def test_a_passage_in_every_document_is_never_expanded_into_pairs_and_hides_no_link(spark, sent_texts):
     passage = prose("everywhere", 88)
     rows = [doc(number, " ".join(passage + prose(number, 14, vocabulary=10**9))) for number in range(1500)]
