@@ -1,9 +1,12 @@
 from collections import Counter, defaultdict
+from dataclasses import dataclass
+from fractions import Fraction
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
+from flawmap.llm.documents import row_key
 from flawmap.llm.mixing import mix_sources, plan_mix, weights_by_name, weights_in_turn
 from flawmap.llm.queries import source_mix
 from tests.llm.corpora import doc, frame, odd_rows, words_of
@@ -50,6 +53,58 @@ def test_odd_rows_reach_their_targets_through_a_deep_tree_whatever_the_partition
     assert_same_rows(dicts(mixed), [row for row in dicts(docs) for _ in range(copies[row["doc_id"]])])
 
 
+@dataclass
+class Unit:
+    """A document with the `mass` of its `words` that it is expected to add, and a coin for each level of the tree."""
+
+    doc_id: int
+    draw: int
+    coins: list[int]
+    words: int
+    mass: Fraction
+
+
+def duel(holder, newcomer, height):
+    """Move as much mass as fits one way or the other, at odds that favour neither. Returns the unit that stays open."""
+    gain = min(holder.words - holder.mass, newcomer.mass)
+    loss = min(newcomer.words - newcomer.mass, holder.mass)
+    holder_gains = Fraction(newcomer.coins[height] % 2**40, 2**40) * (gain + loss) < loss
+    winner, loser, moved = (holder, newcomer, gain) if holder_gains else (newcomer, holder, loss)
+    winner.mass += moved
+    loser.mass -= moved
+    return loser if winner.mass == winner.words else winner
+
+
+def round_by_duels(units, fan_in):
+    """Leave every unit with none or all of its words, by one duel at a time in exact fractions."""
+    leaves = -(-len(units) // fan_in)
+    placed, height = [(unit.draw % leaves, unit) for unit in units], 0
+    while len(placed) > 1:
+        holders = {}
+        for node, unit in sorted(placed, key=lambda place: place[1].draw):
+            holders[node] = duel(holders[node], unit, height) if node in holders else unit
+        placed, height = [(node // fan_in, unit) for node, unit in holders.items()], height + 1
+    last = placed[0][1]
+    last.mass = last.words if 2 * last.mass > last.words else 0
+
+
+def test_copies_equal_those_of_duels_fought_one_by_one_with_the_same_coins(spark):
+    rows = [doc(n, "word " * (1 + n * n % 97), "large" if n % 3 else "small") for n in range(150)]
+    docs, weights = frame(spark, rows), {"large": 1, "small": 1}
+    draw = F.xxhash64(F.lit(0), row_key("source", "text"))
+    chances = docs.select("doc_id", draw, F.array(*(F.xxhash64(draw, F.lit(height)) for height in range(4)))).collect()
+    sizes, expected = [len(words_of(row["text"])) for row in rows], {}
+    for source in weights:
+        own = [chance for chance in chances if rows[chance.doc_id]["source"] == source]
+        whole, rest = divmod(Fraction(sum(sizes), 2 * sum(sizes[chance.doc_id] for chance in own)), 1)
+        units = [Unit(*chance, sizes[chance.doc_id], rest * sizes[chance.doc_id]) for chance in own]
+        round_by_duels(units, fan_in=4)
+        expected |= {unit.doc_id: whole + Fraction(unit.mass, unit.words) for unit in units}
+
+    plan = plan_mix(docs, weights_by_name(weights), fan_in=4)
+    assert dict(plan.select("doc_id", "copies").collect()) == expected and set(expected.values()) == {0, 1, 2}
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     rows = [doc(n, "word " * (1, 4, 30)[n % 3]) for n in range(6000)] + [doc(-1, "left out", "unnamed")]
     plan = dicts(plan_mix(frame(spark, rows), weights_by_name({"site": 1}), scale=0.3))
