@@ -5,10 +5,10 @@ A constant named after a query holds DuckDB SQL that returns the same rows, writ
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmap.distributed.rows import compute_once
 from flawmap.llm import measures
 from flawmap.llm.documents import read_corpus_table
 from flawmap.llm.jaccard import jaccard_components
@@ -159,22 +159,16 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vector with an entry of 2^47 or more is left out, since doubles could not hold its steps.
     """
 
-    def in_steps(entry: Column) -> Column:
-        return F.when(F.abs(entry) < 2.0**47, F.floor(64 * entry.cast("double")) + 1_000_000)
+    def in_steps(matrix: np.ndarray) -> np.ndarray:
+        return np.where(np.abs(matrix) < 2.0**47, np.floor(64 * matrix) + 1_000_000, np.nan)
 
     embeddings = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding")
-    vectors = compute_once(embeddings, steps=F.transform("embedding", in_steps))
-    whitening = Whitening.fit(vectors, "steps", components=16)
-    n = F.lit(whitening.count).cast("bigint")
-
-    origin, sums = (F.lit(values.tolist()).try_cast("array<bigint>") for values in (whitening.origin, whitening.sums))
-    offsets = F.zip_with(F.zip_with("steps", origin, lambda x, base: F.try_multiply(n, x - base)), sums, F.try_subtract)
-    deviation = F.aggregate(offsets, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
-    whitened = compute_once(whitening.transform(vectors, "steps"), deviation=deviation)
+    whitening = Whitening.fit(embeddings, components=16, prepare=in_steps)
+    whitened = whitening.transform(whitening.with_deviation(embeddings))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
-        n.alias("n"),
+        F.lit(whitening.count).cast("bigint").alias("n"),
         "deviation",
         "whitened",
         F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),

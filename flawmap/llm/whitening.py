@@ -2,11 +2,13 @@
 
 The components come from `flawmap.llm.subspaces`. Each product that it asks for is one pass over all vectors, in which
 every task centres its own rows `X` and multiplies `Xᵀ(XQ)`, and Spark adds up the results. Nothing larger than the
-dimensions times the columns of that block is ever broadcast or collected.
+dimensions times the columns of that block is ever broadcast or collected. Since there are dozens of passes, they read
+the vectors in the compact form of `flawmap.llm.vectors`, which is also all that is shuffled to find the distinct ones.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,63 +16,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.rows import compute_once
 from flawmap.distributed.shipping import ship_library
-from flawmap.llm.ragged import from_binary, rows_to_binary
+from flawmap.llm.ragged import from_binary, offsets_of, rows_to_binary
 from flawmap.llm.subspaces import leading_eigenpairs
-from flawmap.llm.tasks import Part, map_slices
+from flawmap.llm.tasks import Part, groups, map_slices
+from flawmap.llm.vectors import Preparation, decode, encode, lengths, usable_matrix
 
-# The fit list is stored as matrices of this size, and a task multiplies several at a time.
-_BLOCK_BYTES = 1 << 20
+# A block of the fit list has so many entries, which as doubles fit the processor's cache. A task adds up many blocks.
+_BLOCK_ENTRIES = 1 << 16
 _PASS_BYTES = 32 << 20
-# The squares of larger entries could not be added up.
-_MAX_ENTRY = 1e60
 # A variance below so many times the certified error is taken to be none.
 _NOISE_MARGIN = 10
 
 
-def is_usable(vector: Column | str) -> Column:
-    """Whether a vector has entries, and all are numbers of a size that can be squared."""
-    return (F.size(vector) > 0) & F.forall(vector, lambda entry: F.abs(entry.cast("double")) <= _MAX_ENTRY)
-
-
 class _FitList:
-    """The distinct usable vectors of the commonest length, less an `origin` among them, in the shared folder."""
-
-    def __init__(self, rows: DataFrame, vector: Column | str) -> None:
-        vectors = compute_once(rows.select(vector).toDF("raw"), vector=F.col("raw")).where(is_usable("vector"))
-        distinct = vectors.select("vector").distinct()
-        blocks = pin(map_slices(distinct, _pack, "dimensions int, count bigint, least array<double>, matrix binary"))
-        lengths = blocks.groupBy("dimensions").agg(F.sum("count").alias("count"), F.min("least").alias("origin"))
-        commonest = lengths.agg(F.max(F.struct("count", "dimensions", "origin"))).first()[0]
+    """The distinct usable vectors of the commonest length, encoded in the shared folder, and an `origin` among them."""
+
+    def __init__(self, rows: DataFrame, vector: Column | str, prepare: Preparation | None) -> None:
+        layout = "dimensions int, encoding int, vectors binary"
+        distinct = map_slices(rows.select(vector).toDF("vector"), partial(_encode_usable, prepare), layout).distinct()
+        blocks = pin(map_slices(distinct, _pack, f"{layout}, count bigint, least array<double>", _PASS_BYTES))
+        by_length = blocks.groupBy("dimensions").agg(F.sum("count").alias("count"), F.min("least").alias("origin"))
+        commonest = by_length.agg(F.max(F.struct("count", "dimensions", "origin"))).first()[0]
         self.count, dimensions, origin = commonest or (0, 0, [])
         self.origin = np.array(origin, np.float64)
-        self._matrices = blocks.where(F.col("dimensions") == dimensions).select("matrix")
+        self._blocks = blocks.where(F.col("dimensions") == dimensions).select("encoding", "vectors")
 
-    def total(self, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """One pass: the flat sum of `term` over matrices that together hold every row once."""
+    def total(self, term: Callable[[np.ndarray], np.ndarray], offset: np.ndarray | float = 0.0) -> np.ndarray:
+        """One pass: the flat sum of `term` over matrices that hold every vector once, less `origin` and `offset`."""
         origin = self.origin
 
+        def centred(block: pa.RecordBatch) -> np.ndarray:
+            matrix = decode(block["vectors"], block["encoding"][0].as_py(), len(origin))
+            matrix -= origin
+            matrix -= offset
+            return matrix
+
         def add_up(batch: pa.RecordBatch) -> Iterator[Part]:
-            values = term(from_binary(batch["matrix"], np.float64)[0].reshape(-1, len(origin)) - origin).ravel()
+            values = sum(term(centred(batch[at : at + 1])) for at in range(len(batch))).ravel()
             yield {"cell": np.arange(len(values)), "value": values}
 
-        cells = map_slices(self._matrices, add_up, "cell int, value double", _PASS_BYTES)
+        cells = map_slices(self._blocks, add_up, "cell int, value double", _PASS_BYTES)
         return cells.groupBy("cell").agg(F.sum("value").alias("sum")).toArrow().sort_by("cell")["sum"].to_numpy()
 
 
-def _pack(batch: pa.RecordBatch) -> Iterator[Part]:
-    lengths = batch["vector"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        matrix = _as_matrix(batch["vector"].filter(lengths == length), length)
-        for block in np.array_split(matrix, min(len(matrix), 1 + matrix.nbytes // _BLOCK_BYTES)):
-            least = min(block[block[:, 0] == block[:, 0].min()].tolist())
-            packed = rows_to_binary(block.reshape(1, -1))
-            yield {"dimensions": [length], "count": [len(block)], "least": [least], "matrix": packed}
+def _encode_usable(prepare: Preparation | None, batch: pa.RecordBatch) -> Iterator[Part]:
+    for dimensions in np.setdiff1d(lengths(batch["vector"]), [0]):
+        for encoding, encoded in encode(usable_matrix(batch["vector"], dimensions, prepare)[1]):
+            layout = {"dimensions": dimensions, "encoding": encoding}
+            yield {"vectors": encoded, **{name: np.full(len(encoded), value) for name, value in layout.items()}}
 
 
-def _as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), dimensions)
+def _pack(batch: pa.RecordBatch) -> Iterator[Part]:
+    layout = ["dimensions", "encoding"]
+    for alike in groups(batch.sort_by([(name, "ascending") for name in layout]), layout):
+        dimensions, encoding = (alike[name][0].as_py() for name in layout)
+        block_rows = 1 + _BLOCK_ENTRIES // dimensions
+        for start in range(0, len(alike), block_rows):
+            block = alike["vectors"][start : start + block_rows]
+            matrix = decode(block, encoding, dimensions)
+            yield {
+                "dimensions": [dimensions],
+                "encoding": [encoding],
+                "vectors": rows_to_binary(from_binary(block)[0].reshape(1, -1)),
+                "count": [len(block)],
+                "least": [min(matrix[matrix[:, 0] == matrix[:, 0].min()].tolist())],
+            }
 
 
 @dataclass(frozen=True)
@@ -90,28 +101,38 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
     identity_error: float
+    prepare: Preparation | None = None
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, vector: Column | str = "embedding", components: int = 16, tolerance: float = 1e-13
+        cls,
+        rows: DataFrame,
+        vector: Column | str = "embedding",
+        components: int = 16,
+        tolerance: float = 1e-13,
+        prepare: Preparation | None = None,
     ) -> "Whitening":
         """Fit on all of a column of numeric arrays, until residuals are below `tolerance` times the largest variance.
 
+        `prepare` quantises or normalises vectors first, here and in `transform`. It maps a matrix of doubles to one of
+        the same shape, each row by itself.
+
         Equal vectors count once, so that no group of copies can pull the components its way, and covariances divide by
-        the number of the rest. Vectors that are not `is_usable`, null among them, take no part; nor do those of another
-        length than the commonest, or on a tie the longest. Directions without variance cannot be whitened and are left
-        out, so one vector or none gives no components. Equal variances get any orthonormal basis of their space.
+        the number of the rest. Vectors that are null or empty, or have an entry that is null, not finite or beyond
+        1e60, are not usable and take no part; nor do those of another length than the commonest, or on a tie the
+        longest. Directions without variance cannot be whitened and are left out, so one vector or an empty table gives
+        no components. Equal variances get any orthonormal basis of their space. Other columns are ignored.
         """
         if components < 1:
             raise ValueError("whitening needs at least one component")
-        vectors = _FitList(rows, vector)
+        vectors = _FitList(rows, vector, prepare)
         count, dimensions = vectors.count, len(vectors.origin)
         if not count:
-            return cls(0, vectors.origin, vectors.origin, np.zeros((0, 0)), np.zeros(0), 0.0, 0.0)
+            return cls(0, vectors.origin, vectors.origin, np.zeros((0, 0)), np.zeros(0), 0.0, 0.0, prepare)
         sums = vectors.total(lambda matrix: matrix.sum(axis=0))
 
         def mean_of(term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-            return vectors.total(lambda matrix: term(matrix - sums / count)) / count
+            return vectors.total(term, sums / count) / count
 
         def multiply(block: np.ndarray) -> np.ndarray:
             return mean_of(lambda centred: centred.T @ (centred @ block)).reshape(block.shape)
@@ -128,7 +149,7 @@ class Whitening:
 
         (trace,), means, products = np.split(mean_of(moments), [1, 1 + kept])
         error = np.abs(products.reshape(kept, kept) - np.outer(means, means) - np.eye(kept)).max(initial=0)
-        return cls(count, vectors.origin, sums, axes, pairs.values, float(trace), float(error))
+        return cls(count, vectors.origin, sums, axes, pairs.values, float(trace), float(error), prepare)
 
     @property
     def explained(self) -> np.ndarray:
@@ -140,15 +161,39 @@ class Whitening:
 
         It is null for a vector that is not usable or has another length. Repeated rows are each transformed.
         """
-        origin, offset, axes = self.origin, self.sums / max(self.count, 1), self.components / np.sqrt(self.variances)
+        offset, axes = self.sums / max(self.count, 1), self.components / np.sqrt(self.variances)
 
         @F.arrow_udf("array<double>")
         def whiten(vectors: pa.Array) -> pa.Array:
-            whitened = (_as_matrix(vectors.drop_null(), len(origin)) - origin - offset) @ axes
-            ends = np.cumsum([0, *np.asarray(vectors.is_valid())], dtype=np.int32) * axes.shape[1]
-            return pa.ListArray.from_arrays(ends, whitened.ravel(), mask=vectors.is_null())
+            usable, matrix = self._from_origin(vectors)
+            ends = (offsets_of(usable) * axes.shape[1]).astype(np.int32)
+            return pa.ListArray.from_arrays(ends, ((matrix - offset) @ axes).ravel(), mask=pa.array(~usable))
 
         ship_library(rows.sparkSession)
-        fitting = F.when(is_usable(vector) & (F.size(vector) == len(origin)), F.col(vector))
         # Otherwise a later filter on the result would be given a second evaluation of its own.
-        return rows.withColumn(output, whiten.asNondeterministic()(fitting))
+        return rows.withColumn(output, whiten.asNondeterministic()(vector))
+
+    def with_deviation(self, rows: DataFrame, vector: str = "embedding", output: str = "deviation") -> DataFrame:
+        """All rows and columns, with the squared distance of `vector` from the mean, times `count` squared, exactly.
+
+        It is null for a vector that is not usable, where it exceeds 64 bits, and unless the vectors are integers.
+        """
+
+        @F.arrow_udf("bigint")
+        def deviation(vectors: pa.Array) -> pa.Array:
+            usable, matrix = self._from_origin(vectors)
+            with np.errstate(invalid="ignore"):
+                steps, sums = matrix.astype(np.int64), self.sums.astype(np.int64)
+            # Integers wrap around at 2^63. Doubles tell which come nowhere near 2^64, and the sign tells the rest.
+            exact = np.square(self.count * steps - sums).sum(axis=1)
+            fits = np.square(self.count * matrix - self.sums).sum(axis=1) < 1.5 * 2**63
+            found = np.full(len(vectors), -1)
+            found[usable] = np.where(fits & (steps == matrix).all(axis=1) & (sums == self.sums).all(), exact, -1)
+            return pa.array(found, mask=found < 0)
+
+        ship_library(rows.sparkSession)
+        return rows.withColumn(output, deviation.asNondeterministic()(vector))
+
+    def _from_origin(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        usable, matrix = usable_matrix(vectors, len(self.origin), self.prepare)
+        return usable, matrix - self.origin

@@ -5,6 +5,7 @@ import pytest
 
 from flawmap.llm.queries import whitened_embeddings
 from flawmap.llm.subspaces import leading_eigenpairs
+from flawmap.llm.vectors import decode, encode
 from flawmap.llm.whitening import Whitening
 from tests.support.results import dicts
 
@@ -91,3 +92,48 @@ def test_the_transform_keeps_all_rows_and_equal_variances_are_whitened_too(spark
     *whitened, other_length, null = (row.whitened for row in whitening.transform(rows).collect())
     assert np.allclose(np.cov(np.transpose(whitened), bias=True), np.eye(2), rtol=0, atol=1e-14)
     assert other_length is null is None and whitening.explained == pytest.approx([0.5, 0.5])
+
+
+def vectors_of_every_width(count, dimensions):
+    """Rows that need 1, 2, 4, 4 and 8 bytes per entry."""
+    noise = np.random.default_rng(0).uniform(-1, 1, (5, count, dimensions))
+    steps = [np.floor(reach * own) + base for reach, own, base in zip([60, 9000, 1e6], noise, [1e6, -1e6, 1e9])]
+    return np.vstack([steps[0], steps[1], noise[3].astype(np.float32), steps[2], noise[4]])
+
+
+def test_vectors_come_back_exactly_from_the_fewest_bytes():
+    matrix = np.vstack([vectors_of_every_width(3, 30), np.r_[1e60, -1e60, np.full(28, 5e-324)]])
+    encoded = dict(encode(matrix))
+    assert [len(values[0].as_py()) for values in encoded.values()] == [8 + 30 * width for width in (1, 2, 4, 4, 8)]
+    assert np.array_equal(np.vstack([decode(values, encoding, 30) for encoding, values in encoded.items()]), matrix)
+    alone = [value for row in matrix for _, values in encode(row[None]) for value in values.to_pylist()]
+    assert alone == [value for values in encoded.values() for value in values.to_pylist()]
+
+
+def test_vectors_of_all_widths_are_fitted_together_and_both_zeros_are_equal(spark):
+    distinct = np.vstack([vectors_of_every_width(8, 6), [0.0, 0.1, 0, 0, 0, 0]])
+    vectors = [*distinct.tolist(), *distinct[::3].tolist(), [-0.0, 0.1, -0.0, 0.0, 0.0, 0.0]]
+    whitening = Whitening.fit(spark.createDataFrame(zip(vectors), "embedding array<double>"), components=1)
+    assert whitening.count == len(distinct)
+    assert whitening.variances == pytest.approx(np.linalg.eigvalsh(np.cov(distinct.T, bias=True))[-1:], rel=1e-12)
+
+
+def test_vectors_are_prepared_before_they_are_compared_and_when_they_are_transformed(spark):
+    def unit_length(matrix):
+        norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+        return matrix / np.where(norms > 0, norms, np.nan)
+
+    rows = spark.createDataFrame(zip([[1, 0], [4, 0], [0, 2], [-3, 0], [0, 0]]), "embedding array<int>")
+    whitening = Whitening.fit(rows, prepare=unit_length)
+    short, long, _, _, zero = (row.whitened for row in whitening.transform(rows).collect())
+    assert whitening.count == 3 and short == long and len(short) == 2 and zero is None
+
+
+def test_a_deviation_is_exact_up_to_the_last_bit_and_null_beyond(spark):
+    about_zero = Whitening(1, np.zeros(2), np.zeros(2), np.eye(2), np.ones(2), 2.0, 0.0)
+    edge = 3_037_000_499
+    vectors = [[edge, 76_996], [edge, 76_997], [2**32, 1], [1e40, 0], [0.5, 0], [1], [3, 4]]
+    rows = spark.createDataFrame([([*map(float, own)],) for own in vectors], "embedding array<double>")
+    found = [row.deviation for row in about_zero.with_deviation(rows).collect()]
+    assert edge**2 + 76_996**2 < 2**63 < edge**2 + 76_997**2
+    assert found == [edge**2 + 76_996**2, None, None, None, None, None, 25]
