@@ -41,7 +41,9 @@ _FIRST_GUESS = 0.05
 # Shares are averaged as logarithms, which the snapshots being looked for hardly move. This keeps zero finite.
 _SHARE_OFFSET = 0.02
 
+_SHRUNKEN = "shrunken"
 _SHARE_REASONS = {"faulty_share": "many_faults", "withdrawn_share": "mass_withdrawal"}
+_BASELINE_COLUMNS = ["source_type", "url", "size", "known", "released", "other_reasons", "settled_reasons"]
 
 
 def profile_snapshots(screened: Mapping[str, DataFrame], cves: DataFrame) -> DataFrame:
@@ -82,10 +84,11 @@ class _Baseline:
             # A dictionary lists the same products each time, whereas the CVEs of a feed come and go by chance.
             noise = usual**-2 if snapshot["source_type"] == CPE_DICT else 2 / usual
             shrinkage = (level - size) / math.sqrt(wobble**2 + noise + _MIN_SIZE_DEVIATION**2)
-        is_shrunken = (shrinkage or 0) >= HOLD_FROM_DEVIATIONS
-        if snapshot["released"] and is_shrunken:
+        if (reasons := snapshot["settled_reasons"]) is None:
+            reasons = snapshot["other_reasons"] + ([_SHRUNKEN] if (shrinkage or 0) >= HOLD_FROM_DEVIATIONS else [])
+        if snapshot["released"] and _SHRUNKEN in reasons:
             self._accepted.clear()
-        if snapshot["released"] or not (is_shrunken or snapshot["other_reasons"]):
+        if snapshot["released"] or not reasons:
             self._accepted.append(size)
         return usual, shrinkage
 
@@ -94,7 +97,7 @@ def _follow_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     feed, baseline = None, _Baseline()
     for batch in filter(len, batches):
         findings = []
-        for snapshot in batch.select(["source_type", "url", "size", "known", "released", "other_reasons"]).to_pylist():
+        for snapshot in batch.select(_BASELINE_COLUMNS).to_pylist():
             if feed != (snapshot["source_type"], snapshot["url"]):
                 feed, baseline = (snapshot["source_type"], snapshot["url"]), _Baseline()
             findings.append(baseline.judge(snapshot))
@@ -142,6 +145,7 @@ def judge_snapshots(
     cves: DataFrame,
     names: FeedNames = PLAIN_NAMES,
     released: DataFrame | None = None,
+    settled: DataFrame | None = None,
 ) -> DataFrame:
     """Add `usual_size`, `anomaly_score`, `verdict` and `reasons` to the rows of `profile_snapshots`.
 
@@ -149,20 +153,25 @@ def judge_snapshots(
     is a `mass_withdrawal` of the matches in `cves` or of dictionary entries, or is a `stale_dictionary` by its
     ETag; otherwise `pass`. A stale CVE snapshot is harmless, as the merge refuses old revisions anyway.
 
-    `released` names the attempts that were held and then applied by hand. They count as accepted, and a shrunken one
-    sets its feed's new size.
+    `settled` are the results of earlier calls, which the profiles are measured against too. Their verdicts stand
+    however `cves` has changed since, and they are not returned again. `released` names the attempts that were held and
+    then applied by hand. They count as accepted, and a shrunken one sets its feed's new size.
     """
+    snapshots = profiles.withColumn("settled_reasons", F.lit(None).cast("array<string>"))
+    if settled is not None:
+        settled_reasons = F.coalesce(F.split("reasons", ","), F.array()).alias("settled_reasons")
+        snapshots = stack(snapshots, settled.select(*profiles.columns, settled_reasons))
     logs = {f"{share}_logs": sum_before(F.log(F.col(share) + _SHARE_OFFSET)) for share in _SHARE_REASONS}
     released = (profiles.limit(0) if released is None else released).selectExpr(*ATTEMPT, "true AS released")
-    snapshots = scan(profiles, ["source_type"], ATTEMPT, peers=count_before(), **logs)
+    snapshots = scan(snapshots, ["source_type"], ATTEMPT, peers=count_before(), **logs)
     snapshots = snapshots.join(_reverted_fetches(attempts), ATTEMPT, "left").join(released, ATTEMPT, "left")
 
-    deviations = {"shrunken": F.col("shrinkage")} | {reason: _excess(share) for share, reason in _SHARE_REASONS.items()}
+    deviations = {_SHRUNKEN: F.col("shrinkage")} | {reason: _excess(share) for share, reason in _SHARE_REASONS.items()}
     shrunken, *findings = (F.when(value >= HOLD_FROM_DEVIATIONS, reason) for reason, value in deviations.items())
     findings.append(F.when(F.col("reverted") & (F.col("source_type") == CPE_DICT), "stale_dictionary"))
     compared = _with_shrinkage(snapshots.withColumn("other_reasons", F.array_compact(F.array(*findings))), cves, names)
     reasons = F.nullif(F.concat_ws(",", shrunken, "other_reasons"), F.lit(""))
-    return compared.select(
+    return compared.where("settled_reasons IS NULL").select(
         *profiles.columns,
         F.round("usual_size").cast("bigint").alias("usual_size"),
         F.round(F.greatest(F.lit(0.0), *deviations.values()), 2).alias("anomaly_score"),

@@ -4,33 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.columns import FETCH
+from flawmap.distributed.broadcasts import narrow_to
 from flawmap.distributed.checkpoints import pin
 from flawmap.distributed.rows import lookup, stack
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED, FeedNames
 from flawmap.models.anomalies import SNAPSHOT, judge_snapshots, profile_snapshots
+from flawmap.operators.screening import sound_revisions
 from flawmap.storage.tables import APPLIED_FILES, CVES, FETCH_OUTCOMES, QUARANTINE, SNAPSHOT_VERDICTS
-from flawmap.storage.warehouse import Transaction
+from flawmap.storage.warehouse import Snapshot, Transaction
+
+_FEED = ["source_type", "url"]
 
 
 def admit(
-    change: Transaction, screened: dict[str, DataFrame], attempts: DataFrame | None
+    change: Transaction, screened: dict[str, DataFrame], attempts: DataFrame | None, names: FeedNames
 ) -> tuple[DataFrame, DataFrame]:
     """Judge the snapshots among screened rows by those judged before, and keep the verdicts in `snapshot_verdicts`.
 
     Returns the snapshots to hold back, and a quarantine row for each file of those that are held for the first time.
     A verdict stands when a snapshot is offered again. Its files do not count as applied, so a pass without this
     gate releases them. Later snapshots are then measured against it too.
+
+    Of `cves`, an ordinary batch reads only the partitions that its own records fall in.
     """
-    history = change.before.read(SNAPSHOT_VERDICTS)
-    cves = change.before.read(CVES)
-    unjudged = profile_snapshots(screened, cves).join(history, SNAPSHOT, "left_anti")
-    log = stack(change.before.read(FETCH_OUTCOMES), *([] if attempts is None else [attempts]))
-    applied = change.before.read(APPLIED_FILES)
-    released = history.where("verdict = 'hold'").join(applied, SNAPSHOT, "left_semi")
-    judged = judge_snapshots(stack(history.select(*unjudged.columns), unjudged), log, cves, released=released)
-    verdicts = pin(judged.join(history, SNAPSHOT, "left_anti"))
+    before, history = change.before, change.before.read(SNAPSHOT_VERDICTS)
+    unjudged = pin(profile_snapshots(screened, _named_cves(before, screened)).join(history, SNAPSHOT, "left_anti"))
+    held = history.where("verdict = 'hold'")
+    released = held.join(before.read_around(APPLIED_FILES, held), SNAPSHOT, "left_semi")
+    # Only a dictionary can be stale, and only a feed without an accepted snapshot is measured by the stored CVEs.
+    logged = before.read(FETCH_OUTCOMES, None if CPE_DICT in screened else [])
+    log = logged if attempts is None else stack(logged, attempts)
+    untried = unjudged.where(names.year().isNotNull()).join(history.where("verdict = 'pass'"), _FEED, "left_anti")
+    cves = before.read(CVES, [] if untried.isEmpty() else None)
+    settled = history.where(F.col("source_type").isin(*screened))
+    verdicts = pin(judge_snapshots(unjudged, log, cves, names, released, settled))
     change.append(SNAPSHOT_VERDICTS, verdicts)
 
     newly_held = verdicts.where("verdict = 'hold'").select(*SNAPSHOT, F.split("reasons", ",").alias("reasons"))
     files = stack(*screened.values()).select("source_type", "file_id", *FETCH).distinct()
     quarantined = QUARANTINE.pad(lookup(files, newly_held, SNAPSHOT, "inner"))
     return stack(history, verdicts).where("verdict = 'hold'").select(*SNAPSHOT), quarantined
+
+
+def _named_cves(tables: Snapshot, screened: dict[str, DataFrame]) -> DataFrame:
+    """The stored CVEs that the valid records of a batch name. For a large batch, also some others."""
+    if CVE_FEED not in screened:
+        return tables.read(CVES, [])
+    ids = sound_revisions(screened[CVE_FEED]).select("cve_id")
+    return narrow_to(tables.read_around(CVES, ids), ids)

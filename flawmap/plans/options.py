@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from flawmap.functions.feeds import PLAIN_NAMES, FeedNames
 from flawmap.functions.matches import PACKAGED_SYSTEMS
 
 
@@ -15,6 +16,8 @@ class UpdateOptions:
     publish_range_changes: write what each refresh adds and removes to `vulnerable_cpe_changes`.
     systems: the operating systems, as `vendor:product`, whose matches count like those of applications.
     escape_aware: keep names with escaped colons whole in `cpe_updates`.
+    feed_names: how to tell a yearly feed, whose first snapshot is suspicious if it lacks many known CVEs of its year.
+        The updater takes them from its landing zone.
     """
 
     strict: bool = False
@@ -23,6 +26,7 @@ class UpdateOptions:
     publish_range_changes: bool = False
     systems: tuple[str, ...] = PACKAGED_SYSTEMS
     escape_aware: bool = False
+    feed_names: FeedNames = PLAIN_NAMES
 
 
 DEFAULT_OPTIONS = UpdateOptions()

@@ -100,7 +100,7 @@ def _apply(
         files = stack(*screened.values()).select(*FETCH, "intact")
         facts.append(files.withColumn("http_status", F.lit(HTTP_OK)) if attempts is None else files)
     if screened and options.hold_suspicious:
-        held, held_files = admit(change, screened, attempts)
+        held, held_files = admit(change, screened, attempts, options.feed_names)
         quarantined.append(held_files)
         held_records = lookup(stack(*screened.values()), held, held.columns, "left_semi")
         facts.append(held_records.selectExpr(*ATTEMPT, "true AS held"))

@@ -1,6 +1,7 @@
 """The main entry point: follow a landing zone and apply what lands, once or continuously."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
@@ -39,6 +40,7 @@ def start_updater(
     The stream carries only the names of deliveries, so no batch splits a snapshot. A continuous run takes
     `max_deliveries` of them at a time. A single run takes all at once, and so changes nothing if it fails.
     """
+    options = replace(options, feed_names=landing.names)
     selection = [] if len(chosen_tiers(tiers)) == len(TIERS) else chosen_tiers(tiers)
 
     def selected(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flawmap.operators.ranges import expand_entries, vulnerable_ranges
 from flawmap.plans.migration import import_stored
-from flawmap.plans.options import WITHOUT_RANGES
+from flawmap.plans.options import WITHOUT_RANGES, UpdateOptions
 from flawmap.plans.ranges import rebuild_ranges
 from flawmap.plans.update import apply_update
 from flawmap.session import derive_session
@@ -20,7 +20,7 @@ from flawmap.storage.warehouse import PARTITION_BYTES_SETTING, Warehouse
 from flawmap.streaming.monitors import start_package_alerts, start_source_health
 from flawmap.streaming.revisions import start_item_ingest, start_product_activity, start_revision_archive
 from tests.support import frames
-from tests.support.records import MODIFIED_URL, START, fetch, item, match, name, slots, yearly_url
+from tests.support.records import MODIFIED_URL, START, document, feed_body, fetch, item, match, name, slots, yearly_url
 from tests.support.results import bag
 
 CVE_TABLES = tables.CVES, tables.RANGE_COUNTS, tables.VULNERABLE_CPES
@@ -142,6 +142,20 @@ def test_a_median_snapshot_of_the_modified_feed_leaves_most_partitions_unread(sp
     assert items > 20 and 0 < read < partitions / 2
 
 
+def test_a_mass_withdrawal_is_found_in_the_partitions_of_its_own_cves(spark, watched):
+    stored = frames.cves(watched.spark, *((f"CVE-2020-{n:04}", 1, slots(f"p{n}", end="1")) for n in range(1000)))
+    watched.spark.conf.set(PARTITION_BYTES_SETTING, "3000")
+    with watched.transaction() as change:
+        change.replace(tables.CVES, tables.CVES.pad(stored))
+
+    feeds = frames.documents(watched.spark, document(1, feed_body(*(item(f"CVE-2020-{n:04}", 2) for n in range(31)))))
+    guarded = UpdateOptions(hold_suspicious=True, create_ranges=False)
+    watched.watch(lambda: apply_update(watched, feeds, options=guarded))
+    verdicts = watched.read(tables.SNAPSHOT_VERDICTS).select("withdrawn_share", "reasons").collect()
+    assert verdicts == [(1.0, "mass_withdrawal")]
+    assert len(watched.chunks_read(tables.CVES)) == 1 and len(watched.before.partitions(tables.CVES)) >= 5
+
+
 def test_archiving_revisions(spark, watched):
     batches = [revisions(spark, 30, 1), revisions(spark, 1, 2)]
     assert_last_batch_stays_in_one_partition(watched, start_revision_archive, batches, tables.REVISION_ARCHIVE)

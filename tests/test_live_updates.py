@@ -2,13 +2,14 @@
 
 import gzip
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from flawmap.cli import main
-from flawmap.functions.feeds import CPE_DICT, CVE_FEED
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED, PLAIN_NAMES
 from flawmap.operators.outcomes import outcome_report
 from flawmap.plans import exports
 from flawmap.plans.downloads import Download, due_feeds, record_downloads
@@ -18,7 +19,7 @@ from flawmap.plans.update import apply_update
 from flawmap.queries.feeds import cpe_dict_scan, cve_feed_scan
 from flawmap.sources.archive import read_table
 from flawmap.sources.landing import LandingZone
-from flawmap.storage.tables import CPE_DICTIONARY, CVES, FETCH_OUTCOMES, QUARANTINE, SOURCES
+from flawmap.storage.tables import CPE_DICTIONARY, CVES, FETCH_OUTCOMES, QUARANTINE, SNAPSHOT_VERDICTS, SOURCES
 from flawmap.storage.warehouse import Warehouse
 from flawmap.streaming.updater import run_updater
 from tests.support import frames
@@ -136,6 +137,33 @@ def test_suspicious_snapshots_change_no_table_until_they_are_released(spark, war
     assert deliver(30, 31, match()).read(CPE_DICTIONARY).count() == 31
 
 
+def test_a_yearly_feed_is_measured_by_the_known_cves_of_its_year_only_until_a_snapshot_passes(
+    spark, warehouse, tmp_path
+):
+    landing = LandingZone(spark, str(tmp_path / "landing"), replace(PLAIN_NAMES, cve_prefix="flaws-"))
+
+    def store(years, count):
+        with warehouse.transaction() as change:
+            ids = [f"CVE-{year}-{n}" for year in years for n in range(count)]
+            change.upsert(CVES, CVES.pad(frames.cves(spark, *((cve_id, 1) for cve_id in ids))))
+
+    def snapshot(fetch_id, year, count):
+        body = feed_body(*(item(f"CVE-{year}-{n}", 1) for n in range(count)))
+        return document(fetch_id, body, url=f"https://feeds.example/flaws-{year}.json.gz")
+
+    def deliver(*snapshots):
+        landing.deliver(frames.documents(spark, *snapshots), CVE_FEED)
+        run_updater(warehouse, landing, options=replace(WITHOUT_RANGES, hold_suspicious=True), follow_log=False)
+
+    store([2020, 2021], 200)
+    deliver(snapshot(1, 2020, 200), snapshot(2, 2021, 20))
+    # Other feeds bring many more CVEs of 2020, which must not cast doubt on the snapshot that passed.
+    store([2020], 2000)
+    deliver(snapshot(3, 2020, 201), snapshot(4, 2021, 199))
+    verdicts = warehouse.read(SNAPSHOT_VERDICTS).orderBy("fetch_id").select("verdict", "usual_size").collect()
+    assert verdicts == [("pass", 200), ("hold", 200), ("pass", 200), ("pass", 200)]
+
+
 def test_an_export_starts_a_new_warehouse_and_outlives_a_failed_one(spark, warehouse, tmp_path, monkeypatch):
     odd = match(start_including="\x1f", end_excluding="\\u001F")
     feeds = frames.documents(spark, document(1, feed_body(item("A", 1, odd), item("B", 1))))
