@@ -81,7 +81,8 @@ def _outcomes(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _release(spark: SparkSession, arguments: argparse.Namespace) -> None:
     files = _landing(spark, arguments).files().where(F.col("fetch_id").isin(arguments.fetch_ids))
     feeds, dictionaries = (files.where(F.col("source_type") == kind) for kind in (CVE_FEED, CPE_DICT))
-    apply_update(Warehouse(spark, arguments.warehouse), feeds, dictionaries)
+    options = UpdateOptions(escape_aware=arguments.escape_aware)
+    apply_update(Warehouse(spark, arguments.warehouse), feeds, dictionaries, options=options)
 
 
 def _retract(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -128,7 +129,6 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--interval", default="1 minute", help="how often to look for new files")
     update.add_argument("--strict", action="store_true", help="stop at the first faulty polling cycle")
     update.add_argument("--hold-suspicious", action="store_true", help="quarantine snapshots unlike earlier ones")
-    update.add_argument("--escape-aware", action="store_true", help="keep escaped colons in the product log")
     update.add_argument("--no-log", action="store_true", help="the downloader keeps no log of attempts")
     update.set_defaults(run=_update)
 
@@ -158,11 +158,10 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("fetch_ids", nargs="+", type=int)
     release.set_defaults(run=_release)
 
-    retract = commands.add_parser("retract", help="take back applied CVE snapshots, and list the CVEs repaired")
+    retract = commands.add_parser("retract", help="take back applied snapshots, and list the CVEs repaired")
     retract.add_argument("landing")
     retract.add_argument("warehouse")
     retract.add_argument("fetch_ids", nargs="+", type=int)
-    retract.add_argument("--escape-aware", action="store_true", help="keep escaped colons in the product log")
     retract.set_defaults(run=_retract)
 
     export = commands.add_parser("export", help="publish the CVE table with JSON matches, and print where")
@@ -195,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--tables", help="a new folder for the tables that the query writes, if it writes any")
     query.set_defaults(run=_query)
 
+    for command in (update, release, retract):
+        command.add_argument("--escape-aware", action="store_true", help="keep escaped colons in the product log")
     for command in (table, query, outcomes, retract):
         command.add_argument("--output", help="write all rows to this new Parquet folder instead of a preview")
     return parser

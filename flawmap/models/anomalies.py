@@ -105,16 +105,18 @@ def _follow_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("usual_size", usual).append_column("shrinkage", shrinkage)
 
 
-def _with_shrinkage(snapshots: DataFrame, cves: DataFrame, names: FeedNames) -> DataFrame:
+def _with_shrinkage(snapshots: DataFrame, cves: DataFrame, known_products: int, names: FeedNames) -> DataFrame:
     """Add `usual_size` and `shrinkage`, the deviations by which a snapshot falls short of it.
 
     The usual size and its wobble are running medians over accepted snapshots only, so no spoiled one excuses another.
-    Before a yearly feed has any, the usual size is the number of known CVEs with that year in their id. As each verdict
-    depends on those before it, a feed's snapshots pass through one task in order, at one small row each.
+    Before a yearly feed has any, the usual size is the number of known CVEs with that year in their id, and for a
+    dictionary it is `known_products`. As each verdict depends on those before it, a feed's snapshots pass through one
+    task in order, at one small row each.
     """
     id_year = F.regexp_extract("cve_id", r"\ACVE-([0-9]{4})-", 1).try_cast("int")
     known = cves.groupBy(id_year.alias("year")).agg(F.count("*").alias("known"))
     rows = lookup(snapshots.withColumn("year", names.year()), known, ["year"])
+    rows = rows.withColumn("known", F.when(F.col("source_type") == CPE_DICT, known_products).otherwise(F.col("known")))
     ship_library(rows.sparkSession)
     schema = StructType([*rows.schema, *StructType.fromDDL("usual_size double, shrinkage double")])
     in_order = rows.repartition("url").sortWithinPartitions("url", "source_type", "fetch_id")
@@ -146,6 +148,7 @@ def judge_snapshots(
     names: FeedNames = PLAIN_NAMES,
     released: DataFrame | None = None,
     settled: DataFrame | None = None,
+    known_products: int = 0,
 ) -> DataFrame:
     """Add `usual_size`, `anomaly_score`, `verdict` and `reasons` to the rows of `profile_snapshots`.
 
@@ -155,7 +158,8 @@ def judge_snapshots(
 
     `settled` are the results of earlier calls, which the profiles are measured against too. Their verdicts stand
     however `cves` has changed since, and they are not returned again. `released` names the attempts that were held and
-    then applied by hand. They count as accepted, and a shrunken one sets its feed's new size.
+    then applied by hand. They count as accepted, and a shrunken one sets its feed's new size. `known_products` is the
+    size of the dictionary that a first snapshot would replace.
     """
     snapshots = profiles.withColumn("settled_reasons", F.lit(None).cast("array<string>"))
     if settled is not None:
@@ -169,7 +173,8 @@ def judge_snapshots(
     deviations = {_SHRUNKEN: F.col("shrinkage")} | {reason: _excess(share) for share, reason in _SHARE_REASONS.items()}
     shrunken, *findings = (F.when(value >= HOLD_FROM_DEVIATIONS, reason) for reason, value in deviations.items())
     findings.append(F.when(F.col("reverted") & (F.col("source_type") == CPE_DICT), "stale_dictionary"))
-    compared = _with_shrinkage(snapshots.withColumn("other_reasons", F.array_compact(F.array(*findings))), cves, names)
+    snapshots = snapshots.withColumn("other_reasons", F.array_compact(F.array(*findings)))
+    compared = _with_shrinkage(snapshots, cves, known_products, names)
     reasons = F.nullif(F.concat_ws(",", shrunken, "other_reasons"), F.lit(""))
     return compared.where("settled_reasons IS NULL").select(
         *profiles.columns,

@@ -10,7 +10,8 @@ from flawmap.distributed.rows import lookup, stack
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED, FeedNames
 from flawmap.models.anomalies import SNAPSHOT, judge_snapshots, profile_snapshots
 from flawmap.operators.screening import sound_revisions
-from flawmap.storage.tables import APPLIED_FILES, CVES, FETCH_OUTCOMES, QUARANTINE, SNAPSHOT_VERDICTS
+from flawmap.plans.cves import unretracted
+from flawmap.storage.tables import APPLIED_FILES, CPE_DICTIONARY, CVES, FETCH_OUTCOMES, QUARANTINE, SNAPSHOT_VERDICTS
 from flawmap.storage.warehouse import Snapshot, Transaction
 
 _FEED = ["source_type", "url"]
@@ -23,7 +24,7 @@ def admit(
 
     Returns the snapshots to hold back, and a quarantine row for each file of those that are held for the first time.
     A verdict stands when a snapshot is offered again. Its files do not count as applied, so a pass without this
-    gate releases them. Later snapshots are then measured against it too.
+    gate releases them. Later snapshots are then measured against it too, and never against one that was retracted.
 
     Of `cves`, an ordinary batch reads only the partitions that its own records fall in.
     """
@@ -31,13 +32,13 @@ def admit(
     unjudged = pin(profile_snapshots(screened, _named_cves(before, screened)).join(history, SNAPSHOT, "left_anti"))
     held = history.where("verdict = 'hold'")
     released = held.join(before.read_around(APPLIED_FILES, held), SNAPSHOT, "left_semi")
-    # Only a dictionary can be stale, and only a feed without an accepted snapshot is measured by the stored CVEs.
+    # The log only serves to find stale dictionaries.
     logged = before.read(FETCH_OUTCOMES, None if CPE_DICT in screened else [])
     log = logged if attempts is None else stack(logged, attempts)
-    untried = unjudged.where(names.year().isNotNull()).join(history.where("verdict = 'pass'"), _FEED, "left_anti")
-    cves = before.read(CVES, [] if untried.isEmpty() else None)
-    settled = history.where(F.col("source_type").isin(*screened))
-    verdicts = pin(judge_snapshots(unjudged, log, cves, names, released, settled))
+    settled = unretracted(before, history.where(F.col("source_type").isin(*screened)))
+    cves = before.read(CVES, None if _opens_a_yearly_feed(unjudged, settled, names) else [])
+    known_products = before.read(CPE_DICTIONARY).count() if CPE_DICT in screened else 0
+    verdicts = pin(judge_snapshots(unjudged, log, cves, names, released, settled, known_products))
     change.append(SNAPSHOT_VERDICTS, verdicts)
 
     newly_held = verdicts.where("verdict = 'hold'").select(*SNAPSHOT, F.split("reasons", ",").alias("reasons"))
@@ -52,3 +53,10 @@ def _named_cves(tables: Snapshot, screened: dict[str, DataFrame]) -> DataFrame:
         return tables.read(CVES, [])
     ids = sound_revisions(screened[CVE_FEED]).select("cve_id")
     return narrow_to(tables.read_around(CVES, ids), ids)
+
+
+def _opens_a_yearly_feed(snapshots: DataFrame, settled: DataFrame, names: FeedNames) -> bool:
+    """Whether one of the snapshots is of a yearly feed, and no earlier one of that feed has passed."""
+    passed = settled.where("verdict = 'pass'").groupBy(*_FEED).agg(F.min("fetch_id").alias("first_pass"))
+    yearly = snapshots.where(names.year().isNotNull()).join(passed, _FEED, "left")
+    return not yearly.where("first_pass IS NULL OR first_pass > fetch_id").isEmpty()

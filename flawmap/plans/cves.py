@@ -26,11 +26,11 @@ from flawmap.storage.tables import (
 from flawmap.storage.warehouse import Snapshot, Transaction
 
 
-def unretracted(tables: Snapshot, revisions: DataFrame) -> DataFrame:
-    """The revisions whose snapshot has not been taken back."""
+def unretracted(tables: Snapshot, rows: DataFrame) -> DataFrame:
+    """The rows whose snapshot has not been taken back."""
     if not tables.has(RETRACTED_SNAPSHOTS):
-        return revisions
-    return lookup(revisions, broadcast_if_small(tables.read(RETRACTED_SNAPSHOTS)), ["fetch_id"], "left_anti")
+        return rows
+    return lookup(rows, broadcast_if_small(tables.read(RETRACTED_SNAPSHOTS)), ["fetch_id"], "left_anti")
 
 
 def known_cves(tables: Snapshot, revisions: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from flawmap.columns import ATTEMPT
 from flawmap.distributed.checkpoints import pin
 from flawmap.functions.feeds import CPE_DICT
+from flawmap.operators.screening import screen_dictionary_files
+from flawmap.plans.cves import unretracted
 from flawmap.storage.tables import APPLIED_FILES, CPE_DICTIONARY
-from flawmap.storage.warehouse import Transaction
+from flawmap.storage.warehouse import Snapshot, Transaction
 
 _LOADED_FETCH = "cpe_dictionary.fetch_id"
 
@@ -15,18 +17,43 @@ _LOADED_FETCH = "cpe_dictionary.fetch_id"
 def apply_snapshots(change: Transaction, screened: DataFrame) -> DataFrame:
     """Replace the dictionary from the newest snapshot without a broken file, unless a newer one is loaded.
 
-    Returns the attempt and `num_updates`, the number of product keys, for each such whole snapshot.
+    Returns the attempt and `num_updates`, the number of product keys, for each such whole snapshot. One that was
+    retracted is refused.
     """
     snapshots = screened.groupBy(*ATTEMPT).agg(
         F.bool_and("intact").alias("whole"), F.count_distinct("product_key").alias("num_updates")
     )
     # Files that straggle in after the rest of their snapshot are not a dictionary of their own.
     applied = change.before.read_around(APPLIED_FILES, screened).where(F.col("source_type") == CPE_DICT)
-    whole = pin(snapshots.where("whole").join(applied.select(*ATTEMPT).distinct(), ATTEMPT, "left_anti"))
+    offered = unretracted(change.before, snapshots.where("whole"))
+    whole = pin(offered.join(applied.select(*ATTEMPT).distinct(), ATTEMPT, "left_anti"))
     newest = whole.agg(F.max("fetch_id")).first()[0]
     loaded = change.marks.get(_LOADED_FETCH)
     if newest is not None and (loaded is None or newest > loaded):
-        keys = screened.where((F.col("fetch_id") == newest) & F.isnotnull("product_key")).select("product_key.*")
-        change.replace(CPE_DICTIONARY, keys.distinct())
-        change.marks[_LOADED_FETCH] = newest
+        _install(change, screened, newest)
     return whole.select(*ATTEMPT, "num_updates")
+
+
+def restore_dictionary(change: Transaction, retracted: DataFrame, files: DataFrame, first: Snapshot) -> None:
+    """If the loaded snapshot is among the `retracted` fetch ids, load the newest whole one that is not.
+
+    Only that snapshot's own are opened among the applied `files`. If there is none, the dictionary is again what the
+    `first` commit imported, or empty.
+    """
+    loaded = change.marks.get(_LOADED_FETCH)
+    if loaded is None or retracted.where(F.col("fetch_id") == loaded).isEmpty():
+        return
+    applied = change.before.read(APPLIED_FILES).where(F.col("source_type") == CPE_DICT)
+    remaining = applied.join(retracted, "fetch_id", "left_anti").groupBy(*ATTEMPT)
+    newest = remaining.agg(F.bool_and("intact").alias("whole")).where("whole").agg(F.max("fetch_id")).first()[0]
+    if newest is None:
+        change.replace(CPE_DICTIONARY, first.read(CPE_DICTIONARY, [] if _LOADED_FETCH in first.marks else None))
+        del change.marks[_LOADED_FETCH]
+    else:
+        _install(change, screen_dictionary_files(files.where(F.col("fetch_id") == newest)), newest)
+
+
+def _install(change: Transaction, screened: DataFrame, fetch_id: int) -> None:
+    keys = screened.where((F.col("fetch_id") == fetch_id) & F.isnotnull("product_key")).select("product_key.*")
+    change.replace(CPE_DICTIONARY, keys.distinct())
+    change.marks[_LOADED_FETCH] = fetch_id

@@ -1,4 +1,4 @@
-"""Taking back CVE snapshots that were applied and turn out to be spoiled.
+"""Taking back snapshots that were applied and turn out to be spoiled.
 
 The merge cannot undo them: a sound record that comes later is older than the spoiled one, and is refused. Refused
 records are not stored, so the CVEs concerned are merged again from what was delivered.
@@ -14,10 +14,11 @@ from flawmap.distributed.broadcasts import broadcast_if_small
 from flawmap.distributed.checkpoints import pin, pin_and_count
 from flawmap.distributed.rows import lookup, stack
 from flawmap.functions.arrays import length, or_empty
-from flawmap.functions.feeds import CVE_FEED
+from flawmap.functions.feeds import CPE_DICT, CVE_FEED
 from flawmap.operators.revisions import merge_revisions, update_log
 from flawmap.operators.screening import screen_feed_files, sound_revisions
 from flawmap.plans.cves import replace_cves
+from flawmap.plans.dictionary import restore_dictionary
 from flawmap.plans.options import WITHOUT_RANGES, UpdateOptions
 from flawmap.sources.landing import LandingZone, read_bodies
 from flawmap.storage.tables import APPLIED_FILES, CPE_UPDATES, CVE_RETRACTIONS, CVES, RETRACTED_SNAPSHOTS
@@ -46,7 +47,9 @@ def retract_snapshots(
     change.append(RETRACTED_SNAPSHOTS, named)
 
     origins = before.read(CVES).withColumn("fetch_id", F.col("arrival.fetch_id"))
-    spoiled = pin(lookup(origins, broadcast_if_small(named), ["fetch_id"], "left_semi"))
+    spoiled, spoiled_count = pin_and_count(lookup(origins, broadcast_if_small(named), ["fetch_id"], "left_semi"))
+    if not spoiled_count:
+        return
     ids = broadcast_if_small(spoiled.select("cve_id"))
     offered = stack(*(revisions.withColumn("merge_no", F.lit(number)) for number, revisions in enumerate(merges)))
     concerned = lookup(offered, ids, ["cve_id"], "left_semi")
@@ -73,14 +76,15 @@ def retract_snapshots(
 def retract_landed(
     warehouse: Warehouse, landing: LandingZone, fetch_ids: Sequence[int], options: UpdateOptions = WITHOUT_RANGES
 ) -> None:
-    """`retract_snapshots` in one commit, for a warehouse that is fed from a landing zone.
+    """`retract_snapshots` and `restore_dictionary` in one commit, for a warehouse that is fed from a landing zone.
 
-    All feed files that were applied are read again, and the imported CVEs are those of the first commit.
+    If a CVE is concerned, all feed files that were applied are read again. What was imported is in the first commit.
     """
     with warehouse.transaction() as change:
-        applied = change.before.read(APPLIED_FILES).where(F.col("source_type") == CVE_FEED)
-        files = landing.files().join(applied, ["source_type", "file_id", *ATTEMPT], "left_semi")
-        imported = warehouse.snapshot(min(change.before.version, 1)).read(CVES).where("arrival IS NULL")
+        before, first = change.before, warehouse.snapshot(min(change.before.version, 1))
+        files = landing.files().join(before.read(APPLIED_FILES), ["source_type", "file_id", *ATTEMPT], "left_semi")
+        feeds, dictionaries = (files.where(F.col("source_type") == kind) for kind in (CVE_FEED, CPE_DICT))
         snapshots = warehouse.spark.createDataFrame([(fetch_id,) for fetch_id in fetch_ids], RETRACTED_SNAPSHOTS.ddl)
-        revisions = sound_revisions(screen_feed_files(read_bodies(files)))
-        retract_snapshots(change, snapshots, imported, [revisions], options)
+        revisions = sound_revisions(screen_feed_files(read_bodies(feeds)))
+        retract_snapshots(change, snapshots, first.read(CVES).where("arrival IS NULL"), [revisions], options)
+        restore_dictionary(change, stack(before.read(RETRACTED_SNAPSHOTS), snapshots), dictionaries, first)

@@ -184,7 +184,7 @@ CVE_CHANGES = Table(
     sorted_by=CPE_UPDATES.sorted_by,
 )
 
-# The CVE snapshots that were taken back. Their items are refused from then on.
+# The snapshots that were taken back. Their records are refused from then on.
 RETRACTED_SNAPSHOTS = Table("retracted_snapshots", {"fetch_id": "bigint"})
 
 # Every CVE whose row came from a snapshot that was taken back, and whether it was `restored` or `removed`.

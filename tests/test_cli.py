@@ -4,9 +4,12 @@ import re
 import pytest
 
 from flawmap.cli import main
+from flawmap.functions.feeds import CVE_FEED
 from flawmap.queries.catalog import QUERIES, equivalent_sql
-from flawmap.storage.tables import QUARANTINE, SOURCES, VULNERABLE_CPES
-from tests.support.records import feed_body, item, match, slots
+from flawmap.sources.landing import LandingZone
+from flawmap.storage.tables import CPE_UPDATES, QUARANTINE, SOURCES, VULNERABLE_CPES
+from tests.support import frames
+from tests.support.records import document, feed_body, item, match, name, slots
 from tests.support.results import assert_same_rows, dicts, run_sql
 
 
@@ -56,6 +59,13 @@ def test_downloads_are_landed_and_applied_under_the_publishers_names(spark, ware
     assert re.findall("bad_status|broken|updated", capsys.readouterr().out) == ["bad_status", "broken", "updated"]
 
 
+def test_a_release_can_keep_escaped_colons_like_an_update(spark, warehouse, tmp_path):
+    landing = LandingZone(spark, str(tmp_path / "landing"))
+    landing.deliver(frames.documents(spark, document(1, feed_body(item("A", 1, match(name(r"a\:b")))))), CVE_FEED)
+    main(["release", landing.root.uri, warehouse.root.uri, "1", "--escape-aware"])
+    assert warehouse.read(CPE_UPDATES).select("cpe_product").collect() == [(r"a\:b",)]
+
+
 def test_every_feed_of_the_calendar_is_due_for_a_new_warehouse(warehouse, capsys):
     main(["due", warehouse.root.uri, "--as-of", "2003-12-31T23:30-01:00"])
     paths = [*(f"cve/cve-{stem}.json.gz" for stem in (2002, 2003, 2004, "modified")), "cpe/cpe-dictionary.xml.gz"]

@@ -35,6 +35,7 @@ from tests.support.records import (
     item,
     match,
     name,
+    slots,
     yearly_url,
 )
 from tests.support.results import bag
@@ -164,6 +165,20 @@ def test_a_yearly_feed_is_measured_by_the_known_cves_of_its_year_only_until_a_sn
     assert verdicts == [("pass", 200), ("hold", 200), ("pass", 200), ("pass", 200)]
 
 
+def test_a_first_dictionary_is_measured_by_the_one_that_it_would_replace(spark, warehouse):
+    def snapshot(fetch_id, count):
+        return document(fetch_id, dictionary_body(*(entry(name(f"p{n}")) for n in range(count))), url=DICTIONARY_URL)
+
+    with warehouse.transaction() as change:
+        imported = [slots(f"p{n}")[:8] for n in range(200)]
+        change.replace(CPE_DICTIONARY, spark.createDataFrame(imported, CPE_DICTIONARY.ddl))
+    snapshots = frames.documents(spark, snapshot(1, 140), snapshot(2, 195), snapshot(3, 140))
+    apply_update(warehouse, dictionaries=snapshots, options=replace(WITHOUT_RANGES, hold_suspicious=True))
+    verdicts = warehouse.read(SNAPSHOT_VERDICTS).orderBy("fetch_id").select("reasons", "usual_size").collect()
+    assert verdicts == [("shrunken", 200), (None, 200), ("shrunken", 195)]
+    assert warehouse.read(CPE_DICTIONARY).count() == 195
+
+
 def test_an_export_starts_a_new_warehouse_and_outlives_a_failed_one(spark, warehouse, tmp_path, monkeypatch):
     odd = match(start_including="\x1f", end_excluding="\\u001F")
     feeds = frames.documents(spark, document(1, feed_body(item("A", 1, odd), item("B", 1))))
