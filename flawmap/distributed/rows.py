@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS_SETTING = "spark.flawmap.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add expensive columns so that each is evaluated once per row.
@@ -42,6 +45,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_route")
 
 
+def spread(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
+    """Deal about `row_count` rows by `keys` to tasks of a fixed size, ahead of a grouping by at least those keys.
+
+    Spark sizes a task by what it reads. Where a join or a generator then multiplies the rows, a grouping in the same
+    task would have to hold them all.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, 1 + row_count // task_rows), *keys)
+
+
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`. Nulls equal each other."""
     taken = others.select(*(F.col(name).alias(f"_taken_{name}") for name in keys))

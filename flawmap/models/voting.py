@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.distributed.checkpoints import pin
-from flawmap.distributed.rows import lookup
+from flawmap.distributed.rows import lookup, spread
+from flawmap.functions.arrays import length
 
 # A suggestion with less confidence than this is withheld.
 MIN_CONFIDENCE = 0.02
@@ -28,12 +29,13 @@ def _cue_ids() -> Column:
 def learn_rules(examples: DataFrame) -> DataFrame:
     """`(cue, product, strength)` from examples with `cues` and `products`, an array of distinct structs."""
     examples = pin(examples.select(_cue_ids().alias("cues"), "products"))
-    total = examples.agg(F.count("*")).scalar()
+    total, pair_count = examples.agg(F.count("*"), F.sum(length("cues").cast("bigint") * length("products"))).first()
     labelled = examples.select("cues", F.posexplode("products").alias("place", "product"))
     base_rates = labelled.groupBy("product").count().select("product", (F.col("count") / total).alias("base_rate"))
 
+    pairs = labelled.select(F.explode("cues").alias("cue"), "product", "place")
+    together = spread(pairs, pair_count or 0, ["cue", "product"]).groupBy("cue", "product")
     # An example is `seen` through its first product only, so that it counts once for each of its cues.
-    together = labelled.withColumn("cue", F.explode("cues")).groupBy("cue", "product")
     counts = together.agg(F.count("*").alias("hits"), F.expr("count_if(place = 0) AS seen"))
     best = counts.groupBy("cue").agg(F.max(F.struct("hits", "product")).alias("best"), F.sum("seen").alias("seen"))
     rules = lookup(best.select("cue", "seen", "best.*"), base_rates, ["product"])
@@ -48,8 +50,10 @@ def vote(rules: DataFrame, cases: DataFrame, key: str) -> DataFrame:
     A rule votes with the square of its strength, so one telling cue outweighs many vague ones. Confidence
     is the strength of the winner's best rule, scaled by the winner's share of all votes.
     """
-    matched = lookup(cases.select(key, F.explode_outer(_cue_ids()).alias("cue")), rules, ["cue"])
-    tallies = matched.groupBy(key, "product").agg(
+    cases = pin(cases.select(key, _cue_ids().alias("cues")))
+    cue_count = cases.agg(F.sum(length("cues"))).first()[0]
+    matched = lookup(cases.select(key, F.explode_outer("cues").alias("cue")), rules, ["cue"])
+    tallies = spread(matched, cue_count or 0, [key]).groupBy(key, "product").agg(
         F.sum(F.ceil(F.col("strength") ** 2 * _VOTE_UNITS)).alias("votes"), F.max("strength").alias("strength")
     )
     winner = F.max(F.struct("votes", "strength", "product"))
