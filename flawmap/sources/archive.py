@@ -12,6 +12,7 @@ from flawmap.distributed.rows import compute_once
 from flawmap.filesystem import Folder
 from flawmap.functions.entries import entries_from_json, pairs_of, slots_from_json, typed_slots
 from flawmap.functions.feeds import CPE_DICT, CVE_FEED
+from flawmap.session import derive_session
 from flawmap.sources.cpe_xml import CPE23_ITEMS_TYPE
 from flawmap.sources.cve_json import NODES_TYPE
 
@@ -43,6 +44,9 @@ DOCUMENT_TABLES = {CVE_FEED: "cve_feed_files", CPE_DICT: "cpe_dict_files"}
 _SPREAD_FROM_BYTES = 256 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
+# A row is a whole file, so batches of the usual size would hand a Python worker thousands of files at once.
+_DOCUMENT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`, as it is stored."""
@@ -62,7 +66,7 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str, source_type: str) -> DataFrame:
     """The feed files or dictionary files of the snapshots that were kept as documents."""
-    return read_for_parsing(spark, folder, DOCUMENT_TABLES[source_type])
+    return read_for_parsing(derive_session(spark, _DOCUMENT_BATCHES), folder, DOCUMENT_TABLES[source_type])
 
 
 def read_cve_items(spark: SparkSession, folder: str) -> DataFrame:

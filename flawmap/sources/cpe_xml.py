@@ -8,6 +8,7 @@ fetches external entities, and refuses a file whose entities unpack to a hundred
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 from xml.etree.ElementTree import Element, ParseError, XMLPullParser
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ _OPENED_SCHEMA = f"""intact boolean, broken_body string,
 ROOT = "cpe-list"
 # The parser is given so many bytes or characters at a time, and holds only the elements in them.
 READ_SIZE = 1 << 16
+# Entries are passed on after about so many bytes of documents, however many a task is handed at once.
+_PORTION_BYTES = 1 << 20
 
 
 def entry_elements(pieces: Iterable[str | bytes]) -> Iterator[Element]:
@@ -116,9 +119,18 @@ def _records(body: str) -> list[tuple] | None:
         return None
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    first, size = 0, 0
+    for done, body_size in enumerate(pc.binary_length(batch["body"]).to_pylist(), start=1):
+        size += body_size or 0
+        if size >= _PORTION_BYTES or done == batch.num_rows:
+            yield batch.slice(first, done - first)
+            first, size = done, 0
+
+
 def _parse_bodies(records_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        records = pa.concat_arrays([pa.array([_records(body.as_py() or "")], records_type) for body in batch["body"]])
+    for batch in chain.from_iterable(map(_portions, batches)):
+        records = pa.array([_records(body.as_py() or "") for body in batch["body"]], records_type)
         files = batch.drop_columns("body").append_column("intact", records.is_valid())
-        broken_body = pc.if_else(records.is_null(), batch["body"], None)
+        broken_body = batch["body"].take(pc.if_else(records.is_null(), pa.array(range(len(batch))), None))
         yield files.append_column("broken_body", broken_body).append_column("records", records)
