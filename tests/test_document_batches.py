@@ -1,14 +1,17 @@
 """Python holds few documents at a time. They are made up for the tests, and the broken ones are cut on purpose."""
 
+from unittest.mock import patch
+
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_type
 
 from flawmap.functions.feeds import CPE_DICT
+from flawmap.queries.updates import source_state_merge
 from flawmap.sources import cpe_xml
 from flawmap.sources.archive import read_documents
 from tests.support import frames
 from tests.support.archives import write_archive
-from tests.support.records import DICTIONARY_URL, dictionary_body, document, entry, name
+from tests.support.records import DICTIONARY_URL, dictionary_body, document, entry, fetch, name
 
 
 def padded_body(product):
@@ -16,6 +19,16 @@ def padded_body(product):
     return dictionary_body(entry(name(product))).ljust(1 << 18)
 
 
+def batch_sizes(documents):
+    """The number of files in each batch that Python is handed when one task reads them all."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"files": [len(batch)]})
+
+    return [row.files for row in documents.coalesce(1).mapInArrow(sizes, "files bigint").collect()]
+
+
 def test_entries_are_passed_on_before_a_large_batch_is_parsed_to_its_end(spark):
     bodies = [[padded_body(f"p{n}"), padded_body(f"p{n}").rstrip()[:-n], None][n % 3] for n in range(60)]
     records_type = to_arrow_type(cpe_xml.open_dictionaries(frames.documents(spark)).schema["records"].dataType)
@@ -30,11 +43,17 @@ def test_entries_are_passed_on_before_a_large_batch_is_parsed_to_its_end(spark):
 
 
 def test_archived_documents_reach_python_in_small_batches(spark, tmp_path):
-    def sizes(batches):
-        for batch in batches:
-            yield pa.record_batch({"files": [len(batch)]})
-
     files = [document(n, padded_body("tool"), url=DICTIONARY_URL) for n in range(1, 65)]
     documents = read_documents(spark, write_archive(tmp_path, cpe_dict_files=files), CPE_DICT)
-    counts = [row.files for row in documents.coalesce(1).mapInArrow(sizes, "files bigint").collect()]
+    counts = batch_sizes(documents)
+    assert sum(counts) == 64 and max(counts) <= 17
+
+
+def test_an_update_parses_archived_dictionaries_in_small_batches_and_counts_them_all(spark, tmp_path):
+    files = [{**document(1, padded_body(f"p{n}"), url=DICTIONARY_URL), "file_id": n} for n in range(64)]
+    archive = write_archive(tmp_path, cpe_dict_files=files, fetch_log=[fetch(1, DICTIONARY_URL) | {"http_status": 200}])
+    with patch.object(cpe_xml, "open_dictionaries", wraps=cpe_xml.open_dictionaries) as opened:
+        ledger = source_state_merge(spark, archive)
+    assert ledger.select("url", "total_updates").collect() == [(DICTIONARY_URL, 64)]
+    counts = batch_sizes(opened.call_args.args[0])
     assert sum(counts) == 64 and max(counts) <= 17
