@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawmap.columns import PRODUCT, REVISION
+from flawmap.distributed.broadcasts import broadcast_if_small
+from flawmap.distributed.checkpoints import pin, pin_and_count
 from flawmap.distributed.intervals import into_blocks
 from flawmap.distributed.rows import first_per_key, lookup, stack
 from flawmap.distributed.scans import min_before, scan, sum_before
@@ -21,6 +23,9 @@ OUTSET = -(2**63)
 
 _PACKAGE = ["package_id", "repo", *PRODUCT]
 
+# Comparing a range with so many releases is cheaper than sorting it in among them.
+_MAX_PAIRED_RELEASES = 100
+
 
 def revisions_in_force(revisions: DataFrame, cves: DataFrame, *columns: str) -> DataFrame:
     """The revisions that hold their CVE's row from their `moment` on, with the given `columns`.
@@ -58,13 +63,36 @@ def timed_entry_steps(accepted: DataFrame, cves: DataFrame) -> DataFrame:
 def release_flips(releases: DataFrame, steps: DataFrame) -> DataFrame:
     """The flips of distinct releases, given as product and `position`, under the steps of ranges.
 
-    Releases and ranges are never paired. Ranges count towards blocks of neighbouring releases, and a release learns
-    only of the moments at which one of its few blocks gains its first range or loses its last.
+    Most products have few releases, and each of their ranges is compared with all of them. The releases and ranges
+    of the other products are never paired.
+    """
+    releases, release = pin(releases), [*PRODUCT, "position"]
+    sizes = releases.groupBy(*PRODUCT).count()
+    crowded, crowded_count = pin_and_count(sizes.where(F.col("count") > _MAX_PAIRED_RELEASES).select(*PRODUCT))
+    if not crowded_count:
+        return _flips(_steps_by_pairs(releases, steps), release)
+
+    crowded = broadcast_if_small(crowded)
+    few = [lookup(rows, crowded, PRODUCT, "left_anti") for rows in (releases, steps)]
+    many = [lookup(rows, crowded, PRODUCT, "left_semi") for rows in (releases, steps)]
+    return _flips(stack(_steps_by_pairs(*few), _steps_by_blocks(*many)), release)
+
+
+def _steps_by_pairs(releases: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each release, the steps of the ranges that contain it."""
+    return lookup(with_span(steps), releases, PRODUCT, "inner").where("opens <= position AND position < closes")
+
+
+def _steps_by_blocks(releases: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each release, the flips of its blocks.
+
+    Ranges count towards blocks of neighbouring releases, and a release learns only of the moments at which one of its
+    few blocks gains its first range or loses its last.
     """
     spans = _net(with_span(steps), [*PRODUCT, "opens", "closes"])
     release_blocks, span_blocks = into_blocks(releases, spans, PRODUCT)
     block_flips = _flips(span_blocks, [*PRODUCT, "block"])
-    return _flips(lookup(release_blocks, block_flips, [*PRODUCT, "block"], "inner"), [*PRODUCT, "position"])
+    return lookup(release_blocks, block_flips, [*PRODUCT, "block"], "inner")
 
 
 def apply_flips(alerts: DataFrame, flips: DataFrame) -> DataFrame:

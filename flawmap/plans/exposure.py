@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.columns import PRODUCT
+from flawmap.distributed.broadcasts import narrow_to
 from flawmap.distributed.checkpoints import pin, pin_and_count
 from flawmap.distributed.rows import lookup, stack
 from flawmap.operators.alerts import OUTSET, apply_flips, release_flips, revisions_in_force, timed_entry_steps
@@ -38,8 +39,8 @@ def apply_exposure(
     steps = pin(timed_entry_steps(accepted, known))
 
     watched_from = F.timestamp_micros(F.greatest(F.unix_micros("listed_at"), F.lit(clock)))
-    listed = checkable(listings.withColumn("watched_from", watched_from), "package_id", "repo", "watched_from")
-    new = pin(listed.join(before.read_around(WATCHED_PACKAGES, listings), "package_id", "left_anti"))
+    listed = pin(checkable(listings.withColumn("watched_from", watched_from), "package_id", "repo", "watched_from"))
+    new = pin(listed.join(before.read_around(WATCHED_PACKAGES, listed), "package_id", "left_anti"))
     change.append(WATCHED_PACKAGES, new)
 
     changed_products = steps.select(*PRODUCT).distinct()
@@ -50,8 +51,9 @@ def apply_exposure(
 
 
 def _update_alerts(change: Transaction, packages: DataFrame, steps: DataFrame) -> None:
-    before, products, release = change.before, packages.select(*PRODUCT).distinct(), [*PRODUCT, "position"]
-    standing = lookup(range_counts_around(before, products), products, PRODUCT, "left_semi")
+    before, products, release = change.before, pin(packages.select(*PRODUCT).distinct()), [*PRODUCT, "position"]
+    # A shuffle by product would leave the versions of all of a kernel's ranges for one task to read.
+    standing = narrow_to(range_counts_around(before, products), products)
     at_outset = standing.withColumnRenamed("entry_count", "step").withColumn("moment", F.lit(OUTSET))
     flipping = release_flips(packages.select(*release).distinct(), stack(at_outset, steps))
     # How a package that was already watched stood at the outset is in its alerts.

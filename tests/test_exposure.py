@@ -1,11 +1,18 @@
 """Alerts across batches, on rows that are made up for the tests. The whole job is also compared with SQL elsewhere."""
 
+import random
 from collections import Counter
+from unittest.mock import patch
 
+import pytest
+
+from flawmap.columns import PRODUCT
+from flawmap.operators import alerts
+from flawmap.operators.packages import checkable
 from flawmap.plans.exposure import apply_exposure
-from flawmap.storage.tables import PACKAGE_EXPOSURE
+from flawmap.storage.tables import PACKAGE_EXPOSURE, VULNERABLE_CPES
 from tests.support import frames
-from tests.support.records import day, item, match
+from tests.support.records import day, item, match, slots
 from tests.support.results import bag
 
 
@@ -43,3 +50,30 @@ def test_alerts_survive_handovers_split_moments_and_late_or_repeated_rows(wareho
     assert late == Counter(
         [*lasting, (2, day(1), day(5), "listed"), (2, day(7), None, "cve_change"), (6, day(7), None, "listed")]
     )
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_only_products_with_many_releases_are_sorted_into_blocks(request, session):
+    spark, chance = request.getfixturevalue(session), random.Random(0)
+    releases = [*(("kernel", version) for version in range(300)), *(("tool", version) for version in range(0, 300, 7))]
+    steps = []
+    for product in ["kernel", "tool", "unshipped"] * 40:
+        start, (stated, withdrawn) = chance.randrange(300), sorted(chance.sample([alerts.OUTSET, *range(6)], 2))
+        steps += [(product, start, start + 20, stated, 1), (product, start, start + 20, withdrawn, -1)]
+
+    expected = Counter()
+    for product, version in releases:
+        own = [(at, step) for named, start, end, at, step in steps if named == product and start <= version <= end]
+        for moment in {at for at, _ in own}:
+            before, after = (sum(step for at, step in own if at < limit) > 0 for limit in (moment, moment + 1))
+            if before != after:
+                expected[product, str(version), moment, after - before] += 1
+
+    shipped = [(n, "main", "tool", str(version), "acme", own, day(0)) for n, (own, version) in enumerate(releases)]
+    placed = checkable(frames.table(spark, "package_versions", shipped))
+    timed = [(*slots(product, str(start), str(end)), at, step) for product, start, end, at, step in steps]
+    ranges = spark.createDataFrame(timed, f"{VULNERABLE_CPES.ddl}, moment bigint, step bigint")
+    with patch.object(alerts, "into_blocks", wraps=alerts.into_blocks) as blocked:
+        flips = alerts.release_flips(placed.drop("package_version"), ranges).join(placed, [*PRODUCT, "position"])
+    assert bag(flips.select("cpe_product", "package_version", "moment", "step")) == expected
+    assert {row.cpe_product for rows in blocked.call_args.args[:2] for row in rows.collect()} == {"kernel"}
