@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmap.distributed.scans import count_below, scan, sum_before
+from flawmap.distributed.scans import scan, sum_before
 
 # Every column's text ends in the first of these. The second is the next character.
 _END, _AFTER_END = " ", "!"
 # Values that agree this far share their place, which keeps the list of starts small.
 _MAX_CHARACTERS = 64
+# Cuts are placed between runs of neighbouring keys, of which every piece has at least so many.
+_RUNS_PER_PIECE = 1000
 
 
 def _key(rows: DataFrame, columns: Sequence[str], end: str = _END) -> Column:
@@ -31,25 +33,39 @@ def _key(rows: DataFrame, columns: Sequence[str], end: str = _END) -> Column:
     return F.concat(F.concat_ws(_END, *texts), F.lit(end))
 
 
-def _last_start_below(key: Column, starts: Sequence[str]) -> Column:
-    return count_below(key, F.from_json(F.lit(json.dumps(starts[1:])), "array<string>"))
+def _with_last_start_below(rows: DataFrame, name: str, key: Column, starts: Sequence[str]) -> DataFrame:
+    """A binary search with one projection per step. Unlike a loop in an array function, that is compiled."""
+    later_starts = F.from_json(F.lit(json.dumps(starts[1:])), "array<string>")
+    searched = rows.withColumns({"_sought": key, name: F.lit(0)})
+    for bit in reversed(range((len(starts) - 1).bit_length())):
+        further = F.col(name) + 2**bit
+        is_below = F.get(later_starts, further - 1) < F.col("_sought")
+        searched = searched.withColumn(name, F.when(is_below, further).otherwise(F.col(name)))
+    return searched.drop("_sought")
 
 
-def range_number(rows: DataFrame, columns: Sequence[str], starts: Sequence[str]) -> Column:
-    """The place among `starts` of the range in which each row falls."""
-    return _last_start_below(_key(rows, columns, f"{_END}\0"), starts)
+def with_range_number(rows: DataFrame, name: str, columns: Sequence[str], starts: Sequence[str]) -> DataFrame:
+    """Add the column `name`, the place among `starts` of the range in which each row falls."""
+    return _with_last_start_below(rows, name, _key(rows, columns, f"{_END}\0"), starts)
 
 
 def ranges_around(rows: DataFrame, columns: Sequence[str], starts: Sequence[str]) -> list[str]:
     """The starts of all ranges that can hold a row which agrees with one of `rows` in the leading `columns`."""
-    first, last = range_number(rows, columns, starts), _last_start_below(_key(rows, columns, _AFTER_END), starts)
-    stretches = rows.agg(F.collect_set(F.array(first, last))).first()[0]
+    numbered = with_range_number(rows, "_first", columns, starts)
+    bounded = _with_last_start_below(numbered, "_last", _key(rows, columns, _AFTER_END), starts)
+    stretches = bounded.select("_first", "_last").distinct().collect()
     return sorted({start for low, high in stretches for start in starts[low : high + 1]})
 
 
 def even_cuts(rows: DataFrame, columns: Sequence[str], pieces: int) -> list[str]:
-    """The further starts that divide `rows` into at most so many `pieces` with about equally many rows."""
-    keys = rows.groupBy(_key(rows, columns).alias("key")).count()
-    piece = F.floor(F.col("before") / rows.count() * pieces).alias("piece")
+    """The further starts that divide `rows` into at most so many `pieces` with about equally many rows.
+
+    Each task sorts its own keys and sends on one for every run of neighbours, so the shuffle follows `pieces`.
+    """
+    row_count = rows.count()
+    run = max(1, row_count // (pieces * _RUNS_PER_PIECE))
+    ordered = rows.select(_key(rows, columns).alias("key")).sortWithinPartitions("key")
+    keys = ordered.where(F.monotonically_increasing_id() % run == 0).groupBy("key").count()
+    piece = F.floor(F.col("before") * run / row_count * pieces).alias("piece")
     firsts = scan(keys, [], ["key"], before=sum_before("count")).groupBy(piece).agg(F.min("key").alias("key"))
-    return [row.key for row in firsts.where("piece > 0").collect()]
+    return [row.key for row in firsts.where(F.col("piece").between(1, pieces - 1)).collect()]

@@ -38,7 +38,7 @@ def known_cves(tables: Snapshot, revisions: DataFrame) -> DataFrame:
 
     Rows that could be singled out are set aside if the ranges will need them too, so partitions are searched once.
     """
-    ids = revisions.select("cve_id")
+    ids = pin(revisions.select("cve_id"))
     nearby = tables.read_around(CVES, ids).select(*REVISION, "arrival", "matches")
     named = narrow_to(nearby, ids)
     return pin(named) if named is not nearby and tables.has(RANGE_COUNTS) else named

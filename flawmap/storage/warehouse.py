@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmap.distributed.jobs import side_by_side
-from flawmap.distributed.key_ranges import even_cuts, range_number, ranges_around
+from flawmap.distributed.key_ranges import even_cuts, ranges_around, with_range_number
 from flawmap.distributed.rows import overlay
 from flawmap.filesystem import Folder
 from flawmap.storage.tables import Table
@@ -159,7 +159,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, starts: list[str]) -> list[Chunk]:
         folder, dealt = f"{table.name}/{uuid.uuid4().hex}", rows.withColumn(_PARTITION_COLUMN, F.lit(0))
         if len(starts) > 1:
-            dealt = rows.withColumn(_PARTITION_COLUMN, range_number(rows, table.sorted_by, starts))
+            dealt = with_range_number(rows, _PARTITION_COLUMN, table.sorted_by, starts)
             dealt = dealt.hint("rebalance", _PARTITION_COLUMN)
         self.write_folder(folder, dealt)
         filled = [f"{folder}/{entry}" for entry in self.root.names(folder) if entry.startswith(f"{_PARTITION_COLUMN}=")]
