@@ -48,6 +48,13 @@ def sift(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_by_filter(table, keys, _limit(keys)) or (table, table.limit(0))
 
 
+def keep_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that match one of `keys`. If those are many, only the rows that `sift` doubts move."""
+    if _is_small(keys):
+        return lookup(table, F.broadcast(keys), keys.columns, "left_semi")
+    return lookup(sift(table, keys)[0], keys, keys.columns, "left_semi")
+
+
 def drop_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `table` that match none of `keys`. If those are many, only the rows that `sift` doubts move."""
     if _is_small(keys):

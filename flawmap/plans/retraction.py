@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.columns import ATTEMPT
-from flawmap.distributed.broadcasts import broadcast_if_small
+from flawmap.distributed.broadcasts import broadcast_if_small, keep_matching
 from flawmap.distributed.checkpoints import pin, pin_and_count
 from flawmap.distributed.rows import lookup, stack
 from flawmap.functions.arrays import length, or_empty
@@ -50,13 +50,13 @@ def retract_snapshots(
     spoiled, spoiled_count = pin_and_count(lookup(origins, broadcast_if_small(named), ["fetch_id"], "left_semi"))
     if not spoiled_count:
         return
-    ids = broadcast_if_small(spoiled.select("cve_id"))
+    ids = pin(spoiled.select("cve_id"))
     offered = stack(*(revisions.withColumn("merge_no", F.lit(number)) for number, revisions in enumerate(merges)))
-    concerned = lookup(offered, ids, ["cve_id"], "left_semi")
+    concerned = keep_matching(offered, ids)
     sound = lookup(concerned, broadcast_if_small(stack(earlier, named)), ["fetch_id"], "left_anti")
-    stored = CVES.pad(imported).join(ids, "cve_id", "left_semi")
+    stored = keep_matching(CVES.pad(imported), ids)
     restored = pin(merge_revisions(stored, sound, "published", "url", ties=["merge_no"], systems=options.systems))
-    replace_cves(change, spoiled.select("cve_id"), spoiled, restored, options)
+    replace_cves(change, ids, spoiled, restored, options)
 
     both = spoiled.join(restored.select("cve_id", F.struct("*").alias("new")), "cve_id", "left")
     products = F.array_union(or_empty("cpe_pairs"), or_empty("new.cpe_pairs"))
