@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmap.columns import PRODUCT
-from flawmap.distributed.checkpoints import pin
+from flawmap.distributed.checkpoints import pin, pin_and_count
 from flawmap.distributed.intervals import into_blocks
-from flawmap.distributed.rows import lookup, stack
+from flawmap.distributed.rows import lookup, spread, stack
 from flawmap.distributed.scans import min_before, scan
 from flawmap.functions.versions import span_above
 from flawmap.operators.packages import checkable
@@ -14,6 +14,7 @@ from flawmap.operators.ranges import with_span
 
 _GROUP = ["repo", *PRODUCT]
 _EXPOSURE = [*_GROUP, "exposed_at", "highest"]
+_BLOCK = [*PRODUCT, "block"]
 
 
 def fix_timeline(packages: DataFrame, entries: DataFrame) -> DataFrame:
@@ -40,7 +41,16 @@ def _exposures(listings: DataFrame, entries: DataFrame) -> DataFrame:
     version_blocks, cve_blocks = into_blocks(versions, spans, PRODUCT)
     extremes = [F.min("exposed_at").alias("exposed_at"), F.max("highest").alias("highest")]
     per_block = version_blocks.withColumnRenamed("position", "highest").groupBy(*_GROUP, "block").agg(*extremes)
-    return lookup(cve_blocks, per_block, [*PRODUCT, "block"], "inner").groupBy(*_GROUP, "cve_id").agg(*extremes)
+    reached = _repos_in_blocks(pin(cve_blocks), pin(per_block))
+    # This grouping sorts, and a leading hash spares it most comparisons of names.
+    return reached.groupBy(F.xxhash64(*_GROUP, "cve_id").alias("_hash"), *_GROUP, "cve_id").agg(*extremes).drop("_hash")
+
+
+def _repos_in_blocks(cve_blocks: DataFrame, per_block: DataFrame) -> DataFrame:
+    """Each block of a CVE once per repository with a version in it, dealt by CVE to tasks of a fixed size."""
+    sides = stack(cve_blocks, per_block).groupBy(F.xxhash64(*_BLOCK))
+    row_count = sides.agg((F.count("opens") * F.count("highest")).alias("rows")).agg(F.sum("rows")).first()[0]
+    return spread(lookup(cve_blocks, per_block, _BLOCK, "inner"), row_count or 0, [*PRODUCT, "cve_id"])
 
 
 def _first_fixes(listings: DataFrame, exposures: DataFrame) -> DataFrame:
@@ -54,4 +64,5 @@ def _first_fixes(listings: DataFrame, exposures: DataFrame) -> DataFrame:
     # Listings have no `highest`, so going backwards they come after the exposures of the same moment.
     order = ["moment", "highest", "package_id"]
     swept = scan(line, [*_GROUP, "block"], order, descending=True, fix=min_before("offer"))
-    return swept.where("offer IS NULL").groupBy(*_EXPOSURE).agg(F.min("fix").alias("fix"))
+    found, found_count = pin_and_count(swept.where("offer IS NULL AND fix IS NOT NULL").select(*_EXPOSURE, "fix"))
+    return spread(found, found_count, _EXPOSURE).groupBy(*_EXPOSURE).agg(F.min("fix").alias("fix"))
