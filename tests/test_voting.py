@@ -6,8 +6,11 @@ import pytest
 
 from flawmap.distributed.rows import TASK_ROWS_SETTING
 from flawmap.models.voting import learn_rules, vote
+from flawmap.queries.estimates import summary_range_extraction
 from flawmap.session import derive_session
+from tests.support.archives import write_archive
 from tests.support.groupings import rows_per_task
+from tests.support.records import fetch, item, match, name
 from tests.support.results import bag
 
 
@@ -32,3 +35,19 @@ def test_votes_are_tallied_in_tasks_of_a_fixed_size(examples):
         chosen = vote(learn_rules(examples), examples, "id").select("id", "cpe_product")
     assert sum(sizes) == 42_000 and max(sizes) < 2000
     assert bag(chosen) == Counter((n, f"p{n // 4}") for n in range(2000))
+
+
+def test_provisional_ranges_learn_their_products_in_tasks_of_a_fixed_size(spark, tmp_path):
+    def described(cve_id, product, **columns):
+        summary = f"The upload form of {product} before 2.1 lets a remote visitor read private records."
+        return item(cve_id, 1, match(name(product)), summary=summary, **columns)
+
+    analysed = [described(f"A{n}", f"p{n // 4}") for n in range(1000)]
+    pending = [described(f"P{n}", f"p{n}", nodes=[]) for n in range(5)]
+    items = [{"item_id": n, **fetch(1), **row} for n, row in enumerate(analysed + pending)]
+    session = derive_session(spark, {TASK_ROWS_SETTING: "1000"})
+    with rows_per_task("cue", "product") as sizes:
+        ranges = summary_range_extraction(session, write_archive(tmp_path, cve_items=items))
+    assert sum(sizes) > 25_000 and max(sizes) < 2000
+    found = bag(ranges.select("cve_id", "cpe_product", "end_version"))
+    assert found == Counter((f"P{n}", f"p{n}", "2.1") for n in range(5))
