@@ -46,10 +46,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def spread(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
-    """Deal about `row_count` rows by `keys` to tasks of a fixed size, ahead of a grouping by at least those keys.
+    """Deal rows by `keys` to as many tasks of a fixed size as about `row_count` rows need.
 
-    Spark sizes a task by what it reads. Where a join or a generator then multiplies the rows, a grouping in the same
-    task would have to hold them all.
+    Spark sizes a task by what it reads. Where a join or a generator then multiplies the rows, the task has to hold them
+    all, whether it groups them or sorts them for a shuffle. So spread the rows before they multiply, by the count that
+    they will reach, and again ahead of a grouping by at least `keys`.
     """
     spark = rows.sparkSession
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))

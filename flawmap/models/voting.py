@@ -28,11 +28,13 @@ def _cue_ids() -> Column:
 
 def learn_rules(examples: DataFrame) -> DataFrame:
     """`(cue, product, strength)` from examples with `cues` and `products`, an array of distinct structs."""
-    examples = pin(examples.select(_cue_ids().alias("cues"), "products"))
+    examples = pin(examples.select(F.monotonically_increasing_id().alias("id"), _cue_ids().alias("cues"), "products"))
     total, pair_count = examples.agg(F.count("*"), F.sum(length("cues").cast("bigint") * length("products"))).first()
-    labelled = examples.select("cues", F.posexplode("products").alias("place", "product"))
-    base_rates = labelled.groupBy("product").count().select("product", (F.col("count") / total).alias("base_rate"))
+    each_product = F.posexplode("products").alias("place", "product")
+    frequencies = examples.select(each_product).groupBy("product").count()
+    base_rates = frequencies.select("product", (F.col("count") / total).alias("base_rate"))
 
+    labelled = spread(examples, pair_count or 0, ["id"]).select("cues", each_product)
     pairs = labelled.select(F.explode("cues").alias("cue"), "product", "place")
     together = spread(pairs, pair_count or 0, ["cue", "product"]).groupBy("cue", "product")
     # An example is `seen` through its first product only, so that it counts once for each of its cues.
@@ -52,7 +54,8 @@ def vote(rules: DataFrame, cases: DataFrame, key: str) -> DataFrame:
     """
     cases = pin(cases.select(key, _cue_ids().alias("cues")))
     cue_count = cases.agg(F.sum(length("cues"))).first()[0]
-    matched = lookup(cases.select(key, F.explode_outer("cues").alias("cue")), rules, ["cue"])
+    cues = spread(cases, cue_count or 0, [key]).select(key, F.explode_outer("cues").alias("cue"))
+    matched = lookup(cues, rules, ["cue"])
     tallies = spread(matched, cue_count or 0, [key]).groupBy(key, "product").agg(
         F.sum(F.ceil(F.col("strength") ** 2 * _VOTE_UNITS)).alias("votes"), F.max("strength").alias("strength")
     )

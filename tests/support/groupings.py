@@ -1,4 +1,4 @@
-"""Watching how many rows the tasks of a grouping are given."""
+"""Watching how many rows the tasks of a grouping are given, and how many the tasks ahead of it send."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -20,3 +20,17 @@ def rows_per_task(*keys):
 
     with patch.object(DataFrame, "groupBy", watched):
         yield sizes
+
+
+@contextmanager
+def rows_sent_per_task():
+    """Yields a list that fills with the rows that each task sends, for every repartitioning."""
+    sizes, repartition = [], DataFrame.repartition
+
+    def watched(rows, *arguments):
+        tasks = rows.select(F.spark_partition_id().alias("task"))
+        sizes.extend(count for _, count in tasks.groupBy("task").count().collect())
+        return repartition(rows, *arguments)
+
+    with patch.object(DataFrame, "repartition", watched):
+        yield sizes

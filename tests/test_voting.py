@@ -3,13 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from flawmap.distributed.rows import TASK_ROWS_SETTING
 from flawmap.models.voting import learn_rules, vote
 from flawmap.queries.estimates import summary_range_extraction
 from flawmap.session import derive_session
 from tests.support.archives import write_archive
-from tests.support.groupings import rows_per_task
+from tests.support.groupings import rows_per_task, rows_sent_per_task
 from tests.support.records import fetch, item, match, name
 from tests.support.results import bag
 
@@ -37,6 +38,23 @@ def test_votes_are_tallied_in_tasks_of_a_fixed_size(examples):
     assert bag(chosen) == Counter((n, f"p{n // 4}") for n in range(2000))
 
 
+@pytest.mark.parametrize("copies", [False, True])
+def test_cues_are_paired_with_products_in_tasks_of_a_fixed_size(examples, copies):
+    if copies:
+        examples = examples.select("id").crossJoin(F.broadcast(examples.where("id = 0").drop("id")))
+    with rows_sent_per_task() as sizes:
+        assert learn_rules(examples).count() == (21 if copies else 520)
+    assert sum(sizes) >= 42_000 and max(sizes) < 2000
+
+
+def test_votes_are_cast_in_tasks_of_a_fixed_size(examples):
+    rules = F.broadcast(learn_rules(examples))
+    with rows_sent_per_task() as sizes:
+        chosen = vote(rules, examples, "id").select("id", "cpe_product")
+    assert sum(sizes) >= 42_000 and max(sizes) < 2000
+    assert bag(chosen) == Counter((n, f"p{n // 4}") for n in range(2000))
+
+
 def test_provisional_ranges_learn_their_products_in_tasks_of_a_fixed_size(spark, tmp_path):
     def described(cve_id, product, **columns):
         summary = f"The upload form of {product} before 2.1 lets a remote visitor read private records."
